@@ -1,0 +1,142 @@
+"""What becomes of the products that users put into their carts."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import all_filled
+from clickmill.functions.prices import valid_price
+from clickmill.functions.times import millis
+from clickmill.operators.joins import join_summary
+from clickmill.operators.ordering import carry_forward, repeat_rows
+from clickmill.schema import ADD_TO_CART, COMMERCE_TYPES, PURCHASE
+from clickmill.session import checkpointed
+
+_PAIR = ["user_id", "product_id"]
+
+# How many products of a basket one task pairs with the others.
+_PRODUCTS_PER_BLOCK = 256
+
+
+def _commerce(events: DataFrame) -> DataFrame:
+    return events.where(F.col("event_type").isin(*COMMERCE_TYPES) & all_filled(*_PAIR, "event_timestamp"))
+
+
+def abandoned_carts(events: DataFrame, patience: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Cart additions that their user did not follow with a purchase within `patience`."""
+    # With time reversed, the next purchase is the latest one so far.
+    moments = (
+        _commerce(events)
+        .groupBy(*_PAIR, (-F.col("event_timestamp")).alias("reversed_ms"))
+        .agg(
+            F.count_if(F.col("event_type") == ADD_TO_CART).alias("n_rows"),
+            F.bool_or(F.col("event_type") == PURCHASE).alias("bought"),
+        )
+        .withColumn("purchase", F.expr("if(bought, reversed_ms, NULL)"))
+    )
+    return (
+        carry_forward(moments, _PAIR, ["reversed_ms"], "purchase", "next_purchase")
+        .where("n_rows > 0")
+        .selectExpr(*_PAIR, "-reversed_ms AS cart_ms", "n_rows", "-next_purchase AS next_purchase_ms")
+        .where(f"next_purchase_ms IS NULL OR next_purchase_ms - cart_ms > {millis(patience)}")
+    )
+
+
+def cart_to_purchase(events: DataFrame) -> DataFrame:
+    """Each purchase with the wait and the price change since the latest addition of its product.
+
+    Of several additions at one time, the lowest valid price counts.
+    """
+    is_purchase = F.col("event_type") == PURCHASE
+    moments = (
+        _commerce(events)
+        .withColumn("price", valid_price().cast("decimal(12,2)"))
+        .groupBy(
+            *_PAIR,
+            F.col("event_timestamp").alias("ms"),
+            is_purchase.alias("is_purchase"),
+            F.when(is_purchase, F.col("price")).alias("paid_price"),
+        )
+        .agg(F.count("*").alias("n_rows"), F.min("price").alias("price"))
+        .withColumn("addition", F.expr("if(is_purchase, NULL, struct(ms, price))"))
+    )
+    matched = (
+        carry_forward(moments, _PAIR, ["ms", "is_purchase"], "addition", "cart")
+        .where("is_purchase")
+        .selectExpr(
+            *_PAIR,
+            "ms AS purchase_ms",
+            "ms - cart.ms AS wait_ms",
+            "paid_price",
+            "cart.price AS cart_price",
+            "cast(paid_price - cart.price AS decimal(12,2)) AS price_change",
+            "n_rows",
+        )
+    )
+    return repeat_rows(matched, "n_rows")
+
+
+def bought_together(events: DataFrame, min_baskets: int = 2) -> DataFrame:
+    """Pairs of products that are bought in at least `min_baskets` sessions, with their lift.
+
+    Pairing everything in a basket would let one crawler's basket cost the square of the catalog.
+    But a frequent pair must occur in one of its first product's baskets besides the
+    `min_baskets - 1` largest. Those largest are thus never expanded, only probed for the pairs
+    that the others propose. The counts stay exact for baskets of any size.
+    """
+    items = checkpointed(
+        events.where((F.col("event_type") == PURCHASE) & all_filled("session_id", "product_id"))
+        .select("session_id", "product_id")
+        .distinct()
+    )
+    n_baskets = items.select("session_id").distinct().count()
+    frequent = checkpointed(
+        items.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_baskets)
+    )
+    items = _with_basket_size(items.join(frequent, "product_id", "semi"))
+    pairs = _count_pairs(items, max(min_baskets - 1, 0)).where(F.col("n_both") >= min_baskets)
+    return (
+        pairs.join(frequent.toDF("product_a", "n_a"), "product_a")
+        .join(frequent.toDF("product_b", "n_b"), "product_b")
+        .select("product_a", "product_b", "n_both", "n_a", "n_b")
+        .withColumn("lift", F.expr(f"double(n_both) * {n_baskets} / (double(n_a) * n_b)"))
+    )
+
+
+def _with_basket_size(items: DataFrame) -> DataFrame:
+    sizes = items.groupBy("session_id").agg(F.count("*").alias("size")).where("size > 1")
+    return checkpointed(join_summary(items, sizes, ["session_id"]))
+
+
+def _count_pairs(items: DataFrame, n_probed: int) -> DataFrame:
+    """Exact counts of all pairs that occur outside their first product's largest baskets."""
+    by_size = Window.partitionBy("product_id").orderBy(F.desc("size"), "session_id")
+    largest = items.withColumn("rank", F.row_number().over(by_size)).where(F.col("rank") <= n_probed)
+    n_blocks = F.ceil(F.col("size") / _PRODUCTS_PER_BLOCK)
+    firsts = items.join(largest, ["session_id", "product_id"], "anti").select(
+        "session_id",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), n_blocks - 1)).alias("block"),
+        F.col("product_id").alias("product_a"),
+    )
+    seconds = items.select(
+        "session_id",
+        F.pmod(F.xxhash64("product_id"), n_blocks).alias("block"),
+        F.col("product_id").alias("product_b"),
+    )
+    proposed = checkpointed(
+        firsts.join(seconds, ["session_id", "block"])
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("n_both"))
+    )
+    confirmed = (
+        proposed.join(largest.selectExpr("product_id AS product_a", "session_id"), "product_a")
+        .join(seconds, ["session_id", "product_b"], "semi")
+        .select("product_a", "product_b", F.lit(1).alias("n_both"))
+    )
+    return (
+        proposed.unionByName(confirmed)
+        .groupBy("product_a", "product_b")
+        .agg(F.sum("n_both").alias("n_both"))
+    )

@@ -1,0 +1,103 @@
+"""How visitors move from page to page, and which pages that makes important."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import all_filled
+from clickmill.functions.properties import get_property
+from clickmill.operators.joins import join_summary
+from clickmill.operators.ordering import carry_forward, exact_percentiles
+from clickmill.schema import PAGE_VIEW
+from clickmill.session import checkpointed
+
+
+def page_views(events: DataFrame) -> DataFrame:
+    """Each distinct view: session_id, ms, to_page, and the session's view before it, if any.
+
+    `previous` is a struct of that view's ms and page. Views at one time are ordered by URL.
+    """
+    views = (
+        events.where(F.col("event_type") == PAGE_VIEW)
+        .select(
+            "session_id", F.col("event_timestamp").alias("ms"), get_property("page_url").alias("to_page")
+        )
+        .where(all_filled("session_id", "ms", "to_page"))
+        .distinct()
+        .withColumn("view", F.expr("struct(ms, to_page AS page)"))
+    )
+    return carry_forward(
+        views, ["session_id"], ["ms", "to_page"], "view", "previous", include_own=False
+    ).drop("view")
+
+
+def page_transitions(events: DataFrame) -> DataFrame:
+    """Per pair of pages: the moves between them, their share of the first page's, the median gap."""
+    pair = ["from_page", "to_page"]
+    gaps = checkpointed(
+        page_views(events)
+        .where("previous IS NOT NULL")
+        .selectExpr("previous.page AS from_page", "to_page", "ms - previous.ms AS gap")
+        .groupBy(*pair, "gap")
+        .agg(F.count("*").alias("n_moves"))
+    )
+    moves = exact_percentiles(gaps, pair, "gap", "n_moves", {"median_gap_ms": 50})
+    departures = gaps.groupBy("from_page").agg(F.sum("n_moves").alias("n_departures"))
+    return join_summary(moves, departures, ["from_page"]).selectExpr(
+        *pair, "n_moves", "n_moves / n_departures AS share", "median_gap_ms"
+    )
+
+
+def page_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 0.0005) -> DataFrame:
+    """Each viewed page's n_views and score: the chance that a random walker is on it.
+
+    The walker follows a move out of the page with probability `damping`, and otherwise, or if
+    there is none, jumps to any page. Every score is within `tolerance` of its limit, relatively.
+    """
+    arrivals = checkpointed(
+        page_views(events).groupBy(F.col("previous.page").alias("from_page"), "to_page").count()
+    )
+    # URLs can be kilobytes long, so the iteration works on numbers.
+    pages = checkpointed(
+        arrivals.groupBy(F.col("to_page").alias("page_url"))
+        .agg(F.sum("count").alias("n_views"))
+        .withColumn("page", F.monotonically_increasing_id())
+    )
+    moves = arrivals.where("from_page IS NOT NULL")
+    departures = moves.groupBy("from_page").agg(F.sum("count").alias("n_departures"))
+    links = (
+        join_summary(moves, departures, ["from_page"])
+        .join(pages.selectExpr("page_url AS from_page", "page AS source"), "from_page")
+        .join(pages.selectExpr("page_url AS to_page", "page"), "to_page")
+        .select("source", "page", (F.col("count") / F.col("n_departures") * damping).alias("chance"))
+    )
+    scores = _stationary_scores(pages.select("page"), checkpointed(links), damping, tolerance)
+    return pages.join(scores, "page").select("page_url", "n_views", "score")
+
+
+def _stationary_scores(
+    pages: DataFrame, links: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    """Power iteration, until no score moves by more than `tolerance` of the jump probability.
+
+    The remaining error is then that change, pushed through the same links as the jumps that
+    make up the scores. So it is at most `tolerance` of each page's own score.
+    """
+    n_pages = max(pages.count(), 1)
+    scores = pages.withColumn("score", F.lit(1 / n_pages))
+    while True:
+        passed_on = links.join(scores.withColumnRenamed("page", "source"), "source").selectExpr(
+            "page", "score * chance AS inflow", "0D AS before"
+        )
+        step = checkpointed(
+            passed_on.union(scores.selectExpr("page", "0D", "score"))
+            .groupBy("page")
+            .agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before"))
+        )
+        total, lowest, highest = step.selectExpr(
+            "coalesce(sum(inflow), 1D)", "min(inflow - before)", "max(inflow - before)"
+        ).first()
+        jump = (1 - total) / n_pages
+        scores = step.select("page", (F.col("inflow") + jump).alias("score"))
+        change = max(abs(jump + (lowest or 0)), abs(jump + (highest or 0)))
+        if change <= tolerance * (1 - damping) / n_pages:
+            return scores

@@ -1,0 +1,99 @@
+"""The reports, run on the raw_events table of a folder of tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickmill.analytics import audience, carts, pages, revenue, sessions, sketches
+from clickmill.session import scratch_folder
+from clickmill.sources.tables import load_table
+
+
+def daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue per day, with a running total."""
+    return revenue.daily_revenue(load_table(spark, sf_dir, "raw_events"))
+
+
+def top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each day's ten products with the highest revenue."""
+    return revenue.top_products(load_table(spark, sf_dir, "raw_events"))
+
+
+def referrer_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Purchases and revenue per referrer, by the last touch within a week."""
+    return revenue.referrer_attribution(load_table(spark, sf_dir, "raw_events"))
+
+
+def abandoned_carts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cart additions that no purchase followed within a day."""
+    return carts.abandoned_carts(load_table(spark, sf_dir, "raw_events"))
+
+
+def cart_to_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each purchase with the wait and price change since its cart addition."""
+    return carts.cart_to_purchase(load_table(spark, sf_dir, "raw_events"))
+
+
+def bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of products that share at least two baskets, with their lift."""
+    return carts.bought_together(load_table(spark, sf_dir, "raw_events"))
+
+
+def session_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each session's span, activity, revenue, and entry and exit pages."""
+    return sessions.session_summary(load_table(spark, sf_dir, "raw_events"))
+
+
+def sessionize_by_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each user's visits, parted by pauses of more than 30 minutes."""
+    return sessions.sessionize_by_gap(load_table(spark, sf_dir, "raw_events"))
+
+
+def conversion_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, the sessions that get from a view to the cart to a purchase."""
+    return sessions.conversion_funnel(load_table(spark, sf_dir, "raw_events"))
+
+
+def activity_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Events, users and sessions by day, type and device, with all subtotals."""
+    return audience.activity_cube(load_table(spark, sf_dir, "raw_events"))
+
+
+def active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily active, weekly active and new users."""
+    return audience.active_users(load_table(spark, sf_dir, "raw_events"))
+
+
+def retention_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of each weekly cohort that is active in later weeks."""
+    return audience.retention_cohorts(load_table(spark, sf_dir, "raw_events"))
+
+
+def link_user_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of user ids that are connected through shared sessions."""
+    return audience.link_user_ids(load_table(spark, sf_dir, "raw_events"))
+
+
+def page_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The moves from page to page within sessions."""
+    return pages.page_transitions(load_table(spark, sf_dir, "raw_events"))
+
+
+def page_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's importance in the graph of those moves."""
+    return pages.page_rank(load_table(spark, sf_dir, "raw_events"))
+
+
+def approx_distinct_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated users per day and to date, by way of stored daily summaries."""
+    folder = scratch_folder(spark, "user-summaries")
+    sketches.store_user_summaries(load_table(spark, sf_dir, "raw_events"), folder)
+    return sketches.distinct_users_from_summaries(spark, folder)
+
+
+def approx_price_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated daily quantiles of the prices of cart additions and purchases."""
+    return sketches.price_quantiles(load_table(spark, sf_dir, "raw_events"))
+
+
+def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The users, products and pages with at least one percent of the traffic."""
+    return sketches.hot_keys(load_table(spark, sf_dir, "raw_events"))

@@ -1,0 +1,92 @@
+"""What was sold, and what brought the buyers in.
+
+Only valid prices add to revenue; see `functions.prices.valid_price`. Repeated rows count, so
+run `drop_redelivered` first where they should not.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import all_filled
+from clickmill.functions.prices import amount_paid, money_total, valid_price
+from clickmill.functions.properties import get_property
+from clickmill.functions.times import millis, utc_date
+from clickmill.operators.ordering import carry_forward
+from clickmill.schema import PAGE_VIEW, PURCHASE
+
+
+def _purchases(events: DataFrame) -> DataFrame:
+    return events.where((F.col("event_type") == PURCHASE) & all_filled("event_timestamp")).select(
+        utc_date("event_timestamp").alias("event_date"),
+        "user_id",
+        "product_id",
+        valid_price().alias("price"),
+    )
+
+
+def daily_revenue(events: DataFrame) -> DataFrame:
+    """Purchases, buyers and revenue per day, with a running total over the days."""
+    running = F.sum("revenue").over(Window.orderBy("event_date")).cast("decimal(20,2)")
+    return (
+        _purchases(events)
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("n_purchases"),
+            F.count("price").alias("n_priced"),
+            F.count_distinct("user_id").alias("n_buyers"),
+            money_total("price").alias("revenue"),
+        )
+        .withColumn("running_revenue", running)
+    )
+
+
+def top_products(events: DataFrame, count: int = 10) -> DataFrame:
+    """Each day's `count` products with the highest revenue; ties go to the smaller id."""
+    ranking = Window.partitionBy("event_date").orderBy(F.desc("revenue"), "product_id")
+    return (
+        _purchases(events)
+        .where(all_filled("product_id", "price"))
+        .groupBy("event_date", "product_id")
+        .agg(
+            money_total("price").alias("revenue"),
+            F.count("*").alias("n_purchases"),
+            F.count_distinct("user_id").alias("n_buyers"),
+        )
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= count)
+        .select("event_date", "place", "product_id", "revenue", "n_purchases", "n_buyers")
+    )
+
+
+def referrer_attribution(events: DataFrame, lookback: timedelta = timedelta(days=7)) -> DataFrame:
+    """Purchases and revenue per referrer, crediting each user's last touch within `lookback`.
+
+    A touch is a page view with a referrer. Purchases without one go to a null referrer.
+    """
+    is_purchase = F.col("event_type") == PURCHASE
+    referrer = get_property("referrer")
+    is_touch = (F.col("event_type") == PAGE_VIEW) & all_filled("user_id") & (referrer != "")
+    moments = (
+        events.where(all_filled("event_timestamp") & (is_purchase | is_touch))
+        # Purchases without a user have no touches. The empty id is a user, hence the flag.
+        .groupBy(
+            F.col("user_id").isNull().alias("unknown"),
+            F.coalesce("user_id", F.lit("")).alias("user_id"),
+            F.col("event_timestamp").alias("ms"),
+        )
+        .agg(
+            F.min(F.when(is_touch, referrer)).alias("referrer"),
+            F.count_if(is_purchase).alias("n_purchases"),
+            F.sum(amount_paid()).alias("paid"),
+        )
+        .withColumn("touch", F.when(all_filled("referrer"), F.struct("ms", "referrer")))
+    )
+    is_recent = F.col("ms") - F.col("last_touch.ms") <= millis(lookback)
+    return (
+        carry_forward(moments, ["unknown", "user_id"], ["ms"], "touch", "last_touch")
+        .where("n_purchases > 0")
+        .groupBy(F.when(is_recent, F.col("last_touch.referrer")).alias("referrer"))
+        .agg(F.sum("n_purchases").alias("n_purchases"), money_total("paid").alias("revenue"))
+    )

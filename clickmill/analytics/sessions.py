@@ -1,0 +1,117 @@
+"""Sessions as the client reports them, and visits rebuilt from pauses."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import all_filled, floor_div
+from clickmill.functions.prices import amount_paid, money_total
+from clickmill.functions.properties import get_property
+from clickmill.functions.times import HOUR_MS, millis, utc_date
+from clickmill.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE
+
+
+def type_counts() -> list[Column]:
+    """Aggregates n_views, n_carts and n_purchases."""
+    names = {PAGE_VIEW: "n_views", ADD_TO_CART: "n_carts", PURCHASE: "n_purchases"}
+    return [F.count_if(F.col("event_type") == type_).alias(name) for type_, name in names.items()]
+
+
+def session_summary(events: DataFrame) -> DataFrame:
+    """Each session's span, counts and revenue, and the first and last page that it viewed."""
+    url = get_property("page_url")
+    view = F.when(
+        (F.col("event_type") == PAGE_VIEW) & url.isNotNull(),
+        F.struct("event_timestamp", url.alias("url")),
+    )
+    return (
+        events.where(all_filled("session_id", "event_timestamp"))
+        .withColumns({"view": view, "paid": amount_paid()})
+        .groupBy("session_id")
+        .agg(
+            F.min("event_timestamp").alias("start_ms"),
+            F.max("event_timestamp").alias("end_ms"),
+            F.count("*").alias("n_events"),
+            F.count_distinct("user_id").alias("n_users"),
+            *type_counts(),
+            money_total("paid").alias("revenue"),
+            F.min("view")["url"].alias("entry_page"),
+            F.max("view")["url"].alias("exit_page"),
+        )
+    )
+
+
+def sessionize_by_gap(events: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each user's visits, numbered from 1: a pause longer than `gap` starts a new one.
+
+    The events of one period of length `gap` always share a visit. Periods are aggregated first,
+    so even the busiest account brings only one row per period to the window.
+    """
+    gap_ms = millis(gap)
+    in_time_order = Window.partitionBy("user_id").orderBy("start_ms")
+    pause = F.col("start_ms") - F.lag("end_ms").over(in_time_order)
+    return (
+        events.where(all_filled("user_id", "event_timestamp"))
+        .groupBy("user_id", floor_div("event_timestamp", max(gap_ms, 1)).alias("period"))
+        .agg(
+            F.min("event_timestamp").alias("start_ms"),
+            F.max("event_timestamp").alias("end_ms"),
+            F.count("*").alias("n_events"),
+            F.count_if(F.col("event_type") == PURCHASE).alias("n_purchases"),
+        )
+        .withColumn("starts_visit", F.when(pause <= gap_ms, 0).otherwise(1))
+        .withColumn("visit_no", F.sum("starts_visit").over(in_time_order))
+        .groupBy("user_id", "visit_no")
+        .agg(
+            F.min("start_ms").alias("start_ms"),
+            F.max("end_ms").alias("end_ms"),
+            F.sum("n_events").alias("n_events"),
+            F.sum("n_purchases").alias("n_purchases"),
+        )
+    )
+
+
+def conversion_funnel(events: DataFrame) -> DataFrame:
+    """Per start date, the sessions that view, then add to the cart, then purchase.
+
+    The addition that counts is the first at or after the session's first view. Within an hour
+    only two can be that: the hour's first, and its first after a view of the same hour. So a
+    session of any size shrinks to two candidates per hour.
+    """
+
+    def time_of(event_type: str) -> Column:
+        return F.when(F.col("event_type") == event_type, F.col("event_timestamp"))
+
+    first_cart_after_view = "array_min(filter(carts, ms -> ms >= first_view))"
+    hours = (
+        events.where(all_filled("session_id", "event_timestamp"))
+        .groupBy("session_id", floor_div("event_timestamp", HOUR_MS).alias("hour"))
+        .agg(
+            F.min("event_timestamp").alias("start_ms"),
+            F.min(time_of(PAGE_VIEW)).alias("first_view"),
+            F.collect_set(time_of(ADD_TO_CART)).alias("carts"),
+            F.max(time_of(PURCHASE)).alias("last_purchase"),
+        )
+        .withColumn("carts", F.expr(f"array(array_min(carts), {first_cart_after_view})"))
+    )
+    sessions = (
+        hours.groupBy("session_id")
+        .agg(
+            F.min("start_ms").alias("start_ms"),
+            F.min("first_view").alias("first_view"),
+            F.flatten(F.collect_list("carts")).alias("carts"),
+            F.max("last_purchase").alias("last_purchase"),
+        )
+        .withColumn("first_cart", F.expr(first_cart_after_view))
+    )
+    return (
+        sessions.groupBy(utc_date("start_ms").alias("start_date"))
+        .agg(
+            F.count("*").alias("n_sessions"),
+            F.count("first_view").alias("n_viewed"),
+            F.count("first_cart").alias("n_carted"),
+            F.count_if(F.col("last_purchase") >= F.col("first_cart")).alias("n_purchased"),
+        )
+        .withColumn("conversion", F.try_divide("n_purchased", "n_viewed"))
+    )

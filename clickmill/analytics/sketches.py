@@ -1,0 +1,102 @@
+"""Estimates from small, mergeable summaries, which shuffle kilobytes instead of ids."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import all_filled
+from clickmill.functions.prices import valid_price
+from clickmill.functions.properties import get_property
+from clickmill.functions.times import utc_date
+from clickmill.schema import COMMERCE_TYPES
+from clickmill.sinks.journal import publishing
+
+# A summary keeps the 2^14 smallest hashes: 128 kB, for a standard error below 1 percent.
+_LOG_HASHES = 14
+
+_SUMMARY = "event_date date, n_events bigint, users binary"
+
+# Tracking this many values bounds the error of a count by a few hundredths of a percent.
+_TRACKED_VALUES = 10_000
+
+
+def store_user_summaries(events: DataFrame, folder: str) -> None:
+    """Add one theta sketch of user ids per day to `folder`. Later loads may cover the same days."""
+    summaries = (
+        events.where(all_filled("user_id", "event_timestamp"))
+        .groupBy(utc_date("event_timestamp").alias("event_date"))
+        .agg(
+            F.count("*").alias("n_events"),
+            # The sketch would skip an empty id, but not its hash.
+            F.theta_sketch_agg(F.xxhash64("user_id"), _LOG_HASHES).alias("users"),
+        )
+    )
+    with publishing(events.sparkSession, summaries=folder) as draft:
+        draft.keep("summaries", summaries)
+
+
+def distinct_users_from_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated users per day and up to each day, from the stored summaries alone.
+
+    A theta sketch depends only on the set of ids, not on their order or repeats.
+    """
+    merged = F.theta_union_agg("users", _LOG_HASHES)
+    return (
+        spark.read.schema(_SUMMARY)
+        .parquet(folder)
+        .groupBy("event_date")
+        .agg(F.sum("n_events").alias("n_events"), merged.alias("users"))
+        .select(
+            "event_date",
+            "n_events",
+            F.theta_sketch_estimate("users").alias("daily_users"),
+            F.theta_sketch_estimate(merged.over(Window.orderBy("event_date"))).alias("users_to_date"),
+        )
+    )
+
+
+def price_quantiles(events: DataFrame) -> DataFrame:
+    """Per day and commerce type: the median, p90 and p99 of valid prices, to a rank of 0.1 percent."""
+    quantiles = F.percentile_approx((F.col("price") * 100).cast("int"), [0.5, 0.9, 0.99], 1000)
+    return (
+        events.where(F.col("event_type").isin(*COMMERCE_TYPES))
+        .select(utc_date("event_timestamp").alias("event_date"), "event_type", valid_price().alias("price"))
+        .where(all_filled("event_date", "price"))
+        .groupBy("event_date", "event_type")
+        .agg(F.count("*").alias("n_prices"), quantiles.alias("cents"))
+        .selectExpr(
+            "event_date",
+            "event_type",
+            "n_prices",
+            *(
+                f"cast(cents[{place}] * 0.01 AS decimal(12,2)) AS {name}"
+                for place, name in enumerate(("p50", "p90", "p99"))
+            ),
+        )
+    )
+
+
+def hot_keys(events: DataFrame, share: float = 0.01) -> DataFrame:
+    """The users, products and pages that hold at least `share` of their field's values.
+
+    One frequent-items sketch per field replaces a shuffle of all values. The cut is made at
+    three quarters of `share`, so that the sketch's error cannot hide a value that reaches it.
+    """
+    cut = 0.75 * share
+    n_listed = int(2 / share)
+    tracked = max(_TRACKED_VALUES, 20 * n_listed)
+    fields = F.expr(
+        "stack(3, 'user_id', user_id, 'product_id', product_id, 'page_url', page_url) "
+        "AS (field_name, value)"
+    )
+    return (
+        events.withColumn("page_url", get_property("page_url"))
+        .select(fields)
+        .where(all_filled("value"))
+        .groupBy("field_name")
+        .agg(
+            F.expr(f"approx_top_k(value, {n_listed}, {tracked})").alias("top"),
+            F.count("*").alias("n_total"),
+        )
+        .select("field_name", F.inline("top").alias("hot_value", "n_estimate"), "n_total")
+        .where(F.col("n_estimate") >= cut * F.col("n_total"))
+    )

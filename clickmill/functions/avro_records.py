@@ -1,0 +1,171 @@
+"""Events as bare Avro records, the form in which a topic carries them.
+
+Spark's own `to_avro` and `from_avro` need an extra package, leave the order of map keys to
+chance, and accept bad UTF-8 and leftover bytes. Encoding here is a SQL expression. Decoding
+reads all messages of an Arrow batch in step, one field at a time.
+"""
+
+import sys
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_RECORD = (
+    "struct<user_id:string, event_timestamp:bigint, event_type:string, product_id:string, "
+    "session_id:string, event_properties:map<string,string>>"
+)
+
+
+def encode_event() -> Column:
+    """The event columns as one record. Equal events give equal bytes: keys are sorted.
+
+    The row must fit the schema, and its properties must not be null.
+    """
+    pairs = (
+        "aggregate(sort_array(map_entries(event_properties)), X'', "
+        f"(done, pair) -> concat(done, {_string('pair.key')}, {_string('pair.value')}))"
+    )
+    fields = (
+        _string("user_id"),
+        _varint("(shiftleft(event_timestamp, 1) ^ shiftright(event_timestamp, 63))", 10),
+        _string("event_type"),
+        f"if(product_id IS NULL, X'00', concat(X'02', {_string('product_id')}))",
+        _string("session_id"),
+        f"if(size(event_properties) = 0, X'', concat({_count('size(event_properties)')}, {pairs}))",
+        "X'00'",
+    )
+    return F.expr(f"concat({', '.join(fields)})")
+
+
+def _varint(unsigned: str, max_bytes: int) -> str:
+    """SQL for a number in groups of seven bits, lowest first; a set top bit announces another."""
+    groups = []
+    for shift in range(0, 7 * max_bytes, 7):
+        rest = f"shiftrightunsigned({unsigned}, {shift})"
+        byte = f"unhex(hex(({rest} & 127) + if(shiftrightunsigned({rest}, 7) = 0, 0, 128)))"
+        groups.append(f"if({rest} = 0, X'', {byte})" if shift else byte)
+    return f"concat({', '.join(groups)})"
+
+
+def _count(number: str) -> str:
+    return _varint(f"(2L * {number})", 5)
+
+
+def _string(text: str) -> str:
+    return f"concat({_count(f'octet_length({text})')}, binary({text}))"
+
+
+def decode_event(payload: Column) -> Column:
+    """A payload as a struct of the event fields; null unless it is exactly one valid record."""
+    return F.arrow_udf(decode_payloads, _RECORD)(payload)
+
+
+def decode_payloads(payloads: pa.Array) -> pa.Array:
+    cursors = _Cursors(payloads)
+    everyone = np.arange(len(payloads))
+    user_id = cursors.string(everyone)
+    event_timestamp = pa.array(cursors.long(everyone))
+    event_type = cursors.string(everyone)
+    branch = cursors.long(everyone)
+    cursors.reject(everyone[(branch != 0) & (branch != 1)])
+    has_product = branch == 1
+    product_id = cursors.string(everyone[has_product]).take(
+        pa.array(np.cumsum(has_product) - 1, mask=~has_product)
+    )
+    session_id = cursors.string(everyone)
+    properties = cursors.string_map(everyone)
+    return pa.StructArray.from_arrays(
+        [user_id, event_timestamp, event_type, product_id, session_id, properties],
+        ["user_id", "event_timestamp", "event_type", "product_id", "session_id", "event_properties"],
+        mask=pa.array(~cursors.valid | (cursors.at != cursors.end)),
+    )
+
+
+class _Cursors:
+    """A read position in each payload. Every read takes the ascending numbers of those to move."""
+
+    def __init__(self, payloads: pa.Array):
+        payloads = payloads.cast(pa.large_binary()).fill_null(b"")
+        _, offsets, self.buffer = payloads.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(payloads) + 1, 8 * payloads.offset)
+        self.bytes = np.frombuffer(self.buffer, np.uint8)
+        self.at, self.end = bounds[:-1].copy(), bounds[1:]
+        self.valid = np.ones(len(payloads), bool)
+
+    def reject(self, rows: np.ndarray) -> None:
+        self.valid[rows] = False
+
+    def long(self, rows: np.ndarray) -> np.ndarray:
+        value = np.zeros(len(rows), np.uint64)
+        unfinished = np.arange(len(rows))
+        for shift in range(0, 64, 7):
+            cut_short = self.at[rows[unfinished]] >= self.end[rows[unfinished]]
+            self.reject(rows[unfinished[cut_short]])
+            unfinished = unfinished[~cut_short]
+            byte = self.bytes[self.at[rows[unfinished]]]
+            self.at[rows[unfinished]] += 1
+            value[unfinished] |= (byte & 127).astype(np.uint64) << np.uint64(shift)
+            # The tenth byte has room for one bit only.
+            unfinished = unfinished[byte > (1 if shift == 63 else 127)]
+            if not len(unfinished):
+                break
+        self.reject(rows[unfinished])
+        return (value >> np.uint64(1)).astype(np.int64) ^ -(value & np.uint64(1)).astype(np.int64)
+
+    def string(self, rows: np.ndarray) -> pa.Array:
+        if not len(rows):
+            return pa.array([], pa.string())
+        length = self.long(rows)
+        start = self.at[rows]
+        fits = (length >= 0) & (length <= self.end[rows] - start)
+        self.reject(rows[~fits])
+        self.at[rows] += np.where(fits, length, 0)
+        # Seen as one array, the buffer alternates between wanted texts and what lies between.
+        bounds = np.column_stack([start, self.at[rows]]).ravel()
+        buffers = [None, pa.py_buffer(bounds), self.buffer]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        return self._as_utf8(pieces.take(np.arange(0, len(bounds), 2)), rows)
+
+    def _as_utf8(self, texts: pa.Array, rows: np.ndarray) -> pa.Array:
+        """Validate all texts at once, and halve the array only to find the bad ones."""
+        try:
+            return texts.take(np.arange(len(rows))).cast(pa.string())
+        except pa.ArrowInvalid:
+            if len(rows) == 1:
+                self.reject(rows)
+                return pa.array([""])
+        half = len(rows) // 2
+        return pa.concat_arrays(
+            [self._as_utf8(texts[:half], rows[:half]), self._as_utf8(texts[half:], rows[half:])]
+        )
+
+    def string_map(self, rows: np.ndarray) -> pa.Array:
+        """Read one more pair from every unfinished map until all end. A key's last value counts."""
+        left_in_block = np.zeros(len(self.at), np.int64)
+        owners, keys, values = [], [], []
+        while True:
+            between_blocks = rows[left_in_block[rows] == 0]
+            count = self.long(between_blocks)
+            # A negative count is followed by the block's size in bytes.
+            self.long(between_blocks[count < 0])
+            left_in_block[between_blocks] = np.abs(count)
+            rows = rows[(left_in_block[rows] != 0) & self.valid[rows]]
+            owners.append(rows)
+            keys.append(self.string(rows))
+            values.append(self.string(rows))
+            left_in_block[rows] -= 1
+            if not len(rows):
+                break
+        owner, key, value = np.concatenate(owners), pa.concat_arrays(keys), pa.concat_arrays(values)
+        pairs = pd.DataFrame({"owner": owner, "key": key.dictionary_encode().indices.to_numpy()})
+        kept = np.flatnonzero(~pairs.duplicated(keep="last").to_numpy())
+        kept = kept[np.argsort(owner[kept], kind="stable")]
+        offsets = np.searchsorted(owner[kept], np.arange(len(self.at) + 1)).astype(np.int32)
+        return pa.MapArray.from_arrays(offsets, key.take(kept), value.take(kept))

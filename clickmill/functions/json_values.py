@@ -1,0 +1,105 @@
+"""Typed access to parsed JSON, and edits to JSON text that leave its values alone.
+
+Parsed values are Spark variants, which keep apart what `from_json` blurs: 7 and "7", and a
+key that is null and one that is absent. `operators.parsing.with_json` produces them.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import ColumnOrName, as_column
+
+_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+
+# The first letters of a variant's type, and the JSON type it stands for.
+_JSON_TYPES = (
+    "map('STRI', 'string', 'BIGI', 'integer', 'VOID', 'json_null', 'BOOL', 'boolean', "
+    "'OBJE', 'object', 'ARRA', 'array')"
+)
+
+_ORIGIN_KEY = "_origin"
+_ORIGIN_MEMBER = rf'^([^{{]*\{{)"{_ORIGIN_KEY}":(\{{(?:{_STRING_TOKEN}|[^"}}])*+\}}),'
+
+
+def member(value: ColumnOrName, key: str) -> Column:
+    """An object's top-level member; null if it is absent or `value` is no object."""
+    return F.try_variant_get(value, f'$["{key}"]', "variant")
+
+
+def members(value: ColumnOrName) -> Column:
+    """An object as a map from key to member; null for any other value."""
+    return as_column(value).try_cast("map<string,variant>")
+
+
+def string_value(value: Column) -> Column:
+    """The text of a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def integer_value(value: Column) -> Column:
+    """A JSON integer that fits 64 bits; null for any other value, 1.0 and "1" included."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def string_members(value: Column) -> Column:
+    """An object as a map of texts, null where a member is no string; null for other values."""
+    return F.transform_values(members(value), lambda _, item: string_value(item))
+
+
+def member_text(text: ColumnOrName, key: Column) -> Column:
+    """How the object in `text` spells the last member named `key`. This parses `text` again."""
+    pairs = F.map_entries(F.from_json(text, "map<string,string>"))
+    return F.try_element_at(F.filter(pairs, lambda pair: pair["key"] == key), F.lit(-1))["value"]
+
+
+def json_type(value: Column, spelling: Column) -> Column:
+    """json_null, boolean, integer, number, string, array or object.
+
+    A variant holds 1.0 and integers beyond 64 bits alike, as decimals. Only for those is
+    `spelling`, the value's `member_text`, evaluated.
+    """
+    return F.coalesce(
+        F.expr(_JSON_TYPES)[F.substring(F.schema_of_variant(value), 1, 4)],
+        F.when(spelling.rlike(r"^-?[0-9]+\z"), "integer").otherwise("number"),
+    )
+
+
+def compact_ascii(text: ColumnOrName) -> Column:
+    """Valid JSON text without white space between tokens and with only ASCII characters.
+
+    Numbers keep their spelling, so none loses digits or changes its type.
+    """
+    compact = F.regexp_replace(text, rf"({_STRING_TOKEN})|[ \t\r\n]+", "$1")
+    runs = F.regexp_extract_all(compact, F.lit(r"[\x00-\x7F]+|[^\x00-\x7F]+"), 0)
+    escaped = F.array_join(F.transform(runs, _escape_unless_ascii), "")
+    return F.when(_is_ascii(as_column(text)), compact).otherwise(escaped)
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
+def _escape_unless_ascii(run: Column) -> Column:
+    code_units = F.lower(F.hex(F.encode(run, "UTF-16BE")))
+    return F.when(_is_ascii(run), run).otherwise(F.regexp_replace(code_units, "....", r"\\u$0"))
+
+
+def add_origin(text: ColumnOrName, *columns: str) -> Column:
+    """Record `columns` in a non-empty JSON object, as a first member named _origin.
+
+    Readers of the event schema skip the member, and `strip_origin` restores the text to the
+    character, so an archive can carry its lineage and stay an archive of events.
+    """
+    text = as_column(text)
+    opening = F.instr(text, "{")
+    origin = F.concat(F.lit(f'"{_ORIGIN_KEY}":'), F.to_json(F.struct(*columns)), F.lit(","))
+    return F.overlay(text, origin, opening + 1, 0)
+
+
+def origin_of(text: ColumnOrName, schema: str) -> Column:
+    """The struct that `add_origin` recorded."""
+    return F.from_json(F.regexp_extract(text, _ORIGIN_MEMBER, 2), schema)
+
+
+def strip_origin(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, _ORIGIN_MEMBER, "$1")

@@ -1,0 +1,54 @@
+"""Identifiers, and the names of landing and archive files."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import ColumnOrName, as_column, floor_div
+from clickmill.functions.times import format_epoch_millis, utc_date, utc_hour
+
+_HOUR_FOLDER = r"(?:^|/)event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([0-9]{2})/[^/]*\z"
+
+
+def prefixed_id(prefix: str, identifier: ColumnOrName) -> Column:
+    """`prefix` directly followed by the identifier; null if that is null."""
+    return F.concat(F.lit(prefix), as_column(identifier).cast("string"))
+
+
+def _second_stamp(ms: ColumnOrName) -> Column:
+    return F.translate(format_epoch_millis(ms), " -:", "_")
+
+
+def landing_name(ms: ColumnOrName) -> Column:
+    """events_yyyyMMdd_HHmmss.json, for an event's UTC second."""
+    return F.concat(F.lit("events_"), _second_stamp(ms), F.lit(".json"))
+
+
+def archive_name(first_ms: ColumnOrName, flushed_ms: ColumnOrName) -> Column:
+    """A batch's path in the archive, from its first event's time and the time of its flush."""
+    return F.concat(
+        F.lit("event_date="),
+        utc_date(first_ms).cast("string"),
+        F.lit("/hour="),
+        utc_hour(first_ms),
+        F.lit("/events_"),
+        _second_stamp(first_ms),
+        F.lit("_"),
+        floor_div(flushed_ms, 1000).cast("string"),
+        F.lit(".json"),
+    )
+
+
+def producer_of(file_path: ColumnOrName) -> Column:
+    """The top folder of a relative path."""
+    return F.substring_index(file_path, "/", 1)
+
+
+def folder_keys(file_path: ColumnOrName) -> dict[str, Column]:
+    """The event_date and hour of the folder that holds a file; null outside such folders."""
+    date, hour = (F.regexp_extract(file_path, _HOUR_FOLDER, group) for group in (1, 2))
+    return {"event_date": date.try_cast("date"), "hour": F.nullif(hour, F.lit(""))}
+
+
+def is_landing_file(file_path: ColumnOrName) -> Column:
+    """True for a finished file directly inside a producer's folder."""
+    return as_column(file_path).rlike(r"^[^/]*/[^/]*\.json\z")

@@ -1,0 +1,75 @@
+"""Prices, which travel as text in the properties of an event."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import ColumnOrName, as_column, holds
+from clickmill.functions.properties import get_property
+from clickmill.schema import PRICE_RANGE, PURCHASE
+
+# Spark's cast is more generous than these: it also takes 1.5f, 0x1p3 and inf.
+_DECIMAL_NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_INFINITY = r"^ *[+-]?(?i:infinity) *\z"
+_NOT_A_NUMBER = r"^ *[+-]?(?i:nan) *\z"
+_WHOLE_CENTS = r"^[0-9]+(\.[0-9]{1,2})?\z"
+
+
+def parse_price(text: ColumnOrName) -> Column:
+    """Text as a 32-bit float, NaN and Infinity included; null if it is no number."""
+    text = as_column(text)
+    return F.when(text.rlike(f"{_DECIMAL_NUMBER}|{_INFINITY}"), text.try_cast("float")).when(
+        text.rlike(_NOT_A_NUMBER), F.lit(float("nan")).cast("float")
+    )
+
+
+def purchase_price() -> Column:
+    """The price of a purchase as a float; null for every other type of event."""
+    return F.when(F.col("event_type") == PURCHASE, parse_price(get_property("price")))
+
+
+def format_price(amount: ColumnOrName) -> Column:
+    """An amount rounded to cents, half to even, with one or two decimals: 87.5, 20.0, 9.99.
+
+    The notation is plain however large the amount is. NaN and Infinity give null.
+    """
+    amount = as_column(amount)
+    approximate = amount.cast("double")
+    cents = F.coalesce(
+        F.bround(amount, 2).try_cast("decimal(38,2)").cast("string"),
+        F.when(F.abs(approximate) < float("inf"), F.format_string("%.2f", approximate)),
+    )
+    return F.regexp_replace(cents, "0$", "")
+
+
+def price_problem(text: ColumnOrName, price_range: tuple[float, float] = PRICE_RANGE) -> Column:
+    """Why a price fails its check: missing, not_numeric or out_of_range. Null if it passes."""
+    text = as_column(text)
+    low, high = (F.lit(str(bound)).cast("decimal(38,24)") for bound in price_range)
+    # The double copes with any exponent; the decimal settles what a double rounds onto a bound.
+    roughly_inside = holds(text.try_cast("double").between(*price_range))
+    return (
+        F.when(text.isNull(), "missing")
+        .when(~text.rlike(_DECIMAL_NUMBER), "not_numeric")
+        .when(~roughly_inside, "out_of_range")
+        .when(~text.try_cast("decimal(38,24)").between(low, high), "out_of_range")
+    )
+
+
+def valid_price() -> Column:
+    """The price that reports trust: plain digits, whole cents, within the allowed range.
+
+    The narrow decimal lets Spark add prices up as 64-bit integers.
+    """
+    text = get_property("price")
+    amount = text.try_cast("decimal(8,2)")
+    return F.when(text.rlike(_WHOLE_CENTS) & amount.between(*PRICE_RANGE), amount)
+
+
+def amount_paid() -> Column:
+    """The valid price of a purchase; null for every other event."""
+    return F.when(F.col("event_type") == PURCHASE, valid_price())
+
+
+def money_total(amounts: ColumnOrName) -> Column:
+    """The exact sum of `amounts`, 0 if there are none."""
+    return F.coalesce(F.sum(amounts), F.lit(0)).cast("decimal(20,2)")

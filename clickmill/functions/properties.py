@@ -1,0 +1,38 @@
+"""The free-form `event_properties` map of an event."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def get_property(key: str) -> Column:
+    """One property's text; null if the map, the key or its value is missing."""
+    return F.col("event_properties")[key]
+
+
+def properties_or_empty() -> Column:
+    return F.expr("coalesce(event_properties, cast(map() AS map<string,string>))")
+
+
+def property_count() -> Column:
+    """The number of keys; 0 for a null map."""
+    return F.size(properties_or_empty())
+
+
+def property_summary() -> list[Column]:
+    """The map as two plain columns: n_properties and price."""
+    return [property_count().alias("n_properties"), get_property("price").alias("price")]
+
+
+def sorted_properties() -> Column:
+    """The map as an array of (key, value) in key order, which can be compared and grouped."""
+    return F.sort_array(F.map_entries(properties_or_empty()))
+
+
+def property_texts() -> Column:
+    """The map as a sorted array of key=value texts; just the key where the value is null."""
+    pairs = "transform(map_entries(event_properties), p -> concat_ws('=', p.key, p.value))"
+    return F.sort_array(F.expr(pairs))
+
+
+def has_null_property() -> Column:
+    return F.expr("coalesce(exists(map_values(event_properties), value -> value IS NULL), false)")

@@ -1,0 +1,69 @@
+"""The column functions, each applied to a whole table of a folder of tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.functions import names, prices, times
+from clickmill.functions.properties import get_property
+from clickmill.schema import PRODUCT_PREFIX, USER_PREFIX
+from clickmill.sources.tables import load_table
+
+
+def action_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each action happened, in epoch milliseconds."""
+    return load_table(spark, sf_dir, "app_actions").select(
+        "action_id", times.to_epoch_millis("occurred_at").alias("event_timestamp")
+    )
+
+
+def action_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each action's user and product under the ids that events use."""
+    return load_table(spark, sf_dir, "app_actions").select(
+        "action_id",
+        names.prefixed_id(USER_PREFIX, "user_no").alias("user_id"),
+        names.prefixed_id(PRODUCT_PREFIX, "product_no").alias("product_id"),
+    )
+
+
+def action_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each action's amount as the text of a price."""
+    return load_table(spark, sf_dir, "app_actions").select(
+        "action_id", prices.format_price("amount").alias("price")
+    )
+
+
+def readable_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each event's time as UTC text."""
+    return load_table(spark, sf_dir, "raw_events").select(
+        "event_timestamp", times.format_epoch_millis("event_timestamp").alias("event_time")
+    )
+
+
+def event_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archive partition in which each event belongs."""
+    events = load_table(spark, sf_dir, "raw_events").select("event_timestamp")
+    return events.withColumns(times.partition_keys("event_timestamp"))
+
+
+def file_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each event's landing file, and the archive file of a batch that starts with it."""
+    return load_table(spark, sf_dir, "raw_events").select(
+        "event_timestamp",
+        names.landing_name("event_timestamp").alias("landing_name"),
+        names.archive_name("event_timestamp", F.unix_millis("archived_at")).alias("archive_name"),
+    )
+
+
+def parsed_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each event's price property, as text and as a float, whatever its type."""
+    text = get_property("price")
+    return load_table(spark, sf_dir, "raw_events").select(
+        text.alias("price_text"), prices.parse_price(text).alias("price")
+    )
+
+
+def purchase_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each event with the price that the processed table gives it: only purchases have one."""
+    return load_table(spark, sf_dir, "raw_events").select(
+        "session_id", "event_timestamp", "event_type", prices.purchase_price().alias("price")
+    )

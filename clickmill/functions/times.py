@@ -1,0 +1,71 @@
+"""Epoch milliseconds and their UTC dates, hours and texts, in any session time zone."""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import ColumnOrName, as_column, floor_div
+
+HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
+
+# The last millisecond of the year 9999; later times have no yyyy-MM-dd date.
+LAST_MS = 253_402_300_799_999
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def as_utc(moment: datetime) -> datetime:
+    """`moment` in UTC. One without a zone is taken to be in UTC already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def millis(value: timedelta | datetime) -> int:
+    """A duration, or a moment's distance from the epoch, in whole milliseconds."""
+    return micros(value) // 1000
+
+
+def micros(value: timedelta | datetime) -> int:
+    span = as_utc(value) - _EPOCH if isinstance(value, datetime) else value
+    return span // timedelta(microseconds=1)
+
+
+def instant(moment: datetime) -> Column:
+    """`moment` as a timestamp literal."""
+    return F.timestamp_micros(F.lit(micros(moment)))
+
+
+def to_epoch_millis(time: ColumnOrName) -> Column:
+    """A timestamp in epoch milliseconds, rounded down. A zoneless one is read as UTC."""
+    time = as_column(time)
+    seconds = (time.cast("timestamp_ntz") - F.expr(_ZONELESS_EPOCH)).cast("decimal(20,6)")
+    zoneless = F.floor(seconds * 1000).cast("bigint")
+    zoned = F.unix_millis(time.cast("timestamp"))
+    return F.when(F.typeof(time) == "timestamp_ntz", zoneless).otherwise(zoned)
+
+
+def is_clock_reading(ms: ColumnOrName) -> Column:
+    """True for epoch milliseconds in the years 1970 to 9999."""
+    return as_column(ms).between(0, LAST_MS)
+
+
+def utc_date(ms: ColumnOrName) -> Column:
+    return F.date_from_unix_date(floor_div(ms, DAY_MS).cast("int"))
+
+
+def utc_hour(ms: ColumnOrName) -> Column:
+    """The hour of the day as two digits."""
+    return F.lpad(F.pmod(floor_div(ms, HOUR_MS), F.lit(24)).cast("string"), 2, "0")
+
+
+def partition_keys(ms: ColumnOrName) -> dict[str, Column]:
+    """The archive partition of a time, ready for `withColumns`."""
+    return {"event_date": utc_date(ms), "hour": utc_hour(ms)}
+
+
+def format_epoch_millis(ms: ColumnOrName) -> Column:
+    """UTC text yyyy-MM-dd HH:mm:ss; milliseconds are dropped."""
+    zoneless = F.timestamp_add("MILLISECOND", as_column(ms), F.expr(_ZONELESS_EPOCH))
+    return F.substring(zoneless.cast("string"), 1, 19)

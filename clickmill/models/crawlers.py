@@ -1,0 +1,64 @@
+"""Automated sessions, found by how far their pace lies from that of ordinary ones."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import all_filled, floor_div
+
+# Shorter sessions show no pace: a few quick clicks prove nothing.
+MIN_EVENTS = 10
+
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_QUARTILE_SPAN = 1.349
+
+# Keeps the scale positive when most sessions have exactly the same pace.
+_MIN_SPREAD = 0.25
+
+
+def session_pace(events: DataFrame) -> DataFrame:
+    """Per session: n_events at distinct times, the minutes that hold any, and their ratio.
+
+    Retries add no distinct time, and pauses and wrong clocks add almost no active minute.
+    """
+    return (
+        events.where(all_filled("session_id", "event_timestamp"))
+        .groupBy("session_id", floor_div("event_timestamp", 60_000).alias("minute"))
+        .agg(F.size(F.collect_set("event_timestamp")).alias("n_events"))
+        .groupBy("session_id")
+        .agg(F.sum("n_events").alias("n_events"), F.count("*").alias("active_minutes"))
+        .withColumn("events_per_minute", F.col("n_events") / F.col("active_minutes"))
+    )
+
+
+@dataclass(frozen=True)
+class NormalPace:
+    """The centre and spread of the logarithm of events per active minute.
+
+    They come from quartiles over sessions, so crawlers do not shift them however many events
+    they send, as long as they are a minority of sessions.
+    """
+
+    centre: float
+    spread: float
+
+    @classmethod
+    def fit(cls, sessions: DataFrame) -> "NormalPace":
+        """Learn from rows of `session_pace`. With none long enough, assume two events a minute."""
+        paces = sessions.where(F.col("n_events") >= MIN_EVENTS).select(F.ln("events_per_minute").alias("pace"))
+        low, middle, high = paces.approxQuantile("pace", [0.25, 0.5, 0.75], 0.001) or [math.log(2)] * 3
+        return cls(middle, max((high - low) / _QUARTILE_SPAN, _MIN_SPREAD))
+
+    def judge(self, sessions: DataFrame, threshold: float = 5.0) -> DataFrame:
+        """Add `score`, the standard deviations above the normal pace, and is_crawler."""
+        score = (F.ln("events_per_minute") - self.centre) / self.spread
+        is_crawler = (score > threshold) & (F.col("n_events") >= MIN_EVENTS)
+        return sessions.withColumns({"score": score, "is_crawler": is_crawler})
+
+
+def without_crawlers(events: DataFrame, judged: DataFrame) -> DataFrame:
+    """The events of all sessions that were not flagged."""
+    flagged = judged.where("is_crawler").select("session_id").hint("rebalance")
+    return events.join(flagged, "session_id", "anti").select(*events.columns)

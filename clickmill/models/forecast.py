@@ -1,0 +1,75 @@
+"""Hourly event volume for the coming week, for capacity planning and outage alerts."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import floor_div
+from clickmill.functions.times import HOUR_MS, millis
+from clickmill.schema import EVENT_TYPES
+from clickmill.session import checkpointed
+
+WEEK_HOURS = 7 * 24
+
+
+def forecast_hourly_volume(
+    events: DataFrame, start: datetime, training_weeks: int = 3, types: Sequence[str] = EVENT_TYPES
+) -> DataFrame:
+    """One row per type and hour of the week from `start`: n_actual, forecast and baseline.
+
+    The forecast is a weekday's typical total times an hour's share of the day, both learned
+    from the `training_weeks` before `start`. The total is a median, so that one sale or outage
+    does not come back every week. The baseline is the training hours' mean.
+    """
+    hours = _hourly_counts(events, millis(start), -training_weeks * WEEK_HOURS, types)
+    in_training = F.when(F.col("hour") < 0, F.col("n_actual"))
+
+    def over(*keys: str) -> Window:
+        return Window.partitionBy("event_type", *keys)
+
+    share = F.try_divide(F.sum(in_training).over(over("hour_of_day")), F.sum(in_training).over(over()))
+    return (
+        hours.withColumns(
+            {
+                "day": floor_div("hour", 24),
+                "weekday": F.pmod(floor_div("hour", 24), F.lit(7)),
+                "hour_of_day": F.pmod("hour", F.lit(24)),
+            }
+        )
+        .withColumn("day_total", F.sum(in_training).over(over("day")))
+        .select(
+            "event_type",
+            "hour",
+            (F.col("hour") * HOUR_MS + millis(start)).alias("hour_start_ms"),
+            "n_actual",
+            F.coalesce(F.median("day_total").over(over("weekday")) * share, F.lit(0.0)).alias("forecast"),
+            F.avg(in_training).over(over()).alias("baseline"),
+        )
+        .where("hour >= 0")
+        .drop("hour")
+    )
+
+
+def _hourly_counts(events: DataFrame, start_ms: int, first_hour: int, types: Sequence[str]) -> DataFrame:
+    """n_actual for every type and hour, counted from `start_ms`; 0 where nothing happened."""
+    time = F.col("event_timestamp")
+    in_range = time.between(start_ms + first_hour * HOUR_MS, start_ms + WEEK_HOURS * HOUR_MS - 1)
+    counted = events.where(F.col("event_type").isin(*types) & in_range).select(
+        "event_type", floor_div(time - start_ms, HOUR_MS).alias("hour"), F.lit(1).alias("n")
+    )
+    calendar = events.sparkSession.range(first_hour, WEEK_HOURS, numPartitions=1).select(
+        F.explode(F.lit(list(types))), "id", F.lit(0)
+    )
+    return checkpointed(
+        counted.union(calendar).groupBy("event_type", "hour").agg(F.sum("n").alias("n_actual"))
+    )
+
+
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
+    """Per type, the mean absolute error of the forecast and of the constant baseline."""
+    return forecasts.groupBy("event_type").agg(
+        F.expr("avg(abs(forecast - n_actual))").alias("forecast_error"),
+        F.expr("avg(abs(baseline - n_actual))").alias("baseline_error"),
+    )

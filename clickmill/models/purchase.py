@@ -1,0 +1,122 @@
+"""How likely a session is to end in a purchase, judging from its first event."""
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import all_filled
+from clickmill.functions.times import millis
+from clickmill.schema import PURCHASE
+from clickmill.session import checkpointed
+
+_TRAITS = ("first_type", "device", "referrer", "section", "has_campaign")
+
+_FIRST_EVENT = """struct(
+    event_timestamp AS start_ms,
+    user_id,
+    event_type AS first_type,
+    event_properties['device_type'] AS device,
+    event_properties['referrer'] AS referrer,
+    regexp_extract(event_properties['page_url'], '^/([a-z]*)', 1) AS section,
+    event_properties['campaign'] IS NOT NULL AS has_campaign)"""
+
+# A user's record is blended with this many average sessions, so that a short one says little.
+_PRIOR_SESSIONS = 5
+_PRIOR_RATE = 0.2
+
+
+def session_starts(events: DataFrame) -> DataFrame:
+    """Each session's start_ms, what its first event tells, and whether it `purchased`."""
+    return (
+        events.where(all_filled("session_id", "event_timestamp"))
+        .groupBy("session_id")
+        .agg(
+            F.min(F.expr(_FIRST_EVENT)).alias("first"),
+            F.bool_or(F.col("event_type").eqNullSafe(PURCHASE)).alias("purchased"),
+        )
+        .select("session_id", "first.*", "purchased")
+    )
+
+
+def _with_habit(sessions: DataFrame, history: DataFrame, leave_out_own: bool) -> DataFrame:
+    """Add `habit`: the log-odds that the user's other sessions purchased, in steps of a tenth."""
+    own, own_purchase = ("1", "int(purchased)") if leave_out_own else ("0", "0")
+    bought = f"coalesce(n_purchased - {own_purchase}, 0) + {_PRIOR_SESSIONS * _PRIOR_RATE}"
+    seen = f"coalesce(n_sessions - {own}, 0) + {_PRIOR_SESSIONS}"
+    habit = F.expr(f"round(ln(({bought}) / (({seen}) - ({bought}))), 1)")
+    return sessions.join(history, "user_id", "left").withColumn("habit", habit)
+
+
+@dataclass(frozen=True)
+class PurchaseModel:
+    """A logistic regression on the first event's traits and the user's record of purchases."""
+
+    regression: PipelineModel
+    history: DataFrame
+
+    @classmethod
+    def fit(cls, events: DataFrame, before: datetime) -> "PurchaseModel":
+        """Learn from the rows timed before `before`.
+
+        Sessions that look alike are trained on as one weighted row, so the optimizer's passes
+        read a table that hardly grows with traffic.
+        """
+        sessions = checkpointed(session_starts(events.where(F.col("event_timestamp") < millis(before))))
+        history = checkpointed(
+            sessions.where(all_filled("user_id"))
+            .groupBy("user_id")
+            .agg(F.count("*").alias("n_sessions"), F.count_if("purchased").alias("n_purchased"))
+        )
+        examples = (
+            _with_habit(sessions, history, leave_out_own=True)
+            .groupBy(*_TRAITS, "habit", F.col("purchased").cast("double").alias("label"))
+            .agg(F.count("*").cast("double").alias("weight"))
+        )
+        # One imagined session of each outcome keeps the fit finite when the data has only one.
+        prior = events.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1D AS weight")
+        stages = [
+            FeatureHasher(inputCols=[*_TRAITS, "habit"], outputCol="features", numFeatures=1 << 14),
+            LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-5),
+        ]
+        training = checkpointed(examples.unionByName(prior, allowMissingColumns=True))
+        return cls(Pipeline(stages=stages).fit(training), history)
+
+    def score(self, sessions: DataFrame) -> DataFrame:
+        """session_id, start_ms, purchased and score for rows of `session_starts`."""
+        predictions = self.regression.transform(_with_habit(sessions, self.history, leave_out_own=False))
+        score = vector_to_array("probability")[1]
+        return predictions.select("session_id", "start_ms", "purchased", score.alias("score"))
+
+    def save(self, folder: str) -> None:
+        self.regression.save(f"{folder}/regression")
+        self.history.write.parquet(f"{folder}/history")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PurchaseModel":
+        return cls(PipelineModel.load(f"{folder}/regression"), spark.read.parquet(f"{folder}/history"))
+
+
+def score_quality(scored: DataFrame) -> dict[str, float | None]:
+    """The area under the ROC curve, over a thousand steps of score, and the calibration."""
+    steps = scored.groupBy(F.round("score", 3).alias("step")).agg(
+        F.expr("double(count_if(purchased))").alias("bought"),
+        F.expr("double(count_if(NOT purchased))").alias("left"),
+        F.sum("score").alias("expected"),
+    )
+    return (
+        steps.withColumn("outranked", F.expr("sum(left) OVER (ORDER BY step) - left / 2"))
+        .selectExpr(
+            "bigint(coalesce(sum(bought + left), 0)) AS n_sessions",
+            "try_divide(sum(bought * outranked), sum(bought) * sum(left)) AS area_under_roc",
+            "sum(expected) / sum(bought + left) AS mean_score",
+            "sum(bought) / sum(bought + left) AS purchase_rate",
+        )
+        .first()
+        .asDict()
+    )

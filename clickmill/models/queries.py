@@ -1,0 +1,61 @@
+"""The models, trained and applied on the raw_events table of a folder of tables.
+
+Each logs its quality report.
+"""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.functions.times import millis
+from clickmill.models import crawlers, forecast, purchase, recommend, segments
+from clickmill.session import checkpointed, scratch_folder
+from clickmill.sources.tables import HOLDOUT_START, load_table
+
+log = logging.getLogger(__name__)
+
+
+def predict_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance of a purchase for each session that starts after the training period."""
+    events = load_table(spark, sf_dir, "raw_events")
+    model = purchase.PurchaseModel.fit(events, before=HOLDOUT_START)
+    folder = scratch_folder(spark, "purchase-model")
+    model.save(folder)
+    held_out = purchase.session_starts(events).where(F.col("start_ms") >= millis(HOLDOUT_START))
+    scored = checkpointed(model.score(held_out))
+    log.info("Purchase model in %s: %s", folder, purchase.score_quality(scored))
+    return scored
+
+
+def recommend_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten new products for each shopper of the training period."""
+    events = load_table(spark, sf_dir, "raw_events")
+    in_training = F.col("event_timestamp") < millis(HOLDOUT_START)
+    model = recommend.Recommender(recommend.interactions(events.where(in_training)))
+    recommended = checkpointed(model.recommend())
+    later = recommend.interactions(events.where(~in_training))
+    log.info("Recommendations: %s", model.hit_report(recommended, later))
+    return recommended
+
+
+def segment_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each user in one of four segments of activity."""
+    segmented = segments.segment_users(load_table(spark, sf_dir, "raw_events"))
+    log.info("Segments: %s", segments.describe_segments(segmented).collect())
+    return segmented
+
+
+def forecast_hourly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hourly volume of each event type in the week after training, forecast and actual."""
+    forecasts = forecast.forecast_hourly_volume(load_table(spark, sf_dir, "raw_events"), HOLDOUT_START)
+    log.info("Forecast errors: %s", forecast.forecast_errors(forecasts).collect())
+    return forecasts.drop("baseline")
+
+
+def detect_crawler_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each session with its pace, how unusual that is, and whether it looks automated."""
+    sessions = checkpointed(crawlers.session_pace(load_table(spark, sf_dir, "raw_events")))
+    normal = crawlers.NormalPace.fit(sessions)
+    log.info("Ordinary sessions: %s", normal)
+    return normal.judge(sessions)

@@ -1,0 +1,108 @@
+"""Products that a shopper has not met yet, from what shoppers handle close together."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import all_filled
+from clickmill.operators.ordering import number_rows
+from clickmill.schema import COMMERCE_TYPES
+from clickmill.session import checkpointed
+
+_PAIR = ["user_id", "product_id"]
+
+# Two products are related when a user came to them at most this many products apart.
+_REACH = 5
+
+# The model of a product is its nearest neighbours. The prior damps those of a rare product.
+_NEIGHBOURS = 30
+_PRIOR_LINKS = 10
+
+
+def interactions(events: DataFrame) -> DataFrame:
+    """Each user's products, added to the cart or bought, with the time of the first contact."""
+    return (
+        events.where(F.col("event_type").isin(*COMMERCE_TYPES) & all_filled(*_PAIR, "event_timestamp"))
+        .groupBy(*_PAIR)
+        .agg(F.min("event_timestamp").alias("first_ms"))
+    )
+
+
+class Recommender:
+    """An item-to-item nearest-neighbour model, completed by popularity.
+
+    Relating only products that are near each other in a user's history keeps training linear,
+    even for an account that has touched the whole catalog.
+    """
+
+    def __init__(self, known: DataFrame):
+        self.known = checkpointed(known)
+        self._ranking = checkpointed(self._rank_by_popularity())
+
+    def recommend(self, count: int = 10) -> DataFrame:
+        """`count` new products per known user, or all if fewer: user_id, place, product_id, score."""
+        related = self.known.join(self._neighbours(), "product_id").selectExpr(
+            "user_id", "neighbour AS product_id", "weight AS score"
+        )
+        return self._best_unseen(related.unionByName(self._popular(count)), count)
+
+    def most_popular(self, count: int = 10) -> DataFrame:
+        """The baseline: each user's `count` new products with the most distinct users."""
+        return self._best_unseen(self._popular(count), count)
+
+    def _neighbours(self) -> DataFrame:
+        history = number_rows(self.known, ["user_id"], ["first_ms", "product_id"], "step")
+        ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + _REACH))
+        links = checkpointed(
+            history.select("user_id", F.col("product_id").alias("earlier"), ahead.alias("step"))
+            .join(history, ["user_id", "step"])
+            .selectExpr("stack(2, earlier, product_id, product_id, earlier) AS (product_id, neighbour)")
+            .groupBy("product_id", "neighbour")
+            .count()
+        )
+        totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
+        by_strength = Window.partitionBy("product_id").orderBy(F.desc("count"), "neighbour")
+        nearest = links.withColumn("rank", F.row_number().over(by_strength)).where(F.col("rank") <= _NEIGHBOURS)
+        return checkpointed(
+            nearest.join(totals, "product_id").selectExpr(
+                "product_id", "neighbour", f"count / (total + {_PRIOR_LINKS}) AS weight"
+            )
+        )
+
+    def _rank_by_popularity(self) -> DataFrame:
+        users = self.known.groupBy("product_id").agg((-F.count("*")).alias("fewer_users"))
+        return number_rows(users, [], ["fewer_users", "product_id"], "rank").drop("fewer_users")
+
+    def _popular(self, count: int) -> DataFrame:
+        """Enough of the ranking per user that `count` products of it are new, with tiny scores."""
+        ranks = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("count") + count - 1))
+        return (
+            self.known.groupBy("user_id")
+            .count()
+            .select("user_id", ranks.alias("rank"))
+            .join(self._ranking, "rank")
+            .selectExpr(*_PAIR, "0.001D / (rank + 1) AS score")
+        )
+
+    def _best_unseen(self, candidates: DataFrame, count: int) -> DataFrame:
+        by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+        return (
+            candidates.groupBy(*_PAIR)
+            .agg(F.sum("score").alias("score"))
+            .join(self.known, _PAIR, "anti")
+            .select("user_id", F.row_number().over(by_score).alias("place"), "product_id", "score")
+            .where(F.col("place") <= count)
+        )
+
+    def hit_report(self, recommended: DataFrame, later: DataFrame, count: int = 10) -> dict[str, int]:
+        """Of the known users with a new product in `later`, how many were recommended one of them."""
+        offers = recommended.select(*_PAIR, F.lit("hits").alias("source")).union(
+            self.most_popular(count).select(*_PAIR, F.lit("baseline_hits"))
+        )
+        new = later.join(self.known, _PAIR, "anti").join(self.known.select("user_id").distinct(), "user_id", "semi")
+        per_user = (
+            new.join(offers, _PAIR, "left")
+            .groupBy("user_id")
+            .agg(F.collect_set("source").alias("sources"))
+        )
+        counts = [F.count_if(F.array_contains("sources", name)).alias(name) for name in ("hits", "baseline_hits")]
+        return per_user.agg(F.count("*").alias("test_users"), *counts).first().asDict()

@@ -1,0 +1,35 @@
+"""Segments of users by how much they browse, add to the cart and buy."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.analytics.sessions import type_counts
+from clickmill.functions.columns import all_filled
+from clickmill.session import checkpointed
+
+_COUNTS = ("n_views", "n_carts", "n_purchases")
+
+
+def segment_users(events: DataFrame, n_segments: int = 4, restarts: int = 3) -> DataFrame:
+    """Each user's three counts and a segment, from k-means on the logarithms of the counts.
+
+    Users with equal counts are clustered as one weighted point, so the iterations read a table
+    that hardly grows with traffic. Of `restarts` attempts, the tightest is kept.
+    """
+    point = array_to_vector(F.array(*(F.log1p(name) for name in _COUNTS)))
+    users = checkpointed(events.where(all_filled("user_id")).groupBy("user_id").agg(*type_counts()))
+    points = checkpointed(users.groupBy(*_COUNTS).count()).withColumn("features", point)
+    if points.isEmpty():
+        return users.withColumn("segment", F.lit(0))
+    kmeans = KMeans(k=n_segments, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-6)
+    attempts = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(restarts)]
+    best = min(attempts, key=lambda model: model.summary.trainingCost)
+    return best.transform(users.withColumn("features", point)).drop("features")
+
+
+def describe_segments(segmented: DataFrame) -> DataFrame:
+    """Each segment's size and centre, the latter as the counts of a user who lies on it."""
+    centre = [F.expm1(F.avg(F.log1p(name))).alias(name) for name in _COUNTS]
+    return segmented.groupBy("segment").agg(F.count("*").alias("n_users"), *centre)

@@ -1,0 +1,63 @@
+"""Connected components by alternating large-star and small-star steps.
+
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
+steps grows with the logarithm of a chain's length, and the number of edges never grows.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.operators.joins import join_summary
+from clickmill.session import scratch_folder
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For the undirected `edges` in two columns: (node, root), the smallest node it reaches.
+
+    Roots themselves get no row. Each step is written to the shared folder, which cuts the
+    lineage and gives the planner true sizes for the next one.
+    """
+    spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession, "components")
+    edges = (
+        edges.toDF("a", "b")
+        .where("a != b")
+        .selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+        .distinct()
+    )
+    for step in count():
+        edges.write.parquet(f"{folder}/{step}")
+        edges = spark.read.schema(edges.schema).parquet(f"{folder}/{step}")
+        if _is_forest_of_stars(edges):
+            return edges
+        edges = _small_star(_large_star(edges))
+
+
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """True once every node has either exactly one smaller neighbour or only larger ones."""
+    ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (id, points_down)")
+    degrees = ends.groupBy("id").agg(F.count("*").alias("n"), F.sum("points_down").alias("n_down"))
+    return degrees.where("n_down > 0 AND n > 1").isEmpty()
+
+
+def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    return edges.groupBy(F.col("node").alias(node)).agg(F.min("root").alias("smallest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point every node past its smaller neighbour, at the smallest neighbour of that one."""
+    return (
+        join_summary(edges, _smallest_neighbours(edges, "root"), ["root"], "left")
+        .selectExpr("node", "coalesce(smallest, root) AS root")
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point every node, and all its smaller neighbours, at the smallest of them."""
+    return (
+        join_summary(edges, _smallest_neighbours(edges, "node"), ["node"])
+        .selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+        .distinct()
+    )

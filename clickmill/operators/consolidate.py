@@ -1,0 +1,39 @@
+"""Bringing events from several places together, and keeping each of them once."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.functions.json_values import member, string_value
+from clickmill.functions.properties import sorted_properties
+from clickmill.operators.parsing import conforming_events
+from clickmill.schema import EVENT_FIELDS, SCALAR_FIELDS
+
+
+def union_inputs(catalog: DataFrame, landing: DataFrame, topic: DataFrame) -> DataFrame:
+    """Archived events, conforming landed lines and conforming messages in one table.
+
+    Nothing is merged. Each row says where it came from (origin), when it was received there
+    (received_ms) and, if its text told, which app_version sent it.
+    """
+    landed = landing.selectExpr("'landing' AS origin", "arrived_at AS received_at", "line")
+    consumed = topic.selectExpr("'topic'", "appended_at", "string(payload)")
+    parsed = conforming_events(landed.union(consumed)).withColumn(
+        "app_version", string_value(member("json", "app_version"))
+    )
+    archived = catalog.selectExpr("'catalog' AS origin", *EVENT_FIELDS, "archived_at AS received_at")
+    return archived.unionByName(parsed.drop("line", "json"), allowMissingColumns=True).select(
+        "origin", *EVENT_FIELDS, F.unix_millis("received_at").alias("received_ms"), "app_version"
+    )
+
+
+def drop_redelivered(events: DataFrame) -> DataFrame:
+    """Each distinct event once, with n_copies and first_archived.
+
+    Properties compare as sets of pairs. Copies collapse before the shuffle, so a retry storm
+    costs one row per task.
+    """
+    return (
+        events.groupBy(*SCALAR_FIELDS, sorted_properties().alias("event_properties"))
+        .agg(F.count("*").alias("n_copies"), F.min("archived_at").alias("first_archived"))
+        .withColumn("event_properties", F.map_from_entries("event_properties"))
+    )

@@ -1,0 +1,94 @@
+"""The size-or-time rule, applied to summaries of a key's arrivals instead of its rows."""
+
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A run is a range of positions that holds either part of one batch or many full ones.
+RUN_SCHEMA = (
+    "_piece bigint, _first bigint, _last bigint, _batch_no bigint, reason string, mark_us bigint"
+)
+_RUN_FIELDS = pa.schema(
+    [(name, pa.int64()) for name in ("_piece", "_first", "_last", "_batch_no")]
+    + [("reason", pa.string()), ("mark_us", pa.int64())]
+)
+
+
+class FlushRule:
+    """One buffer with a mark, the time of its last flush. The mark starts at the first arrival.
+
+    When a row arrives more than `max_wait` after the mark, the timer has already closed a
+    non-empty buffer (`timeout`), which moved the mark on by `max_wait`. The row is appended. The
+    buffer then closes if it holds `size` rows (`size`), or if the row is still late (`idle`:
+    the first row after a silence leaves alone), and the mark moves to the row's arrival. What
+    remains at the end is the `drain`.
+    """
+
+    def __init__(self, size: int, max_wait: int):
+        self.size = size
+        self.max_wait = max_wait
+
+    def runs(self, pieces: pa.Table) -> pa.Table:
+        """The runs of one key, from its pieces.
+
+        A piece spans less than `max_wait`. It therefore holds at most two timeouts, one of its
+        first 2 * size rows closes a batch, and from then on only the size matters.
+        """
+        pieces = pieces.sort_by("first").to_pylist()
+        start = pieces[0]
+        mark = start["earliest"][0] if start.get("mark_us") is None else start["mark_us"]
+        buffer = _Buffer(start.get("next_batch_no") or 0, mark)
+        for piece in pieces:
+            n_taken = self._take_until_flush(buffer, piece)
+            n_left = piece["n_rows"] - n_taken
+            n_over = n_left % self.size
+            if n_left > n_over:
+                buffer.append(piece, n_taken, n_left - n_over)
+                buffer.close("size", piece["latest"][n_over], n_left // self.size)
+            if n_over:
+                buffer.append(piece, piece["n_rows"] - n_over, n_over)
+        buffer.close("drain", buffer.mark)
+        return pa.table(list(zip(*buffer.closed)), schema=_RUN_FIELDS)
+
+    def _take_until_flush(self, buffer: "_Buffer", piece: dict) -> int:
+        """Take a piece's rows one by one until one of them closes a batch; return how many."""
+        for index, arrival in enumerate(piece["earliest"]):
+            if buffer.n_rows and arrival - buffer.mark > self.max_wait:
+                buffer.close("timeout", buffer.mark + self.max_wait)
+            buffer.append(piece, index, 1)
+            is_full = buffer.n_rows == self.size
+            if is_full or arrival - buffer.mark > self.max_wait:
+                buffer.close("size" if is_full else "idle", arrival)
+                return index + 1
+        return len(piece["earliest"])
+
+
+class _Buffer:
+    """The open batch as ranges of positions, and the runs closed before it."""
+
+    def __init__(self, batch_no: int, mark: int):
+        self.batch_no = batch_no
+        self.mark = mark
+        self.n_rows = 0
+        self.ranges: list[tuple[int, int, int]] = []
+        self.closed: list[tuple] = []
+
+    def append(self, piece: dict, index: int, count: int) -> None:
+        first = piece["first"] + index
+        last = first + count - 1
+        if self.ranges and index:
+            first = self.ranges.pop()[1]
+        self.ranges.append((piece["piece"], first, last))
+        self.n_rows += count
+
+    def close(self, reason: str, mark: int, n_batches: int = 1) -> None:
+        open_mark = mark if reason == "drain" else None
+        self.closed += [(*span, self.batch_no, reason, open_mark) for span in self.ranges]
+        self.batch_no += n_batches
+        self.mark = mark
+        self.n_rows = 0
+        self.ranges = []

@@ -1,0 +1,39 @@
+"""Joins that stay correct with null keys and quick with hot ones."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.session import checkpointed
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which null keys match each other."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_keys = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to an aggregate with one row per key, where a key may be hot.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle.
+    An aggregate on the join key does not, so the small side is shuffled once more.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Store and count a table of short, fixed-width rows; mark it for broadcast if they are few.
+
+    A larger table is joined through a shuffle as usual.
+    """
+    table = checkpointed(table)
+    return F.broadcast(table) if table.count() <= max_rows else table

@@ -1,0 +1,78 @@
+"""Profiles of what producers really send, and of how late it arrives."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.functions.times import DAY_MS, millis, utc_date
+from clickmill.operators.checks import typed_members
+from clickmill.operators.joins import join_null_safe
+from clickmill.operators.ordering import exact_percentiles
+from clickmill.schema import EVENT_FIELDS, MAX_WAIT
+from clickmill.session import checkpointed
+
+
+def schema_drift(lines: DataFrame) -> DataFrame:
+    """Every top-level key and JSON type in the landed lines: how common, from whom, since when."""
+    return (
+        typed_members(lines)
+        .groupBy("field_name", "json_type")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_distinct("producer").alias("n_producers"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
+        .withColumn("declared", F.col("field_name").isin(*EVENT_FIELDS))
+    )
+
+
+def property_profile(events: DataFrame) -> DataFrame:
+    """Per event type and property key: coverage, nulls, distinct values and the commonest one."""
+    commonest = F.expr("min(if(value IS NULL, NULL, struct(-count AS rank, value))).value")
+    profiles = (
+        events.select("event_type", F.explode("event_properties").alias("property_key", "value"))
+        .groupBy("event_type", "property_key", "value")
+        .count()
+        .groupBy("event_type", "property_key")
+        .agg(
+            F.sum("count").alias("n_events"),
+            F.sum(F.expr("if(value IS NULL, count, 0)")).alias("n_null"),
+            F.count("value").alias("n_distinct"),
+            F.max(F.length("value")).alias("max_length"),
+            commonest.alias("top_value"),
+        )
+    )
+    totals = events.groupBy("event_type").agg(F.count("*").alias("n_of_type"))
+    return join_null_safe(profiles, totals, ["event_type"]).selectExpr(
+        "event_type",
+        "property_key",
+        "n_events",
+        "n_events / n_of_type AS coverage",
+        "n_null",
+        "n_distinct",
+        "max_length",
+        "top_value",
+    )
+
+
+def lateness_profile(events: DataFrame) -> DataFrame:
+    """Per archive date, the exact distribution of the delay between an event and its archiving."""
+    archived_ms = F.unix_millis("archived_at")
+    delay = archived_ms - F.col("event_timestamp")
+    delays = checkpointed(
+        events.where(F.col("event_timestamp").isNotNull())
+        .groupBy(utc_date(archived_ms).alias("archive_date"), delay.alias("delay"))
+        .agg(F.count("*").alias("n_events"))
+    )
+    tails = delays.groupBy("archive_date").agg(
+        F.expr("sum(if(delay < 0, n_events, 0))").alias("n_early"),
+        F.expr(f"sum(if(delay > {millis(MAX_WAIT)}, n_events, 0))").alias("n_over_5min"),
+        F.expr(f"sum(if(delay > {DAY_MS}, n_events, 0))").alias("n_over_day"),
+        F.max("delay").alias("max_ms"),
+    )
+    percentiles = exact_percentiles(
+        delays, ["archive_date"], "delay", "n_events", {"p50_ms": 50, "p99_ms": 99}
+    )
+    return percentiles.join(tails, "archive_date").select(
+        "archive_date", "n_events", "n_early", "n_over_5min", "n_over_day", "p50_ms", "p99_ms", "max_ms"
+    )

@@ -1,0 +1,252 @@
+"""The checks, audits and batch operators, run on a folder of tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.functions.properties import get_property, property_summary, property_texts
+from clickmill.functions.times import partition_keys, to_epoch_millis, utc_date
+from clickmill.operators import audits, batching, checks, conform, consolidate, messages, profiles
+from clickmill.operators.parsing import rewrite_as_ascii, timed_lines
+from clickmill.operators.transform import processing_stamp
+from clickmill.schema import (
+    ADD_TO_CART,
+    ARRIVAL_ORDER,
+    HOURLY_PARTITIONS,
+    MESSAGE_KEY,
+    PAGE_VIEW,
+    SCALAR_FIELDS,
+)
+from clickmill.sources.tables import AVRO_TOPIC, JSON_TOPIC, RUN_TIME, load_table
+
+
+def conform_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Another system's `events` table in the event schema, with one session per user and day."""
+    day = utc_date(to_epoch_millis("ts")).cast("string")
+    mapping = conform.ColumnMapping(
+        user="user_id",
+        time="ts",
+        event_type="event_type",
+        session=F.concat(F.col("user_id").cast("string"), F.lit("-"), day),
+        product="product",
+        amount="value",
+        type_names={"view": PAGE_VIEW, "click": ADD_TO_CART},
+    )
+    rows = conform.with_json_identifier(load_table(spark, sf_dir, "events"), "props", "k", "product")
+    return conform.conform_events(rows, mapping, keep=["event_id"]).select(
+        "event_id", *SCALAR_FIELDS, get_property("price").alias("price")
+    )
+
+
+def attach_commerce_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The product and price that each application action would carry as an event."""
+    actions = load_table(spark, sf_dir, "app_actions").withColumnRenamed("action_name", "event_type")
+    return conform.attach_commerce_fields(actions, "product_no", "amount").select(
+        "action_id", "event_type", "product_id", *property_summary()
+    )
+
+
+def apply_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archived events with the schema's defaults: no properties are an empty list."""
+    events = conform.apply_defaults(load_table(spark, sf_dir, "raw_events"))
+    return events.select(*SCALAR_FIELDS, property_texts().alias("properties"))
+
+
+def stamp_processing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archived events with the time and date of one run."""
+    events = load_table(spark, sf_dir, "raw_events").select(*SCALAR_FIELDS)
+    return events.withColumns(processing_stamp(RUN_TIME))
+
+
+def get_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documented properties of each event as columns."""
+    return load_table(spark, sf_dir, "raw_events").select(
+        "session_id", "event_timestamp", "event_type", *conform.property_columns()
+    )
+
+
+def json_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each landed object written anew as one ASCII line of the same value."""
+    return rewrite_as_ascii(load_table(spark, sf_dir, "landing_lines"))
+
+
+def union_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The events of the catalog table, the landing folders and the JSON topic together."""
+    names = ("raw_events", "landing_lines", "json_messages")
+    inputs = (load_table(spark, sf_dir, name) for name in names)
+    return consolidate.union_inputs(*inputs).drop("event_properties")
+
+
+def drop_redelivered(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each archived event once, with the number of its copies."""
+    events = consolidate.drop_redelivered(load_table(spark, sf_dir, "raw_events"))
+    return events.select(*SCALAR_FIELDS, *property_summary(), "n_copies", "first_archived")
+
+
+def decode_json_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each message of the JSON topic with its status and, if it is an event, its fields."""
+    decoded = messages.decode_json(
+        messages.distinct_messages(load_table(spark, sf_dir, "json_messages"))
+    )
+    n_properties = F.when(F.col("status") == "event", F.size("event_properties"))
+    return decoded.select(
+        *MESSAGE_KEY,
+        "n_deliveries",
+        "status",
+        *SCALAR_FIELDS,
+        n_properties.alias("n_properties"),
+        get_property("price").alias("price"),
+    )
+
+
+def decode_avro_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each message of the Avro topic with its status and, if it is an event, its fields."""
+    deliveries = load_table(spark, sf_dir, "avro_messages").select(*MESSAGE_KEY, "payload")
+    return messages.decode_avro(deliveries.distinct()).select(
+        *MESSAGE_KEY, "status", *SCALAR_FIELDS, property_texts().alias("properties")
+    )
+
+
+def head_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first ten messages of the JSON topic."""
+    head = messages.first_messages(load_table(spark, sf_dir, "json_messages"))
+    return head.select("message_no", *MESSAGE_KEY, F.hex("payload").alias("payload_hex"))
+
+
+def tail_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last ten lines of every landing file and every archive file."""
+    landing, archive = (
+        audits.tail_per_file(load_table(spark, sf_dir, f"{stage}_lines")).select(
+            F.lit(stage).alias("stage"), "*"
+        )
+        for stage in ("landing", "archive")
+    )
+    return landing.union(archive)
+
+
+def batch_by_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All landed lines in one order of arrival, cut into batches of five."""
+    lines = load_table(spark, sf_dir, "landing_lines").select(*ARRIVAL_ORDER)
+    return batching.batch_by_count(lines, [], ARRIVAL_ORDER).drop("arrived_at")
+
+
+def batch_by_size_or_time(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The batches that one size-or-time buffer per event hour makes of the archived events."""
+    arrivals = (
+        load_table(spark, sf_dir, "raw_events")
+        .where(F.col("event_timestamp").isNotNull())
+        .withColumns(partition_keys("event_timestamp"))
+        # The row's place in the scan lets a burst of equal times spread over several tasks.
+        .select(*HOURLY_PARTITIONS, "archived_at", F.monotonically_increasing_id().alias("row_id"))
+    )
+    batched = batching.batch_by_size_or_time(arrivals, HOURLY_PARTITIONS, ["archived_at", "row_id"])
+    return batching.summarize_batches(batched, HOURLY_PARTITIONS, "archived_at")
+
+
+def route_by_first_event(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each landed event with its producer's count batch and the hour under which that is filed."""
+    events = timed_lines(load_table(spark, sf_dir, "landing_lines")).drop("line", "json")
+    batched = batching.batch_by_count(events, ["producer"], ARRIVAL_ORDER)
+    return batching.route_by_first_event(batched, ["producer"], ["batch_pos"]).select(
+        "file_path", "line_no", "producer", "batch_no", "event_timestamp", *HOURLY_PARTITIONS
+    )
+
+
+def batch_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every count batch with its archive name, its misfiled events and clashes of names."""
+    return batching.batch_manifest(load_table(spark, sf_dir, "landing_lines"))
+
+
+def check_required(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The required keys that each landed line lacks."""
+    return checks.missing_keys(load_table(spark, sf_dir, "landing_lines"))
+
+
+def check_types(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fields of landed lines whose JSON type contradicts the schema."""
+    return checks.type_violations(load_table(spark, sf_dir, "landing_lines"))
+
+
+def check_event_type(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archived event types that are not on the configured list."""
+    return checks.unknown_event_types(load_table(spark, sf_dir, "raw_events"))
+
+
+def check_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archived purchases without a product or an acceptable price."""
+    return checks.bad_purchases(load_table(spark, sf_dir, "raw_events"))
+
+
+def file_readability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which landing files a strict read would refuse, and at which line."""
+    return checks.file_readability(load_table(spark, sf_dir, "landing_lines"))
+
+
+def count_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many files and lines have landed, and how many of the lines are events."""
+    return audits.landing_totals(load_table(spark, sf_dir, "landing_lines"))
+
+
+def count_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many batches, that is files, the archive holds, and how many lines."""
+    return audits.archive_totals(load_table(spark, sf_dir, "archive_lines"))
+
+
+def count_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines in each date and hour folder of the archive."""
+    return audits.lines_per_hour(load_table(spark, sf_dir, "archive_lines"))
+
+
+def audit_batch_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each archive file as full, short or oversized."""
+    return audits.audit_batch_sizes(load_table(spark, sf_dir, "archive_lines"))
+
+
+def audit_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each archive partition with its files, its lines and those that do not belong."""
+    return audits.audit_partitions(load_table(spark, sf_dir, "archive_lines"))
+
+
+def _both_stages(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load_table(spark, sf_dir, "landing_lines"), load_table(spark, sf_dir, "archive_lines")
+
+
+def verify_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per producer, whether the archive holds as many lines as landed, in proper batches."""
+    return audits.verify_archive(*_both_stages(spark, sf_dir))
+
+
+def reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landed against archived events, per producer and event hour."""
+    return audits.reconcile_counts(*_both_stages(spark, sf_dir))
+
+
+def find_lost_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The events that the archive lacks or holds too often."""
+    return audits.find_lost_events(*_both_stages(spark, sf_dir))
+
+
+def audit_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Skipped and redelivered messages in each partition of both topics."""
+    json_topic = load_table(spark, sf_dir, "json_messages").withColumn("topic", F.lit(JSON_TOPIC))
+    avro_topic = load_table(spark, sf_dir, "avro_messages").withColumn("topic", F.lit(AVRO_TOPIC))
+    return audits.audit_offsets(json_topic.union(avro_topic))
+
+
+def landing_silences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The periods of more than five minutes in which a producer delivered nothing."""
+    return audits.landing_silences(load_table(spark, sf_dir, "landing_lines"))
+
+
+def schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The keys and JSON types that producers really send."""
+    return profiles.schema_drift(load_table(spark, sf_dir, "landing_lines"))
+
+
+def property_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The properties that each event type carries, and their values."""
+    return profiles.property_profile(load_table(spark, sf_dir, "raw_events"))
+
+
+def lateness_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How late events reach the archive, per day."""
+    return profiles.lateness_profile(load_table(spark, sf_dir, "raw_events"))

@@ -1,0 +1,41 @@
+"""From raw events to the processed table: one projection, for batches and streams alike."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.functions.prices import purchase_price
+from clickmill.functions.times import format_epoch_millis, instant, utc_date
+
+
+def processing_stamp(run_time: datetime | None = None) -> dict[str, Column]:
+    """The time of the run and its UTC date. By default that is when the query starts."""
+    moment = instant(run_time) if run_time else F.current_timestamp()
+    return {"processing_timestamp": moment, "processing_date": utc_date(F.unix_millis(moment))}
+
+
+def process_events(
+    events: DataFrame,
+    run_time: datetime | None = None,
+    keep: Sequence[str] = (),
+    processing_date: Column | None = None,
+) -> DataFrame:
+    """One processed row per event: readable time, purchase price and the stamp of the run.
+
+    The session and the properties are dropped unless named in `keep`. A backfill passes the
+    `processing_date` of the run that it stands in for.
+    """
+    stamp = processing_stamp(run_time)
+    date = stamp["processing_date"] if processing_date is None else processing_date
+    return events.select(
+        *keep,
+        "user_id",
+        format_epoch_millis("event_timestamp").alias("event_timestamp"),
+        "event_type",
+        "product_id",
+        stamp["processing_timestamp"].alias("processing_timestamp"),
+        purchase_price().alias("price"),
+        date.alias("processing_date"),
+    )

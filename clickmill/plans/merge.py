@@ -1,0 +1,64 @@
+"""A table that holds each event once, kept up to date from successive loads."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.functions.properties import get_property
+from clickmill.functions.times import utc_date
+from clickmill.operators.joins import join_null_safe
+from clickmill.schema import SCALAR_FIELDS
+from clickmill.session import cached
+from clickmill.sinks.keyed_table import KeyedTable
+
+_KEY = ("event_date", *SCALAR_FIELDS)
+
+
+def event_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """One row per event: price, archived_at of that price, n_copies, first_load and last_load."""
+    return KeyedTable(spark, folder, _KEY, partition_by=("event_date",))
+
+
+def merge_load(load: DataFrame, load_no: int, folder: str) -> bool:
+    """Insert a load's new events, however late, and update the ones it delivers again.
+
+    The price of the latest copy wins. Only the event dates that occur in the load are read, and
+    only its events are written. A load that was merged before is skipped: then this returns False.
+    """
+    table, name = event_table(load.sparkSession, folder), f"load-{load_no}"
+    if name in table:
+        return False
+    copies = load.select(
+        utc_date("event_timestamp").alias("event_date"),
+        *SCALAR_FIELDS,
+        "archived_at",
+        get_property("price").alias("price"),
+        F.lit(1).cast("bigint").alias("n_copies"),
+        F.lit(load_no).alias("first_load"),
+        F.lit(load_no).alias("last_load"),
+    )
+    with cached(_combine(copies)) as delivered:
+        if table.exists:
+            known = join_null_safe(_on_dates_of(table.read(), delivered), delivered, _KEY, "semi")
+            table.upsert(name, _combine(delivered.unionByName(known)))
+        else:
+            table.upsert(name, delivered)
+    return True
+
+
+def _combine(copies: DataFrame) -> DataFrame:
+    return (
+        copies.groupBy(*_KEY)
+        .agg(
+            F.max(F.struct("archived_at", "price")).alias("latest"),
+            F.sum("n_copies").alias("n_copies"),
+            F.min("first_load").alias("first_load"),
+            F.max("last_load").alias("last_load"),
+        )
+        .select(*_KEY, "latest.*", "n_copies", "first_load", "last_load")
+    )
+
+
+def _on_dates_of(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Prune the stored table with a list of dates, which the calendar keeps short."""
+    dates = delivered.agg(F.collect_set("event_date")).first()[0]
+    return stored.where(F.col("event_date").isin(dates) | F.col("event_date").isNull())

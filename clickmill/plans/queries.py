@@ -1,0 +1,177 @@
+"""The batch jobs, run on a folder of tables. Each writes to scratch and returns what it wrote."""
+
+import logging
+from datetime import UTC, date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.functions.names import landing_name
+from clickmill.functions.properties import get_property, property_summary, property_texts
+from clickmill.functions.times import instant
+from clickmill.operators.checks import with_verdict
+from clickmill.operators.messages import decode_avro
+from clickmill.plans import archive, merge, produce, transform, validate
+from clickmill.schema import EVENT, HOURLY, HOURLY_PARTITIONS, LINE_ORIGIN, SCALAR_FIELDS
+from clickmill.session import scratch_folder
+from clickmill.sources import catalog
+from clickmill.sources.archive import (
+    in_hour,
+    read_archived_lines,
+    read_hourly_lines,
+    read_processed,
+    read_quarantine,
+)
+from clickmill.sources.avro_files import read_avro_events
+from clickmill.sources.landing import read_lines
+from clickmill.sources.tables import (
+    AVRO_TOPIC,
+    JSON_TOPIC,
+    RUN_TIME,
+    TABLE_SCHEMAS,
+    load_table,
+    table_path,
+)
+from clickmill.sources.topic import read_outbox
+
+log = logging.getLogger(__name__)
+
+# The moments at which the second and third load of the archive begin.
+LOAD_STARTS = (datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 3, 10, tzinfo=UTC))
+
+
+def produce_landing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The events that the application's actions leave in a landing folder."""
+    folder = scratch_folder(spark, "produce")
+    actions = load_table(spark, sf_dir, "app_actions")
+    counts = produce.produce_landing_files(actions, f"{folder}/landing", f"{folder}/set_aside")
+    log.info("Produced: %s", counts)
+    events = spark.read.schema(EVENT).option("mode", "FAILFAST").json(f"{folder}/landing")
+    return events.select(
+        *SCALAR_FIELDS,
+        get_property("price").alias("price"),
+        landing_name("event_timestamp").alias("landing_name"),
+    )
+
+
+def publish_json_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The JSON messages delivered for the archived events, each with what it decodes to."""
+    outbox = scratch_folder(spark, "outbox")
+    produce.publish_json(load_table(spark, sf_dir, "raw_events"), JSON_TOPIC, outbox)
+    return (
+        read_outbox(spark, outbox)
+        .select("topic", F.col("value").cast("string").alias("payload"))
+        .select("*", F.inline(F.array(F.from_json("payload", EVENT))))
+        .select("topic", "payload", *SCALAR_FIELDS, *property_summary())
+    )
+
+
+def publish_avro_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Avro messages delivered for the archived events that fit the schema."""
+    folder = scratch_folder(spark, "publish")
+    events = load_table(spark, sf_dir, "raw_events")
+    produce.publish_avro(events, AVRO_TOPIC, f"{folder}/outbox", f"{folder}/rejected")
+    sent = read_outbox(spark, f"{folder}/outbox").withColumnRenamed("value", "payload")
+    return decode_avro(sent).select(
+        "topic", "session_id", "event_timestamp", F.hex("payload").alias("payload_hex")
+    )
+
+
+def validate_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each landed line's verdict, after the lines were split into accepted and rejected ones."""
+    folder = scratch_folder(spark, "validate")
+    lines = load_table(spark, sf_dir, "landing_lines")
+    counts = validate.split_landing(lines, f"{folder}/accepted", f"{folder}/rejected")
+    log.info("Verdicts: %s", counts)
+    return with_verdict(lines).select("file_path", "line_no", "verdict")
+
+
+def check_malformed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quarantine of landed lines that are not JSON."""
+    quarantine = scratch_folder(spark, "quarantine")
+    validate.quarantine_malformed(load_table(spark, sf_dir, "landing_lines"), quarantine)
+    return read_quarantine(spark, quarantine)
+
+
+def archive_by_event_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every landed line as the bulk archiver left it: in its own hour, or in quarantine."""
+    folder = scratch_folder(spark, "archive")
+    lines = load_table(spark, sf_dir, "landing_lines")
+    archive.archive_by_event_hour(lines, f"{folder}/archive", f"{folder}/quarantine")
+    archived = read_archived_lines(spark, f"{folder}/archive").withColumn("outcome", F.lit("archived"))
+    refused = read_quarantine(spark, f"{folder}/quarantine").withColumn("outcome", F.lit("quarantined"))
+    return archived.unionByName(refused, allowMissingColumns=True).select(
+        "file_path", "line_no", "outcome", *HOURLY_PARTITIONS, "line"
+    )
+
+
+def archive_one_file_per_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines of an archive in which every batch of five has a file of its own."""
+    folder = scratch_folder(spark, "batch-files")
+    lines = load_table(spark, sf_dir, "landing_lines")
+    archive.archive_one_file_per_batch(lines, f"{folder}/archive", f"{folder}/quarantine")
+    return read_lines(spark, f"{folder}/archive").select("file_path", "line_no", "line")
+
+
+def compact_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archive's lines after compaction, each with the file that now holds it."""
+    folder = scratch_folder(spark, "compacted")
+    archive.compact_archive(load_table(spark, sf_dir, "archive_lines"), folder)
+    return read_hourly_lines(spark, folder).withColumnRenamed("file", "new_file")
+
+
+def scan_archive_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines filed under 8 March 2025, 18:00, read from that one partition."""
+    folder = scratch_folder(spark, "by-folder")
+    archive.store_by_folder(load_table(spark, sf_dir, "archive_lines"), folder)
+    stored = spark.read.schema(f"{LINE_ORIGIN}, line string, {HOURLY}").parquet(folder)
+    return in_hour(stored, date(2025, 3, 8), 18).drop(*HOURLY_PARTITIONS)
+
+
+def scan_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archive's conforming events, read by name from a partitioned catalog table."""
+    folder, database = scratch_folder(spark, "imported"), catalog.scratch_database(spark)
+    archive.import_conforming(load_table(spark, sf_dir, "archive_lines"), folder)
+    catalog.register_archive(spark, database, "archived_events", folder)
+    return catalog.read_table(spark, database, "archived_events").select(
+        *HOURLY_PARTITIONS, *SCALAR_FIELDS, *property_summary()
+    )
+
+
+def sink_avro(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archived events that fit the schema, read back from Avro files."""
+    folder = scratch_folder(spark, "avro")
+    archive.export_avro(load_table(spark, sf_dir, "raw_events"), f"{folder}/files", f"{folder}/rejected")
+    return read_avro_events(spark, f"{folder}/files").select(
+        *SCALAR_FIELDS, property_texts().alias("properties")
+    )
+
+
+def process_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The processed table after one run of the transform over the catalog table."""
+    output, database = scratch_folder(spark, "processed"), catalog.scratch_database(spark)
+    path, schema = table_path(sf_dir, "raw_events"), TABLE_SCHEMAS["raw_events"]
+    catalog.register_parquet(spark, database, "raw_events", path, schema)
+    transform.transform_table(spark, "process_events", database, "raw_events", output, RUN_TIME)
+    return read_processed(spark, output)
+
+
+def backfill_processed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The processed table of all daily runs, after 8 to 10 March 2025 were redone a day later."""
+    output = scratch_folder(spark, "backfilled")
+    events = load_table(spark, sf_dir, "raw_events")
+    transform.backfill(events, output, run_time=RUN_TIME)
+    transform.backfill(events, output, date(2025, 3, 8), date(2025, 3, 10), RUN_TIME + timedelta(days=1))
+    return read_processed(spark, output)
+
+
+def merge_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table of distinct events after three loads, the second of which is offered twice."""
+    folder = scratch_folder(spark, "merged")
+    events = load_table(spark, sf_dir, "raw_events")
+    second, third = (F.col("archived_at") >= instant(start) for start in LOAD_STARTS)
+    loads = {1: ~second, 2: second & ~third, 3: third}
+    for load_no in (1, 2, 3, 2):
+        merge.merge_load(events.where(loads[load_no]), load_no, folder)
+    merged = merge.event_table(spark, folder).read()
+    return merged.select(*SCALAR_FIELDS, "price", "n_copies", "first_load", "last_load")

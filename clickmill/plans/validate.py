@@ -1,0 +1,39 @@
+"""Validation jobs, which sort landed lines into the good and the bad."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.operators.checks import EventRules, malformed_lines, with_verdict
+from clickmill.sinks.journal import publishing, require_equal
+from clickmill.sinks.layouts import quarantine_record
+from clickmill.sources.archive import read_quarantine
+
+
+def split_landing(
+    lines: DataFrame, accepted: str, rejected: str, rules: EventRules = EventRules()
+) -> dict[str, int]:
+    """Write good lines unchanged, and bad ones with origin and verdict; count each verdict.
+
+    One pass judges and writes both kinds, without a shuffle.
+    """
+    spark = lines.sparkSession
+    is_ok = F.col("verdict") == "ok"
+    text = F.when(is_ok, F.col("line")).otherwise(quarantine_record(F.col("verdict").alias("reason")))
+    judged = with_verdict(lines, rules).select(is_ok.alias("ok"), text.alias("value"))
+    with publishing(spark, accepted=accepted, rejected=rejected) as draft:
+        judged.write.partitionBy("ok").text(draft.path("judged"))
+        draft.split_off("judged/ok=true", "accepted")
+        draft.split_off("judged/ok=false", "rejected")
+        reasons = read_quarantine(spark, draft.path("rejected")).groupBy("reason").count()
+        draft.counts.update(reasons.collect(), ok=spark.read.text(draft.path("accepted")).count())
+        require_equal(read=lines.count(), written=sum(draft.counts.values()))
+    return draft.counts
+
+
+def quarantine_malformed(lines: DataFrame, quarantine: str) -> dict[str, int]:
+    """Write the lines that are not JSON to `quarantine`, with their origin."""
+    spark = lines.sparkSession
+    with publishing(spark, quarantine=quarantine) as draft:
+        malformed_lines(lines).select(quarantine_record("reason")).write.text(draft.path("quarantine"))
+        draft.counts["quarantined"] = spark.read.text(draft.path("quarantine")).count()
+    return draft.counts

@@ -1,0 +1 @@
+"""File layouts, and the write-audit-publish protocol through which jobs reach them."""

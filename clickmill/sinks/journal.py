@@ -1,0 +1,150 @@
+"""Write, audit, publish: how a job adds files to several folders, all or nothing.
+
+A job writes into a draft that no reader sees, and checks what it wrote. One rename then commits
+the draft as the next entry of a journal, and only after that do its files move to the output
+folders. A failure before the rename leaves nothing behind; after one later, opening the journal
+finishes the move. Visible files are never changed or deleted.
+
+A journal has one writer at a time, and lies on the same file system as its outputs.
+"""
+
+import json
+import uuid
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickmill.storage import Storage
+
+
+class AuditError(RuntimeError):
+    """A job wrote another number of rows than it read, and published nothing."""
+
+
+def require_equal(**counts: int) -> None:
+    if len(set(counts.values())) > 1:
+        raise AuditError(f"Row counts disagree: {counts}")
+
+
+class Entry:
+    """A committed step. It keeps the step's notes and any tables that were not for publishing."""
+
+    def __init__(self, spark: SparkSession, storage: Storage, folder: str):
+        self.spark = spark
+        self.storage = storage
+        self.folder = folder
+
+    @cached_property
+    def notes(self) -> dict:
+        return json.loads(self.storage.read_text(self.path("notes.json")))
+
+    @property
+    def counts(self) -> dict[str, int]:
+        """What this step counted."""
+        return self.notes["counts"]
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.notes["schemas"][name]).parquet(self.path(name))
+
+
+class Draft(Entry):
+    """A step in the making. Whatever it writes to `path(name)` goes to the output of that name."""
+
+    @cached_property
+    def notes(self) -> dict:
+        return {"counts": {}, "schemas": {}, "replaces": {}}
+
+    def keep(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+        """Write `rows` as Parquet, to be read again with `table(name)`."""
+        rows.write.partitionBy(*partition_by).parquet(self.path(name))
+        self.notes["schemas"][name] = ", ".join(
+            f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema
+        )
+
+    def replace(self, name: str, partitions: list[str]) -> None:
+        """On publishing, first move these subfolders of an output into the entry's `replaced`."""
+        self.notes["replaces"][name] = partitions
+
+    def split_off(self, part: str, name: str) -> None:
+        """Make a subfolder of one output another output, so that one pass can write both."""
+        if self.storage.exists(self.path(part)):
+            self.storage.rename(self.path(part), self.path(name))
+        else:
+            self.storage.make_folder(self.path(name))
+
+
+class Journal:
+    """The committed steps of one job, and the folders to which they publish."""
+
+    def __init__(self, spark: SparkSession, folder: str, outputs: Mapping[str, str] | None = None):
+        self._spark = spark
+        self._folder = folder
+        self._outputs = dict(outputs or {})
+        self._storage = Storage(spark, folder)
+        for path in (folder, *self._outputs.values()):
+            self._storage.make_folder(path)
+        self._entries: dict[str, Entry] = {}
+        for numbered in self._storage.names(folder):
+            self._register(numbered)
+        if self.latest:
+            self._publish(self.latest)
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._entries
+
+    @property
+    def entries(self) -> list[Entry]:
+        return list(self._entries.values())
+
+    @property
+    def latest(self) -> Entry | None:
+        return next(reversed(self._entries.values()), None)
+
+    @property
+    def totals(self) -> Counter:
+        """The counts of all steps, added up."""
+        return Counter(self.latest.notes["totals"] if self.latest else {})
+
+    @contextmanager
+    def commit(self, name: str) -> Iterator[Draft]:
+        """Yield a draft, and commit and publish it unless the block raises."""
+        if name in self:
+            raise ValueError(f"{name} is already committed in {self._folder}")
+        numbered = f"{len(self._entries):09d}-{name}"
+        with self._storage.workspace(f"{self._folder}/_draft") as folder:
+            draft = Draft(self._spark, self._storage, folder)
+            yield draft
+            totals = self.totals
+            totals.update(draft.counts)
+            notes = json.dumps({**draft.notes, "totals": totals})
+            self._storage.write_text(draft.path("notes.json"), notes)
+            self._storage.rename(folder, f"{self._folder}/{numbered}")
+        self._publish(self._register(numbered))
+
+    def _register(self, numbered: str) -> Entry:
+        entry = Entry(self._spark, self._storage, f"{self._folder}/{numbered}")
+        self._entries[numbered.partition("-")[2]] = entry
+        return entry
+
+    def _publish(self, entry: Entry) -> None:
+        for name, target in self._outputs.items():
+            for partition in entry.notes["replaces"].get(name, []):
+                retired = entry.path(f"replaced/{name}/{partition}")
+                if not self._storage.exists(retired):
+                    self._storage.make_folder(retired.rpartition("/")[0])
+                    self._storage.rename(f"{target}/{partition}", retired)
+            self._storage.merge(entry.path(name), target)
+
+
+@contextmanager
+def publishing(spark: SparkSession, **outputs: str) -> Iterator[Draft]:
+    """A draft for a job that runs once. Its journal hides in the first output folder."""
+    journal = Journal(spark, f"{next(iter(outputs.values()))}/_journal", outputs)
+    with journal.commit(uuid.uuid4().hex) as draft:
+        yield draft

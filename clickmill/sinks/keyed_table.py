@@ -1,0 +1,84 @@
+"""A Parquet table with one row per key, which takes upserts."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.operators.joins import join_null_safe
+from clickmill.sinks.journal import Entry, Journal
+
+
+class KeyedTable:
+    """A snapshot, and the rows that were upserted after it.
+
+    An upsert stores only its own rows, so its cost does not grow with the table. Reading lays
+    the later rows over the snapshot, and every `fold_every` upserts they are folded into a new
+    one. Each upsert appears at once or not at all, and readers of older versions are not
+    disturbed.
+
+    `partition_by` must be part of `key`, so that a filter on it prunes every version.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        partition_by: tuple[str, ...] = (),
+        fold_every: int = 16,
+    ):
+        self._journal = Journal(spark, folder)
+        self._key = list(key)
+        self._partition_by = partition_by
+        self._fold_every = fold_every
+
+    def __contains__(self, name: str) -> bool:
+        """Whether an upsert of this name has been applied."""
+        return name in self._journal
+
+    @property
+    def exists(self) -> bool:
+        return self._journal.latest is not None
+
+    def read(self) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError("Nothing has been written to this table yet.")
+        return self._overlay([entry.table("rows") for entry in self._live_entries()])
+
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Insert `rows`, at most one per key, replacing the stored rows of their keys."""
+        n_live = len(self._live_entries()) + 1
+        self._commit(name, rows, n_live)
+        if n_live > self._fold_every:
+            self._commit(f"fold-after-{name}", self.read(), n_live=1)
+
+    def _commit(self, name: str, rows: DataFrame, n_live: int) -> None:
+        with self._journal.commit(name) as draft:
+            draft.keep("rows", rows.hint("rebalance", *self._partition_by), self._partition_by)
+            draft.notes["n_live"] = n_live
+
+    def obsolete_folders(self) -> list[str]:
+        """The data of versions that were folded away. Expire it once nobody reads them."""
+        entries = self._journal.entries
+        return [entry.path("rows") for entry in entries[: len(entries) - len(self._live_entries())]]
+
+    def _live_entries(self) -> list[Entry]:
+        latest = self._journal.latest
+        return self._journal.entries[-latest.notes["n_live"] :] if latest else []
+
+    def _overlay(self, versions: list[DataFrame]) -> DataFrame:
+        snapshot, *upserts = versions
+        if not upserts:
+            return snapshot
+        values = [name for name in snapshot.columns if name not in self._key]
+        numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(upserts)]
+        changes = reduce(DataFrame.unionByName, numbered)
+        newest = (
+            changes.groupBy(*self._key)
+            .agg(F.max_by(F.struct(*values), "_version").alias("_row"))
+            .select(*self._key, "_row.*")
+        )
+        unchanged = join_null_safe(snapshot, changes.select(*self._key), self._key, "anti")
+        return unchanged.unionByName(newest)

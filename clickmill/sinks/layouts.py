@@ -1,0 +1,64 @@
+"""How rows are laid out in files and folders."""
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+from clickmill.schema import (
+    AVRO_FORMAT,
+    EVENT_FIELDS,
+    HOURLY_PARTITIONS,
+    PROCESSED_PARTITIONS,
+    avro_schema,
+)
+
+MAX_LINES_PER_FILE = 1_000_000
+
+# How Spark spells a null in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def by_hour(rows: DataFrame) -> DataFrame:
+    """Bring each hour's rows together, so that it gets few files and not one per task.
+
+    Rebalancing, unlike repartitioning, splits a busy hour among as many tasks as it needs.
+    """
+    return rows.hint("rebalance", *HOURLY_PARTITIONS)
+
+
+def hourly_writer(rows: DataFrame, max_per_file: int = MAX_LINES_PER_FILE) -> DataFrameWriter:
+    return rows.write.partitionBy(*HOURLY_PARTITIONS).option("maxRecordsPerFile", max_per_file)
+
+
+def write_hourly_lines(
+    rows: DataFrame, text: Column, folder: str, max_per_file: int = MAX_LINES_PER_FILE
+) -> None:
+    """Write `text` as lines under event_date=/hour= folders."""
+    lines = by_hour(rows.select(*HOURLY_PARTITIONS, text.alias("value")))
+    hourly_writer(lines, max_per_file).text(folder)
+
+
+def write_avro(events: DataFrame, folder: str) -> None:
+    """Write events that fit the schema as Avro container files that declare it."""
+    writer = events.select(*EVENT_FIELDS).write.format(AVRO_FORMAT)
+    writer.option("avroSchema", avro_schema()).save(folder)
+
+
+def write_hourly_avro(events: DataFrame, folder: str, extra_longs: tuple[str, ...] = ()) -> None:
+    """Like `write_avro`, under event_date=/hour= folders and with further bigint columns."""
+    records = by_hour(events.select(*EVENT_FIELDS, *extra_longs, *HOURLY_PARTITIONS))
+    writer = hourly_writer(records).format(AVRO_FORMAT)
+    writer.option("avroSchema", avro_schema(extra_longs)).save(folder)
+
+
+def write_processed(processed: DataFrame, folder: str) -> None:
+    """Write Parquet partitioned by event_type and processing_date.
+
+    There is no shuffle: a run has a handful of partitions, and grouping rows by them would
+    move the whole table only to leave most of it, the page views, with the same tasks.
+    """
+    processed.write.partitionBy(*PROCESSED_PARTITIONS).parquet(folder)
+
+
+def quarantine_record(*details: str | Column) -> Column:
+    """A line that was turned away, as JSON text together with its origin."""
+    return F.to_json(F.struct("file_path", "line_no", *details, "line"))

@@ -1,0 +1,57 @@
+"""Files with names chosen by the data, for consumers that depend on those names."""
+
+import posixpath
+import sys
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from clickmill.storage import Storage
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def write_named_files(files: DataFrame, folder: str) -> int:
+    """Write each row's `content` to its own `file_path` below `folder`; return how many.
+
+    Spark's writers choose file names themselves, so the executors write through Arrow's file
+    systems. A file gets its name only when it is complete, and a retried task writes the same
+    bytes again.
+    """
+    root = Storage(files.sparkSession, folder).uri(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = _open(root)
+        for batch in batches:
+            for path, content in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist()):
+                _write_file(storage, base, path, content)
+            yield pa.record_batch({"n_files": [batch.num_rows]})
+
+    written = files.selectExpr("file_path", "binary(content) AS content").mapInArrow(
+        write, "n_files bigint"
+    )
+    return written.groupBy().sum().first()[0] or 0
+
+
+def _open(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), rest
+    return arrow_fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+
+
+def _write_file(storage: arrow_fs.FileSystem, base: str, path: str, content: bytes) -> None:
+    if {"", ".", ".."} & set(path.split("/")):
+        raise ValueError(f"Not a plain relative path: {path!r}")
+    target = f"{base}/{path}"
+    parent = posixpath.dirname(target)
+    unfinished = f"{parent}/.{uuid.uuid4().hex}"
+    storage.create_dir(parent)
+    with storage.open_output_stream(unfinished, compression=None) as stream:
+        stream.write(content)
+    storage.move(unfinished, target)

@@ -1,0 +1,48 @@
+"""What the jobs wrote, read back: hourly archives, quarantines and the processed table."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.functions.json_values import origin_of, strip_origin
+from clickmill.schema import HOURLY, HOURLY_PARTITIONS, LINE_ORIGIN, PROCESSED
+
+
+def read_hourly_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines under event_date=/hour= folders as they are stored: event_date, hour, line, file."""
+    return (
+        spark.read.schema(f"value string, {HOURLY}")
+        .text(root)
+        .select(
+            *HOURLY_PARTITIONS,
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file"),
+        )
+    )
+
+
+def read_archived_lines(spark: SparkSession, root: str, origin: str = LINE_ORIGIN) -> DataFrame:
+    """An archiver's output: the `origin` columns, event_date, hour and the line as it landed."""
+    return (
+        read_hourly_lines(spark, root)
+        .withColumn("_origin", origin_of("line", origin))
+        .select("_origin.*", *HOURLY_PARTITIONS, strip_origin("line").alias("line"))
+    )
+
+
+def in_hour(archive: DataFrame, event_date: date, hour: int) -> DataFrame:
+    """One partition of an hourly table. Spark opens only the files of that folder."""
+    return archive.where((F.col("event_date") == event_date) & (F.col("hour") == f"{hour:02d}"))
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that a job turned away: file_path, line_no, reason, line."""
+    return spark.read.schema(f"{LINE_ORIGIN}, reason string, line string").json(folder)
+
+
+def read_processed(spark: SparkSession, folder: str, extra: str = "") -> DataFrame:
+    """The processed table, preceded by the columns in `extra`. An empty event_type reads as null."""
+    schema = f"{extra}, {PROCESSED}" if extra else PROCESSED
+    names = [field.split()[0] for field in schema.split(", ")]
+    return spark.read.schema(schema).parquet(folder).select(*names)

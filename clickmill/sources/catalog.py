@@ -1,0 +1,44 @@
+"""Folders as catalog tables, so that jobs and analysts can read them by name."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickmill.schema import EVENT, HOURLY, HOURLY_PARTITIONS
+from clickmill.session import scratch_folder
+
+
+def table_name(database: str, table: str) -> str:
+    return ".".join(f"`{part.replace('`', '``')}`" for part in (database, table))
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """Create a database with a new name, located in the shared folder, and return the name."""
+    folder = scratch_folder(spark, "clickmill")
+    database = folder.rpartition("/")[2].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION {_literal(folder)}")
+    return database
+
+
+def register_archive(spark: SparkSession, database: str, table: str, root: str) -> None:
+    """Register JSON events under event_date=/hour= folders, and all partitions found there.
+
+    Call it again to make new partitions visible.
+    """
+    name = table_name(database, table)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({EVENT}, {HOURLY}) USING json "
+        f"PARTITIONED BY ({', '.join(HOURLY_PARTITIONS)}) LOCATION {_literal(root)}"
+    )
+    spark.catalog.recoverPartitions(name)
+
+
+def register_parquet(spark: SparkSession, database: str, table: str, path: str, schema: str) -> None:
+    name = table_name(database, table)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet LOCATION {_literal(path)}")
+
+
+def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+    return spark.table(table_name(database, table))

@@ -1,0 +1,26 @@
+"""Where a row of a file source came from."""
+
+import re
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.storage import Storage
+
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+# A landing folder that is copied back or caught up on must not lose them.
+_NEVER_TOO_OLD = "36500d"
+
+_SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
+
+
+def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
+    """The path below the folder `root` of the row's file, or of the file named in `uri`."""
+    depth = re.sub(_SCHEME_AND_HOST, "", Storage(spark, root).uri(root)).rstrip("/").count("/")
+    below = F.regexp_replace(uri, f"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
+def stream_options(max_files_per_step: int | None = None) -> dict[str, str]:
+    limit = {"maxFilesPerTrigger": str(max_files_per_step)} if max_files_per_step else {}
+    return {"maxFileAge": _NEVER_TOO_OLD, **limit}

@@ -1,0 +1,77 @@
+"""Folders of JSON-lines files, read as numbered lines or as typed events.
+
+A landing folder has one subfolder per producer. Its files must not change once they are visible:
+a stream reads each path once, and would miss lines that are appended later.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.functions.names import is_landing_file, producer_of
+from clickmill.operators.checks import fail_on_malformed
+from clickmill.operators.ordering import POSITION, SLICE, number_placed
+from clickmill.operators.parsing import parse_events
+from clickmill.session import checkpointed
+from clickmill.sources.files import relative_path, stream_options
+
+# Folder names such as event_date=... stay part of the path and do not become columns.
+_ALL_FILES = {"recursiveFileLookup": "true"}
+
+
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every file below `root`: file_path, line_no, producer, arrived_at, line.
+
+    A file's lines count as having arrived when it was last modified.
+    """
+    return numbered(_with_origin(spark.read.options(**_ALL_FILES).text(root), root))
+
+
+def read_events(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """The JSON objects below `root` as events of the declared schema, with their origin.
+
+    Unreadable lines are skipped. If `strict`, the first one fails the query instead.
+    """
+    lines = read_lines(spark, root)
+    return parse_events(fail_on_malformed(lines) if strict else lines)
+
+
+def watch_landing(
+    spark: SparkSession, root: str, max_files_per_step: int | None = None, every_file: bool = False
+) -> DataFrame:
+    """A stream of the lines of new files. Jobs pass each step of it through `numbered`.
+
+    Unless `every_file` is set, only <producer>/<name>.json counts, so that unfinished .tmp
+    files and subfolders are left alone.
+    """
+    reader = spark.readStream.options(**_ALL_FILES, **stream_options(max_files_per_step))
+    if every_file:
+        return _with_origin(reader.text(root), root)
+    lines = _with_origin(reader.option("pathGlobFilter", "*.json").text(root), root)
+    return lines.where(is_landing_file("file_path"))
+
+
+def _with_origin(text: DataFrame, root: str) -> DataFrame:
+    return text.select(
+        relative_path(text.sparkSession, root).alias("file_path"),
+        F.col("_metadata.file_block_start").alias(SLICE),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Give freshly read lines their line_no, from 1. Lines that have one pass through.
+
+    Spark reads a large file in many splits, each in order. A line's number is its place in its
+    split plus the size of the file's earlier splits, so no file has to fit one task.
+    """
+    if "line_no" in lines.columns:
+        return lines
+    placed = checkpointed(lines.withColumn(POSITION, F.monotonically_increasing_id()))
+    return number_placed(placed, ["file_path"], "_row").select(
+        "file_path",
+        (F.col("_row") + 1).cast("int").alias("line_no"),
+        producer_of("file_path").alias("producer"),
+        "arrived_at",
+        "line",
+    )

@@ -1,0 +1,44 @@
+"""A stored table as a stream, to rebuild a live job's output or try the job on history."""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.sources.files import stream_options
+from clickmill.storage import Storage
+
+
+class Replay:
+    """Feeds `rows` to `stream` in about `steps` equal steps of rising `position`.
+
+    Each turn of a loop over the replay lets one more step arrive. Rows of equal position
+    arrive together. The stream has the given `columns`, by default all.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        position: Column,
+        folder: str,
+        steps: int = 3,
+        columns: Sequence[str] = ("*",),
+    ):
+        spark = rows.sparkSession
+        self._storage = Storage(spark, folder)
+        self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
+        self._storage.make_folder(self._arrived)
+        position = position.cast("double")
+        shares = [step / steps for step in range(1, steps)]
+        cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
+        step = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+        numbered = rows.select(*columns, F.format_string("%06d", step).alias("step"))
+        numbered.write.partitionBy("step").parquet(self._waiting)
+        reader = spark.readStream.schema(numbered.drop("step").schema)
+        reader = reader.options(recursiveFileLookup=True, **stream_options())
+        self.stream = reader.parquet(self._arrived)
+
+    def __iter__(self) -> Iterator[str]:
+        for name in self._storage.names(self._waiting):
+            self._storage.rename(f"{self._waiting}/{name}", f"{self._arrived}/{name}")
+            yield name

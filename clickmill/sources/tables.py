@@ -1,0 +1,35 @@
+"""A folder of Parquet tables that hold the clickstream in each of its forms."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickmill.schema import ACTION, EVENT, LANDED_LINE, LINE_ORIGIN, MESSAGE
+
+JSON_TOPIC = "activity_json"
+AVRO_TOPIC = "activity_avro"
+
+# The queries over such a folder fix their clocks, so that their results can be reproduced:
+# the time of a transform's run, and the moment that parts training data from test data.
+RUN_TIME = datetime(2025, 4, 1, tzinfo=UTC)
+HOLDOUT_START = datetime(2025, 3, 10, tzinfo=UTC)
+
+TABLE_SCHEMAS = {
+    "raw_events": f"{EVENT}, archived_at timestamp",
+    "landing_lines": LANDED_LINE,
+    "archive_lines": f"{LINE_ORIGIN}, line string",
+    "json_messages": MESSAGE,
+    "avro_messages": MESSAGE,
+    "avro_files": "file_path string, written_at timestamp, content binary",
+    "app_actions": ACTION,
+}
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
+def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table `name`, with its declared schema if it has one."""
+    reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
+    return reader.parquet(table_path(folder, name))

@@ -1,0 +1,29 @@
+"""Topics as tables of deliveries: partition_id, message_offset, appended_at, payload."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickmill.schema import MESSAGE
+from clickmill.sources.files import stream_options
+
+
+def watch_topic(
+    spark: SparkSession, folder: str, max_files_per_step: int | None = None
+) -> DataFrame:
+    """A stream of the deliveries that arrive in `folder` as Parquet files."""
+    reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
+    return reader.options(**stream_options(max_files_per_step)).parquet(folder)
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source, batch or stream, as deliveries."""
+    return records.selectExpr(
+        "bigint(partition) AS partition_id",
+        "offset AS message_offset",
+        "timestamp AS appended_at",
+        "value AS payload",
+    )
+
+
+def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that producer jobs delivered to `folder`: topic, value."""
+    return spark.read.schema("topic string, value binary").parquet(folder)

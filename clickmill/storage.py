@@ -1,0 +1,82 @@
+"""The few file-system calls that jobs need besides Spark's readers and writers."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+# Spark's readers skip files and folders whose names start with one of these.
+HIDDEN_PREFIXES = ("_", ".")
+
+
+class Storage:
+    """The Hadoop file system that holds `path`: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(path).getFileSystem(hadoop_conf)
+
+    def uri(self, path: str) -> str:
+        """`path` in full, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        if not self._fs.mkdirs(self._path(path)):
+            raise OSError(f"Could not create {path}")
+
+    @contextmanager
+    def workspace(self, prefix: str) -> Iterator[str]:
+        """Create a folder with a new name, and remove it after the block unless it was moved."""
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in `folder` that readers see; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        found = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in found if not name.startswith(HIDDEN_PREFIXES))
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not taken, in a folder that exists."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def merge(self, source: str, target: str) -> None:
+        """Move the content of one folder into another. Nothing in `target` is replaced.
+
+        A subfolder that `target` lacks moves in one call, however many files it holds.
+        If the move is interrupted, calling it again finishes it.
+        """
+        for name in self.names(source):
+            child, place = f"{source}/{name}", f"{target}/{name}"
+            if self._fs.isDirectory(self._path(place)):
+                self.merge(child, place)
+            else:
+                self.rename(child, place)
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which must not exist."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

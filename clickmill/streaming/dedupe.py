@@ -1,0 +1,70 @@
+"""Dropping redeliveries and quick client retries from a topic, with bounded state."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.functions.times import micros
+from clickmill.schema import MESSAGE_KEY
+from clickmill.sinks.journal import Draft
+from clickmill.streaming.jobs import SteppedJob, interval
+
+RETRY_WINDOW = timedelta(hours=1)
+MAX_PARTITION_LAG = timedelta(minutes=10)
+
+
+def without_retries(deliveries: DataFrame, within: timedelta, max_lag: timedelta) -> DataFrame:
+    """The messages whose payload was not seen in the `within` before them; for update mode.
+
+    Every copy, kept or not, renews that period, which `dropDuplicatesWithinWatermark` cannot
+    express. So time is cut into periods of length `within`, and a window of two periods holds,
+    per payload, the last copy of the earlier one and the first of the later. Only that first
+    copy can be new, and it is if the other is far enough behind. It is given out in the step
+    that brought it. The watermark forgets a window as soon as it has passed.
+    """
+    within_us = micros(within)
+    appended_us = F.unix_micros("appended_at")
+    in_later_period = appended_us >= F.unix_micros("window.start") + within_us
+    candidate = F.struct("appended_at", *MESSAGE_KEY, "step", "payload")
+    pause_us = F.unix_micros("first.appended_at") - F.col("earlier_us")
+    return (
+        deliveries.where(F.length("payload") > 0)
+        .withWatermark("appended_at", interval(max_lag))
+        .withColumn("window", F.window("appended_at", interval(2 * within), interval(within)))
+        .withColumn("step", F.current_timestamp())
+        .groupBy(F.unhex(F.sha2("payload", 256)).alias("digest"), "window")
+        .agg(
+            F.min(F.when(in_later_period, candidate)).alias("first"),
+            F.max(F.when(~in_later_period, appended_us)).alias("earlier_us"),
+        )
+        .where(F.col("first.step") == F.current_timestamp())
+        .where(F.col("earlier_us").isNull() | (pause_us > within_us))
+        .select(*(f"first.{name}" for name in (*MESSAGE_KEY, "appended_at", "payload")))
+    )
+
+
+class RetryFilter(SteppedJob):
+    """Appends the non-empty messages that are neither redeliveries nor retries to `output`.
+
+    Messages must arrive in appended_at order. One that is more than `max_lag` behind the
+    newest may be taken for a redelivery.
+    """
+
+    output_mode = "update"
+
+    # A step without input could only forget payloads, and the next one does that as well.
+    conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+    def __init__(
+        self,
+        deliveries: DataFrame,
+        output: str,
+        state: str,
+        within: timedelta = RETRY_WINDOW,
+        max_lag: timedelta = MAX_PARTITION_LAG,
+    ):
+        super().__init__(without_retries(deliveries, within, max_lag), state, kept=output)
+
+    def step(self, rows: DataFrame, draft: Draft) -> None:
+        draft.keep("kept", rows)

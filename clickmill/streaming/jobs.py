@@ -1,0 +1,138 @@
+"""What all streaming jobs share: catching up, running live, and committing steps once."""
+
+import logging
+import threading
+from abc import ABC, abstractmethod
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from clickmill.functions.times import millis
+from clickmill.session import settings
+from clickmill.sinks.journal import Draft, Journal
+
+log = logging.getLogger(__name__)
+
+
+class StreamJob(ABC):
+    """One or more queries over `stream`, whose progress lives in the folder `state`.
+
+    A job built again on the same folders continues where the last one stopped.
+    """
+
+    conf: Mapping[str, str] = {}
+
+    def __init__(self, stream: DataFrame, state: str):
+        self.stream = stream
+        self.state = state
+        self.spark = stream.sparkSession
+
+    @abstractmethod
+    def writers(self) -> dict[str, DataStreamWriter]:
+        """The job's queries by name, not yet started."""
+
+    def catch_up(self) -> None:
+        """Handle all input that is there now, and stop. Open batches and windows stay open."""
+        with self._running(availableNow=True) as queries:
+            for query in queries:
+                query.awaitTermination()
+                self.inspect(query)
+
+    def run(
+        self, every: timedelta = timedelta(seconds=1), stop: threading.Event | None = None
+    ) -> None:
+        """Look for input `every` so often until `stop` is set, a query fails or Ctrl-C."""
+        stop = stop or threading.Event()
+        with self._running(processingTime=interval(every)) as queries:
+            while not stop.wait(every.total_seconds()):
+                for query in queries:
+                    if not query.isActive:
+                        query.awaitTermination()
+                        return
+                    self.inspect(query)
+                self.tick()
+
+    def drain(self) -> None:
+        """Give out whatever is still held back. Call it when the input has ended."""
+
+    def tick(self) -> None:
+        """Called regularly while the job runs live, with or without input."""
+
+    def inspect(self, query: StreamingQuery) -> None:
+        """Called with each query after it has made progress; may raise."""
+
+    @contextmanager
+    def _running(self, **trigger) -> Iterator[list[StreamingQuery]]:
+        queries = []
+        try:
+            with settings(self.spark, self.conf):
+                for name, writer in self.writers().items():
+                    writer = writer.option("checkpointLocation", f"{self.state}/checkpoint/{name}")
+                    queries.append(writer.trigger(**trigger).start())
+            yield queries
+        finally:
+            for query in queries:
+                query.stop()
+
+
+class SteppedJob(StreamJob):
+    """A job that turns each step of its stream into one journal entry.
+
+    All outputs of a step, and whatever it carries over to the next, are committed together.
+    A step that Spark repeats after a failure is recognised and not applied again.
+    """
+
+    output_mode = "append"
+
+    def __init__(self, stream: DataFrame, state: str, **outputs: str):
+        super().__init__(stream, state)
+        self._outputs = outputs
+        self._lock = threading.RLock()
+        self.journal = self._open_journal()
+
+    @abstractmethod
+    def step(self, rows: DataFrame, draft: Draft) -> None:
+        """Write what follows from `rows` into `draft`. `journal.latest` is the step before."""
+
+    @property
+    def totals(self) -> Counter:
+        """The running counts of all steps, across restarts."""
+        return self.journal.totals
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        # Opening the journal completes a step that failed while it was being published.
+        self.journal = self._open_journal()
+        writer = self.stream.writeStream.outputMode(self.output_mode)
+        return {"steps": writer.foreachBatch(self._apply)}
+
+    def _open_journal(self) -> Journal:
+        return Journal(self.spark, f"{self.state}/journal", self._outputs)
+
+    def _apply(self, rows: DataFrame, step_no: int) -> None:
+        with self._lock:
+            if f"step-{step_no + 1}" in self.journal:
+                raise RuntimeError(f"The checkpoint in {self.state} is older than its journal.")
+            if f"step-{step_no}" in self.journal:
+                pass_through(rows)
+                return
+            with self.journal.commit(f"step-{step_no}") as draft:
+                self.step(rows, draft)
+            log.info("%s, step %d: %s so far", type(self).__name__, step_no, dict(self.totals))
+
+
+def pass_through(rows: DataFrame) -> None:
+    """Compute a step and keep nothing. Stateful operators must see even a repeated step."""
+    rows.write.format("noop").mode("append").save()
+
+
+def interval(span: timedelta) -> str:
+    return f"{millis(span)} milliseconds"
+
+
+def parquet_sink(rows: DataFrame, folder: str) -> DataStreamWriter:
+    """Spark's own exactly-once file sink. No other writer may add files to its folder."""
+    return rows.writeStream.format("parquet").option("path", folder)

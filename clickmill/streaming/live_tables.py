@@ -1,0 +1,70 @@
+"""Tables of running totals, corrected whenever an event arrives, however late."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from clickmill.functions.columns import all_filled
+from clickmill.functions.prices import amount_paid, money_total
+from clickmill.functions.times import partition_keys
+from clickmill.schema import HOURLY_PARTITIONS, PURCHASE
+from clickmill.sinks.keyed_table import KeyedTable
+from clickmill.streaming.jobs import StreamJob, pass_through
+
+
+class LiveTable(StreamJob):
+    """Upserts the rows of a streaming aggregate that each step changed.
+
+    The rows hold totals, not increments, so a repeated step cannot count anything twice. Each
+    task aggregates before the shuffle, which tames a hot key. There is no watermark, so the
+    state has one row per key of the table; give large ones the RocksDB state store.
+    """
+
+    def __init__(self, totals: DataFrame, key: list[str], folder: str, state: str):
+        super().__init__(totals, state)
+        self.table = KeyedTable(self.spark, folder, key)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {"totals": self.stream.writeStream.outputMode("update").foreachBatch(self._upsert)}
+
+    def read(self) -> DataFrame:
+        if self.table.exists:
+            return self.table.read()
+        return self.spark.createDataFrame([], self.stream.schema)
+
+    def _upsert(self, changed: DataFrame, step_no: int) -> None:
+        if f"step-{step_no}" in self.table:
+            pass_through(changed)
+        else:
+            self.table.upsert(f"step-{step_no}", changed)
+
+
+def hourly_counts(events: DataFrame, folder: str, state: str) -> LiveTable:
+    """Events and revenue per UTC hour and event type."""
+    key = [*HOURLY_PARTITIONS, "event_type"]
+    totals = (
+        events.where(all_filled("event_timestamp"))
+        .withColumns(partition_keys("event_timestamp"))
+        .groupBy(*key)
+        .agg(F.count("*").alias("n_events"), money_total(amount_paid()).alias("revenue"))
+    )
+    return LiveTable(totals, key, folder, state)
+
+
+def user_profiles(events: DataFrame, folder: str, state: str) -> LiveTable:
+    """Each user's first and last activity, counts, spend, and the latest product bought."""
+    is_purchase = F.col("event_type") == PURCHASE
+    bought = F.when(is_purchase & all_filled("product_id"), F.struct("event_timestamp", "product_id"))
+    totals = (
+        events.where(all_filled("user_id", "event_timestamp"))
+        .groupBy("user_id")
+        .agg(
+            F.min("event_timestamp").alias("first_ms"),
+            F.max("event_timestamp").alias("last_ms"),
+            F.count("*").alias("n_events"),
+            F.count_if(is_purchase).alias("n_purchases"),
+            money_total(amount_paid()).alias("spend"),
+            F.max(bought)["product_id"].alias("last_product"),
+        )
+    )
+    return LiveTable(totals, ["user_id"], folder, state)

@@ -1,0 +1,38 @@
+"""Taking each message of a topic once, with one row of state per partition."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.sinks.journal import Draft, Entry
+
+_TABLE = "offsets"
+
+
+def unseen_messages(deliveries: DataFrame, previous: Entry | None, draft: Draft) -> DataFrame:
+    """A step's messages without redeliveries. The draft records how far each partition has got.
+
+    A topic delivers each partition in offset order and can only rewind. So a message is a
+    redelivery exactly if its offset is at most the highest of earlier steps, however late it
+    comes. That needs no watermark and no memory of single messages.
+    """
+    reached = deliveries.select("partition_id", F.col("message_offset").alias("reached"))
+    if previous is None:
+        fresh = deliveries
+    else:
+        earlier = previous.table(_TABLE)
+        reached = reached.unionByName(earlier)
+        fresh = (
+            deliveries.join(earlier, "partition_id", "left")
+            .where("reached IS NULL OR message_offset > reached")
+            .select(*deliveries.columns)
+        )
+    draft.keep(_TABLE, reached.groupBy("partition_id").agg(F.max("reached").alias("reached")))
+    return fresh.distinct()
+
+
+def set_aside_messages(draft: Draft, messages: DataFrame, columns: Sequence[str]) -> None:
+    """Write messages that are no usable events to the draft's quarantine, with their status."""
+    draft.keep("quarantine", messages.select(*columns, "status"))
+    draft.counts["quarantined"] = draft.table("quarantine").count()

@@ -1,0 +1,182 @@
+"""The streaming jobs, fed by replaying a table of a folder of tables.
+
+Every step of a replay is a run of its own, so each job restarts from its checkpoint in between.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.functions.columns import floor_div
+from clickmill.functions.properties import property_summary
+from clickmill.functions.times import HOUR_MS, millis
+from clickmill.operators.joins import broadcast_if_small
+from clickmill.schema import (
+    HOURLY,
+    HOURLY_PARTITIONS,
+    MAX_WAIT,
+    MESSAGE,
+    MESSAGE_KEY,
+    MESSAGE_ORIGIN,
+    SCALAR_FIELDS,
+)
+from clickmill.session import scratch_folder
+from clickmill.sources.archive import read_archived_lines, read_processed
+from clickmill.sources.avro_files import read_hourly_avro
+from clickmill.sources.replay import Replay
+from clickmill.sources.tables import RUN_TIME, TABLE_SCHEMAS, load_table
+from clickmill.streaming import batchers, ingest, live_tables, windows
+from clickmill.streaming.dedupe import RetryFilter
+from clickmill.streaming.jobs import StreamJob
+from clickmill.streaming.transform import TopicTransform
+
+
+def _replay(rows: DataFrame, position: Column, label: str) -> tuple[Replay, str]:
+    folder = scratch_folder(rows.sparkSession, label)
+    return Replay(rows, position, f"{folder}/input"), folder
+
+
+def _replay_events(spark: SparkSession, sf_dir: str, label: str) -> tuple[Replay, str]:
+    return _replay(load_table(spark, sf_dir, "raw_events"), F.unix_micros("archived_at"), label)
+
+
+def _replay_by_offset(deliveries: DataFrame, label: str) -> tuple[Replay, str]:
+    """Replay all partitions side by side, each from its own first offset to its last."""
+    offset = F.col("message_offset")
+    spans = deliveries.groupBy("partition_id").agg(F.min(offset).alias("_first"), F.max(offset).alias("_last"))
+    progress = (offset - F.col("_first")) / (F.col("_last") - F.col("_first") + 1)
+    folder = scratch_folder(deliveries.sparkSession, label)
+    with_spans = deliveries.join(broadcast_if_small(spans), "partition_id")
+    return Replay(with_spans, progress, f"{folder}/input", columns=deliveries.columns), folder
+
+
+def _play(replay: Replay, job: StreamJob) -> None:
+    for _ in replay:
+        job.catch_up()
+    job.drain()
+
+
+def archive_landing_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The landed events as the streaming archiver batched and filed them."""
+    lines = load_table(spark, sf_dir, "landing_lines")
+    replay, folder = _replay(lines, F.unix_micros("arrived_at"), "archiver")
+    archive = f"{folder}/archive"
+    _play(replay, batchers.LandingArchiver(replay.stream, archive, f"{folder}/quarantine", f"{folder}/state"))
+    return read_archived_lines(spark, archive, batchers.BATCHED_LINE_ORIGIN)
+
+
+def archive_topic_to_avro(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The Avro topic's events as the streaming archiver batched and filed them."""
+    replay, folder = _replay_by_offset(load_table(spark, sf_dir, "avro_messages"), "avro-archiver")
+    archive = f"{folder}/archive"
+    _play(replay, batchers.AvroArchiver(replay.stream, archive, f"{folder}/quarantine", f"{folder}/state"))
+    origin = batchers.BATCHED_MESSAGE_ORIGIN
+    return read_hourly_avro(spark, archive, origin).select(
+        *origin, *HOURLY_PARTITIONS, *SCALAR_FIELDS, *property_summary()
+    )
+
+
+def stream_batcher(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each message of the JSON topic with the batch that it ended up in."""
+    replay, folder = _replay_by_offset(load_table(spark, sf_dir, "json_messages"), "batcher")
+    _play(replay, batchers.TopicBatcher(replay.stream, f"{folder}/batches", f"{folder}/state"))
+    schema = f"{MESSAGE_ORIGIN}, batch_no bigint, batch_size int, reason string"
+    return spark.read.schema(schema).parquet(f"{folder}/batches")
+
+
+def topic_to_processed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The processed table after the JSON topic was consumed."""
+    replay, folder = _replay_by_offset(load_table(spark, sf_dir, "json_messages"), "topic-transform")
+    output = f"{folder}/processed"
+    _play(replay, TopicTransform(replay.stream, output, f"{folder}/quarantine", f"{folder}/state", RUN_TIME))
+    return read_processed(spark, output, MESSAGE_ORIGIN)
+
+
+def stream_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The messages of the JSON topic that are neither redeliveries nor retries."""
+    deliveries = load_table(spark, sf_dir, "json_messages")
+    replay, folder = _replay(deliveries, F.unix_micros("appended_at"), "dedupe")
+    _play(replay, RetryFilter(replay.stream, f"{folder}/kept", f"{folder}/state"))
+    kept = spark.read.schema(MESSAGE).parquet(f"{folder}/kept")
+    return kept.select(*MESSAGE_KEY, "appended_at", F.length("payload").alias("payload_bytes"))
+
+
+def stream_rate_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the JSON topic was worked off as a backlog, at most a quarter of it per step."""
+    folder = scratch_folder(spark, "backlog")
+    backlog = load_table(spark, sf_dir, "json_messages")
+    row_cap = -(-backlog.count() // 4)
+    worker = ingest.BacklogWorker(
+        spark, MESSAGE, f"{folder}/queue", f"{folder}/output", f"{folder}/state", max(row_cap, 1)
+    )
+    worker.enqueue(backlog)
+    worker.catch_up()
+    steps = [size for size in worker.step_sizes() if size]
+    return (
+        spark.read.schema(MESSAGE)
+        .parquet(f"{folder}/output")
+        .selectExpr(
+            f"{row_cap}L AS row_cap",
+            "count(*) AS n_written",
+            f"{worker.totals['handled']}L AS n_reported",
+            "coalesce(sum(length(payload)), 0) AS payload_bytes",
+            f"{len(steps)}L AS n_steps",
+            f"{max(steps, default=0)}L AS largest_step",
+        )
+    )
+
+
+def stream_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hourly partitions that the stream of events filled, and how many rows came late to each."""
+    replay, folder = _replay_events(spark, sf_dir, "hourly-appender")
+    output = f"{folder}/events"
+    _play(replay, ingest.HourlyAppender(replay.stream, output, f"{folder}/set_aside", f"{folder}/state"))
+    hour_end_ms = (floor_div("event_timestamp", HOUR_MS) + 1) * HOUR_MS
+    is_late = F.col("archived_at") > F.timestamp_millis(hour_end_ms + millis(MAX_WAIT))
+    return (
+        spark.read.schema(f"{TABLE_SCHEMAS['raw_events']}, {HOURLY}")
+        .parquet(output)
+        .groupBy(*HOURLY_PARTITIONS)
+        .agg(
+            F.count("*").alias("n_events"),
+            F.count_if(is_late).alias("n_late"),
+            F.max("archived_at").alias("last_archived"),
+        )
+    )
+
+
+def stream_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The live table of events and revenue per hour and type, once all events have arrived."""
+    replay, folder = _replay_events(spark, sf_dir, "hourly-counts")
+    job = live_tables.hourly_counts(replay.stream, f"{folder}/table", f"{folder}/state")
+    _play(replay, job)
+    return job.read()
+
+
+def stream_user_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The live table of user profiles, once all events have arrived."""
+    replay, folder = _replay_events(spark, sf_dir, "user-profiles")
+    job = live_tables.user_profiles(replay.stream, f"{folder}/table", f"{folder}/state")
+    _play(replay, job)
+    return job.read()
+
+
+def _play_windows(spark: SparkSession, sf_dir: str, kind: type[windows.WindowedJob]) -> DataFrame:
+    replay, folder = _replay_events(spark, sf_dir, kind.__name__)
+    job = kind(replay.stream, f"{folder}/windows", f"{folder}/set_aside", f"{folder}/state")
+    _play(replay, job)
+    return job.read()
+
+
+def stream_sliding_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Purchases and revenue over the past hour, every quarter of an hour."""
+    return _play_windows(spark, sf_dir, windows.SlidingRevenue)
+
+
+def stream_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each user's visits, as the live stream gave them out."""
+    return _play_windows(spark, sf_dir, windows.Visits)
+
+
+def stream_cart_conversions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each cart addition with the purchases that followed it within 30 minutes, if any."""
+    return _play_windows(spark, sf_dir, windows.CartConversions)

@@ -1,0 +1,65 @@
+"""The transform as a stream, over a growing catalog table or a topic."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickmill.operators.messages import decode_json
+from clickmill.plans.transform import draft_processed
+from clickmill.schema import MESSAGE_KEY
+from clickmill.session import cached
+from clickmill.sinks.journal import Draft
+from clickmill.sources.catalog import table_name
+from clickmill.sources.files import stream_options
+from clickmill.streaming.jobs import SteppedJob
+from clickmill.streaming.offsets import set_aside_messages, unseen_messages
+
+
+def watch_table(
+    spark: SparkSession, database: str, table: str, max_files_per_step: int | None = None
+) -> DataFrame:
+    """A stream of the rows in the new files of a catalog table."""
+    reader = spark.readStream.options(**stream_options(max_files_per_step))
+    return reader.table(table_name(database, table))
+
+
+class IncrementalTransform(SteppedJob):
+    """Transforms only the input that no earlier run of the same `job_name` committed.
+
+    Build it and call `catch_up` from a scheduler. Without a `run_time`, each step is stamped
+    with the time at which it starts.
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        output: str,
+        state: str,
+        job_name: str,
+        run_time: datetime | None = None,
+    ):
+        super().__init__(events, f"{state}/{job_name}", processed=output)
+        self._run_time = run_time
+
+    def step(self, rows: DataFrame, draft: Draft) -> None:
+        draft_processed(draft, rows, self._run_time)
+
+
+class TopicTransform(SteppedJob):
+    """Validates JSON messages and appends each event, with its offset, to the processed table."""
+
+    def __init__(
+        self,
+        deliveries: DataFrame,
+        output: str,
+        quarantine: str,
+        state: str,
+        run_time: datetime | None = None,
+    ):
+        super().__init__(deliveries, state, processed=output, quarantine=quarantine)
+        self._run_time = run_time
+
+    def step(self, rows: DataFrame, draft: Draft) -> None:
+        with cached(decode_json(unseen_messages(rows, self.journal.latest, draft))) as messages:
+            set_aside_messages(draft, messages.where("status != 'event'"), rows.columns)
+            draft_processed(draft, messages.where("status = 'event'"), self._run_time, MESSAGE_KEY)

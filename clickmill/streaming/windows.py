@@ -1,0 +1,179 @@
+"""Event-time windows over a stream in archived_at order, written once when they are final."""
+
+from abc import abstractmethod
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from clickmill.functions.columns import all_filled, holds
+from clickmill.functions.prices import money_total, valid_price
+from clickmill.functions.times import DAY_MS, LAST_MS, millis
+from clickmill.schema import ADD_TO_CART, COMMERCE_TYPES, PURCHASE
+from clickmill.storage import Storage
+from clickmill.streaming.jobs import StreamJob, interval, parquet_sink
+
+MAX_SKEW = timedelta(hours=1)
+
+_END_OF_INPUT_MS = LAST_MS - 366 * DAY_MS
+
+
+class WindowedJob(StreamJob):
+    """Aggregates the events whose time is within `max_skew` of their archived_at.
+
+    The other relevant rows go to `set_aside`. Since rows arrive in archived_at order, an admitted
+    event is never more than twice `max_skew` behind the newest, and the watermark trails by
+    that much: no admitted event is late, and every finished window leaves the state.
+
+    Only a newer event moves a watermark, so `drain` adds one from the far future, on a stream
+    of the job's own. That closes all windows for good.
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        output: str,
+        set_aside: str,
+        state: str,
+        max_skew: timedelta = MAX_SKEW,
+    ):
+        super().__init__(events, state)
+        self._output = output
+        self._set_aside = set_aside
+        self._max_skew = max_skew
+        self._end_folder = f"{state}/end-of-input"
+        self._storage = Storage(self.spark, state)
+        self._storage.make_folder(self._end_folder)
+        self._windows, self._off_time = self._plan(events)
+
+    @abstractmethod
+    def is_relevant(self) -> Column:
+        """Which rows the job is about."""
+
+    @abstractmethod
+    def aggregate(self, events: DataFrame) -> DataFrame:
+        """The output, from admitted events with a watermarked event_time.
+
+        The row that ends the input has only an event_time, and must not be filtered out
+        before it is aggregated.
+        """
+
+    def _plan(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
+        archived_ms, skew = F.unix_micros("archived_at") / 1000, millis(self._max_skew)
+        on_time = holds(F.col("event_timestamp").between(archived_ms - skew, archived_ms + skew))
+        relevant = stream.where(self.is_relevant())
+        end = self.spark.readStream.schema("ms bigint").json(self._end_folder)
+        events = (
+            relevant.where(on_time)
+            .withColumn("event_time", F.timestamp_millis("event_timestamp"))
+            .unionByName(end.select(F.timestamp_millis("ms").alias("event_time")), True)
+            .withWatermark("event_time", interval(2 * self._max_skew + timedelta(seconds=1)))
+        )
+        return self.aggregate(events), relevant.where(~on_time)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {
+            "windows": parquet_sink(self._windows, self._output),
+            "set_aside": parquet_sink(self._off_time, self._set_aside),
+        }
+
+    def drain(self) -> None:
+        """Close all windows. Catch up first if the stream limits the size of its steps."""
+        marker = f"{self._end_folder}/end.json"
+        if not self._storage.exists(marker):
+            self._storage.write_text(f"{self._end_folder}/.end", f'{{"ms": {_END_OF_INPUT_MS}}}')
+            self._storage.rename(f"{self._end_folder}/.end", marker)
+        self.catch_up()
+
+    def inspect(self, query: StreamingQuery) -> None:
+        require_no_late_rows(query)
+
+    def read(self) -> DataFrame:
+        """The windows written so far."""
+        return self.spark.read.schema(self._windows.schema).parquet(self._output)
+
+
+def require_no_late_rows(query: StreamingQuery) -> None:
+    """Spark drops rows behind the watermark in silence; this makes it an error."""
+    for progress in query.recentProgress:
+        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            raise RuntimeError(
+                f"Step {progress.batchId} held rows behind the watermark. The input is out of "
+                "archived_at order, or the job was already drained."
+            )
+
+
+class SlidingRevenue(WindowedJob):
+    """Purchases and revenue in windows of an hour, which start every quarter of an hour."""
+
+    length = timedelta(hours=1)
+    slide = timedelta(minutes=15)
+
+    def is_relevant(self) -> Column:
+        return F.col("event_type") == PURCHASE
+
+    def aggregate(self, events: DataFrame) -> DataFrame:
+        window = F.window("event_time", interval(self.length), interval(self.slide))
+        return (
+            events.withColumn("price", valid_price())
+            .groupBy(window)
+            .agg(F.count("*").alias("n_purchases"), money_total("price").alias("revenue"))
+            .select(F.unix_millis("window.start").alias("window_start_ms"), "n_purchases", "revenue")
+        )
+
+
+class Visits(WindowedJob):
+    """Each user's visits: runs of events at most 30 minutes apart, in whatever order they come."""
+
+    gap = timedelta(minutes=30)
+
+    # Tasks merge their own part of a visit before the shuffle, so a hot user sends few rows.
+    conf = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+    def is_relevant(self) -> Column:
+        return all_filled("user_id")
+
+    def aggregate(self, events: DataFrame) -> DataFrame:
+        return (
+            events.groupBy("user_id", F.session_window("event_time", interval(self.gap)))
+            .agg(
+                F.min("event_timestamp").alias("start_ms"),
+                F.max("event_timestamp").alias("end_ms"),
+                F.count("*").alias("n_events"),
+                F.count_if(F.col("event_type") == PURCHASE).alias("n_purchases"),
+            )
+            .drop("session_window")
+        )
+
+
+class CartConversions(WindowedJob):
+    """Each cart addition with the purchases of that product that follow in its session.
+
+    An addition without one in the next 30 minutes gets one row with a null purchase_ms.
+
+    A join of two streams would keep every retry of a hot session in one task. Here each window
+    of an hour gathers the distinct times of the additions in its first half and of all its
+    purchases. Copies collapse before the shuffle, and a group is bounded by the window.
+    """
+
+    patience = timedelta(minutes=30)
+
+    def is_relevant(self) -> Column:
+        return all_filled("session_id", "product_id") & F.col("event_type").isin(*COMMERCE_TYPES)
+
+    def aggregate(self, events: DataFrame) -> DataFrame:
+        time, patience_ms = F.col("event_timestamp"), millis(self.patience)
+        window = F.window("event_time", interval(2 * self.patience), interval(self.patience))
+        in_first_half = time < F.unix_millis("window.start") + patience_ms
+        added = F.when((F.col("event_type") == ADD_TO_CART) & in_first_half, time)
+        bought = F.when(F.col("event_type") == PURCHASE, time)
+        following = f"filter(purchases, ms -> ms - cart_ms BETWEEN 0 AND {patience_ms})"
+        return (
+            events.withColumn("window", window)
+            .groupBy("session_id", "product_id", "window")
+            .agg(F.collect_set(added).alias("carts"), F.collect_set(bought).alias("purchases"))
+            .withColumn("cart_ms", F.explode("carts"))
+            .withColumn("purchase_ms", F.explode_outer(F.expr(following)))
+            .select("session_id", "product_id", "cart_ms", "purchase_ms")
+        )
