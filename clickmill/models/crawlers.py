@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import all_filled, floor_div
+from clickmill.session import checkpointed
 
 # Shorter sessions show no pace: a few quick clicks prove nothing.
 MIN_EVENTS = 10
@@ -58,6 +59,12 @@ class NormalPace:
         return sessions.withColumns({"score": score, "is_crawler": is_crawler})
 
 
+def detect_crawlers(events: DataFrame) -> DataFrame:
+    """Learn the normal pace from the sessions of `events`, and judge each of them by it."""
+    sessions = checkpointed(session_pace(events))
+    return NormalPace.fit(sessions).judge(sessions)
+
+
 def without_crawlers(events: DataFrame, judged: DataFrame) -> DataFrame:
     """The events of all sessions that were not flagged."""
     flagged = judged.where("is_crawler").select("session_id").hint("rebalance")

@@ -1,6 +1,6 @@
 """The models, trained and applied on the raw_events table of a folder of tables.
 
-Each logs its quality report.
+Those that can be tested on held-out data log how well they do.
 """
 
 import logging
@@ -55,7 +55,4 @@ def forecast_hourly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def detect_crawler_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each session with its pace, how unusual that is, and whether it looks automated."""
-    sessions = checkpointed(crawlers.session_pace(load_table(spark, sf_dir, "raw_events")))
-    normal = crawlers.NormalPace.fit(sessions)
-    log.info("Ordinary sessions: %s", normal)
-    return normal.judge(sessions)
+    return crawlers.detect_crawlers(load_table(spark, sf_dir, "raw_events"))

@@ -106,3 +106,8 @@ class Recommender:
         )
         counts = [F.count_if(F.array_contains("sources", name)).alias(name) for name in ("hits", "baseline_hits")]
         return per_user.agg(F.count("*").alias("test_users"), *counts).first().asDict()
+
+
+def recommend_products(events: DataFrame, count: int = 10) -> DataFrame:
+    """`count` new products for each shopper, learned from all of `events`."""
+    return Recommender(interactions(events)).recommend(count)

@@ -12,7 +12,7 @@ from clickmill.session import checkpointed
 _COUNTS = ("n_views", "n_carts", "n_purchases")
 
 
-def segment_users(events: DataFrame, n_segments: int = 4, restarts: int = 3) -> DataFrame:
+def segment_users(events: DataFrame, n_segments: int = 4, restarts: int = 2) -> DataFrame:
     """Each user's three counts and a segment, from k-means on the logarithms of the counts.
 
     Users with equal counts are clustered as one weighted point, so the iterations read a table

@@ -43,24 +43,37 @@ def attach_runs(placed: DataFrame, piece: Column, runs: DataFrame) -> DataFrame:
     return placed.join(broadcast_if_small(runs), covers)
 
 
-def number_placed(placed: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Number rows from 0 within each key, given a SLICE and POSITION for each."""
+def number_placed(
+    placed: DataFrame, keys: Sequence[str], name: str, total: str | None = None
+) -> DataFrame:
+    """Like `number_rows`, for rows that have their SLICE and POSITION already."""
     piece = F.xxhash64(*keys, SLICE)
-    n_rows = F.col("_last") - F.col("_first") + 1
-    n_before = F.sum(n_rows).over(Window.partitionBy(*keys).orderBy(SLICE)) - n_rows
+    n_rows = F.expr("_last - _first + 1")
+    per_key = Window.partitionBy(*keys)
+    counts = {"_before": F.sum(n_rows).over(per_key.orderBy(SLICE)) - n_rows}
+    if total:
+        counts[total] = F.sum(n_rows).over(per_key)
     runs = (
         placed.groupBy(*keys, SLICE)
         .agg(F.min(POSITION).alias("_first"), F.max(POSITION).alias("_last"))
-        .select(piece.alias("_piece"), "_first", "_last", n_before.alias("_before"))
+        .withColumns({"_piece": piece, **counts})
+        .drop(*keys, SLICE)
+    )
+    return (
+        attach_runs(placed, piece, runs)
+        .withColumn(name, F.expr(f"_before + {POSITION} - _first"))
+        .drop(SLICE, POSITION, "_piece", "_first", "_last", "_before")
     )
-    kept = [column for column in placed.columns if column not in (SLICE, POSITION)]
-    number = F.col("_before") + F.col(POSITION) - F.col("_first")
-    return attach_runs(placed, piece, runs).select(*kept, number.alias(name))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add `name`: each row's place in `order`, from 0 within its key. `keys` may be empty."""
-    return number_placed(lay_out(rows, [*keys, *order]), keys, name)
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, total: str | None = None
+) -> DataFrame:
+    """Add `name`: each row's place in `order`, from 0 within its key. `keys` may be empty.
+
+    A column named `total` receives the number of rows of the key.
+    """
+    return number_placed(lay_out(rows, [*keys, *order]), keys, name, total)
 
 
 def carry_forward(

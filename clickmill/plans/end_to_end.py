@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from clickmill.sinks.journal import require_equal
-from clickmill.sources.catalog import register_archive
+from clickmill.sources.catalog import register_archive, watch_table
 from clickmill.sources.landing import watch_landing
 from clickmill.streaming.ingest import ConformingArchiver
-from clickmill.streaming.transform import IncrementalTransform, watch_table
+from clickmill.streaming.transform import IncrementalTransform
 
 
 @dataclass(frozen=True)

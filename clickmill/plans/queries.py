@@ -12,7 +12,14 @@ from clickmill.functions.times import instant
 from clickmill.operators.checks import with_verdict
 from clickmill.operators.messages import decode_avro
 from clickmill.plans import archive, merge, produce, transform, validate
-from clickmill.schema import EVENT, HOURLY, HOURLY_PARTITIONS, LINE_ORIGIN, SCALAR_FIELDS
+from clickmill.schema import (
+    ARCHIVED_EVENT,
+    EVENT,
+    HOURLY,
+    HOURLY_PARTITIONS,
+    LINE_ORIGIN,
+    SCALAR_FIELDS,
+)
 from clickmill.session import scratch_folder
 from clickmill.sources import catalog
 from clickmill.sources.archive import (
@@ -24,14 +31,7 @@ from clickmill.sources.archive import (
 )
 from clickmill.sources.avro_files import read_avro_events
 from clickmill.sources.landing import read_lines
-from clickmill.sources.tables import (
-    AVRO_TOPIC,
-    JSON_TOPIC,
-    RUN_TIME,
-    TABLE_SCHEMAS,
-    load_table,
-    table_path,
-)
+from clickmill.sources.tables import AVRO_TOPIC, JSON_TOPIC, RUN_TIME, load_table, table_path
 from clickmill.sources.topic import read_outbox
 
 log = logging.getLogger(__name__)
@@ -150,8 +150,8 @@ def sink_avro(spark: SparkSession, sf_dir: str) -> DataFrame:
 def process_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The processed table after one run of the transform over the catalog table."""
     output, database = scratch_folder(spark, "processed"), catalog.scratch_database(spark)
-    path, schema = table_path(sf_dir, "raw_events"), TABLE_SCHEMAS["raw_events"]
-    catalog.register_parquet(spark, database, "raw_events", path, schema)
+    path = table_path(sf_dir, "raw_events")
+    catalog.register_parquet(spark, database, "raw_events", path, ARCHIVED_EVENT)
     transform.transform_table(spark, "process_events", database, "raw_events", output, RUN_TIME)
     return read_processed(spark, output)
 

@@ -37,6 +37,8 @@ EVENT = (
     "session_id string, event_properties map<string,string>"
 )
 
+ARCHIVED_EVENT = f"{EVENT}, archived_at timestamp"
+
 # The wire format of an event. Bare Avro records rely on this order of fields.
 AVRO_FIELDS = (
     {"name": "user_id", "type": "string"},
@@ -62,11 +64,13 @@ HOURLY_PARTITIONS = ("event_date", "hour")
 
 LINE_ORIGIN = "file_path string, line_no int"
 LANDED_LINE = f"{LINE_ORIGIN}, producer string, arrived_at timestamp, line string"
+BATCHED_LINE_ORIGIN = f"{LINE_ORIGIN}, producer string, batch_no bigint"
 ARRIVAL_ORDER = ("arrived_at", "file_path", "line_no")
 
 MESSAGE_ORIGIN = "partition_id bigint, message_offset bigint"
 MESSAGE = f"{MESSAGE_ORIGIN}, appended_at timestamp, payload binary"
 MESSAGE_KEY = ("partition_id", "message_offset")
+BATCHED_MESSAGE_ORIGIN = (*MESSAGE_KEY, "batch_no")
 
 ACTION = (
     "action_id bigint, occurred_at timestamp, user_no bigint, action_name string, "

@@ -39,15 +39,18 @@ def write_hourly_lines(
 
 def write_avro(events: DataFrame, folder: str) -> None:
     """Write events that fit the schema as Avro container files that declare it."""
-    writer = events.select(*EVENT_FIELDS).write.format(AVRO_FORMAT)
-    writer.option("avroSchema", avro_schema()).save(folder)
+    _save_avro(events.select(*EVENT_FIELDS).write, avro_schema(), folder)
 
 
 def write_hourly_avro(events: DataFrame, folder: str, extra_longs: tuple[str, ...] = ()) -> None:
     """Like `write_avro`, under event_date=/hour= folders and with further bigint columns."""
     records = by_hour(events.select(*EVENT_FIELDS, *extra_longs, *HOURLY_PARTITIONS))
-    writer = hourly_writer(records).format(AVRO_FORMAT)
-    writer.option("avroSchema", avro_schema(extra_longs)).save(folder)
+    _save_avro(hourly_writer(records), avro_schema(extra_longs), folder)
+
+
+def _save_avro(writer: DataFrameWriter, schema: str, folder: str) -> None:
+    # Deflate is the one compression that every Avro reader must support.
+    writer.format(AVRO_FORMAT).options(avroSchema=schema, compression="deflate").save(folder)
 
 
 def write_processed(processed: DataFrame, folder: str) -> None:

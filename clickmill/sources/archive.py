@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.json_values import origin_of, strip_origin
-from clickmill.schema import HOURLY, HOURLY_PARTITIONS, LINE_ORIGIN, PROCESSED
+from clickmill.schema import (
+    BATCHED_LINE_ORIGIN,
+    EVENT,
+    HOURLY,
+    HOURLY_PARTITIONS,
+    LINE_ORIGIN,
+    PROCESSED,
+)
 
 
 def read_hourly_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -31,6 +38,21 @@ def read_archived_lines(spark: SparkSession, root: str, origin: str = LINE_ORIGI
     )
 
 
+def read_batch_files(spark: SparkSession, root: str) -> DataFrame:
+    """The streaming archiver's lines with one file_path per batch, as the audits expect them.
+
+    The path is <producer>/event_date=/hour=/<batch_no>.json, whichever file holds the batch.
+    """
+    path = "format_string('%s/event_date=%s/hour=%s/%d.json', producer, string(event_date), hour, batch_no)"
+    return read_archived_lines(spark, root, BATCHED_LINE_ORIGIN).selectExpr(f"{path} AS file_path", "line")
+
+
+def read_archived_events(spark: SparkSession, root: str) -> DataFrame:
+    """An archive of conforming lines as typed events. archived_at is the time of their file."""
+    events = spark.read.schema(f"{EVENT}, {HOURLY}").json(root)
+    return events.withColumn("archived_at", F.col("_metadata.file_modification_time"))
+
+
 def in_hour(archive: DataFrame, event_date: date, hour: int) -> DataFrame:
     """One partition of an hourly table. Spark opens only the files of that folder."""
     return archive.where((F.col("event_date") == event_date) & (F.col("hour") == f"{hour:02d}"))

@@ -1,9 +1,10 @@
-"""Where a row of a file source came from."""
+"""What all file sources share: the path of a row, and how a folder is watched."""
 
 import re
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickmill.storage import Storage
 
@@ -24,3 +25,15 @@ def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_pat
 def stream_options(max_files_per_step: int | None = None) -> dict[str, str]:
     limit = {"maxFilesPerTrigger": str(max_files_per_step)} if max_files_per_step else {}
     return {"maxFileAge": _NEVER_TOO_OLD, **limit}
+
+
+def watch_parquet(
+    spark: SparkSession,
+    folder: str,
+    schema: str | StructType,
+    max_files_per_step: int | None = None,
+) -> DataFrame:
+    """A stream of the rows of the Parquet files that appear anywhere below `folder`."""
+    Storage(spark, folder).make_folder(folder)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.options(**stream_options(max_files_per_step)).parquet(folder)

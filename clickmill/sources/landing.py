@@ -18,12 +18,17 @@ from clickmill.sources.files import relative_path, stream_options
 _ALL_FILES = {"recursiveFileLookup": "true"}
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every file below `root`: file_path, line_no, producer, arrived_at, line.
+def scan_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every file below `root`, with its file_path, producer and arrived_at.
 
     A file's lines count as having arrived when it was last modified.
     """
-    return numbered(_with_origin(spark.read.options(**_ALL_FILES).text(root), root))
+    return _with_origin(spark.read.options(**_ALL_FILES).text(root), root)
+
+
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Like `scan_lines`, with each line's line_no, which costs a second pass."""
+    return numbered(scan_lines(spark, root))
 
 
 def read_events(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -56,7 +61,7 @@ def _with_origin(text: DataFrame, root: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias(SLICE),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("line"),
-    )
+    ).withColumn("producer", producer_of("file_path"))
 
 
 def numbered(lines: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ def numbered(lines: DataFrame) -> DataFrame:
     return number_placed(placed, ["file_path"], "_row").select(
         "file_path",
         (F.col("_row") + 1).cast("int").alias("line_no"),
-        producer_of("file_path").alias("producer"),
+        "producer",
         "arrived_at",
         "line",
     )

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.sources.files import stream_options
+from clickmill.sources.files import watch_parquet
 from clickmill.storage import Storage
 
 
@@ -27,16 +27,13 @@ class Replay:
         spark = rows.sparkSession
         self._storage = Storage(spark, folder)
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
-        self._storage.make_folder(self._arrived)
         position = position.cast("double")
         shares = [step / steps for step in range(1, steps)]
         cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
         step = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
         numbered = rows.select(*columns, F.format_string("%06d", step).alias("step"))
         numbered.write.partitionBy("step").parquet(self._waiting)
-        reader = spark.readStream.schema(numbered.drop("step").schema)
-        reader = reader.options(recursiveFileLookup=True, **stream_options())
-        self.stream = reader.parquet(self._arrived)
+        self.stream = watch_parquet(spark, self._arrived, numbered.drop("step").schema)
 
     def __iter__(self) -> Iterator[str]:
         for name in self._storage.names(self._waiting):

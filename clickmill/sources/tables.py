@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.schema import ACTION, EVENT, LANDED_LINE, LINE_ORIGIN, MESSAGE
+from clickmill.schema import ACTION, ARCHIVED_EVENT, LANDED_LINE, LINE_ORIGIN, MESSAGE
 
 JSON_TOPIC = "activity_json"
 AVRO_TOPIC = "activity_avro"
@@ -15,7 +15,7 @@ RUN_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 HOLDOUT_START = datetime(2025, 3, 10, tzinfo=UTC)
 
 TABLE_SCHEMAS = {
-    "raw_events": f"{EVENT}, archived_at timestamp",
+    "raw_events": ARCHIVED_EVENT,
     "landing_lines": LANDED_LINE,
     "archive_lines": f"{LINE_ORIGIN}, line string",
     "json_messages": MESSAGE,

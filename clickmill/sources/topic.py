@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.schema import MESSAGE
-from clickmill.sources.files import stream_options
+from clickmill.sources.files import watch_parquet
 
 
 def watch_topic(
     spark: SparkSession, folder: str, max_files_per_step: int | None = None
 ) -> DataFrame:
     """A stream of the deliveries that arrive in `folder` as Parquet files."""
-    reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", True)
-    return reader.options(**stream_options(max_files_per_step)).parquet(folder)
+    return watch_parquet(spark, folder, MESSAGE, max_files_per_step)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

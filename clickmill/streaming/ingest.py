@@ -9,9 +9,8 @@ from clickmill.plans.archive import archive_conforming
 from clickmill.schema import HOURLY_PARTITIONS
 from clickmill.sinks.journal import Draft, publishing
 from clickmill.sinks.layouts import by_hour
-from clickmill.sources.files import stream_options
+from clickmill.sources.files import watch_parquet
 from clickmill.sources.landing import numbered
-from clickmill.storage import Storage
 from clickmill.streaming.jobs import SteppedJob, StreamJob, parquet_sink
 
 MAX_ROWS_PER_BACKLOG_FILE = 1_000_000
@@ -73,10 +72,7 @@ class BacklogWorker(SteppedJob):
         files_per_step = -(-row_cap // MAX_ROWS_PER_BACKLOG_FILE)
         self._rows_per_file = row_cap // files_per_step
         self._queue = queue
-        Storage(spark, queue).make_folder(queue)
-        reader = spark.readStream.schema(schema).options(**stream_options(files_per_step))
-        stream = reader.parquet(queue)
-        super().__init__(stream, state, rows=output)
+        super().__init__(watch_parquet(spark, queue, schema, files_per_step), state, rows=output)
 
     def enqueue(self, rows: DataFrame) -> None:
         with publishing(self.spark, queue=self._queue) as draft:

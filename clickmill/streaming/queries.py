@@ -11,6 +11,9 @@ from clickmill.functions.properties import property_summary
 from clickmill.functions.times import HOUR_MS, millis
 from clickmill.operators.joins import broadcast_if_small
 from clickmill.schema import (
+    ARCHIVED_EVENT,
+    BATCHED_LINE_ORIGIN,
+    BATCHED_MESSAGE_ORIGIN,
     HOURLY,
     HOURLY_PARTITIONS,
     MAX_WAIT,
@@ -23,7 +26,7 @@ from clickmill.session import scratch_folder
 from clickmill.sources.archive import read_archived_lines, read_processed
 from clickmill.sources.avro_files import read_hourly_avro
 from clickmill.sources.replay import Replay
-from clickmill.sources.tables import RUN_TIME, TABLE_SCHEMAS, load_table
+from clickmill.sources.tables import RUN_TIME, load_table
 from clickmill.streaming import batchers, ingest, live_tables, windows
 from clickmill.streaming.dedupe import RetryFilter
 from clickmill.streaming.jobs import StreamJob
@@ -61,7 +64,7 @@ def archive_landing_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay, folder = _replay(lines, F.unix_micros("arrived_at"), "archiver")
     archive = f"{folder}/archive"
     _play(replay, batchers.LandingArchiver(replay.stream, archive, f"{folder}/quarantine", f"{folder}/state"))
-    return read_archived_lines(spark, archive, batchers.BATCHED_LINE_ORIGIN)
+    return read_archived_lines(spark, archive, BATCHED_LINE_ORIGIN)
 
 
 def archive_topic_to_avro(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,9 +72,8 @@ def archive_topic_to_avro(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay, folder = _replay_by_offset(load_table(spark, sf_dir, "avro_messages"), "avro-archiver")
     archive = f"{folder}/archive"
     _play(replay, batchers.AvroArchiver(replay.stream, archive, f"{folder}/quarantine", f"{folder}/state"))
-    origin = batchers.BATCHED_MESSAGE_ORIGIN
-    return read_hourly_avro(spark, archive, origin).select(
-        *origin, *HOURLY_PARTITIONS, *SCALAR_FIELDS, *property_summary()
+    return read_hourly_avro(spark, archive, BATCHED_MESSAGE_ORIGIN).select(
+        *BATCHED_MESSAGE_ORIGIN, *HOURLY_PARTITIONS, *SCALAR_FIELDS, *property_summary()
     )
 
 
@@ -133,7 +135,7 @@ def stream_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     hour_end_ms = (floor_div("event_timestamp", HOUR_MS) + 1) * HOUR_MS
     is_late = F.col("archived_at") > F.timestamp_millis(hour_end_ms + millis(MAX_WAIT))
     return (
-        spark.read.schema(f"{TABLE_SCHEMAS['raw_events']}, {HOURLY}")
+        spark.read.schema(f"{ARCHIVED_EVENT}, {HOURLY}")
         .parquet(output)
         .groupBy(*HOURLY_PARTITIONS)
         .agg(
