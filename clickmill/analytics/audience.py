@@ -37,7 +37,9 @@ def activity_cube(events: DataFrame) -> DataFrame:
         [*(name for place, name in enumerate(dimensions) if mask >> place & 1), "is_user", "id"]
         for mask in range(8)
     ]
-    rolled_up = F.expr("grouping(event_date) * 4 + grouping(event_type) * 2 + grouping(device_type)")
+    rolled_up = F.expr(
+        "grouping(event_date) * 4 + grouping(event_type) * 2 + grouping(device_type)"
+    )
     return (
         cells.groupingSets(subsets, *dimensions, "is_user", "id")
         .agg(rolled_up.cast("int").alias("rolled_up"), F.sum("count").alias("count"))
@@ -84,7 +86,10 @@ def active_users(events: DataFrame) -> DataFrame:
         .withColumn("weekly_users", F.sum("change").over(Window.orderBy("day")))
         .where("daily_users > 0")
         .select(
-            F.date_from_unix_date("day").alias("event_date"), "daily_users", "weekly_users", "new_users"
+            F.date_from_unix_date("day").alias("event_date"),
+            "daily_users",
+            "weekly_users",
+            "new_users",
         )
     )
 
@@ -114,7 +119,9 @@ def link_user_ids(events: DataFrame) -> DataFrame:
     Each id gets the smallest id of its group and the group's size. A session links its users to
     its smallest one and not to each other, so a crowded session adds no more links than rows.
     """
-    sightings = checkpointed(events.where("user_id != ''").select("user_id", "session_id").distinct())
+    sightings = checkpointed(
+        events.where("user_id != ''").select("user_id", "session_id").distinct()
+    )
     shared = (
         sightings.where("session_id != ''")
         .groupBy("session_id")

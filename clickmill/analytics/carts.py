@@ -20,7 +20,9 @@ _PRODUCTS_PER_BLOCK = 256
 
 
 def _commerce(events: DataFrame) -> DataFrame:
-    return events.where(F.col("event_type").isin(*COMMERCE_TYPES) & all_filled(*_PAIR, "event_timestamp"))
+    return events.where(
+        F.col("event_type").isin(*COMMERCE_TYPES) & all_filled(*_PAIR, "event_timestamp")
+    )
 
 
 def abandoned_carts(events: DataFrame, patience: timedelta = timedelta(hours=24)) -> DataFrame:
@@ -38,7 +40,9 @@ def abandoned_carts(events: DataFrame, patience: timedelta = timedelta(hours=24)
     return (
         carry_forward(moments, _PAIR, ["reversed_ms"], "purchase", "next_purchase")
         .where("n_rows > 0")
-        .selectExpr(*_PAIR, "-reversed_ms AS cart_ms", "n_rows", "-next_purchase AS next_purchase_ms")
+        .selectExpr(
+            *_PAIR, "-reversed_ms AS cart_ms", "n_rows", "-next_purchase AS next_purchase_ms"
+        )
         .where(f"next_purchase_ms IS NULL OR next_purchase_ms - cart_ms > {millis(patience)}")
     )
 
@@ -112,7 +116,8 @@ def _with_basket_size(items: DataFrame) -> DataFrame:
 def _count_pairs(items: DataFrame, n_probed: int) -> DataFrame:
     """Exact counts of all pairs that occur outside their first product's largest baskets."""
     by_size = Window.partitionBy("product_id").orderBy(F.desc("size"), "session_id")
-    largest = items.withColumn("rank", F.row_number().over(by_size)).where(F.col("rank") <= n_probed)
+    ranked = items.withColumn("rank", F.row_number().over(by_size))
+    largest = ranked.where(F.col("rank") <= n_probed)
     n_blocks = F.ceil(F.col("size") / _PRODUCTS_PER_BLOCK)
     firsts = items.join(largest, ["session_id", "product_id"], "anti").select(
         "session_id",

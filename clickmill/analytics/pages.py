@@ -19,7 +19,9 @@ def page_views(events: DataFrame) -> DataFrame:
     views = (
         events.where(F.col("event_type") == PAGE_VIEW)
         .select(
-            "session_id", F.col("event_timestamp").alias("ms"), get_property("page_url").alias("to_page")
+            "session_id",
+            F.col("event_timestamp").alias("ms"),
+            get_property("page_url").alias("to_page"),
         )
         .where(all_filled("session_id", "ms", "to_page"))
         .distinct()
@@ -31,7 +33,7 @@ def page_views(events: DataFrame) -> DataFrame:
 
 
 def page_transitions(events: DataFrame) -> DataFrame:
-    """Per pair of pages: the moves between them, their share of the first page's, the median gap."""
+    """Per pair of pages: the moves, their share of the first page's, and their median gap."""
     pair = ["from_page", "to_page"]
     gaps = checkpointed(
         page_views(events)
@@ -68,7 +70,9 @@ def page_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 0.000
         join_summary(moves, departures, ["from_page"])
         .join(pages.selectExpr("page_url AS from_page", "page AS source"), "from_page")
         .join(pages.selectExpr("page_url AS to_page", "page"), "to_page")
-        .select("source", "page", (F.col("count") / F.col("n_departures") * damping).alias("chance"))
+        .select(
+            "source", "page", (F.col("count") / F.col("n_departures") * damping).alias("chance")
+        )
     )
     scores = _stationary_scores(pages.select("page"), checkpointed(links), damping, tolerance)
     return pages.join(scores, "page").select("page_url", "n_views", "score")

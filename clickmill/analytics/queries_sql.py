@@ -157,9 +157,11 @@ FROM weeks JOIN cohorts USING (cohort_week) GROUP BY cohort_week, week, cohort_s
 
 LINKED_USER_IDS = """
 WITH RECURSIVE sightings AS (
-    SELECT DISTINCT user_id, nullif(session_id, '') AS session_id FROM raw_events WHERE user_id != ''
+    SELECT DISTINCT user_id, nullif(session_id, '') AS session_id
+    FROM raw_events WHERE user_id != ''
 ), links AS (
-    SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM sightings AS a JOIN sightings AS b USING (session_id)
+    SELECT DISTINCT a.user_id AS a, b.user_id AS b
+    FROM sightings AS a JOIN sightings AS b USING (session_id)
 ), reached(user_id, other) AS (
     SELECT user_id, user_id FROM sightings
     UNION SELECT user_id, b FROM reached JOIN links ON other = a)

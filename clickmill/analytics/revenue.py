@@ -70,12 +70,7 @@ def referrer_attribution(events: DataFrame, lookback: timedelta = timedelta(days
     is_touch = (F.col("event_type") == PAGE_VIEW) & all_filled("user_id") & (referrer != "")
     moments = (
         events.where(all_filled("event_timestamp") & (is_purchase | is_touch))
-        # Purchases without a user have no touches. The empty id is a user, hence the flag.
-        .groupBy(
-            F.col("user_id").isNull().alias("unknown"),
-            F.coalesce("user_id", F.lit("")).alias("user_id"),
-            F.col("event_timestamp").alias("ms"),
-        )
+        .groupBy("user_id", F.col("event_timestamp").alias("ms"))
         .agg(
             F.min(F.when(is_touch, referrer)).alias("referrer"),
             F.count_if(is_purchase).alias("n_purchases"),
@@ -85,7 +80,7 @@ def referrer_attribution(events: DataFrame, lookback: timedelta = timedelta(days
     )
     is_recent = F.col("ms") - F.col("last_touch.ms") <= millis(lookback)
     return (
-        carry_forward(moments, ["unknown", "user_id"], ["ms"], "touch", "last_touch")
+        carry_forward(moments, ["user_id"], ["ms"], "touch", "last_touch")
         .where("n_purchases > 0")
         .groupBy(F.when(is_recent, F.col("last_touch.referrer")).alias("referrer"))
         .agg(F.sum("n_purchases").alias("n_purchases"), money_total("paid").alias("revenue"))

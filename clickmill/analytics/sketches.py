@@ -39,7 +39,7 @@ def distinct_users_from_summaries(spark: SparkSession, folder: str) -> DataFrame
 
     A theta sketch depends only on the set of ids, not on their order or repeats.
     """
-    merged = F.theta_union_agg("users", _LOG_HASHES)
+    merged, up_to_date = F.theta_union_agg("users", _LOG_HASHES), Window.orderBy("event_date")
     return (
         spark.read.schema(_SUMMARY)
         .parquet(folder)
@@ -49,17 +49,21 @@ def distinct_users_from_summaries(spark: SparkSession, folder: str) -> DataFrame
             "event_date",
             "n_events",
             F.theta_sketch_estimate("users").alias("daily_users"),
-            F.theta_sketch_estimate(merged.over(Window.orderBy("event_date"))).alias("users_to_date"),
+            F.theta_sketch_estimate(merged.over(up_to_date)).alias("users_to_date"),
         )
     )
 
 
 def price_quantiles(events: DataFrame) -> DataFrame:
-    """Per day and commerce type: the median, p90 and p99 of valid prices, to a rank of 0.1 percent."""
+    """Per day and commerce type: p50, p90 and p99 of valid prices, to 0.1 percent in rank."""
     quantiles = F.percentile_approx((F.col("price") * 100).cast("int"), [0.5, 0.9, 0.99], 1000)
     return (
         events.where(F.col("event_type").isin(*COMMERCE_TYPES))
-        .select(utc_date("event_timestamp").alias("event_date"), "event_type", valid_price().alias("price"))
+        .select(
+            utc_date("event_timestamp").alias("event_date"),
+            "event_type",
+            valid_price().alias("price"),
+        )
         .where(all_filled("event_date", "price"))
         .groupBy("event_date", "event_type")
         .agg(F.count("*").alias("n_prices"), quantiles.alias("cents"))

@@ -57,12 +57,16 @@ def archive(spark: SparkSession, args: Namespace) -> dict:
 def archive_batches(spark: SparkSession, args: Namespace) -> dict:
     """Archive all landed events with one file per batch."""
     lines = read_lines(spark, args.landing)
-    return archiving.archive_one_file_per_batch(lines, args.archive, args.quarantine, args.batch_size)
+    return archiving.archive_one_file_per_batch(
+        lines, args.archive, args.quarantine, args.batch_size
+    )
 
 
 def compact(spark: SparkSession, args: Namespace) -> dict:
     """Rewrite an archive into few large files, each event under its own hour."""
-    return archiving.compact_archive(read_lines(spark, args.archive), args.compacted, args.max_lines)
+    return archiving.compact_archive(
+        read_lines(spark, args.archive), args.compacted, args.max_lines
+    )
 
 
 def export_avro(spark: SparkSession, args: Namespace) -> dict:
@@ -99,7 +103,9 @@ def backfill(spark: SparkSession, args: Namespace) -> dict:
 
 def merge(spark: SparkSession, args: Namespace) -> dict:
     """Merge a load of events into the table that holds each event once."""
-    return {"merged": merging.merge_load(read_events(spark, args.events), args.load_no, args.target)}
+    return {
+        "merged": merging.merge_load(read_events(spark, args.events), args.load_no, args.target)
+    }
 
 
 def end_to_end(spark: SparkSession, args: Namespace) -> dict:
@@ -122,7 +128,9 @@ def add_commands(commands) -> None:
         parser.add_argument("--topic", required=True)
 
     parser = command(commands, validate, "landing", "accepted", "rejected")
-    parser.add_argument("--types", nargs="+", default=schema.EVENT_TYPES, help="allowed event types")
+    parser.add_argument(
+        "--types", nargs="+", default=schema.EVENT_TYPES, help="allowed event types"
+    )
     parser.add_argument("--price-range", nargs=2, type=float, default=schema.PRICE_RANGE)
 
     for parser in (

@@ -1,4 +1,4 @@
-"""Commands for the streaming jobs. They run until Ctrl-C or SIGTERM, or with --once until caught up."""
+"""Commands for the streaming jobs. They run until Ctrl-C or SIGTERM, unless given --once."""
 
 import signal
 import threading
@@ -16,7 +16,9 @@ from clickmill.streaming import batchers, dedupe, ingest, live_tables, windows
 from clickmill.streaming.jobs import SteppedJob, StreamJob
 from clickmill.streaming.transform import TopicTransform
 
-_LIVE_TABLES = {"hourly-counts": live_tables.hourly_counts, "user-profiles": live_tables.user_profiles}
+_LIVE_TABLES = {
+    "hourly-counts": live_tables.hourly_counts, "user-profiles": live_tables.user_profiles
+}
 
 _WINDOWS = {
     "sliding-revenue": windows.SlidingRevenue,
@@ -110,7 +112,9 @@ def live_windows(spark: SparkSession, args: Namespace) -> dict:
 def _live_command(commands, run, *positionals: str, drains: bool = False) -> ArgumentParser:
     parser = command(commands, run, *positionals, "state")
     parser.add_argument("--once", action="store_true", help="handle what is there, then stop")
-    parser.add_argument("--every", type=seconds, default="1", help="seconds between looks for input")
+    parser.add_argument(
+        "--every", type=seconds, default="1", help="seconds between looks for input"
+    )
     parser.add_argument("--max-files", type=int, help="most input files per step")
     parser.add_argument(
         "--drain",

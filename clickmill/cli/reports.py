@@ -142,5 +142,7 @@ def add_commands(commands) -> None:
     parser.add_argument("--weeks", type=int, default=3, help="how many weeks to learn from")
 
     parser = command(commands, train_purchase_model, "events", "model")
-    parser.add_argument("--before", type=datetime.fromisoformat, required=True, help="end of training")
+    parser.add_argument(
+        "--before", type=datetime.fromisoformat, required=True, help="end of training"
+    )
     _table_command(commands, score_sessions, "events", "model")

@@ -14,14 +14,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickmill.schema import EVENT, EVENT_FIELDS
+
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RECORD = (
-    "struct<user_id:string, event_timestamp:bigint, event_type:string, product_id:string, "
-    "session_id:string, event_properties:map<string,string>>"
-)
-
 
 def encode_event() -> Column:
     """The event columns as one record. Equal events give equal bytes: keys are sorted.
@@ -64,7 +61,7 @@ def _string(text: str) -> str:
 
 def decode_event(payload: Column) -> Column:
     """A payload as a struct of the event fields; null unless it is exactly one valid record."""
-    return F.arrow_udf(decode_payloads, _RECORD)(payload)
+    return F.arrow_udf(decode_payloads, EVENT)(payload)
 
 
 def decode_payloads(payloads: pa.Array) -> pa.Array:
@@ -83,7 +80,7 @@ def decode_payloads(payloads: pa.Array) -> pa.Array:
     properties = cursors.string_map(everyone)
     return pa.StructArray.from_arrays(
         [user_id, event_timestamp, event_type, product_id, session_id, properties],
-        ["user_id", "event_timestamp", "event_type", "product_id", "session_id", "event_properties"],
+        EVENT_FIELDS,
         mask=pa.array(~cursors.valid | (cursors.at != cursors.end)),
     )
 

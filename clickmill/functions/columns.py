@@ -24,3 +24,12 @@ def holds(condition: Column) -> Column:
 def all_filled(*names: str) -> Column:
     """True if none of the named columns is null."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
+def computed_once(**columns: Column) -> Column:
+    """For `select`: costly columns that later filters will use without computing them again.
+
+    Catalyst copies a projected expression into every filter on it, but not a generated one. So
+    the columns come out of a generator, which yields one row.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

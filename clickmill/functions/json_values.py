@@ -32,8 +32,11 @@ def members(value: ColumnOrName) -> Column:
 
 
 def string_value(value: Column) -> Column:
-    """The text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """The text of a JSON string; null for any other value.
+
+    Every value can be cast to a string, but only a string to bytes.
+    """
+    return value.try_cast("binary").cast("string")
 
 
 def integer_value(value: Column) -> Column:
@@ -43,7 +46,7 @@ def integer_value(value: Column) -> Column:
 
 def string_members(value: Column) -> Column:
     """An object as a map of texts, null where a member is no string; null for other values."""
-    return F.transform_values(members(value), lambda _, item: string_value(item))
+    return value.try_cast("map<string,binary>").cast("map<string,string>")
 
 
 def member_text(text: ColumnOrName, key: Column) -> Column:

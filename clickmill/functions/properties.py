@@ -35,4 +35,6 @@ def property_texts() -> Column:
 
 
 def has_null_property() -> Column:
-    return F.expr("coalesce(exists(map_values(event_properties), value -> value IS NULL), false)")
+    """True if some property's value is null. Nulls sort first, and no lambda stops codegen."""
+    lowest = F.get(F.sort_array(F.map_values("event_properties")), 0)
+    return (property_count() > 0) & lowest.isNull()

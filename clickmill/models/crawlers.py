@@ -48,8 +48,9 @@ class NormalPace:
     @classmethod
     def fit(cls, sessions: DataFrame) -> "NormalPace":
         """Learn from rows of `session_pace`. With none long enough, assume two events a minute."""
-        paces = sessions.where(F.col("n_events") >= MIN_EVENTS).select(F.ln("events_per_minute").alias("pace"))
-        low, middle, high = paces.approxQuantile("pace", [0.25, 0.5, 0.75], 0.001) or [math.log(2)] * 3
+        long_enough = sessions.where(F.col("n_events") >= MIN_EVENTS)
+        quartiles = long_enough.approxQuantile("events_per_minute", [0.25, 0.5, 0.75], 0.001)
+        low, middle, high = map(math.log, quartiles or [2, 2, 2])
         return cls(middle, max((high - low) / _QUARTILE_SPAN, _MIN_SPREAD))
 
     def judge(self, sessions: DataFrame, threshold: float = 5.0) -> DataFrame:

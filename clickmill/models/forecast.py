@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import floor_div
@@ -26,10 +26,12 @@ def forecast_hourly_volume(
     hours = _hourly_counts(events, millis(start), -training_weeks * WEEK_HOURS, types)
     in_training = F.when(F.col("hour") < 0, F.col("n_actual"))
 
-    def over(*keys: str) -> Window:
+    def over(*keys: str) -> WindowSpec:
         return Window.partitionBy("event_type", *keys)
 
-    share = F.try_divide(F.sum(in_training).over(over("hour_of_day")), F.sum(in_training).over(over()))
+    trained_on = F.sum(in_training)
+    share = F.try_divide(trained_on.over(over("hour_of_day")), trained_on.over(over()))
+    typical_day = F.median("day_total").over(over("weekday"))
     return (
         hours.withColumns(
             {
@@ -38,13 +40,13 @@ def forecast_hourly_volume(
                 "hour_of_day": F.pmod("hour", F.lit(24)),
             }
         )
-        .withColumn("day_total", F.sum(in_training).over(over("day")))
+        .withColumn("day_total", trained_on.over(over("day")))
         .select(
             "event_type",
             "hour",
             (F.col("hour") * HOUR_MS + millis(start)).alias("hour_start_ms"),
             "n_actual",
-            F.coalesce(F.median("day_total").over(over("weekday")) * share, F.lit(0.0)).alias("forecast"),
+            F.coalesce(typical_day * share, F.lit(0.0)).alias("forecast"),
             F.avg(in_training).over(over()).alias("baseline"),
         )
         .where("hour >= 0")
@@ -52,7 +54,9 @@ def forecast_hourly_volume(
     )
 
 
-def _hourly_counts(events: DataFrame, start_ms: int, first_hour: int, types: Sequence[str]) -> DataFrame:
+def _hourly_counts(
+    events: DataFrame, start_ms: int, first_hour: int, types: Sequence[str]
+) -> DataFrame:
     """n_actual for every type and hour, counted from `start_ms`; 0 where nothing happened."""
     time = F.col("event_timestamp")
     in_range = time.between(start_ms + first_hour * HOUR_MS, start_ms + WEEK_HOURS * HOUR_MS - 1)

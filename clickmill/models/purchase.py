@@ -67,7 +67,9 @@ class PurchaseModel:
         Sessions that look alike are trained on as one weighted row, so the optimizer's passes
         read a table that hardly grows with traffic.
         """
-        sessions = checkpointed(session_starts(events.where(F.col("event_timestamp") < millis(before))))
+        sessions = checkpointed(
+            session_starts(events.where(F.col("event_timestamp") < millis(before)))
+        )
         history = checkpointed(
             sessions.where(all_filled("user_id"))
             .groupBy("user_id")
@@ -79,7 +81,9 @@ class PurchaseModel:
             .agg(F.count("*").cast("double").alias("weight"))
         )
         # One imagined session of each outcome keeps the fit finite when the data has only one.
-        prior = events.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1D AS weight")
+        prior = events.sparkSession.range(2, numPartitions=1).selectExpr(
+            "double(id) AS label", "1D AS weight"
+        )
         stages = [
             FeatureHasher(inputCols=[*_TRAITS, "habit"], outputCol="features", numFeatures=1 << 14),
             LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-5),
@@ -89,7 +93,9 @@ class PurchaseModel:
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """session_id, start_ms, purchased and score for rows of `session_starts`."""
-        predictions = self.regression.transform(_with_habit(sessions, self.history, leave_out_own=False))
+        predictions = self.regression.transform(
+            _with_habit(sessions, self.history, leave_out_own=False)
+        )
         score = vector_to_array("probability")[1]
         return predictions.select("session_id", "start_ms", "purchased", score.alias("score"))
 
@@ -99,7 +105,9 @@ class PurchaseModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PurchaseModel":
-        return cls(PipelineModel.load(f"{folder}/regression"), spark.read.parquet(f"{folder}/history"))
+        return cls(
+            PipelineModel.load(f"{folder}/regression"), spark.read.parquet(f"{folder}/history")
+        )
 
 
 def score_quality(scored: DataFrame) -> dict[str, float | None]:

@@ -48,7 +48,9 @@ def segment_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forecast_hourly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly volume of each event type in the week after training, forecast and actual."""
-    forecasts = forecast.forecast_hourly_volume(load_table(spark, sf_dir, "raw_events"), HOLDOUT_START)
+    forecasts = forecast.forecast_hourly_volume(
+        load_table(spark, sf_dir, "raw_events"), HOLDOUT_START
+    )
     log.info("Forecast errors: %s", forecast.forecast_errors(forecasts).collect())
     return forecasts.drop("baseline")
 

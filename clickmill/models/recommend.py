@@ -21,7 +21,9 @@ _PRIOR_LINKS = 10
 def interactions(events: DataFrame) -> DataFrame:
     """Each user's products, added to the cart or bought, with the time of the first contact."""
     return (
-        events.where(F.col("event_type").isin(*COMMERCE_TYPES) & all_filled(*_PAIR, "event_timestamp"))
+        events.where(
+            F.col("event_type").isin(*COMMERCE_TYPES) & all_filled(*_PAIR, "event_timestamp")
+        )
         .groupBy(*_PAIR)
         .agg(F.min("event_timestamp").alias("first_ms"))
     )
@@ -39,7 +41,7 @@ class Recommender:
         self._ranking = checkpointed(self._rank_by_popularity())
 
     def recommend(self, count: int = 10) -> DataFrame:
-        """`count` new products per known user, or all if fewer: user_id, place, product_id, score."""
+        """Up to `count` new products per known user: user_id, place, product_id, score."""
         related = self.known.join(self._neighbours(), "product_id").selectExpr(
             "user_id", "neighbour AS product_id", "weight AS score"
         )
@@ -55,13 +57,16 @@ class Recommender:
         links = checkpointed(
             history.select("user_id", F.col("product_id").alias("earlier"), ahead.alias("step"))
             .join(history, ["user_id", "step"])
-            .selectExpr("stack(2, earlier, product_id, product_id, earlier) AS (product_id, neighbour)")
+            .selectExpr(
+                "stack(2, earlier, product_id, product_id, earlier) AS (product_id, neighbour)"
+            )
             .groupBy("product_id", "neighbour")
             .count()
         )
         totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
         by_strength = Window.partitionBy("product_id").orderBy(F.desc("count"), "neighbour")
-        nearest = links.withColumn("rank", F.row_number().over(by_strength)).where(F.col("rank") <= _NEIGHBOURS)
+        ranked = links.withColumn("rank", F.row_number().over(by_strength))
+        nearest = ranked.where(F.col("rank") <= _NEIGHBOURS)
         return checkpointed(
             nearest.join(totals, "product_id").selectExpr(
                 "product_id", "neighbour", f"count / (total + {_PRIOR_LINKS}) AS weight"
@@ -93,18 +98,24 @@ class Recommender:
             .where(F.col("place") <= count)
         )
 
-    def hit_report(self, recommended: DataFrame, later: DataFrame, count: int = 10) -> dict[str, int]:
-        """Of the known users with a new product in `later`, how many were recommended one of them."""
+    def hit_report(
+        self, recommended: DataFrame, later: DataFrame, count: int = 10
+    ) -> dict[str, int]:
+        """Of the known users with new products in `later`, how many were recommended one."""
         offers = recommended.select(*_PAIR, F.lit("hits").alias("source")).union(
             self.most_popular(count).select(*_PAIR, F.lit("baseline_hits"))
         )
-        new = later.join(self.known, _PAIR, "anti").join(self.known.select("user_id").distinct(), "user_id", "semi")
+        known_users = self.known.select("user_id").distinct()
+        new = later.join(self.known, _PAIR, "anti").join(known_users, "user_id", "semi")
         per_user = (
             new.join(offers, _PAIR, "left")
             .groupBy("user_id")
             .agg(F.collect_set("source").alias("sources"))
         )
-        counts = [F.count_if(F.array_contains("sources", name)).alias(name) for name in ("hits", "baseline_hits")]
+        counts = [
+            F.count_if(F.array_contains("sources", name)).alias(name)
+            for name in ("hits", "baseline_hits")
+        ]
         return per_user.agg(F.count("*").alias("test_users"), *counts).first().asDict()
 
 

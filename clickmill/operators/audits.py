@@ -27,7 +27,9 @@ def landing_totals(landing: DataFrame) -> DataFrame:
 
 def archive_totals(archive: DataFrame) -> DataFrame:
     """One row: n_batches, the number of files, and n_lines."""
-    return archive.agg(F.count_distinct("file_path").alias("n_batches"), F.count("*").alias("n_lines"))
+    return archive.agg(
+        F.count_distinct("file_path").alias("n_batches"), F.count("*").alias("n_lines")
+    )
 
 
 def lines_per_hour(archive: DataFrame) -> DataFrame:
@@ -55,7 +57,9 @@ def audit_batch_sizes(archive: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Class each file as full, short or oversized. Time limits rightly leave short ones."""
     n_lines = F.col("n_lines")
     size_class = F.when(n_lines < size, "short").when(n_lines > size, "oversized").otherwise("full")
-    return lines_per_file(archive).withColumns({"size_class": size_class, "passed": n_lines <= size})
+    return lines_per_file(archive).withColumns(
+        {"size_class": size_class, "passed": n_lines <= size}
+    )
 
 
 def audit_partitions(archive: DataFrame) -> DataFrame:

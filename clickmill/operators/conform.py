@@ -95,7 +95,9 @@ def apply_defaults(events: DataFrame) -> DataFrame:
     """
     optional = {"product_id": "string", "event_properties": "map<string,string>"}
     present = events.columns
-    absent = {name: F.lit(None).cast(type_) for name, type_ in optional.items() if name not in present}
+    absent = {
+        name: F.lit(None).cast(type_) for name, type_ in optional.items() if name not in present
+    }
     return events.withColumns(absent).withColumn("event_properties", properties_or_empty())
 
 

@@ -20,7 +20,9 @@ def union_inputs(catalog: DataFrame, landing: DataFrame, topic: DataFrame) -> Da
     parsed = conforming_events(landed.union(consumed)).withColumn(
         "app_version", string_value(member("json", "app_version"))
     )
-    archived = catalog.selectExpr("'catalog' AS origin", *EVENT_FIELDS, "archived_at AS received_at")
+    archived = catalog.selectExpr(
+        "'catalog' AS origin", *EVENT_FIELDS, "archived_at AS received_at"
+    )
     return archived.unionByName(parsed.drop("line", "json"), allowMissingColumns=True).select(
         "origin", *EVENT_FIELDS, F.unix_millis("received_at").alias("received_ms"), "app_version"
     )

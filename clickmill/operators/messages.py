@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.avro_records import decode_event, encode_event
+from clickmill.functions.columns import computed_once
 from clickmill.operators.conform import apply_defaults
 from clickmill.operators.parsing import with_event
 from clickmill.schema import EVENT_FIELDS, MESSAGE_KEY
@@ -61,11 +62,8 @@ def decode_avro(messages: DataFrame) -> DataFrame:
     status = (
         F.when(_is_empty(), "empty").when(F.col("_event").isNull(), "invalid").otherwise("event")
     )
-    # As a generated column, the record is decoded once however many filters look at it.
-    record = F.explode(F.array(decode_event(F.col("payload"))))
-    return messages.withColumn("_event", record).select(
-        *messages.columns, status.alias("status"), "_event.*"
-    )
+    decoded = messages.select("*", computed_once(_event=decode_event(F.col("payload"))))
+    return decoded.select(*messages.columns, status.alias("status"), "_event.*")
 
 
 def first_messages(deliveries: DataFrame, count: int = 10) -> DataFrame:

@@ -93,7 +93,7 @@ def carry_forward(
 
     `order` starts with an integer, by which keys are cut into blocks of `block_width`. Group
     equal rows first: a block then holds at most one row per millisecond and tie-breaker, and
-    a key at most one block per hour, whatever the traffic.
+    a key at most one block per hour, whatever the traffic. Null keys carry nothing across blocks.
     """
     timeline = timeline.withColumn("_block", floor_div(order[0], block_width))
     block_keys = [*keys, "_block"]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.columns import holds
+from clickmill.functions.columns import all_filled, computed_once, holds
 from clickmill.functions.json_values import (
     compact_ascii,
     integer_value,
@@ -14,6 +14,7 @@ from clickmill.functions.json_values import (
 )
 from clickmill.functions.properties import has_null_property, properties_or_empty
 from clickmill.functions.times import is_clock_reading
+from clickmill.schema import REQUIRED_FIELDS
 
 # Spark's parser stops after the first value and ignores what follows. So the text is parsed as
 # the first element of an array whose second is the text's own hash: that hash is found in its
@@ -32,11 +33,9 @@ def with_json(lines: DataFrame, text: str = "line") -> DataFrame:
     this turns on.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Catalyst copies a projected expression into every filter on it, but not a generated one.
-    # Exploding a one-element array thus makes sure that each line is parsed once.
     return (
         lines.withColumn("_wrapped", F.expr(_WRAPPED.format(text)))
-        .withColumn("json", F.explode(F.array(F.expr(_UNWRAPPED.format(text)))))
+        .select("*", computed_once(json=F.expr(_UNWRAPPED.format(text))))
         .drop("_wrapped")
     )
 
@@ -44,7 +43,12 @@ def with_json(lines: DataFrame, text: str = "line") -> DataFrame:
 def with_event_time(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add `json` and `event_timestamp`, which is null unless the line can be filed under it."""
     ms = integer_value(member("json", "event_timestamp"))
-    return with_json(lines, text).withColumn("event_timestamp", F.when(is_clock_reading(ms), ms))
+    usable = F.when(is_clock_reading("event_timestamp"), F.col("event_timestamp"))
+    return (
+        with_json(lines, text)
+        .select("*", computed_once(event_timestamp=ms))
+        .withColumn("event_timestamp", usable)
+    )
 
 
 def timed_lines(lines: DataFrame) -> DataFrame:
@@ -66,23 +70,29 @@ def with_event(lines: DataFrame, text: str = "line") -> DataFrame:
     that the time is a clock reading as well.
     """
     product, properties = member("json", "product_id"), member("json", "event_properties")
-    fields = {
+    fields = computed_once(
         **text_fields(),
-        "event_timestamp": integer_value(member("json", "event_timestamp")),
-        "event_properties": string_members(properties),
-    }
+        event_timestamp=integer_value(member("json", "event_timestamp")),
+        event_properties=string_members(properties),
+        _no_product=product.isNull() | F.is_variant_null(product),
+        _no_properties=properties.isNull(),
+    )
     well_typed = (
-        F.expr("user_id IS NOT NULL AND event_type IS NOT NULL AND session_id IS NOT NULL")
-        & F.col("event_timestamp").isNotNull()
-        & (product.isNull() | F.is_variant_null(product) | F.col("product_id").isNotNull())
-        & (properties.isNull() | (F.col("event_properties").isNotNull() & ~has_null_property()))
+        all_filled(*REQUIRED_FIELDS)
+        & F.expr("_no_product OR product_id IS NOT NULL")
+        & F.expr("_no_properties OR event_properties IS NOT NULL")
+        & ~has_null_property()
     )
+    verdicts = {
+        "well_typed": well_typed,
+        "conforms": well_typed & holds(is_clock_reading("event_timestamp")),
+        "event_properties": properties_or_empty(),
+    }
     return (
         with_json(lines, text)
-        .withColumns(fields)
-        .withColumn("well_typed", well_typed)
-        .withColumn("conforms", holds(F.col("well_typed") & is_clock_reading("event_timestamp")))
-        .withColumn("event_properties", properties_or_empty())
+        .select("*", fields)
+        .withColumns(verdicts)
+        .drop("_no_product", "_no_properties")
     )
 
 

@@ -74,5 +74,12 @@ def lateness_profile(events: DataFrame) -> DataFrame:
         delays, ["archive_date"], "delay", "n_events", {"p50_ms": 50, "p99_ms": 99}
     )
     return percentiles.join(tails, "archive_date").select(
-        "archive_date", "n_events", "n_early", "n_over_5min", "n_over_day", "p50_ms", "p99_ms", "max_ms"
+        "archive_date",
+        "n_events",
+        "n_early",
+        "n_over_5min",
+        "n_over_day",
+        "p50_ms",
+        "p99_ms",
+        "max_ms",
     )

@@ -31,7 +31,9 @@ def conform_events(spark: SparkSession, sf_dir: str) -> DataFrame:
         amount="value",
         type_names={"view": PAGE_VIEW, "click": ADD_TO_CART},
     )
-    rows = conform.with_json_identifier(load_table(spark, sf_dir, "events"), "props", "k", "product")
+    rows = conform.with_json_identifier(
+        load_table(spark, sf_dir, "events"), "props", "k", "product"
+    )
     return conform.conform_events(rows, mapping, keep=["event_id"]).select(
         "event_id", *SCALAR_FIELDS, get_property("price").alias("price")
     )
@@ -39,7 +41,9 @@ def conform_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def attach_commerce_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product and price that each application action would carry as an event."""
-    actions = load_table(spark, sf_dir, "app_actions").withColumnRenamed("action_name", "event_type")
+    actions = load_table(spark, sf_dir, "app_actions").withColumnRenamed(
+        "action_name", "event_type"
+    )
     return conform.attach_commerce_fields(actions, "product_no", "amount").select(
         "action_id", "event_type", "product_id", *property_summary()
     )

@@ -147,7 +147,8 @@ FROM {_MEMBERS}
 WHERE CASE WHEN field_name IN ('user_id', 'event_type', 'session_id') THEN kind != 'string'
     WHEN field_name = 'event_timestamp' THEN kind != 'integer'
     WHEN field_name = 'product_id' THEN kind NOT IN ('string', 'json_null')
-    WHEN field_name = 'event_properties' THEN kind != 'object' OR NOT {ONLY_STRING_PROPERTIES} END"""
+    WHEN field_name = 'event_properties'
+        THEN kind != 'object' OR NOT {ONLY_STRING_PROPERTIES} END"""
 
 UNKNOWN_EVENT_TYPES = """
 SELECT event_type, count(*) AS n_events, count(DISTINCT user_id) AS n_users,

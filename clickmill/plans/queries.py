@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from clickmill.functions.names import landing_name
 from clickmill.functions.properties import get_property, property_summary, property_texts
 from clickmill.functions.times import instant
-from clickmill.operators.checks import with_verdict
 from clickmill.operators.messages import decode_avro
 from clickmill.plans import archive, merge, produce, transform, validate
 from clickmill.schema import (
@@ -61,7 +60,8 @@ def publish_json_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (
         read_outbox(spark, outbox)
         .select("topic", F.col("value").cast("string").alias("payload"))
-        .select("*", F.inline(F.array(F.from_json("payload", EVENT))))
+        .withColumn("event", F.from_json("payload", EVENT))
+        .select("topic", "payload", "event.*")
         .select("topic", "payload", *SCALAR_FIELDS, *property_summary())
     )
 
@@ -83,7 +83,10 @@ def validate_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines = load_table(spark, sf_dir, "landing_lines")
     counts = validate.split_landing(lines, f"{folder}/accepted", f"{folder}/rejected")
     log.info("Verdicts: %s", counts)
-    return with_verdict(lines).select("file_path", "line_no", "verdict")
+    rejected = read_quarantine(spark, f"{folder}/rejected").drop("line")
+    return lines.join(rejected, ["file_path", "line_no"], "left").selectExpr(
+        "file_path", "line_no", "coalesce(reason, 'ok') AS verdict"
+    )
 
 
 def check_malformed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,10 +101,11 @@ def archive_by_event_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archive")
     lines = load_table(spark, sf_dir, "landing_lines")
     archive.archive_by_event_hour(lines, f"{folder}/archive", f"{folder}/quarantine")
-    archived = read_archived_lines(spark, f"{folder}/archive").withColumn("outcome", F.lit("archived"))
-    refused = read_quarantine(spark, f"{folder}/quarantine").withColumn("outcome", F.lit("quarantined"))
+    archived = read_archived_lines(spark, f"{folder}/archive")
+    refused = read_quarantine(spark, f"{folder}/quarantine")
+    outcome = F.when(F.col("reason").isNull(), "archived").otherwise("quarantined")
     return archived.unionByName(refused, allowMissingColumns=True).select(
-        "file_path", "line_no", "outcome", *HOURLY_PARTITIONS, "line"
+        "file_path", "line_no", outcome.alias("outcome"), *HOURLY_PARTITIONS, "line"
     )
 
 
@@ -141,7 +145,9 @@ def scan_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sink_avro(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The archived events that fit the schema, read back from Avro files."""
     folder = scratch_folder(spark, "avro")
-    archive.export_avro(load_table(spark, sf_dir, "raw_events"), f"{folder}/files", f"{folder}/rejected")
+    archive.export_avro(
+        load_table(spark, sf_dir, "raw_events"), f"{folder}/files", f"{folder}/rejected"
+    )
     return read_avro_events(spark, f"{folder}/files").select(
         *SCALAR_FIELDS, property_texts().alias("properties")
     )
@@ -161,7 +167,9 @@ def backfill_processed(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = scratch_folder(spark, "backfilled")
     events = load_table(spark, sf_dir, "raw_events")
     transform.backfill(events, output, run_time=RUN_TIME)
-    transform.backfill(events, output, date(2025, 3, 8), date(2025, 3, 10), RUN_TIME + timedelta(days=1))
+    transform.backfill(
+        events, output, date(2025, 3, 8), date(2025, 3, 10), RUN_TIME + timedelta(days=1)
+    )
     return read_processed(spark, output)
 
 

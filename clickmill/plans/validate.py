@@ -18,7 +18,8 @@ def split_landing(
     """
     spark = lines.sparkSession
     is_ok = F.col("verdict") == "ok"
-    text = F.when(is_ok, F.col("line")).otherwise(quarantine_record(F.col("verdict").alias("reason")))
+    record = quarantine_record(F.col("verdict").alias("reason"))
+    text = F.when(is_ok, F.col("line")).otherwise(record)
     judged = with_verdict(lines, rules).select(is_ok.alias("ok"), text.alias("value"))
     with publishing(spark, accepted=accepted, rejected=rejected) as draft:
         judged.write.partitionBy("ok").text(draft.path("judged"))
@@ -33,7 +34,8 @@ def split_landing(
 def quarantine_malformed(lines: DataFrame, quarantine: str) -> dict[str, int]:
     """Write the lines that are not JSON to `quarantine`, with their origin."""
     spark = lines.sparkSession
+    records = malformed_lines(lines).select(quarantine_record("reason"))
     with publishing(spark, quarantine=quarantine) as draft:
-        malformed_lines(lines).select(quarantine_record("reason")).write.text(draft.path("quarantine"))
+        records.write.text(draft.path("quarantine"))
         draft.counts["quarantined"] = spark.read.text(draft.path("quarantine")).count()
     return draft.counts

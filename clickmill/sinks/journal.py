@@ -39,7 +39,7 @@ class Entry:
 
     @cached_property
     def notes(self) -> dict:
-        return json.loads(self.storage.read_text(self.path("notes.json")))
+        return json.loads(self.storage.read_text(self.path("notes")))
 
     @property
     def counts(self) -> dict[str, int]:
@@ -123,7 +123,7 @@ class Journal:
             totals = self.totals
             totals.update(draft.counts)
             notes = json.dumps({**draft.notes, "totals": totals})
-            self._storage.write_text(draft.path("notes.json"), notes)
+            self._storage.write_text(draft.path("notes"), notes)
             self._storage.rename(folder, f"{self._folder}/{numbered}")
         self._publish(self._register(numbered))
 

@@ -14,19 +14,16 @@ from clickmill.schema import (
     LINE_ORIGIN,
     PROCESSED,
 )
+from clickmill.storage import Storage
 
 
 def read_hourly_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The lines under event_date=/hour= folders as they are stored: event_date, hour, line, file."""
-    return (
-        spark.read.schema(f"value string, {HOURLY}")
-        .text(root)
-        .select(
-            *HOURLY_PARTITIONS,
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file"),
-        )
-    )
+    """The stored lines under event_date=/hour= folders: event_date, hour, line and file."""
+    # Without any folder Spark would look for the partition columns inside the text files.
+    if not Storage(spark, root).names(root):
+        return spark.createDataFrame([], f"{HOURLY}, line string, file string")
+    text = spark.read.schema(f"value string, {HOURLY}").text(root)
+    return text.selectExpr(*HOURLY_PARTITIONS, "value AS line", "_metadata.file_path AS file")
 
 
 def read_archived_lines(spark: SparkSession, root: str, origin: str = LINE_ORIGIN) -> DataFrame:
@@ -43,8 +40,10 @@ def read_batch_files(spark: SparkSession, root: str) -> DataFrame:
 
     The path is <producer>/event_date=/hour=/<batch_no>.json, whichever file holds the batch.
     """
-    path = "format_string('%s/event_date=%s/hour=%s/%d.json', producer, string(event_date), hour, batch_no)"
-    return read_archived_lines(spark, root, BATCHED_LINE_ORIGIN).selectExpr(f"{path} AS file_path", "line")
+    parts = "producer", F.col("event_date").cast("string"), "hour", "batch_no"
+    path = F.format_string("%s/event_date=%s/hour=%s/%d.json", *parts)
+    archived = read_archived_lines(spark, root, BATCHED_LINE_ORIGIN)
+    return archived.select(path.alias("file_path"), "line")
 
 
 def read_archived_events(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +63,7 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_processed(spark: SparkSession, folder: str, extra: str = "") -> DataFrame:
-    """The processed table, preceded by the columns in `extra`. An empty event_type reads as null."""
+    """The processed table, after the columns in `extra`. An empty event_type reads as null."""
     schema = f"{extra}, {PROCESSED}" if extra else PROCESSED
     names = [field.split()[0] for field in schema.split(", ")]
     return spark.read.schema(schema).parquet(folder).select(*names)

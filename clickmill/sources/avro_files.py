@@ -37,7 +37,9 @@ def _listing(spark: SparkSession, root: str) -> DataFrame:
     return uris.select(relative_path(spark, root, "uri").alias("file_path"))
 
 
-def read_hourly_avro(spark: SparkSession, root: str, extra_longs: tuple[str, ...] = ()) -> DataFrame:
+def read_hourly_avro(
+    spark: SparkSession, root: str, extra_longs: tuple[str, ...] = ()
+) -> DataFrame:
     """An Avro archive under event_date=/hour= folders, with the further columns it was given."""
     schema = ", ".join([EVENT, *(f"{name} bigint" for name in extra_longs), HOURLY])
     return spark.read.format(AVRO_FORMAT).schema(schema).load(root)

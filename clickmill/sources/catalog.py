@@ -36,9 +36,13 @@ def register_archive(spark: SparkSession, database: str, table: str, root: str)
     spark.catalog.recoverPartitions(name)
 
 
-def register_parquet(spark: SparkSession, database: str, table: str, path: str, schema: str) -> None:
+def register_parquet(
+    spark: SparkSession, database: str, table: str, path: str, schema: str
+) -> None:
     name = table_name(database, table)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet LOCATION {_literal(path)}")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet LOCATION {_literal(path)}"
+    )
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:

@@ -13,7 +13,7 @@ class Replay:
     """Feeds `rows` to `stream` in about `steps` equal steps of rising `position`.
 
     Each turn of a loop over the replay lets one more step arrive. Rows of equal position
-    arrive together. The stream has the given `columns`, by default all.
+    arrive together, and no rows make one empty step. The stream has the given `columns`.
     """
 
     def __init__(
@@ -35,7 +35,10 @@ class Replay:
         numbered.write.partitionBy("step").parquet(self._waiting)
         self.stream = watch_parquet(spark, self._arrived, numbered.drop("step").schema)
 
-    def __iter__(self) -> Iterator[str]:
-        for name in self._storage.names(self._waiting):
+    def __iter__(self) -> Iterator[None]:
+        waiting = self._storage.names(self._waiting)
+        for name in waiting:
             self._storage.rename(f"{self._waiting}/{name}", f"{self._arrived}/{name}")
-            yield name
+            yield
+        if not waiting:
+            yield

@@ -17,6 +17,9 @@ from clickmill.sinks.journal import Draft, Journal
 
 log = logging.getLogger(__name__)
 
+# A query copies the session's settings when it starts, and must not get those of another job.
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """One or more queries over `stream`, whose progress lives in the folder `state`.
@@ -69,7 +72,7 @@ class StreamJob(ABC):
     def _running(self, **trigger) -> Iterator[list[StreamingQuery]]:
         queries = []
         try:
-            with settings(self.spark, self.conf):
+            with _starting, settings(self.spark, self.conf):
                 for name, writer in self.writers().items():
                     writer = writer.option("checkpointLocation", f"{self.state}/checkpoint/{name}")
                     queries.append(writer.trigger(**trigger).start())
@@ -92,12 +95,16 @@ class SteppedJob(StreamJob):
         super().__init__(stream, state)
         self._outputs = outputs
         self._lock = threading.RLock()
-        self.journal = self._open_journal()
+        self._journal: Journal | None = None
 
     @abstractmethod
     def step(self, rows: DataFrame, draft: Draft) -> None:
         """Write what follows from `rows` into `draft`. `journal.latest` is the step before."""
 
+    @property
+    def journal(self) -> Journal:
+        return self._journal or self._open_journal()
+
     @property
     def totals(self) -> Counter:
         """The running counts of all steps, across restarts."""
@@ -105,12 +112,13 @@ class SteppedJob(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         # Opening the journal completes a step that failed while it was being published.
-        self.journal = self._open_journal()
+        self._open_journal()
         writer = self.stream.writeStream.outputMode(self.output_mode)
         return {"steps": writer.foreachBatch(self._apply)}
 
     def _open_journal(self) -> Journal:
-        return Journal(self.spark, f"{self.state}/journal", self._outputs)
+        self._journal = Journal(self.spark, f"{self.state}/journal", self._outputs)
+        return self._journal
 
     def _apply(self, rows: DataFrame, step_no: int) -> None:
         with self._lock:

@@ -54,7 +54,9 @@ def hourly_counts(events: DataFrame, folder: str, state: str) -> LiveTable:
 def user_profiles(events: DataFrame, folder: str, state: str) -> LiveTable:
     """Each user's first and last activity, counts, spend, and the latest product bought."""
     is_purchase = F.col("event_type") == PURCHASE
-    bought = F.when(is_purchase & all_filled("product_id"), F.struct("event_timestamp", "product_id"))
+    bought = F.when(
+        is_purchase & all_filled("product_id"), F.struct("event_timestamp", "product_id")
+    )
     totals = (
         events.where(all_filled("user_id", "event_timestamp"))
         .groupBy("user_id")

@@ -3,6 +3,8 @@
 Every step of a replay is a run of its own, so each job restarts from its checkpoint in between.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,72 +35,72 @@ from clickmill.streaming.jobs import StreamJob
 from clickmill.streaming.transform import TopicTransform
 
 
-def _replay(rows: DataFrame, position: Column, label: str) -> tuple[Replay, str]:
-    folder = scratch_folder(rows.sparkSession, label)
-    return Replay(rows, position, f"{folder}/input"), folder
+class _Run:
+    """A replay, and fresh folders for the job that it feeds."""
 
+    def __init__(self, rows: DataFrame, position: Column, columns: Sequence[str] = ("*",)):
+        folder = scratch_folder(rows.sparkSession, "replay")
+        self._replay = Replay(rows, position, f"{folder}/input", columns=columns)
+        self.stream = self._replay.stream
+        self.output, self.aside, self.state = f"{folder}/out", f"{folder}/aside", f"{folder}/state"
 
-def _replay_events(spark: SparkSession, sf_dir: str, label: str) -> tuple[Replay, str]:
-    return _replay(load_table(spark, sf_dir, "raw_events"), F.unix_micros("archived_at"), label)
+    def play(self, job: StreamJob) -> None:
+        for _ in self._replay:
+            job.catch_up()
+        job.drain()
 
 
-def _replay_by_offset(deliveries: DataFrame, label: str) -> tuple[Replay, str]:
-    """Replay all partitions side by side, each from its own first offset to its last."""
-    offset = F.col("message_offset")
-    spans = deliveries.groupBy("partition_id").agg(F.min(offset).alias("_first"), F.max(offset).alias("_last"))
-    progress = (offset - F.col("_first")) / (F.col("_last") - F.col("_first") + 1)
-    folder = scratch_folder(deliveries.sparkSession, label)
-    with_spans = deliveries.join(broadcast_if_small(spans), "partition_id")
-    return Replay(with_spans, progress, f"{folder}/input", columns=deliveries.columns), folder
+def _by_time(spark: SparkSession, sf_dir: str, table: str, arrival: str) -> _Run:
+    return _Run(load_table(spark, sf_dir, table), F.unix_micros(arrival))
 
 
-def _play(replay: Replay, job: StreamJob) -> None:
-    for _ in replay:
-        job.catch_up()
-    job.drain()
+def _by_offset(spark: SparkSession, sf_dir: str, topic: str) -> _Run:
+    """Replay all partitions side by side, each from its own first offset to its last."""
+    deliveries = load_table(spark, sf_dir, topic)
+    spans = deliveries.groupBy("partition_id").agg(
+        F.min("message_offset").alias("low"), F.max("message_offset").alias("high")
+    )
+    progress = F.expr("(message_offset - low) / (high - low + 1)")
+    with_spans = deliveries.join(broadcast_if_small(spans), "partition_id")
+    return _Run(with_spans, progress, deliveries.columns)
 
 
 def archive_landing_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landed events as the streaming archiver batched and filed them."""
-    lines = load_table(spark, sf_dir, "landing_lines")
-    replay, folder = _replay(lines, F.unix_micros("arrived_at"), "archiver")
-    archive = f"{folder}/archive"
-    _play(replay, batchers.LandingArchiver(replay.stream, archive, f"{folder}/quarantine", f"{folder}/state"))
-    return read_archived_lines(spark, archive, BATCHED_LINE_ORIGIN)
+    run = _by_time(spark, sf_dir, "landing_lines", "arrived_at")
+    run.play(batchers.LandingArchiver(run.stream, run.output, run.aside, run.state))
+    return read_archived_lines(spark, run.output, BATCHED_LINE_ORIGIN)
 
 
 def archive_topic_to_avro(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Avro topic's events as the streaming archiver batched and filed them."""
-    replay, folder = _replay_by_offset(load_table(spark, sf_dir, "avro_messages"), "avro-archiver")
-    archive = f"{folder}/archive"
-    _play(replay, batchers.AvroArchiver(replay.stream, archive, f"{folder}/quarantine", f"{folder}/state"))
-    return read_hourly_avro(spark, archive, BATCHED_MESSAGE_ORIGIN).select(
+    run = _by_offset(spark, sf_dir, "avro_messages")
+    run.play(batchers.AvroArchiver(run.stream, run.output, run.aside, run.state))
+    return read_hourly_avro(spark, run.output, BATCHED_MESSAGE_ORIGIN).select(
         *BATCHED_MESSAGE_ORIGIN, *HOURLY_PARTITIONS, *SCALAR_FIELDS, *property_summary()
     )
 
 
 def stream_batcher(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each message of the JSON topic with the batch that it ended up in."""
-    replay, folder = _replay_by_offset(load_table(spark, sf_dir, "json_messages"), "batcher")
-    _play(replay, batchers.TopicBatcher(replay.stream, f"{folder}/batches", f"{folder}/state"))
+    run = _by_offset(spark, sf_dir, "json_messages")
+    run.play(batchers.TopicBatcher(run.stream, run.output, run.state))
     schema = f"{MESSAGE_ORIGIN}, batch_no bigint, batch_size int, reason string"
-    return spark.read.schema(schema).parquet(f"{folder}/batches")
+    return spark.read.schema(schema).parquet(run.output)
 
 
 def topic_to_processed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The processed table after the JSON topic was consumed."""
-    replay, folder = _replay_by_offset(load_table(spark, sf_dir, "json_messages"), "topic-transform")
-    output = f"{folder}/processed"
-    _play(replay, TopicTransform(replay.stream, output, f"{folder}/quarantine", f"{folder}/state", RUN_TIME))
-    return read_processed(spark, output, MESSAGE_ORIGIN)
+    run = _by_offset(spark, sf_dir, "json_messages")
+    run.play(TopicTransform(run.stream, run.output, run.aside, run.state, RUN_TIME))
+    return read_processed(spark, run.output, MESSAGE_ORIGIN)
 
 
 def stream_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The messages of the JSON topic that are neither redeliveries nor retries."""
-    deliveries = load_table(spark, sf_dir, "json_messages")
-    replay, folder = _replay(deliveries, F.unix_micros("appended_at"), "dedupe")
-    _play(replay, RetryFilter(replay.stream, f"{folder}/kept", f"{folder}/state"))
-    kept = spark.read.schema(MESSAGE).parquet(f"{folder}/kept")
+    run = _by_time(spark, sf_dir, "json_messages", "appended_at")
+    run.play(RetryFilter(run.stream, run.output, run.state))
+    kept = spark.read.schema(MESSAGE).parquet(run.output)
     return kept.select(*MESSAGE_KEY, "appended_at", F.length("payload").alias("payload_bytes"))
 
 
@@ -128,15 +130,14 @@ def stream_rate_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The hourly partitions that the stream of events filled, and how many rows came late to each."""
-    replay, folder = _replay_events(spark, sf_dir, "hourly-appender")
-    output = f"{folder}/events"
-    _play(replay, ingest.HourlyAppender(replay.stream, output, f"{folder}/set_aside", f"{folder}/state"))
+    """The hourly partitions that the stream of events filled, and how many rows came late."""
+    run = _by_time(spark, sf_dir, "raw_events", "archived_at")
+    run.play(ingest.HourlyAppender(run.stream, run.output, run.aside, run.state))
     hour_end_ms = (floor_div("event_timestamp", HOUR_MS) + 1) * HOUR_MS
     is_late = F.col("archived_at") > F.timestamp_millis(hour_end_ms + millis(MAX_WAIT))
     return (
         spark.read.schema(f"{ARCHIVED_EVENT}, {HOURLY}")
-        .parquet(output)
+        .parquet(run.output)
         .groupBy(*HOURLY_PARTITIONS)
         .agg(
             F.count("*").alias("n_events"),
@@ -148,24 +149,24 @@ def stream_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live table of events and revenue per hour and type, once all events have arrived."""
-    replay, folder = _replay_events(spark, sf_dir, "hourly-counts")
-    job = live_tables.hourly_counts(replay.stream, f"{folder}/table", f"{folder}/state")
-    _play(replay, job)
+    run = _by_time(spark, sf_dir, "raw_events", "archived_at")
+    job = live_tables.hourly_counts(run.stream, run.output, run.state)
+    run.play(job)
     return job.read()
 
 
 def stream_user_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live table of user profiles, once all events have arrived."""
-    replay, folder = _replay_events(spark, sf_dir, "user-profiles")
-    job = live_tables.user_profiles(replay.stream, f"{folder}/table", f"{folder}/state")
-    _play(replay, job)
+    run = _by_time(spark, sf_dir, "raw_events", "archived_at")
+    job = live_tables.user_profiles(run.stream, run.output, run.state)
+    run.play(job)
     return job.read()
 
 
 def _play_windows(spark: SparkSession, sf_dir: str, kind: type[windows.WindowedJob]) -> DataFrame:
-    replay, folder = _replay_events(spark, sf_dir, kind.__name__)
-    job = kind(replay.stream, f"{folder}/windows", f"{folder}/set_aside", f"{folder}/state")
-    _play(replay, job)
+    run = _by_time(spark, sf_dir, "raw_events", "archived_at")
+    job = kind(run.stream, run.output, run.aside, run.state)
+    run.play(job)
     return job.read()
 
 

@@ -17,7 +17,8 @@ FROM (
     FROM (SELECT DISTINCT partition_id, message_offset FROM json_messages))"""
 
 MESSAGES_WITHOUT_RETRIES = """
-SELECT partition_id, message_offset, appended_at, CAST(octet_length(payload) AS INT) AS payload_bytes
+SELECT partition_id, message_offset, appended_at,
+    CAST(octet_length(payload) AS INT) AS payload_bytes
 FROM (SELECT DISTINCT * FROM json_messages WHERE octet_length(payload) > 0)
 QUALIFY coalesce(epoch_us(appended_at) - lag(epoch_us(appended_at)) OVER (
     PARTITION BY payload ORDER BY appended_at, partition_id, message_offset) > 3600000000, true)"""

@@ -27,9 +27,12 @@ class WindowedJob(StreamJob):
     that much: no admitted event is late, and every finished window leaves the state.
 
     Only a newer event moves a watermark, so `drain` adds one from the far future, on a stream
-    of the job's own. That closes all windows for good.
+    of the job's own. That closes all windows for good, so call it only when caught up.
     """
 
+    # Windows are written in the step after the one that moved the watermark, with or without input.
+    conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+
     def __init__(
         self,
         events: DataFrame,
@@ -79,7 +82,6 @@ class WindowedJob(StreamJob):
         }
 
     def drain(self) -> None:
-        """Close all windows. Catch up first if the stream limits the size of its steps."""
         marker = f"{self._end_folder}/end.json"
         if not self._storage.exists(marker):
             self._storage.write_text(f"{self._end_folder}/.end", f'{{"ms": {_END_OF_INPUT_MS}}}')
@@ -119,7 +121,9 @@ class SlidingRevenue(WindowedJob):
             events.withColumn("price", valid_price())
             .groupBy(window)
             .agg(F.count("*").alias("n_purchases"), money_total("price").alias("revenue"))
-            .select(F.unix_millis("window.start").alias("window_start_ms"), "n_purchases", "revenue")
+            .select(
+                F.unix_millis("window.start").alias("window_start_ms"), "n_purchases", "revenue"
+            )
         )
 
 
@@ -129,7 +133,10 @@ class Visits(WindowedJob):
     gap = timedelta(minutes=30)
 
     # Tasks merge their own part of a visit before the shuffle, so a hot user sends few rows.
-    conf = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    conf = {
+        **WindowedJob.conf,
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
 
     def is_relevant(self) -> Column:
         return all_filled("user_id")

@@ -29,7 +29,7 @@ def odd_events(count):
     times = [START_MS + m * MINUTE_MS + slip for m in minutes for slip in (0, 0, 1)] + [0, None]
     values = {
         "price": ["10", "12.50", "999.99", "9.99", "2.5e2", "NaN", None],
-        "page_url": ["/", "/a", "/é", "/🎈", "/￿", "", None],
+        "page_url": ["/", "/a", "/é", "/🎈", "/\uffff", "", None],
         "referrer": ["x", "y", "", None],
         "device_type": ["mobile", "", None],
     }
@@ -38,10 +38,14 @@ def odd_events(count):
         row = event(
             user_id=rng.choice(["guest"] * 6 + ["", None, *(f"u{n}" for n in range(12))]),
             event_timestamp=rng.choice(times),
-            event_type=rng.choice(["page_view", "add_to_cart", "purchase"] * 4 + ["", None, "Purchase"]),
+            event_type=rng.choice(
+                ["page_view", "add_to_cart", "purchase"] * 4 + ["", None, "Purchase"]
+            ),
             product_id=rng.choice(["", None, *(f"p{n}" for n in range(5))]),
             session_id=rng.choice(["hot"] * 40 + ["", None, *(f"s{n}" for n in range(90))]),
-            event_properties=rng.choice([{key: rng.choice(values[key]) for key in keys}] * 9 + [None]),
+            event_properties=rng.choice(
+                [{key: rng.choice(values[key]) for key in keys}] * 9 + [None]
+            ),
             archived_at=at(rng.choice([0, 300, 86_400])),
         )
         yield from [row] * rng.choice([1, 1, 1, 3])
@@ -76,7 +80,9 @@ REPORTS = [
 ]
 
 
-@pytest.mark.parametrize("report, statement", REPORTS, ids=[report.__name__ for report, _ in REPORTS])
+@pytest.mark.parametrize(
+    "report, statement", REPORTS, ids=[report.__name__ for report, _ in REPORTS]
+)
 def test_reports_hold_on_odd_rows(spark, odd_tables, report, statement):
     result = report(spark.read.parquet(f"{odd_tables}/raw_events.parquet")).toArrow()
     assert result.num_rows
@@ -85,7 +91,9 @@ def test_reports_hold_on_odd_rows(spark, odd_tables, report, statement):
 
 def test_copies_are_equal_whatever_the_order_of_their_properties(spark):
     maps = [{"a": "1", "b": None}, {"b": None, "a": "1"}, {"a": "1"}, {}, None]
-    distinct = consolidate.drop_redelivered(events(spark, [event(event_properties=m) for m in maps]))
+    distinct = consolidate.drop_redelivered(
+        events(spark, [event(event_properties=m) for m in maps])
+    )
     assert bag(distinct, "event_properties", "n_copies") == {
         ((("a", "1"), ("b", None)), 2): 1, ((("a", "1"),), 1): 1, ((), 2): 1
     }
@@ -100,9 +108,13 @@ def test_the_top_products_are_cut_before_the_shuffle(spark, odd_tables):
 def test_pairs_are_counted_exactly_in_large_baskets(spark, min_baskets):
     rng = random.Random(min_baskets)
     baskets = [rng.sample(range(300), size) for size in (290, 280, 9, 5, 5, 1)]
-    rows = [event(session_id=str(n), product_id=f"{p:03}") for n, own in enumerate(baskets) for p in own]
+    rows = [
+        event(session_id=str(n), product_id=f"{p:03}") for n, own in enumerate(baskets) for p in own
+    ]
     pairs = Counter((f"{a:03}", f"{b:03}") for own in baskets for a in own for b in own if a < b)
-    found = tuples(carts.bought_together(events(spark, rows), min_baskets), "product_a", "product_b", "n_both")
+    found = tuples(
+        carts.bought_together(events(spark, rows), min_baskets), "product_a", "product_b", "n_both"
+    )
     assert sorted(found) == sorted((*pair, n) for pair, n in pairs.items() if n >= min_baskets)
 
 
@@ -116,7 +128,9 @@ def test_one_giant_basket_is_not_paired_with_itself(spark):
 
 def test_page_rank_equals_the_solution_of_its_linear_system(spark):
     rng = random.Random(2)
-    walks = [rng.choices(range(12), weights=range(12, 0, -1), k=rng.randrange(1, 7)) for _ in range(60)]
+    walks = [
+        rng.choices(range(12), weights=range(12, 0, -1), k=rng.randrange(1, 7)) for _ in range(60)
+    ]
     walks += [[12], [3, 13]]
     rows = [
         event(event_type="page_view", session_id=str(n), event_timestamp=step * 50 * MINUTE_MS,
@@ -133,8 +147,12 @@ def test_page_rank_equals_the_solution_of_its_linear_system(spark):
     moves[moves.sum(axis=1) == 0] = 1
     follow = 0.85 * (moves / moves.sum(axis=1, keepdims=True)).T
     limits = np.linalg.solve(np.eye(len(order)) - follow, np.full(len(order), 0.15 / len(order)))
-    found = {int(url): rest for url, *rest in tuples(pages.page_rank(events(spark, rows + rows[:9])))}
-    assert found == {page: [n_views[page], pytest.approx(s, rel=5e-4)] for page, s in zip(order, limits)}
+    found = {
+        int(url): rest for url, *rest in tuples(pages.page_rank(events(spark, rows + rows[:9])))
+    }
+    assert found == {
+        page: [n_views[page], pytest.approx(s, rel=5e-4)] for page, s in zip(order, limits)
+    }
     assert sum(score for _, score in found.values()) == pytest.approx(1)
 
 
@@ -149,24 +167,31 @@ def test_stored_user_summaries_merge_and_ignore_repeats(spark, tmp_path):
         found = sketches.distinct_users_from_summaries(spark, str(tmp_path)).orderBy("event_date")
         estimates.append(tuples(found, "daily_users", "users_to_date"))
     assert estimates[0] == estimates[1]
-    assert np.array(estimates[0]) == pytest.approx(np.array([[50_001] * 2, [50_000, 75_001]]), rel=0.03)
+    assert np.array(estimates[0]) == pytest.approx(
+        np.array([[50_001] * 2, [50_000, 75_001]]), rel=0.03
+    )
 
 
 def test_price_quantiles_are_prices_of_nearly_the_right_rank(spark):
     rng = random.Random(3)
     cents = sorted(rng.randrange(1000, 100_001) for _ in range(5000))
-    rows = [event(event_properties={"price": f"{c / 100:.2f}"}) for c in rng.sample(cents, len(cents))]
+    rows = [
+        event(event_properties={"price": f"{c / 100:.2f}"}) for c in rng.sample(cents, len(cents))
+    ]
     rows += [event(event_properties={"price": "5"}), event(event_timestamp=None)]
-    ((n_prices, *quantiles),) = tuples(sketches.price_quantiles(events(spark, rows)), "n_prices", "p50", "p90", "p99")
+    ((n_prices, *quantiles),) = tuples(
+        sketches.price_quantiles(events(spark, rows)), "n_prices", "p50", "p90", "p99"
+    )
     assert n_prices == 5000
     for share, price in zip((0.5, 0.9, 0.99), quantiles):
         assert abs(cents.index(price * 100) + 1 - share * 5000) <= 10
 
 
 def test_hot_keys_are_found_among_more_values_than_the_sketch_tracks(spark):
-    user = "CASE WHEN id % 3 = 0 THEN '' WHEN id % 300 < 5 THEN 'warm' WHEN id % 300 = 5 THEN 'tepid'"
+    user = """CASE WHEN id % 3 = 0 THEN '' WHEN id % 300 < 5 THEN 'warm'
+        WHEN id % 300 = 5 THEN 'tepid' ELSE string(id) END"""
     rows = spark.range(300_000).selectExpr(
-        f"{user} ELSE string(id) END AS user_id",
+        f"{user} AS user_id",
         "if(id < 10, 'only', NULL) AS product_id",
         "map('page_url', string(id)) AS event_properties",
     )
@@ -174,6 +199,8 @@ def test_hot_keys_are_found_among_more_values_than_the_sketch_tracks(spark):
     for field, value, estimate, total in tuples(sketches.hot_keys(rows)):
         found[field, total][value] = estimate
     assert found == {
-        ("user_id", 300_000): {"": pytest.approx(100_000, abs=300), "warm": pytest.approx(3000, abs=300)},
+        ("user_id", 300_000): {
+            "": pytest.approx(100_000, abs=300), "warm": pytest.approx(3000, abs=300)
+        },
         ("product_id", 10): {"only": 10},
     }

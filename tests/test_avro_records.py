@@ -57,7 +57,7 @@ def test_encoding_equals_plain_encoding_whatever_the_order_of_keys(spark):
     ]
     rows += [
         event(product_id=None, event_properties=None),
-        event(event_properties={"🎈": "ü", "￿": "", "b": "1", "B": "2", "": "3"}),
+        event(event_properties={"🎈": "ü", "\uffff": "", "b": "1", "B": "2", "": "3"}),
         event(event_properties={f"key{n}": "v" for n in range(200, 0, -1)}),
     ]
     messages = encode_avro(frame(spark, EVENT, rows), "clicks")

@@ -41,7 +41,9 @@ DAY = 86_400
 
 
 def read_all(folder):
-    return [text for name in visible_files(folder) for text in (folder / name).read_text().splitlines()]
+    return [
+        text for name in visible_files(folder) for text in (folder / name).read_text().splitlines()
+    ]
 
 
 def failing(rows, column):
@@ -57,21 +59,39 @@ def test_producing_adds_files_and_sets_incomplete_actions_aside(spark, tmp_path)
     landing, aside = tmp_path / "shop", str(tmp_path / "aside")
     for _ in range(2):
         before = visible_files(landing)
-        counts = produce.produce_landing_files(frame(spark, ACTION, rows), str(landing), aside, "U", "P")
-        assert counts == {"produced": 2, "set_aside": 1} and set(before) < set(visible_files(landing))
+        counts = produce.produce_landing_files(
+            frame(spark, ACTION, rows), str(landing), aside, "U", "P"
+        )
+        assert counts == {"produced": 2, "set_aside": 1} and set(before) < set(
+            visible_files(landing)
+        )
     assert all(name.endswith(".json") and "/" not in name for name in visible_files(landing))
     common = {"user_id": "U7", "session_id": "s"}
     assert [json.loads(text) for text in read_all(landing)] == 2 * [
-        event(**common, event_timestamp=START_MS + 1, product_id="P3", event_properties={"price": "20.0"}),
-        {**common, "event_timestamp": START_MS + 1000, "event_type": "page_view", "event_properties": {}},
+        event(
+            **common,
+            event_timestamp=START_MS + 1,
+            product_id="P3",
+            event_properties={"price": "20.0"},
+        ),
+        {
+            **common,
+            "event_timestamp": START_MS + 1000,
+            "event_type": "page_view",
+            "event_properties": {},
+        },
     ]
 
 
 def test_json_messages_leave_out_null_fields_but_not_null_properties(spark, tmp_path):
-    rows = [event(user_id=None, event_properties=None), event(event_properties={"a": None, "ü": " "})]
+    rows = [
+        event(user_id=None, event_properties=None), event(event_properties={"a": None, "ü": " "})
+    ]
     assert produce.publish_json(events(spark, rows), "clicks", str(tmp_path)) == {"sent": 2}
     sent = [json.loads(value) for _, value in tuples(read_outbox(spark, str(tmp_path)))]
-    without_user = {key: value for key, value in event(event_properties={}).items() if key != "user_id"}
+    without_user = {
+        key: value for key, value in event(event_properties={}).items() if key != "user_id"
+    }
     assert sorted(sent, key=len) == [without_user, rows[1]]
 
 
@@ -82,13 +102,19 @@ def test_a_failed_send_fails_the_job_and_delivers_nothing(spark, tmp_path):
 
 
 def test_avro_files_declare_the_schema_and_misfits_are_kept_with_a_reason(spark, tmp_path):
-    rows = [event(event_properties=None), event(session_id=None), event(event_properties={"a": None})]
-    counts = archive.export_avro(events(spark, rows), str(tmp_path / "files"), str(tmp_path / "bad"))
+    rows = [
+        event(event_properties=None), event(session_id=None), event(event_properties={"a": None})
+    ]
+    counts = archive.export_avro(
+        events(spark, rows), str(tmp_path / "files"), str(tmp_path / "bad")
+    )
     assert counts == {"written": 1, "rejected": 2}
     assert bag(spark.read.parquet(str(tmp_path / "bad")), "reason") == {
         ("missing_session_id",): 1, ("null_property",): 1
     }
-    contents = [(tmp_path / "files" / name).read_bytes() for name in visible_files(tmp_path / "files")]
+    contents = [
+        (tmp_path / "files" / name).read_bytes() for name in visible_files(tmp_path / "files")
+    ]
     header = plain.AvroInput(contents[0][4:]).value({"type": "map", "values": "bytes"})
     assert json.loads(header["avro.schema"])["fields"] == list(AVRO_FIELDS)
     assert sum(map(plain.read_avro_file, contents), []) == [event(event_properties={})]
@@ -106,7 +132,9 @@ def test_validation_splits_lines_and_counts_verdicts(spark, tmp_path):
 
 
 def test_the_bulk_archive_is_lossless_and_honours_the_file_limit(spark, tmp_path):
-    texts = [f' {line(extra={"ü": 1.0})} '] * 5 + ['{"event_timestamp":0}', "", line(event_timestamp=-1)]
+    texts = [f' {line(extra={"ü": 1.0})} '] * 5 + [
+        '{"event_timestamp":0}', "", line(event_timestamp=-1)
+    ]
     folder, quarantine = tmp_path / "archive", str(tmp_path / "quarantine")
     counts = archive.archive_by_event_hour(landed(spark, texts), str(folder), quarantine, 2)
     assert counts == {"archived": 6, "quarantined": 2}
@@ -114,12 +142,16 @@ def test_the_bulk_archive_is_lossless_and_honours_the_file_limit(spark, tmp_path
         "event_date=2025-03-08/hour=23": 3, "event_date=1970-01-01/hour=00": 1
     }
     stored = read_archived_lines(spark, str(folder)), read_quarantine(spark, quarantine)
-    assert sorted(row for part in stored for row in tuples(part, "line_no", "line")) == list(enumerate(texts, 1))
+    assert sorted(row for part in stored for row in tuples(part, "line_no", "line")) == list(
+        enumerate(texts, 1)
+    )
 
 
 def test_batches_of_a_burst_get_files_of_their_own(spark, tmp_path):
     lines = landed(spark, [line()] * 5 + ["x"]).withColumn("arrived_at", F.lit(at(0)))
-    counts = archive.archive_one_file_per_batch(lines, str(tmp_path / "a"), str(tmp_path / "q"), size=2)
+    counts = archive.archive_one_file_per_batch(
+        lines, str(tmp_path / "a"), str(tmp_path / "q"), size=2
+    )
     assert counts == {"files": 3, "archived": 5, "quarantined": 1}
     stem = f"shop/event_date=2025-03-08/hour=23/events_20250308_230000_{START_MS // 1000}"
     assert visible_files(tmp_path / "a") == [f"{stem}_{n}.json" for n in range(3)]
@@ -182,8 +214,12 @@ def test_merging_is_idempotent_and_a_failed_merge_changes_nothing(spark, tmp_pat
 
     nameless = {"user_id": None, "event_timestamp": None}
     first = events(spark, [copy(0, "1"), copy(0, "2"), copy(5, "9", **nameless)])
-    second = events(spark, [copy(9, None), copy(1, "3", **nameless), copy(9, "4", event_timestamp=0)])
-    folder, columns = str(tmp_path), ("event_timestamp", "price", "n_copies", "first_load", "last_load")
+    second = events(
+        spark, [copy(9, None), copy(1, "3", **nameless), copy(9, "4", event_timestamp=0)]
+    )
+    folder, columns = str(tmp_path), (
+        "event_timestamp", "price", "n_copies", "first_load", "last_load"
+    )
     assert merge.merge_load(first, 1, folder)
     with pytest.raises(Exception, match="disk full"):
         merge.merge_load(failing(second, "session_id"), 2, folder)
@@ -198,7 +234,9 @@ def test_merging_is_idempotent_and_a_failed_merge_changes_nothing(spark, tmp_pat
 
 def test_a_rerun_of_all_stages_takes_up_only_what_is_left(spark, tmp_path, monkeypatch):
     repeated_key = line().replace('{"price"', '{"price": "99", "price"')
-    landing = write_files(tmp_path / "landing", {"shop/a.json.tmp": f"{repeated_key}\n{line(user_id=7)}\n"})
+    landing = write_files(
+        tmp_path / "landing", {"shop/a.json.tmp": f"{repeated_key}\n{line(user_id=7)}\n"}
+    )
     lake, database = end_to_end.Lake(str(tmp_path / "lake")), catalog.scratch_database(spark)
 
     def stop(*_):

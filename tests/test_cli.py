@@ -30,12 +30,16 @@ def test_from_actions_to_reports(spark, tmp_path, clickmill):
     clickmill("watch ~/landing ~/archive ~/quarantine ~/state --once --batch-size 3")
     clickmill("compare ~/landing ~/archive --streamed --kind verify-archive --output ~/verified")
     verified = spark.read.parquet(str(tmp_path / "verified"))
-    assert tuples(verified, "producer", "archive_files", "archived_lines", "passed") == [("shop", 3, 7, True)]
+    assert tuples(verified, "producer", "archive_files", "archived_lines", "passed") == [
+        ("shop", 3, 7, True)
+    ]
 
     database = scratch_database(spark)
     command = f"transform nightly {database} raw ~/processed --archive ~/archive --state ~/progress"
     assert [json.loads(clickmill(command)) for _ in range(2)] == [{"processed": 7}] * 2
-    assert bag(spark.read.parquet(str(tmp_path / "processed")), "user_id") == {("USER0",): 4, ("USER1",): 3}
+    assert bag(spark.read.parquet(str(tmp_path / "processed")), "user_id") == {
+        ("USER0",): 4, ("USER1",): 3
+    }
     assert "161.00" in clickmill("report ~/archive --kind daily-revenue")
 
 

@@ -97,7 +97,7 @@ def test_prices_are_printed_plainly_and_rounded_half_to_even(spark):
 def awkward_objects(count):
     """JSON objects made up for the test, spelled in many ways."""
     rng = random.Random(5)
-    atoms = [None, True, 1, 1.0, -2.5e-7, 10**30, "", 'a "b" {c} \\', "größe 🎈  ", " , "]
+    atoms = [None, True, 1, 1.0, -2.5e-7, 10**30, "", 'a "b" {c} \\', "größe 🎈 \u2028", " , "]
 
     def value(depth):
         if depth > 2 or rng.random() < 0.6:
@@ -114,7 +114,9 @@ def awkward_objects(count):
 
 def test_ascii_json_keeps_values_and_their_types(spark):
     texts = [*awkward_objects(200), json.dumps({"url": "ü \\" * 50_000}, ensure_ascii=False)]
-    for text, ascii_text in zip(texts, evaluate(spark, "string", texts, json_values.compact_ascii("x"))):
+    for text, ascii_text in zip(
+        texts, evaluate(spark, "string", texts, json_values.compact_ascii("x"))
+    ):
         assert ascii_text.isascii() and ascii_text == ascii_text.strip()
         assert repr(json.loads(ascii_text)) == repr(json.loads(text))
 

@@ -28,20 +28,25 @@ def test_purchase_scores_rank_and_calibrate_on_later_sessions(spark, tables):
 
 
 def test_a_saved_model_scores_from_the_first_event_alone(spark, tmp_path):
-    training = [event(session_id=str(n), event_timestamp=n, event_type="page_view") for n in range(9)]
+    training = [
+        event(session_id=str(n), event_timestamp=n, event_type="page_view") for n in range(9)
+    ]
     purchase.PurchaseModel.fit(events(spark, training), before=START).save(str(tmp_path / "model"))
     first = {"user_id": None, "event_type": None, "event_properties": None}
     later = [event(session_id="a", **first), event(session_id="b", **first)]
     later.append(event(session_id="b", event_timestamp=START_MS + 1))
     model = purchase.PurchaseModel.load(spark, str(tmp_path / "model"))
-    scored = sorted(tuples(model.score(purchase.session_starts(events(spark, later))), "purchased", "score"))
+    scored = sorted(
+        tuples(model.score(purchase.session_starts(events(spark, later))), "purchased", "score")
+    )
     assert [purchased for purchased, _ in scored] == [False, True]
     assert 0 < scored[0][1] == scored[1][1] < 1
 
 
 def test_recommendations_beat_popularity_on_later_interactions(spark, tables):
     statement = f"""
-        SELECT DISTINCT user_id, product_id, event_timestamp < {millis(HOLDOUT_START)} FROM raw_events
+        SELECT DISTINCT user_id, product_id, event_timestamp < {millis(HOLDOUT_START)}
+        FROM raw_events
         WHERE event_type IN ('add_to_cart', 'purchase') AND user_id IS NOT NULL
             AND product_id IS NOT NULL AND event_timestamp IS NOT NULL"""
     known, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
@@ -64,13 +69,19 @@ def test_recommendations_beat_popularity_on_later_interactions(spark, tables):
 
 def test_a_user_gets_all_new_products_when_there_are_few(spark):
     baskets = {"all": "abc", "some": "a", "": "ab"}
-    rows = [event(user_id=user, product_id=p) for user, products in baskets.items() for p in products]
+    rows = [
+        event(user_id=user, product_id=p) for user, products in baskets.items() for p in products
+    ]
     model = recommend.Recommender(recommend.interactions(events(spark, rows)))
     offered = model.recommend()
     assert sorted(tuples(offered, "user_id", "place", "product_id")) == [
         ("", 1, "c"), ("some", 1, "b"), ("some", 2, "c")
     ]
-    later = frame(spark, "user_id string, product_id string", [("some", "c"), ("", "z"), ("all", "a"), ("new", "a")])
+    later = frame(
+        spark,
+        "user_id string, product_id string",
+        [("some", "c"), ("", "z"), ("all", "a"), ("new", "a")],
+    )
     assert model.hit_report(offered, later) == {"test_users": 2, "hits": 1, "baseline_hits": 1}
 
 
@@ -85,8 +96,12 @@ def test_segments_are_tight_and_every_user_is_nearest_to_their_own(spark, tables
 
 def test_four_distinct_users_fill_four_segments(spark):
     views = {"a": 1, "b": 2, "c": 3, "d": 400, **{f"same{n}": 1 for n in range(500)}}
-    rows = [event(user_id=user, event_type="page_view") for user, n in views.items() for _ in range(n)]
-    sizes = tuples(segments.describe_segments(segments.segment_users(events(spark, rows))), "n_users")
+    rows = [
+        event(user_id=user, event_type="page_view") for user, n in views.items() for _ in range(n)
+    ]
+    sizes = tuples(
+        segments.describe_segments(segments.segment_users(events(spark, rows))), "n_users"
+    )
     assert sorted(sizes) == [(1,), (1,), (1,), (501,)]
 
 
@@ -112,7 +127,9 @@ def test_the_forecast_learns_only_from_its_training_weeks(spark):
 
 def test_fast_sessions_are_flagged_but_not_long_ones_or_retry_storms(spark):
     def session(name, count, pause_ms):
-        return [event(session_id=name, event_timestamp=START_MS + n * pause_ms) for n in range(count)]
+        return [
+            event(session_id=name, event_timestamp=START_MS + n * pause_ms) for n in range(count)
+        ]
 
     rows = [row for n in range(40) for row in session(f"person{n}", 12, 20_000 + 1000 * n)]
     rows += session("crawler", 900, 1000) + session("patient", 400, 45_000)

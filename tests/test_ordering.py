@@ -24,7 +24,9 @@ def skewed_keys(rng, count):
 
 
 def test_a_hot_key_is_spread_over_the_slices(spark):
-    rows = frame(spark, "key string, n int", list(zip(skewed_keys(random.Random(0), 700), range(700))))
+    rows = frame(
+        spark, "key string, n int", list(zip(skewed_keys(random.Random(0), 700), range(700)))
+    )
     sizes = bag(lay_out(rows, ["key", "n"]), SLICE)
     assert len(sizes) == 7 and max(sizes.values()) < 200
 
@@ -37,7 +39,9 @@ def test_rows_are_numbered_across_slices(spark, keys):
     for key, value in sorted(rows, key=lambda row: row[1]):
         groups[key if keys else None].append((key, value))
     expected = [(*row, n, len(group)) for group in groups.values() for n, row in enumerate(group)]
-    numbered = number_rows(frame(spark, "key string, value int", rows), keys, ["value"], "n", "total")
+    numbered = number_rows(
+        frame(spark, "key string, value int", rows), keys, ["value"], "n", "total"
+    )
     assert bag(numbered, "key", "value", "n", "total") == Counter(expected)
 
 
@@ -94,7 +98,9 @@ def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark):
     edges = [*zip(chain, chain[1:]), *((299, leaf) for leaf in range(200, 299))]
     edges += [(1, 2), (2, 3), (3, 1), (2, 1), (9, 9)]
     expected = {n: 100 for n in range(101, 160)} | {n: 200 for n in range(201, 300)} | {2: 1, 3: 1}
-    assert bag(connected_components(frame(spark, "a int, b int", edges))) == Counter(expected.items())
+    assert bag(
+        connected_components(frame(spark, "a int, b int", edges))
+    ) == Counter(expected.items())
 
 
 def test_the_first_messages_are_found_among_many_redeliveries(spark):

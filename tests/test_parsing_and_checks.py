@@ -16,19 +16,25 @@ from tests.support import ABSENT, bag, deliveries, frame, landed, line, plan_of,
 
 
 def by_line(table, *columns):
-    return [row[1] if len(row) == 2 else row[1:] for row in sorted(tuples(table, "line_no", *columns))]
+    return [
+        row[1] if len(row) == 2 else row[1:] for row in sorted(tuples(table, "line_no", *columns))
+    ]
 
 
 def test_exactly_the_strict_json_values_are_parsed(spark):
     rng = random.Random(1)
     texts = ["", " ", "1", "1,2", "1 2", "[1],[2]", "{}]", "{}}", "NaN", "01", "+1", "1.", "'a'"]
-    texts += ['"\\x"', '"a\tb"', "{} x", "{}{}", "[1,]", '{"a":1,}', "﻿{}", " {}\t", "/**/1"]
+    texts += ['"\\x"', '"a\tb"', "{} x", "{}{}", "[1,]", '{"a":1,}', "\ufeff{}", " {}\t", "/**/1"]
     for _ in range(2000):
         text = rng.choice([line(), '[1, {"a": [true, null, -1.5e3]}]'])
         cut = rng.randrange(len(text) + 1)
-        texts.append(text[:cut] + rng.choice(["", *'{}[],:"\\ 0e.-']) + text[cut + rng.randrange(3) :])
+        texts.append(
+            text[:cut] + rng.choice(["", *'{}[],:"\\ 0e.-']) + text[cut + rng.randrange(3) :]
+        )
     parsed = parsing.with_json(landed(spark, texts)).withColumn("ok", F.col("json").isNotNull())
-    assert by_line(parsed, "ok") == [plain.strict_json(text) is not plain.NOT_JSON for text in texts]
+    assert by_line(parsed, "ok") == [
+        plain.strict_json(text) is not plain.NOT_JSON for text in texts
+    ]
 
 
 def test_a_line_is_parsed_once_however_many_filters_need_it(spark, data_dir):
@@ -86,7 +92,9 @@ def test_each_line_gets_the_first_verdict_that_applies(spark):
 def test_rules_are_settings(spark):
     rules = checks.EventRules(allowed_types=["purchase", "refund"], price_range=(0.5, 12))
     lines = landed(spark, [line(), line(event_type="refund"), line(event_type="page_view")])
-    assert by_line(checks.with_verdict(lines, rules), "verdict") == ["bad_purchase", "ok", "unknown_type"]
+    assert by_line(checks.with_verdict(lines, rules), "verdict") == [
+        "bad_purchase", "ok", "unknown_type"
+    ]
 
 
 def test_an_integer_is_told_from_a_number_by_its_spelling(spark):
@@ -117,9 +125,14 @@ def test_readability_counts_lines_across_blocks_and_gaps(spark):
 
 
 def test_json_messages_are_classified(spark):
-    payloads = [line().encode(), None, b"", b'"\xed\xa0\x80"', b"{", line(event_timestamp=-1).encode()]
+    payloads = [
+        line().encode(), None, b"", b'"\xed\xa0\x80"', b"{", line(event_timestamp=-1).encode()
+    ]
     messages = deliveries(spark, [(0, n, 0, payload) for n, payload in enumerate(payloads)])
-    assert [row[1:] for row in sorted(tuples(decode_json(messages), "message_offset", "status", "user_id"))] == [
+    assert [
+        row[1:]
+        for row in sorted(tuples(decode_json(messages), "message_offset", "status", "user_id"))
+    ] == [
         ("event", "u1"),
         ("empty", None),
         ("empty", None),

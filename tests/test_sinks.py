@@ -46,16 +46,22 @@ def test_an_interrupted_publication_is_finished_by_the_next_run(spark, tmp_path,
 def test_upserts_replace_rows_by_key_before_and_after_a_fold(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], fold_every=2), {}
     for step, keys in enumerate([["a", None, ""], ["a", "b"], [None], ["b", "c"]]):
-        table.upsert(f"step-{step}", frame(spark, "key string, value int", [(k, step) for k in keys]))
+        table.upsert(
+            f"step-{step}", frame(spark, "key string, value int", [(k, step) for k in keys])
+        )
         expected.update(dict.fromkeys(keys, step))
-        assert dict(bag(table.read()).elements()) == expected and table.read().count() == len(expected)
+        assert dict(
+            bag(table.read()).elements()
+        ) == expected and table.read().count() == len(expected)
     assert len(table.obsolete_folders()) == 3
     assert "step-3" in KeyedTable(spark, str(tmp_path), ["key"])
 
 
 def test_named_files_hold_their_bytes_and_stay_inside_the_folder(spark, tmp_path):
     schema, folder = "file_path string, content binary", tmp_path / "a b"
-    assert write_named_files(frame(spark, schema, [("x/y.gz", b"\0\1"), ("z", b"")]), str(folder)) == 2
+    assert write_named_files(
+        frame(spark, schema, [("x/y.gz", b"\0\1"), ("z", b"")]), str(folder)
+    ) == 2
     assert (folder / "x/y.gz").read_bytes() == b"\0\1" and visible_files(folder) == ["x/y.gz", "z"]
     with pytest.raises(Exception, match="Not a plain relative path"):
         write_named_files(frame(spark, schema, [("../escaped", b"")]), str(folder))

@@ -19,7 +19,9 @@ from tests.support import at, bag, event, frame, line, plan_of, tuples, write_fi
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     long_file = [f"line {n}" if n % 7 else "" for n in range(3000)]
-    files = {"shop 1/größe+%41.json": "a\n\nb", "shop/event_date=x/big.json": "\n".join(long_file) + "\n"}
+    files = {
+        "shop 1/größe+%41.json": "a\n\nb", "shop/event_date=x/big.json": "\n".join(long_file) + "\n"
+    }
     root = write_files(tmp_path / "my landing", files)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         found = bag(read_lines(spark, root), "file_path", "line_no", "producer", "line")
@@ -34,7 +36,9 @@ def test_events_have_the_declared_schema_whatever_the_files_hold(spark, tmp_path
     root = write_files(tmp_path, {"shop/a.json": '{"user_id": "u", "other": 1}\nnot json\n'})
     found = read_events(spark, root)
     assert dict(found.dtypes)["event_properties"] == "map<string,string>"
-    assert tuples(found, "line_no", "user_id", "event_timestamp", "event_properties") == [(1, "u", None, ())]
+    assert tuples(found, "line_no", "user_id", "event_timestamp", "event_properties") == [
+        (1, "u", None, ())
+    ]
     with pytest.raises(Exception, match="shop/a.json, line 2"):
         read_events(spark, root, strict=True).collect()
 
@@ -42,7 +46,9 @@ def test_events_have_the_declared_schema_whatever_the_files_hold(spark, tmp_path
 def test_avro_files_of_all_versions_are_read_up_to_their_damage(spark, tmp_path):
     fields, record = list(AVRO_FIELDS), plain.avro_record(event())
     old_fields = [field for field in fields if "default" not in field]
-    old_record = b"".join([plain.avro_bytes("old"), plain.avro_long(5), *map(plain.avro_bytes, "ts")])
+    old_record = b"".join(
+        [plain.avro_bytes("old"), plain.avro_long(5), *map(plain.avro_bytes, "ts")]
+    )
     new_fields = [{"name": "app_version", "type": "string"}, *fields]
     whole = plain.avro_file(fields, [[record] * 2, [record] * 3], "deflate")
     # The damaged files are made up for the test.
@@ -58,7 +64,9 @@ def test_avro_files_of_all_versions_are_read_up_to_their_damage(spark, tmp_path)
         "text.avro": line(),
     }
     root, price = write_files(tmp_path, files), (("price", "12.5"),)
-    assert bag(read_avro_events(spark, root), "file_path", "user_id", "product_id", "event_properties") == {
+    assert bag(
+        read_avro_events(spark, root), "file_path", "user_id", "product_id", "event_properties"
+    ) == {
         ("whole.avro", "u1", "p1", price): 5,
         ("a/old.avro", "old", None, ()): 1,
         ("a/new.avro", "u1", "p1", price): 1,
@@ -70,7 +78,9 @@ def test_avro_files_of_all_versions_are_read_up_to_their_damage(spark, tmp_path)
     ]
 
 
-def test_a_registered_archive_shows_new_partitions_and_reads_only_the_one_asked_for(spark, tmp_path):
+def test_a_registered_archive_shows_new_partitions_and_reads_only_the_one_asked_for(
+    spark, tmp_path
+):
     database = catalog.scratch_database(spark)
     for hour in ("05", "06"):
         root = write_files(tmp_path / "it's", {f"event_date=2025-03-08/hour={hour}/a.json": line()})
@@ -83,7 +93,10 @@ def test_a_registered_archive_shows_new_partitions_and_reads_only_the_one_asked_
 
 def test_a_replay_lets_all_rows_arrive_in_order(spark, tmp_path):
     replay = Replay(spark.range(90), F.floor(F.col("id") / 10), str(tmp_path))
-    arrived = [spark.read.parquet(str(tmp_path / "arrived")).agg(F.count("*"), F.max("id")).first() for _ in replay]
+    arrived = [
+        spark.read.parquet(str(tmp_path / "arrived")).agg(F.count("*"), F.max("id")).first()
+        for _ in replay
+    ]
     assert len(arrived) == 3 and arrived[-1][0] == 90
     assert all(count == highest + 1 and count % 10 == 0 for count, highest in arrived)
 
