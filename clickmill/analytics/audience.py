@@ -18,32 +18,30 @@ def activity_cube(events: DataFrame) -> DataFrame:
     """Events, users and sessions for every subset of date, event type and device.
 
     `rolled_up` adds 4, 2 and 1 for those three where they are summed over. A cube with two
-    exact distinct counts would copy every event 24 times. Here each id is first reduced to one
-    row per cell, and only those rows are copied into the eight subsets.
+    exact distinct counts would shuffle every event up to 24 times. Here each id is reduced to
+    one row per cell, and those rows are brought together by id. Each task can then copy them
+    into the eight subsets and count every id once, without another large shuffle.
     """
-    dimensions = ["event_date", "event_type", "device_type"]
+    bits = {"event_date": 4, "event_type": 2, "device_type": 1}
     ids = F.expr("stack(2, true, user_id, false, session_id) AS (is_user, id)")
-    cells = (
+    subset = {
+        name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()
+    }
+    return (
         events.select(
             utc_date("event_timestamp").alias("event_date"),
             "event_type",
             get_property("device_type").alias("device_type"),
             ids,
         )
-        .groupBy(*dimensions, "is_user", "id")
+        .groupBy(*bits, "is_user", "id")
         .count()
-    )
-    subsets = [
-        [*(name for place, name in enumerate(dimensions) if mask >> place & 1), "is_user", "id"]
-        for mask in range(8)
-    ]
-    rolled_up = F.expr(
-        "grouping(event_date) * 4 + grouping(event_type) * 2 + grouping(device_type)"
-    )
-    return (
-        cells.groupingSets(subsets, *dimensions, "is_user", "id")
-        .agg(rolled_up.cast("int").alias("rolled_up"), F.sum("count").alias("count"))
-        .groupBy("rolled_up", *dimensions)
+        .repartition("id")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        .withColumns(subset)
+        .groupBy("rolled_up", *bits, "is_user", "id")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("rolled_up", *bits)
         .agg(
             F.expr("sum(if(is_user, count, 0))").alias("n_events"),
             F.expr("count_if(is_user AND id IS NOT NULL)").alias("n_users"),

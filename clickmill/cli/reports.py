@@ -10,7 +10,8 @@ from clickmill.analytics import audience, carts, pages, revenue, sessions, sketc
 from clickmill.cli.arguments import command, read_events
 from clickmill.functions.times import millis
 from clickmill.models import crawlers, forecast, purchase, recommend, segments
-from clickmill.operators import audits, batching, checks, consolidate, profiles
+from clickmill.operators import audits, batching, checks, consolidate, messages, profiles
+from clickmill.schema import MESSAGE
 from clickmill.sources.archive import read_batch_files
 from clickmill.sources.landing import read_lines, scan_lines
 
@@ -35,12 +36,19 @@ _ARCHIVE_AUDITS = _by_name(
     audits.archive_totals, audits.lines_per_hour, audits.audit_batch_sizes, audits.audit_partitions
 )
 
-_COMPARISONS = _by_name(audits.verify_archive, audits.reconcile_counts, audits.find_lost_events)
+_TOPIC_AUDITS = _by_name(
+    messages.first_messages, messages.decode_json, messages.decode_avro, audits.audit_offsets
+)
+
+_COMPARISONS = _by_name(
+    audits.verify_archive, audits.reconcile_counts, audits.find_lost_events, audits.lines_to_replay
+)
 
 _REPORTS = _by_name(
     checks.unknown_event_types,
     checks.bad_purchases,
     consolidate.drop_redelivered,
+    profiles.clock_problems,
     profiles.lateness_profile,
     profiles.property_profile,
     revenue.daily_revenue,
@@ -82,7 +90,14 @@ def audit_archive(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare what landed with what was archived."""
-    return _COMPARISONS[args.kind](scan_lines(spark, args.landing), _archive(spark, args))
+    read = read_lines if _COMPARISONS[args.kind] is audits.lines_to_replay else scan_lines
+    return _COMPARISONS[args.kind](read(spark, args.landing), _archive(spark, args))
+
+
+def audit_topic(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a topic's first messages, decode its messages, or check its offsets."""
+    deliveries = spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(args.topic)
+    return _TOPIC_AUDITS[args.kind](deliveries.withColumn("topic", F.lit(args.topic)))
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -98,7 +113,8 @@ def distinct_users(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def forecast_volume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast a week of hourly event volume."""
-    return forecast.forecast_hourly_volume(read_events(spark, args.events), args.start, args.weeks)
+    hours = forecast.forecast_hourly_volume(read_events(spark, args.events), args.start, args.weeks)
+    return forecast.volume_alerts(hours) if args.alerts else hours
 
 
 def train_purchase_model(spark: SparkSession, args: Namespace) -> dict:
@@ -134,12 +150,14 @@ def add_commands(commands) -> None:
         parser.add_argument(
             "--streamed", action="store_true", help="the archive was written by `watch`"
         )
+    _table_command(commands, audit_topic, "topic", kinds=_TOPIC_AUDITS)
     _table_command(commands, report, "events", kinds=_REPORTS)
     _table_command(commands, distinct_users, "events", "target")
 
     parser = _table_command(commands, forecast_volume, "events")
     parser.add_argument("--start", type=datetime.fromisoformat, required=True, help="of the week")
     parser.add_argument("--weeks", type=int, default=3, help="how many weeks to learn from")
+    parser.add_argument("--alerts", action="store_true", help="list only hours that were unusual")
 
     parser = command(commands, train_purchase_model, "events", "model")
     parser.add_argument(

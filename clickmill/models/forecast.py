@@ -13,6 +13,9 @@ from clickmill.session import checkpointed
 
 WEEK_HOURS = 7 * 24
 
+# The median absolute value of a normal error, in standard deviations.
+_NORMAL_MEDIAN_ERROR = 0.6745
+
 
 def forecast_hourly_volume(
     events: DataFrame, start: datetime, training_weeks: int = 3, types: Sequence[str] = EVENT_TYPES
@@ -77,3 +80,21 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
         F.expr("avg(abs(forecast - n_actual))").alias("forecast_error"),
         F.expr("avg(abs(baseline - n_actual))").alias("baseline_error"),
     )
+
+
+def volume_alerts(forecasts: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """The hours that lie more than `threshold` usual errors from their forecast: drop or surge.
+
+    Errors are measured between square roots, where chance moves small and large counts alike.
+    The usual error is the week's median, so an outage does not hide itself by raising it, and
+    it is never less than what chance alone causes.
+    """
+    error = 2 * (F.sqrt(F.col("n_actual") + 3 / 8) - F.sqrt(F.col("forecast") + 3 / 8))
+    typical = F.median(F.abs("error")).over(Window.partitionBy("event_type")) / _NORMAL_MEDIAN_ERROR
+    return (
+        forecasts.withColumn("error", error)
+        .withColumn("deviation", F.col("error") / F.greatest(typical, F.lit(1.0)))
+        .where(F.abs("deviation") > threshold)
+        .withColumn("alert", F.when(F.col("deviation") < 0, "drop").otherwise("surge"))
+        .select("event_type", "hour_start_ms", "n_actual", "forecast", "deviation", "alert")
+    )

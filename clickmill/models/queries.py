@@ -55,6 +55,12 @@ def forecast_hourly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forecasts.drop("baseline")
 
 
+def volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hours of that week in which a type's volume dropped or surged against its forecast."""
+    events = load_table(spark, sf_dir, "raw_events")
+    return forecast.volume_alerts(forecast.forecast_hourly_volume(events, HOLDOUT_START))
+
+
 def detect_crawler_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each session with its pace, how unusual that is, and whether it looks automated."""
     return crawlers.detect_crawlers(load_table(spark, sf_dir, "raw_events"))

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from clickmill.functions.columns import floor_div
 from clickmill.functions.names import folder_keys, producer_of
 from clickmill.functions.times import HOUR_MS, micros, partition_keys
+from clickmill.operators.joins import join_null_safe
+from clickmill.operators.ordering import number_rows
 from clickmill.operators.parsing import text_fields, timed_lines, with_event_time
-from clickmill.schema import BATCH_SIZE, HOURLY_PARTITIONS, MAX_WAIT, SCALAR_FIELDS
+from clickmill.schema import ARRIVAL_ORDER, BATCH_SIZE, HOURLY_PARTITIONS, MAX_WAIT, SCALAR_FIELDS
+from clickmill.session import checkpointed
 
 
 def lines_per_file(lines: DataFrame) -> DataFrame:
@@ -149,6 +152,26 @@ def find_lost_events(landing: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def lines_to_replay(landing: DataFrame, archive: DataFrame) -> DataFrame:
+    """The landed lines which, archived again, would leave no event lost.
+
+    If an event landed more often than it was archived, its latest copies are taken for the
+    lost ones. Only the copies of such events are sorted, and a storm of them by many tasks.
+    """
+    identity = ["producer", *SCALAR_FIELDS]
+    lost = find_lost_events(landing, archive).where("problem = 'lost'")
+    copies = join_null_safe(
+        timed_lines(landing).withColumns(text_fields()).drop("json"),
+        checkpointed(lost.select(*identity, "n_archived")),
+        identity,
+    )
+    return (
+        number_rows(checkpointed(copies), identity, ARRIVAL_ORDER, "copy_no")
+        .where("copy_no >= n_archived")
+        .select("file_path", "line_no", "producer", "arrived_at", "line")
+    )
+
+
 def audit_offsets(deliveries: DataFrame) -> DataFrame:
     """Per topic and partition: redeliveries, and the gaps between the offsets that arrived.
 

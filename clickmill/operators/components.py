@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.joins import join_summary
-from clickmill.session import scratch_folder
+from clickmill.session import checkpointed, shared_folder
+from clickmill.storage import Storage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,19 +20,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves get no row. Each step is written to the shared folder, which cuts the
     lineage and gives the planner true sizes for the next one.
     """
-    spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession, "components")
+    spark = edges.sparkSession
     edges = (
         edges.toDF("a", "b")
         .where("a != b")
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
         .distinct()
     )
-    for step in count():
-        edges.write.parquet(f"{folder}/{step}")
-        edges = spark.read.schema(edges.schema).parquet(f"{folder}/{step}")
-        if _is_forest_of_stars(edges):
-            return edges
-        edges = _small_star(_large_star(edges))
+    shared = shared_folder(spark)
+    with Storage(spark, shared).workspace(f"{shared}/components") as folder:
+        for step in count():
+            edges.write.parquet(f"{folder}/{step}")
+            edges = spark.read.schema(edges.schema).parquet(f"{folder}/{step}")
+            if _is_forest_of_stars(edges):
+                return checkpointed(edges)
+            edges = _small_star(_large_star(edges))
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -1,9 +1,12 @@
 """Profiles of what producers really send, and of how late it arrives."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.times import DAY_MS, millis, utc_date
+from clickmill.functions.columns import floor_div
+from clickmill.functions.times import DAY_MS, HOUR_MS, millis, utc_date
 from clickmill.operators.checks import typed_members
 from clickmill.operators.joins import join_null_safe
 from clickmill.operators.ordering import exact_percentiles
@@ -83,3 +86,31 @@ def lateness_profile(events: DataFrame) -> DataFrame:
         "p99_ms",
         "max_ms",
     )
+
+
+def clock_problems(events: DataFrame, tolerance: timedelta = MAX_WAIT) -> DataFrame:
+    """Per archive date and problem: the events whose time would file them under a doubtful hour.
+
+    The problem is the first that applies: `missing`; `in_seconds`, if a thousand times the
+    reading is within a week of the archiving; `unset`, if it lies in 1970; `ahead` of the
+    archiving by more than `tolerance`; or `stale`, more than a day behind it. n_partitions
+    counts the hours that those events scatter over.
+    """
+    time, archived_ms = F.col("event_timestamp"), F.unix_millis("archived_at")
+    problem = (
+        F.when(time.isNull(), "missing")
+        .when(F.abs(time.cast("double") * 1000 - archived_ms) <= 7 * DAY_MS, "in_seconds")
+        .when(time < 365 * DAY_MS, "unset")
+        .when(time > archived_ms + millis(tolerance), "ahead")
+        .when(time < archived_ms - DAY_MS, "stale")
+    )
+    return (
+        events.withColumn("problem", problem)
+        .where("problem IS NOT NULL")
+        .groupBy(utc_date(archived_ms).alias("archive_date"), "problem")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.count_distinct(floor_div(time, HOUR_MS)).alias("n_partitions"),
+        )
+    )

@@ -229,6 +229,11 @@ def find_lost_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.find_lost_events(*_both_stages(spark, sf_dir))
 
 
+def lines_to_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The landed lines that must be archived again to make up for the lost events."""
+    return audits.lines_to_replay(*_both_stages(spark, sf_dir))
+
+
 def audit_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Skipped and redelivered messages in each partition of both topics."""
     json_topic = load_table(spark, sf_dir, "json_messages").withColumn("topic", F.lit(JSON_TOPIC))
@@ -254,3 +259,8 @@ def property_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lateness_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How late events reach the archive, per day."""
     return profiles.lateness_profile(load_table(spark, sf_dir, "raw_events"))
+
+
+def audit_client_clocks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, the events whose clock reading is missing, wrong or far behind, by kind."""
+    return profiles.clock_problems(load_table(spark, sf_dir, "raw_events"))

@@ -241,6 +241,16 @@ SELECT *, CASE WHEN n_archived < n_landed THEN 'lost' ELSE 'surplus' END AS prob
 FROM (SELECT producer, {SCALARS}, {_STAGE_COUNTS} FROM {_BOTH_STAGES} GROUP BY ALL)
 WHERE n_landed != n_archived"""
 
+LINES_TO_REPLAY = f"""
+SELECT file_path, line_no, producer, arrived_at, line
+FROM (
+    SELECT producer, {SCALARS}, file_path, line_no, arrived_at, line FROM {LANDED} WHERE timed
+    UNION ALL BY NAME SELECT producer, {SCALARS} FROM {ARCHIVED} WHERE timed)
+WINDOW copies AS (PARTITION BY producer, {SCALARS})
+QUALIFY line IS NOT NULL
+    AND row_number() OVER (copies ORDER BY arrived_at NULLS LAST, file_path, line_no)
+        > count(*) FILTER (line IS NULL) OVER copies"""
+
 OFFSET_AUDIT = """
 SELECT topic, partition_id, CAST(sum(n) AS BIGINT) AS n_deliveries, count(*) AS n_messages,
     min(message_offset) AS first_offset, max(message_offset) AS last_offset,
@@ -296,3 +306,15 @@ FROM (
         {ms("archived_at")} - event_timestamp AS delay
     FROM raw_events WHERE event_timestamp IS NOT NULL)
 GROUP BY archive_date"""
+
+CLOCK_PROBLEMS = f"""
+SELECT {utc_date("archived_ms")} AS archive_date,
+    CASE WHEN event_timestamp IS NULL THEN 'missing'
+        WHEN abs(event_timestamp * 1000 - archived_ms) <= 7 * 86400000 THEN 'in_seconds'
+        WHEN event_timestamp < epoch_ms(TIMESTAMP '1971-01-01') THEN 'unset'
+        WHEN event_timestamp - archived_ms > 300000 THEN 'ahead'
+        WHEN archived_ms - event_timestamp > 86400000 THEN 'stale' END AS problem,
+    count(*) AS n_events, count(DISTINCT user_id) AS n_users,
+    count(DISTINCT event_timestamp // 3600000) AS n_partitions
+FROM (SELECT *, {ms("archived_at")} AS archived_ms FROM raw_events)
+WHERE problem IS NOT NULL GROUP BY archive_date, problem"""

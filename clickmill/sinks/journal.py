@@ -5,7 +5,8 @@ the draft as the next entry of a journal, and only after that do its files move
 folders. A failure before the rename leaves nothing behind; after one later, opening the journal
 finishes the move. Visible files are never changed or deleted.
 
-A journal has one writer at a time, and lies on the same file system as its outputs.
+A journal has one writer at a time, and lies on the same file system as its outputs. A job reads
+only the newest entries of its journal, so old ones can be left to a retention policy.
 """
 
 import json
@@ -90,6 +91,7 @@ class Journal:
         for path in (folder, *self._outputs.values()):
             self._storage.make_folder(path)
         self._entries: dict[str, Entry] = {}
+        self._next_number = 0
         for numbered in self._storage.names(folder):
             self._register(numbered)
         if self.latest:
@@ -116,7 +118,7 @@ class Journal:
         """Yield a draft, and commit and publish it unless the block raises."""
         if name in self:
             raise ValueError(f"{name} is already committed in {self._folder}")
-        numbered = f"{len(self._entries):09d}-{name}"
+        numbered = f"{self._next_number:09d}-{name}"
         with self._storage.workspace(f"{self._folder}/_draft") as folder:
             draft = Draft(self._spark, self._storage, folder)
             yield draft
@@ -129,7 +131,9 @@ class Journal:
 
     def _register(self, numbered: str) -> Entry:
         entry = Entry(self._spark, self._storage, f"{self._folder}/{numbered}")
-        self._entries[numbered.partition("-")[2]] = entry
+        number, _, name = numbered.partition("-")
+        self._entries[name] = entry
+        self._next_number = int(number) + 1
         return entry
 
     def _publish(self, entry: Entry) -> None:

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,10 @@ from pyspark.sql import SparkSession
 # Spark's readers skip files and folders whose names start with one of these.
 HIDDEN_PREFIXES = ("_", ".")
 
+# Renames mostly wait for the file system, so a long list of them is shared among threads.
+_MOVES_PER_THREAD = 100
+_MAX_THREADS = 32
+
 
 class Storage:
     """The Hadoop file system that holds `path`: local, HDFS or an object store."""
@@ -48,9 +53,10 @@ class Storage:
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken, in a folder that exists."""
-        if self.exists(target):
+        place = self._path(target)
+        if self._fs.exists(place):
             raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
+        if not self._fs.rename(self._path(source), place):
             raise OSError(f"Could not move {source} to {target}")
 
     def merge(self, source: str, target: str) -> None:
@@ -59,12 +65,22 @@ class Storage:
         A subfolder that `target` lacks moves in one call, however many files it holds.
         If the move is interrupted, calling it again finishes it.
         """
+        moves = list(self._moves(source, target))
+        n_threads = min(len(moves) // _MOVES_PER_THREAD, _MAX_THREADS)
+        if n_threads < 2:
+            for move in moves:
+                self.rename(*move)
+        else:
+            with ThreadPoolExecutor(n_threads) as threads:
+                list(threads.map(self.rename, *zip(*moves)))
+
+    def _moves(self, source: str, target: str) -> Iterator[tuple[str, str]]:
         for name in self.names(source):
             child, place = f"{source}/{name}", f"{target}/{name}"
             if self._fs.isDirectory(self._path(place)):
-                self.merge(child, place)
+                yield from self._moves(child, place)
             else:
-                self.rename(child, place)
+                yield child, place
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, which must not exist."""

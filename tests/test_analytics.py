@@ -76,6 +76,7 @@ REPORTS = [
     (checks.unknown_event_types, operators_sql.UNKNOWN_EVENT_TYPES),
     (checks.bad_purchases, operators_sql.BAD_PURCHASES),
     (profiles.property_profile, operators_sql.PROPERTY_PROFILE),
+    (profiles.clock_problems, operators_sql.CLOCK_PROBLEMS),
     (profiles.lateness_profile, operators_sql.LATENESS_PROFILE),
 ]
 

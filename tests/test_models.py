@@ -125,6 +125,21 @@ def test_the_forecast_learns_only_from_its_training_weeks(spark):
     }
 
 
+def test_an_outage_and_a_surge_raise_alerts_and_chance_does_not(spark):
+    counts = np.random.default_rng(1).poisson(np.tile([5] * 8 + [80] * 16, 28))
+    counts[504 + 40 : 504 + 43], counts[504 + 100] = 0, 60
+    hours = frame(spark, "hour bigint, n int", list(enumerate(counts.tolist(), -504)))
+    views = hours.selectExpr(
+        "explode(array_repeat('page_view', n)) AS event_type",
+        f"{START_MS} + hour * {HOUR_MS} AS event_timestamp",
+    )
+    alerts = forecast.volume_alerts(forecast.forecast_hourly_volume(views, START))
+    found = {
+        (ms - START_MS) // HOUR_MS: alert for ms, alert in tuples(alerts, "hour_start_ms", "alert")
+    }
+    assert found == {40: "drop", 41: "drop", 42: "drop", 100: "surge"}
+
+
 def test_fast_sessions_are_flagged_but_not_long_ones_or_retry_storms(spark):
     def session(name, count, pause_ms):
         return [

@@ -65,3 +65,14 @@ def test_named_files_hold_their_bytes_and_stay_inside_the_folder(spark, tmp_path
     assert (folder / "x/y.gz").read_bytes() == b"\0\1" and visible_files(folder) == ["x/y.gz", "z"]
     with pytest.raises(Exception, match="Not a plain relative path"):
         write_named_files(frame(spark, schema, [("../escaped", b"")]), str(folder))
+
+
+def test_many_files_are_merged_into_a_folder_and_none_is_replaced(spark, tmp_path):
+    names = [f"day=größe {n % 2}/{n}" for n in range(300)]
+    source = write_files(tmp_path / "draft", dict.fromkeys(names[2:], "new"))
+    target = write_files(tmp_path / "table", dict.fromkeys(names[:2], "old"))
+    Storage(spark, target).merge(source, target)
+    assert visible_files(tmp_path / "table") == sorted(names)
+    write_files(tmp_path / "draft", {names[0]: "new"})
+    with pytest.raises(FileExistsError):
+        Storage(spark, target).merge(source, target)
