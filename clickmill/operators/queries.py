@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.properties import get_property, property_summary, property_texts
 from clickmill.functions.times import partition_keys, to_epoch_millis, utc_date
 from clickmill.operators import audits, batching, checks, conform, consolidate, messages, profiles
-from clickmill.operators.parsing import rewrite_as_ascii, timed_lines
+from clickmill.operators.parsing import rewrite_as_ascii
 from clickmill.operators.transform import processing_stamp
 from clickmill.schema import (
     ADD_TO_CART,
@@ -148,9 +148,7 @@ def batch_by_size_or_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def route_by_first_event(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each landed event with its producer's count batch and the hour under which that is filed."""
-    events = timed_lines(load_table(spark, sf_dir, "landing_lines")).drop("line", "json")
-    batched = batching.batch_by_count(events, ["producer"], ARRIVAL_ORDER)
-    return batching.route_by_first_event(batched, ["producer"], ["batch_pos"]).select(
+    return batching.routed_count_batches(load_table(spark, sf_dir, "landing_lines")).select(
         "file_path", "line_no", "producer", "batch_no", "event_timestamp", *HOURLY_PARTITIONS
     )
 

@@ -1,21 +1,23 @@
 """A table that holds each event once, kept up to date from successive loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.properties import get_property
 from clickmill.functions.times import utc_date
 from clickmill.operators.joins import join_null_safe
 from clickmill.schema import SCALAR_FIELDS
-from clickmill.session import cached
 from clickmill.sinks.keyed_table import KeyedTable
 
 _KEY = ("event_date", *SCALAR_FIELDS)
 
+# A fold rewrites the whole table, and a load mostly adds new dates, so folds are rare.
+_LOADS_PER_FOLD = 100
+
 
 def event_table(spark: SparkSession, folder: str) -> KeyedTable:
     """One row per event: price, archived_at of that price, n_copies, first_load and last_load."""
-    return KeyedTable(spark, folder, _KEY, partition_by=("event_date",))
+    return KeyedTable(spark, folder, _KEY, partition_by=("event_date",), fold_every=_LOADS_PER_FOLD)
 
 
 def merge_load(load: DataFrame, load_no: int, folder: str) -> bool:
@@ -36,12 +38,10 @@ def merge_load(load: DataFrame, load_no: int, folder: str) -> bool:
         F.lit(load_no).alias("first_load"),
         F.lit(load_no).alias("last_load"),
     )
-    with cached(_combine(copies)) as delivered:
-        if table.exists:
-            known = join_null_safe(_on_dates_of(table.read(), delivered), delivered, _KEY, "semi")
-            table.upsert(name, _combine(delivered.unionByName(known)))
-        else:
-            table.upsert(name, delivered)
+    if table.exists:
+        stored, delivered = table.read(_on_dates_of(copies)), copies.select(*_KEY).distinct()
+        copies = copies.unionByName(join_null_safe(stored, delivered, _KEY, "semi"))
+    table.upsert(name, _combine(copies))
     return True
 
 
@@ -58,7 +58,7 @@ def _combine(copies: DataFrame) -> DataFrame:
     )
 
 
-def _on_dates_of(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Prune the stored table with a list of dates, which the calendar keeps short."""
-    dates = delivered.agg(F.collect_set("event_date")).first()[0]
-    return stored.where(F.col("event_date").isin(dates) | F.col("event_date").isNull())
+def _on_dates_of(copies: DataFrame) -> Column:
+    """A filter that prunes partitions by a list of dates, which the calendar keeps short."""
+    dates = copies.agg(F.collect_set("event_date")).first()[0]
+    return F.col("event_date").isin(dates) | F.col("event_date").isNull()

@@ -1,13 +1,14 @@
 """Producer jobs: events into a landing folder or onto a topic."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from clickmill.functions.columns import all_filled
 from clickmill.operators.checks import schema_violation
 from clickmill.operators.conform import ACTION_LOG, conform_events
 from clickmill.operators.messages import encode_avro, encode_json
 from clickmill.schema import EVENT_FIELDS, PRODUCT_PREFIX, USER_PREFIX
 from clickmill.sinks.journal import Draft, publishing, require_equal
+from clickmill.sinks.quarantine import reject_misfits
 
 _REQUIRED_OF_ACTION = ("occurred_at", "user_no", "action_name", "session_ref")
 
@@ -24,18 +25,17 @@ def produce_landing_files(
     Each file holds one range of event time, in order, and appears whole. Actions that lack a
     required value go to `set_aside` as Parquet.
     """
-    spark = actions.sparkSession
-    incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in _REQUIRED_OF_ACTION))
+    complete = all_filled(*_REQUIRED_OF_ACTION)
     events = conform_events(
-        actions.where(~incomplete), ACTION_LOG, user_prefix, product_prefix, keep=["action_id"]
+        actions.where(complete), ACTION_LOG, user_prefix, product_prefix, keep=["action_id"]
     )
     order = ["event_timestamp", "action_id"]
     in_order = events.repartitionByRange(*order).sortWithinPartitions(*order).select(*EVENT_FIELDS)
-    with publishing(spark, landing=landing, set_aside=set_aside) as draft:
+    with publishing(actions.sparkSession, landing=landing, set_aside=set_aside) as draft:
         in_order.write.option("ignoreNullFields", True).json(draft.path("landing"))
-        draft.keep("set_aside", actions.where(incomplete))
+        draft.keep("set_aside", actions.where(~complete))
         draft.counts.update(
-            produced=spark.read.text(draft.path("landing")).count(),
+            produced=draft.count_lines("landing"),
             set_aside=draft.table("set_aside").count(),
         )
         require_equal(read=actions.count(), written=sum(draft.counts.values()))
@@ -53,19 +53,11 @@ def publish_json(events: DataFrame, topic: str, outbox: str) -> dict[str, int]:
 def publish_avro(events: DataFrame, topic: str, outbox: str, rejected: str) -> dict[str, int]:
     """Deliver the events that fit the schema as bare Avro records; keep the rest with a reason."""
     with publishing(events.sparkSession, outbox=outbox, rejected=rejected) as draft:
-        _send(draft, encode_avro(reject_misfits(draft, events), topic))
+        _send(draft, encode_avro(reject_misfits(draft, events, schema_violation()), topic))
         require_equal(read=events.count(), written=sum(draft.counts.values()))
     return draft.counts
 
 
-def reject_misfits(draft: Draft, events: DataFrame) -> DataFrame:
-    """Write the rows that violate the schema to the draft's `rejected`; return the others."""
-    judged = events.withColumn("reason", schema_violation())
-    draft.keep("rejected", judged.where("reason IS NOT NULL"))
-    draft.counts["rejected"] = draft.table("rejected").count()
-    return judged.where("reason IS NULL").drop("reason")
-
-
 def _send(draft: Draft, messages: DataFrame) -> None:
     draft.keep("outbox", messages)
     draft.counts["sent"] = draft.table("outbox").count()

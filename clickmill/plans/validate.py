@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.checks import EventRules, malformed_lines, with_verdict
 from clickmill.sinks.journal import publishing, require_equal
-from clickmill.sinks.layouts import quarantine_record
+from clickmill.sinks.quarantine import quarantine_record, write_quarantine
 from clickmill.sources.archive import read_quarantine
 
 
@@ -18,24 +18,20 @@ def split_landing(
     """
     spark = lines.sparkSession
     is_ok = F.col("verdict") == "ok"
-    record = quarantine_record(F.col("verdict").alias("reason"))
-    text = F.when(is_ok, F.col("line")).otherwise(record)
+    text = F.when(is_ok, F.col("line")).otherwise(quarantine_record(F.col("verdict")))
     judged = with_verdict(lines, rules).select(is_ok.alias("ok"), text.alias("value"))
     with publishing(spark, accepted=accepted, rejected=rejected) as draft:
         judged.write.partitionBy("ok").text(draft.path("judged"))
         draft.split_off("judged/ok=true", "accepted")
         draft.split_off("judged/ok=false", "rejected")
         reasons = read_quarantine(spark, draft.path("rejected")).groupBy("reason").count()
-        draft.counts.update(reasons.collect(), ok=spark.read.text(draft.path("accepted")).count())
+        draft.counts.update(reasons.collect(), ok=draft.count_lines("accepted"))
         require_equal(read=lines.count(), written=sum(draft.counts.values()))
     return draft.counts
 
 
 def quarantine_malformed(lines: DataFrame, quarantine: str) -> dict[str, int]:
     """Write the lines that are not JSON to `quarantine`, with their origin."""
-    spark = lines.sparkSession
-    records = malformed_lines(lines).select(quarantine_record("reason"))
-    with publishing(spark, quarantine=quarantine) as draft:
-        records.write.text(draft.path("quarantine"))
-        draft.counts["quarantined"] = spark.read.text(draft.path("quarantine")).count()
+    with publishing(lines.sparkSession, quarantine=quarantine) as draft:
+        write_quarantine(draft, malformed_lines(lines), F.col("reason"))
     return draft.counts

@@ -68,6 +68,10 @@ class Draft(Entry):
             f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema
         )
 
+    def count_lines(self, name: str) -> int:
+        """Read back the text files that were written for an output, and count their lines."""
+        return self.spark.read.option("recursiveFileLookup", True).text(self.path(name)).count()
+
     def replace(self, name: str, partitions: list[str]) -> None:
         """On publishing, first move these subfolders of an output into the entry's `replaced`."""
         self.notes["replaces"][name] = partitions

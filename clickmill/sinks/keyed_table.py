@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators.joins import join_null_safe
@@ -18,7 +18,7 @@ class KeyedTable:
     one. Each upsert appears at once or not at all, and readers of older versions are not
     disturbed.
 
-    `partition_by` must be part of `key`, so that a filter on it prunes every version.
+    `partition_by` must be part of `key`.
     """
 
     def __init__(
@@ -42,10 +42,14 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._journal.latest is not None
 
-    def read(self) -> DataFrame:
+    def read(self, keys_where: Column | None = None) -> DataFrame:
+        """The table, or only the keys that meet a condition, which then prunes every version."""
         if not self.exists:
             raise FileNotFoundError("Nothing has been written to this table yet.")
-        return self._overlay([entry.table("rows") for entry in self._live_entries()])
+        versions = [entry.table("rows") for entry in self._live_entries()]
+        if keys_where is not None:
+            versions = [rows.where(keys_where) for rows in versions]
+        return self._overlay(versions)
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert `rows`, at most one per key, replacing the stored rows of their keys."""

@@ -1,7 +1,6 @@
 """How rows are laid out in files and folders."""
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 
 from clickmill.schema import (
     AVRO_FORMAT,
@@ -60,8 +59,3 @@ def write_processed(processed: DataFrame, folder: str) -> None:
     move the whole table only to leave most of it, the page views, with the same tasks.
     """
     processed.write.partitionBy(*PROCESSED_PARTITIONS).parquet(folder)
-
-
-def quarantine_record(*details: str | Column) -> Column:
-    """A line that was turned away, as JSON text together with its origin."""
-    return F.to_json(F.struct("file_path", "line_no", *details, "line"))

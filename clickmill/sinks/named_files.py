@@ -23,7 +23,9 @@ def write_named_files(files: DataFrame, folder: str) -> int:
     systems. A file gets its name only when it is complete, and a retried task writes the same
     bytes again.
     """
-    root = Storage(files.sparkSession, folder).uri(folder)
+    hadoop = Storage(files.sparkSession, folder)
+    hadoop.make_folder(folder)
+    root = hadoop.uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = _open(root)

@@ -1,0 +1,33 @@
+"""Where input goes that a job turns away: with its origin and the reason, so it can be repaired."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickmill.schema import MESSAGE_KEY
+from clickmill.sinks.journal import Draft
+
+NO_EVENT_TIME = "no_event_time"
+
+
+def quarantine_record(reason: Column) -> Column:
+    """A line as JSON text: file_path, line_no, reason, line."""
+    return F.to_json(F.struct("file_path", "line_no", reason.alias("reason"), "line"))
+
+
+def write_quarantine(draft: Draft, lines: DataFrame, reason: Column) -> None:
+    lines.select(quarantine_record(reason)).write.text(draft.path("quarantine"))
+    draft.counts["quarantined"] = draft.count_lines("quarantine")
+
+
+def write_message_quarantine(draft: Draft, messages: DataFrame) -> None:
+    """Keep messages as Parquet, with their place in the topic, their payload and their status."""
+    draft.keep("quarantine", messages.select(*MESSAGE_KEY, "appended_at", "payload", "status"))
+    draft.counts["quarantined"] = draft.table("quarantine").count()
+
+
+def reject_misfits(draft: Draft, events: DataFrame, reason: Column) -> DataFrame:
+    """Write the rows that have a `reason` to the draft's `rejected`; return the others."""
+    judged = events.withColumn("reason", reason)
+    draft.keep("rejected", judged.where("reason IS NOT NULL"))
+    draft.counts["rejected"] = draft.table("rejected").count()
+    return judged.where("reason IS NULL").drop("reason")

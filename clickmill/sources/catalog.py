@@ -5,44 +5,51 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.schema import EVENT, HOURLY, HOURLY_PARTITIONS
 from clickmill.session import scratch_folder
 from clickmill.sources.files import stream_options
+from clickmill.storage import Storage
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def table_name(database: str, table: str) -> str:
-    return ".".join(f"`{part.replace('`', '``')}`" for part in (database, table))
+    return f"{_quoted(database)}.{_quoted(table)}"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, path: str) -> str:
+    """The catalog would look for a relative path in its warehouse, so paths are given in full."""
+    escaped = Storage(spark, path).uri(path).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
 
 
 def scratch_database(spark: SparkSession) -> str:
     """Create a database with a new name, located in the shared folder, and return the name."""
     folder = scratch_folder(spark, "clickmill")
     database = folder.rpartition("/")[2].replace("-", "_")
-    spark.sql(f"CREATE DATABASE {database} LOCATION {_literal(folder)}")
+    spark.sql(f"CREATE DATABASE {database} {_location(spark, folder)}")
     return database
 
 
+def _register(spark: SparkSession, database: str, table: str, definition: str, path: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    name = table_name(database, table)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} {_location(spark, path)}")
+
+
 def register_archive(spark: SparkSession, database: str, table: str, root: str) -> None:
     """Register JSON events under event_date=/hour= folders, and all partitions found there.
 
     Call it again to make new partitions visible.
     """
-    name = table_name(database, table)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({EVENT}, {HOURLY}) USING json "
-        f"PARTITIONED BY ({', '.join(HOURLY_PARTITIONS)}) LOCATION {_literal(root)}"
-    )
-    spark.catalog.recoverPartitions(name)
+    definition = f"({EVENT}, {HOURLY}) USING json PARTITIONED BY ({', '.join(HOURLY_PARTITIONS)})"
+    _register(spark, database, table, definition, root)
+    spark.catalog.recoverPartitions(table_name(database, table))
 
 
 def register_parquet(
     spark: SparkSession, database: str, table: str, path: str, schema: str
 ) -> None:
-    name = table_name(database, table)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet LOCATION {_literal(path)}"
-    )
+    _register(spark, database, table, f"({schema}) USING parquet", path)
 
 
 def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:

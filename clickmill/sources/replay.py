@@ -33,6 +33,7 @@ class Replay:
         step = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
         numbered = rows.select(*columns, F.format_string("%06d", step).alias("step"))
         numbered.write.partitionBy("step").parquet(self._waiting)
+        self.n_files = len(spark.read.schema(numbered.schema).parquet(self._waiting).inputFiles())
         self.stream = watch_parquet(spark, self._arrived, numbered.drop("step").schema)
 
     def __iter__(self) -> Iterator[None]:

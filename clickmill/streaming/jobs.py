@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import time
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 # A query copies the session's settings when it starts, and must not get those of another job.
 _starting = threading.Lock()
 
+_INSPECT_EVERY = timedelta(seconds=30)
+
 
 class StreamJob(ABC):
     """One or more queries over `stream`, whose progress lives in the folder `state`.
@@ -38,6 +41,10 @@ class StreamJob(ABC):
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's queries by name, not yet started."""
 
+    def configure(self, conf: Mapping[str, str]) -> None:
+        """Add SQL settings, such as the state store's, that hold for this job's queries only."""
+        self.conf = {**self.conf, **conf}
+
     def catch_up(self) -> None:
         """Handle all input that is there now, and stop. Open batches and windows stay open."""
         with self._running(availableNow=True) as queries:
@@ -48,16 +55,22 @@ class StreamJob(ABC):
     def run(
         self, every: timedelta = timedelta(seconds=1), stop: threading.Event | None = None
     ) -> None:
-        """Look for input `every` so often until `stop` is set, a query fails or Ctrl-C."""
+        """Look for input `every` so often until `stop` is set or a query fails."""
         stop = stop or threading.Event()
         with self._running(processingTime=interval(every)) as queries:
-            while not stop.wait(every.total_seconds()):
-                for query in queries:
-                    if not query.isActive:
-                        query.awaitTermination()
-                        return
-                    self.inspect(query)
+            inspected = time.monotonic()
+            while all(query.isActive for query in queries) and not stop.wait(every.total_seconds()):
                 self.tick()
+                if time.monotonic() - inspected > _INSPECT_EVERY.total_seconds():
+                    inspected = time.monotonic()
+                    self._check(queries)
+            self._check(queries)
+
+    def _check(self, queries: list[StreamingQuery]) -> None:
+        for query in queries:
+            if failure := query.exception():
+                raise failure
+            self.inspect(query)
 
     def drain(self) -> None:
         """Give out whatever is still held back. Call it when the input has ended."""
@@ -66,7 +79,7 @@ class StreamJob(ABC):
         """Called regularly while the job runs live, with or without input."""
 
     def inspect(self, query: StreamingQuery) -> None:
-        """Called with each query after it has made progress; may raise."""
+        """Called regularly with each query, to look at its recent progress; may raise."""
 
     @contextmanager
     def _running(self, **trigger) -> Iterator[list[StreamingQuery]]:

@@ -1,7 +1,5 @@
 """Taking each message of a topic once, with one row of state per partition."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +28,3 @@ def unseen_messages(deliveries: DataFrame, previous: Entry | None, draft: Draft)
         )
     draft.keep(_TABLE, reached.groupBy("partition_id").agg(F.max("reached").alias("reached")))
     return fresh.distinct()
-
-
-def set_aside_messages(draft: Draft, messages: DataFrame, columns: Sequence[str]) -> None:
-    """Write messages that are no usable events to the draft's quarantine, with their status."""
-    draft.keep("quarantine", messages.select(*columns, "status"))
-    draft.counts["quarantined"] = draft.table("quarantine").count()

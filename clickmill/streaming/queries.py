@@ -45,6 +45,10 @@ class _Run:
         self.output, self.aside, self.state = f"{folder}/out", f"{folder}/aside", f"{folder}/state"
 
     def play(self, job: StreamJob) -> None:
+        # Spark cannot coalesce partitions that hold state, so a small table gets few of them.
+        configured = int(job.spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(min(configured, self._replay.n_files), 1)
+        job.configure({"spark.sql.shuffle.partitions": str(partitions)})
         for _ in self._replay:
             job.catch_up()
         job.drain()

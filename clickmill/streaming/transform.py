@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from clickmill.operators.messages import decode_json
 from clickmill.plans.transform import draft_processed
 from clickmill.schema import MESSAGE_KEY
-from clickmill.session import cached
+from clickmill.session import checkpointed
 from clickmill.sinks.journal import Draft
+from clickmill.sinks.quarantine import write_message_quarantine
 from clickmill.streaming.jobs import SteppedJob
-from clickmill.streaming.offsets import set_aside_messages, unseen_messages
+from clickmill.streaming.offsets import unseen_messages
 
 
 class IncrementalTransform(SteppedJob):
@@ -50,6 +51,6 @@ class TopicTransform(SteppedJob):
         self._run_time = run_time
 
     def step(self, rows: DataFrame, draft: Draft) -> None:
-        with cached(decode_json(unseen_messages(rows, self.journal.latest, draft))) as messages:
-            set_aside_messages(draft, messages.where("status != 'event'"), rows.columns)
-            draft_processed(draft, messages.where("status = 'event'"), self._run_time, MESSAGE_KEY)
+        messages = checkpointed(decode_json(unseen_messages(rows, self.journal.latest, draft)))
+        write_message_quarantine(draft, messages.where("status != 'event'"))
+        draft_processed(draft, messages.where("status = 'event'"), self._run_time, MESSAGE_KEY)

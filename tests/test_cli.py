@@ -1,10 +1,10 @@
 import json
+import os
 
 import pytest
 
 from clickmill.cli import build_parser, main
 from clickmill.schema import ACTION
-from clickmill.sources.catalog import scratch_database
 from tests.support import append, at, bag, frame, tuples
 
 
@@ -27,15 +27,16 @@ def test_from_actions_to_reports(spark, tmp_path, clickmill):
         "ok": 5, "bad_purchase": 2
     }
 
-    clickmill("watch ~/landing ~/archive ~/quarantine ~/state --once --batch-size 3")
+    watched = clickmill("watch ~/landing ~/archive ~/quarantine ~/state --once --batch-size 3")
+    assert json.loads(watched) == {"flushed": 7, "quarantined": 0}
     clickmill("compare ~/landing ~/archive --streamed --kind verify-archive --output ~/verified")
     verified = spark.read.parquet(str(tmp_path / "verified"))
     assert tuples(verified, "producer", "archive_files", "archived_lines", "passed") == [
         ("shop", 3, 7, True)
     ]
 
-    database = scratch_database(spark)
-    command = f"transform nightly {database} raw ~/processed --archive ~/archive --state ~/progress"
+    relative = os.path.relpath(tmp_path / "archive")
+    command = f"transform nightly new_shop raw ~/processed --archive {relative} --state ~/progress"
     assert [json.loads(clickmill(command)) for _ in range(2)] == [{"processed": 7}] * 2
     assert bag(spark.read.parquet(str(tmp_path / "processed")), "user_id") == {
         ("USER0",): 4, ("USER1",): 3
