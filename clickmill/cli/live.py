@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill import schema
 from clickmill.cli.arguments import add_run_time, command, seconds
 from clickmill.sources.catalog import watch_table
-from clickmill.sources.files import watch_parquet
+from clickmill.sources.files import FOREVER, watch_parquet
 from clickmill.sources.landing import watch_landing
 from clickmill.sources.topic import watch_topic
 from clickmill.streaming import batchers, dedupe, ingest, live_tables, windows
@@ -49,7 +49,7 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def watch(spark: SparkSession, args: Namespace) -> dict:
     """Watch a landing folder, and archive its events in batches by size or time."""
-    lines = watch_landing(spark, args.landing, args.max_files)
+    lines = watch_landing(spark, args.landing, args.max_files, remember=args.remember)
     job = batchers.LandingArchiver(
         lines, args.archive, args.quarantine, args.state, args.batch_size, args.max_wait
     )
@@ -58,7 +58,7 @@ def watch(spark: SparkSession, args: Namespace) -> dict:
 
 def ingest_lines(spark: SparkSession, args: Namespace) -> dict:
     """Copy the lines of each new landing file to a table, once."""
-    lines = watch_landing(spark, args.landing, args.max_files)
+    lines = watch_landing(spark, args.landing, args.max_files, remember=args.remember)
     return _run(ingest.LineIngest(lines, args.target, args.state), args)
 
 
@@ -116,6 +116,10 @@ def _live_command(commands, run, *positionals: str, drains: bool = False) -> Arg
         "--every", type=seconds, default="1", help="seconds between looks for input"
     )
     parser.add_argument("--max-files", type=int, help="most input files per step")
+    if "landing" in positionals:
+        parser.add_argument(
+            "--remember", type=seconds, default=FOREVER, help="ignore older files, in seconds"
+        )
     parser.add_argument(
         "--drain",
         action=BooleanOptionalAction,

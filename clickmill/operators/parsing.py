@@ -120,12 +120,13 @@ def rewrite_as_ascii(lines: DataFrame) -> DataFrame:
     )
     return (
         with_json(lines)
-        .where(members("json").isNotNull())
+        .select("*", computed_once(fields=members("json")))
+        .where("fields IS NOT NULL")
         .select(
             "file_path",
             "line_no",
             compact_ascii("line").alias("json_text"),
-            F.size(members("json")).alias("n_keys"),
+            F.size("fields").alias("n_keys"),
             product_key.alias("product_key"),
         )
     )

@@ -2,11 +2,11 @@
 
 A job writes into a draft that no reader sees, and checks what it wrote. One rename then commits
 the draft as the next entry of a journal, and only after that do its files move to the output
-folders. A failure before the rename leaves nothing behind; after one later, opening the journal
-finishes the move. Visible files are never changed or deleted.
+folders. A failure before the rename leaves nothing behind. After a later one, opening the
+journal finishes the move. Visible files are never changed or deleted.
 
-A journal has one writer at a time, and lies on the same file system as its outputs. A job reads
-only the newest entries of its journal, so old ones can be left to a retention policy.
+A journal has one writer at a time, and lies on the same file system as its outputs. Restarting
+needs only its newest entries, so a retention policy may expire old ones that were published.
 """
 
 import json
@@ -90,16 +90,15 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str, outputs: Mapping[str, str] | None = None):
         self._spark = spark
         self._folder = folder
-        self._outputs = dict(outputs or {})
         self._storage = Storage(spark, folder)
+        self._outputs = {name: self._storage.uri(path) for name, path in (outputs or {}).items()}
         for path in (folder, *self._outputs.values()):
             self._storage.make_folder(path)
         self._entries: dict[str, Entry] = {}
         self._next_number = 0
         for numbered in self._storage.names(folder):
             self._register(numbered)
-        if self.latest:
-            self._publish(self.latest)
+        self._publish_latest()
 
     def __contains__(self, name: str) -> bool:
         return name in self._entries
@@ -122,32 +121,36 @@ class Journal:
         """Yield a draft, and commit and publish it unless the block raises."""
         if name in self:
             raise ValueError(f"{name} is already committed in {self._folder}")
+        self._publish_latest()
         numbered = f"{self._next_number:09d}-{name}"
         with self._storage.workspace(f"{self._folder}/_draft") as folder:
             draft = Draft(self._spark, self._storage, folder)
             yield draft
             totals = self.totals
             totals.update(draft.counts)
-            notes = json.dumps({**draft.notes, "totals": totals})
+            notes = json.dumps({**draft.notes, "totals": totals, "outputs": self._outputs})
             self._storage.write_text(draft.path("notes"), notes)
             self._storage.rename(folder, f"{self._folder}/{numbered}")
-        self._publish(self._register(numbered))
+        self._register(numbered)
+        self._publish_latest()
 
-    def _register(self, numbered: str) -> Entry:
-        entry = Entry(self._spark, self._storage, f"{self._folder}/{numbered}")
+    def _register(self, numbered: str) -> None:
         number, _, name = numbered.partition("-")
-        self._entries[name] = entry
+        self._entries[name] = Entry(self._spark, self._storage, f"{self._folder}/{numbered}")
         self._next_number = int(number) + 1
-        return entry
 
-    def _publish(self, entry: Entry) -> None:
-        for name, target in self._outputs.items():
+    def _publish_latest(self) -> None:
+        entry = self.latest
+        if entry is None or not self._outputs or self._storage.exists(entry.path("published")):
+            return
+        for name, target in entry.notes["outputs"].items():
             for partition in entry.notes["replaces"].get(name, []):
                 retired = entry.path(f"replaced/{name}/{partition}")
                 if not self._storage.exists(retired):
                     self._storage.make_folder(retired.rpartition("/")[0])
                     self._storage.rename(f"{target}/{partition}", retired)
             self._storage.merge(entry.path(name), target)
+        self._storage.make_folder(entry.path("published"))
 
 
 @contextmanager

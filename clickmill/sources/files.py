@@ -1,16 +1,18 @@
 """What all file sources share: the path of a row, and how a folder is watched."""
 
 import re
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickmill.functions.times import millis
 from clickmill.storage import Storage
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 # A landing folder that is copied back or caught up on must not lose them.
-_NEVER_TOO_OLD = "36500d"
+FOREVER = timedelta(days=36_500)
 
 _SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
 
@@ -22,9 +24,12 @@ def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_pat
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
-def stream_options(max_files_per_step: int | None = None) -> dict[str, str]:
+def stream_options(
+    max_files_per_step: int | None = None, remember: timedelta = FOREVER
+) -> dict[str, str]:
+    """Options of a file stream. Files more than `remember` older than the newest are not read."""
     limit = {"maxFilesPerTrigger": str(max_files_per_step)} if max_files_per_step else {}
-    return {"maxFileAge": _NEVER_TOO_OLD, **limit}
+    return {"maxFileAge": f"{millis(remember)}ms", **limit}
 
 
 def watch_parquet(

@@ -4,6 +4,8 @@ A landing folder has one subfolder per producer. Its files must not change once
 a stream reads each path once, and would miss lines that are appended later.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from clickmill.operators.checks import fail_on_malformed
 from clickmill.operators.ordering import POSITION, SLICE, number_placed
 from clickmill.operators.parsing import parse_events
 from clickmill.session import checkpointed
-from clickmill.sources.files import relative_path, stream_options
+from clickmill.sources.files import FOREVER, relative_path, stream_options
 
 # Folder names such as event_date=... stay part of the path and do not become columns.
 _ALL_FILES = {"recursiveFileLookup": "true"}
@@ -23,12 +25,12 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
 
     A file's lines count as having arrived when it was last modified.
     """
-    return _with_origin(spark.read.options(**_ALL_FILES).text(root), root)
+    return _scan(spark, root).drop(SLICE)
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Like `scan_lines`, with each line's line_no, which costs a second pass."""
-    return numbered(scan_lines(spark, root))
+    return numbered(_scan(spark, root))
 
 
 def read_events(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -41,20 +43,29 @@ def read_events(spark: SparkSession, root: str, strict: bool = False) -> DataFra
 
 
 def watch_landing(
-    spark: SparkSession, root: str, max_files_per_step: int | None = None, every_file: bool = False
+    spark: SparkSession,
+    root: str,
+    max_files_per_step: int | None = None,
+    every_file: bool = False,
+    remember: timedelta = FOREVER,
 ) -> DataFrame:
     """A stream of the lines of new files. Jobs pass each step of it through `numbered`.
 
     Unless `every_file` is set, only <producer>/<name>.json counts, so that unfinished .tmp
-    files and subfolders are left alone.
+    files and subfolders are left alone. The stream keeps the paths of `remember`'s worth of
+    files in memory, and ignores older files.
     """
-    reader = spark.readStream.options(**_ALL_FILES, **stream_options(max_files_per_step))
+    reader = spark.readStream.options(**_ALL_FILES, **stream_options(max_files_per_step, remember))
     if every_file:
         return _with_origin(reader.text(root), root)
     lines = _with_origin(reader.option("pathGlobFilter", "*.json").text(root), root)
     return lines.where(is_landing_file("file_path"))
 
 
+def _scan(spark: SparkSession, root: str) -> DataFrame:
+    return _with_origin(spark.read.options(**_ALL_FILES).text(root), root)
+
+
 def _with_origin(text: DataFrame, root: str) -> DataFrame:
     return text.select(
         relative_path(text.sparkSession, root).alias("file_path"),

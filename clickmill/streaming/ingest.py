@@ -11,7 +11,7 @@ from clickmill.sinks.journal import Draft, publishing
 from clickmill.sinks.layouts import by_hour
 from clickmill.sources.files import watch_parquet
 from clickmill.sources.landing import numbered
-from clickmill.streaming.jobs import SteppedJob, StreamJob, parquet_sink
+from clickmill.streaming.jobs import SteppedJob, StreamJob, parquet_sink, sink_has_written
 
 MAX_ROWS_PER_BACKLOG_FILE = 1_000_000
 
@@ -57,6 +57,9 @@ class HourlyAppender(StreamJob):
             "set_aside": parquet_sink(self.stream.where(untimed), self._set_aside),
         }
 
+    def has_written(self) -> bool:
+        return sink_has_written(self.spark, self._output)
+
 
 class BacklogWorker(SteppedJob):
     """Appends a backlog to `output` in steps of at most `row_cap` rows, counting as it goes.

@@ -9,12 +9,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickmill.functions.times import millis
 from clickmill.session import settings
 from clickmill.sinks.journal import Draft, Journal
+from clickmill.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -36,11 +37,16 @@ class StreamJob(ABC):
         self.stream = stream
         self.state = state
         self.spark = stream.sparkSession
+        self.storage = Storage(self.spark, state)
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's queries by name, not yet started."""
 
+    @abstractmethod
+    def has_written(self) -> bool:
+        """Whether the job's outputs remember steps of an earlier run."""
+
     def configure(self, conf: Mapping[str, str]) -> None:
         """Add SQL settings, such as the state store's, that hold for this job's queries only."""
         self.conf = {**self.conf, **conf}
@@ -66,12 +72,6 @@ class StreamJob(ABC):
                     self._check(queries)
             self._check(queries)
 
-    def _check(self, queries: list[StreamingQuery]) -> None:
-        for query in queries:
-            if failure := query.exception():
-                raise failure
-            self.inspect(query)
-
     def drain(self) -> None:
         """Give out whatever is still held back. Call it when the input has ended."""
 
@@ -81,13 +81,22 @@ class StreamJob(ABC):
     def inspect(self, query: StreamingQuery) -> None:
         """Called regularly with each query, to look at its recent progress; may raise."""
 
+    def _check(self, queries: list[StreamingQuery]) -> None:
+        for query in queries:
+            if failure := query.exception():
+                raise failure
+            self.inspect(query)
+
     @contextmanager
     def _running(self, **trigger) -> Iterator[list[StreamingQuery]]:
-        queries = []
+        writers, checkpoints, queries = self.writers(), f"{self.state}/checkpoint", []
+        # A new checkpoint counts steps from 0, and the outputs would skip those as repeats.
+        if self.has_written() and not self.storage.exists(checkpoints):
+            raise RuntimeError(f"The job has written before, but {checkpoints} is gone.")
         try:
             with _starting, settings(self.spark, self.conf):
-                for name, writer in self.writers().items():
-                    writer = writer.option("checkpointLocation", f"{self.state}/checkpoint/{name}")
+                for name, writer in writers.items():
+                    writer = writer.option("checkpointLocation", f"{checkpoints}/{name}")
                     queries.append(writer.trigger(**trigger).start())
             yield queries
         finally:
@@ -129,14 +138,15 @@ class SteppedJob(StreamJob):
         writer = self.stream.writeStream.outputMode(self.output_mode)
         return {"steps": writer.foreachBatch(self._apply)}
 
+    def has_written(self) -> bool:
+        return self.journal.latest is not None
+
     def _open_journal(self) -> Journal:
         self._journal = Journal(self.spark, f"{self.state}/journal", self._outputs)
         return self._journal
 
     def _apply(self, rows: DataFrame, step_no: int) -> None:
         with self._lock:
-            if f"step-{step_no + 1}" in self.journal:
-                raise RuntimeError(f"The checkpoint in {self.state} is older than its journal.")
             if f"step-{step_no}" in self.journal:
                 pass_through(rows)
                 return
@@ -157,3 +167,8 @@ def interval(span: timedelta) -> str:
 def parquet_sink(rows: DataFrame, folder: str) -> DataStreamWriter:
     """Spark's own exactly-once file sink. No other writer may add files to its folder."""
     return rows.writeStream.format("parquet").option("path", folder)
+
+
+def sink_has_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a `parquet_sink` has ever been started on `folder`."""
+    return Storage(spark, folder).exists(f"{folder}/_spark_metadata")

@@ -27,6 +27,9 @@ class LiveTable(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"totals": self.stream.writeStream.outputMode("update").foreachBatch(self._upsert)}
 
+    def has_written(self) -> bool:
+        return self.table.exists
+
     def read(self) -> DataFrame:
         if self.table.exists:
             return self.table.read()

@@ -11,8 +11,7 @@ from clickmill.functions.columns import all_filled, holds
 from clickmill.functions.prices import money_total, valid_price
 from clickmill.functions.times import DAY_MS, LAST_MS, millis
 from clickmill.schema import ADD_TO_CART, COMMERCE_TYPES, PURCHASE
-from clickmill.storage import Storage
-from clickmill.streaming.jobs import StreamJob, interval, parquet_sink
+from clickmill.streaming.jobs import StreamJob, interval, parquet_sink, sink_has_written
 
 MAX_SKEW = timedelta(hours=1)
 
@@ -46,8 +45,7 @@ class WindowedJob(StreamJob):
         self._set_aside = set_aside
         self._max_skew = max_skew
         self._end_folder = f"{state}/end-of-input"
-        self._storage = Storage(self.spark, state)
-        self._storage.make_folder(self._end_folder)
+        self.storage.make_folder(self._end_folder)
         self._windows, self._off_time = self._plan(events)
 
     @abstractmethod
@@ -81,11 +79,14 @@ class WindowedJob(StreamJob):
             "set_aside": parquet_sink(self._off_time, self._set_aside),
         }
 
+    def has_written(self) -> bool:
+        return sink_has_written(self.spark, self._output)
+
     def drain(self) -> None:
         marker = f"{self._end_folder}/end.json"
-        if not self._storage.exists(marker):
-            self._storage.write_text(f"{self._end_folder}/.end", f'{{"ms": {_END_OF_INPUT_MS}}}')
-            self._storage.rename(f"{self._end_folder}/.end", marker)
+        if not self.storage.exists(marker):
+            self.storage.write_text(f"{self._end_folder}/.end", f'{{"ms": {_END_OF_INPUT_MS}}}')
+            self.storage.rename(f"{self._end_folder}/.end", marker)
         self.catch_up()
 
     def inspect(self, query: StreamingQuery) -> None:
