@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.sources.archive import read_archived_events
+from clickmill.sources.avro_files import read_avro_events
 from clickmill.storage import Storage
 
 Run = Callable[[SparkSession, argparse.Namespace], object]
@@ -19,7 +20,7 @@ _MEANINGS = {
     "barren": "folder for the list of files without records",
     "compacted": "new folder for the compacted archive",
     "database": "catalog database",
-    "events": "catalog table, Parquet table, or JSON archive under event_date= folders",
+    "events": "catalog table, or path of a Parquet table or of a JSON or Avro archive",
     "files": "folder of Avro files",
     "job_name": "name under which the job reports and keeps its progress",
     "lake": "root folder for archive, quarantine, processed table and progress",
@@ -62,6 +63,14 @@ def read_events(spark: SparkSession, source: str) -> DataFrame:
     """Typed events from a table name, or from a path, which has a slash in it."""
     if "/" not in source:
         return spark.table(source)
-    if any(name.startswith("event_date=") for name in Storage(spark, source).names(source)):
+    name = _first_file_name(Storage(spark, source), source)
+    if name.endswith(".avro"):
+        return read_avro_events(spark, source)
+    if name.endswith((".json", ".txt")):
         return read_archived_events(spark, source)
     return spark.read.parquet(source)
+
+
+def _first_file_name(storage: Storage, folder: str) -> str:
+    name = next(iter(storage.names(folder)), "")
+    return _first_file_name(storage, f"{folder}/{name}") if "=" in name else name

@@ -5,7 +5,19 @@ import pytest
 
 from clickmill.cli import build_parser, main
 from clickmill.schema import ACTION
-from tests.support import append, at, bag, frame, tuples
+from tests import plain
+from tests.support import (
+    append,
+    at,
+    bag,
+    deliveries,
+    event,
+    events,
+    frame,
+    line,
+    tuples,
+    write_files,
+)
 
 
 @pytest.fixture
@@ -44,6 +56,51 @@ def test_from_actions_to_reports(spark, tmp_path, clickmill):
     assert "161.00" in clickmill("report ~/archive --kind daily-revenue")
 
 
+@pytest.fixture
+def inputs(spark, tmp_path):
+    """A little of every kind of input: ~/events, ~/landing, ~/json and ~/avro."""
+    append(events(spark, [event(), event(), event(user_id=None)]), tmp_path / "events")
+    write_files(tmp_path / "landing", {"shop/a.json": f"{line()}\n{line()}\nheartbeat\n"})
+    for topic, payload in (("json", line().encode()), ("avro", plain.avro_record(event()))):
+        append(deliveries(spark, [(0, 1, 0, payload), (0, 3, 1, payload)]), tmp_path / topic)
+
+
+# Command lines to run in turn, and a part of what the last one prints.
+RUNS = {
+    "publish-json ~/events ~/out --topic t": '{"sent": 3}',
+    "publish-avro ~/events ~/out ~/bad --topic t": '{"rejected": 1, "sent": 2}',
+    "export-avro ~/events ~/avro-files ~/bad; transform-avro ~/avro-files ~/out ~/barren": (
+        '{"barren_files": 0, "processed": 2}'
+    ),
+    "archive ~/landing ~/archive ~/bad; compact ~/archive ~/out --max-lines 9": '{"lines": 2}',
+    "archive-batches ~/landing ~/out ~/bad; audit-archive ~/out --kind audit-batch-sizes": "short",
+    "backfill ~/events ~/out --first 2025-03-08 --last 2025-03-08": '{"processed": 3}',
+    "merge ~/events ~/out --load-no 1; merge ~/events ~/out --load-no 1": '{"merged": false}',
+    "end-to-end ~/landing ~/lake whole_shop raw --run-time 2025-04-01": '"processed": 2',
+    "ingest-lines ~/landing ~/out ~/state --once --remember 3600": '{"lines": 3}',
+    "archive-topic ~/avro ~/out ~/bad ~/state --once; report ~/out --kind top-products": "25.00",
+    "batch-topic ~/json ~/out ~/state --once --no-drain": '{"flushed": 0}',
+    "transform-topic ~/json ~/out ~/bad ~/state --once": '"processed": 2',
+    "drop-retries ~/json ~/out ~/state --once; audit-topic ~/out --kind audit-offsets": "1|  ",
+    "append-hourly ~/events ~/out ~/bad ~/state --once; report ~/out --kind hot-keys": "u1",
+    "live-table ~/events ~/out ~/state --once --kind user-profiles": "{}",
+    "live-windows ~/events ~/out ~/bad ~/state --once --drain --kind sliding-revenue": "{}",
+    "audit-landing ~/landing --kind malformed-lines": "heartbeat",
+    "audit-topic ~/avro --kind decode-avro": "purchase",
+    "distinct-users ~/events ~/out": "2025-03-08",
+    "forecast-volume ~/events --start 2025-03-08 --alerts": "deviation",
+    "train-purchase-model ~/events ~/model --before 2025-03-09; score-sessions ~/events ~/model": (
+        "s1"
+    ),
+}
+
+
+@pytest.mark.parametrize("commands", RUNS, ids=lambda commands: commands.split()[0])
+def test_a_command_reaches_its_job(inputs, clickmill, commands):
+    printed = [clickmill(command) for command in commands.split(";")]
+    assert RUNS[commands] in printed[-1]
+
+
 def test_settings_can_come_from_a_file(tmp_path):
     (tmp_path / "watch.args").write_text("--batch-size=500\n--max-wait=60\n")
     args = build_parser().parse_args(["watch", "a", "b", "c", "d", f"@{tmp_path}/watch.args"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.schema import AVRO_FIELDS
-from clickmill.session import settings, shared_folder
+from clickmill.session import checkpointed, settings, shared_folder
 from clickmill.sources import catalog
 from clickmill.sources.archive import in_hour
 from clickmill.sources.avro_files import barren_files, read_avro_events
@@ -14,7 +14,7 @@ from clickmill.sources.landing import read_events, read_lines
 from clickmill.sources.replay import Replay
 from clickmill.sources.topic import from_kafka
 from tests import plain
-from tests.support import at, bag, event, frame, line, plan_of, tuples, write_files
+from tests.support import at, bag, event, frame, line, plan_of, tuples, visible_files, write_files
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
@@ -106,6 +106,13 @@ def test_kafka_records_become_deliveries(spark):
     assert tuples(from_kafka(frame(spark, schema, [(b"x", 1, 2, at(0))]))) == [(1, 2, at(0), b"x")]
 
 
+def test_checkpoints_go_to_the_configured_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert checkpointed(spark.range(3)).count() == 3
+    assert visible_files(tmp_path) == []
+    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf=SimpleNamespace(get=lambda key, default: default),
