@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from clickmill.sources.files import watch_parquet
 from clickmill.storage import Storage
 
+MIN_STEPS = 3
+
+# A job's state is released between steps, so a step must not grow with the table.
+ROWS_PER_CORE_AND_STEP = 1_000_000
+
 
 class Replay:
-    """Feeds `rows` to `stream` in about `steps` equal steps of rising `position`.
+    """Feeds `rows` to `stream` in about equal steps of rising `position`.
 
     Each turn of a loop over the replay lets one more step arrive. Rows of equal position
     arrive together, and no rows make one empty step. The stream has the given `columns`.
+    Unless `steps` says how many there are, they are sized for the cluster.
     """
 
     def __init__(
@@ -21,17 +27,19 @@ class Replay:
         rows: DataFrame,
         position: Column,
         folder: str,
-        steps: int = 3,
+        steps: int | None = None,
         columns: Sequence[str] = ("*",),
     ):
         spark = rows.sparkSession
         self._storage = Storage(spark, folder)
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
+        rows_per_step = ROWS_PER_CORE_AND_STEP * spark.sparkContext.defaultParallelism
+        steps = steps or max(MIN_STEPS, -(-rows.count() // rows_per_step))
         position = position.cast("double")
         shares = [step / steps for step in range(1, steps)]
-        cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-        step = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-        numbered = rows.select(*columns, F.format_string("%06d", step).alias("step"))
+        cuts = rows.select(position.alias("at")).approxQuantile("at", shares, 0.05 / steps)
+        step = F.format_string("%06d", _step_of(position, cuts))
+        numbered = rows.select(*columns, step.alias("step"))
         numbered.write.partitionBy("step").parquet(self._waiting)
         self.n_files = len(spark.read.schema(numbered.schema).parquet(self._waiting).inputFiles())
         self.stream = watch_parquet(spark, self._arrived, numbered.drop("step").schema)
@@ -43,3 +51,13 @@ class Replay:
             yield
         if not waiting:
             yield
+
+
+def _step_of(position: Column, cuts: list[float], first: int = 0) -> Column:
+    """How many of the sorted `cuts` lie below `position`, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    earlier = _step_of(position, cuts[:middle], first)
+    later = _step_of(position, cuts[middle + 1 :], first + middle + 1)
+    return F.when(position <= cuts[middle], earlier).otherwise(later)

@@ -24,6 +24,15 @@ _starting = threading.Lock()
 
 _INSPECT_EVERY = timedelta(seconds=30)
 
+# State grows with users and traffic, so it lives in RocksDB and not on the executors' heaps,
+# unless the session chooses otherwise.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """One or more queries over `stream`, whose progress lives in the folder `state`.
@@ -48,7 +57,7 @@ class StreamJob(ABC):
         """Whether the job's outputs remember steps of an earlier run."""
 
     def configure(self, conf: Mapping[str, str]) -> None:
-        """Add SQL settings, such as the state store's, that hold for this job's queries only."""
+        """Add SQL settings that hold for this job's queries only."""
         self.conf = {**self.conf, **conf}
 
     def catch_up(self) -> None:
@@ -87,6 +96,10 @@ class StreamJob(ABC):
                 raise failure
             self.inspect(query)
 
+    def _query_conf(self) -> dict[str, str]:
+        store = {key: self.spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
+        return {**store, **self.conf}
+
     @contextmanager
     def _running(self, **trigger) -> Iterator[list[StreamingQuery]]:
         writers, checkpoints, queries = self.writers(), f"{self.state}/checkpoint", []
@@ -94,7 +107,7 @@ class StreamJob(ABC):
         if self.has_written() and not self.storage.exists(checkpoints):
             raise RuntimeError(f"The job has written before, but {checkpoints} is gone.")
         try:
-            with _starting, settings(self.spark, self.conf):
+            with _starting, settings(self.spark, self._query_conf()):
                 for name, writer in writers.items():
                     writer = writer.option("checkpointLocation", f"{checkpoints}/{name}")
                     queries.append(writer.trigger(**trigger).start())

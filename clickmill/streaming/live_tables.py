@@ -17,7 +17,7 @@ class LiveTable(StreamJob):
 
     The rows hold totals, not increments, so a repeated step cannot count anything twice. Each
     task aggregates before the shuffle, which tames a hot key. There is no watermark, so the
-    state has one row per key of the table; give large ones the RocksDB state store.
+    state has one row per key of the table.
     """
 
     def __init__(self, totals: DataFrame, key: list[str], folder: str, state: str):

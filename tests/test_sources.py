@@ -92,12 +92,12 @@ def test_a_registered_archive_shows_new_partitions_and_reads_only_the_one_asked_
 
 
 def test_a_replay_lets_all_rows_arrive_in_order(spark, tmp_path):
-    replay = Replay(spark.range(90), F.floor(F.col("id") / 10), str(tmp_path))
+    replay = Replay(spark.range(90), F.floor(F.col("id") / 10), str(tmp_path), steps=5)
     arrived = [
         spark.read.parquet(str(tmp_path / "arrived")).agg(F.count("*"), F.max("id")).first()
         for _ in replay
     ]
-    assert len(arrived) == 3 and arrived[-1][0] == 90
+    assert len(arrived) == 5 and arrived[-1][0] == 90
     assert all(count == highest + 1 and count % 10 == 0 for count, highest in arrived)
 
 
