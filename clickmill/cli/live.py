@@ -11,7 +11,7 @@ from clickmill.cli.arguments import add_run_time, command, seconds
 from clickmill.sources.catalog import watch_table
 from clickmill.sources.files import FOREVER, watch_parquet
 from clickmill.sources.landing import watch_landing
-from clickmill.sources.topic import watch_topic
+from clickmill.sources.topic import watch_outbox, watch_topic
 from clickmill.streaming import batchers, dedupe, ingest, live_tables, windows
 from clickmill.streaming.jobs import SteppedJob, StreamJob
 from clickmill.streaming.transform import TopicTransform
@@ -47,6 +47,12 @@ def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     return watch_table(spark, database or spark.catalog.currentDatabase(), table, args.max_files)
 
 
+def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.outbox_topic:
+        return watch_outbox(spark, args.topic, args.outbox_topic, args.max_files)
+    return watch_topic(spark, args.topic, args.max_files)
+
+
 def watch(spark: SparkSession, args: Namespace) -> dict:
     """Watch a landing folder, and archive its events in batches by size or time."""
     lines = watch_landing(spark, args.landing, args.max_files, remember=args.remember)
@@ -64,7 +70,7 @@ def ingest_lines(spark: SparkSession, args: Namespace) -> dict:
 
 def archive_topic(spark: SparkSession, args: Namespace) -> dict:
     """Archive a topic's Avro messages in batches, as Avro files."""
-    deliveries = watch_topic(spark, args.topic, args.max_files)
+    deliveries = _deliveries(spark, args)
     job = batchers.AvroArchiver(
         deliveries, args.archive, args.quarantine, args.state, args.batch_size, args.max_wait
     )
@@ -73,21 +79,21 @@ def archive_topic(spark: SparkSession, args: Namespace) -> dict:
 
 def batch_topic(spark: SparkSession, args: Namespace) -> dict:
     """Batch a topic's messages by size or time, whatever they hold."""
-    deliveries = watch_topic(spark, args.topic, args.max_files)
+    deliveries = _deliveries(spark, args)
     job = batchers.TopicBatcher(deliveries, args.target, args.state, args.batch_size, args.max_wait)
     return _run(job, args)
 
 
 def transform_topic(spark: SparkSession, args: Namespace) -> dict:
     """Append a topic's JSON events to a processed table."""
-    deliveries = watch_topic(spark, args.topic, args.max_files)
+    deliveries = _deliveries(spark, args)
     job = TopicTransform(deliveries, args.processed, args.quarantine, args.state, args.run_time)
     return _run(job, args)
 
 
 def drop_retries(spark: SparkSession, args: Namespace) -> dict:
     """Copy a topic's messages without redeliveries and quick retries."""
-    deliveries = watch_topic(spark, args.topic, args.max_files)
+    deliveries = _deliveries(spark, args)
     return _run(dedupe.RetryFilter(deliveries, args.target, args.state, args.within), args)
 
 
@@ -116,6 +122,8 @@ def _live_command(commands, run, *positionals: str, drains: bool = False) -> Arg
         "--every", type=seconds, default="1", help="seconds between looks for input"
     )
     parser.add_argument("--max-files", type=int, help="most input files per step")
+    if "topic" in positionals:
+        parser.add_argument("--outbox-topic", help="the folder is an outbox; read this topic of it")
     if "landing" in positionals:
         parser.add_argument(
             "--remember", type=seconds, default=FOREVER, help="ignore older files, in seconds"

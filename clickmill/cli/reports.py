@@ -1,7 +1,7 @@
 """Commands that compute a table: audits, reports and models."""
 
 from argparse import ArgumentParser, Namespace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from clickmill.functions.times import millis
 from clickmill.models import crawlers, forecast, purchase, recommend, segments
 from clickmill.operators import audits, batching, checks, consolidate, messages, profiles
 from clickmill.schema import MESSAGE
-from clickmill.sources.archive import read_batch_files
+from clickmill.sources.archive import read_batch_files, read_hour
 from clickmill.sources.landing import read_lines, scan_lines
 
 
@@ -88,6 +88,11 @@ def audit_archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return _ARCHIVE_AUDITS[args.kind](_archive(spark, args))
 
 
+def fetch_hour(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the lines of one date and hour of an archive, without touching the rest."""
+    return read_hour(spark, args.archive, args.date, args.hour)
+
+
 def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare what landed with what was archived."""
     read = read_lines if _COMPARISONS[args.kind] is audits.lines_to_replay else scan_lines
@@ -150,6 +155,10 @@ def add_commands(commands) -> None:
         parser.add_argument(
             "--streamed", action="store_true", help="the archive was written by `watch`"
         )
+    parser = _table_command(commands, fetch_hour, "archive")
+    parser.add_argument("--date", type=date.fromisoformat, required=True)
+    parser.add_argument("--hour", type=int, required=True)
+
     _table_command(commands, audit_topic, "topic", kinds=_TOPIC_AUDITS)
     _table_command(commands, report, "events", kinds=_REPORTS)
     _table_command(commands, distinct_users, "events", "target")

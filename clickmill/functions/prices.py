@@ -45,7 +45,7 @@ def price_problem(text: ColumnOrName, price_range: tuple[float, float] = PRICE_R
     """Why a price fails its check: missing, not_numeric or out_of_range. Null if it passes."""
     text = as_column(text)
     low, high = (F.lit(str(bound)).cast("decimal(38,24)") for bound in price_range)
-    # The double copes with any exponent; the decimal settles what a double rounds onto a bound.
+    # The double copes with any exponent; the decimal settles values very near a bound.
     roughly_inside = holds(text.try_cast("double").between(*price_range))
     return (
         F.when(text.isNull(), "missing")

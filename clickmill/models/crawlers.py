@@ -53,7 +53,7 @@ class NormalPace:
         low, middle, high = map(math.log, quartiles or [2, 2, 2])
         return cls(middle, max((high - low) / _QUARTILE_SPAN, _MIN_SPREAD))
 
-    def judge(self, sessions: DataFrame, threshold: float = 5.0) -> DataFrame:
+    def flag(self, sessions: DataFrame, threshold: float = 5.0) -> DataFrame:
         """Add `score`, the standard deviations above the normal pace, and is_crawler."""
         score = (F.ln("events_per_minute") - self.centre) / self.spread
         is_crawler = (score > threshold) & (F.col("n_events") >= MIN_EVENTS)
@@ -61,12 +61,12 @@ class NormalPace:
 
 
 def detect_crawlers(events: DataFrame) -> DataFrame:
-    """Learn the normal pace from the sessions of `events`, and judge each of them by it."""
+    """Learn the normal pace from the sessions of `events`, and measure each of them by it."""
     sessions = checkpointed(session_pace(events))
-    return NormalPace.fit(sessions).judge(sessions)
+    return NormalPace.fit(sessions).flag(sessions)
 
 
-def without_crawlers(events: DataFrame, judged: DataFrame) -> DataFrame:
+def without_crawlers(events: DataFrame, scored: DataFrame) -> DataFrame:
     """The events of all sessions that were not flagged."""
-    flagged = judged.where("is_crawler").select("session_id").hint("rebalance")
+    flagged = scored.where("is_crawler").select("session_id").hint("rebalance")
     return events.join(flagged, "session_id", "anti").select(*events.columns)

@@ -11,19 +11,12 @@ from clickmill.functions.properties import get_property, property_summary, prope
 from clickmill.functions.times import instant
 from clickmill.operators.messages import decode_avro
 from clickmill.plans import archive, merge, produce, transform, validate
-from clickmill.schema import (
-    ARCHIVED_EVENT,
-    EVENT,
-    HOURLY,
-    HOURLY_PARTITIONS,
-    LINE_ORIGIN,
-    SCALAR_FIELDS,
-)
+from clickmill.schema import ARCHIVED_EVENT, EVENT, HOURLY_PARTITIONS, LINE_ORIGIN, SCALAR_FIELDS
 from clickmill.session import scratch_folder
 from clickmill.sources import catalog
 from clickmill.sources.archive import (
-    in_hour,
     read_archived_lines,
+    read_hour,
     read_hourly_lines,
     read_processed,
     read_quarantine,
@@ -31,7 +24,8 @@ from clickmill.sources.archive import (
 from clickmill.sources.avro_files import read_avro_events
 from clickmill.sources.landing import read_lines
 from clickmill.sources.tables import AVRO_TOPIC, JSON_TOPIC, RUN_TIME, load_table, table_path
-from clickmill.sources.topic import read_outbox
+from clickmill.sources.topic import read_outbox, watch_outbox
+from clickmill.streaming.batchers import AvroArchiver
 
 log = logging.getLogger(__name__)
 
@@ -128,8 +122,7 @@ def scan_archive_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines filed under 8 March 2025, 18:00, read from that one partition."""
     folder = scratch_folder(spark, "by-folder")
     archive.store_by_folder(load_table(spark, sf_dir, "archive_lines"), folder)
-    stored = spark.read.schema(f"{LINE_ORIGIN}, line string, {HOURLY}").parquet(folder)
-    return in_hour(stored, date(2025, 3, 8), 18).drop(*HOURLY_PARTITIONS)
+    return read_hour(spark, folder, date(2025, 3, 8), 18, f"{LINE_ORIGIN}, line string", "parquet")
 
 
 def scan_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -162,6 +155,20 @@ def process_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_processed(spark, output)
 
 
+def process_through_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The processed table after the events went the Avro way: topic, hourly files, transform."""
+    folder = scratch_folder(spark, "through-topic")
+    outbox, files, output = f"{folder}/outbox", f"{folder}/archive", f"{folder}/processed"
+    events = load_table(spark, sf_dir, "raw_events")
+    produce.publish_avro(events, AVRO_TOPIC, outbox, f"{folder}/rejected")
+    deliveries = watch_outbox(spark, outbox, AVRO_TOPIC)
+    archiver = AvroArchiver(deliveries, files, f"{folder}/quarantine", f"{folder}/state")
+    archiver.catch_up()
+    archiver.drain()
+    transform.transform_avro_files(spark, files, output, f"{folder}/barren", RUN_TIME)
+    return read_processed(spark, output)
+
+
 def backfill_processed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The processed table of all daily runs, after 8 to 10 March 2025 were redone a day later."""
     output = scratch_folder(spark, "backfilled")

@@ -75,6 +75,8 @@ SELECT {SCALARS}, {PROPERTY_TEXTS} AS properties FROM raw_events WHERE {FITS_SCH
 
 PROCESSED_EVENTS = f"SELECT {processed(PRICE)} FROM raw_events"
 
+PROCESSED_FITTING_EVENTS = f"{PROCESSED_EVENTS} WHERE {FITS_SCHEMA}"
+
 _BACKFILL_TIME = f"""CASE WHEN run_date BETWEEN DATE '2025-03-08' AND DATE '2025-03-10'
     THEN TIMESTAMPTZ '2025-04-02 00:00:00+00' ELSE {RUN_TIME} END"""
 

@@ -14,16 +14,16 @@ def split_landing(
 ) -> dict[str, int]:
     """Write good lines unchanged, and bad ones with origin and verdict; count each verdict.
 
-    One pass judges and writes both kinds, without a shuffle.
+    One pass checks and writes both kinds, without a shuffle.
     """
     spark = lines.sparkSession
     is_ok = F.col("verdict") == "ok"
     text = F.when(is_ok, F.col("line")).otherwise(quarantine_record(F.col("verdict")))
-    judged = with_verdict(lines, rules).select(is_ok.alias("ok"), text.alias("value"))
+    checked = with_verdict(lines, rules).select(is_ok.alias("ok"), text.alias("value"))
     with publishing(spark, accepted=accepted, rejected=rejected) as draft:
-        judged.write.partitionBy("ok").text(draft.path("judged"))
-        draft.split_off("judged/ok=true", "accepted")
-        draft.split_off("judged/ok=false", "rejected")
+        checked.write.partitionBy("ok").text(draft.path("checked"))
+        draft.split_off("checked/ok=true", "accepted")
+        draft.split_off("checked/ok=false", "rejected")
         reasons = read_quarantine(spark, draft.path("rejected")).groupBy("reason").count()
         draft.counts.update(reasons.collect(), ok=draft.count_lines("accepted"))
         require_equal(read=lines.count(), written=sum(draft.counts.values()))

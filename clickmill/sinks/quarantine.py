@@ -27,7 +27,7 @@ def write_message_quarantine(draft: Draft, messages: DataFrame) -> None:
 
 def reject_misfits(draft: Draft, events: DataFrame, reason: Column) -> DataFrame:
     """Write the rows that have a `reason` to the draft's `rejected`; return the others."""
-    judged = events.withColumn("reason", reason)
-    draft.keep("rejected", judged.where("reason IS NOT NULL"))
+    checked = events.withColumn("reason", reason)
+    draft.keep("rejected", checked.where("reason IS NOT NULL"))
     draft.counts["rejected"] = draft.table("rejected").count()
-    return judged.where("reason IS NULL").drop("reason")
+    return checked.where("reason IS NULL").drop("reason")

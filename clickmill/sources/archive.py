@@ -52,9 +52,23 @@ def read_archived_events(spark: SparkSession, root: str) -> DataFrame:
     return events.withColumn("archived_at", F.col("_metadata.file_modification_time"))
 
 
-def in_hour(archive: DataFrame, event_date: date, hour: int) -> DataFrame:
-    """One partition of an hourly table. Spark opens only the files of that folder."""
-    return archive.where((F.col("event_date") == event_date) & (F.col("hour") == f"{hour:02d}"))
+def read_hour(
+    spark: SparkSession,
+    root: str,
+    event_date: date,
+    hour: int,
+    schema: str = "value string",
+    file_format: str = "text",
+) -> DataFrame:
+    """What one date and hour folder holds; no rows if there is no such folder.
+
+    A filter on the partition columns would open only these files too, but would first list the
+    whole archive.
+    """
+    folder = f"{root}/event_date={event_date.isoformat()}/hour={hour:02d}"
+    if not Storage(spark, root).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.format(file_format).schema(schema).load(folder)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Topics as tables of deliveries: partition_id, message_offset, appended_at, payload."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.schema import MESSAGE
 from clickmill.sources.files import watch_parquet
 
+_OUTGOING = "topic string, value binary"
+
 
 def watch_topic(
     spark: SparkSession, folder: str, max_files_per_step: int | None = None
@@ -25,4 +28,21 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 def read_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that producer jobs delivered to `folder`: topic, value."""
-    return spark.read.schema("topic string, value binary").parquet(folder)
+    return spark.read.schema(_OUTGOING).parquet(folder)
+
+
+def watch_outbox(
+    spark: SparkSession, folder: str, topic: str, max_files_per_step: int | None = None
+) -> DataFrame:
+    """An outbox's messages for `topic` as a stream of deliveries, for running without a broker.
+
+    Each file stands for a partition, in which a message's offset is its row number. So a
+    consumer keeps a row of state per file, and no batch spans two files.
+    """
+    messages = watch_parquet(spark, folder, _OUTGOING, max_files_per_step)
+    return messages.where(F.col("topic") == topic).selectExpr(
+        "xxhash64(_metadata.file_name) AS partition_id",
+        "_metadata.row_index AS message_offset",
+        "_metadata.file_modification_time AS appended_at",
+        "value AS payload",
+    )

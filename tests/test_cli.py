@@ -67,12 +67,16 @@ def inputs(spark, tmp_path):
 
 # Command lines to run in turn, and a part of what the last one prints.
 RUNS = {
-    "publish-json ~/events ~/out --topic t": '{"sent": 3}',
+    "publish-json ~/events ~/box --topic t; publish-json ~/events ~/box --topic other; "
+    "transform-topic ~/box ~/out ~/bad ~/state --once --outbox-topic t": (
+        '{"processed": 2, "quarantined": 1}'
+    ),
     "publish-avro ~/events ~/out ~/bad --topic t": '{"rejected": 1, "sent": 2}',
     "export-avro ~/events ~/avro-files ~/bad; transform-avro ~/avro-files ~/out ~/barren": (
         '{"barren_files": 0, "processed": 2}'
     ),
     "archive ~/landing ~/archive ~/bad; compact ~/archive ~/out --max-lines 9": '{"lines": 2}',
+    "archive ~/landing ~/out ~/bad; fetch-hour ~/out --date 2025-03-08 --hour 23": "shop/a.json",
     "archive-batches ~/landing ~/out ~/bad; audit-archive ~/out --kind audit-batch-sizes": "short",
     "backfill ~/events ~/out --first 2025-03-08 --last 2025-03-08": '{"processed": 3}',
     "merge ~/events ~/out --load-no 1; merge ~/events ~/out --load-no 1": '{"merged": false}',

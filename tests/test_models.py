@@ -150,6 +150,6 @@ def test_fast_sessions_are_flagged_but_not_long_ones_or_retry_storms(spark):
     rows += session("crawler", 900, 1000) + session("patient", 400, 45_000)
     rows += session("retries", 500, 0) + session("double click", 3, 100)
     table = events(spark, rows)
-    judged = crawlers.detect_crawlers(table)
-    assert tuples(judged.where("is_crawler"), "session_id") == [("crawler",)]
-    assert crawlers.without_crawlers(table, judged).count() == len(rows) - 900
+    scored = crawlers.detect_crawlers(table)
+    assert tuples(scored.where("is_crawler"), "session_id") == [("crawler",)]
+    assert crawlers.without_crawlers(table, scored).count() == len(rows) - 900

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmill.schema import AVRO_FIELDS
 from clickmill.session import checkpointed, settings, shared_folder
 from clickmill.sources import catalog
-from clickmill.sources.archive import in_hour
+from clickmill.sources.archive import read_hour
 from clickmill.sources.avro_files import barren_files, read_avro_events
 from clickmill.sources.landing import read_events, read_lines
 from clickmill.sources.replay import Replay
@@ -78,7 +78,7 @@ def test_avro_files_of_all_versions_are_read_up_to_their_damage(spark, tmp_path)
     ]
 
 
-def test_a_registered_archive_shows_new_partitions_and_reads_only_the_one_asked_for(
+def test_a_registered_archive_shows_new_partitions_and_prunes_them(
     spark, tmp_path
 ):
     database = catalog.scratch_database(spark)
@@ -87,8 +87,15 @@ def test_a_registered_archive_shows_new_partitions_and_reads_only_the_one_asked_
         catalog.register_archive(spark, database, "events", root)
     table = catalog.read_table(spark, database, "events")
     assert bag(table, "hour", "user_id") == {("05", "u1"): 1, ("06", "u1"): 1}
-    one_hour = in_hour(table, date(2025, 3, 8), 5)
-    assert "(1 paths)" in plan_of(one_hour) and one_hour.count() == 1
+    assert "(1 paths)" in plan_of(table.where("event_date = '2025-03-08' AND hour = '05'"))
+
+
+def test_one_hour_is_read_by_its_folder_alone(spark, tmp_path):
+    files = {f"event_date=2025-03-08/hour={hour}/a.json": f"{hour}\n\n" for hour in ("05", "06")}
+    root = write_files(tmp_path, files)
+    one_hour = read_hour(spark, root, date(2025, 3, 8), 5)
+    assert len(one_hour.inputFiles()) == 1 and tuples(one_hour) == [("05",), ("",)]
+    assert read_hour(spark, root, date(2025, 3, 8), 7).count() == 0
 
 
 def test_a_replay_lets_all_rows_arrive_in_order(spark, tmp_path):
