@@ -67,9 +67,8 @@ class PurchaseModel:
         Sessions that look alike are trained on as one weighted row, so the optimizer's passes
         read a table that hardly grows with traffic.
         """
-        sessions = checkpointed(
-            session_starts(events.where(F.col("event_timestamp") < millis(before)))
-        )
+        past = events.where(F.col("event_timestamp") < millis(before))
+        sessions = checkpointed(session_starts(past))
         history = checkpointed(
             sessions.where(all_filled("user_id"))
             .groupBy("user_id")
@@ -93,9 +92,8 @@ class PurchaseModel:
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """session_id, start_ms, purchased and score for rows of `session_starts`."""
-        predictions = self.regression.transform(
-            _with_habit(sessions, self.history, leave_out_own=False)
-        )
+        described = _with_habit(sessions, self.history, leave_out_own=False)
+        predictions = self.regression.transform(described)
         score = vector_to_array("probability")[1]
         return predictions.select("session_id", "start_ms", "purchased", score.alias("score"))
 
@@ -105,9 +103,8 @@ class PurchaseModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "PurchaseModel":
-        return cls(
-            PipelineModel.load(f"{folder}/regression"), spark.read.parquet(f"{folder}/history")
-        )
+        regression = PipelineModel.load(f"{folder}/regression")
+        return cls(regression, spark.read.parquet(f"{folder}/history"))
 
 
 def score_quality(scored: DataFrame) -> dict[str, float | None]:

@@ -46,7 +46,8 @@ def landing_to_processed(
     """Archive the new landed lines that conform, register the archive, and transform what is new.
 
     Both stages remember their progress, so a run after a stop or a failure takes up the rest.
-    The counts are those of all runs so far, and must agree between the stages.
+    Every visible file counts, whatever its name. The counts are those of all runs so far, and
+    must agree between the stages.
     """
     lines = watch_landing(spark, landing, every_file=True)
     archiver = ConformingArchiver(lines, lake.archive, lake.quarantine, f"{lake.state}/archive")

@@ -64,11 +64,12 @@ class WindowedJob(StreamJob):
         archived_ms, skew = F.unix_micros("archived_at") / 1000, millis(self._max_skew)
         on_time = holds(F.col("event_timestamp").between(archived_ms - skew, archived_ms + skew))
         relevant = stream.where(self.is_relevant())
-        end = self.spark.readStream.schema("ms bigint").json(self._end_folder)
+        marker = self.spark.readStream.schema("ms bigint").json(self._end_folder)
+        end = marker.select(F.timestamp_millis("ms").alias("event_time"))
         events = (
             relevant.where(on_time)
             .withColumn("event_time", F.timestamp_millis("event_timestamp"))
-            .unionByName(end.select(F.timestamp_millis("ms").alias("event_time")), True)
+            .unionByName(end, allowMissingColumns=True)
             .withWatermark("event_time", interval(2 * self._max_skew + timedelta(seconds=1)))
         )
         return self.aggregate(events), relevant.where(~on_time)
