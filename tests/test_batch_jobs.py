@@ -159,11 +159,16 @@ def test_batches_of_a_burst_get_files_of_their_own(spark, tmp_path):
 
 def test_compaction_refiles_lines_into_few_bounded_files(spark, tmp_path, many_slices):
     folder = "shop/event_date=2025-03-08/hour=22"
-    rows = [(f"{folder}/{n // 5}.json", n % 5, line() if n < 900 else "") for n in range(903)]
+    texts = ["\ufeffmarked"] * 2 + [""] + [line()] * 900
+    rows = [(f"{folder}/{n // 5}.json", n % 5, text) for n, text in enumerate(texts)]
     lines = frame(spark, f"{LINE_ORIGIN}, line string", rows)
     assert archive.compact_archive(lines, str(tmp_path), max_lines_per_file=200) == {"lines": 903}
     compacted = read_hourly_lines(spark, str(tmp_path))
-    assert bag(compacted, "hour", "line") == {("23", line()): 900, ("22", ""): 3}
+    assert bag(compacted, "hour", "line") == {
+        ("23", line()): 900,
+        ("22", "\ufeffmarked"): 2,
+        ("22", ""): 1,
+    }
     sizes = bag(compacted, "file").values()
     assert max(sizes) <= 200 and len(sizes) <= 900 / 20
     with pytest.raises(FileExistsError):
