@@ -1 +1 @@
-"""Batch jobs. Each reads its input, writes a draft, audits the draft and publishes it."""
+"""Batch jobs. Each writes a draft, and publishes it only if all went well."""

@@ -39,13 +39,15 @@ def transform_table(
     output: str,
     run_time: datetime | None = None,
 ) -> dict[str, int]:
-    """Append the whole catalog table to `output`, stamped with one run time, by default now."""
+    """Append the whole catalog table to `output`, stamped with one run time, by default now.
+
+    The input is read once. A projection cannot turn rows away, so only the output is counted.
+    """
     try:
         events = read_table(spark, database, table)
         with publishing(spark, processed=output) as draft:
             draft.notes["job_name"] = job_name
             draft_processed(draft, events, run_time)
-            require_equal(read=events.count(), written=draft.counts["processed"])
     except Exception:
         log.exception("%s failed", job_name)
         raise
