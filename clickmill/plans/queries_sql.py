@@ -50,10 +50,12 @@ SELECT file_path, line_no, CASE WHEN timed THEN 'archived' ELSE 'quarantined' EN
     {hourly("CASE WHEN timed THEN event_timestamp END")}, line
 FROM {LANDED}"""
 
+_NAME_PATTERN = "event_date=%Y-%m-%d/hour=%H/events_%Y%m%d_%H%M%S_"
+
 BATCH_FILE_LINES = f"""
-SELECT producer || '/' || {utc_format(
-        "first(event_timestamp) OVER batch", "event_date=%Y-%m-%d/hour=%H/events_%Y%m%d_%H%M%S_"
-    )} || {ms("max(arrived_at) OVER batch")} // 1000 || '_' || n // 5 || '.json' AS file_path,
+SELECT if(producer[1] IN ('_', '.', ''), '~', '') || producer || '/'
+    || {utc_format("first(event_timestamp) OVER batch", _NAME_PATTERN)}
+    || {ms("max(arrived_at) OVER batch")} // 1000 || '_' || n // 5 || '.json' AS file_path,
     CAST(n % 5 + 1 AS INT) AS line_no, line
 FROM (
     SELECT producer, arrived_at, event_timestamp, line,
