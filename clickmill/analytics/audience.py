@@ -1,18 +1,29 @@
-"""How many users and sessions there are, and how many come back."""
+"""How many users and sessions there are, how many come back, and which ids belong together.
 
-from pyspark.sql import Column, DataFrame, Window
+The estimates at the end come from small, mergeable summaries, which shuffle kilobytes, not ids.
+"""
+
+import itertools
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.columns import all_filled, floor_div
-from clickmill.functions.properties import get_property
-from clickmill.functions.times import DAY_MS, utc_date
-from clickmill.operators.components import connected_components
-from clickmill.operators.joins import join_summary
-from clickmill.session import checkpointed
+from clickmill.functions.columns import DAY_MS, floor_div, utc_date
+from clickmill.publishing import Storage, publishing
+from clickmill.schema import ARCHIVED_EVENT
+from clickmill.session import ensure_checkpoint_dir, scratch_folder
 
 # 1 January 1970 was a Thursday, three days into its week.
 _EPOCH_WEEKDAY = 3
 
+# A summary keeps the 2^14 smallest hashes: 128 kB, for a standard error below 1 percent.
+_LOG_HASHES = 14
+
+_SUMMARY = "event_date date, n_events bigint, users binary"
+
+# Tracking this many values bounds the error of a count by a few hundredths of a percent.
+_TRACKED_VALUES = 10_000
+
 
 def activity_cube(events: DataFrame) -> DataFrame:
     """Events, users and sessions for every subset of date, event type and device.
@@ -23,16 +34,17 @@ def activity_cube(events: DataFrame) -> DataFrame:
     into the eight subsets and count every id once, without another large shuffle.
     """
     bits = {"event_date": 4, "event_type": 2, "device_type": 1}
-    ids = F.expr("stack(2, true, user_id, false, session_id) AS (is_user, id)")
+    ids = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "session_id")
     subset = {
-        name: F.expr(f"if(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in bits.items()
     }
     return (
         events.select(
             utc_date("event_timestamp").alias("event_date"),
             "event_type",
-            get_property("device_type").alias("device_type"),
-            ids,
+            F.col("event_properties")["device_type"].alias("device_type"),
+            ids.alias("is_user", "id"),
         )
         .groupBy(*bits, "is_user", "id")
         .count()
@@ -43,20 +55,17 @@ def activity_cube(events: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("count"))
         .groupBy("rolled_up", *bits)
         .agg(
-            F.expr("sum(if(is_user, count, 0))").alias("n_events"),
-            F.expr("count_if(is_user AND id IS NOT NULL)").alias("n_users"),
-            F.expr("count_if(NOT is_user AND id IS NOT NULL)").alias("n_sessions"),
+            F.sum(F.when(F.col("is_user"), F.col("count")).otherwise(0)).alias("n_events"),
+            F.count_if(F.col("is_user") & F.col("id").isNotNull()).alias("n_users"),
+            F.count_if(~F.col("is_user") & F.col("id").isNotNull()).alias("n_sessions"),
         )
     )
 
 
-def _periods_per_user(events: DataFrame, period: Column) -> DataFrame:
-    """Each user's active periods as a sorted array, whose length the calendar bounds."""
-    return (
-        events.where(all_filled("user_id", "event_timestamp"))
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_set(period.cast("int"))).alias("periods"))
-    )
+def run_activity_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Events, users and sessions by day, type and device, with all subtotals."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return activity_cube(events)
 
 
 def active_users(events: DataFrame) -> DataFrame:
@@ -64,25 +73,33 @@ def active_users(events: DataFrame) -> DataFrame:
 
     An active day keeps its user in the weekly count for seven days, or until that user's next
     active day. Adding up those entries and exits avoids a distinct count for every window.
+    The calendar bounds a user's array of days.
     """
-    spans = F.expr(
-        "transform(periods, (day, i) -> "
-        "struct(day, least(day + 7, get(periods, i + 1)) AS exit_day, i = 0 AS is_new))"
-    )
-    changes = F.expr(
-        "stack(2, day, count, count, if(is_new, count, 0), exit_day, -count, 0L, 0L) "
-        "AS (day, change, daily_users, new_users)"
+    day = floor_div("event_timestamp", DAY_MS).cast("int")
+    spans = F.transform(
+        "days",
+        lambda active, i: F.struct(
+            active.alias("day"),
+            F.least(active + 7, F.get("days", i + 1)).alias("exit_day"),
+            (i == 0).alias("is_new"),
+        ),
     )
+    n_users, nobody = F.col("count"), F.lit(0).cast("bigint")
+    entering = ["day", n_users, n_users, F.when(F.col("is_new"), n_users).otherwise(nobody)]
+    leaving = ["exit_day", -n_users, nobody, nobody]
+    changes = F.stack(F.lit(2), *entering, *leaving)
     return (
-        _periods_per_user(events, floor_div("event_timestamp", DAY_MS))
+        events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_set(day)).alias("days"))
         .select(F.inline(spans))
         .groupBy("day", "exit_day", "is_new")
         .count()
-        .select(changes)
+        .select(changes.alias("day", "change", "daily_users", "new_users"))
         .groupBy("day")
         .agg(*(F.sum(name).alias(name) for name in ("change", "daily_users", "new_users")))
         .withColumn("weekly_users", F.sum("change").over(Window.orderBy("day")))
-        .where("daily_users > 0")
+        .where(F.col("daily_users") > 0)
         .select(
             F.date_from_unix_date("day").alias("event_date"),
             "daily_users",
@@ -92,13 +109,21 @@ def active_users(events: DataFrame) -> DataFrame:
     )
 
 
+def run_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily active, weekly active and new users."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return active_users(events)
+
+
 def retention_cohorts(events: DataFrame) -> DataFrame:
     """For the users who first appeared in each week, the share active in every later week."""
     week = floor_div(F.col("event_timestamp") + _EPOCH_WEEKDAY * DAY_MS, 7 * DAY_MS)
     cohort_size = F.max("n_active").over(Window.partitionBy("cohort"))
     return (
-        _periods_per_user(events, week)
-        .select(F.col("periods")[0].alias("cohort"), F.explode("periods").alias("week"))
+        events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_set(week.cast("int"))).alias("weeks"))
+        .select(F.col("weeks")[0].alias("cohort"), F.explode("weeks").alias("week"))
         .groupBy("cohort", "week")
         .agg(F.count("*").alias("n_active"))
         .select(
@@ -111,22 +136,33 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     )
 
 
+def run_retention_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of each weekly cohort that is active in later weeks."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return retention_cohorts(events)
+
+
 def link_user_ids(events: DataFrame) -> DataFrame:
     """Group the user ids that share sessions, directly or through a chain of any length.
 
     Each id gets the smallest id of its group and the group's size. A session links its users to
     its smallest one and not to each other, so a crowded session adds no more links than rows.
     """
-    sightings = checkpointed(
-        events.where("user_id != ''").select("user_id", "session_id").distinct()
+    ensure_checkpoint_dir(events.sparkSession)
+    sightings = (
+        events.where(F.col("user_id") != "")
+        .select("user_id", "session_id")
+        .distinct()
+        .checkpoint()
     )
     shared = (
-        sightings.where("session_id != ''")
+        sightings.where(F.col("session_id") != "")
         .groupBy("session_id")
         .agg(F.min("user_id").alias("smallest"), F.count("*").alias("n_users"))
-        .where("n_users > 1")
+        .where(F.col("n_users") > 1)
     )
-    links = join_summary(sightings, shared, ["session_id"]).select("user_id", "smallest")
+    # Adaptive execution splits a hot key only if both sides come straight from a shuffle.
+    links = sightings.join(shared.hint("rebalance"), "session_id").select("user_id", "smallest")
     linked = connected_components(links).toDF("user_id", "group_id")
     sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     members = (
@@ -135,6 +171,134 @@ def link_user_ids(events: DataFrame) -> DataFrame:
         .join(linked, "user_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "user_id"))
     )
-    return join_summary(members, sizes, ["group_id"], "left").selectExpr(
-        "user_id", "group_id", "coalesce(group_size, 1L) AS group_size"
+    return members.join(sizes.hint("rebalance"), "group_id", "left").select(
+        "user_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For the undirected `edges` in two columns: (node, root), the smallest node it reaches.
+
+    Large-star and small-star steps alternate, as in Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (SoCC 2014). The number of steps grows with the logarithm of a chain's
+    length, and the number of edges never grows.
+
+    Roots themselves get no row. Each step is written to the shared folder, which cuts the
+    lineage and gives the planner true sizes for the next one.
+    """
+    spark = edges.sparkSession
+    shared = ensure_checkpoint_dir(spark)
+    edges = (
+        edges.toDF("a", "b")
+        .where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+        .distinct()
+    )
+    ends = F.stack(F.lit(2), "node", F.lit(1), "root", F.lit(0)).alias("id", "points_down")
+    follower = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    with Storage(spark, shared).workspace(f"{shared}/components") as folder:
+        for step in itertools.count():
+            edges.write.parquet(f"{folder}/{step}")
+            edges = spark.read.schema(edges.schema).parquet(f"{folder}/{step}")
+
+            # In a forest of stars every node has exactly one smaller neighbour or only larger ones.
+            unsettled = (
+                edges.select(ends)
+                .groupBy("id")
+                .agg(F.count("*").alias("n"), F.sum("points_down").alias("n_down"))
+                .where((F.col("n_down") > 0) & (F.col("n") > 1))
+            )
+            if unsettled.isEmpty():
+                return edges.checkpoint()
+
+            # Large star: point every node past its smaller neighbour, at that one's smallest.
+            smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
+            edges = (
+                edges.join(smallest.hint("rebalance"), "root", "left")
+                .select("node", F.coalesce("smallest", "root").alias("root"))
+                .distinct()
+            )
+
+            # Small star: point every node, and all its smaller neighbours, at the smallest of them.
+            smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
+            edges = (
+                edges.join(smallest.hint("rebalance"), "node")
+                .select(follower.alias("node"), F.col("smallest").alias("root"))
+                .distinct()
+            )
+
+
+def run_link_user_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of user ids that are connected through shared sessions."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return link_user_ids(events)
+
+
+def store_user_summaries(events: DataFrame, folder: str) -> None:
+    """Add one theta sketch of user ids per day to `folder`. Later loads may cover the same days."""
+    summaries = (
+        events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+        .groupBy(utc_date("event_timestamp").alias("event_date"))
+        .agg(
+            F.count("*").alias("n_events"),
+            # The sketch would skip an empty id, but not its hash.
+            F.theta_sketch_agg(F.xxhash64("user_id"), _LOG_HASHES).alias("users"),
+        )
+    )
+    with publishing(events.sparkSession, summaries=folder) as draft:
+        summaries.write.parquet(draft.path("summaries"))
+
+
+def distinct_users_from_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated users per day and up to each day, from the stored summaries alone.
+
+    A theta sketch depends only on the set of ids, not on their order or repeats.
+    """
+    merged, up_to_date = F.theta_union_agg("users", _LOG_HASHES), Window.orderBy("event_date")
+    return (
+        spark.read.schema(_SUMMARY)
+        .parquet(folder)
+        .groupBy("event_date")
+        .agg(F.sum("n_events").alias("n_events"), merged.alias("users"))
+        .select(
+            "event_date",
+            "n_events",
+            F.theta_sketch_estimate("users").alias("daily_users"),
+            F.theta_sketch_estimate(merged.over(up_to_date)).alias("users_to_date"),
+        )
+    )
+
+
+def run_approx_distinct_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated users per day and to date, by way of stored daily summaries."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    folder = scratch_folder(spark, "user-summaries")
+    store_user_summaries(events, folder)
+    return distinct_users_from_summaries(spark, folder)
+
+
+def hot_keys(events: DataFrame, share: float = 0.01) -> DataFrame:
+    """The users, products and pages that hold at least `share` of their field's values.
+
+    One frequent-items sketch per field replaces a shuffle of all values. The cut is made at
+    three quarters of `share`, so that the sketch's error cannot hide a value that reaches it.
+    """
+    cut = 0.75 * share
+    n_listed = int(2 / share)
+    tracked = max(_TRACKED_VALUES, 20 * n_listed)
+    top_values = F.call_function("approx_top_k", F.col("value"), F.lit(n_listed), F.lit(tracked))
+    return (
+        events.withColumn("page_url", F.col("event_properties")["page_url"])
+        .unpivot([], ["user_id", "product_id", "page_url"], "field_name", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("field_name")
+        .agg(top_values.alias("top"), F.count("*").alias("n_total"))
+        .select("field_name", F.inline("top").alias("hot_value", "n_estimate"), "n_total")
+        .where(F.col("n_estimate") >= cut * F.col("n_total"))
+    )
+
+
+def run_approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The users, products and pages with at least one percent of the traffic."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return hot_keys(events)

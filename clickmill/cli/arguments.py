@@ -5,10 +5,11 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickmill.sources.archive import read_archived_events
-from clickmill.sources.avro_files import read_avro_events
-from clickmill.storage import Storage
+from clickmill.publishing import Storage
+from clickmill.schema import EVENT, HOURLY
+from clickmill.sources.folders import read_avro_events
 
 Run = Callable[[SparkSession, argparse.Namespace], object]
 
@@ -67,7 +68,8 @@ def read_events(spark: SparkSession, source: str) -> DataFrame:
     if name.endswith(".avro"):
         return read_avro_events(spark, source)
     if name.endswith((".json", ".txt")):
-        return read_archived_events(spark, source)
+        events = spark.read.schema(f"{EVENT}, {HOURLY}").json(source)
+        return events.withColumn("archived_at", F.col("_metadata.file_modification_time"))
     return spark.read.parquet(source)
 
 

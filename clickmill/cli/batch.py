@@ -8,21 +8,19 @@ from pyspark.sql import SparkSession
 from clickmill import schema
 from clickmill.cli.arguments import add_run_time, command, read_events
 from clickmill.operators.checks import EventRules
+from clickmill.plans import landing
 from clickmill.plans import archive as archiving
 from clickmill.plans import end_to_end as stages
-from clickmill.plans import merge as merging
-from clickmill.plans import produce as producing
 from clickmill.plans import transform as transforming
-from clickmill.plans.validate import split_landing
-from clickmill.sinks.layouts import MAX_LINES_PER_FILE
-from clickmill.sources.catalog import register_archive, watch_table
-from clickmill.sources.landing import read_lines
-from clickmill.streaming.transform import IncrementalTransform
+from clickmill.plans.transform import merge_load
+from clickmill.schema import MAX_LINES_PER_FILE
+from clickmill.sources.folders import read_lines, register_archive, stream_options, table_name
+from clickmill.streaming.ingest import IncrementalTransform
 
 
 def produce(spark: SparkSession, args: Namespace) -> dict:
     """Turn application actions into events in a landing folder."""
-    return producing.produce_landing_files(
+    return landing.produce_landing_files(
         spark.read.parquet(args.actions),
         args.producer_folder,
         args.set_aside,
@@ -33,19 +31,20 @@ def produce(spark: SparkSession, args: Namespace) -> dict:
 
 def publish_json(spark: SparkSession, args: Namespace) -> dict:
     """Deliver events as JSON messages."""
-    return producing.publish_json(read_events(spark, args.events), args.topic, args.outbox)
+    return landing.publish_json(read_events(spark, args.events), args.topic, args.outbox)
 
 
 def publish_avro(spark: SparkSession, args: Namespace) -> dict:
     """Deliver events as Avro messages."""
     events = read_events(spark, args.events)
-    return producing.publish_avro(events, args.topic, args.outbox, args.rejected)
+    return landing.publish_avro(events, args.topic, args.outbox, args.rejected)
 
 
 def validate(spark: SparkSession, args: Namespace) -> dict:
     """Split landed lines into accepted and rejected ones."""
     rules = EventRules(args.types, tuple(args.price_range))
-    return split_landing(read_lines(spark, args.landing), args.accepted, args.rejected, rules)
+    lines = read_lines(spark, args.landing)
+    return landing.split_landing(lines, args.accepted, args.rejected, rules)
 
 
 def archive(spark: SparkSession, args: Namespace) -> dict:
@@ -82,7 +81,7 @@ def transform(spark: SparkSession, args: Namespace) -> dict:
         return transforming.transform_table(
             spark, args.job_name, args.database, args.table, args.processed, args.run_time
         )
-    new = watch_table(spark, args.database, args.table)
+    new = spark.readStream.options(**stream_options()).table(table_name(args.database, args.table))
     job = IncrementalTransform(new, args.processed, args.state, args.job_name, args.run_time)
     job.catch_up()
     return job.totals
@@ -103,9 +102,7 @@ def backfill(spark: SparkSession, args: Namespace) -> dict:
 
 def merge(spark: SparkSession, args: Namespace) -> dict:
     """Merge a load of events into the table that holds each event once."""
-    return {
-        "merged": merging.merge_load(read_events(spark, args.events), args.load_no, args.target)
-    }
+    return {"merged": merge_load(read_events(spark, args.events), args.load_no, args.target)}
 
 
 def end_to_end(spark: SparkSession, args: Namespace) -> dict:

@@ -8,22 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill import schema
 from clickmill.cli.arguments import add_run_time, command, seconds
-from clickmill.sources.catalog import watch_table
-from clickmill.sources.files import FOREVER, watch_parquet
-from clickmill.sources.landing import watch_landing
-from clickmill.sources.topic import watch_outbox, watch_topic
-from clickmill.streaming import batchers, dedupe, ingest, live_tables, windows
+from clickmill.sources.folders import (
+    FOREVER,
+    stream_options,
+    watch_landing,
+    watch_outbox,
+    watch_parquet,
+)
+from clickmill.streaming import aggregates, batchers, ingest
+from clickmill.streaming.ingest import TopicTransform
 from clickmill.streaming.jobs import SteppedJob, StreamJob
-from clickmill.streaming.transform import TopicTransform
 
 _LIVE_TABLES = {
-    "hourly-counts": live_tables.hourly_counts, "user-profiles": live_tables.user_profiles
+    "hourly-counts": aggregates.hourly_counts, "user-profiles": aggregates.user_profiles
 }
 
 _WINDOWS = {
-    "sliding-revenue": windows.SlidingRevenue,
-    "visits": windows.Visits,
-    "cart-conversions": windows.CartConversions,
+    "sliding-revenue": aggregates.SlidingRevenue,
+    "visits": aggregates.Visits,
+    "cart-conversions": aggregates.CartConversions,
 }
 
 
@@ -43,14 +46,13 @@ def _run(job: StreamJob, args: Namespace) -> dict:
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     if "/" in args.events:
         return watch_parquet(spark, args.events, schema.ARCHIVED_EVENT, args.max_files)
-    database, _, table = args.events.rpartition(".")
-    return watch_table(spark, database or spark.catalog.currentDatabase(), table, args.max_files)
+    return spark.readStream.options(**stream_options(args.max_files)).table(args.events)
 
 
 def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.outbox_topic:
         return watch_outbox(spark, args.topic, args.outbox_topic, args.max_files)
-    return watch_topic(spark, args.topic, args.max_files)
+    return watch_parquet(spark, args.topic, schema.MESSAGE, args.max_files)
 
 
 def watch(spark: SparkSession, args: Namespace) -> dict:
@@ -94,7 +96,7 @@ def transform_topic(spark: SparkSession, args: Namespace) -> dict:
 def drop_retries(spark: SparkSession, args: Namespace) -> dict:
     """Copy a topic's messages without redeliveries and quick retries."""
     deliveries = _deliveries(spark, args)
-    return _run(dedupe.RetryFilter(deliveries, args.target, args.state, args.within), args)
+    return _run(ingest.RetryFilter(deliveries, args.target, args.state, args.within), args)
 
 
 def append_hourly(spark: SparkSession, args: Namespace) -> dict:
@@ -150,7 +152,7 @@ def add_commands(commands) -> None:
     add_run_time(_live_command(commands, transform_topic, "topic", "processed", "quarantine"))
 
     parser = _live_command(commands, drop_retries, "topic", "target")
-    parser.add_argument("--within", type=seconds, default=dedupe.RETRY_WINDOW, help="in seconds")
+    parser.add_argument("--within", type=seconds, default=ingest.RETRY_WINDOW, help="in seconds")
 
     _live_command(commands, append_hourly, "events", "target", "set_aside")
 
@@ -159,4 +161,4 @@ def add_commands(commands) -> None:
 
     parser = _live_command(commands, live_windows, "events", "target", "set_aside")
     parser.add_argument("--kind", choices=_WINDOWS, required=True)
-    parser.add_argument("--max-skew", type=seconds, default=windows.MAX_SKEW, help="in seconds")
+    parser.add_argument("--max-skew", type=seconds, default=aggregates.MAX_SKEW, help="in seconds")

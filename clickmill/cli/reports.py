@@ -6,14 +6,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.analytics import audience, carts, pages, revenue, sessions, sketches
+from clickmill.analytics import audience, journeys, sales
 from clickmill.cli.arguments import command, read_events
-from clickmill.functions.times import millis
-from clickmill.models import crawlers, forecast, purchase, recommend, segments
-from clickmill.operators import audits, batching, checks, consolidate, messages, profiles
+from clickmill.functions.columns import millis
+from clickmill.models import shoppers, traffic
+from clickmill.operators import audits, batching, checks, conform, messages
 from clickmill.schema import MESSAGE
-from clickmill.sources.archive import read_batch_files, read_hour
-from clickmill.sources.landing import read_lines, scan_lines
+from clickmill.sources.folders import read_batch_files, read_hour, read_lines, scan_lines
 
 
 def _by_name(*functions) -> dict:
@@ -29,7 +28,7 @@ _LANDING_AUDITS = _by_name(
     checks.malformed_lines,
     checks.missing_keys,
     checks.type_violations,
-    profiles.schema_drift,
+    checks.schema_drift,
 )
 
 _ARCHIVE_AUDITS = _by_name(
@@ -47,30 +46,30 @@ _COMPARISONS = _by_name(
 _REPORTS = _by_name(
     checks.unknown_event_types,
     checks.bad_purchases,
-    consolidate.drop_redelivered,
-    profiles.clock_problems,
-    profiles.lateness_profile,
-    profiles.property_profile,
-    revenue.daily_revenue,
-    revenue.top_products,
-    revenue.referrer_attribution,
-    carts.abandoned_carts,
-    carts.cart_to_purchase,
-    carts.bought_together,
-    sessions.session_summary,
-    sessions.sessionize_by_gap,
-    sessions.conversion_funnel,
+    conform.drop_redelivered,
+    checks.clock_problems,
+    checks.lateness_profile,
+    checks.property_profile,
+    sales.daily_revenue,
+    sales.top_products,
+    sales.referrer_attribution,
+    sales.abandoned_carts,
+    sales.cart_to_purchase,
+    sales.bought_together,
+    journeys.session_summary,
+    journeys.sessionize_by_gap,
+    journeys.conversion_funnel,
     audience.activity_cube,
     audience.active_users,
     audience.retention_cohorts,
     audience.link_user_ids,
-    pages.page_transitions,
-    pages.page_rank,
-    sketches.price_quantiles,
-    sketches.hot_keys,
-    recommend.recommend_products,
-    segments.segment_users,
-    crawlers.detect_crawlers,
+    journeys.page_transitions,
+    journeys.page_rank,
+    sales.price_quantiles,
+    audience.hot_keys,
+    shoppers.recommend_products,
+    shoppers.segment_users,
+    traffic.detect_crawlers,
 )
 
 
@@ -112,29 +111,29 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def distinct_users(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add events to the stored daily summaries, and estimate users per day and to date."""
-    sketches.store_user_summaries(read_events(spark, args.events), args.target)
-    return sketches.distinct_users_from_summaries(spark, args.target)
+    audience.store_user_summaries(read_events(spark, args.events), args.target)
+    return audience.distinct_users_from_summaries(spark, args.target)
 
 
 def forecast_volume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast a week of hourly event volume."""
-    hours = forecast.forecast_hourly_volume(read_events(spark, args.events), args.start, args.weeks)
-    return forecast.volume_alerts(hours) if args.alerts else hours
+    hours = traffic.forecast_hourly_volume(read_events(spark, args.events), args.start, args.weeks)
+    return traffic.volume_alerts(hours) if args.alerts else hours
 
 
 def train_purchase_model(spark: SparkSession, args: Namespace) -> dict:
     """Learn and save which sessions end in a purchase, and test it on the later sessions."""
     events = read_events(spark, args.events)
-    model = purchase.PurchaseModel.fit(events, args.before)
+    model = shoppers.PurchaseModel.fit(events, args.before)
     model.save(args.model)
-    later = purchase.session_starts(events).where(F.col("start_ms") >= millis(args.before))
-    return purchase.score_quality(model.score(later))
+    later = shoppers.session_starts(events).where(F.col("start_ms") >= millis(args.before))
+    return shoppers.score_quality(model.score(later))
 
 
 def score_sessions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score sessions with a saved purchase model."""
-    model = purchase.PurchaseModel.load(spark, args.model)
-    return model.score(purchase.session_starts(read_events(spark, args.events)))
+    model = shoppers.PurchaseModel.load(spark, args.model)
+    return model.score(shoppers.session_starts(read_events(spark, args.events)))
 
 
 def _table_command(commands, run, *positionals: str, kinds: dict | None = None) -> ArgumentParser:

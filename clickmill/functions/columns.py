@@ -1,10 +1,41 @@
-"""Small helpers that the other expressions share."""
+"""Column expressions for an event's times, names, properties and prices.
 
-from pyspark.sql import Column
+None of them shuffles or depends on the session's time zone. The `run_` functions at the end
+apply them to whole tables.
+"""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.schema import (
+    ACTION,
+    ARCHIVED_EVENT,
+    PRICE_RANGE,
+    PRODUCT_PREFIX,
+    PURCHASE,
+    USER_PREFIX,
+)
+
 ColumnOrName = Column | str
 
+HOUR_MS = 3_600_000
+DAY_MS = 24 * HOUR_MS
+
+# The last millisecond of the year 9999; later times have no yyyy-MM-dd date.
+LAST_MS = 253_402_300_799_999
+
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+_HOUR_FOLDER = r"(?:^|/)event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([0-9]{2})/[^/]*\z"
+
+# Spark's cast is more generous than these: it also takes 1.5f, 0x1p3 and inf.
+_DECIMAL_NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_INFINITY = r"^ *[+-]?(?i:infinity) *\z"
+_NOT_A_NUMBER = r"^ *[+-]?(?i:nan) *\z"
+_WHOLE_CENTS = r"^[0-9]+(\.[0-9]{1,2})?\z"
+
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -16,16 +47,6 @@ def floor_div(value: ColumnOrName, width: int) -> Column:
     return F.call_function("div", value - F.pmod(value, divisor), divisor)
 
 
-def holds(condition: Column) -> Column:
-    """`condition` with null read as false, so that negating it cannot hide a row."""
-    return condition.eqNullSafe(True)
-
-
-def all_filled(*names: str) -> Column:
-    """True if none of the named columns is null."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
-
-
 def computed_once(**columns: Column) -> Column:
     """For `select`: costly columns that later filters will use without computing them again.
 
@@ -33,3 +54,265 @@ def computed_once(**columns: Column) -> Column:
     the columns come out of a generator, which yields one row.
     """
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
+def as_utc(moment: datetime) -> datetime:
+    """`moment` in UTC. One without a zone is taken to be in UTC already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def millis(value: timedelta | datetime) -> int:
+    """A duration, or a moment's distance from the epoch, in whole milliseconds."""
+    return micros(value) // 1000
+
+
+def micros(value: timedelta | datetime) -> int:
+    span = as_utc(value) - _EPOCH if isinstance(value, datetime) else value
+    return span // timedelta(microseconds=1)
+
+
+def instant(moment: datetime) -> Column:
+    """`moment` as a timestamp literal."""
+    return F.timestamp_micros(F.lit(micros(moment)))
+
+
+def to_epoch_millis(time: ColumnOrName) -> Column:
+    """A timestamp in epoch milliseconds, rounded down. A zoneless one is read as UTC."""
+    time, epoch = as_column(time), F.lit("1970-01-01").cast("timestamp_ntz")
+    seconds = (time.cast("timestamp_ntz") - epoch).cast("decimal(20,6)")
+    zoneless = F.floor(seconds * 1000).cast("bigint")
+    zoned = F.unix_millis(time.cast("timestamp"))
+    return F.when(F.typeof(time) == "timestamp_ntz", zoneless).otherwise(zoned)
+
+
+def is_clock_reading(ms: ColumnOrName) -> Column:
+    """True for epoch milliseconds in the years 1970 to 9999."""
+    return as_column(ms).between(0, LAST_MS)
+
+
+def utc_date(ms: ColumnOrName) -> Column:
+    return F.date_from_unix_date(floor_div(ms, DAY_MS).cast("int"))
+
+
+def utc_hour(ms: ColumnOrName) -> Column:
+    """The hour of the day as two digits."""
+    return F.lpad(F.pmod(floor_div(ms, HOUR_MS), F.lit(24)).cast("string"), 2, "0")
+
+
+def partition_keys(ms: ColumnOrName) -> dict[str, Column]:
+    """The archive partition of a time, ready for `withColumns`."""
+    return {"event_date": utc_date(ms), "hour": utc_hour(ms)}
+
+
+def format_epoch_millis(ms: ColumnOrName) -> Column:
+    """UTC text yyyy-MM-dd HH:mm:ss; milliseconds are dropped."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    zoneless = F.timestamp_add("MILLISECOND", as_column(ms), epoch)
+    return F.substring(zoneless.cast("string"), 1, 19)
+
+
+def prefixed_id(prefix: str, identifier: ColumnOrName) -> Column:
+    """`prefix` directly followed by the identifier; null if that is null."""
+    return F.concat(F.lit(prefix), as_column(identifier).cast("string"))
+
+
+def _second_stamp(ms: ColumnOrName) -> Column:
+    return F.translate(format_epoch_millis(ms), " -:", "_")
+
+
+def landing_name(ms: ColumnOrName) -> Column:
+    """events_yyyyMMdd_HHmmss.json, for an event's UTC second."""
+    return F.concat(F.lit("events_"), _second_stamp(ms), F.lit(".json"))
+
+
+def archive_name(first_ms: ColumnOrName, flushed_ms: ColumnOrName) -> Column:
+    """A batch's path in the archive, from its first event's time and the time of its flush."""
+    return F.concat(
+        F.lit("event_date="),
+        utc_date(first_ms).cast("string"),
+        F.lit("/hour="),
+        utc_hour(first_ms),
+        F.lit("/events_"),
+        _second_stamp(first_ms),
+        F.lit("_"),
+        floor_div(flushed_ms, 1000).cast("string"),
+        F.lit(".json"),
+    )
+
+
+def producer_of(file_path: ColumnOrName) -> Column:
+    """The top folder of a relative path."""
+    return F.substring_index(file_path, "/", 1)
+
+
+def folder_keys(file_path: ColumnOrName) -> dict[str, Column]:
+    """The event_date and hour of the folder that holds a file; null outside such folders."""
+    date, hour = (F.regexp_extract(file_path, _HOUR_FOLDER, group) for group in (1, 2))
+    return {"event_date": date.try_cast("date"), "hour": F.nullif(hour, F.lit(""))}
+
+
+def is_landing_file(file_path: ColumnOrName) -> Column:
+    """True for a finished file directly inside a producer's folder."""
+    return as_column(file_path).rlike(r"^[^/]*/[^/]*\.json\z")
+
+
+def properties_or_empty() -> Column:
+    """The event's properties, with the schema's default in place of a null map."""
+    return F.coalesce("event_properties", F.create_map().cast("map<string,string>"))
+
+
+def property_count() -> Column:
+    """The number of keys; 0 for a null map."""
+    return F.size(properties_or_empty())
+
+
+def property_summary() -> list[Column]:
+    """The map as two plain columns: n_properties and price."""
+    price = F.col("event_properties")["price"]
+    return [property_count().alias("n_properties"), price.alias("price")]
+
+
+def sorted_properties() -> Column:
+    """The map as an array of (key, value) in key order, which can be compared and grouped."""
+    return F.sort_array(F.map_entries(properties_or_empty()))
+
+
+def property_texts() -> Column:
+    """The map as a sorted array of key=value texts; just the key where the value is null."""
+    pairs = F.map_entries("event_properties")
+    return F.sort_array(F.transform(pairs, lambda pair: F.concat_ws("=", pair.key, pair.value)))
+
+
+def has_null_property() -> Column:
+    """True if some property's value is null. Nulls sort first, and no lambda stops codegen."""
+    lowest = F.get(F.sort_array(F.map_values("event_properties")), 0)
+    return (property_count() > 0) & lowest.isNull()
+
+
+def parse_price(text: ColumnOrName) -> Column:
+    """Text as a 32-bit float, NaN and Infinity included; null if it is no number."""
+    text = as_column(text)
+    return F.when(text.rlike(f"{_DECIMAL_NUMBER}|{_INFINITY}"), text.try_cast("float")).when(
+        text.rlike(_NOT_A_NUMBER), F.lit(float("nan")).cast("float")
+    )
+
+
+def purchase_price() -> Column:
+    """The price of a purchase as a float; null for every other type of event."""
+    price = F.col("event_properties")["price"]
+    return F.when(F.col("event_type") == PURCHASE, parse_price(price))
+
+
+def format_price(amount: ColumnOrName) -> Column:
+    """An amount rounded to cents, half to even, with one or two decimals: 87.5, 20.0, 9.99.
+
+    The notation is plain however large the amount is. NaN and Infinity give null.
+    """
+    amount = as_column(amount)
+    approximate = amount.cast("double")
+    cents = F.coalesce(
+        F.bround(amount, 2).try_cast("decimal(38,2)").cast("string"),
+        F.when(F.abs(approximate) < float("inf"), F.format_string("%.2f", approximate)),
+    )
+    return F.regexp_replace(cents, "0$", "")
+
+
+def price_problem(text: ColumnOrName, price_range: tuple[float, float] = PRICE_RANGE) -> Column:
+    """Why a price fails its check: missing, not_numeric or out_of_range. Null if it passes."""
+    text = as_column(text)
+    low, high = (F.lit(str(bound)).cast("decimal(38,24)") for bound in price_range)
+    # The double copes with any exponent; the decimal settles values very near a bound.
+    roughly_inside = text.try_cast("double").between(*price_range).eqNullSafe(True)
+    return (
+        F.when(text.isNull(), "missing")
+        .when(~text.rlike(_DECIMAL_NUMBER), "not_numeric")
+        .when(~roughly_inside, "out_of_range")
+        .when(~text.try_cast("decimal(38,24)").between(low, high), "out_of_range")
+    )
+
+
+def valid_price() -> Column:
+    """The price that reports trust: plain digits, whole cents, within the allowed range.
+
+    The narrow decimal lets Spark add prices up as 64-bit integers.
+    """
+    text = F.col("event_properties")["price"]
+    amount = text.try_cast("decimal(8,2)")
+    return F.when(text.rlike(_WHOLE_CENTS) & amount.between(*PRICE_RANGE), amount)
+
+
+def amount_paid() -> Column:
+    """The valid price of a purchase; null for every other event."""
+    return F.when(F.col("event_type") == PURCHASE, valid_price())
+
+
+def money_total(amounts: ColumnOrName) -> Column:
+    """The exact sum of `amounts`, 0 if there are none."""
+    return F.coalesce(F.sum(amounts), F.lit(0)).cast("decimal(20,2)")
+
+
+def run_action_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each action happened, in epoch milliseconds."""
+    actions = spark.read.schema(ACTION).parquet(f"{sf_dir}/app_actions.parquet")
+    return actions.select(
+        "action_id", to_epoch_millis("occurred_at").alias("event_timestamp")
+    )
+
+
+def run_action_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each action's user and product under the ids that events use."""
+    actions = spark.read.schema(ACTION).parquet(f"{sf_dir}/app_actions.parquet")
+    return actions.select(
+        "action_id",
+        prefixed_id(USER_PREFIX, "user_no").alias("user_id"),
+        prefixed_id(PRODUCT_PREFIX, "product_no").alias("product_id"),
+    )
+
+
+def run_action_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each action's amount as the text of a price."""
+    actions = spark.read.schema(ACTION).parquet(f"{sf_dir}/app_actions.parquet")
+    return actions.select(
+        "action_id", format_price("amount").alias("price")
+    )
+
+
+def run_readable_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each event's time as UTC text."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return events.select(
+        "event_timestamp", format_epoch_millis("event_timestamp").alias("event_time")
+    )
+
+
+def run_event_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archive partition in which each event belongs."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return events.select("event_timestamp").withColumns(partition_keys("event_timestamp"))
+
+
+def run_file_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each event's landing file, and the archive file of a batch that starts with it."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return events.select(
+        "event_timestamp",
+        landing_name("event_timestamp").alias("landing_name"),
+        archive_name("event_timestamp", F.unix_millis("archived_at")).alias("archive_name"),
+    )
+
+
+def run_parsed_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each event's price property, as text and as a float, whatever its type."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    text = F.col("event_properties")["price"]
+    return events.select(
+        text.alias("price_text"), parse_price(text).alias("price")
+    )
+
+
+def run_purchase_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each event with the price that the processed table gives it: only purchases have one."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return events.select(
+        "session_id", "event_timestamp", "event_type", purchase_price().alias("price")
+    )

@@ -2,21 +2,32 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.columns import floor_div
-from clickmill.functions.names import folder_keys, producer_of
-from clickmill.functions.times import HOUR_MS, micros, partition_keys
-from clickmill.operators.joins import join_null_safe
+from clickmill.functions.columns import (
+    HOUR_MS,
+    floor_div,
+    folder_keys,
+    micros,
+    partition_keys,
+    producer_of,
+)
 from clickmill.operators.ordering import number_rows
 from clickmill.operators.parsing import text_fields, timed_lines, with_event_time
-from clickmill.schema import ARRIVAL_ORDER, BATCH_SIZE, HOURLY_PARTITIONS, MAX_WAIT, SCALAR_FIELDS
-from clickmill.session import checkpointed
-
-
-def lines_per_file(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_path").agg(F.count("*").alias("n_lines"))
+from clickmill.schema import (
+    ARCHIVED_LINE,
+    ARRIVAL_ORDER,
+    AVRO_TOPIC,
+    BATCH_SIZE,
+    HOURLY_PARTITIONS,
+    JSON_TOPIC,
+    LANDED_LINE,
+    MAX_WAIT,
+    MESSAGE,
+    SCALAR_FIELDS,
+)
+from clickmill.session import ensure_checkpoint_dir
 
 
 def landing_totals(landing: DataFrame) -> DataFrame:
@@ -28,6 +39,12 @@ def landing_totals(landing: DataFrame) -> DataFrame:
     )
 
 
+def run_count_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many files and lines have landed, and how many of the lines are events."""
+    lines = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    return landing_totals(lines)
+
+
 def archive_totals(archive: DataFrame) -> DataFrame:
     """One row: n_batches, the number of files, and n_lines."""
     return archive.agg(
@@ -35,16 +52,29 @@ def archive_totals(archive: DataFrame) -> DataFrame:
     )
 
 
+def run_count_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many batches, that is files, the archive holds, and how many lines."""
+    lines = spark.read.schema(ARCHIVED_LINE).parquet(f"{sf_dir}/archive_lines.parquet")
+    return archive_totals(lines)
+
+
 def lines_per_hour(archive: DataFrame) -> DataFrame:
     """The number of lines in each date and hour folder."""
     return (
-        lines_per_file(archive)
+        archive.groupBy("file_path")
+        .agg(F.count("*").alias("n_lines"))
         .withColumns(folder_keys("file_path"))
         .groupBy(*HOURLY_PARTITIONS)
         .agg(F.sum("n_lines").alias("n_lines"))
     )
 
 
+def run_count_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines in each date and hour folder of the archive."""
+    lines = spark.read.schema(ARCHIVED_LINE).parquet(f"{sf_dir}/archive_lines.parquet")
+    return lines_per_hour(lines)
+
+
 def tail_per_file(lines: DataFrame, count: int = 10) -> DataFrame:
     """Each file's last `count` lines, with from_end from 1.
 
@@ -56,18 +86,36 @@ def tail_per_file(lines: DataFrame, count: int = 10) -> DataFrame:
     ).where(F.col("from_end") <= count)
 
 
+def run_tail_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last ten lines of every landing file and every archive file."""
+    landing = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    archive = spark.read.schema(ARCHIVED_LINE).parquet(f"{sf_dir}/archive_lines.parquet")
+    landed = tail_per_file(landing).select(F.lit("landing").alias("stage"), "*")
+    archived = tail_per_file(archive).select(F.lit("archive").alias("stage"), "*")
+    return landed.unionByName(archived)
+
+
 def audit_batch_sizes(archive: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Class each file as full, short or oversized. Time limits rightly leave short ones."""
     n_lines = F.col("n_lines")
     size_class = F.when(n_lines < size, "short").when(n_lines > size, "oversized").otherwise("full")
-    return lines_per_file(archive).withColumns(
-        {"size_class": size_class, "passed": n_lines <= size}
+    return (
+        archive.groupBy("file_path")
+        .agg(F.count("*").alias("n_lines"))
+        .withColumns({"size_class": size_class, "passed": n_lines <= size})
     )
 
 
+def run_audit_batch_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each archive file as full, short or oversized."""
+    lines = spark.read.schema(ARCHIVED_LINE).parquet(f"{sf_dir}/archive_lines.parquet")
+    return audit_batch_sizes(lines)
+
+
 def audit_partitions(archive: DataFrame) -> DataFrame:
     """Per date and hour folder: its files, its lines, and the lines without a time or misfiled."""
     own = partition_keys(F.col("own_hour") * HOUR_MS)
+    untimed = F.col("own_hour").isNull()
     misfiled = (own["event_date"] != F.col("event_date")) | (own["hour"] != F.col("hour"))
     return (
         with_event_time(archive)
@@ -78,17 +126,25 @@ def audit_partitions(archive: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("file_path").alias("n_files"),
             F.sum("count").alias("n_lines"),
-            F.sum(F.expr("if(own_hour IS NULL, count, 0)")).alias("n_untimed"),
+            F.sum(F.when(untimed, F.col("count")).otherwise(0)).alias("n_untimed"),
             F.sum(F.when(misfiled, F.col("count")).otherwise(0)).alias("n_misfiled"),
         )
     )
 
 
+def run_audit_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each archive partition with its files, its lines and those that do not belong."""
+    lines = spark.read.schema(ARCHIVED_LINE).parquet(f"{sf_dir}/archive_lines.parquet")
+    return audit_partitions(lines)
+
+
 def verify_archive(landing: DataFrame, archive: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Per producer, the totals of both stages. It passes if they agree and no file is oversized."""
     landed = landing.groupBy("producer", "file_path").agg(F.count("*").alias("n_landed"))
-    archived = lines_per_file(archive).withColumns(
-        {"producer": producer_of("file_path"), **folder_keys("file_path")}
+    archived = (
+        archive.groupBy("file_path")
+        .agg(F.count("*").alias("n_lines"))
+        .withColumns({"producer": producer_of("file_path"), **folder_keys("file_path")})
     )
     per_folder = (
         landed.unionByName(archived, allowMissingColumns=True)
@@ -102,6 +158,7 @@ def verify_archive(landing: DataFrame, archive: DataFrame, size: int = BATCH_SIZ
             F.count_if(F.col("n_lines") > size).alias("oversized_files"),
         )
     )
+    passed = (F.col("archived_lines") == F.col("landed_lines")) & (F.col("oversized_files") == 0)
     totals = ("landing_files", "landed_lines", "archive_files", "archived_lines")
     return (
         per_folder.groupBy("producer")
@@ -112,10 +169,17 @@ def verify_archive(landing: DataFrame, archive: DataFrame, size: int = BATCH_SIZ
             F.sum("short_files").alias("short_files"),
             F.sum("oversized_files").alias("oversized_files"),
         )
-        .withColumn("passed", F.expr("archived_lines = landed_lines AND oversized_files = 0"))
+        .withColumn("passed", passed)
     )
 
 
+def run_verify_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per producer, whether the archive holds as many lines as landed, in proper batches."""
+    landing = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    archive = spark.read.schema(ARCHIVED_LINE).parquet(f"{sf_dir}/archive_lines.parquet")
+    return verify_archive(landing, archive)
+
+
 def _events_of_both_stages(landing: DataFrame, archive: DataFrame) -> DataFrame:
     """Both stages in one table, so that comparing them is an aggregation and not a join."""
     landed = landing.select("producer", "line", F.lit(True).alias("landed"))
@@ -123,55 +187,84 @@ def _events_of_both_stages(landing: DataFrame, archive: DataFrame) -> DataFrame:
     return timed_lines(landed.union(archived))
 
 
-def _count_stages(events: DataFrame, *keys: str) -> DataFrame:
-    return events.groupBy("producer", *keys).agg(
-        F.count_if("landed").alias("n_landed"), F.count_if(~F.col("landed")).alias("n_archived")
-    )
-
-
 def reconcile_counts(landing: DataFrame, archive: DataFrame) -> DataFrame:
     """Events landed and archived per producer and event hour: balanced, missing or surplus."""
     events = _events_of_both_stages(landing, archive).withColumns(partition_keys("event_timestamp"))
     difference = F.col("n_archived") - F.col("n_landed")
     status = F.when(difference < 0, "missing").when(difference > 0, "surplus").otherwise("balanced")
-    return _count_stages(events, *HOURLY_PARTITIONS).withColumns(
-        {"difference": difference, "status": status}
+    return (
+        events.groupBy("producer", *HOURLY_PARTITIONS)
+        .agg(
+            F.count_if("landed").alias("n_landed"),
+            F.count_if(~F.col("landed")).alias("n_archived"),
+        )
+        .withColumns({"difference": difference, "status": status})
     )
 
 
+def run_reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landed against archived events, per producer and event hour."""
+    landing = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    archive = spark.read.schema(ARCHIVED_LINE).parquet(f"{sf_dir}/archive_lines.parquet")
+    return reconcile_counts(landing, archive)
+
+
 def find_lost_events(landing: DataFrame, archive: DataFrame) -> DataFrame:
     """The events archived less often (lost) or more often (surplus) than they were landed.
 
     Events are told apart by their parsed scalar fields, since archiving may respell a line.
     """
     events = _events_of_both_stages(landing, archive).withColumns(text_fields())
+    problem = F.when(F.col("n_archived") < F.col("n_landed"), "lost").otherwise("surplus")
     return (
-        _count_stages(events, *SCALAR_FIELDS)
-        .where("n_landed != n_archived")
-        .withColumn("problem", F.expr("if(n_archived < n_landed, 'lost', 'surplus')"))
+        events.groupBy("producer", *SCALAR_FIELDS)
+        .agg(
+            F.count_if("landed").alias("n_landed"),
+            F.count_if(~F.col("landed")).alias("n_archived"),
+        )
+        .where(F.col("n_landed") != F.col("n_archived"))
+        .withColumn("problem", problem)
     )
 
 
+def run_find_lost_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The events that the archive lacks or holds too often."""
+    landing = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    archive = spark.read.schema(ARCHIVED_LINE).parquet(f"{sf_dir}/archive_lines.parquet")
+    return find_lost_events(landing, archive)
+
+
 def lines_to_replay(landing: DataFrame, archive: DataFrame) -> DataFrame:
     """The landed lines which, archived again, would leave no event lost.
 
     If an event landed more often than it was archived, its latest copies are taken for the
     lost ones. Only the copies of such events are sorted, and a storm of them by many tasks.
     """
+    ensure_checkpoint_dir(landing.sparkSession)
     identity = ["producer", *SCALAR_FIELDS]
-    lost = find_lost_events(landing, archive).where("problem = 'lost'")
-    copies = join_null_safe(
-        timed_lines(landing).withColumns(text_fields()).drop("json"),
-        checkpointed(lost.select(*identity, "n_archived")),
-        identity,
+    lost = find_lost_events(landing, archive).where(F.col("problem") == "lost").checkpoint()
+    landed = timed_lines(landing).withColumns(text_fields()).drop("json")
+    same_event = [F.col(f"landed.{name}").eqNullSafe(F.col(f"lost.{name}")) for name in identity]
+    copies = (
+        landed.alias("landed")
+        .join(lost.alias("lost"), same_event)
+        .select("landed.*", "n_archived")
+        .checkpoint()
     )
     return (
-        number_rows(checkpointed(copies), identity, ARRIVAL_ORDER, "copy_no")
-        .where("copy_no >= n_archived")
+        number_rows(copies, identity, ARRIVAL_ORDER, "copy_no")
+        .where(F.col("copy_no") >= F.col("n_archived"))
         .select("file_path", "line_no", "producer", "arrived_at", "line")
     )
 
 
+def run_lines_to_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The landed lines that must be archived again to make up for the lost events."""
+    landing = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    archive = spark.read.schema(ARCHIVED_LINE).parquet(f"{sf_dir}/archive_lines.parquet")
+    return lines_to_replay(landing, archive)
+
+
 def audit_offsets(deliveries: DataFrame) -> DataFrame:
     """Per topic and partition: redeliveries, and the gaps between the offsets that arrived.
 
@@ -180,35 +273,46 @@ def audit_offsets(deliveries: DataFrame) -> DataFrame:
     """
     keys = ["topic", "partition_id"]
     offsets = F.sort_array(F.collect_set("message_offset"))
-    steps = "transform(offsets, (offset, i) -> offset - get(offsets, i - 1) - 1)"
+    steps = F.transform("offsets", lambda offset, i: offset - F.get("offsets", i - 1) - 1)
     previous_last = F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("block"))
     blocks = (
         deliveries.groupBy(*keys, F.shiftright("message_offset", 20).alias("block"))
         .agg(F.count("*").alias("n_deliveries"), offsets.alias("offsets"))
-        .withColumn("gaps", F.expr(f"filter({steps}, gap -> gap > 0)"))
-        .selectExpr(
+        .withColumn("gaps", F.filter(steps, lambda gap: gap > 0))
+        .select(
             *keys,
             "block",
             "n_deliveries",
-            "size(offsets) AS n_messages",
-            "array_min(offsets) AS first_offset",
-            "array_max(offsets) AS last_offset",
-            "size(gaps) AS n_gaps",
-            "array_max(gaps) AS longest_gap",
+            F.size("offsets").alias("n_messages"),
+            F.array_min("offsets").alias("first_offset"),
+            F.array_max("offsets").alias("last_offset"),
+            F.size("gaps").alias("n_gaps"),
+            F.array_max("gaps").alias("longest_gap"),
         )
         .withColumn("gap_before", F.col("first_offset") - previous_last - 1)
     )
+    n_offsets = F.max("last_offset") - F.min("first_offset") + 1
     return blocks.groupBy(*keys).agg(
         F.sum("n_deliveries").alias("n_deliveries"),
         F.sum("n_messages").alias("n_messages"),
         F.min("first_offset").alias("first_offset"),
         F.max("last_offset").alias("last_offset"),
-        F.expr("sum(n_gaps) + count_if(gap_before > 0)").alias("n_gaps"),
-        F.expr("max(last_offset) - min(first_offset) - sum(n_messages) + 1").alias("n_skipped"),
-        F.expr("max(greatest(longest_gap, gap_before, 0L))").alias("longest_gap"),
+        (F.sum("n_gaps") + F.count_if(F.col("gap_before") > 0)).alias("n_gaps"),
+        (n_offsets - F.sum("n_messages")).alias("n_skipped"),
+        F.max(F.greatest("longest_gap", "gap_before", F.lit(0))).alias("longest_gap"),
     )
 
 
+def run_audit_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Skipped and redelivered messages in each partition of both topics."""
+    json_topic = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/json_messages.parquet")
+    avro_topic = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/avro_messages.parquet")
+    deliveries = json_topic.withColumn("topic", F.lit(JSON_TOPIC)).unionByName(
+        avro_topic.withColumn("topic", F.lit(AVRO_TOPIC))
+    )
+    return audit_offsets(deliveries)
+
+
 def landing_silences(landing: DataFrame, longer_than: timedelta = MAX_WAIT) -> DataFrame:
     """The periods in which a producer delivered nothing, and the backlog that ended each.
 
@@ -233,3 +337,9 @@ def landing_silences(landing: DataFrame, longer_than: timedelta = MAX_WAIT) -> D
         .withColumn("silence_ms", floor_div(silence_us, 1000))
         .select("producer", "silent_from", "silent_until", "silence_ms", "n_backlog")
     )
+
+
+def run_landing_silences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The periods of more than five minutes in which a producer delivered nothing."""
+    lines = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    return landing_silences(lines)

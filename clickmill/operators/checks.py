@@ -1,25 +1,51 @@
-"""Checks of lines and events against the schema and the shop's rules."""
+"""Checks of lines and events against the shop's rules, and profiles of what producers send."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.json_values import json_type, member_text, members, string_members
-from clickmill.functions.prices import price_problem
-from clickmill.functions.properties import get_property, has_null_property
-from clickmill.operators.parsing import with_event, with_json
-from clickmill.schema import EVENT_FIELDS, EVENT_TYPES, PRICE_RANGE, PURCHASE, REQUIRED_FIELDS
+from clickmill.functions.columns import (
+    DAY_MS,
+    HOUR_MS,
+    floor_div,
+    has_null_property,
+    millis,
+    price_problem,
+    utc_date,
+)
+from clickmill.operators.ordering import exact_percentiles
+from clickmill.operators.parsing import (
+    json_type,
+    member_text,
+    members,
+    string_members,
+    with_event,
+    with_json,
+)
+from clickmill.schema import (
+    ARCHIVED_EVENT,
+    EVENT_FIELDS,
+    EVENT_TYPES,
+    LANDED_LINE,
+    MAX_WAIT,
+    PRICE_RANGE,
+    PURCHASE,
+    REQUIRED_FIELDS,
+)
+from clickmill.session import ensure_checkpoint_dir
 
 # The JSON types that the schema allows for each field.
-_EXPECTED_TYPES = """map(
-    'user_id', array('string'),
-    'event_timestamp', array('integer'),
-    'event_type', array('string'),
-    'product_id', array('json_null', 'string'),
-    'session_id', array('string'),
-    'event_properties', array('object'))"""
+_EXPECTED_TYPES = {
+    "user_id": ["string"],
+    "event_timestamp": ["integer"],
+    "event_type": ["string"],
+    "product_id": ["json_null", "string"],
+    "session_id": ["string"],
+    "event_properties": ["object"],
+}
 
 
 @dataclass(frozen=True)
@@ -35,7 +61,8 @@ def with_verdict(lines: DataFrame, rules: EventRules = EventRules()) -> DataFram
 
     In order: malformed, not_object, missing_field, wrong_type, unknown_type, bad_purchase, ok.
     """
-    bad_price = price_problem(get_property("price"), rules.price_range).isNotNull()
+    price = F.col("event_properties")["price"]
+    bad_price = price_problem(price, rules.price_range).isNotNull()
     bad_purchase = (F.col("event_type") == PURCHASE) & (F.col("product_id").isNull() | bad_price)
     breaks_rule = (
         F.when(~F.col("event_type").isin(*rules.allowed_types), "unknown_type")
@@ -57,6 +84,12 @@ def _absent_keys(required: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(required)).cast("array<string>"), present)
 
 
+def schema_violation() -> Column:
+    """Why a typed row cannot be written with the Avro schema; null if it can."""
+    missing = [F.when(F.col(name).isNull(), f"missing_{name}") for name in REQUIRED_FIELDS]
+    return F.coalesce(*missing, F.when(has_null_property(), "null_property"))
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not exactly one strict JSON value, as `blank` or `invalid`."""
     reason = F.when(F.col("line").rlike(r"^[ \t]*\z"), "blank").otherwise("invalid")
@@ -74,20 +107,22 @@ def file_readability(lines: DataFrame) -> DataFrame:
     lines read are the blocks before the first bad line and a part of the block that holds it.
     """
     first_bad = F.min(F.when(F.col("json").isNull(), F.col("line_no")))
+    read = F.filter("numbers", lambda n: F.col("first_bad").isNull() | (n < F.col("first_bad")))
     blocks = (
         with_json(lines)
         .groupBy("file_path", F.shiftright("line_no", 16).alias("block"))
         .agg(F.collect_list("line_no").alias("numbers"), first_bad.alias("first_bad"))
-        .selectExpr(
+        .select(
             "file_path",
             "block",
             "first_bad",
-            "size(numbers) AS n_lines",
-            "size(filter(numbers, n -> first_bad IS NULL OR n < first_bad)) AS n_read",
+            F.size("numbers").alias("n_lines"),
+            F.size(read).alias("n_read"),
         )
     )
-    first_bad_line = F.expr("min(first_bad) OVER (PARTITION BY file_path)")
-    reached = F.expr("first_bad_line IS NULL OR block <= shiftright(first_bad_line, 16)")
+    first_bad_line = F.min("first_bad").over(Window.partitionBy("file_path"))
+    last_block = F.shiftright("first_bad_line", 16)
+    reached = last_block.isNull() | (F.col("block") <= last_block)
     return (
         blocks.withColumn("first_bad_line", first_bad_line)
         .groupBy("file_path")
@@ -100,11 +135,10 @@ def file_readability(lines: DataFrame) -> DataFrame:
     )
 
 
-def fail_on_malformed(lines: DataFrame) -> DataFrame:
-    """Pass `lines` through, but fail the query at a malformed one, naming its file and number."""
-    message = F.format_string("Malformed JSON in %s, line %s", "file_path", "line_no")
-    guard = F.assert_true(F.col("json").isNotNull(), message).isNull()
-    return with_json(lines).where(guard).drop("json")
+def run_file_readability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which landing files a strict read would refuse, and at which line."""
+    lines = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    return file_readability(lines)
 
 
 def missing_keys(lines: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
@@ -116,6 +150,12 @@ def missing_keys(lines: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) ->
     )
 
 
+def run_check_required(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The required keys that each landed line lacks."""
+    lines = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    return missing_keys(lines)
+
+
 def typed_members(lines: DataFrame) -> DataFrame:
     """One row per top-level member of each JSON object: field_name, value and json_type."""
     kind = json_type(F.col("value"), member_text("line", F.col("field_name")))
@@ -131,7 +171,8 @@ def type_violations(lines: DataFrame) -> DataFrame:
 
     For event_properties, `object` means that one of its values is no string.
     """
-    allowed = F.array_contains(F.expr(_EXPECTED_TYPES)[F.col("field_name")], F.col("json_type"))
+    expected = F.create_map(*(F.lit(part) for pair in _EXPECTED_TYPES.items() for part in pair))
+    allowed = F.array_contains(expected[F.col("field_name")], F.col("json_type"))
     mixed_values = F.exists(F.map_values(string_members(F.col("value"))), F.isnull)
     bad_properties = (F.col("field_name") == "event_properties") & mixed_values
     return (
@@ -141,6 +182,12 @@ def type_violations(lines: DataFrame) -> DataFrame:
     )
 
 
+def run_check_types(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fields of landed lines whose JSON type contradicts the schema."""
+    lines = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    return type_violations(lines)
+
+
 def unknown_event_types(events: DataFrame, allowed: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Each type outside `allowed`, null included, with its volume and when it was archived."""
     return (
@@ -155,9 +202,15 @@ def unknown_event_types(events: DataFrame, allowed: Sequence[str] = EVENT_TYPES)
     )
 
 
+def run_check_event_type(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archived event types that are not on the configured list."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return unknown_event_types(events)
+
+
 def bad_purchases(events: DataFrame, price_range: tuple[float, float] = PRICE_RANGE) -> DataFrame:
     """The purchases that lack a product, or a numeric price within `price_range`."""
-    price = get_property("price")
+    price = F.col("event_properties")["price"]
     return (
         events.where(F.col("event_type") == PURCHASE)
         .select(
@@ -168,11 +221,141 @@ def bad_purchases(events: DataFrame, price_range: tuple[float, float] = PRICE_RA
             F.col("product_id").isNull().alias("no_product"),
             price_problem(price, price_range).alias("price_problem"),
         )
-        .where("no_product OR price_problem IS NOT NULL")
+        .where(F.col("no_product") | F.col("price_problem").isNotNull())
     )
 
 
-def schema_violation() -> Column:
-    """Why a typed row cannot be written with the Avro schema; null if it can."""
-    missing = [F.when(F.col(name).isNull(), f"missing_{name}") for name in REQUIRED_FIELDS]
-    return F.coalesce(*missing, F.when(has_null_property(), "null_property"))
+def run_check_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archived purchases without a product or an acceptable price."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return bad_purchases(events)
+
+
+def schema_drift(lines: DataFrame) -> DataFrame:
+    """Every top-level key and JSON type in the landed lines: how common, from whom, since when."""
+    return (
+        typed_members(lines)
+        .groupBy("field_name", "json_type")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_distinct("producer").alias("n_producers"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
+        .withColumn("declared", F.col("field_name").isin(*EVENT_FIELDS))
+    )
+
+
+def run_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The keys and JSON types that producers really send."""
+    lines = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    return schema_drift(lines)
+
+
+def property_profile(events: DataFrame) -> DataFrame:
+    """Per event type and property key: coverage, nulls, distinct values and the commonest one."""
+    ranked = F.struct((-F.col("count")).alias("rank"), "value")
+    commonest = F.min(F.when(F.col("value").isNotNull(), ranked))["value"]
+    profiles = (
+        events.select("event_type", F.explode("event_properties").alias("property_key", "value"))
+        .groupBy("event_type", "property_key", "value")
+        .count()
+        .groupBy("event_type", "property_key")
+        .agg(
+            F.sum("count").alias("n_events"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("n_null"),
+            F.count("value").alias("n_distinct"),
+            F.max(F.length("value")).alias("max_length"),
+            commonest.alias("top_value"),
+        )
+    )
+    totals = events.groupBy(F.col("event_type").alias("type")).agg(F.count("*").alias("n_of_type"))
+    return profiles.join(totals, F.col("event_type").eqNullSafe(F.col("type"))).select(
+        "event_type",
+        "property_key",
+        "n_events",
+        (F.col("n_events") / F.col("n_of_type")).alias("coverage"),
+        "n_null",
+        "n_distinct",
+        "max_length",
+        "top_value",
+    )
+
+
+def run_property_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The properties that each event type carries, and their values."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return property_profile(events)
+
+
+def lateness_profile(events: DataFrame) -> DataFrame:
+    """Per archive date, the exact distribution of the delay between an event and its archiving."""
+    ensure_checkpoint_dir(events.sparkSession)
+    archived_ms = F.unix_millis("archived_at")
+    delays = (
+        events.where(F.col("event_timestamp").isNotNull())
+        .withColumn("delay", archived_ms - F.col("event_timestamp"))
+        .groupBy(utc_date(archived_ms).alias("archive_date"), "delay")
+        .agg(F.count("*").alias("n_events"))
+        .checkpoint()
+    )
+    delay, n_events = F.col("delay"), F.col("n_events")
+    tails = delays.groupBy("archive_date").agg(
+        F.sum(F.when(delay < 0, n_events).otherwise(0)).alias("n_early"),
+        F.sum(F.when(delay > millis(MAX_WAIT), n_events).otherwise(0)).alias("n_over_5min"),
+        F.sum(F.when(delay > DAY_MS, n_events).otherwise(0)).alias("n_over_day"),
+        F.max("delay").alias("max_ms"),
+    )
+    percentiles = exact_percentiles(
+        delays, ["archive_date"], "delay", "n_events", {"p50_ms": 50, "p99_ms": 99}
+    )
+    return percentiles.join(tails, "archive_date").select(
+        "archive_date",
+        "n_events",
+        "n_early",
+        "n_over_5min",
+        "n_over_day",
+        "p50_ms",
+        "p99_ms",
+        "max_ms",
+    )
+
+
+def run_lateness_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How late events reach the archive, per day."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return lateness_profile(events)
+
+
+def clock_problems(events: DataFrame, tolerance: timedelta = MAX_WAIT) -> DataFrame:
+    """Per archive date and problem: the events whose time would file them under a doubtful hour.
+
+    The problem is the first that applies: `missing`; `in_seconds`, if a thousand times the
+    reading is within a week of the archiving; `unset`, if it lies in 1970; `ahead` of the
+    archiving by more than `tolerance`; or `stale`, more than a day behind it. n_partitions
+    counts the hours that those events scatter over.
+    """
+    time, archived_ms = F.col("event_timestamp"), F.unix_millis("archived_at")
+    problem = (
+        F.when(time.isNull(), "missing")
+        .when(F.abs(time.cast("double") * 1000 - archived_ms) <= 7 * DAY_MS, "in_seconds")
+        .when(time < 365 * DAY_MS, "unset")
+        .when(time > archived_ms + millis(tolerance), "ahead")
+        .when(time < archived_ms - DAY_MS, "stale")
+    )
+    return (
+        events.withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
+        .groupBy(utc_date(archived_ms).alias("archive_date"), "problem")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.count_distinct(floor_div(time, HOUR_MS)).alias("n_partitions"),
+        )
+    )
+
+
+def run_audit_client_clocks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, the events whose clock reading is missing, wrong or far behind, by kind."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return clock_problems(events)

@@ -1,23 +1,44 @@
-"""From an application's own tables to the event schema."""
+"""From an application's own tables to the event schema, and from several inputs to one table."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.columns import ColumnOrName, as_column
-from clickmill.functions.json_values import json_type, member, member_text
-from clickmill.functions.names import prefixed_id
-from clickmill.functions.prices import format_price
-from clickmill.functions.properties import get_property, properties_or_empty, property_count
-from clickmill.functions.times import to_epoch_millis
-from clickmill.operators.parsing import with_json
+from clickmill.functions.columns import (
+    ColumnOrName,
+    as_column,
+    format_price,
+    prefixed_id,
+    properties_or_empty,
+    property_count,
+    property_summary,
+    property_texts,
+    sorted_properties,
+    to_epoch_millis,
+    utc_date,
+)
+from clickmill.operators.parsing import (
+    conforming_events,
+    json_type,
+    member,
+    member_text,
+    string_value,
+    with_json,
+)
 from clickmill.schema import (
+    ACTION,
+    ADD_TO_CART,
+    ARCHIVED_EVENT,
     COMMERCE_TYPES,
     DOCUMENTED_PROPERTIES,
     EVENT_FIELDS,
+    LANDED_LINE,
+    MESSAGE,
+    PAGE_VIEW,
     PRODUCT_PREFIX,
+    SCALAR_FIELDS,
     USER_PREFIX,
 )
 
@@ -69,6 +90,34 @@ def conform_events(
     return events.select(*keep, *EVENT_FIELDS)
 
 
+def with_json_identifier(rows: DataFrame, text: str, key: str, name: str) -> DataFrame:
+    """Add `name`: the member `key` of the JSON object in `text`, if an integer or a string."""
+    value, spelling = member("json", key), member_text(text, F.lit(key))
+    kind = F.when(value.isNotNull(), json_type(value, spelling))
+    fits_variant = F.schema_of_variant(value).isin("STRING", "BIGINT")
+    identifier = F.when(fits_variant, value.try_cast("string")).when(kind == "integer", spelling)
+    return with_json(rows, text).withColumn(name, identifier).drop("json")
+
+
+def run_conform_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Another system's `events` table in the event schema, with one session per user and day."""
+    source = spark.read.parquet(f"{sf_dir}/events.parquet")
+    day = utc_date(to_epoch_millis("ts")).cast("string")
+    mapping = ColumnMapping(
+        user="user_id",
+        time="ts",
+        event_type="event_type",
+        session=F.concat(F.col("user_id").cast("string"), F.lit("-"), day),
+        product="product",
+        amount="value",
+        type_names={"view": PAGE_VIEW, "click": ADD_TO_CART},
+    )
+    rows = with_json_identifier(source, "props", "k", "product")
+    return conform_events(rows, mapping, keep=["event_id"]).select(
+        "event_id", *SCALAR_FIELDS, F.col("event_properties")["price"].alias("price")
+    )
+
+
 def attach_commerce_fields(
     events: DataFrame,
     product: ColumnOrName,
@@ -88,6 +137,15 @@ def attach_commerce_fields(
     )
 
 
+def run_attach_commerce_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The product and price that each application action would carry as an event."""
+    actions = spark.read.schema(ACTION).parquet(f"{sf_dir}/app_actions.parquet")
+    events = actions.withColumnRenamed("action_name", "event_type")
+    return attach_commerce_fields(events, "product_no", "amount").select(
+        "action_id", "event_type", "product_id", *property_summary()
+    )
+
+
 def apply_defaults(events: DataFrame) -> DataFrame:
     """Fill in the schema's defaults: a null product_id and empty properties.
 
@@ -101,17 +159,76 @@ def apply_defaults(events: DataFrame) -> DataFrame:
     return events.withColumns(absent).withColumn("event_properties", properties_or_empty())
 
 
-def with_json_identifier(rows: DataFrame, text: str, key: str, name: str) -> DataFrame:
-    """Add `name`: the member `key` of the JSON object in `text`, if an integer or a string."""
-    value, spelling = member("json", key), member_text(text, F.lit(key))
-    kind = F.when(value.isNotNull(), json_type(value, spelling))
-    fits_variant = F.schema_of_variant(value).isin("STRING", "BIGINT")
-    identifier = F.when(fits_variant, value.try_cast("string")).when(kind == "integer", spelling)
-    return with_json(rows, text).withColumn(name, identifier).drop("json")
+def run_apply_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archived events with the schema's defaults: no properties are an empty list."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return apply_defaults(events).select(*SCALAR_FIELDS, property_texts().alias("properties"))
 
 
 def property_columns(keys: Sequence[str] = DOCUMENTED_PROPERTIES) -> list[Column]:
     """One column per property in `keys`, then n_other, the number of further keys."""
     listed = F.array_intersect(F.map_keys(properties_or_empty()), F.lit(list(keys)))
     n_other = property_count() - F.size(listed)
-    return [*(get_property(key).alias(key) for key in keys), n_other.alias("n_other")]
+    values = [F.col("event_properties")[key].alias(key) for key in keys]
+    return [*values, n_other.alias("n_other")]
+
+
+def run_get_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documented properties of each event as columns."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return events.select(
+        "session_id", "event_timestamp", "event_type", *property_columns()
+    )
+
+
+def union_inputs(catalog: DataFrame, landing: DataFrame, topic: DataFrame) -> DataFrame:
+    """Archived events, conforming landed lines and conforming messages in one table.
+
+    Nothing is merged. Each row says where it came from (origin), when it was received there
+    (received_ms) and, if its text told, which app_version sent it.
+    """
+    landed = landing.select(
+        F.lit("landing").alias("origin"), F.col("arrived_at").alias("received_at"), "line"
+    )
+    consumed = topic.select(
+        F.lit("topic").alias("origin"),
+        F.col("appended_at").alias("received_at"),
+        F.col("payload").cast("string").alias("line"),
+    )
+    parsed = conforming_events(landed.unionByName(consumed)).withColumn(
+        "app_version", string_value(member("json", "app_version"))
+    )
+    archived = catalog.select(
+        F.lit("catalog").alias("origin"), *EVENT_FIELDS, F.col("archived_at").alias("received_at")
+    )
+    return archived.unionByName(parsed.drop("line", "json"), allowMissingColumns=True).select(
+        "origin", *EVENT_FIELDS, F.unix_millis("received_at").alias("received_ms"), "app_version"
+    )
+
+
+def run_union_inputs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The events of the catalog table, the landing folders and the JSON topic together."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    landing = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    deliveries = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/json_messages.parquet")
+    return union_inputs(events, landing, deliveries).drop("event_properties")
+
+
+def drop_redelivered(events: DataFrame) -> DataFrame:
+    """Each distinct event once, with n_copies and first_archived.
+
+    Properties compare as sets of pairs. Copies collapse before the shuffle, so a retry storm
+    costs one row per task.
+    """
+    return (
+        events.groupBy(*SCALAR_FIELDS, sorted_properties().alias("event_properties"))
+        .agg(F.count("*").alias("n_copies"), F.min("archived_at").alias("first_archived"))
+        .withColumn("event_properties", F.map_from_entries("event_properties"))
+    )
+
+
+def run_drop_redelivered(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each archived event once, with the number of its copies."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    distinct = drop_redelivered(events)
+    return distinct.select(*SCALAR_FIELDS, *property_summary(), "n_copies", "first_archived")

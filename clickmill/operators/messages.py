@@ -1,43 +1,76 @@
-"""Events as the keyless messages of a topic, and back."""
+"""Events as the keyless messages of a topic, in JSON or as bare Avro records, and back.
 
-from pyspark.sql import Column, DataFrame, Window
+Spark's own `to_avro` and `from_avro` need an extra package, leave the order of map keys to
+chance, and accept bad UTF-8 and leftover bytes. Avro encoding here is a Column expression.
+Decoding reads all messages of an Arrow batch in step, one field at a time.
+"""
+
+import sys
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.avro_records import decode_event, encode_event
-from clickmill.functions.columns import computed_once
+from clickmill.functions.columns import computed_once, property_texts
 from clickmill.operators.conform import apply_defaults
 from clickmill.operators.parsing import with_event
-from clickmill.schema import EVENT_FIELDS, MESSAGE_KEY
+from clickmill.schema import EVENT, EVENT_FIELDS, MESSAGE, MESSAGE_KEY, SCALAR_FIELDS
 
-_LOG_ORDER = ("appended_at", *MESSAGE_KEY)
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def event_json() -> Column:
-    """The event columns as one line of JSON. Null fields are left out, null properties kept."""
-    return F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "true"})
+_LOG_ORDER = ("appended_at", *MESSAGE_KEY)
 
 
 def encode_json(events: DataFrame, topic: str) -> DataFrame:
-    """One message per event, as (topic, value): the shape that Spark's Kafka sink takes."""
-    return _messages(events, topic, event_json().cast("binary"))
+    """One message per event, as (topic, value): the shape that Spark's Kafka sink takes.
 
+    Null fields are left out, and null properties kept.
+    """
+    value = F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "true"}).cast("binary")
+    return apply_defaults(events).select(F.lit(topic).alias("topic"), value.alias("value"))
 
-def encode_avro(events: DataFrame, topic: str) -> DataFrame:
-    """Like `encode_json`, in bare Avro. Every row must pass `checks.schema_violation`."""
-    return _messages(events, topic, encode_event())
 
+def encode_avro(events: DataFrame, topic: str) -> DataFrame:
+    """Like `encode_json`, in bare Avro. Every row must pass `checks.schema_violation`.
 
-def _messages(events: DataFrame, topic: str, value: Column) -> DataFrame:
+    Equal events give equal bytes, since the properties are written in key order.
+    """
+    nothing, zero, second_branch = F.lit(b""), F.lit(b"\x00"), F.lit(b"\x02")
+    zigzag_time = F.shiftleft("event_timestamp", 1).bitwiseXOR(F.shiftright("event_timestamp", 63))
+    n_pairs = F.size("event_properties").cast("bigint")
+    pairs = F.aggregate(
+        F.sort_array(F.map_entries("event_properties")),
+        nothing,
+        lambda done, pair: F.concat(done, _avro_string(pair.key), _avro_string(pair.value)),
+    )
+    value = F.concat(
+        _avro_string(F.col("user_id")),
+        _varint(zigzag_time, max_bytes=10),
+        _avro_string(F.col("event_type")),
+        F.coalesce(F.concat(second_branch, _avro_string(F.col("product_id"))), zero),
+        _avro_string(F.col("session_id")),
+        F.when(n_pairs > 0, F.concat(_varint(n_pairs * 2), pairs)).otherwise(nothing),
+        zero,
+    )
     return apply_defaults(events).select(F.lit(topic).alias("topic"), value.alias("value"))
 
 
-def distinct_messages(deliveries: DataFrame) -> DataFrame:
-    """One row per partition and offset, with n_deliveries. Copies collapse before the shuffle."""
-    return deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("n_deliveries"))
+def _avro_string(text: Column) -> Column:
+    return F.concat(_varint(F.octet_length(text).cast("bigint") * 2), text.cast("binary"))
 
 
-def _is_empty() -> Column:
-    return F.expr("coalesce(length(payload), 0) = 0")
+def _varint(unsigned: Column, max_bytes: int = 5) -> Column:
+    """A number in groups of seven bits, lowest first; a set top bit announces another."""
+    last = F.unhex(F.hex(unsigned))
+    if max_bytes == 1:
+        return last
+    rest = F.shiftrightunsigned(unsigned, 7)
+    first = F.unhex(F.hex(unsigned.bitwiseAND(127) + 128))
+    return F.when(rest == 0, last).otherwise(F.concat(first, _varint(rest, max_bytes - 1)))
 
 
 def decode_json(messages: DataFrame) -> DataFrame:
@@ -46,7 +79,7 @@ def decode_json(messages: DataFrame) -> DataFrame:
     The other statuses are empty, not_utf8, not_json and not_event.
     """
     status = (
-        F.when(_is_empty(), "empty")
+        F.when(F.col("payload").isNull() | (F.length("payload") == 0), "empty")
         .when(~F.is_valid_utf8("_text"), "not_utf8")
         .when(F.col("json").isNull(), "not_json")
         .when(~F.col("conforms"), "not_event")
@@ -57,15 +90,147 @@ def decode_json(messages: DataFrame) -> DataFrame:
     return parsed.select(*messages.columns, status.alias("status"), *fields)
 
 
+def run_decode_json_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each message of the JSON topic with its status and, if it is an event, its fields."""
+    deliveries = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/json_messages.parquet")
+    distinct = deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("n_deliveries"))
+    decoded = decode_json(distinct)
+    n_properties = F.when(F.col("status") == "event", F.size("event_properties"))
+    return decoded.select(
+        *MESSAGE_KEY,
+        "n_deliveries",
+        "status",
+        *SCALAR_FIELDS,
+        n_properties.alias("n_properties"),
+        F.col("event_properties")["price"].alias("price"),
+    )
+
+
 def decode_avro(messages: DataFrame) -> DataFrame:
     """Add a status (event, empty or invalid) and the event fields, null for non-events."""
     status = (
-        F.when(_is_empty(), "empty").when(F.col("_event").isNull(), "invalid").otherwise("event")
+        F.when(F.col("payload").isNull() | (F.length("payload") == 0), "empty")
+        .when(F.col("_event").isNull(), "invalid")
+        .otherwise("event")
     )
-    decoded = messages.select("*", computed_once(_event=decode_event(F.col("payload"))))
+    decode = F.arrow_udf(decode_payloads, EVENT)
+    decoded = messages.select("*", computed_once(_event=decode("payload")))
     return decoded.select(*messages.columns, status.alias("status"), "_event.*")
 
 
+def decode_payloads(payloads: pa.Array) -> pa.Array:
+    """Each payload as a struct of the event fields; null unless it is exactly one valid record."""
+    cursors = _Cursors(payloads)
+    everyone = np.arange(len(payloads))
+    user_id = cursors.string(everyone)
+    event_timestamp = pa.array(cursors.long(everyone))
+    event_type = cursors.string(everyone)
+    branch = cursors.long(everyone)
+    cursors.reject(everyone[(branch != 0) & (branch != 1)])
+    has_product = branch == 1
+    product_id = cursors.string(everyone[has_product]).take(
+        pa.array(np.cumsum(has_product) - 1, mask=~has_product)
+    )
+    session_id = cursors.string(everyone)
+    properties = cursors.string_map(everyone)
+    return pa.StructArray.from_arrays(
+        [user_id, event_timestamp, event_type, product_id, session_id, properties],
+        EVENT_FIELDS,
+        mask=pa.array(~cursors.valid | (cursors.at != cursors.end)),
+    )
+
+
+class _Cursors:
+    """A read position in each payload. Every read takes the ascending numbers of those to move."""
+
+    def __init__(self, payloads: pa.Array):
+        payloads = payloads.cast(pa.large_binary()).fill_null(b"")
+        _, offsets, self.buffer = payloads.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(payloads) + 1, 8 * payloads.offset)
+        self.bytes = np.frombuffer(self.buffer, np.uint8)
+        self.at, self.end = bounds[:-1].copy(), bounds[1:]
+        self.valid = np.ones(len(payloads), bool)
+
+    def reject(self, rows: np.ndarray) -> None:
+        self.valid[rows] = False
+
+    def long(self, rows: np.ndarray) -> np.ndarray:
+        value = np.zeros(len(rows), np.uint64)
+        unfinished = np.arange(len(rows))
+        for shift in range(0, 64, 7):
+            cut_short = self.at[rows[unfinished]] >= self.end[rows[unfinished]]
+            self.reject(rows[unfinished[cut_short]])
+            unfinished = unfinished[~cut_short]
+            byte = self.bytes[self.at[rows[unfinished]]]
+            self.at[rows[unfinished]] += 1
+            value[unfinished] |= (byte & 127).astype(np.uint64) << np.uint64(shift)
+            # The tenth byte has room for one bit only.
+            unfinished = unfinished[byte > (1 if shift == 63 else 127)]
+            if not len(unfinished):
+                break
+        self.reject(rows[unfinished])
+        return (value >> np.uint64(1)).astype(np.int64) ^ -(value & np.uint64(1)).astype(np.int64)
+
+    def string(self, rows: np.ndarray) -> pa.Array:
+        if not len(rows):
+            return pa.array([], pa.string())
+        length = self.long(rows)
+        start = self.at[rows]
+        fits = (length >= 0) & (length <= self.end[rows] - start)
+        self.reject(rows[~fits])
+        self.at[rows] += np.where(fits, length, 0)
+        # Seen as one array, the buffer alternates between wanted texts and what lies between.
+        bounds = np.column_stack([start, self.at[rows]]).ravel()
+        buffers = [None, pa.py_buffer(bounds), self.buffer]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        return self._as_utf8(pieces.take(np.arange(0, len(bounds), 2)), rows)
+
+    def _as_utf8(self, texts: pa.Array, rows: np.ndarray) -> pa.Array:
+        """Validate all texts at once, and halve the array only to find the bad ones."""
+        try:
+            return texts.take(np.arange(len(rows))).cast(pa.string())
+        except pa.ArrowInvalid:
+            if len(rows) == 1:
+                self.reject(rows)
+                return pa.array([""])
+        half = len(rows) // 2
+        return pa.concat_arrays(
+            [self._as_utf8(texts[:half], rows[:half]), self._as_utf8(texts[half:], rows[half:])]
+        )
+
+    def string_map(self, rows: np.ndarray) -> pa.Array:
+        """Read one more pair from every unfinished map until all end. A key's last value counts."""
+        left_in_block = np.zeros(len(self.at), np.int64)
+        owners, keys, values = [], [], []
+        while True:
+            between_blocks = rows[left_in_block[rows] == 0]
+            count = self.long(between_blocks)
+            # A negative count is followed by the block's size in bytes.
+            self.long(between_blocks[count < 0])
+            left_in_block[between_blocks] = np.abs(count)
+            rows = rows[(left_in_block[rows] != 0) & self.valid[rows]]
+            owners.append(rows)
+            keys.append(self.string(rows))
+            values.append(self.string(rows))
+            left_in_block[rows] -= 1
+            if not len(rows):
+                break
+        owner, key, value = np.concatenate(owners), pa.concat_arrays(keys), pa.concat_arrays(values)
+        pairs = pd.DataFrame({"owner": owner, "key": key.dictionary_encode().indices.to_numpy()})
+        kept = np.flatnonzero(~pairs.duplicated(keep="last").to_numpy())
+        kept = kept[np.argsort(owner[kept], kind="stable")]
+        offsets = np.searchsorted(owner[kept], np.arange(len(self.at) + 1)).astype(np.int32)
+        return pa.MapArray.from_arrays(offsets, key.take(kept), value.take(kept))
+
+
+def run_decode_avro_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each message of the Avro topic with its status and, if it is an event, its fields."""
+    deliveries = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/avro_messages.parquet")
+    return decode_avro(deliveries.select(*MESSAGE_KEY, "payload").distinct()).select(
+        *MESSAGE_KEY, "status", *SCALAR_FIELDS, property_texts().alias("properties")
+    )
+
+
 def first_messages(deliveries: DataFrame, count: int = 10) -> DataFrame:
     """The first `count` distinct messages of a topic, with message_no from 1.
 
@@ -87,3 +252,10 @@ def first_messages(deliveries: DataFrame, count: int = 10) -> DataFrame:
         deliveries = deliveries.where(F.col("appended_at") <= F.timestamp_micros(F.lit(latest_us)))
     head = deliveries.distinct().orderBy(*_LOG_ORDER).limit(count)
     return head.select(F.row_number().over(Window.orderBy(*_LOG_ORDER)).alias("message_no"), "*")
+
+
+def run_head_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first ten messages of the JSON topic."""
+    deliveries = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/json_messages.parquet")
+    head = first_messages(deliveries)
+    return head.select("message_no", *MESSAGE_KEY, F.hex("payload").alias("payload_hex"))

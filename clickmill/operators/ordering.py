@@ -6,21 +6,33 @@ and pass only one summary row per piece along the key.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.columns import floor_div
-from clickmill.functions.times import HOUR_MS
-from clickmill.operators.joins import broadcast_if_small, join_null_safe
-from clickmill.session import checkpointed
+from clickmill.functions.columns import HOUR_MS, floor_div
+from clickmill.session import ensure_checkpoint_dir
 
 SLICE = "_slice"
 POSITION = "_position"
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 _BAND_WIDTH = 1 << 20
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Store and count a table of short, fixed-width rows; mark it for broadcast if they are few.
+
+    A larger table is joined through a shuffle as usual.
+    """
+    ensure_checkpoint_dir(table.sparkSession)
+    table = table.checkpoint()
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def lay_out(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort `rows` into slices of similar size, and store the result.
 
@@ -28,9 +40,10 @@ def lay_out(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     sampled ranges of the whole order, so a hot key simply takes many of them. Rows that tie on
     every column of `order` cannot be separated; end it with a unique column.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return checkpointed(in_order.withColumns(places))
+    return in_order.withColumns(places).checkpoint()
 
 
 def attach_runs(placed: DataFrame, piece: Column, runs: DataFrame) -> DataFrame:
@@ -48,7 +61,7 @@ def number_placed(
 ) -> DataFrame:
     """Like `number_rows`, for rows that have their SLICE and POSITION already."""
     piece = F.xxhash64(*keys, SLICE)
-    n_rows = F.expr("_last - _first + 1")
+    n_rows = F.col("_last") - F.col("_first") + 1
     per_key = Window.partitionBy(*keys)
     counts = {"_before": F.sum(n_rows).over(per_key.orderBy(SLICE)) - n_rows}
     if total:
@@ -61,7 +74,7 @@ def number_placed(
     )
     return (
         attach_runs(placed, piece, runs)
-        .withColumn(name, F.expr(f"_before + {POSITION} - _first"))
+        .withColumn(name, F.col("_before") + F.col(POSITION) - F.col("_first"))
         .drop(SLICE, POSITION, "_piece", "_first", "_last", "_before")
     )
 
@@ -134,10 +147,9 @@ def exact_percentiles(
     histogram = histogram.withColumn("_band", floor_div(value, _BAND_WIDTH))
     band_keys = [*keys, "_band"]
     per_key = Window.partitionBy(*keys)
-    holds_one = " OR ".join(
-        f"(_before * 100 < _total * {percent} AND (_before + _size) * 100 >= _total * {percent})"
-        for percent in percents.values()
-    )
+    targets = {name: F.col("_total") * percent for name, percent in percents.items()}
+    low, high = F.col("_before") * 100, (F.col("_before") + F.col("_size")) * 100
+    holds_one = reduce(or_, [(low < target) & (target <= high) for target in targets.values()])
     bands = (
         histogram.groupBy(*band_keys)
         .agg(F.sum(weight).alias("_size"))
@@ -147,25 +159,15 @@ def exact_percentiles(
     )
     in_band = F.sum(weight).over(Window.partitionBy(*band_keys).orderBy(value))
     reached = [
-        F.min(F.when(F.expr(f"_up_to * 100 >= _total * {percent}"), F.col(value))).alias(name)
-        for name, percent in percents.items()
+        F.min(F.when(F.col("_up_to") * 100 >= target, F.col(value))).alias(name)
+        for name, target in targets.items()
     ]
+    same_band = [F.col(f"histogram.{key}").eqNullSafe(F.col(f"bands.{key}")) for key in band_keys]
     return (
-        join_null_safe(histogram, bands, band_keys)
+        histogram.alias("histogram")
+        .join(bands.alias("bands"), same_band)
+        .select("histogram.*", "_before", "_total")
         .withColumn("_up_to", F.col("_before") + in_band)
         .groupBy(*keys)
         .agg(F.max("_total").alias(weight), *reached)
     )
-
-
-def repeat_rows(rows: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
-    """Undo a grouping: emit each row `count` times, a large count from many tasks."""
-    chunk_starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1, F.lit(chunk)))
-    in_chunk = F.least(F.col(count) - F.col("_start"), F.lit(chunk)).cast("int")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.withColumn("_start", chunk_starts)
-        .repartition(partitions, *rows.columns, "_start")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), in_chunk)))
-        .drop(count, "_start", "_copy")
-    )

@@ -1,29 +1,86 @@
-"""From lines of text to typed events, under strict JSON (RFC 8259)."""
+"""From lines of text to typed events, under strict JSON (RFC 8259).
 
-from pyspark.sql import Column, DataFrame
+Parsed values are Spark variants, which keep apart what `from_json` blurs: 7 and "7", and a
+key that is null and one that is absent. The edits to JSON text leave its values alone.
+"""
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.columns import all_filled, computed_once, holds
-from clickmill.functions.json_values import (
-    compact_ascii,
-    integer_value,
-    member,
-    members,
-    string_members,
-    string_value,
-)
-from clickmill.functions.properties import has_null_property, properties_or_empty
-from clickmill.functions.times import is_clock_reading
-from clickmill.schema import REQUIRED_FIELDS
-
-# Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-# the first element of an array whose second is the text's own hash: that hash is found in its
-# place only if the text was exactly one value.
-_WRAPPED = "if(is_valid_utf8({0}), try_parse_json(concat('[', {0}, ',', xxhash64({0}), ']')), NULL)"
-_UNWRAPPED = (
-    "if(try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64({0}), "
-    "try_variant_get(_wrapped, '$[0]', 'variant'), NULL)"
+from clickmill.functions.columns import (
+    ColumnOrName,
+    as_column,
+    computed_once,
+    has_null_property,
+    is_clock_reading,
+    properties_or_empty,
 )
+from clickmill.schema import LANDED_LINE, REQUIRED_FIELDS
+
+_STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+
+# The first letters of a variant's type, and the JSON type it stands for.
+_JSON_TYPES = {
+    "STRI": "string",
+    "BIGI": "integer",
+    "VOID": "json_null",
+    "BOOL": "boolean",
+    "OBJE": "object",
+    "ARRA": "array",
+}
+
+_ORIGIN_KEY = "_origin"
+_ORIGIN_MEMBER = rf'^([^{{]*\{{)"{_ORIGIN_KEY}":(\{{(?:{_STRING_TOKEN}|[^"}}])*+\}}),'
+
+
+def member(value: ColumnOrName, key: str) -> Column:
+    """An object's top-level member; null if it is absent or `value` is no object."""
+    return F.try_variant_get(value, f'$["{key}"]', "variant")
+
+
+def members(value: ColumnOrName) -> Column:
+    """An object as a map from key to member; null for any other value."""
+    return as_column(value).try_cast("map<string,variant>")
+
+
+def string_value(value: Column) -> Column:
+    """The text of a JSON string; null for any other value.
+
+    Every value can be cast to a string, but only a string to bytes.
+    """
+    return value.try_cast("binary").cast("string")
+
+
+def integer_value(value: Column) -> Column:
+    """A JSON integer that fits 64 bits; null for any other value, 1.0 and "1" included."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+
+
+def string_members(value: Column) -> Column:
+    """An object as a map of texts, null where a member is no string; null for other values."""
+    return value.try_cast("map<string,binary>").cast("map<string,string>")
+
+
+def member_text(text: ColumnOrName, key: Column) -> Column:
+    """How the object in `text` spells the last member named `key`. This parses `text` again."""
+    pairs = F.map_entries(F.from_json(text, "map<string,string>"))
+    return F.try_element_at(F.filter(pairs, lambda pair: pair["key"] == key), F.lit(-1))["value"]
+
+
+def json_type(value: Column, spelling: Column) -> Column:
+    """json_null, boolean, integer, number, string, array or object.
+
+    A variant holds 1.0 and integers beyond 64 bits alike, as decimals. Only for those is
+    `spelling`, the value's `member_text`, evaluated.
+    """
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.coalesce(
+        names[F.substring(F.schema_of_variant(value), 1, 4)],
+        F.when(spelling.rlike(r"^-?[0-9]+\z"), "integer").otherwise("number"),
+    )
 
 
 def with_json(lines: DataFrame, text: str = "line") -> DataFrame:
@@ -31,15 +88,30 @@ def with_json(lines: DataFrame, text: str = "line") -> DataFrame:
 
     Of a repeated key the last counts. Spark offers that rule only as a session setting, which
     this turns on.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
+    the first element of an array whose second is the text's own hash: that hash is found in its
+    place only if the text was exactly one value.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    checksum = F.xxhash64(text)
+    as_array = F.concat(F.lit("["), F.col(text), F.lit(","), checksum.cast("string"), F.lit("]"))
+    is_one_value = F.try_variant_get("_wrapped", "$[1]", "bigint") == checksum
+    value = F.when(is_one_value, F.try_variant_get("_wrapped", "$[0]", "variant"))
     return (
-        lines.withColumn("_wrapped", F.expr(_WRAPPED.format(text)))
-        .select("*", computed_once(json=F.expr(_UNWRAPPED.format(text))))
+        lines.withColumn("_wrapped", F.when(F.is_valid_utf8(text), F.try_parse_json(as_array)))
+        .select("*", computed_once(json=value))
         .drop("_wrapped")
     )
 
 
+def fail_on_malformed(lines: DataFrame) -> DataFrame:
+    """Pass `lines` through, but fail the query at a malformed one, naming its file and number."""
+    message = F.format_string("Malformed JSON in %s, line %s", "file_path", "line_no")
+    guard = F.assert_true(F.col("json").isNotNull(), message).isNull()
+    return with_json(lines).where(guard).drop("json")
+
+
 def with_event_time(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add `json` and `event_timestamp`, which is null unless the line can be filed under it."""
     ms = integer_value(member("json", "event_timestamp"))
@@ -78,14 +150,14 @@ def with_event(lines: DataFrame, text: str = "line") -> DataFrame:
         _no_properties=properties.isNull(),
     )
     well_typed = (
-        all_filled(*REQUIRED_FIELDS)
-        & F.expr("_no_product OR product_id IS NOT NULL")
-        & F.expr("_no_properties OR event_properties IS NOT NULL")
+        reduce(and_, [F.col(name).isNotNull() for name in REQUIRED_FIELDS])
+        & (F.col("_no_product") | F.col("product_id").isNotNull())
+        & (F.col("_no_properties") | F.col("event_properties").isNotNull())
         & ~has_null_property()
     )
     verdicts = {
         "well_typed": well_typed,
-        "conforms": well_typed & holds(is_clock_reading("event_timestamp")),
+        "conforms": well_typed & is_clock_reading("event_timestamp"),
         "event_properties": properties_or_empty(),
     }
     return (
@@ -107,7 +179,48 @@ def parse_events(lines: DataFrame) -> DataFrame:
 
 def conforming_events(lines: DataFrame, text: str = "line") -> DataFrame:
     """The lines that conform to the event schema, with their fields and parsed `json`."""
-    return with_event(lines, text).where("conforms").drop("well_typed", "conforms")
+    return with_event(lines, text).where(F.col("conforms")).drop("well_typed", "conforms")
+
+
+def compact_ascii(text: ColumnOrName) -> Column:
+    """Valid JSON text without white space between tokens and with only ASCII characters.
+
+    Numbers keep their spelling, so none loses digits or changes its type.
+    """
+    compact = F.regexp_replace(text, rf"({_STRING_TOKEN})|[ \t\r\n]+", "$1")
+    runs = F.regexp_extract_all(compact, F.lit(r"[\x00-\x7F]+|[^\x00-\x7F]+"), 0)
+    escaped = F.array_join(F.transform(runs, _escape_unless_ascii), "")
+    return F.when(_is_ascii(as_column(text)), compact).otherwise(escaped)
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
+def _escape_unless_ascii(run: Column) -> Column:
+    code_units = F.lower(F.hex(F.encode(run, "UTF-16BE")))
+    return F.when(_is_ascii(run), run).otherwise(F.regexp_replace(code_units, "....", r"\\u$0"))
+
+
+def add_origin(text: ColumnOrName, *columns: str) -> Column:
+    """Record `columns` in a non-empty JSON object, as a first member named _origin.
+
+    Readers of the event schema skip the member, and `strip_origin` restores the text to the
+    character, so an archive can carry its lineage and stay an archive of events.
+    """
+    text = as_column(text)
+    opening = F.instr(text, "{")
+    origin = F.concat(F.lit(f'"{_ORIGIN_KEY}":'), F.to_json(F.struct(*columns)), F.lit(","))
+    return F.overlay(text, origin, opening + 1, 0)
+
+
+def origin_of(text: ColumnOrName, schema: str) -> Column:
+    """The struct that `add_origin` recorded."""
+    return F.from_json(F.regexp_extract(text, _ORIGIN_MEMBER, 2), schema)
+
+
+def strip_origin(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, _ORIGIN_MEMBER, "$1")
 
 
 def rewrite_as_ascii(lines: DataFrame) -> DataFrame:
@@ -121,7 +234,7 @@ def rewrite_as_ascii(lines: DataFrame) -> DataFrame:
     return (
         with_json(lines)
         .select("*", computed_once(fields=members("json")))
-        .where("fields IS NOT NULL")
+        .where(F.col("fields").isNotNull())
         .select(
             "file_path",
             "line_no",
@@ -130,3 +243,9 @@ def rewrite_as_ascii(lines: DataFrame) -> DataFrame:
             product_key.alias("product_key"),
         )
     )
+
+
+def run_json_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each landed object written anew as one ASCII line of the same value."""
+    lines = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    return rewrite_as_ascii(lines)

@@ -8,7 +8,6 @@ from clickmill.functions.sql_parts import (
     ONLY_STRING_PROPERTIES,
     PRICE,
     PROPERTY_TEXTS,
-    RUN_TIME,
     SCALARS,
     hourly,
     json_type_name,
@@ -44,10 +43,6 @@ FROM (
 EVENTS_WITH_DEFAULTS = f"""
 SELECT {SCALARS}, {PROPERTY_TEXTS} AS properties FROM raw_events"""
 
-STAMPED_EVENTS = f"""
-SELECT {SCALARS}, {RUN_TIME} AS processing_timestamp, DATE '2025-04-01' AS processing_date
-FROM raw_events"""
-
 PROPERTY_COLUMNS = f"""
 SELECT session_id, event_timestamp, event_type,
     {", ".join(f"event_properties['{key}'] AS {key}" for key in DOCUMENTED_PROPERTIES)},

@@ -1,15 +1,24 @@
-"""All stages in one run: from landed files through the archive to the processed table."""
+"""All stages in one run, by way of landing files or of a topic, down to the processed table."""
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.sinks.journal import require_equal
-from clickmill.sources.catalog import register_archive, watch_table
-from clickmill.sources.landing import watch_landing
-from clickmill.streaming.ingest import ConformingArchiver
-from clickmill.streaming.transform import IncrementalTransform
+from clickmill.plans.landing import publish_avro
+from clickmill.plans.transform import transform_avro_files
+from clickmill.publishing import require_equal
+from clickmill.schema import ARCHIVED_EVENT, AVRO_TOPIC, PROCESSED, PROCESSED_FIELDS, RUN_TIME
+from clickmill.session import scratch_folder
+from clickmill.sources.folders import (
+    register_archive,
+    stream_options,
+    table_name,
+    watch_landing,
+    watch_outbox,
+)
+from clickmill.streaming.batchers import AvroArchiver
+from clickmill.streaming.ingest import ConformingArchiver, IncrementalTransform
 
 
 @dataclass(frozen=True)
@@ -53,9 +62,22 @@ def landing_to_processed(
     archiver = ConformingArchiver(lines, lake.archive, lake.quarantine, f"{lake.state}/archive")
     archiver.catch_up()
     register_archive(spark, database, table, lake.archive)
-    transform = IncrementalTransform(
-        watch_table(spark, database, table), lake.processed, lake.state, "transform", run_time
-    )
+    archived = spark.readStream.options(**stream_options()).table(table_name(database, table))
+    transform = IncrementalTransform(archived, lake.processed, lake.state, "transform", run_time)
     transform.catch_up()
     require_equal(archived=archiver.totals["archived"], processed=transform.totals["processed"])
     return {**archiver.totals, **transform.totals}
+
+
+def run_process_through_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The processed table after the events went the Avro way: topic, hourly files, transform."""
+    folder = scratch_folder(spark, "through-topic")
+    outbox, files, output = f"{folder}/outbox", f"{folder}/archive", f"{folder}/processed"
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    publish_avro(events, AVRO_TOPIC, outbox, f"{folder}/rejected")
+    deliveries = watch_outbox(spark, outbox, AVRO_TOPIC)
+    archiver = AvroArchiver(deliveries, files, f"{folder}/quarantine", f"{folder}/state")
+    archiver.catch_up()
+    archiver.drain()
+    transform_avro_files(spark, files, output, f"{folder}/barren", RUN_TIME)
+    return spark.read.schema(PROCESSED).parquet(output).select(*PROCESSED_FIELDS)

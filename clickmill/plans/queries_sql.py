@@ -75,6 +75,10 @@ SELECT {FOLDER_HOUR}, {SCALARS}, n_properties, price FROM {ARCHIVED} WHERE confo
 AVRO_FILE_EVENTS = f"""
 SELECT {SCALARS}, {PROPERTY_TEXTS} AS properties FROM raw_events WHERE {FITS_SCHEMA}"""
 
+STAMPED_EVENTS = f"""
+SELECT {SCALARS}, {RUN_TIME} AS processing_timestamp, DATE '2025-04-01' AS processing_date
+FROM raw_events"""
+
 PROCESSED_EVENTS = f"SELECT {processed(PRICE)} FROM raw_events"
 
 PROCESSED_FITTING_EVENTS = f"{PROCESSED_EVENTS} WHERE {FITS_SCHEMA}"

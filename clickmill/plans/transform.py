@@ -1,34 +1,72 @@
-"""Transform jobs: raw events into the processed Parquet table."""
+"""Transform jobs: raw events into the processed Parquet table, and into a table without copies."""
 
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from clickmill.functions.times import instant, utc_date
-from clickmill.operators.transform import process_events
-from clickmill.schema import PROCESSED_PARTITIONS
-from clickmill.sinks.journal import Draft, publishing, require_equal
-from clickmill.sinks.layouts import write_processed
-from clickmill.sources.archive import read_processed
-from clickmill.sources.avro_files import barren_files, read_avro_events
-from clickmill.sources.catalog import read_table
+from pyspark.sql.types import StructType
+
+from clickmill.functions.columns import format_epoch_millis, instant, purchase_price, utc_date
+from clickmill.publishing import KeyedTable, Storage, publishing, require_equal
+from clickmill.schema import (
+    ARCHIVED_EVENT,
+    PROCESSED,
+    PROCESSED_FIELDS,
+    PROCESSED_PARTITIONS,
+    RUN_TIME,
+    SCALAR_FIELDS,
+)
+from clickmill.session import scratch_folder
+from clickmill.sources.folders import barren_files, read_avro_events, scratch_database, table_name
 
 log = logging.getLogger(__name__)
 
+# The moments at which the second and third load of the archive begin.
+LOAD_STARTS = (datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 3, 10, tzinfo=UTC))
+
+_KEY = ("event_date", *SCALAR_FIELDS)
+
+# A fold rewrites the whole table, and a load mostly adds new dates, so folds are rare.
+_LOADS_PER_FOLD = 100
+
+
+def processing_stamp(run_time: datetime | None = None) -> dict[str, Column]:
+    """The time of the run and its UTC date. By default that is when the query starts."""
+    moment = instant(run_time) if run_time else F.current_timestamp()
+    return {"processing_timestamp": moment, "processing_date": utc_date(F.unix_millis(moment))}
 
-def draft_processed(
-    draft: Draft, events: DataFrame, run_time: datetime | None, keep: Sequence[str] = ()
-) -> None:
-    """Transform `events` into the draft's `processed` output, and count what was written."""
-    _write(draft, process_events(events, run_time or datetime.now(UTC), keep))
 
+def run_stamp_processing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archived events with the time and date of one run."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    return events.select(*SCALAR_FIELDS).withColumns(processing_stamp(RUN_TIME))
+
+
+def process_events(
+    events: DataFrame,
+    run_time: datetime | None = None,
+    keep: Sequence[str] = (),
+    processing_date: Column | None = None,
+) -> DataFrame:
+    """One processed row per event: readable time, purchase price and the stamp of the run.
 
-def _write(draft: Draft, processed: DataFrame) -> None:
-    write_processed(processed, draft.path("processed"))
-    draft.counts["processed"] = read_processed(draft.spark, draft.path("processed")).count()
+    The session and the properties are dropped unless named in `keep`. A backfill passes the
+    `processing_date` of the run that it stands in for.
+    """
+    stamp = processing_stamp(run_time)
+    date = stamp["processing_date"] if processing_date is None else processing_date
+    return events.select(
+        *keep,
+        "user_id",
+        format_epoch_millis("event_timestamp").alias("event_timestamp"),
+        "event_type",
+        "product_id",
+        stamp["processing_timestamp"].alias("processing_timestamp"),
+        purchase_price().alias("price"),
+        date.alias("processing_date"),
+    )
 
 
 def transform_table(
@@ -42,12 +80,17 @@ def transform_table(
     """Append the whole catalog table to `output`, stamped with one run time, by default now.
 
     The input is read once. A projection cannot turn rows away, so only the output is counted.
+    There is no shuffle: a run has a handful of partitions, and grouping rows by them would move
+    the whole table only to leave most of it, the page views, with the same tasks.
     """
     try:
-        events = read_table(spark, database, table)
+        events = spark.table(table_name(database, table))
+        processed = process_events(events, run_time or datetime.now(UTC))
         with publishing(spark, processed=output) as draft:
             draft.notes["job_name"] = job_name
-            draft_processed(draft, events, run_time)
+            processed.write.partitionBy(*PROCESSED_PARTITIONS).parquet(draft.path("processed"))
+            written = spark.read.schema(PROCESSED).parquet(draft.path("processed"))
+            draft.counts["processed"] = written.count()
     except Exception:
         log.exception("%s failed", job_name)
         raise
@@ -55,14 +98,30 @@ def transform_table(
     return draft.counts
 
 
+def run_process_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The processed table after one run of the transform over the catalog table."""
+    output, database = scratch_folder(spark, "processed"), scratch_database(spark)
+    spark.catalog.createTable(
+        f"{database}.raw_events",
+        path=Storage(spark, sf_dir).uri(f"{sf_dir}/raw_events.parquet"),
+        source="parquet",
+        schema=StructType.fromDDL(ARCHIVED_EVENT),
+    )
+    transform_table(spark, "process_events", database, "raw_events", output, RUN_TIME)
+    return spark.read.schema(PROCESSED).parquet(output).select(*PROCESSED_FIELDS)
+
+
 def transform_avro_files(
     spark: SparkSession, root: str, output: str, barren: str, run_time: datetime | None = None
 ) -> dict[str, int]:
     """Append the Avro files below `root` to `output`; list those without records in `barren`."""
+    processed = process_events(read_avro_events(spark, root), run_time or datetime.now(UTC))
     with publishing(spark, processed=output, barren=barren) as draft:
-        draft_processed(draft, read_avro_events(spark, root), run_time)
-        draft.keep("barren", barren_files(spark, root))
-        draft.counts["barren_files"] = draft.table("barren").count()
+        processed.write.partitionBy(*PROCESSED_PARTITIONS).parquet(draft.path("processed"))
+        barren_files(spark, root).write.parquet(draft.path("barren"))
+        written = spark.read.schema(PROCESSED).parquet(draft.path("processed"))
+        listed = spark.read.schema("file_path string").parquet(draft.path("barren"))
+        draft.counts.update(processed=written.count(), barren_files=listed.count())
     return draft.counts
 
 
@@ -89,18 +148,87 @@ def backfill(
     archived_on = utc_date(F.unix_millis("archived_at"))
     processed = process_events(events, run_time or datetime.now(UTC), processing_date=archived_on)
     with publishing(spark, processed=output) as draft:
-        _write(draft, processed.hint("rebalance", *PROCESSED_PARTITIONS))
+        (
+            processed.hint("rebalance", *PROCESSED_PARTITIONS)
+            .write.partitionBy(*PROCESSED_PARTITIONS)
+            .parquet(draft.path("processed"))
+        )
+        written = spark.read.schema(PROCESSED).parquet(draft.path("processed"))
+        draft.counts["processed"] = written.count()
         require_equal(read=events.count(), written=draft.counts["processed"])
-        draft.replace("processed", _partitions_between(draft, output, first, last))
+        outdated = [
+            f"{type_folder}/{date_folder}"
+            for type_folder in draft.storage.names(output)
+            for date_folder in draft.storage.names(f"{output}/{type_folder}")
+            if (first or date.min) <= date.fromisoformat(date_folder[-10:]) <= (last or date.max)
+        ]
+        draft.replace("processed", outdated)
     return draft.counts
 
 
-def _partitions_between(
-    draft: Draft, output: str, first: date | None, last: date | None
-) -> list[str]:
-    return [
-        f"{type_folder}/{date_folder}"
-        for type_folder in draft.storage.names(output)
-        for date_folder in draft.storage.names(f"{output}/{type_folder}")
-        if (first or date.min) <= date.fromisoformat(date_folder[-10:]) <= (last or date.max)
-    ]
+def run_backfill_processed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The processed table of all daily runs, after 8 to 10 March 2025 were redone a day later."""
+    output = scratch_folder(spark, "backfilled")
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    backfill(events, output, run_time=RUN_TIME)
+    backfill(
+        events, output, date(2025, 3, 8), date(2025, 3, 10), RUN_TIME + timedelta(days=1)
+    )
+    return spark.read.schema(PROCESSED).parquet(output).select(*PROCESSED_FIELDS)
+
+
+def event_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """One row per event: price, archived_at of that price, n_copies, first_load and last_load."""
+    return KeyedTable(spark, folder, _KEY, partition_by=("event_date",), fold_every=_LOADS_PER_FOLD)
+
+
+def merge_load(load: DataFrame, load_no: int, folder: str) -> bool:
+    """Insert a load's new events, however late, and update the ones it delivers again.
+
+    The price of the latest copy wins. Only the event dates that occur in the load are read, and
+    only its events are written. A load that was merged before is skipped: then this returns False.
+    """
+    table, name = event_table(load.sparkSession, folder), f"load-{load_no}"
+    if name in table:
+        return False
+    copies = load.select(
+        utc_date("event_timestamp").alias("event_date"),
+        *SCALAR_FIELDS,
+        "archived_at",
+        F.col("event_properties")["price"].alias("price"),
+        F.lit(1).cast("bigint").alias("n_copies"),
+        F.lit(load_no).alias("first_load"),
+        F.lit(load_no).alias("last_load"),
+    )
+    if table.exists:
+        # The calendar keeps this list short, and a list of dates prunes partitions.
+        dates = copies.agg(F.collect_set("event_date")).first()[0]
+        stored = table.read(F.col("event_date").isin(dates) | F.col("event_date").isNull())
+        delivered = copies.select(*_KEY).distinct()
+        same_event = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in _KEY]
+        known = stored.alias("old").join(delivered.alias("new"), same_event, "semi")
+        copies = copies.unionByName(known)
+    merged = (
+        copies.groupBy(*_KEY)
+        .agg(
+            F.max(F.struct("archived_at", "price")).alias("latest"),
+            F.sum("n_copies").alias("n_copies"),
+            F.min("first_load").alias("first_load"),
+            F.max("last_load").alias("last_load"),
+        )
+        .select(*_KEY, "latest.*", "n_copies", "first_load", "last_load")
+    )
+    table.upsert(name, merged)
+    return True
+
+
+def run_merge_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table of distinct events after three loads, the second of which is offered twice."""
+    folder = scratch_folder(spark, "merged")
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    second, third = (F.col("archived_at") >= instant(start) for start in LOAD_STARTS)
+    loads = {1: ~second, 2: second & ~third, 3: third}
+    for load_no in (1, 2, 3, 2):
+        merge_load(events.where(loads[load_no]), load_no, folder)
+    merged = event_table(spark, folder).read()
+    return merged.select(*SCALAR_FIELDS, "price", "n_copies", "first_load", "last_load")

@@ -1,7 +1,7 @@
 """The event schema, its rules, and the tables that carry events from stage to stage."""
 
 import json
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 # What the shop sends, and the limits that the jobs apply unless told otherwise.
 PAGE_VIEW = "page_view"
@@ -14,6 +14,14 @@ PRODUCT_PREFIX = "PROD"
 PRICE_RANGE = (10, 1000)
 BATCH_SIZE = 5
 MAX_WAIT = timedelta(seconds=300)
+MAX_LINES_PER_FILE = 1_000_000
+JSON_TOPIC = "activity_json"
+AVRO_TOPIC = "activity_avro"
+
+# Runs over a folder of tables fix their clocks, so that their results can be reproduced:
+# the time of a transform's run, and the moment that parts training data from test data.
+RUN_TIME = datetime(2025, 4, 1, tzinfo=UTC)
+HOLDOUT_START = datetime(2025, 3, 10, tzinfo=UTC)
 
 SCALAR_FIELDS = ("user_id", "event_timestamp", "event_type", "product_id", "session_id")
 EVENT_FIELDS = (*SCALAR_FIELDS, "event_properties")
@@ -56,6 +64,7 @@ PROCESSED = (
     "user_id string, event_timestamp string, event_type string, product_id string, "
     "processing_timestamp timestamp, price float, processing_date date"
 )
+PROCESSED_FIELDS = tuple(column.split()[0] for column in PROCESSED.split(", "))
 PROCESSED_PARTITIONS = ("event_type", "processing_date")
 
 # The hour is text, so that it keeps its two digits.
@@ -65,10 +74,16 @@ HOURLY_PARTITIONS = ("event_date", "hour")
 LINE_ORIGIN = "file_path string, line_no int"
 LANDED_LINE = f"{LINE_ORIGIN}, producer string, arrived_at timestamp, line string"
 BATCHED_LINE_ORIGIN = f"{LINE_ORIGIN}, producer string, batch_no bigint"
+ARCHIVED_LINE = f"{LINE_ORIGIN}, line string"
 ARRIVAL_ORDER = ("arrived_at", "file_path", "line_no")
 
+# A line that a job turns away keeps its origin and gains a reason, so that it can be repaired.
+QUARANTINED_LINE = f"{LINE_ORIGIN}, reason string, line string"
+NO_EVENT_TIME = "no_event_time"
+
 MESSAGE_ORIGIN = "partition_id bigint, message_offset bigint"
 MESSAGE = f"{MESSAGE_ORIGIN}, appended_at timestamp, payload binary"
+OUTGOING_MESSAGE = "topic string, value binary"
 MESSAGE_KEY = ("partition_id", "message_offset")
 BATCHED_MESSAGE_ORIGIN = (*MESSAGE_KEY, "batch_no")
 

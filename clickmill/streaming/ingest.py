@@ -1,20 +1,39 @@
-"""Streams that hold nothing back: every step's input is written out in that step."""
+"""Streams that hold nothing back: whatever a step keeps is written out in that step."""
+
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickmill.functions.times import partition_keys
+from clickmill.functions.columns import HOUR_MS, floor_div, micros, millis, partition_keys
+from clickmill.operators.messages import decode_json
 from clickmill.plans.archive import archive_conforming
-from clickmill.schema import HOURLY_PARTITIONS
-from clickmill.sinks.journal import Draft, publishing
-from clickmill.sinks.layouts import by_hour
-from clickmill.sources.files import watch_parquet
-from clickmill.sources.landing import numbered
-from clickmill.streaming.jobs import SteppedJob, StreamJob, parquet_sink, sink_has_written
+from clickmill.plans.transform import process_events
+from clickmill.publishing import Draft, Storage, publishing
+from clickmill.schema import (
+    ARCHIVED_EVENT,
+    HOURLY,
+    HOURLY_PARTITIONS,
+    LANDED_LINE,
+    MAX_WAIT,
+    MESSAGE,
+    MESSAGE_KEY,
+    MESSAGE_ORIGIN,
+    PROCESSED,
+    PROCESSED_FIELDS,
+    PROCESSED_PARTITIONS,
+    RUN_TIME,
+)
+from clickmill.session import ensure_checkpoint_dir, scratch_folder
+from clickmill.sources.folders import numbered, watch_parquet
+from clickmill.streaming.jobs import Replay, SteppedJob, StreamJob, interval, unseen_messages
 
 MAX_ROWS_PER_BACKLOG_FILE = 1_000_000
 
+RETRY_WINDOW = timedelta(hours=1)
+MAX_PARTITION_LAG = timedelta(minutes=10)
+
 
 class LineIngest(SteppedJob):
     """Copies the lines of each new landing file, once and unparsed, to a Parquet table."""
@@ -23,8 +42,9 @@ class LineIngest(SteppedJob):
         super().__init__(lines, state, lines=output)
 
     def step(self, rows: DataFrame, draft: Draft) -> None:
-        draft.keep("lines", numbered(rows))
-        draft.counts["lines"] = draft.table("lines").count()
+        numbered(rows).write.parquet(draft.path("lines"))
+        written = self.spark.read.schema(LANDED_LINE).parquet(draft.path("lines"))
+        draft.counts["lines"] = written.count()
 
 
 class ConformingArchiver(SteppedJob):
@@ -37,6 +57,71 @@ class ConformingArchiver(SteppedJob):
         archive_conforming(draft, numbered(rows))
 
 
+class IncrementalTransform(SteppedJob):
+    """Transforms only the input that no earlier run of the same `job_name` committed.
+
+    Build it and call `catch_up` from a scheduler. Without a `run_time`, each step is stamped
+    with the time at which it starts.
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        output: str,
+        state: str,
+        job_name: str,
+        run_time: datetime | None = None,
+    ):
+        super().__init__(events, f"{state}/{job_name}", processed=output)
+        self._run_time = run_time
+
+    def step(self, rows: DataFrame, draft: Draft) -> None:
+        processed = process_events(rows, self._run_time or datetime.now(UTC))
+        processed.write.partitionBy(*PROCESSED_PARTITIONS).parquet(draft.path("processed"))
+        written = self.spark.read.schema(PROCESSED).parquet(draft.path("processed"))
+        draft.counts["processed"] = written.count()
+
+
+class TopicTransform(SteppedJob):
+    """Validates JSON messages and appends each event, with its offset, to the processed table."""
+
+    def __init__(
+        self,
+        deliveries: DataFrame,
+        output: str,
+        quarantine: str,
+        state: str,
+        run_time: datetime | None = None,
+    ):
+        super().__init__(deliveries, state, processed=output, quarantine=quarantine)
+        self._run_time = run_time
+
+    def step(self, rows: DataFrame, draft: Draft) -> None:
+        ensure_checkpoint_dir(rows.sparkSession)
+        messages = decode_json(unseen_messages(rows, self.journal.latest, draft)).checkpoint()
+        is_event = F.col("status") == "event"
+        refused = messages.where(~is_event).select(*MESSAGE_KEY, "appended_at", "payload", "status")
+        refused.write.parquet(draft.path("quarantine"))
+        run_time = self._run_time or datetime.now(UTC)
+        processed = process_events(messages.where(is_event), run_time, keep=MESSAGE_KEY)
+        processed.write.partitionBy(*PROCESSED_PARTITIONS).parquet(draft.path("processed"))
+        counts = messages.agg(
+            F.count_if(is_event).alias("processed"), F.count_if(~is_event).alias("quarantined")
+        )
+        draft.counts.update(counts.first().asDict())
+
+
+def run_topic_to_processed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The processed table after the JSON topic was consumed."""
+    deliveries = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/json_messages.parquet")
+    folder = scratch_folder(spark, "topic-transform")
+    output, quarantine = f"{folder}/processed", f"{folder}/quarantine"
+    replay = Replay.of_topic(deliveries, f"{folder}/input")
+    replay.feed(TopicTransform(replay.stream, output, quarantine, f"{folder}/state", RUN_TIME))
+    processed = spark.read.schema(f"{MESSAGE_ORIGIN}, {PROCESSED}").parquet(output)
+    return processed.select(*MESSAGE_KEY, *PROCESSED_FIELDS)
+
+
 class HourlyAppender(StreamJob):
     """Appends typed events to Parquet partitions of their own date and hour.
 
@@ -51,14 +136,40 @@ class HourlyAppender(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         untimed = F.col("event_timestamp").isNull()
-        timed = by_hour(self.stream.where(~untimed).withColumns(partition_keys("event_timestamp")))
-        return {
-            "events": parquet_sink(timed, self._output).partitionBy(*HOURLY_PARTITIONS),
-            "set_aside": parquet_sink(self.stream.where(untimed), self._set_aside),
-        }
+        filed = (
+            self.stream.where(~untimed)
+            .withColumns(partition_keys("event_timestamp"))
+            .hint("rebalance", *HOURLY_PARTITIONS)
+            .writeStream.format("parquet")
+            .option("path", self._output)
+            .partitionBy(*HOURLY_PARTITIONS)
+        )
+        set_aside = self.stream.where(untimed).writeStream.format("parquet")
+        return {"events": filed, "set_aside": set_aside.option("path", self._set_aside)}
 
     def has_written(self) -> bool:
-        return sink_has_written(self.spark, self._output)
+        return Storage(self.spark, self._output).exists(f"{self._output}/_spark_metadata")
+
+
+def run_stream_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hourly partitions that the stream of events filled, and how many rows came late."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    folder = scratch_folder(spark, "hourly-appender")
+    replay = Replay(events, F.unix_micros("archived_at"), f"{folder}/input")
+    output = f"{folder}/events"
+    replay.feed(HourlyAppender(replay.stream, output, f"{folder}/set_aside", f"{folder}/state"))
+    hour_end_ms = (floor_div("event_timestamp", HOUR_MS) + 1) * HOUR_MS
+    is_late = F.col("archived_at") > F.timestamp_millis(hour_end_ms + millis(MAX_WAIT))
+    return (
+        spark.read.schema(f"{ARCHIVED_EVENT}, {HOURLY}")
+        .parquet(output)
+        .groupBy(*HOURLY_PARTITIONS)
+        .agg(
+            F.count("*").alias("n_events"),
+            F.count_if(is_late).alias("n_late"),
+            F.max("archived_at").alias("last_archived"),
+        )
+    )
 
 
 class BacklogWorker(SteppedJob):
@@ -82,9 +193,101 @@ class BacklogWorker(SteppedJob):
             rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(draft.path("queue"))
 
     def step(self, rows: DataFrame, draft: Draft) -> None:
-        draft.keep("rows", rows)
-        draft.counts["handled"] = draft.table("rows").count()
+        rows.write.parquet(draft.path("rows"))
+        written = self.spark.read.schema(rows.schema).parquet(draft.path("rows"))
+        draft.counts["handled"] = written.count()
 
     def step_sizes(self) -> list[int]:
         """The number of rows that each step took."""
         return [entry.counts["handled"] for entry in self.journal.entries]
+
+
+def run_stream_rate_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the JSON topic was worked off as a backlog, at most a quarter of it per step."""
+    folder = scratch_folder(spark, "backlog")
+    backlog = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/json_messages.parquet")
+    row_cap = -(-backlog.count() // 4)
+    worker = BacklogWorker(
+        spark, MESSAGE, f"{folder}/queue", f"{folder}/output", f"{folder}/state", max(row_cap, 1)
+    )
+    worker.enqueue(backlog)
+    worker.catch_up()
+    steps = [size for size in worker.step_sizes() if size]
+    return (
+        spark.read.schema(MESSAGE)
+        .parquet(f"{folder}/output")
+        .select(
+            F.lit(row_cap).cast("bigint").alias("row_cap"),
+            F.count("*").alias("n_written"),
+            F.lit(worker.totals["handled"]).cast("bigint").alias("n_reported"),
+            F.coalesce(F.sum(F.length("payload")), F.lit(0)).alias("payload_bytes"),
+            F.lit(len(steps)).cast("bigint").alias("n_steps"),
+            F.lit(max(steps, default=0)).cast("bigint").alias("largest_step"),
+        )
+    )
+
+
+def without_retries(deliveries: DataFrame, within: timedelta, max_lag: timedelta) -> DataFrame:
+    """The messages whose payload was not seen in the `within` before them; for update mode.
+
+    Every copy, kept or not, renews that period, which `dropDuplicatesWithinWatermark` cannot
+    express. So time is cut into periods of length `within`, and a window of two periods holds,
+    per payload, the last copy of the earlier one and the first of the later. Only that first
+    copy can be new, and it is if the other is far enough behind. It is given out in the step
+    that brought it. The watermark forgets a window as soon as it has passed.
+    """
+    within_us = micros(within)
+    appended_us = F.unix_micros("appended_at")
+    in_later_period = appended_us >= F.unix_micros("window.start") + within_us
+    candidate = F.struct("appended_at", *MESSAGE_KEY, "step", "payload")
+    pause_us = F.unix_micros("first.appended_at") - F.col("earlier_us")
+    return (
+        deliveries.where(F.length("payload") > 0)
+        .withWatermark("appended_at", interval(max_lag))
+        .withColumn("window", F.window("appended_at", interval(2 * within), interval(within)))
+        .withColumn("step", F.current_timestamp())
+        .groupBy(F.unhex(F.sha2("payload", 256)).alias("digest"), "window")
+        .agg(
+            F.min(F.when(in_later_period, candidate)).alias("first"),
+            F.max(F.when(~in_later_period, appended_us)).alias("earlier_us"),
+        )
+        .where(F.col("first.step") == F.current_timestamp())
+        .where(F.col("earlier_us").isNull() | (pause_us > within_us))
+        .select(*(f"first.{name}" for name in (*MESSAGE_KEY, "appended_at", "payload")))
+    )
+
+
+class RetryFilter(SteppedJob):
+    """Appends the non-empty messages that are neither redeliveries nor retries to `output`.
+
+    Messages must arrive in appended_at order. One that is more than `max_lag` behind the
+    newest may be taken for a redelivery.
+    """
+
+    output_mode = "update"
+
+    # A step without input could only forget payloads, and the next one does that as well.
+    conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+    def __init__(
+        self,
+        deliveries: DataFrame,
+        output: str,
+        state: str,
+        within: timedelta = RETRY_WINDOW,
+        max_lag: timedelta = MAX_PARTITION_LAG,
+    ):
+        super().__init__(without_retries(deliveries, within, max_lag), state, kept=output)
+
+    def step(self, rows: DataFrame, draft: Draft) -> None:
+        rows.write.parquet(draft.path("kept"))
+
+
+def run_stream_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The messages of the JSON topic that are neither redeliveries nor retries."""
+    deliveries = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/json_messages.parquet")
+    folder = scratch_folder(spark, "retry-filter")
+    replay = Replay(deliveries, F.unix_micros("appended_at"), f"{folder}/input")
+    replay.feed(RetryFilter(replay.stream, f"{folder}/kept", f"{folder}/state"))
+    kept = spark.read.schema(MESSAGE).parquet(f"{folder}/kept")
+    return kept.select(*MESSAGE_KEY, "appended_at", F.length("payload").alias("payload_bytes"))

@@ -1,21 +1,23 @@
-"""What all streaming jobs share: catching up, running live, and committing steps once."""
+"""What all streaming jobs share: catching up, running live, committing steps once, and replays."""
 
 import logging
 import threading
 import time
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickmill.functions.times import millis
+from clickmill.functions.columns import millis
+from clickmill.operators.ordering import broadcast_if_small
+from clickmill.publishing import Draft, Entry, Journal, Storage
 from clickmill.session import settings
-from clickmill.sinks.journal import Draft, Journal
-from clickmill.storage import Storage
+from clickmill.sources.folders import watch_parquet
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +35,15 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MIN_STEPS = 3
+
+# A job's state is released between steps, so a step must not grow with the table.
+ROWS_PER_CORE_AND_STEP = 1_000_000
+
+
+def interval(span: timedelta) -> str:
+    return f"{millis(span)} milliseconds"
+
 
 class StreamJob(ABC):
     """One or more queries over `stream`, whose progress lives in the folder `state`.
@@ -161,27 +172,101 @@ class SteppedJob(StreamJob):
     def _apply(self, rows: DataFrame, step_no: int) -> None:
         with self._lock:
             if f"step-{step_no}" in self.journal:
-                pass_through(rows)
+                # Stateful operators must see even a repeated step.
+                rows.write.format("noop").mode("append").save()
                 return
             with self.journal.commit(f"step-{step_no}") as draft:
                 self.step(rows, draft)
             log.info("%s, step %d: %s so far", type(self).__name__, step_no, dict(self.totals))
 
 
-def pass_through(rows: DataFrame) -> None:
-    """Compute a step and keep nothing. Stateful operators must see even a repeated step."""
-    rows.write.format("noop").mode("append").save()
-
-
-def interval(span: timedelta) -> str:
-    return f"{millis(span)} milliseconds"
-
-
-def parquet_sink(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """Spark's own exactly-once file sink. No other writer may add files to its folder."""
-    return rows.writeStream.format("parquet").option("path", folder)
+def unseen_messages(deliveries: DataFrame, previous: Entry | None, draft: Draft) -> DataFrame:
+    """A step's messages without redeliveries. The draft records how far each partition has got.
 
+    A topic delivers each partition in offset order and can only rewind. So a message is a
+    redelivery exactly if its offset is at most the highest of earlier steps, however late it
+    comes. That needs no watermark and no memory of single messages.
+    """
+    reached = deliveries.select("partition_id", F.col("message_offset").alias("reached"))
+    if previous is None:
+        fresh = deliveries
+    else:
+        earlier = previous.table("offsets")
+        reached = reached.unionByName(earlier)
+        fresh = (
+            deliveries.join(earlier, "partition_id", "left")
+            .where(F.col("reached").isNull() | (F.col("message_offset") > F.col("reached")))
+            .select(*deliveries.columns)
+        )
+    draft.keep("offsets", reached.groupBy("partition_id").agg(F.max("reached").alias("reached")))
+    return fresh.distinct()
+
+
+class Replay:
+    """Feeds `rows` to `stream` in about equal steps of rising `position`.
+
+    A replay rebuilds a live job's output from a stored table, or tries the job on history.
+    Each turn of a loop over the replay lets one more step arrive. Rows of equal position
+    arrive together, and no rows make one empty step. The stream has the given `columns`.
+    Unless `steps` says how many there are, they are sized for the cluster.
+    """
 
-def sink_has_written(spark: SparkSession, folder: str) -> bool:
-    """Whether a `parquet_sink` has ever been started on `folder`."""
-    return Storage(spark, folder).exists(f"{folder}/_spark_metadata")
+    def __init__(
+        self,
+        rows: DataFrame,
+        position: Column,
+        folder: str,
+        steps: int | None = None,
+        columns: Sequence[str] = ("*",),
+    ):
+        spark = rows.sparkSession
+        self._storage = Storage(spark, folder)
+        self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
+        rows_per_step = ROWS_PER_CORE_AND_STEP * spark.sparkContext.defaultParallelism
+        steps = steps or max(MIN_STEPS, -(-rows.count() // rows_per_step))
+        position = position.cast("double")
+        shares = [step / steps for step in range(1, steps)]
+        cuts = rows.select(position.alias("at")).approxQuantile("at", shares, 0.05 / steps)
+        step = F.format_string("%06d", _step_of(position, cuts))
+        numbered = rows.select(*columns, step.alias("step"))
+        numbered.write.partitionBy("step").parquet(self._waiting)
+        self.n_files = len(spark.read.schema(numbered.schema).parquet(self._waiting).inputFiles())
+        self.stream = watch_parquet(spark, self._arrived, numbered.drop("step").schema)
+
+    def __iter__(self) -> Iterator[None]:
+        waiting = self._storage.names(self._waiting)
+        for name in waiting:
+            self._storage.rename(f"{self._waiting}/{name}", f"{self._arrived}/{name}")
+            yield
+        if not waiting:
+            yield
+
+    @classmethod
+    def of_topic(cls, deliveries: DataFrame, folder: str) -> "Replay":
+        """Replay all partitions side by side, each from its own first offset to its last."""
+        spans = deliveries.groupBy("partition_id").agg(
+            F.min("message_offset").alias("low"), F.max("message_offset").alias("high")
+        )
+        progress = (F.col("message_offset") - F.col("low")) / (F.col("high") - F.col("low") + 1)
+        with_spans = deliveries.join(broadcast_if_small(spans), "partition_id")
+        return cls(with_spans, progress, folder, columns=deliveries.columns)
+
+    def feed(self, job: StreamJob) -> None:
+        """Run `job` on every step and drain it. It restarts from its checkpoint for each step."""
+        # Spark cannot coalesce partitions that hold state, so a small table gets few of them.
+        configured = int(job.spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(min(configured, self.n_files), 1)
+        job.configure({"spark.sql.shuffle.partitions": str(partitions)})
+        for _ in self:
+            job.catch_up()
+        job.drain()
+
+
+def _step_of(position: Column, cuts: list[float], first: int = 0) -> Column:
+    """How many of the sorted `cuts` lie below `position`, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    earlier = _step_of(position, cuts[:middle], first)
+    later = _step_of(position, cuts[middle + 1 :], first + middle + 1)
+    return F.when(position <= cuts[middle], earlier).otherwise(later)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickmill.schema import ARCHIVED_EVENT, LANDED_LINE, MESSAGE
+from clickmill.schema import ARCHIVED_EVENT, LANDED_LINE, MESSAGE, PROCESSED, PROCESSED_FIELDS
 
 START = datetime(2025, 3, 8, 23, 0, tzinfo=UTC)
 START_MS = int(START.timestamp()) * 1000
@@ -89,6 +89,11 @@ def visible_files(root: Path) -> list[str]:
     return sorted(str(p) for p in paths if not any(part[0] in "_." for part in p.parts))
 
 
+def read_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """The processed table, with its partition columns back in their declared places."""
+    return spark.read.schema(PROCESSED).parquet(folder).select(*PROCESSED_FIELDS)
+
+
 def _comparable(value):
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.10g}")

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.analytics import audience, carts, pages, queries_sql, revenue, sessions, sketches
-from clickmill.operators import checks, consolidate, profiles
+from clickmill.analytics import audience, journeys, queries_sql, sales
+from clickmill.operators import checks, conform
 from clickmill.operators import queries_sql as operators_sql
 from tests.support import (
     MINUTE_MS,
@@ -59,25 +59,25 @@ def odd_tables(spark, tmp_path_factory):
 
 
 REPORTS = [
-    (revenue.daily_revenue, queries_sql.DAILY_REVENUE),
-    (revenue.top_products, queries_sql.TOP_PRODUCTS),
-    (revenue.referrer_attribution, queries_sql.REFERRER_ATTRIBUTION),
-    (carts.abandoned_carts, queries_sql.ABANDONED_CARTS),
-    (carts.cart_to_purchase, queries_sql.CART_TO_PURCHASE),
-    (carts.bought_together, queries_sql.BOUGHT_TOGETHER),
-    (sessions.session_summary, queries_sql.SESSION_SUMMARY),
-    (sessions.sessionize_by_gap, queries_sql.VISITS),
-    (sessions.conversion_funnel, queries_sql.CONVERSION_FUNNEL),
+    (sales.daily_revenue, queries_sql.DAILY_REVENUE),
+    (sales.top_products, queries_sql.TOP_PRODUCTS),
+    (sales.referrer_attribution, queries_sql.REFERRER_ATTRIBUTION),
+    (sales.abandoned_carts, queries_sql.ABANDONED_CARTS),
+    (sales.cart_to_purchase, queries_sql.CART_TO_PURCHASE),
+    (sales.bought_together, queries_sql.BOUGHT_TOGETHER),
+    (journeys.session_summary, queries_sql.SESSION_SUMMARY),
+    (journeys.sessionize_by_gap, queries_sql.VISITS),
+    (journeys.conversion_funnel, queries_sql.CONVERSION_FUNNEL),
     (audience.activity_cube, queries_sql.ACTIVITY_CUBE),
     (audience.active_users, queries_sql.ACTIVE_USERS),
     (audience.retention_cohorts, queries_sql.RETENTION_COHORTS),
     (audience.link_user_ids, queries_sql.LINKED_USER_IDS),
-    (pages.page_transitions, queries_sql.PAGE_TRANSITIONS),
+    (journeys.page_transitions, queries_sql.PAGE_TRANSITIONS),
     (checks.unknown_event_types, operators_sql.UNKNOWN_EVENT_TYPES),
     (checks.bad_purchases, operators_sql.BAD_PURCHASES),
-    (profiles.property_profile, operators_sql.PROPERTY_PROFILE),
-    (profiles.clock_problems, operators_sql.CLOCK_PROBLEMS),
-    (profiles.lateness_profile, operators_sql.LATENESS_PROFILE),
+    (checks.property_profile, operators_sql.PROPERTY_PROFILE),
+    (checks.clock_problems, operators_sql.CLOCK_PROBLEMS),
+    (checks.lateness_profile, operators_sql.LATENESS_PROFILE),
 ]
 
 
@@ -92,7 +92,7 @@ def test_reports_hold_on_odd_rows(spark, odd_tables, report, statement):
 
 def test_copies_are_equal_whatever_the_order_of_their_properties(spark):
     maps = [{"a": "1", "b": None}, {"b": None, "a": "1"}, {"a": "1"}, {}, None]
-    distinct = consolidate.drop_redelivered(
+    distinct = conform.drop_redelivered(
         events(spark, [event(event_properties=m) for m in maps])
     )
     assert bag(distinct, "event_properties", "n_copies") == {
@@ -101,7 +101,7 @@ def test_copies_are_equal_whatever_the_order_of_their_properties(spark):
 
 
 def test_the_top_products_are_cut_before_the_shuffle(spark, odd_tables):
-    report = revenue.top_products(spark.read.parquet(f"{odd_tables}/raw_events.parquet"))
+    report = sales.top_products(spark.read.parquet(f"{odd_tables}/raw_events.parquet"))
     assert "row_number(), 10, Partial" in plan_of(report)
 
 
@@ -114,7 +114,7 @@ def test_pairs_are_counted_exactly_in_large_baskets(spark, min_baskets):
     ]
     pairs = Counter((f"{a:03}", f"{b:03}") for own in baskets for a in own for b in own if a < b)
     found = tuples(
-        carts.bought_together(events(spark, rows), min_baskets), "product_a", "product_b", "n_both"
+        sales.bought_together(events(spark, rows), min_baskets), "product_a", "product_b", "n_both"
     )
     assert sorted(found) == sorted((*pair, n) for pair, n in pairs.items() if n >= min_baskets)
 
@@ -124,7 +124,7 @@ def test_one_giant_basket_is_not_paired_with_itself(spark):
     giant = catalog.selectExpr("'giant' AS session_id", "string(id) AS product_id")
     small = catalog.selectExpr("string(id div 2)", "string(id)")
     purchases = giant.union(small).withColumn("event_type", F.lit("purchase"))
-    assert bag(carts.bought_together(purchases), "n_both") == {(2,): 100_000}
+    assert bag(sales.bought_together(purchases), "n_both") == {(2,): 100_000}
 
 
 def test_page_rank_equals_the_solution_of_its_linear_system(spark):
@@ -149,7 +149,7 @@ def test_page_rank_equals_the_solution_of_its_linear_system(spark):
     follow = 0.85 * (moves / moves.sum(axis=1, keepdims=True)).T
     limits = np.linalg.solve(np.eye(len(order)) - follow, np.full(len(order), 0.15 / len(order)))
     found = {
-        int(url): rest for url, *rest in tuples(pages.page_rank(events(spark, rows + rows[:9])))
+        int(url): rest for url, *rest in tuples(journeys.page_rank(events(spark, rows + rows[:9])))
     }
     assert found == {
         page: [n_views[page], pytest.approx(s, rel=5e-4)] for page, s in zip(order, limits)
@@ -164,8 +164,8 @@ def test_stored_user_summaries_merge_and_ignore_repeats(spark, tmp_path):
     )
     estimates = []
     for load in (visits, visits.where("hash(user_id) > 0")):
-        sketches.store_user_summaries(load, str(tmp_path))
-        found = sketches.distinct_users_from_summaries(spark, str(tmp_path)).orderBy("event_date")
+        audience.store_user_summaries(load, str(tmp_path))
+        found = audience.distinct_users_from_summaries(spark, str(tmp_path)).orderBy("event_date")
         estimates.append(tuples(found, "daily_users", "users_to_date"))
     assert estimates[0] == estimates[1]
     assert np.array(estimates[0]) == pytest.approx(
@@ -181,7 +181,7 @@ def test_price_quantiles_are_prices_of_nearly_the_right_rank(spark):
     ]
     rows += [event(event_properties={"price": "5"}), event(event_timestamp=None)]
     ((n_prices, *quantiles),) = tuples(
-        sketches.price_quantiles(events(spark, rows)), "n_prices", "p50", "p90", "p99"
+        sales.price_quantiles(events(spark, rows)), "n_prices", "p50", "p90", "p99"
     )
     assert n_prices == 5000
     for share, price in zip((0.5, 0.9, 0.99), quantiles):
@@ -197,7 +197,7 @@ def test_hot_keys_are_found_among_more_values_than_the_sketch_tracks(spark):
         "map('page_url', string(id)) AS event_properties",
     )
     found = defaultdict(dict)
-    for field, value, estimate, total in tuples(sketches.hot_keys(rows)):
+    for field, value, estimate, total in tuples(audience.hot_keys(rows)):
         found[field, total][value] = estimate
     assert found == {
         ("user_id", 300_000): {

@@ -2,8 +2,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickmill.functions.avro_records import decode_payloads
-from clickmill.operators.messages import decode_avro, encode_avro
+from clickmill.operators.messages import decode_avro, decode_payloads, encode_avro
 from clickmill.schema import AVRO_FIELDS, EVENT
 from tests import plain
 from tests.support import bag, deliveries, event, frame, tuples

@@ -8,17 +8,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.operators.transform import process_events
-from clickmill.plans import archive, end_to_end, merge, produce, transform, validate
-from clickmill.schema import ACTION, ARCHIVED_EVENT, AVRO_FIELDS, LINE_ORIGIN
-from clickmill.sources import catalog
-from clickmill.sources.archive import (
-    read_archived_lines,
-    read_hourly_lines,
-    read_processed,
-    read_quarantine,
-)
-from clickmill.sources.topic import read_outbox
+from clickmill.plans import archive, end_to_end, transform
+from clickmill.plans.landing import produce_landing_files, publish_json, split_landing
+from clickmill.plans.transform import process_events
+from clickmill.schema import ACTION, AVRO_FIELDS, LINE_ORIGIN
+from clickmill.sources.folders import read_archived_lines, read_hourly_lines, scratch_database
 from tests import plain
 from tests.support import (
     START_MS,
@@ -31,6 +25,7 @@ from tests.support import (
     landed,
     line,
     plan_of,
+    read_processed,
     tuples,
     visible_files,
     write_files,
@@ -59,7 +54,7 @@ def test_producing_adds_files_and_sets_incomplete_actions_aside(spark, tmp_path)
     landing, aside = tmp_path / "shop", str(tmp_path / "aside")
     for _ in range(2):
         before = visible_files(landing)
-        counts = produce.produce_landing_files(
+        counts = produce_landing_files(
             frame(spark, ACTION, rows), str(landing), aside, "U", "P"
         )
         assert counts == {"produced": 2, "set_aside": 1} and set(before) < set(
@@ -87,8 +82,8 @@ def test_json_messages_leave_out_null_fields_but_not_null_properties(spark, tmp_
     rows = [
         event(user_id=None, event_properties=None), event(event_properties={"a": None, "ü": " "})
     ]
-    assert produce.publish_json(events(spark, rows), "clicks", str(tmp_path)) == {"sent": 2}
-    sent = [json.loads(value) for _, value in tuples(read_outbox(spark, str(tmp_path)))]
+    assert publish_json(events(spark, rows), "clicks", str(tmp_path)) == {"sent": 2}
+    sent = [json.loads(value) for _, value in tuples(spark.read.parquet(str(tmp_path)))]
     without_user = {
         key: value for key, value in event(event_properties={}).items() if key != "user_id"
     }
@@ -97,7 +92,7 @@ def test_json_messages_leave_out_null_fields_but_not_null_properties(spark, tmp_
 
 def test_a_failed_send_fails_the_job_and_delivers_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
-        produce.publish_json(failing(events(spark, [event()]), "user_id"), "clicks", str(tmp_path))
+        publish_json(failing(events(spark, [event()]), "user_id"), "clicks", str(tmp_path))
     assert visible_files(tmp_path) == []
 
 
@@ -123,10 +118,10 @@ def test_avro_files_declare_the_schema_and_misfits_are_kept_with_a_reason(spark,
 def test_validation_splits_lines_and_counts_verdicts(spark, tmp_path):
     good = f" {line(extra=1)}\t"
     lines = landed(spark, [good, "", line(event_type="x"), good])
-    counts = validate.split_landing(lines, str(tmp_path / "good"), str(tmp_path / "bad"))
+    counts = split_landing(lines, str(tmp_path / "good"), str(tmp_path / "bad"))
     assert counts == {"ok": 2, "malformed": 1, "unknown_type": 1}
     assert read_all(tmp_path / "good") == [good, good]
-    assert sorted(tuples(read_quarantine(spark, str(tmp_path / "bad")), "line_no", "reason")) == [
+    assert sorted(tuples(spark.read.json(str(tmp_path / "bad")), "line_no", "reason")) == [
         (2, "malformed"), (3, "unknown_type")
     ]
 
@@ -141,7 +136,7 @@ def test_the_bulk_archive_is_lossless_and_honours_the_file_limit(spark, tmp_path
     assert Counter(name.rpartition("/")[0] for name in visible_files(folder)) == {
         "event_date=2025-03-08/hour=23": 3, "event_date=1970-01-01/hour=00": 1
     }
-    stored = read_archived_lines(spark, str(folder)), read_quarantine(spark, quarantine)
+    stored = read_archived_lines(spark, str(folder)), spark.read.json(quarantine)
     assert sorted(row for part in stored for row in tuples(part, "line_no", "line")) == list(
         enumerate(texts, 1)
     )
@@ -183,8 +178,8 @@ def test_the_transform_is_one_jvm_stage_that_reads_only_what_it_needs(spark, dat
 def test_the_transform_appends_partitions_and_stamps_each_run_once(spark, tmp_path):
     rows = [event(), event(event_type="video/play"), event(event_type="", event_timestamp=None)]
     append(events(spark, rows), tmp_path / "raw")
-    database, output = catalog.scratch_database(spark), tmp_path / "processed"
-    catalog.register_parquet(spark, database, "raw", str(tmp_path / "raw"), ARCHIVED_EVENT)
+    database, output = scratch_database(spark), tmp_path / "processed"
+    spark.catalog.createTable(f"{database}.raw", str(tmp_path / "raw"), "parquet")
     transform.transform_table(spark, "nightly", database, "raw", str(output), RUN)
     assert "event_type=purchase/processing_date=2025-04-01" in visible_files(output)[1]
     assert bag(read_processed(spark, str(output))) == {
@@ -225,14 +220,14 @@ def test_merging_is_idempotent_and_a_failed_merge_changes_nothing(spark, tmp_pat
     folder, columns = str(tmp_path), (
         "event_timestamp", "price", "n_copies", "first_load", "last_load"
     )
-    assert merge.merge_load(first, 1, folder)
+    assert transform.merge_load(first, 1, folder)
     with pytest.raises(Exception, match="disk full"):
-        merge.merge_load(failing(second, "session_id"), 2, folder)
-    assert bag(merge.event_table(spark, folder).read(), *columns) == {
+        transform.merge_load(failing(second, "session_id"), 2, folder)
+    assert bag(transform.event_table(spark, folder).read(), *columns) == {
         (START_MS, "2", 2, 1, 1): 1, (None, "9", 1, 1, 1): 1
     }
-    assert merge.merge_load(second, 2, folder) and not merge.merge_load(second, 2, folder)
-    assert bag(merge.event_table(spark, folder).read(), *columns) == {
+    assert transform.merge_load(second, 2, folder) and not transform.merge_load(second, 2, folder)
+    assert bag(transform.event_table(spark, folder).read(), *columns) == {
         (START_MS, None, 3, 1, 2): 1, (None, "9", 2, 1, 2): 1, (0, "4", 1, 2, 2): 1
     }
 
@@ -242,7 +237,7 @@ def test_a_rerun_of_all_stages_takes_up_only_what_is_left(spark, tmp_path, monke
     landing = write_files(
         tmp_path / "landing", {"shop/a.json.tmp": f"{repeated_key}\n{line(user_id=7)}\n"}
     )
-    lake, database = end_to_end.Lake(str(tmp_path / "lake")), catalog.scratch_database(spark)
+    lake, database = end_to_end.Lake(str(tmp_path / "lake")), scratch_database(spark)
 
     def stop(*_):
         raise KeyboardInterrupt

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from clickmill.functions import json_values, names, prices, times
+from clickmill.functions import columns
+from clickmill.operators import parsing
 from tests.support import frame, tuples
 
 
@@ -16,8 +17,8 @@ def evaluate(spark, column_type, values, *expressions):
 
 
 def test_times_are_utc_also_inside_a_daylight_saving_gap(spark):
-    stamps = [0, 1704067199999, 1704067200000, 1710037800000, times.LAST_MS, None]
-    expressions = times.format_epoch_millis("x"), times.utc_date("x"), times.utc_hour("x")
+    stamps = [0, 1704067199999, 1704067200000, 1710037800000, columns.LAST_MS, None]
+    expressions = columns.format_epoch_millis("x"), columns.utc_date("x"), columns.utc_hour("x")
     assert evaluate(spark, "bigint", stamps, *expressions) == [
         ("1970-01-01 00:00:00", date(1970, 1, 1), "00"),
         ("2023-12-31 23:59:59", date(2023, 12, 31), "23"),
@@ -32,12 +33,12 @@ def test_epoch_millis_round_down_for_zoned_and_zoneless_timestamps(spark):
     zoneless = [datetime(2024, 3, 10, 2, 30, 0, 999), datetime(1969, 12, 31, 23, 59, 59, 999_500)]
     zoned = [moment.replace(tzinfo=UTC) for moment in zoneless]
     expected = [1710037800000, -1]
-    assert evaluate(spark, "timestamp_ntz", zoneless, times.to_epoch_millis("x")) == expected
-    assert evaluate(spark, "timestamp", zoned, times.to_epoch_millis("x")) == expected
+    assert evaluate(spark, "timestamp_ntz", zoneless, columns.to_epoch_millis("x")) == expected
+    assert evaluate(spark, "timestamp", zoned, columns.to_epoch_millis("x")) == expected
 
 
 def test_file_names(spark):
-    expressions = names.landing_name("x"), names.archive_name("x", F.lit(1747306799999))
+    expressions = columns.landing_name("x"), columns.archive_name("x", F.lit(1747306799999))
     assert evaluate(spark, "bigint", [1747306475104], *expressions) == [
         (
             "events_20250515_105435.json",
@@ -48,7 +49,7 @@ def test_file_names(spark):
 
 def test_only_finished_files_of_a_producer_are_landing_files(spark):
     paths = ["a/b.json", "a/b.json.tmp", "a/retry/b.json", "b.json", "a/b.JSON", "a/b.json\n"]
-    assert evaluate(spark, "string", paths, names.is_landing_file("x")) == [True] + [False] * 5
+    assert evaluate(spark, "string", paths, columns.is_landing_file("x")) == [True] + [False] * 5
 
 
 def test_prices_parse_and_are_checked(spark):
@@ -72,24 +73,24 @@ def test_prices_parse_and_are_checked(spark):
         "": (None, "not_numeric"),
         None: (None, "missing"),
     }
-    results = evaluate(spark, "string", cases, prices.parse_price("x"), prices.price_problem("x"))
+    results = evaluate(spark, "string", cases, columns.parse_price("x"), columns.price_problem("x"))
     assert dict(zip(cases, results)) == cases
 
 
 def test_reports_trust_only_whole_cents_in_range(spark):
     texts = ["10", "1000.00", "0000000000012.5", "17.125", "9.99", " 48.25", "2.5e2", "9" * 40]
     table = frame(spark, "event_properties map<string,string>", [({"price": t},) for t in texts])
-    found = [price for (price,) in tuples(table.coalesce(1).select(prices.valid_price()))]
+    found = [price for (price,) in tuples(table.coalesce(1).select(columns.valid_price()))]
     assert found == [10, 1000, Decimal("12.5")] + [None] * 5
 
 
 def test_prices_are_printed_plainly_and_rounded_half_to_even(spark):
     amounts = ["87.5", "20", "0.125", "0.135", "-0.004", "99999999.995"]
-    assert evaluate(spark, "decimal(12,4)", map(Decimal, amounts), prices.format_price("x")) == [
+    assert evaluate(spark, "decimal(12,4)", map(Decimal, amounts), columns.format_price("x")) == [
         "87.5", "20.0", "0.12", "0.14", "0.0", "100000000.0"
     ]
     doubles = [12345678.9, 1e40, float("nan"), float("-inf"), None]
-    assert evaluate(spark, "double", doubles, prices.format_price("x")) == [
+    assert evaluate(spark, "double", doubles, columns.format_price("x")) == [
         "12345678.9", "1" + "0" * 40 + ".0", None, None, None
     ]
 
@@ -115,7 +116,7 @@ def awkward_objects(count):
 def test_ascii_json_keeps_values_and_their_types(spark):
     texts = [*awkward_objects(200), json.dumps({"url": "ü \\" * 50_000}, ensure_ascii=False)]
     for text, ascii_text in zip(
-        texts, evaluate(spark, "string", texts, json_values.compact_ascii("x"))
+        texts, evaluate(spark, "string", texts, parsing.compact_ascii("x"))
     ):
         assert ascii_text.isascii() and ascii_text == ascii_text.strip()
         assert repr(json.loads(ascii_text)) == repr(json.loads(text))
@@ -124,9 +125,9 @@ def test_ascii_json_keeps_values_and_their_types(spark):
 def test_an_origin_can_be_added_to_a_line_and_taken_off_again(spark):
     path = 'shop/"odd"}, {name\\$1.json'
     table = frame(spark, "path string, x string", [(path, text) for text in awkward_objects(100)])
-    marked = table.withColumn("marked", json_values.add_origin("x", "path"))
-    restored = json_values.strip_origin("marked").alias("restored")
-    origin = json_values.origin_of("marked", "path string")["path"].alias("origin")
+    marked = table.withColumn("marked", parsing.add_origin("x", "path"))
+    restored = parsing.strip_origin("marked").alias("restored")
+    origin = parsing.origin_of("marked", "path string")["path"].alias("origin")
     for text, stored, back, found in tuples(marked.select("x", "marked", restored, origin)):
         assert (back, found) == (text, path)
         assert json.loads(stored) == {"_origin": {"path": path}, **json.loads(text)}

@@ -4,10 +4,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from clickmill.functions.times import HOUR_MS, millis
-from clickmill.models import crawlers, forecast, purchase, queries, recommend, segments
-from clickmill.sources.tables import HOLDOUT_START
+from clickmill.functions.columns import HOUR_MS, millis
+from clickmill.models import shoppers, traffic
+from clickmill.schema import HOLDOUT_START
 from tests.support import START, START_MS, at, bag, event, events, frame, run_sql, tuples
 
 
@@ -17,27 +18,27 @@ def tables(data_dir):
 
 
 def test_purchase_scores_rank_and_calibrate_on_later_sessions(spark, tables):
-    scored = queries.predict_purchase(spark, tables)
+    scored = shoppers.run_predict_purchase(spark, tables)
     sessions = scored.toPandas()
     bought, left = sessions.score[sessions.purchased], np.sort(sessions.score[~sessions.purchased])
     beaten = (np.searchsorted(left, bought, "left") + np.searchsorted(left, bought, "right")) / 2
     area = beaten.mean() / len(left)
     assert area > 0.68 and abs(sessions.score.mean() - sessions.purchased.mean()) < 0.02
     assert sessions.start_ms.min() >= millis(HOLDOUT_START)
-    assert purchase.score_quality(scored)["area_under_roc"] == pytest.approx(area, abs=0.002)
+    assert shoppers.score_quality(scored)["area_under_roc"] == pytest.approx(area, abs=0.002)
 
 
 def test_a_saved_model_scores_from_the_first_event_alone(spark, tmp_path):
     training = [
         event(session_id=str(n), event_timestamp=n, event_type="page_view") for n in range(9)
     ]
-    purchase.PurchaseModel.fit(events(spark, training), before=START).save(str(tmp_path / "model"))
+    shoppers.PurchaseModel.fit(events(spark, training), before=START).save(str(tmp_path / "model"))
     first = {"user_id": None, "event_type": None, "event_properties": None}
     later = [event(session_id="a", **first), event(session_id="b", **first)]
     later.append(event(session_id="b", event_timestamp=START_MS + 1))
-    model = purchase.PurchaseModel.load(spark, str(tmp_path / "model"))
+    model = shoppers.PurchaseModel.load(spark, str(tmp_path / "model"))
     scored = sorted(
-        tuples(model.score(purchase.session_starts(events(spark, later))), "purchased", "score")
+        tuples(model.score(shoppers.session_starts(events(spark, later))), "purchased", "score")
     )
     assert [purchased for purchased, _ in scored] == [False, True]
     assert 0 < scored[0][1] == scored[1][1] < 1
@@ -52,7 +53,7 @@ def test_recommendations_beat_popularity_on_later_interactions(spark, tables):
     known, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, product, in_training in tuples(run_sql(statement, tables)):
         (known if in_training else later)[user].add(product)
-    for user, _, product, score in sorted(tuples(queries.recommend_products(spark, tables))):
+    for user, _, product, score in sorted(tuples(shoppers.run_recommend_products(spark, tables))):
         offered[user].append((product, score))
     n_users = Counter(product for products in known.values() for product in products)
     popular = sorted(n_users, key=lambda product: (-n_users[product], product))
@@ -72,7 +73,7 @@ def test_a_user_gets_all_new_products_when_there_are_few(spark):
     rows = [
         event(user_id=user, product_id=p) for user, products in baskets.items() for p in products
     ]
-    model = recommend.Recommender(recommend.interactions(events(spark, rows)))
+    model = shoppers.Recommender(shoppers.interactions(events(spark, rows)))
     offered = model.recommend()
     assert sorted(tuples(offered, "user_id", "place", "product_id")) == [
         ("", 1, "c"), ("some", 1, "b"), ("some", 2, "c")
@@ -86,7 +87,7 @@ def test_a_user_gets_all_new_products_when_there_are_few(spark):
 
 
 def test_segments_are_tight_and_every_user_is_nearest_to_their_own(spark, tables):
-    users = queries.segment_users(spark, tables).toPandas()
+    users = shoppers.run_segment_users(spark, tables).toPandas()
     points = np.log1p(users[["n_views", "n_carts", "n_purchases"]].to_numpy())
     means = np.array([points[users.segment == segment].mean(axis=0) for segment in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -100,16 +101,16 @@ def test_four_distinct_users_fill_four_segments(spark):
         event(user_id=user, event_type="page_view") for user, n in views.items() for _ in range(n)
     ]
     sizes = tuples(
-        segments.describe_segments(segments.segment_users(events(spark, rows))), "n_users"
+        shoppers.describe_segments(shoppers.segment_users(events(spark, rows))), "n_users"
     )
     assert sorted(sizes) == [(1,), (1,), (1,), (501,)]
 
 
 def test_the_forecast_beats_the_constant_baseline(spark, tables):
     raw_events = spark.read.parquet(f"{tables}/raw_events.parquet")
-    forecasts = forecast.forecast_hourly_volume(raw_events, HOLDOUT_START)
+    forecasts = traffic.forecast_hourly_volume(raw_events, HOLDOUT_START)
     assert forecasts.count() == 3 * 168
-    for _, error, baseline_error in tuples(forecast.forecast_errors(forecasts)):
+    for _, error, baseline_error in tuples(traffic.forecast_errors(forecasts)):
         assert error < 0.6 * baseline_error
 
 
@@ -118,7 +119,7 @@ def test_the_forecast_learns_only_from_its_training_weeks(spark):
         return [event(event_timestamp=START_MS + hour * HOUR_MS) for hour in hours]
 
     rows = purchases(-168 + 5, -336 + 5, -504 + 5) + purchases(-505, 7, 7, 168)
-    found = forecast.forecast_hourly_volume(events(spark, rows), at(0))
+    found = traffic.forecast_hourly_volume(events(spark, rows), at(0))
     assert found.count() == 504
     assert bag(found.where("n_actual + forecast > 0"), "hour_start_ms", "n_actual", "forecast") == {
         (START_MS + 5 * HOUR_MS, 0, 1.0): 1, (START_MS + 7 * HOUR_MS, 2, 0.0): 1
@@ -133,7 +134,7 @@ def test_an_outage_and_a_surge_raise_alerts_and_chance_does_not(spark):
         "explode(array_repeat('page_view', n)) AS event_type",
         f"{START_MS} + hour * {HOUR_MS} AS event_timestamp",
     )
-    alerts = forecast.volume_alerts(forecast.forecast_hourly_volume(views, START))
+    alerts = traffic.volume_alerts(traffic.forecast_hourly_volume(views, START))
     found = {
         (ms - START_MS) // HOUR_MS: alert for ms, alert in tuples(alerts, "hour_start_ms", "alert")
     }
@@ -150,6 +151,6 @@ def test_fast_sessions_are_flagged_but_not_long_ones_or_retry_storms(spark):
     rows += session("crawler", 900, 1000) + session("patient", 400, 45_000)
     rows += session("retries", 500, 0) + session("double click", 3, 100)
     table = events(spark, rows)
-    scored = crawlers.detect_crawlers(table)
-    assert tuples(scored.where("is_crawler"), "session_id") == [("crawler",)]
-    assert crawlers.without_crawlers(table, scored).count() == len(rows) - 900
+    scored = traffic.detect_crawlers(table)
+    assert tuples(scored.where(F.col("is_crawler")), "session_id") == [("crawler",)]
+    assert traffic.without_crawlers(table, scored).count() == len(rows) - 900

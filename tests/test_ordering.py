@@ -3,16 +3,16 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from clickmill.operators.components import connected_components
-from clickmill.operators.joins import broadcast_if_small
+from clickmill.analytics.audience import connected_components
+from clickmill.analytics.sales import repeat_rows
 from clickmill.operators.messages import first_messages
 from clickmill.operators.ordering import (
     SLICE,
+    broadcast_if_small,
     carry_forward,
     exact_percentiles,
     lay_out,
     number_rows,
-    repeat_rows,
 )
 from tests.support import bag, deliveries, frame, plan_of, tuples
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.functions.properties import property_summary
+from clickmill.functions.columns import property_summary
 from clickmill.operators import checks, parsing
 from clickmill.operators.conform import with_json_identifier
 from clickmill.operators.messages import decode_json
@@ -114,7 +114,7 @@ def test_a_null_key_is_present_and_a_scalar_lacks_every_key(spark):
 
 def test_a_strict_read_names_the_file_and_line(spark):
     with pytest.raises(Exception, match="Malformed JSON in shop/a.json, line 2"):
-        checks.fail_on_malformed(landed(spark, [line(), "", line()])).collect()
+        parsing.fail_on_malformed(landed(spark, [line(), "", line()])).collect()
 
 
 def test_readability_counts_lines_across_blocks_and_gaps(spark):

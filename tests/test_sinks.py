@@ -2,10 +2,8 @@ from pathlib import Path
 
 import pytest
 
-from clickmill.sinks.journal import AuditError, Journal, publishing, require_equal
-from clickmill.sinks.keyed_table import KeyedTable
-from clickmill.sinks.named_files import write_named_files
-from clickmill.storage import Storage
+from clickmill.plans.archive import write_named_files
+from clickmill.publishing import AuditError, Journal, KeyedTable, Storage, publishing, require_equal
 from tests.support import bag, frame, visible_files, write_files
 
 

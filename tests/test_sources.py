@@ -6,13 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.schema import AVRO_FIELDS
-from clickmill.session import checkpointed, settings, shared_folder
-from clickmill.sources import catalog
-from clickmill.sources.archive import read_hour
-from clickmill.sources.avro_files import barren_files, read_avro_events
-from clickmill.sources.landing import read_events, read_lines
-from clickmill.sources.replay import Replay
-from clickmill.sources.topic import from_kafka
+from clickmill.session import ensure_checkpoint_dir, settings
+from clickmill.sources.folders import (
+    barren_files,
+    from_kafka,
+    read_avro_events,
+    read_events,
+    read_hour,
+    read_lines,
+    register_archive,
+    scratch_database,
+)
+from clickmill.streaming.jobs import Replay
 from tests import plain
 from tests.support import at, bag, event, frame, line, plan_of, tuples, visible_files, write_files
 
@@ -81,11 +86,11 @@ def test_avro_files_of_all_versions_are_read_up_to_their_damage(spark, tmp_path)
 def test_a_registered_archive_shows_new_partitions_and_prunes_them(
     spark, tmp_path
 ):
-    database = catalog.scratch_database(spark)
+    database = scratch_database(spark)
     for hour in ("05", "06"):
         root = write_files(tmp_path / "it's", {f"event_date=2025-03-08/hour={hour}/a.json": line()})
-        catalog.register_archive(spark, database, "events", root)
-    table = catalog.read_table(spark, database, "events")
+        register_archive(spark, database, "events", root)
+    table = spark.table(f"{database}.events")
     assert bag(table, "hour", "user_id") == {("05", "u1"): 1, ("06", "u1"): 1}
     assert "(1 paths)" in plan_of(table.where("event_date = '2025-03-08' AND hour = '05'"))
 
@@ -115,7 +120,8 @@ def test_kafka_records_become_deliveries(spark):
 
 def test_checkpoints_go_to_the_configured_folder(spark, tmp_path):
     spark.sparkContext.setCheckpointDir(str(tmp_path))
-    assert checkpointed(spark.range(3)).count() == 3
+    ensure_checkpoint_dir(spark)
+    assert spark.range(3).checkpoint().count() == 3
     assert visible_files(tmp_path) == []
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
 
@@ -126,4 +132,4 @@ def test_a_cluster_must_name_its_shared_folder():
         sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None),
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        ensure_checkpoint_dir(cluster)
