@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.cli import batch, live, reports
-from clickmill.session import build_session
+from clickmill.session import RECOMMENDED_CONF
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -33,8 +33,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickmill").setLevel(logging.INFO)
-    conf = dict(setting.split("=", 1) for setting in args.conf)
-    result = args.run(spark or build_session(f"clickmill {args.command}", args.master, conf), args)
+    if spark is None:
+        builder = (
+            SparkSession.builder.appName(f"clickmill {args.command}")
+            .config(map=RECOMMENDED_CONF)
+            .config(map=dict(setting.split("=", 1) for setting in args.conf))
+        )
+        spark = (builder.master(args.master) if args.master else builder).getOrCreate()
+    result = args.run(spark, args)
     if not isinstance(result, DataFrame):
         print(json.dumps(result, sort_keys=True))
     elif args.output:

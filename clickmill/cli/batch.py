@@ -15,7 +15,7 @@ from clickmill.plans import transform as transforming
 from clickmill.plans.transform import merge_load
 from clickmill.schema import MAX_LINES_PER_FILE
 from clickmill.sources.folders import read_lines, register_archive, stream_options, table_name
-from clickmill.streaming.ingest import IncrementalTransform
+from clickmill.streaming.ingest import transform_incrementally
 
 
 def produce(spark: SparkSession, args: Namespace) -> dict:
@@ -82,9 +82,7 @@ def transform(spark: SparkSession, args: Namespace) -> dict:
             spark, args.job_name, args.database, args.table, args.processed, args.run_time
         )
     new = spark.readStream.options(**stream_options()).table(table_name(args.database, args.table))
-    job = IncrementalTransform(new, args.processed, args.state, args.job_name, args.run_time)
-    job.catch_up()
-    return job.totals
+    return transform_incrementally(new, args.processed, args.state, args.job_name, args.run_time)
 
 
 def transform_avro(spark: SparkSession, args: Namespace) -> dict:

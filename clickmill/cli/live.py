@@ -3,11 +3,14 @@
 import signal
 import threading
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from clickmill import schema
 from clickmill.cli.arguments import add_run_time, command, seconds
+from clickmill.publishing import Journal, KeyedTable
 from clickmill.sources.folders import (
     FOREVER,
     stream_options,
@@ -16,31 +19,49 @@ from clickmill.sources.folders import (
     watch_parquet,
 )
 from clickmill.streaming import aggregates, batchers, ingest
-from clickmill.streaming.ingest import TopicTransform
-from clickmill.streaming.jobs import SteppedJob, StreamJob
+from clickmill.streaming.runtime import CATCH_UP, Trigger, interval, supervise
 
 _LIVE_TABLES = {
-    "hourly-counts": aggregates.hourly_counts, "user-profiles": aggregates.user_profiles
+    "hourly-counts": (aggregates.hourly_counts, aggregates.HOURLY_COUNTS_KEY),
+    "user-profiles": (aggregates.user_profiles, aggregates.USER_PROFILES_KEY),
 }
 
 _WINDOWS = {
-    "sliding-revenue": aggregates.SlidingRevenue,
-    "visits": aggregates.Visits,
-    "cart-conversions": aggregates.CartConversions,
+    "sliding-revenue": aggregates.sliding_revenue,
+    "visits": aggregates.visits,
+    "cart-conversions": aggregates.cart_conversions,
 }
 
+# Spark remembers the progress of 100 steps, so looking after every 30 misses none.
+_STEPS_PER_INSPECTION = 30
 
-def _run(job: StreamJob, args: Namespace) -> dict:
+
+def _trigger(args: Namespace) -> Trigger:
+    return CATCH_UP if args.once else {"processingTime": interval(args.every)}
+
+
+def _wait(
+    queries: Sequence[StreamingQuery],
+    args: Namespace,
+    tick: Callable[[], None] | None = None,
+    steps_per_tick: int = 1,
+) -> None:
+    """Wait until the queries have caught up, or, if they are live, until a signal stops them."""
     if args.once:
-        job.catch_up()
-    else:
-        stop = threading.Event()
-        for number in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(number, lambda *_: stop.set())
-        job.run(args.every, stop)
+        for query in queries:
+            query.awaitTermination()
+        return
+    stop = threading.Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    supervise(queries, stop, args.every * steps_per_tick, tick)
+
+
+def _run_batcher(job: batchers.Batcher, args: Namespace) -> dict:
+    _wait([job.start(_trigger(args))], args, job.tick)
     if args.drain:
         job.drain()
-    return job.totals if isinstance(job, SteppedJob) else {}
+    return job.journal.totals
 
 
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -61,13 +82,14 @@ def watch(spark: SparkSession, args: Namespace) -> dict:
     job = batchers.LandingArchiver(
         lines, args.archive, args.quarantine, args.state, args.batch_size, args.max_wait
     )
-    return _run(job, args)
+    return _run_batcher(job, args)
 
 
 def ingest_lines(spark: SparkSession, args: Namespace) -> dict:
     """Copy the lines of each new landing file to a table, once."""
     lines = watch_landing(spark, args.landing, args.max_files, remember=args.remember)
-    return _run(ingest.LineIngest(lines, args.target, args.state), args)
+    _wait([ingest.ingest_lines(lines, args.target, args.state, _trigger(args))], args)
+    return Journal(spark, f"{args.state}/journal").totals
 
 
 def archive_topic(spark: SparkSession, args: Namespace) -> dict:
@@ -76,45 +98,65 @@ def archive_topic(spark: SparkSession, args: Namespace) -> dict:
     job = batchers.AvroArchiver(
         deliveries, args.archive, args.quarantine, args.state, args.batch_size, args.max_wait
     )
-    return _run(job, args)
+    return _run_batcher(job, args)
 
 
 def batch_topic(spark: SparkSession, args: Namespace) -> dict:
     """Batch a topic's messages by size or time, whatever they hold."""
     deliveries = _deliveries(spark, args)
     job = batchers.TopicBatcher(deliveries, args.target, args.state, args.batch_size, args.max_wait)
-    return _run(job, args)
+    return _run_batcher(job, args)
 
 
 def transform_topic(spark: SparkSession, args: Namespace) -> dict:
     """Append a topic's JSON events to a processed table."""
     deliveries = _deliveries(spark, args)
-    job = TopicTransform(deliveries, args.processed, args.quarantine, args.state, args.run_time)
-    return _run(job, args)
+    query = ingest.transform_topic(
+        deliveries, args.processed, args.quarantine, args.state, args.run_time, _trigger(args)
+    )
+    _wait([query], args)
+    return Journal(spark, f"{args.state}/journal").totals
 
 
 def drop_retries(spark: SparkSession, args: Namespace) -> dict:
     """Copy a topic's messages without redeliveries and quick retries."""
     deliveries = _deliveries(spark, args)
-    return _run(ingest.RetryFilter(deliveries, args.target, args.state, args.within), args)
+    query = ingest.drop_retries(
+        deliveries, args.target, args.state, args.within, trigger=_trigger(args)
+    )
+    _wait([query], args)
+    return {}
 
 
 def append_hourly(spark: SparkSession, args: Namespace) -> dict:
     """Append events to Parquet partitions of their own hour, however late they are."""
-    job = ingest.HourlyAppender(_events(spark, args), args.target, args.set_aside, args.state)
-    return _run(job, args)
+    events = _events(spark, args)
+    queries = ingest.append_hourly(events, args.target, args.set_aside, args.state, _trigger(args))
+    _wait(queries, args)
+    return {}
 
 
 def live_table(spark: SparkSession, args: Namespace) -> dict:
     """Keep a table of running totals up to date."""
-    return _run(_LIVE_TABLES[args.kind](_events(spark, args), args.target, args.state), args)
+    aggregate, key = _LIVE_TABLES[args.kind]
+    totals, table = aggregate(_events(spark, args)), KeyedTable(spark, args.target, key)
+    _wait([aggregates.upsert_totals(totals, table, args.state, _trigger(args))], args)
+    return {}
 
 
 def live_windows(spark: SparkSession, args: Namespace) -> dict:
     """Write event-time windows as they become final."""
-    kind = _WINDOWS[args.kind]
-    job = kind(_events(spark, args), args.target, args.set_aside, args.state, args.max_skew)
-    return _run(job, args)
+    windows, off_time = _WINDOWS[args.kind](_events(spark, args), args.state, args.max_skew)
+    folders = args.target, args.set_aside, args.state
+    queries = aggregates.write_windows(windows, off_time, *folders, _trigger(args))
+    _wait(queries, args, lambda: aggregates.require_no_late_rows(queries[0]), _STEPS_PER_INSPECTION)
+    aggregates.require_no_late_rows(queries[0])
+    if args.drain:
+        aggregates.end_input(spark, args.state)
+        for query in aggregates.write_windows(windows, off_time, *folders):
+            query.awaitTermination()
+            aggregates.require_no_late_rows(query)
+    return {}
 
 
 def _live_command(commands, run, *positionals: str, drains: bool = False) -> ArgumentParser:

@@ -5,12 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.plans.archive import archive_conforming
 from clickmill.plans.landing import publish_avro
 from clickmill.plans.transform import transform_avro_files
-from clickmill.publishing import require_equal
+from clickmill.publishing import Journal, require_equal
 from clickmill.schema import ARCHIVED_EVENT, AVRO_TOPIC, PROCESSED, PROCESSED_FIELDS, RUN_TIME
 from clickmill.session import scratch_folder
 from clickmill.sources.folders import (
+    numbered,
     register_archive,
     stream_options,
     table_name,
@@ -18,7 +20,8 @@ from clickmill.sources.folders import (
     watch_outbox,
 )
 from clickmill.streaming.batchers import AvroArchiver
-from clickmill.streaming.ingest import ConformingArchiver, IncrementalTransform
+from clickmill.streaming.ingest import transform_incrementally
+from clickmill.streaming.runtime import require_checkpoint
 
 
 @dataclass(frozen=True)
@@ -58,15 +61,30 @@ def landing_to_processed(
     Every visible file counts, whatever its name. The counts are those of all runs so far, and
     must agree between the stages.
     """
-    lines = watch_landing(spark, landing, every_file=True)
-    archiver = ConformingArchiver(lines, lake.archive, lake.quarantine, f"{lake.state}/archive")
-    archiver.catch_up()
+    progress = f"{lake.state}/archive"
+    outputs = {"archive": lake.archive, "quarantine": lake.quarantine}
+    journal = Journal(spark, f"{progress}/journal", outputs)
+    if journal.latest:
+        require_checkpoint(spark, progress)
+
+    def archive(lines: DataFrame, step_no: int) -> None:
+        if f"step-{step_no}" not in journal:
+            with journal.commit(f"step-{step_no}") as draft:
+                archive_conforming(draft, numbered(lines))
+
+    query = (
+        watch_landing(spark, landing, every_file=True)
+        .writeStream.foreachBatch(archive)
+        .option("checkpointLocation", f"{progress}/checkpoint/steps")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     register_archive(spark, database, table, lake.archive)
     archived = spark.readStream.options(**stream_options()).table(table_name(database, table))
-    transform = IncrementalTransform(archived, lake.processed, lake.state, "transform", run_time)
-    transform.catch_up()
-    require_equal(archived=archiver.totals["archived"], processed=transform.totals["processed"])
-    return {**archiver.totals, **transform.totals}
+    counts = transform_incrementally(archived, lake.processed, lake.state, "transform", run_time)
+    require_equal(archived=journal.totals["archived"], processed=counts["processed"])
+    return {**journal.totals, **counts}
 
 
 def run_process_through_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +95,7 @@ def run_process_through_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     publish_avro(events, AVRO_TOPIC, outbox, f"{folder}/rejected")
     deliveries = watch_outbox(spark, outbox, AVRO_TOPIC)
     archiver = AvroArchiver(deliveries, files, f"{folder}/quarantine", f"{folder}/state")
-    archiver.catch_up()
+    archiver.start().awaitTermination()
     archiver.drain()
     transform_avro_files(spark, files, output, f"{folder}/barren", RUN_TIME)
     return spark.read.schema(PROCESSED).parquet(output).select(*PROCESSED_FIELDS)

@@ -10,6 +10,7 @@ needs only its newest entries, so a retention policy may expire old ones that we
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -20,6 +21,8 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Spark's readers skip files and folders whose names start with one of these.
 HIDDEN_PREFIXES = ("_", ".")
 
@@ -219,6 +222,7 @@ class Journal:
             self._storage.rename(folder, f"{self._folder}/{numbered}")
         self._register(numbered)
         self._publish_latest()
+        log.info("Committed %s in %s: %s so far", name, self._folder, dict(totals))
 
     def _register(self, numbered: str) -> None:
         number, _, name = numbered.partition("-")

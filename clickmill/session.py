@@ -1,4 +1,4 @@
-"""Sessions, and the shared folder in which jobs keep intermediate results."""
+"""Session settings, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
 import uuid
@@ -21,14 +21,6 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(
-    name: str = "clickmill", master: str | None = None, conf: Mapping[str, str] | None = None
-) -> SparkSession:
-    """A session with the recommended settings, which `conf` extends or overrides."""
-    builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_CONF, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Send checkpoints to `spark.checkpoint.dir`, where they outlive any executor; return it.
 

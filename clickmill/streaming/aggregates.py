@@ -4,12 +4,13 @@ Live tables hold running totals, and are corrected whenever an event arrives, ho
 Windowed jobs write each event-time window once, when it is final.
 """
 
-from abc import abstractmethod
+import json
+import uuid
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.columns import (
     DAY_MS,
@@ -29,54 +30,72 @@ from clickmill.schema import (
     PURCHASE,
 )
 from clickmill.session import scratch_folder
-from clickmill.streaming.jobs import Replay, StreamJob, interval
+from clickmill.streaming.runtime import (
+    CATCH_UP,
+    Replay,
+    Trigger,
+    interval,
+    require_checkpoint,
+    state_settings,
+)
+
+HOURLY_COUNTS_KEY = (*HOURLY_PARTITIONS, "event_type")
+USER_PROFILES_KEY = ("user_id",)
 
 MAX_SKEW = timedelta(hours=1)
 
 _END_OF_INPUT_MS = LAST_MS - 366 * DAY_MS
 
+_WINDOW_CONF = {
+    # Windows are written in the step after the one that moved the watermark, with or without input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    # Tasks merge their own part of a visit before the shuffle, so a hot user sends few rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
-class LiveTable(StreamJob):
-    """Upserts the rows of a streaming aggregate that each step changed.
+
+def upsert_totals(
+    totals: DataFrame,
+    table: KeyedTable,
+    state: str,
+    trigger: Trigger = CATCH_UP,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Upsert the rows of a streaming aggregate that each step changed.
 
     The rows hold totals, not increments, so a repeated step cannot count anything twice. Each
     task aggregates before the shuffle, which tames a hot key. There is no watermark, so the
     state has one row per key of the table.
     """
+    spark = totals.sparkSession
+    if table.exists:
+        require_checkpoint(spark, state)
 
-    def __init__(self, totals: DataFrame, key: list[str], folder: str, state: str):
-        super().__init__(totals, state)
-        self.table = KeyedTable(self.spark, folder, key)
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return {"totals": self.stream.writeStream.outputMode("update").foreachBatch(self._upsert)}
-
-    def has_written(self) -> bool:
-        return self.table.exists
-
-    def read(self) -> DataFrame:
-        if self.table.exists:
-            return self.table.read()
-        return self.spark.createDataFrame([], self.stream.schema)
-
-    def _upsert(self, changed: DataFrame, step_no: int) -> None:
-        if f"step-{step_no}" in self.table:
+    def upsert(changed: DataFrame, step_no: int) -> None:
+        if f"step-{step_no}" in table:
             # The state store must see even a repeated step.
             changed.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(f"step-{step_no}", changed)
+            table.upsert(f"step-{step_no}", changed)
+
+    with state_settings(spark, partitions):
+        return (
+            totals.writeStream.outputMode("update")
+            .foreachBatch(upsert)
+            .option("checkpointLocation", f"{state}/checkpoint/totals")
+            .trigger(**trigger)
+            .start()
+        )
 
 
-def hourly_counts(events: DataFrame, folder: str, state: str) -> LiveTable:
+def hourly_counts(events: DataFrame) -> DataFrame:
     """Events and revenue per UTC hour and event type."""
-    key = [*HOURLY_PARTITIONS, "event_type"]
-    totals = (
+    return (
         events.where(F.col("event_timestamp").isNotNull())
         .withColumns(partition_keys("event_timestamp"))
-        .groupBy(*key)
+        .groupBy(*HOURLY_COUNTS_KEY)
         .agg(F.count("*").alias("n_events"), money_total(amount_paid()).alias("revenue"))
     )
-    return LiveTable(totals, key, folder, state)
 
 
 def run_stream_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,20 +103,23 @@ def run_stream_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
     folder = scratch_folder(spark, "hourly-counts")
     replay = Replay(events, F.unix_micros("archived_at"), f"{folder}/input")
-    job = hourly_counts(replay.stream, f"{folder}/table", f"{folder}/state")
-    replay.feed(job)
-    return job.read()
+    totals = hourly_counts(replay.stream)
+    table = KeyedTable(spark, f"{folder}/table", HOURLY_COUNTS_KEY)
+    for _ in replay:
+        query = upsert_totals(totals, table, f"{folder}/state", partitions=replay.state_partitions)
+        query.awaitTermination()
+    return table.read() if table.exists else spark.createDataFrame([], totals.schema)
 
 
-def user_profiles(events: DataFrame, folder: str, state: str) -> LiveTable:
+def user_profiles(events: DataFrame) -> DataFrame:
     """Each user's first and last activity, counts, spend, and the latest product bought."""
     is_purchase = F.col("event_type") == PURCHASE
     bought = F.when(
         is_purchase & F.col("product_id").isNotNull(), F.struct("event_timestamp", "product_id")
     )
-    totals = (
+    return (
         events.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-        .groupBy("user_id")
+        .groupBy(*USER_PROFILES_KEY)
         .agg(
             F.min("event_timestamp").alias("first_ms"),
             F.max("event_timestamp").alias("last_ms"),
@@ -107,7 +129,6 @@ def user_profiles(events: DataFrame, folder: str, state: str) -> LiveTable:
             F.max(bought)["product_id"].alias("last_product"),
         )
     )
-    return LiveTable(totals, ["user_id"], folder, state)
 
 
 def run_stream_user_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,205 +136,223 @@ def run_stream_user_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
     folder = scratch_folder(spark, "user-profiles")
     replay = Replay(events, F.unix_micros("archived_at"), f"{folder}/input")
-    job = user_profiles(replay.stream, f"{folder}/table", f"{folder}/state")
-    replay.feed(job)
-    return job.read()
+    totals = user_profiles(replay.stream)
+    table = KeyedTable(spark, f"{folder}/table", USER_PROFILES_KEY)
+    for _ in replay:
+        query = upsert_totals(totals, table, f"{folder}/state", partitions=replay.state_partitions)
+        query.awaitTermination()
+    return table.read() if table.exists else spark.createDataFrame([], totals.schema)
 
 
-class WindowedJob(StreamJob):
-    """Aggregates the events whose time is within `max_skew` of their archived_at.
+def split_by_skew(
+    events: DataFrame, state: str, max_skew: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """The events within `max_skew` of their archived_at, with a watermark, and all the others.
 
-    The other relevant rows go to `set_aside`. Since rows arrive in archived_at order, an admitted
-    event is never more than twice `max_skew` behind the newest, and the watermark trails by
-    that much: no admitted event is late, and every finished window leaves the state.
+    Since rows arrive in archived_at order, an admitted event is never more than twice `max_skew`
+    behind the newest, and the watermark on event_time trails by that much: no admitted event is
+    late, and every finished window leaves the state.
 
-    Only a newer event moves a watermark, so `drain` adds one from the far future, on a stream
-    of the job's own. That closes all windows for good, so call it only when caught up.
+    The first stream also carries the row of `end_input`. That row has only an event_time, and
+    must not be filtered out before it is aggregated.
     """
-
-    # Windows are written in the step after the one that moved the watermark, with or without input.
-    conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
-
-    def __init__(
-        self,
-        events: DataFrame,
-        output: str,
-        set_aside: str,
-        state: str,
-        max_skew: timedelta = MAX_SKEW,
-    ):
-        super().__init__(events, state)
-        self._output = output
-        self._set_aside = set_aside
-        self._max_skew = max_skew
-        self._end_folder = f"{state}/end-of-input"
-        self.storage.make_folder(self._end_folder)
-        self._windows, self._off_time = self._plan(events)
-
-    @abstractmethod
-    def is_relevant(self) -> Column:
-        """Which rows the job is about."""
-
-    @abstractmethod
-    def aggregate(self, events: DataFrame) -> DataFrame:
-        """The output, from admitted events with a watermarked event_time.
-
-        The row that ends the input has only an event_time, and must not be filtered out
-        before it is aggregated.
-        """
-
-    def _plan(self, stream: DataFrame) -> tuple[DataFrame, DataFrame]:
-        archived_ms, skew = F.unix_micros("archived_at") / 1000, millis(self._max_skew)
-        in_bounds = F.col("event_timestamp").between(archived_ms - skew, archived_ms + skew)
-        on_time = in_bounds.eqNullSafe(True)
-        relevant = stream.where(self.is_relevant())
-        marker = self.spark.readStream.schema("ms bigint").json(self._end_folder)
-        end = marker.select(F.timestamp_millis("ms").alias("event_time"))
-        events = (
-            relevant.where(on_time)
-            .withColumn("event_time", F.timestamp_millis("event_timestamp"))
-            .unionByName(end, allowMissingColumns=True)
-            .withWatermark("event_time", interval(2 * self._max_skew + timedelta(seconds=1)))
+    spark, end_folder = events.sparkSession, f"{state}/end-of-input"
+    Storage(spark, state).make_folder(end_folder)
+    end = spark.readStream.schema("ms bigint").json(end_folder)
+    archived_ms, skew = F.unix_micros("archived_at") / 1000, millis(max_skew)
+    on_time = F.col("event_timestamp").between(archived_ms - skew, archived_ms + skew)
+    marker = end.select(F.timestamp_millis("ms").alias("event_time"))
+    admitted = (
+        events.where(on_time)
+        .withColumn("event_time", F.timestamp_millis("event_timestamp"))
+        .unionByName(marker, allowMissingColumns=True)
+        .withWatermark("event_time", interval(2 * max_skew + timedelta(seconds=1)))
+    )
+    return admitted, events.where(on_time.isNull() | ~on_time)
+
+
+def write_windows(
+    windows: DataFrame,
+    off_time: DataFrame,
+    output: str,
+    set_aside: str,
+    state: str,
+    trigger: Trigger = CATCH_UP,
+    partitions: int | None = None,
+) -> list[StreamingQuery]:
+    """Append final windows to `output`, and the events that were not admitted to `set_aside`."""
+    spark = windows.sparkSession
+    if Storage(spark, output).exists(f"{output}/_spark_metadata"):
+        require_checkpoint(spark, state)
+    with state_settings(spark, partitions, _WINDOW_CONF):
+        final = (
+            windows.writeStream.format("parquet")
+            .option("checkpointLocation", f"{state}/checkpoint/windows")
+            .trigger(**trigger)
+            .start(output)
         )
-        return self.aggregate(events), relevant.where(~on_time)
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        windows = self._windows.writeStream.format("parquet").option("path", self._output)
-        set_aside = self._off_time.writeStream.format("parquet").option("path", self._set_aside)
-        return {"windows": windows, "set_aside": set_aside}
-
-    def has_written(self) -> bool:
-        return Storage(self.spark, self._output).exists(f"{self._output}/_spark_metadata")
-
-    def drain(self) -> None:
-        marker = f"{self._end_folder}/end.json"
-        if not self.storage.exists(marker):
-            self.storage.write_text(f"{self._end_folder}/.end", f'{{"ms": {_END_OF_INPUT_MS}}}')
-            self.storage.rename(f"{self._end_folder}/.end", marker)
-        self.catch_up()
-
-    def inspect(self, query: StreamingQuery) -> None:
-        """Spark drops rows behind the watermark in silence; this makes it an error."""
-        for progress in query.recentProgress:
-            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                raise RuntimeError(
-                    f"Step {progress.batchId} held rows behind the watermark. The input is out of "
-                    "archived_at order, or the job was already drained."
-                )
-
-    def read(self) -> DataFrame:
-        """The windows written so far."""
-        return self.spark.read.schema(self._windows.schema).parquet(self._output)
+    refused = (
+        off_time.writeStream.format("parquet")
+        .option("checkpointLocation", f"{state}/checkpoint/set_aside")
+        .trigger(**trigger)
+        .start(set_aside)
+    )
+    return [final, refused]
 
 
-class SlidingRevenue(WindowedJob):
-    """Purchases and revenue in windows of an hour, which start every quarter of an hour."""
+def end_input(spark: SparkSession, state: str) -> None:
+    """Make a windowed job's next step its last: after that step all windows close, for good.
 
-    length = timedelta(hours=1)
-    slide = timedelta(minutes=15)
+    Only a newer event moves a watermark, so this adds one from the far future.
+    """
+    storage, folder = Storage(spark, state), f"{state}/end-of-input"
+    if not storage.exists(f"{folder}/end.json"):
+        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        storage.write_text(unfinished, json.dumps({"ms": _END_OF_INPUT_MS}))
+        storage.rename(unfinished, f"{folder}/end.json")
+
+
+def require_no_late_rows(query: StreamingQuery) -> None:
+    """Spark drops rows behind the watermark in silence; this makes it an error."""
+    for progress in query.recentProgress:
+        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            raise RuntimeError(
+                f"Step {progress.batchId} held rows behind the watermark. The input is out of "
+                "archived_at order, or the job was already drained."
+            )
 
-    def is_relevant(self) -> Column:
-        return F.col("event_type") == PURCHASE
 
-    def aggregate(self, events: DataFrame) -> DataFrame:
-        window = F.window("event_time", interval(self.length), interval(self.slide))
-        return (
-            events.withColumn("price", valid_price())
-            .groupBy(window)
-            .agg(F.count("*").alias("n_purchases"), money_total("price").alias("revenue"))
-            .select(
-                F.unix_millis("window.start").alias("window_start_ms"), "n_purchases", "revenue"
-            )
-        )
+def sliding_revenue(
+    events: DataFrame,
+    state: str,
+    max_skew: timedelta = MAX_SKEW,
+    length: timedelta = timedelta(hours=1),
+    slide: timedelta = timedelta(minutes=15),
+) -> tuple[DataFrame, DataFrame]:
+    """Purchases and revenue in sliding windows, and the purchases that were not admitted."""
+    purchases = events.where(F.col("event_type") == PURCHASE)
+    admitted, off_time = split_by_skew(purchases, state, max_skew)
+    windows = (
+        admitted.withColumn("price", valid_price())
+        .groupBy(F.window("event_time", interval(length), interval(slide)))
+        .agg(F.count("*").alias("n_purchases"), money_total("price").alias("revenue"))
+        .select(F.unix_millis("window.start").alias("window_start_ms"), "n_purchases", "revenue")
+    )
+    return windows, off_time
 
 
 def run_stream_sliding_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Purchases and revenue over the past hour, every quarter of an hour."""
     events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
     folder = scratch_folder(spark, "sliding-revenue")
+    output, set_aside, state = f"{folder}/output", f"{folder}/aside", f"{folder}/state"
     replay = Replay(events, F.unix_micros("archived_at"), f"{folder}/input")
-    job = SlidingRevenue(replay.stream, f"{folder}/windows", f"{folder}/aside", f"{folder}/state")
-    replay.feed(job)
-    return job.read()
-
-
-class Visits(WindowedJob):
-    """Each user's visits: runs of events at most 30 minutes apart, in whatever order they come."""
-
-    gap = timedelta(minutes=30)
-
-    # Tasks merge their own part of a visit before the shuffle, so a hot user sends few rows.
-    conf = {
-        **WindowedJob.conf,
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
-
-    def is_relevant(self) -> Column:
-        return F.col("user_id").isNotNull()
-
-    def aggregate(self, events: DataFrame) -> DataFrame:
-        return (
-            events.groupBy("user_id", F.session_window("event_time", interval(self.gap)))
-            .agg(
-                F.min("event_timestamp").alias("start_ms"),
-                F.max("event_timestamp").alias("end_ms"),
-                F.count("*").alias("n_events"),
-                F.count_if(F.col("event_type") == PURCHASE).alias("n_purchases"),
-            )
-            .drop("session_window")
+    windows, off_time = sliding_revenue(replay.stream, state)
+    for is_last in replay:
+        if is_last:
+            end_input(spark, state)
+        for query in write_windows(
+            windows, off_time, output, set_aside, state, partitions=replay.state_partitions
+        ):
+            query.awaitTermination()
+            require_no_late_rows(query)
+    return spark.read.schema(windows.schema).parquet(output)
+
+
+def visits(
+    events: DataFrame,
+    state: str,
+    max_skew: timedelta = MAX_SKEW,
+    gap: timedelta = timedelta(minutes=30),
+) -> tuple[DataFrame, DataFrame]:
+    """Each user's visits, and the events that were not admitted.
+
+    A visit is a run of events at most `gap` apart, in whatever order they arrive.
+    """
+    identified = events.where(F.col("user_id").isNotNull())
+    admitted, off_time = split_by_skew(identified, state, max_skew)
+    windows = (
+        admitted.groupBy("user_id", F.session_window("event_time", interval(gap)))
+        .agg(
+            F.min("event_timestamp").alias("start_ms"),
+            F.max("event_timestamp").alias("end_ms"),
+            F.count("*").alias("n_events"),
+            F.count_if(F.col("event_type") == PURCHASE).alias("n_purchases"),
         )
+        .drop("session_window")
+    )
+    return windows, off_time
 
 
 def run_stream_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's visits, as the live stream gave them out."""
     events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
     folder = scratch_folder(spark, "visits")
+    output, set_aside, state = f"{folder}/output", f"{folder}/aside", f"{folder}/state"
     replay = Replay(events, F.unix_micros("archived_at"), f"{folder}/input")
-    job = Visits(replay.stream, f"{folder}/visits", f"{folder}/aside", f"{folder}/state")
-    replay.feed(job)
-    return job.read()
-
-
-class CartConversions(WindowedJob):
-    """Each cart addition with the purchases of that product that follow in its session.
-
-    An addition without one in the next 30 minutes gets one row with a null purchase_ms.
+    windows, off_time = visits(replay.stream, state)
+    for is_last in replay:
+        if is_last:
+            end_input(spark, state)
+        for query in write_windows(
+            windows, off_time, output, set_aside, state, partitions=replay.state_partitions
+        ):
+            query.awaitTermination()
+            require_no_late_rows(query)
+    return spark.read.schema(windows.schema).parquet(output)
+
+
+def cart_conversions(
+    events: DataFrame,
+    state: str,
+    max_skew: timedelta = MAX_SKEW,
+    patience: timedelta = timedelta(minutes=30),
+) -> tuple[DataFrame, DataFrame]:
+    """Cart additions paired with purchases, and the events that were not admitted.
+
+    An addition pairs with each purchase of its product that follows in its session within
+    `patience`. Without any, it gets one row with a null purchase_ms.
 
     A join of two streams would keep every retry of a hot session in one task. Here each window
-    of an hour gathers the distinct times of the additions in its first half and of all its
-    purchases. Copies collapse before the shuffle, and a group is bounded by the window.
+    of twice `patience` gathers the distinct times of the additions in its first half and of all
+    its purchases. Copies collapse before the shuffle, and a group is bounded by the window.
     """
-
-    patience = timedelta(minutes=30)
-
-    def is_relevant(self) -> Column:
-        is_commerce = F.col("event_type").isin(*COMMERCE_TYPES)
-        return is_commerce & F.col("session_id").isNotNull() & F.col("product_id").isNotNull()
-
-    def aggregate(self, events: DataFrame) -> DataFrame:
-        time, patience_ms = F.col("event_timestamp"), millis(self.patience)
-        window = F.window("event_time", interval(2 * self.patience), interval(self.patience))
-        in_first_half = time < F.unix_millis("window.start") + patience_ms
-        added = F.when((F.col("event_type") == ADD_TO_CART) & in_first_half, time)
-        bought = F.when(F.col("event_type") == PURCHASE, time)
-        following = F.filter(
-            "purchases", lambda ms: (ms - F.col("cart_ms")).between(0, patience_ms)
-        )
-        return (
-            events.withColumn("window", window)
-            .groupBy("session_id", "product_id", "window")
-            .agg(F.collect_set(added).alias("carts"), F.collect_set(bought).alias("purchases"))
-            .withColumn("cart_ms", F.explode("carts"))
-            .withColumn("purchase_ms", F.explode_outer(following))
-            .select("session_id", "product_id", "cart_ms", "purchase_ms")
-        )
+    commerce = events.where(
+        F.col("event_type").isin(*COMMERCE_TYPES)
+        & F.col("session_id").isNotNull()
+        & F.col("product_id").isNotNull()
+    )
+    admitted, off_time = split_by_skew(commerce, state, max_skew)
+    time, patience_ms = F.col("event_timestamp"), millis(patience)
+    window = F.window("event_time", interval(2 * patience), interval(patience))
+    in_first_half = time < F.unix_millis("window.start") + patience_ms
+    added = F.when((F.col("event_type") == ADD_TO_CART) & in_first_half, time)
+    bought = F.when(F.col("event_type") == PURCHASE, time)
+    following = F.filter("purchases", lambda ms: (ms - F.col("cart_ms")).between(0, patience_ms))
+    pairs = (
+        admitted.withColumn("window", window)
+        .groupBy("session_id", "product_id", "window")
+        .agg(F.collect_set(added).alias("carts"), F.collect_set(bought).alias("purchases"))
+        .withColumn("cart_ms", F.explode("carts"))
+        .withColumn("purchase_ms", F.explode_outer(following))
+        .select("session_id", "product_id", "cart_ms", "purchase_ms")
+    )
+    return pairs, off_time
 
 
 def run_stream_cart_conversions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cart addition with the purchases that followed it within 30 minutes, if any."""
     events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
     folder = scratch_folder(spark, "cart-conversions")
+    output, set_aside, state = f"{folder}/output", f"{folder}/aside", f"{folder}/state"
     replay = Replay(events, F.unix_micros("archived_at"), f"{folder}/input")
-    job = CartConversions(replay.stream, f"{folder}/pairs", f"{folder}/aside", f"{folder}/state")
-    replay.feed(job)
-    return job.read()
+    windows, off_time = cart_conversions(replay.stream, state)
+    for is_last in replay:
+        if is_last:
+            end_input(spark, state)
+        for query in write_windows(
+            windows, off_time, output, set_aside, state, partitions=replay.state_partitions
+        ):
+            query.awaitTermination()
+            require_no_late_rows(query)
+    return spark.read.schema(windows.schema).parquet(output)

@@ -1,16 +1,16 @@
 """Streams that hold nothing back: whatever a step keeps is written out in that step."""
 
+import math
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.columns import HOUR_MS, floor_div, micros, millis, partition_keys
 from clickmill.operators.messages import decode_json
-from clickmill.plans.archive import archive_conforming
 from clickmill.plans.transform import process_events
-from clickmill.publishing import Draft, Storage, publishing
+from clickmill.publishing import Journal, Storage, publishing
 from clickmill.schema import (
     ARCHIVED_EVENT,
     HOURLY,
@@ -26,8 +26,16 @@ from clickmill.schema import (
     RUN_TIME,
 )
 from clickmill.session import ensure_checkpoint_dir, scratch_folder
-from clickmill.sources.folders import numbered, watch_parquet
-from clickmill.streaming.jobs import Replay, SteppedJob, StreamJob, interval, unseen_messages
+from clickmill.sources.folders import numbered, stream_options
+from clickmill.streaming.runtime import (
+    CATCH_UP,
+    Replay,
+    Trigger,
+    interval,
+    require_checkpoint,
+    state_settings,
+    unseen_messages,
+)
 
 MAX_ROWS_PER_BACKLOG_FILE = 1_000_000
 
@@ -35,120 +43,148 @@ RETRY_WINDOW = timedelta(hours=1)
 MAX_PARTITION_LAG = timedelta(minutes=10)
 
 
-class LineIngest(SteppedJob):
-    """Copies the lines of each new landing file, once and unparsed, to a Parquet table."""
-
-    def __init__(self, lines: DataFrame, output: str, state: str):
-        super().__init__(lines, state, lines=output)
-
-    def step(self, rows: DataFrame, draft: Draft) -> None:
-        numbered(rows).write.parquet(draft.path("lines"))
-        written = self.spark.read.schema(LANDED_LINE).parquet(draft.path("lines"))
-        draft.counts["lines"] = written.count()
-
-
-class ConformingArchiver(SteppedJob):
-    """Files new lines that conform to the schema under their own hour; quarantines the rest."""
+def ingest_lines(
+    lines: DataFrame, output: str, state: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
+    """Copy the lines of each new landing file, once and unparsed, to a Parquet table."""
+    spark = lines.sparkSession
+    journal = Journal(spark, f"{state}/journal", {"lines": output})
+    if journal.latest:
+        require_checkpoint(spark, state)
 
-    def __init__(self, lines: DataFrame, archive: str, quarantine: str, state: str):
-        super().__init__(lines, state, archive=archive, quarantine=quarantine)
+    def copy(rows: DataFrame, step_no: int) -> None:
+        if f"step-{step_no}" in journal:
+            return
+        with journal.commit(f"step-{step_no}") as draft:
+            numbered(rows).write.parquet(draft.path("lines"))
+            written = spark.read.schema(LANDED_LINE).parquet(draft.path("lines"))
+            draft.counts["lines"] = written.count()
 
-    def step(self, rows: DataFrame, draft: Draft) -> None:
-        archive_conforming(draft, numbered(rows))
+    return (
+        lines.writeStream.foreachBatch(copy)
+        .option("checkpointLocation", f"{state}/checkpoint/steps")
+        .trigger(**trigger)
+        .start()
+    )
 
 
-class IncrementalTransform(SteppedJob):
-    """Transforms only the input that no earlier run of the same `job_name` committed.
+def transform_incrementally(
+    events: DataFrame, output: str, state: str, job_name: str, run_time: datetime | None = None
+) -> dict[str, int]:
+    """Transform what no earlier run of `job_name` committed; return the counts of all its runs.
 
-    Build it and call `catch_up` from a scheduler. Without a `run_time`, each step is stamped
-    with the time at which it starts.
+    Call it from a scheduler, with a stream of the input table. Without a `run_time`, each step
+    is stamped with the time at which it starts.
     """
+    spark, progress = events.sparkSession, f"{state}/{job_name}"
+    journal = Journal(spark, f"{progress}/journal", {"processed": output})
+    if journal.latest:
+        require_checkpoint(spark, progress)
+
+    def transform(rows: DataFrame, step_no: int) -> None:
+        if f"step-{step_no}" in journal:
+            return
+        processed = process_events(rows, run_time or datetime.now(UTC))
+        with journal.commit(f"step-{step_no}") as draft:
+            processed.write.partitionBy(*PROCESSED_PARTITIONS).parquet(draft.path("processed"))
+            written = spark.read.schema(PROCESSED).parquet(draft.path("processed"))
+            draft.counts["processed"] = written.count()
+
+    query = (
+        events.writeStream.foreachBatch(transform)
+        .option("checkpointLocation", f"{progress}/checkpoint/steps")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return journal.totals
+
+
+def transform_topic(
+    deliveries: DataFrame,
+    output: str,
+    quarantine: str,
+    state: str,
+    run_time: datetime | None = None,
+    trigger: Trigger = CATCH_UP,
+) -> StreamingQuery:
+    """Validate JSON messages and append each event, with its offset, to the processed table."""
+    spark = deliveries.sparkSession
+    ensure_checkpoint_dir(spark)
+    journal = Journal(spark, f"{state}/journal", {"processed": output, "quarantine": quarantine})
+    if journal.latest:
+        require_checkpoint(spark, state)
+
+    def transform(rows: DataFrame, step_no: int) -> None:
+        if f"step-{step_no}" in journal:
+            return
+        is_event, stamp = F.col("status") == "event", run_time or datetime.now(UTC)
+        with journal.commit(f"step-{step_no}") as draft:
+            messages = decode_json(unseen_messages(rows, journal.latest, draft)).checkpoint()
+            (
+                process_events(messages.where(is_event), stamp, keep=MESSAGE_KEY)
+                .write.partitionBy(*PROCESSED_PARTITIONS)
+                .parquet(draft.path("processed"))
+            )
+            (
+                messages.where(~is_event)
+                .select(*MESSAGE_KEY, "appended_at", "payload", "status")
+                .write.parquet(draft.path("quarantine"))
+            )
+            counts = messages.agg(
+                F.count_if(is_event).alias("processed"), F.count_if(~is_event).alias("quarantined")
+            )
+            draft.counts.update(counts.first().asDict())
 
-    def __init__(
-        self,
-        events: DataFrame,
-        output: str,
-        state: str,
-        job_name: str,
-        run_time: datetime | None = None,
-    ):
-        super().__init__(events, f"{state}/{job_name}", processed=output)
-        self._run_time = run_time
-
-    def step(self, rows: DataFrame, draft: Draft) -> None:
-        processed = process_events(rows, self._run_time or datetime.now(UTC))
-        processed.write.partitionBy(*PROCESSED_PARTITIONS).parquet(draft.path("processed"))
-        written = self.spark.read.schema(PROCESSED).parquet(draft.path("processed"))
-        draft.counts["processed"] = written.count()
-
-
-class TopicTransform(SteppedJob):
-    """Validates JSON messages and appends each event, with its offset, to the processed table."""
-
-    def __init__(
-        self,
-        deliveries: DataFrame,
-        output: str,
-        quarantine: str,
-        state: str,
-        run_time: datetime | None = None,
-    ):
-        super().__init__(deliveries, state, processed=output, quarantine=quarantine)
-        self._run_time = run_time
-
-    def step(self, rows: DataFrame, draft: Draft) -> None:
-        ensure_checkpoint_dir(rows.sparkSession)
-        messages = decode_json(unseen_messages(rows, self.journal.latest, draft)).checkpoint()
-        is_event = F.col("status") == "event"
-        refused = messages.where(~is_event).select(*MESSAGE_KEY, "appended_at", "payload", "status")
-        refused.write.parquet(draft.path("quarantine"))
-        run_time = self._run_time or datetime.now(UTC)
-        processed = process_events(messages.where(is_event), run_time, keep=MESSAGE_KEY)
-        processed.write.partitionBy(*PROCESSED_PARTITIONS).parquet(draft.path("processed"))
-        counts = messages.agg(
-            F.count_if(is_event).alias("processed"), F.count_if(~is_event).alias("quarantined")
-        )
-        draft.counts.update(counts.first().asDict())
+    return (
+        deliveries.writeStream.foreachBatch(transform)
+        .option("checkpointLocation", f"{state}/checkpoint/steps")
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def run_topic_to_processed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The processed table after the JSON topic was consumed."""
     deliveries = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/json_messages.parquet")
     folder = scratch_folder(spark, "topic-transform")
-    output, quarantine = f"{folder}/processed", f"{folder}/quarantine"
+    output, quarantine, state = f"{folder}/processed", f"{folder}/quarantine", f"{folder}/state"
     replay = Replay.of_topic(deliveries, f"{folder}/input")
-    replay.feed(TopicTransform(replay.stream, output, quarantine, f"{folder}/state", RUN_TIME))
+    for _ in replay:
+        transform_topic(replay.stream, output, quarantine, state, RUN_TIME).awaitTermination()
     processed = spark.read.schema(f"{MESSAGE_ORIGIN}, {PROCESSED}").parquet(output)
     return processed.select(*MESSAGE_KEY, *PROCESSED_FIELDS)
 
 
-class HourlyAppender(StreamJob):
-    """Appends typed events to Parquet partitions of their own date and hour.
+def append_hourly(
+    events: DataFrame, output: str, set_aside: str, state: str, trigger: Trigger = CATCH_UP
+) -> list[StreamingQuery]:
+    """Append typed events to Parquet partitions of their own date and hour.
 
     There is no watermark: however late an event is, its partition just gains a file. Rows
-    without a time go to `set_aside`.
+    without a time go to `set_aside`. No other writer may add files to the two folders.
     """
-
-    def __init__(self, events: DataFrame, output: str, set_aside: str, state: str):
-        super().__init__(events, state)
-        self._output = output
-        self._set_aside = set_aside
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        untimed = F.col("event_timestamp").isNull()
-        filed = (
-            self.stream.where(~untimed)
-            .withColumns(partition_keys("event_timestamp"))
-            .hint("rebalance", *HOURLY_PARTITIONS)
-            .writeStream.format("parquet")
-            .option("path", self._output)
-            .partitionBy(*HOURLY_PARTITIONS)
-        )
-        set_aside = self.stream.where(untimed).writeStream.format("parquet")
-        return {"events": filed, "set_aside": set_aside.option("path", self._set_aside)}
-
-    def has_written(self) -> bool:
-        return Storage(self.spark, self._output).exists(f"{self._output}/_spark_metadata")
+    spark = events.sparkSession
+    if Storage(spark, output).exists(f"{output}/_spark_metadata"):
+        require_checkpoint(spark, state)
+    timed = (
+        events.where(F.col("event_timestamp").isNotNull())
+        .withColumns(partition_keys("event_timestamp"))
+        .hint("rebalance", *HOURLY_PARTITIONS)
+        .writeStream.format("parquet")
+        .partitionBy(*HOURLY_PARTITIONS)
+        .option("checkpointLocation", f"{state}/checkpoint/events")
+        .trigger(**trigger)
+        .start(output)
+    )
+    untimed = (
+        events.where(F.col("event_timestamp").isNull())
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{state}/checkpoint/set_aside")
+        .trigger(**trigger)
+        .start(set_aside)
+    )
+    return [timed, untimed]
 
 
 def run_stream_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -157,7 +193,9 @@ def run_stream_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "hourly-appender")
     replay = Replay(events, F.unix_micros("archived_at"), f"{folder}/input")
     output = f"{folder}/events"
-    replay.feed(HourlyAppender(replay.stream, output, f"{folder}/set_aside", f"{folder}/state"))
+    for _ in replay:
+        for query in append_hourly(replay.stream, output, f"{folder}/aside", f"{folder}/state"):
+            query.awaitTermination()
     hour_end_ms = (floor_div("event_timestamp", HOUR_MS) + 1) * HOUR_MS
     is_late = F.col("archived_at") > F.timestamp_millis(hour_end_ms + millis(MAX_WAIT))
     return (
@@ -172,34 +210,46 @@ def run_stream_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-class BacklogWorker(SteppedJob):
-    """Appends a backlog to `output` in steps of at most `row_cap` rows, counting as it goes.
+def enqueue_backlog(rows: DataFrame, queue: str, row_cap: int) -> int:
+    """Add `rows` to a queue folder, and return how many of its files stay within `row_cap` rows.
 
-    Spark limits a step by files, so `enqueue` stores the backlog in files of a known size.
+    Spark limits a step by files, so the backlog is stored in files of a known size.
     """
-
-    def __init__(
-        self, spark: SparkSession, schema: str, queue: str, output: str, state: str, row_cap: int
-    ):
-        if row_cap < 1:
-            raise ValueError("row_cap must be positive.")
-        files_per_step = -(-row_cap // MAX_ROWS_PER_BACKLOG_FILE)
-        self._rows_per_file = row_cap // files_per_step
-        self._queue = queue
-        super().__init__(watch_parquet(spark, queue, schema, files_per_step), state, rows=output)
-
-    def enqueue(self, rows: DataFrame) -> None:
-        with publishing(self.spark, queue=self._queue) as draft:
-            rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(draft.path("queue"))
-
-    def step(self, rows: DataFrame, draft: Draft) -> None:
-        rows.write.parquet(draft.path("rows"))
-        written = self.spark.read.schema(rows.schema).parquet(draft.path("rows"))
-        draft.counts["handled"] = written.count()
-
-    def step_sizes(self) -> list[int]:
-        """The number of rows that each step took."""
-        return [entry.counts["handled"] for entry in self.journal.entries]
+    if row_cap < 1:
+        raise ValueError("row_cap must be positive.")
+    files_per_step = math.ceil(row_cap / MAX_ROWS_PER_BACKLOG_FILE)
+    rows_per_file = row_cap // files_per_step
+    with publishing(rows.sparkSession, queue=queue) as draft:
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.path("queue"))
+    return files_per_step
+
+
+def work_off_backlog(
+    spark: SparkSession, schema: str, queue: str, output: str, state: str, files_per_step: int
+) -> Journal:
+    """Append a queue's rows to `output` in bounded steps; the journal holds each step's count."""
+    journal = Journal(spark, f"{state}/journal", {"rows": output})
+    if journal.latest:
+        require_checkpoint(spark, state)
+
+    def append(rows: DataFrame, step_no: int) -> None:
+        if f"step-{step_no}" in journal:
+            return
+        with journal.commit(f"step-{step_no}") as draft:
+            rows.write.parquet(draft.path("rows"))
+            draft.counts["handled"] = spark.read.schema(schema).parquet(draft.path("rows")).count()
+
+    query = (
+        spark.readStream.schema(schema)
+        .options(**stream_options(files_per_step))
+        .parquet(queue)
+        .writeStream.foreachBatch(append)
+        .option("checkpointLocation", f"{state}/checkpoint/steps")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return journal
 
 
 def run_stream_rate_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -207,19 +257,17 @@ def run_stream_rate_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "backlog")
     backlog = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/json_messages.parquet")
     row_cap = -(-backlog.count() // 4)
-    worker = BacklogWorker(
-        spark, MESSAGE, f"{folder}/queue", f"{folder}/output", f"{folder}/state", max(row_cap, 1)
-    )
-    worker.enqueue(backlog)
-    worker.catch_up()
-    steps = [size for size in worker.step_sizes() if size]
+    queue, output = f"{folder}/queue", f"{folder}/output"
+    files_per_step = enqueue_backlog(backlog, queue, max(row_cap, 1))
+    journal = work_off_backlog(spark, MESSAGE, queue, output, f"{folder}/state", files_per_step)
+    steps = [entry.counts["handled"] for entry in journal.entries if entry.counts["handled"]]
     return (
         spark.read.schema(MESSAGE)
-        .parquet(f"{folder}/output")
+        .parquet(output)
         .select(
             F.lit(row_cap).cast("bigint").alias("row_cap"),
             F.count("*").alias("n_written"),
-            F.lit(worker.totals["handled"]).cast("bigint").alias("n_reported"),
+            F.lit(journal.totals["handled"]).cast("bigint").alias("n_reported"),
             F.coalesce(F.sum(F.length("payload")), F.lit(0)).alias("payload_bytes"),
             F.lit(len(steps)).cast("bigint").alias("n_steps"),
             F.lit(max(steps, default=0)).cast("bigint").alias("largest_step"),
@@ -227,21 +275,36 @@ def run_stream_rate_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def without_retries(deliveries: DataFrame, within: timedelta, max_lag: timedelta) -> DataFrame:
-    """The messages whose payload was not seen in the `within` before them; for update mode.
+def drop_retries(
+    deliveries: DataFrame,
+    output: str,
+    state: str,
+    within: timedelta = RETRY_WINDOW,
+    max_lag: timedelta = MAX_PARTITION_LAG,
+    trigger: Trigger = CATCH_UP,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Append the non-empty messages whose payload was not seen in the `within` before them.
 
     Every copy, kept or not, renews that period, which `dropDuplicatesWithinWatermark` cannot
     express. So time is cut into periods of length `within`, and a window of two periods holds,
     per payload, the last copy of the earlier one and the first of the later. Only that first
     copy can be new, and it is if the other is far enough behind. It is given out in the step
     that brought it. The watermark forgets a window as soon as it has passed.
+
+    Messages must arrive in appended_at order. One that is more than `max_lag` behind the
+    newest may be taken for a redelivery.
     """
+    spark = deliveries.sparkSession
+    journal = Journal(spark, f"{state}/journal", {"kept": output})
+    if journal.latest:
+        require_checkpoint(spark, state)
     within_us = micros(within)
     appended_us = F.unix_micros("appended_at")
     in_later_period = appended_us >= F.unix_micros("window.start") + within_us
     candidate = F.struct("appended_at", *MESSAGE_KEY, "step", "payload")
     pause_us = F.unix_micros("first.appended_at") - F.col("earlier_us")
-    return (
+    kept = (
         deliveries.where(F.length("payload") > 0)
         .withWatermark("appended_at", interval(max_lag))
         .withColumn("window", F.window("appended_at", interval(2 * within), interval(within)))
@@ -256,31 +319,24 @@ def without_retries(deliveries: DataFrame, within: timedelta, max_lag: timedelta
         .select(*(f"first.{name}" for name in (*MESSAGE_KEY, "appended_at", "payload")))
     )
 
-
-class RetryFilter(SteppedJob):
-    """Appends the non-empty messages that are neither redeliveries nor retries to `output`.
-
-    Messages must arrive in appended_at order. One that is more than `max_lag` behind the
-    newest may be taken for a redelivery.
-    """
-
-    output_mode = "update"
+    def append(rows: DataFrame, step_no: int) -> None:
+        if f"step-{step_no}" in journal:
+            # The state store must see even a repeated step.
+            rows.write.format("noop").mode("append").save()
+            return
+        with journal.commit(f"step-{step_no}") as draft:
+            rows.write.parquet(draft.path("kept"))
 
     # A step without input could only forget payloads, and the next one does that as well.
     conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
-    def __init__(
-        self,
-        deliveries: DataFrame,
-        output: str,
-        state: str,
-        within: timedelta = RETRY_WINDOW,
-        max_lag: timedelta = MAX_PARTITION_LAG,
-    ):
-        super().__init__(without_retries(deliveries, within, max_lag), state, kept=output)
-
-    def step(self, rows: DataFrame, draft: Draft) -> None:
-        rows.write.parquet(draft.path("kept"))
+    with state_settings(spark, partitions, conf):
+        return (
+            kept.writeStream.outputMode("update")
+            .foreachBatch(append)
+            .option("checkpointLocation", f"{state}/checkpoint/steps")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def run_stream_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -288,6 +344,9 @@ def run_stream_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
     deliveries = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/json_messages.parquet")
     folder = scratch_folder(spark, "retry-filter")
     replay = Replay(deliveries, F.unix_micros("appended_at"), f"{folder}/input")
-    replay.feed(RetryFilter(replay.stream, f"{folder}/kept", f"{folder}/state"))
-    kept = spark.read.schema(MESSAGE).parquet(f"{folder}/kept")
+    output, state = f"{folder}/kept", f"{folder}/state"
+    for _ in replay:
+        query = drop_retries(replay.stream, output, state, partitions=replay.state_partitions)
+        query.awaitTermination()
+    kept = spark.read.schema(MESSAGE).parquet(output)
     return kept.select(*MESSAGE_KEY, "appended_at", F.length("payload").alias("payload_bytes"))

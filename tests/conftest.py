@@ -1,8 +1,9 @@
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
-from clickmill.session import build_session, settings
+from clickmill.session import RECOMMENDED_CONF, settings
 
 # Results must not depend on the session's zone, so the tests use one with daylight saving.
 TEST_CONF = {
@@ -21,7 +22,12 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("clickmill tests", "local[*]", {**TEST_CONF, **folders})
+    session = (
+        SparkSession.builder.appName("clickmill tests")
+        .master("local[*]")
+        .config(map={**RECOMMENDED_CONF, **TEST_CONF, **folders})
+        .getOrCreate()
+    )
     yield session
     session.stop()
 

@@ -17,7 +17,7 @@ from clickmill.sources.folders import (
     register_archive,
     scratch_database,
 )
-from clickmill.streaming.jobs import Replay
+from clickmill.streaming.runtime import Replay
 from tests import plain
 from tests.support import at, bag, event, frame, line, plan_of, tuples, visible_files, write_files
 
