@@ -120,9 +120,9 @@ def test_pairs_are_counted_exactly_in_large_baskets(spark, min_baskets):
 
 
 def test_one_giant_basket_is_not_paired_with_itself(spark):
-    catalog = spark.range(200_000)
-    giant = catalog.selectExpr("'giant' AS session_id", "string(id) AS product_id")
-    small = catalog.selectExpr("string(id div 2)", "string(id)")
+    catalog = spark.range(200_000).withColumn("product_id", F.col("id").cast("string"))
+    giant = catalog.select(F.lit("giant").alias("session_id"), "product_id")
+    small = catalog.select(F.floor(F.col("id") / 2).cast("string"), "product_id")
     purchases = giant.union(small).withColumn("event_type", F.lit("purchase"))
     assert bag(sales.bought_together(purchases), "n_both") == {(2,): 100_000}
 
@@ -158,12 +158,14 @@ def test_page_rank_equals_the_solution_of_its_linear_system(spark):
 
 
 def test_stored_user_summaries_merge_and_ignore_repeats(spark, tmp_path):
-    visits = spark.range(200_000).selectExpr(
-        "if(id = 0, '', string(id % 50000 + id div 100000 * 25000)) AS user_id",
-        "id div 100000 * 86400000 AS event_timestamp",
+    day = F.floor(F.col("id") / 100_000)
+    user = (F.col("id") % 50_000 + day * 25_000).cast("string")
+    visits = spark.range(200_000).select(
+        F.when(F.col("id") == 0, "").otherwise(user).alias("user_id"),
+        (day * 86_400_000).alias("event_timestamp"),
     )
     estimates = []
-    for load in (visits, visits.where("hash(user_id) > 0")):
+    for load in (visits, visits.where(F.hash("user_id") > 0)):
         audience.store_user_summaries(load, str(tmp_path))
         found = audience.distinct_users_from_summaries(spark, str(tmp_path)).orderBy("event_date")
         estimates.append(tuples(found, "daily_users", "users_to_date"))
@@ -189,12 +191,17 @@ def test_price_quantiles_are_prices_of_nearly_the_right_rank(spark):
 
 
 def test_hot_keys_are_found_among_more_values_than_the_sketch_tracks(spark):
-    user = """CASE WHEN id % 3 = 0 THEN '' WHEN id % 300 < 5 THEN 'warm'
-        WHEN id % 300 = 5 THEN 'tepid' ELSE string(id) END"""
-    rows = spark.range(300_000).selectExpr(
-        f"{user} AS user_id",
-        "if(id < 10, 'only', NULL) AS product_id",
-        "map('page_url', string(id)) AS event_properties",
+    number = F.col("id")
+    user = (
+        F.when(number % 3 == 0, "")
+        .when(number % 300 < 5, "warm")
+        .when(number % 300 == 5, "tepid")
+        .otherwise(number.cast("string"))
+    )
+    rows = spark.range(300_000).select(
+        user.alias("user_id"),
+        F.when(number < 10, "only").alias("product_id"),
+        F.create_map(F.lit("page_url"), number.cast("string")).alias("event_properties"),
     )
     found = defaultdict(dict)
     for field, value, estimate, total in tuples(audience.hot_keys(rows)):

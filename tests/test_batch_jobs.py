@@ -57,9 +57,8 @@ def test_producing_adds_files_and_sets_incomplete_actions_aside(spark, tmp_path)
         counts = produce_landing_files(
             frame(spark, ACTION, rows), str(landing), aside, "U", "P"
         )
-        assert counts == {"produced": 2, "set_aside": 1} and set(before) < set(
-            visible_files(landing)
-        )
+        assert counts == {"produced": 2, "set_aside": 1}
+        assert set(before) < set(visible_files(landing))
     assert all(name.endswith(".json") and "/" not in name for name in visible_files(landing))
     common = {"user_id": "U7", "session_id": "s"}
     assert [json.loads(text) for text in read_all(landing)] == 2 * [
@@ -217,9 +216,8 @@ def test_merging_is_idempotent_and_a_failed_merge_changes_nothing(spark, tmp_pat
     second = events(
         spark, [copy(9, None), copy(1, "3", **nameless), copy(9, "4", event_timestamp=0)]
     )
-    folder, columns = str(tmp_path), (
-        "event_timestamp", "price", "n_copies", "first_load", "last_load"
-    )
+    folder = str(tmp_path)
+    columns = "event_timestamp", "price", "n_copies", "first_load", "last_load"
     assert transform.merge_load(first, 1, folder)
     with pytest.raises(Exception, match="disk full"):
         transform.merge_load(failing(second, "session_id"), 2, folder)

@@ -121,7 +121,8 @@ def test_the_forecast_learns_only_from_its_training_weeks(spark):
     rows = purchases(-168 + 5, -336 + 5, -504 + 5) + purchases(-505, 7, 7, 168)
     found = traffic.forecast_hourly_volume(events(spark, rows), at(0))
     assert found.count() == 504
-    assert bag(found.where("n_actual + forecast > 0"), "hour_start_ms", "n_actual", "forecast") == {
+    busy = found.where(F.col("n_actual") + F.col("forecast") > 0)
+    assert bag(busy, "hour_start_ms", "n_actual", "forecast") == {
         (START_MS + 5 * HOUR_MS, 0, 1.0): 1, (START_MS + 7 * HOUR_MS, 2, 0.0): 1
     }
 
@@ -130,9 +131,9 @@ def test_an_outage_and_a_surge_raise_alerts_and_chance_does_not(spark):
     counts = np.random.default_rng(1).poisson(np.tile([5] * 8 + [80] * 16, 28))
     counts[504 + 40 : 504 + 43], counts[504 + 100] = 0, 60
     hours = frame(spark, "hour bigint, n int", list(enumerate(counts.tolist(), -504)))
-    views = hours.selectExpr(
-        "explode(array_repeat('page_view', n)) AS event_type",
-        f"{START_MS} + hour * {HOUR_MS} AS event_timestamp",
+    views = hours.select(
+        F.explode(F.array_repeat(F.lit("page_view"), "n")).alias("event_type"),
+        (START_MS + F.col("hour") * HOUR_MS).alias("event_timestamp"),
     )
     alerts = traffic.volume_alerts(traffic.forecast_hourly_volume(views, START))
     found = {

@@ -83,16 +83,15 @@ def test_avro_files_of_all_versions_are_read_up_to_their_damage(spark, tmp_path)
     ]
 
 
-def test_a_registered_archive_shows_new_partitions_and_prunes_them(
-    spark, tmp_path
-):
+def test_a_registered_archive_shows_new_partitions_and_prunes_them(spark, tmp_path):
     database = scratch_database(spark)
     for hour in ("05", "06"):
         root = write_files(tmp_path / "it's", {f"event_date=2025-03-08/hour={hour}/a.json": line()})
         register_archive(spark, database, "events", root)
     table = spark.table(f"{database}.events")
     assert bag(table, "hour", "user_id") == {("05", "u1"): 1, ("06", "u1"): 1}
-    assert "(1 paths)" in plan_of(table.where("event_date = '2025-03-08' AND hour = '05'"))
+    one_hour = table.where((F.col("event_date") == date(2025, 3, 8)) & (F.col("hour") == "05"))
+    assert "(1 paths)" in plan_of(one_hour)
 
 
 def test_one_hour_is_read_by_its_folder_alone(spark, tmp_path):
