@@ -13,7 +13,7 @@ from clickmill.functions.columns import (
     money_total,
     utc_date,
 )
-from clickmill.operators.ordering import carry_forward, exact_percentiles
+from clickmill.operators.ordering import POSITION, SLICE, carry_forward, exact_percentiles, lay_out
 from clickmill.schema import ADD_TO_CART, ARCHIVED_EVENT, PAGE_VIEW, PURCHASE
 from clickmill.session import ensure_checkpoint_dir
 
@@ -141,6 +141,8 @@ def page_views(events: DataFrame) -> DataFrame:
     """Each distinct view: session_id, ms, to_page, and the session's view before it, if any.
 
     `previous` is a struct of that view's ms and page. Views at one time are ordered by URL.
+    A crawler can fetch any number of URLs at one time, so sessions are not cut by the clock but
+    into evenly sized ranges of that order.
     """
     views = (
         events.where(F.col("event_type") == PAGE_VIEW)
@@ -151,11 +153,17 @@ def page_views(events: DataFrame) -> DataFrame:
         )
         .dropna()
         .distinct()
-        .withColumn("view", F.struct("ms", F.col("to_page").alias("page")))
     )
+    placed = lay_out(views, ["session_id", "ms", "to_page"])
     return carry_forward(
-        views, ["session_id"], ["ms", "to_page"], "view", "previous", include_own=False
-    ).drop("view")
+        placed.withColumn("view", F.struct("ms", F.col("to_page").alias("page"))),
+        keys=["session_id"],
+        order=[SLICE, POSITION],
+        value="view",
+        name="previous",
+        include_own=False,
+        block_width=1,
+    ).select("session_id", "ms", "to_page", "previous")
 
 
 def page_transitions(events: DataFrame) -> DataFrame:

@@ -56,19 +56,16 @@ def computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
 
-def as_utc(moment: datetime) -> datetime:
-    """`moment` in UTC. One without a zone is taken to be in UTC already."""
-    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
 def millis(value: timedelta | datetime) -> int:
     """A duration, or a moment's distance from the epoch, in whole milliseconds."""
     return micros(value) // 1000
 
 
 def micros(value: timedelta | datetime) -> int:
-    span = as_utc(value) - _EPOCH if isinstance(value, datetime) else value
-    return span // timedelta(microseconds=1)
+    """Like `millis`, in microseconds. A moment without a zone is taken to be in UTC."""
+    if isinstance(value, datetime):
+        value = (value if value.tzinfo else value.replace(tzinfo=UTC)) - _EPOCH
+    return value // timedelta(microseconds=1)
 
 
 def instant(moment: datetime) -> Column:
@@ -172,11 +169,6 @@ def property_summary() -> list[Column]:
     return [property_count().alias("n_properties"), price.alias("price")]
 
 
-def sorted_properties() -> Column:
-    """The map as an array of (key, value) in key order, which can be compared and grouped."""
-    return F.sort_array(F.map_entries(properties_or_empty()))
-
-
 def property_texts() -> Column:
     """The map as a sorted array of key=value texts; just the key where the value is null."""
     pairs = F.map_entries("event_properties")

@@ -15,7 +15,6 @@ from clickmill.functions.columns import (
     property_count,
     property_summary,
     property_texts,
-    sorted_properties,
     to_epoch_millis,
     utc_date,
 )
@@ -220,8 +219,9 @@ def drop_redelivered(events: DataFrame) -> DataFrame:
     Properties compare as sets of pairs. Copies collapse before the shuffle, so a retry storm
     costs one row per task.
     """
+    pairs = F.sort_array(F.map_entries(properties_or_empty()))
     return (
-        events.groupBy(*SCALAR_FIELDS, sorted_properties().alias("event_properties"))
+        events.groupBy(*SCALAR_FIELDS, pairs.alias("event_properties"))
         .agg(F.count("*").alias("n_copies"), F.min("archived_at").alias("first_archived"))
         .withColumn("event_properties", F.map_from_entries("event_properties"))
     )

@@ -127,6 +127,15 @@ def test_one_giant_basket_is_not_paired_with_itself(spark):
     assert bag(sales.bought_together(purchases), "n_both") == {(2,): 100_000}
 
 
+def test_a_burst_of_views_at_one_time_is_chained_across_tasks(spark, many_slices):
+    urls = [f"/item/{n:03d}" for n in range(300)]
+    rows = [event(event_type="page_view", event_properties={"page_url": url}) for url in urls]
+    moves = journeys.page_transitions(events(spark, rows * 2))
+    assert bag(moves, "from_page", "to_page", "n_moves", "median_gap_ms") == {
+        (earlier, later, 1, 0): 1 for earlier, later in zip(urls, urls[1:])
+    }
+
+
 def test_page_rank_equals_the_solution_of_its_linear_system(spark):
     rng = random.Random(2)
     walks = [
