@@ -12,7 +12,6 @@ from clickmill.plans import landing
 from clickmill.plans import archive as archiving
 from clickmill.plans import end_to_end as stages
 from clickmill.plans import transform as transforming
-from clickmill.plans.transform import merge_load
 from clickmill.schema import MAX_LINES_PER_FILE
 from clickmill.sources.folders import read_lines, register_archive, stream_options, table_name
 from clickmill.streaming.ingest import transform_incrementally
@@ -100,7 +99,8 @@ def backfill(spark: SparkSession, args: Namespace) -> dict:
 
 def merge(spark: SparkSession, args: Namespace) -> dict:
     """Merge a load of events into the table that holds each event once."""
-    return {"merged": merge_load(read_events(spark, args.events), args.load_no, args.target)}
+    load = read_events(spark, args.events)
+    return {"merged": transforming.merge_load(load, args.load_no, args.target)}
 
 
 def end_to_end(spark: SparkSession, args: Namespace) -> dict:

@@ -4,6 +4,7 @@ import signal
 import threading
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -148,14 +149,23 @@ def live_windows(spark: SparkSession, args: Namespace) -> dict:
     """Write event-time windows as they become final."""
     windows, off_time = _WINDOWS[args.kind](_events(spark, args), args.state, args.max_skew)
     folders = args.target, args.set_aside, args.state
-    queries = aggregates.write_windows(windows, off_time, *folders, _trigger(args))
-    _wait(queries, args, lambda: aggregates.require_no_late_rows(queries[0]), _STEPS_PER_INSPECTION)
-    aggregates.require_no_late_rows(queries[0])
-    if args.drain:
-        aggregates.end_input(spark, args.state)
+
+    def catch_up() -> None:
         for query in aggregates.write_windows(windows, off_time, *folders):
             query.awaitTermination()
             aggregates.require_no_late_rows(query)
+
+    if not args.once:
+        queries = aggregates.write_windows(windows, off_time, *folders, _trigger(args))
+        inspect = partial(aggregates.require_no_late_rows, queries[0])
+        _wait(queries, args, inspect, _STEPS_PER_INSPECTION)
+        inspect()
+    # Closing the windows would make a backlog late, so draining catches up first.
+    if args.once or args.drain:
+        catch_up()
+    if args.drain:
+        aggregates.end_input(spark, args.state)
+        catch_up()
     return {}
 
 
