@@ -227,8 +227,8 @@ def _concentrate(points: DataFrame) -> DataFrame:
 
     def remainder(a: str, b: str) -> Column:
         covariance = CONSISTENCY * (F.col(f"{a}_{b}") - F.col(a) * F.col(b)) + float(a == b)
-        earlier = FEATURES[: FEATURES.index(b)]
-        return covariance - sum(F.col(f"factor_{a}_{c}") * F.col(f"factor_{b}_{c}") for c in earlier)
+        done = FEATURES[: FEATURES.index(b)]
+        return covariance - sum(F.col(f"factor_{a}_{c}") * F.col(f"factor_{b}_{c}") for c in done)
 
     for column, b in enumerate(FEATURES):
         pivot = F.sqrt(remainder(b, b))
