@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset(
     "article aside body center details dialog div fieldset footer form header html main menu nav "
-    "section".split()
+    "section td".split()
 )
 BLOCKS = CONTAINERS.union(
     HEADINGS,
     "address blockquote caption dd dl dt figcaption figure hgroup hr legend li ol p pre summary "
-    "table tbody td tfoot th thead tr ul".split(),
+    "table tbody tfoot th thead tr ul".split(),
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset(
@@ -52,6 +52,10 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE).search
 
+# More text than a site's name and motto, or the labels of a form.
+_ARTICLE_CHARS = 300
+_CAPTION_CHARS = 40
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -131,6 +135,10 @@ class LineParser(HTMLParser):
             self._owner = self._owner or element
             self._n_link_chars += len(data.strip()) if element.in_link else 0
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers take `<![...>` for a comment, while the base class fails on unknown ones."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self) -> None:
         super().close()
         self._end_line()
@@ -199,40 +207,65 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     parser.close()
     lines = parser.lines
     n_chars = np.array([len(line.text) for line in lines], np.int64)
-    chars_before = np.concatenate([[0], np.cumsum(n_chars)])
-
-    def is_content(furniture: Element | None) -> bool:
-        """Some pages wrap everything in a form or the like; it then holds the title as well."""
-        if furniture is None:
-            return True
-        held = chars_before[furniture.end_line] - chars_before[furniture.first_line]
-        return furniture.has_title and held >= 0.9 * chars_before[-1]
-
-    # The text of links and of declared furniture counts as markup.
-    eligible = np.array([is_content(line.element.furniture) for line in lines], bool)
-    plain = np.maximum(n_chars - [line.n_link_chars for line in lines], 0) * eligible
+    unlinked = np.maximum(n_chars - [line.n_link_chars for line in lines], 0)
+
+    # The text of links and of declared furniture counts as markup. But some pages wrap their
+    # article in a form or the like, which then holds the title and more text than lies outside.
+    held: Counter[Element | None] = Counter()
+    for line, n in zip(lines, unlinked.tolist()):
+        held[line.element.furniture] += n
+    bar = max(held[None], _ARTICLE_CHARS)
+    wrappers = {box for box, n in held.items() if box is None or (box.has_title and n > bar)}
+    eligible = np.array([line.element.furniture in wrappers for line in lines], bool)
+    plain = unlinked * eligible
     if not plain.any():
         return ""
-    dense = dense_lines(plain / [line.n_tags for line in lines], sigma)
 
-    # Smoothing blurs the edges of a region, where headings and short paragraphs stand. So a
-    # region grows to the article that holds most dense text, or else to its lines' containers.
+    ratios = plain / [line.n_tags for line in lines]
+    content = _regions(lines, plain, dense_lines(ratios, sigma)) & eligible
+    content &= ~_menus(lines, n_chars * eligible, plain)
+    return "\n\n".join(lines[index].text for index in np.flatnonzero(content))
+
+
+def _regions(lines: list[Line], plain: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """The dense lines, grown to the elements that hold them.
+
+    Smoothing blurs the edges of a region, where headings and short paragraphs stand. So the
+    content is the declared article with most dense text. Without one, each container of a long
+    dense line adds all from its own first line to its last.
+    """
     articles: Counter[Element | None] = Counter()
     for index in np.flatnonzero(dense):
         articles[lines[index].element.article] += plain[index]
     undeclared = articles.pop(None, 0)
-    regions = np.zeros(len(lines), bool)
+    places = np.arange(len(lines))
     if articles and 4 * articles.total() >= undeclared:
         ((article, _),) = articles.most_common(1)
-        regions[article.first_line : article.end_line] = True
-    else:
-        containers = {lines[index].element.container for index in np.flatnonzero(dense)}
-        regions[:] = [line.element.container in containers for line in lines]
-
-    # A link that stands alone belongs to the text, but a run of them is a menu.
-    links = np.pad(eligible & regions & (5 * plain < n_chars), 1)
-    menus = links[1:-1] & (links[:-2] | links[2:])
-    return "\n\n".join(lines[index].text for index in np.flatnonzero(regions & eligible & ~menus))
+        return (article.first_line <= places) & (places < article.end_line)
+
+    own_lines: dict[Element | None, list[int]] = {}
+    for index in np.flatnonzero(plain):
+        own_lines.setdefault(lines[index].element.container, []).append(index)
+    long_lines = np.flatnonzero(dense & (2 * plain >= plain[dense].mean()))
+    borders = np.zeros(len(lines) + 1, np.int64)
+    for container in {lines[index].element.container for index in long_lines}:
+        borders[own_lines[container][0]] += 1
+        borders[own_lines[container][-1] + 1] -= 1
+    return dense | (np.cumsum(borders[:-1]) > 0)
+
+
+def _menus(lines: list[Line], n_chars: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    """Runs of lines that are links, with the captions of containers that hold little else.
+
+    A link that stands alone belongs to the text.
+    """
+    links = np.pad(5 * plain < n_chars, 1)
+    in_run = links[1:-1] & (links[:-2] | links[2:])
+    surplus: Counter[Element | None] = Counter()
+    for line, n in zip(lines, np.where(in_run, n_chars, -n_chars).tolist()):
+        surplus[line.element.container] += n
+    is_caption = n_chars < _CAPTION_CHARS
+    return in_run | is_caption & [surplus[line.element.container] > 0 for line in lines]
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
