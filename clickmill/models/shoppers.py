@@ -1,19 +1,25 @@
 """Models of shoppers: which sessions will buy, what to recommend, and segments of users."""
 
 import logging
+import math
+import sys
 from dataclasses import dataclass
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import millis
-from clickmill.operators.ordering import number_rows
+from clickmill.operators.ordering import broadcast_if_small, number_rows
 from clickmill.schema import (
     ADD_TO_CART,
     ARCHIVED_EVENT,
@@ -26,6 +32,9 @@ from clickmill.session import ensure_checkpoint_dir, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _TRAITS = ("first_type", "device", "referrer", "section", "has_campaign")
 
 # A user's record is blended with this many average sessions, so that a short one says little.
@@ -34,12 +43,8 @@ _PRIOR_RATE = 0.2
 
 _PAIR = ["user_id", "product_id"]
 
-# Two products are related when a user came to them at most this many products apart.
-_REACH = 5
-
-# The model of a product is its nearest neighbours. The prior damps those of a rare product.
-_NEIGHBOURS = 30
-_PRIOR_LINKS = 10
+# Users and products are scored against each other in blocks of about this many.
+_BLOCK_SIZE = 20_000
 
 _COUNTS = ("n_views", "n_carts", "n_purchases")
 
@@ -181,72 +186,77 @@ def interactions(events: DataFrame) -> DataFrame:
 
 
 class Recommender:
-    """An item-to-item nearest-neighbour model, completed by popularity.
+    """Matrix factorisation for implicit feedback (Hu, Koren and Volinsky, ICDM 2008).
 
-    Relating only products that are near each other in a user's history keeps training linear,
-    even for an account that has touched the whole catalog.
+    Alternating least squares learns from every interaction, at linear cost. An interaction counts
+    for less the more products its user has, so a guest account does not relate all to all.
     """
 
-    def __init__(self, known: DataFrame):
+    def __init__(self, known: DataFrame, rank: int = 16, block_size: int = _BLOCK_SIZE):
         ensure_checkpoint_dir(known.sparkSession)
         self.known = known.checkpoint()
-        self._ranking = self._rank_by_popularity().checkpoint()
+        self._rank = rank
+        self._users, self._products = (
+            number_rows(self.known.groupBy(key).count(), [], [key], number).checkpoint()
+            for key, number in (("user_id", "user"), ("product_id", "item"))
+        )
+        self._n_user_blocks = math.ceil(self._users.count() / block_size)
+        self._n_product_blocks = math.ceil(self._products.count() / block_size)
+        self._ratings = (
+            self.known.join(broadcast_if_small(self._users), "user_id")
+            .join(broadcast_if_small(self._products.drop("count")), "product_id")
+            .select("user", "item", F.pow("count", -0.5).alias("rating"))
+            .checkpoint()
+        )
 
     def recommend(self, count: int = 10) -> DataFrame:
         """Up to `count` new products per known user: user_id, place, product_id, score."""
-        related = self.known.join(self._neighbours(), "product_id").select(
-            "user_id", F.col("neighbour").alias("product_id"), F.col("weight").alias("score")
-        )
-        return self._best_unseen(related.unionByName(self._popular(count)), count)
+        if not self._n_user_blocks:
+            return self.most_popular(count)
+        als = ALS(rank=self._rank, maxIter=8, regParam=0.1, implicitPrefs=True, alpha=10, seed=0)
+        n_blocks = self.known.sparkSession.sparkContext.defaultParallelism
+        model = als.setNumBlocks(n_blocks).fit(self._ratings)
+        users = self._users.join(model.userFactors.withColumnRenamed("id", "user"), "user")
+        products = self._products.join(model.itemFactors.withColumnRenamed("id", "item"), "item")
+        return self._best_unseen(users, products, count)
 
     def most_popular(self, count: int = 10) -> DataFrame:
         """The baseline: each user's `count` new products with the most distinct users."""
-        return self._best_unseen(self._popular(count), count)
-
-    def _neighbours(self) -> DataFrame:
-        history = number_rows(self.known, ["user_id"], ["first_ms", "product_id"], "step")
-        ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + _REACH))
-        both_ways = F.stack(F.lit(2), "earlier", "product_id", "product_id", "earlier")
-        links = (
-            history.select("user_id", F.col("product_id").alias("earlier"), ahead.alias("step"))
-            .join(history, ["user_id", "step"])
-            .select(both_ways.alias("product_id", "neighbour"))
-            .groupBy("product_id", "neighbour")
-            .count()
-            .checkpoint()
-        )
-        totals = links.groupBy("product_id").agg(F.sum("count").alias("total"))
-        by_strength = Window.partitionBy("product_id").orderBy(F.desc("count"), "neighbour")
-        ranked = links.withColumn("rank", F.row_number().over(by_strength))
-        nearest = ranked.where(F.col("rank") <= _NEIGHBOURS)
-        return (
-            nearest.join(totals, "product_id")
-            .withColumn("weight", F.col("count") / (F.col("total") + _PRIOR_LINKS))
-            .select("product_id", "neighbour", "weight")
-            .checkpoint()
-        )
+        users = self._users.withColumn("features", F.array(F.lit(1.0)))
+        products = self._products.withColumn("features", F.array(F.col("count").cast("double")))
+        return self._best_unseen(users, products, count)
 
-    def _rank_by_popularity(self) -> DataFrame:
-        users = self.known.groupBy("product_id").agg((-F.count("*")).alias("fewer_users"))
-        return number_rows(users, [], ["fewer_users", "product_id"], "rank").drop("fewer_users")
+    def _best_unseen(self, users: DataFrame, products: DataFrame, count: int) -> DataFrame:
+        """Score each block of users against each block of products, and merge the blocks' best.
 
-    def _popular(self, count: int) -> DataFrame:
-        """Enough of the ranking per user that `count` products of it are new, with tiny scores."""
-        ranks = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("count") + count - 1))
-        return (
-            self.known.groupBy("user_id")
-            .count()
-            .select("user_id", ranks.alias("rank"))
-            .join(self._ranking, "rank")
-            .select(*_PAIR, (0.001 / (F.col("rank") + 1)).alias("score"))
+        A user brings along only the known products of that block, however many they have in all.
+        """
+        n_rows, n_columns = max(self._n_user_blocks, 1), max(self._n_product_blocks, 1)
+        row, column = F.col("user") % n_rows, F.col("item") % n_columns
+        every_row, every_column = (
+            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1))) for n in (n_rows, n_columns)
+        )
+        seen = self._ratings.groupBy("user", column.alias("column")).agg(
+            F.collect_list("item").alias("seen")
+        )
+        user_blocks = (
+            users.select("user", "user_id", "features", row.alias("row"))
+            .withColumn("column", every_column)
+            .join(seen, ["user", "column"], "left")
+            .groupBy("row", "column")
+        )
+        product_blocks = (
+            products.select("item", "product_id", "features", column.alias("column"))
+            .withColumn("row", every_row)
+            .groupBy("row", "column")
         )
-
-    def _best_unseen(self, candidates: DataFrame, count: int) -> DataFrame:
         by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
         return (
-            candidates.groupBy(*_PAIR)
-            .agg(F.sum("score").alias("score"))
-            .join(self.known, _PAIR, "anti")
+            user_blocks.cogroup(product_blocks)
+            .applyInArrow(
+                lambda users, products: _best_in_block(users, products, count),
+                "user_id string, product_id string, score double",
+            )
             .select("user_id", F.row_number().over(by_score).alias("place"), "product_id", "score")
             .where(F.col("place") <= count)
         )
@@ -272,6 +282,24 @@ class Recommender:
         return per_user.agg(F.count("*").alias("test_users"), *counts).first().asDict()
 
 
+def _best_in_block(users: pa.Table, products: pa.Table, count: int) -> pa.Table:
+    """Each user's `count` best unseen products of a block. Ties go to the smaller id."""
+    best = []
+    if len(products):
+        products = products.sort_by("item")
+        items, names = products["item"].to_numpy(), products["product_id"].to_pylist()
+        factors = np.array(products["features"].to_pylist())
+        n_worse = max(len(items) - count, 0)
+        for user in users.to_pylist():
+            scores = factors @ user["features"]
+            scores[items.searchsorted(user["seen"] or [])] = -np.inf
+            top = np.flatnonzero(scores >= np.partition(scores, n_worse)[n_worse])
+            top = top[np.argsort(-scores[top], kind="stable")[:count]]
+            best += [(user["user_id"], names[n], scores[n]) for n in top if scores[n] > -np.inf]
+    schema = pa.struct({"user_id": pa.string(), "product_id": pa.string(), "score": pa.float64()})
+    return pa.Table.from_struct_array(pa.array(best, schema))
+
+
 def recommend_products(events: DataFrame, count: int = 10) -> DataFrame:
     """`count` new products for each shopper, learned from all of `events`."""
     return Recommender(interactions(events)).recommend(count)

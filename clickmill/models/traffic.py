@@ -20,9 +20,6 @@ WEEK_HOURS = 7 * 24
 # The median absolute value of a normal error, in standard deviations.
 _NORMAL_MEDIAN_ERROR = 0.6745
 
-# Shorter sessions show no pace: a few quick clicks prove nothing.
-MIN_EVENTS = 10
-
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
@@ -159,17 +156,20 @@ class NormalPace:
 
     @classmethod
     def fit(cls, sessions: DataFrame) -> "NormalPace":
-        """Learn from rows of `session_pace`. With none long enough, assume two events a minute."""
-        long_enough = sessions.where(F.col("n_events") >= MIN_EVENTS)
-        quartiles = long_enough.approxQuantile("events_per_minute", [0.25, 0.5, 0.75], 0.001)
+        """Learn from all rows of `session_pace`. Without any, assume two events a minute."""
+        quartiles = sessions.approxQuantile("events_per_minute", [0.25, 0.5, 0.75], 0.001)
         low, middle, high = map(math.log, quartiles or [2, 2, 2])
         return cls(middle, max((high - low) / _QUARTILE_SPAN, _MIN_SPREAD))
 
-    def flag(self, sessions: DataFrame, threshold: float = 5.0) -> DataFrame:
-        """Add `score`, the standard deviations above the normal pace, and is_crawler."""
-        score = (F.ln("events_per_minute") - self.centre) / self.spread
-        is_crawler = (score > threshold) & (F.col("n_events") >= MIN_EVENTS)
-        return sessions.withColumns({"score": score, "is_crawler": is_crawler})
+    def flag(self, sessions: DataFrame, threshold: float = 3.5) -> DataFrame:
+        """Add `score`, the standard deviations above the normal pace, and is_crawler.
+
+        Chance gives the logarithm of a count of n a variance of about 1 / n. That is added to the
+        spread, so a short session has to be faster than a long one to stand out.
+        """
+        deviation = F.sqrt(self.spread**2 + 1 / F.col("n_events"))
+        score = (F.ln("events_per_minute") - self.centre) / deviation
+        return sessions.withColumns({"score": score, "is_crawler": score > threshold})
 
 
 def detect_crawlers(events: DataFrame) -> DataFrame:
@@ -185,6 +185,34 @@ def without_crawlers(events: DataFrame, scored: DataFrame) -> DataFrame:
     return events.join(flagged, "session_id", "anti").select(*events.columns)
 
 
+def agreement_with_reviews(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Sessions by is_crawler and by what most of the staff's reviews of them say.
+
+    The verdict is crawler, person, disputed in a tie, or unreviewed.
+    """
+    vote = F.when(F.col("verdict") == "crawler", 1).when(F.col("verdict") == "person", -1)
+    votes = reviews.groupBy("session_id").agg(F.sum(vote).alias("balance"))
+    balance = F.col("balance")
+    verdict = (
+        F.when(balance > 0, "crawler")
+        .when(balance < 0, "person")
+        .when(balance == 0, "disputed")
+        .otherwise("unreviewed")
+    )
+    return (
+        scored.join(votes, "session_id", "left")
+        .groupBy("is_crawler", verdict.alias("verdict"))
+        .agg(F.count("*").alias("n_sessions"))
+    )
+
+
+def run_crawler_review_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the crawler model's flags compare with the staff's reviews."""
+    events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
+    reviews = spark.read.parquet(f"{sf_dir}/session_reviews.parquet")
+    return agreement_with_reviews(detect_crawlers(events), reviews)
+
+
 def run_detect_crawler_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each session with its pace, how unusual that is, and whether it looks automated."""
     events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")

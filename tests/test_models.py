@@ -86,6 +86,26 @@ def test_a_user_gets_all_new_products_when_there_are_few(spark):
     assert model.hit_report(offered, later) == {"test_users": 2, "hits": 1, "baseline_hits": 1}
 
 
+def test_recommendations_do_not_depend_on_the_size_of_the_blocks(spark):
+    rng = np.random.default_rng(0)
+    pairs = {(f"u{rng.integers(12)}", f"p{rng.integers(30):02d}") for _ in range(90)}
+    known = frame(spark, "user_id string, product_id string", sorted(pairs))
+    n_users = Counter(product for _, product in pairs)
+    popular = sorted(n_users, key=lambda product: (-n_users[product], product))
+    assert bag(shoppers.Recommender(known, block_size=4).most_popular(5)) == Counter(
+        (user, place, product, n_users[product])
+        for user in {user for user, _ in pairs}
+        for place, product in enumerate([p for p in popular if (user, p) not in pairs][:5], 1)
+    )
+    assert shoppers.Recommender(known.limit(0)).recommend().collect() == []
+
+
+def test_crawler_flags_agree_with_the_staff(spark, tables):
+    rows = tuples(traffic.run_crawler_review_agreement(spark, tables))
+    found = Counter({(flagged, verdict): n for flagged, verdict, n in rows})
+    assert found[True, "crawler"] > 4 * (found[False, "crawler"] + found[True, "person"])
+
+
 def test_segments_are_tight_and_every_user_is_nearest_to_their_own(spark, tables):
     users = shoppers.run_segment_users(spark, tables).toPandas()
     points = np.log1p(users[["n_views", "n_carts", "n_purchases"]].to_numpy())
