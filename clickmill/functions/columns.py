@@ -30,10 +30,8 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 _HOUR_FOLDER = r"(?:^|/)event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/hour=([0-9]{2})/[^/]*\z"
 
-# Spark's cast is more generous than these: it also takes 1.5f, 0x1p3 and inf.
+# Spark's cast is more generous than this: it also takes 1.5f, 0x1p3 and inf.
 _DECIMAL_NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
-_INFINITY = r"^ *[+-]?(?i:infinity) *\z"
-_NOT_A_NUMBER = r"^ *[+-]?(?i:nan) *\z"
 _WHOLE_CENTS = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
@@ -182,11 +180,11 @@ def has_null_property() -> Column:
 
 
 def parse_price(text: ColumnOrName) -> Column:
-    """Text as a 32-bit float, NaN and Infinity included; null if it is no number."""
-    text = as_column(text)
-    return F.when(text.rlike(f"{_DECIMAL_NUMBER}|{_INFINITY}"), text.try_cast("float")).when(
-        text.rlike(_NOT_A_NUMBER), F.lit(float("nan")).cast("float")
-    )
+    """Text as a 32-bit float, null if it is no number.
+
+    This is Spark's own rule, which also takes padding, NaN, inf, 1.5f and 0x1p3.
+    """
+    return as_column(text).try_cast("float")
 
 
 def purchase_price() -> Column:

@@ -31,8 +31,11 @@ FOLDER_HOUR = """CAST(regexp_extract(file_path, 'event_date=([0-9-]+)/', 1) AS D
 
 
 def float_price(text: str) -> str:
-    pattern = f"{DECIMAL_NUMBER}| *[+-]?(?i:nan|infinity) *"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS FLOAT) END"
+    trimmed = rf"regexp_replace({text}, '^[\x00- ]+|[\x00- ]+$', '', 'g')"
+    pattern = f"({DECIMAL_NUMBER.strip(' *')})[fFdD]?|[+-]?(NaN|(?i:inf|infinity))|(?i:nan)"
+    number = rf"regexp_replace({trimmed}, '([0-9.])[fFdD]$', '\1')"
+    accepted = f"regexp_full_match({trimmed}, '{pattern}')"
+    return f"CASE WHEN {accepted} THEN TRY_CAST({number} AS FLOAT) END"
 
 
 def price_text(amount: str) -> str:

@@ -67,9 +67,12 @@ def test_prices_parse_and_are_checked(spark):
         "nan": ("NaN", "not_numeric"),
         " -INFINITY": (-inf, "not_numeric"),
         "2,450.00": (None, "not_numeric"),
-        "15f": (None, "not_numeric"),
-        "0x1p5": (None, "not_numeric"),
-        "12\n": (None, "not_numeric"),
+        "15f": (15.0, "not_numeric"),
+        "0x1p5": (32.0, "not_numeric"),
+        "\t12\n": (12.0, "not_numeric"),
+        "+inf": (inf, "not_numeric"),
+        "-NaN": ("NaN", "not_numeric"),
+        "-nan": (None, "not_numeric"),
         "": (None, "not_numeric"),
         None: (None, "missing"),
     }
