@@ -18,7 +18,6 @@ _MEANINGS = {
     "accepted": "folder for the lines that pass",
     "actions": "Parquet table of application actions",
     "archive": "folder of the archive",
-    "barren": "folder for the list of files without records",
     "compacted": "new folder for the compacted archive",
     "database": "catalog database",
     "events": "catalog table, or path of a Parquet table or of a JSON or Avro archive",
@@ -32,6 +31,7 @@ _MEANINGS = {
     "producer_folder": "one producer's folder inside the landing folder",
     "quarantine": "folder for input that is turned away",
     "rejected": "folder for rows that fail, with the reason",
+    "report": "folder for the job's findings",
     "set_aside": "folder for rows that cannot be used",
     "state": "folder for the job's progress, on the same file system as its outputs",
     "table": "catalog table",

@@ -1,15 +1,15 @@
 """Commands for the jobs that run once."""
 
 from argparse import Namespace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from clickmill import schema
 from clickmill.cli.arguments import add_run_time, command, read_events
 from clickmill.operators.checks import EventRules
-from clickmill.plans import landing
 from clickmill.plans import archive as archiving
+from clickmill.plans import avro_archive, landing
 from clickmill.plans import end_to_end as stages
 from clickmill.plans import transform as transforming
 from clickmill.schema import MAX_LINES_PER_FILE
@@ -46,18 +46,28 @@ def validate(spark: SparkSession, args: Namespace) -> dict:
     return landing.split_landing(lines, args.accepted, args.rejected, rules)
 
 
+def salvage(spark: SparkSession, args: Namespace) -> dict:
+    """Rescue the complete events inside lines that are not exactly one JSON object."""
+    return landing.salvage_lines(read_lines(spark, args.landing), args.target, args.quarantine)
+
+
 def archive(spark: SparkSession, args: Namespace) -> dict:
     """File all landed events under their own date and hour."""
     lines = read_lines(spark, args.landing)
-    return archiving.archive_by_event_hour(lines, args.archive, args.quarantine, args.max_lines)
+    return archiving.archive_by_event_hour(
+        lines, args.archive, args.quarantine, args.max_lines, args.run_id
+    )
 
 
 def archive_batches(spark: SparkSession, args: Namespace) -> dict:
-    """Archive all landed events with one file per batch."""
+    """Archive all landed events in batches of a fixed size."""
     lines = read_lines(spark, args.landing)
-    return archiving.archive_one_file_per_batch(
-        lines, args.archive, args.quarantine, args.batch_size
-    )
+    return archiving.archive_in_batches(lines, args.archive, args.quarantine, args.batch_size)
+
+
+def erase(spark: SparkSession, args: Namespace) -> dict:
+    """Erase from an archive all events of the users who have been inactive since a cut-off."""
+    return archiving.erase_lapsed_users(spark, args.archive, args.cut_off)
 
 
 def compact(spark: SparkSession, args: Namespace) -> dict:
@@ -86,11 +96,30 @@ def transform(spark: SparkSession, args: Namespace) -> dict:
 
 def transform_avro(spark: SparkSession, args: Namespace) -> dict:
     """Append Avro files of raw events to the processed table."""
-    return transforming.transform_avro_files(
-        spark, args.files, args.processed, args.barren, args.run_time
+    folders = args.files, args.processed, args.report
+    return avro_archive.transform_avro_files(spark, *folders, args.run_time)
+
+
+def transform_new_avro(spark: SparkSession, args: Namespace) -> dict:
+    """Register an Avro archive, and transform the files that no earlier run has committed."""
+    avro_archive.register_avro_archive(spark, args.table, args.files)
+    folders = args.files, args.processed, args.report, args.state
+    return avro_archive.transform_new_files(
+        spark, args.job_name, args.table, *folders, args.run_time
     )
 
 
+def verify_avro(spark: SparkSession, args: Namespace) -> dict:
+    """Check every file of an Avro archive for damage, size, schema and misfiled events."""
+    return avro_archive.verify_avro_archive(spark, args.files, args.report, args.batch_size)
+
+
+def reconcile_avro(spark: SparkSession, args: Namespace) -> dict:
+    """Compare a topic with the Avro archive made from it, and list lost and surplus events."""
+    reader = spark.read.schema(schema.MESSAGE).option("recursiveFileLookup", True)
+    return avro_archive.reconcile_delivery(reader.parquet(args.topic), args.files, args.report)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> dict:
     """Redo the transform for a range of days, replacing only their partitions."""
     events = read_events(spark, args.events)
@@ -128,15 +157,19 @@ def add_commands(commands) -> None:
     )
     parser.add_argument("--price-range", nargs=2, type=float, default=schema.PRICE_RANGE)
 
-    for parser in (
-        command(commands, archive, "landing", "archive", "quarantine"),
-        command(commands, compact, "archive", "compacted"),
-    ):
+    command(commands, salvage, "landing", "target", "quarantine")
+
+    bulk = command(commands, archive, "landing", "archive", "quarantine")
+    bulk.add_argument("--run-id", help="a run of this name is archived only once")
+    for parser in (bulk, command(commands, compact, "archive", "compacted")):
         parser.add_argument("--max-lines", type=int, default=MAX_LINES_PER_FILE, help="per file")
 
     parser = command(commands, archive_batches, "landing", "archive", "quarantine")
     parser.add_argument("--batch-size", type=int, default=schema.BATCH_SIZE)
 
+    parser = command(commands, erase, "archive")
+    parser.add_argument("--cut-off", type=datetime.fromisoformat, required=True, help="ISO time")
+
     command(commands, export_avro, "events", "files", "rejected")
 
     parser = command(commands, transform, "job_name", "database", "table", "processed")
@@ -144,7 +177,12 @@ def add_commands(commands) -> None:
     parser.add_argument("--state", help="keep progress here, and transform only new files")
     add_run_time(parser)
 
-    add_run_time(command(commands, transform_avro, "files", "processed", "barren"))
+    add_run_time(command(commands, transform_avro, "files", "processed", "report"))
+    positionals = "job_name", "table", "files", "processed", "report", "state"
+    add_run_time(command(commands, transform_new_avro, *positionals))
+    parser = command(commands, verify_avro, "files", "report")
+    parser.add_argument("--batch-size", type=int, default=schema.BATCH_SIZE)
+    command(commands, reconcile_avro, "topic", "files", "report")
 
     parser = command(commands, backfill, "events", "processed")
     parser.add_argument("--first", type=date.fromisoformat, required=True, help="first day to redo")

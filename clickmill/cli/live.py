@@ -13,8 +13,9 @@ from clickmill import schema
 from clickmill.cli.arguments import add_run_time, command, seconds
 from clickmill.publishing import Journal, KeyedTable
 from clickmill.sources.folders import (
-    FOREVER,
+    require_readable_names,
     stream_options,
+    watch_flat_folder,
     watch_landing,
     watch_outbox,
     watch_parquet,
@@ -59,12 +60,25 @@ def _wait(
 
 
 def _run_batcher(job: batchers.Batcher, args: Namespace) -> dict:
-    _wait([job.start(_trigger(args))], args, job.tick)
+    def tick() -> None:
+        job.tick()
+        if "landing" in args:
+            _inspect_landing(job.spark, args)
+
+    _wait([job.start(_trigger(args))], args, tick)
     if args.drain:
         job.drain()
     return job.journal.totals
 
 
+def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    return (watch_flat_folder if args.flat else watch_landing)(spark, args.landing, args.max_files)
+
+
+def _inspect_landing(spark: SparkSession, args: Namespace) -> None:
+    require_readable_names(spark, args.landing, 1 if args.flat else 2)
+
+
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     if "/" in args.events:
         return watch_parquet(spark, args.events, schema.ARCHIVED_EVENT, args.max_files)
@@ -79,7 +93,7 @@ def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def watch(spark: SparkSession, args: Namespace) -> dict:
     """Watch a landing folder, and archive its events in batches by size or time."""
-    lines = watch_landing(spark, args.landing, args.max_files, remember=args.remember)
+    lines = _lines(spark, args)
     job = batchers.LandingArchiver(
         lines, args.archive, args.quarantine, args.state, args.batch_size, args.max_wait
     )
@@ -88,16 +102,17 @@ def watch(spark: SparkSession, args: Namespace) -> dict:
 
 def ingest_lines(spark: SparkSession, args: Namespace) -> dict:
     """Copy the lines of each new landing file to a table, once."""
-    lines = watch_landing(spark, args.landing, args.max_files, remember=args.remember)
-    _wait([ingest.ingest_lines(lines, args.target, args.state, _trigger(args))], args)
+    query = ingest.ingest_lines(_lines(spark, args), args.target, args.state, _trigger(args))
+    _wait([query], args, partial(_inspect_landing, spark, args), _STEPS_PER_INSPECTION)
     return Journal(spark, f"{args.state}/journal").totals
 
 
 def archive_topic(spark: SparkSession, args: Namespace) -> dict:
     """Archive a topic's Avro messages in batches, as Avro files."""
     deliveries = _deliveries(spark, args)
+    folders = args.archive, args.quarantine, args.state
     job = batchers.AvroArchiver(
-        deliveries, args.archive, args.quarantine, args.state, args.batch_size, args.max_wait
+        deliveries, *folders, args.batch_size, args.max_wait, whole_keys=bool(args.outbox_topic)
     )
     return _run_batcher(job, args)
 
@@ -105,7 +120,10 @@ def archive_topic(spark: SparkSession, args: Namespace) -> dict:
 def batch_topic(spark: SparkSession, args: Namespace) -> dict:
     """Batch a topic's messages by size or time, whatever they hold."""
     deliveries = _deliveries(spark, args)
-    job = batchers.TopicBatcher(deliveries, args.target, args.state, args.batch_size, args.max_wait)
+    folders = args.target, args.state
+    job = batchers.TopicBatcher(
+        deliveries, *folders, args.batch_size, args.max_wait, whole_keys=bool(args.outbox_topic)
+    )
     return _run_batcher(job, args)
 
 
@@ -122,11 +140,10 @@ def transform_topic(spark: SparkSession, args: Namespace) -> dict:
 def drop_retries(spark: SparkSession, args: Namespace) -> dict:
     """Copy a topic's messages without redeliveries and quick retries."""
     deliveries = _deliveries(spark, args)
-    query = ingest.drop_retries(
-        deliveries, args.target, args.state, args.within, trigger=_trigger(args)
-    )
+    folders = args.target, args.set_aside, args.state
+    query = ingest.drop_retries(deliveries, *folders, args.within, args.max_lag, _trigger(args))
     _wait([query], args)
-    return {}
+    return Journal(spark, f"{args.state}/journal").totals
 
 
 def append_hourly(spark: SparkSession, args: Namespace) -> dict:
@@ -179,9 +196,7 @@ def _live_command(commands, run, *positionals: str, drains: bool = False) -> Arg
     if "topic" in positionals:
         parser.add_argument("--outbox-topic", help="the folder is an outbox; read this topic of it")
     if "landing" in positionals:
-        parser.add_argument(
-            "--remember", type=seconds, default=FOREVER, help="ignore older files, in seconds"
-        )
+        parser.add_argument("--flat", action="store_true", help="files lie directly in the folder")
     parser.add_argument(
         "--drain",
         action=BooleanOptionalAction,
@@ -203,8 +218,11 @@ def add_commands(commands) -> None:
     _live_command(commands, ingest_lines, "landing", "target")
     add_run_time(_live_command(commands, transform_topic, "topic", "processed", "quarantine"))
 
-    parser = _live_command(commands, drop_retries, "topic", "target")
+    parser = _live_command(commands, drop_retries, "topic", "target", "set_aside")
     parser.add_argument("--within", type=seconds, default=ingest.RETRY_WINDOW, help="in seconds")
+    parser.add_argument(
+        "--max-lag", type=seconds, default=ingest.MAX_PARTITION_LAG, help="in seconds"
+    )
 
     _live_command(commands, append_hourly, "events", "target", "set_aside")
 

@@ -36,7 +36,11 @@ _ARCHIVE_AUDITS = _by_name(
 )
 
 _TOPIC_AUDITS = _by_name(
-    messages.first_messages, messages.decode_json, messages.decode_avro, audits.audit_offsets
+    messages.first_messages,
+    messages.decode_json,
+    messages.decode_avro,
+    audits.audit_offsets,
+    audits.audit_event_order,
 )
 
 _COMPARISONS = _by_name(
@@ -152,7 +156,7 @@ def add_commands(commands) -> None:
         _table_command(commands, compare, "landing", "archive", kinds=_COMPARISONS),
     ):
         parser.add_argument(
-            "--streamed", action="store_true", help="the archive was written by `watch`"
+            "--streamed", action="store_true", help="`watch` or `archive-batches` wrote the archive"
         )
     parser = _table_command(commands, fetch_hour, "archive")
     parser.add_argument("--date", type=date.fromisoformat, required=True)

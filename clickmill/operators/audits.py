@@ -13,7 +13,7 @@ from clickmill.functions.columns import (
     partition_keys,
     producer_of,
 )
-from clickmill.operators.ordering import number_rows
+from clickmill.operators.ordering import carry_forward, number_rows
 from clickmill.operators.parsing import text_fields, timed_lines, with_event_time
 from clickmill.schema import (
     ARCHIVED_LINE,
@@ -25,6 +25,7 @@ from clickmill.schema import (
     LANDED_LINE,
     MAX_WAIT,
     MESSAGE,
+    MESSAGE_KEY,
     SCALAR_FIELDS,
 )
 from clickmill.session import ensure_checkpoint_dir
@@ -313,6 +314,47 @@ def run_audit_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit_offsets(deliveries)
 
 
+def audit_event_order(deliveries: DataFrame) -> DataFrame:
+    """Per partition of a JSON topic: the events delivered behind a newer one of their session.
+
+    A session's newest time so far is carried along blocks of offsets, so a crawler's session
+    need not fit one task. Redeliveries count once, and messages that are no events not at all.
+    """
+    session = ["partition_id", "session_id"]
+    texts = deliveries.select(*MESSAGE_KEY, F.col("payload").cast("string").alias("line"))
+    events = (
+        timed_lines(texts)
+        .select(*MESSAGE_KEY, text_fields()["session_id"].alias("session_id"), "event_timestamp")
+        .dropna()
+        .distinct()
+    )
+    behind_ms = F.col("newest_ms") - F.col("event_timestamp")
+    return (
+        carry_forward(
+            events, session, ["message_offset"], "event_timestamp", "newest_ms", block_width=1 << 20
+        )
+        .groupBy(*session)
+        .agg(
+            F.count("*").alias("n_events"),
+            F.count_if(behind_ms > 0).alias("n_behind"),
+            F.max(behind_ms).alias("max_behind_ms"),
+        )
+        .groupBy("partition_id")
+        .agg(
+            F.sum("n_events").alias("n_events"),
+            F.count("*").alias("n_sessions"),
+            F.sum("n_behind").alias("n_behind"),
+            F.count_if(F.col("n_behind") > 0).alias("n_disordered_sessions"),
+            F.max("max_behind_ms").alias("max_behind_ms"),
+        )
+    )
+
+
+def run_audit_event_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each partition of the JSON topic keeps the events of a session in order."""
+    return audit_event_order(spark.read.schema(MESSAGE).parquet(f"{sf_dir}/json_messages.parquet"))
+
+
 def landing_silences(landing: DataFrame, longer_than: timedelta = MAX_WAIT) -> DataFrame:
     """The periods in which a producer delivered nothing, and the backlog that ended each.
 

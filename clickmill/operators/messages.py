@@ -6,6 +6,7 @@ Decoding reads all messages of an Arrow batch in step, one field at a time.
 """
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -34,10 +35,11 @@ def encode_json(events: DataFrame, topic: str) -> DataFrame:
     return apply_defaults(events).select(F.lit(topic).alias("topic"), value.alias("value"))
 
 
-def encode_avro(events: DataFrame, topic: str) -> DataFrame:
+def encode_avro(events: DataFrame, topic: str, keep: Sequence[str] = ()) -> DataFrame:
     """Like `encode_json`, in bare Avro. Every row must pass `checks.schema_violation`.
 
-    Equal events give equal bytes, since the properties are written in key order.
+    Equal events give equal bytes, since the properties are written in key order. The columns
+    named in `keep` stay beside the message.
     """
     nothing, zero, second_branch = F.lit(b""), F.lit(b"\x00"), F.lit(b"\x02")
     zigzag_time = F.shiftleft("event_timestamp", 1).bitwiseXOR(F.shiftright("event_timestamp", 63))
@@ -56,7 +58,7 @@ def encode_avro(events: DataFrame, topic: str) -> DataFrame:
         F.when(n_pairs > 0, F.concat(_varint(n_pairs * 2), pairs)).otherwise(nothing),
         zero,
     )
-    return apply_defaults(events).select(F.lit(topic).alias("topic"), value.alias("value"))
+    return apply_defaults(events).select(F.lit(topic).alias("topic"), value.alias("value"), *keep)
 
 
 def _avro_string(text: Column) -> Column:

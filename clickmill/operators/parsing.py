@@ -86,8 +86,8 @@ def json_type(value: Column, spelling: Column) -> Column:
 def with_json(lines: DataFrame, text: str = "line") -> DataFrame:
     """Add `json`: the parsed text, or null unless it is exactly one strict JSON value.
 
-    Of a repeated key the last counts. Spark offers that rule only as a session setting, which
-    this turns on.
+    Of a repeated key the last counts. Spark offers that rule only as a session setting. It is part
+    of RECOMMENDED_CONF; a session that lacks it gets it here, or good lines would be rejected.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     the first element of an array whose second is the text's own hash: that hash is found in its

@@ -313,3 +313,16 @@ SELECT {utc_date("archived_ms")} AS archive_date,
     count(DISTINCT event_timestamp // 3600000) AS n_partitions
 FROM (SELECT *, {ms("archived_at")} AS archived_ms FROM raw_events)
 WHERE problem IS NOT NULL GROUP BY archive_date, problem"""
+
+EVENT_ORDER_AUDIT = f"""
+SELECT partition_id, count(*) AS n_events, count(DISTINCT session_id) AS n_sessions,
+    count(*) FILTER (behind_ms > 0) AS n_behind,
+    count(DISTINCT session_id) FILTER (behind_ms > 0) AS n_disordered_sessions,
+    max(behind_ms) AS max_behind_ms
+FROM (
+    SELECT *, max(event_timestamp) OVER (
+        PARTITION BY partition_id, session_id ORDER BY message_offset
+    ) - event_timestamp AS behind_ms
+    FROM {parsed_messages("(SELECT DISTINCT * FROM json_messages)")}
+    WHERE timed AND session_id IS NOT NULL)
+GROUP BY partition_id"""

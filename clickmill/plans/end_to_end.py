@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.plans.archive import archive_conforming
+from clickmill.plans.avro_archive import transform_avro_files
 from clickmill.plans.landing import publish_avro
-from clickmill.plans.transform import transform_avro_files
-from clickmill.publishing import Journal, require_equal
+from clickmill.publishing import require_equal
 from clickmill.schema import ARCHIVED_EVENT, AVRO_TOPIC, PROCESSED, PROCESSED_FIELDS, RUN_TIME
 from clickmill.session import scratch_folder
 from clickmill.sources.folders import (
@@ -21,7 +21,7 @@ from clickmill.sources.folders import (
 )
 from clickmill.streaming.batchers import AvroArchiver
 from clickmill.streaming.ingest import transform_incrementally
-from clickmill.streaming.runtime import require_checkpoint
+from clickmill.streaming.runtime import resume_journal
 
 
 @dataclass(frozen=True)
@@ -62,10 +62,7 @@ def landing_to_processed(
     must agree between the stages.
     """
     progress = f"{lake.state}/archive"
-    outputs = {"archive": lake.archive, "quarantine": lake.quarantine}
-    journal = Journal(spark, f"{progress}/journal", outputs)
-    if journal.latest:
-        require_checkpoint(spark, progress)
+    journal = resume_journal(spark, progress, archive=lake.archive, quarantine=lake.quarantine)
 
     def archive(lines: DataFrame, step_no: int) -> None:
         if f"step-{step_no}" not in journal:
@@ -94,8 +91,7 @@ def run_process_through_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
     events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
     publish_avro(events, AVRO_TOPIC, outbox, f"{folder}/rejected")
     deliveries = watch_outbox(spark, outbox, AVRO_TOPIC)
-    archiver = AvroArchiver(deliveries, files, f"{folder}/quarantine", f"{folder}/state")
-    archiver.start().awaitTermination()
-    archiver.drain()
-    transform_avro_files(spark, files, output, f"{folder}/barren", RUN_TIME)
+    quarantine, state = f"{folder}/quarantine", f"{folder}/state"
+    AvroArchiver(deliveries, files, quarantine, state, whole_keys=True).start().awaitTermination()
+    transform_avro_files(spark, files, output, f"{folder}/report", RUN_TIME)
     return spark.read.schema(PROCESSED).parquet(output).select(*PROCESSED_FIELDS)

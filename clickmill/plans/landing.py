@@ -1,14 +1,20 @@
-"""Jobs at the front of the pipeline: producing events, publishing them, and validating them."""
+"""Jobs at the front of the pipeline: producing, publishing, validating and salvaging events."""
 
+import json
 import logging
+import re
+import sys
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import landing_name, property_summary
 from clickmill.operators.checks import EventRules, malformed_lines, schema_violation, with_verdict
 from clickmill.operators.conform import ACTION_LOG, conform_events
-from clickmill.operators.messages import decode_avro, encode_avro, encode_json
+from clickmill.operators.messages import encode_avro, encode_json
+from clickmill.operators.parsing import add_origin, members, origin_of, with_event, with_json
 from clickmill.publishing import publishing, require_equal
 from clickmill.schema import (
     ACTION,
@@ -18,16 +24,26 @@ from clickmill.schema import (
     EVENT_FIELDS,
     JSON_TOPIC,
     LANDED_LINE,
+    LINE_ORIGIN,
     OUTGOING_MESSAGE,
     PRODUCT_PREFIX,
     QUARANTINED_LINE,
     SCALAR_FIELDS,
     USER_PREFIX,
 )
-from clickmill.session import scratch_folder
+from clickmill.session import ensure_checkpoint_dir, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# An outbox keeps these beside each Avro message, so that it can be traced without decoding.
+_TRACE = ("session_id", "event_timestamp")
+
+_JSON_SPACE = re.compile(r"[ \t\r\n]*")
+_BEFORE_ELEMENT = re.compile(r"[ \t\r\n]*[\[,][ \t\r\n]*")
+
 
 def produce_landing_files(
     actions: DataFrame,
@@ -56,11 +72,13 @@ def produce_landing_files(
         .sortWithinPartitions("event_timestamp", "action_id")
         .select(*EVENT_FIELDS)
     )
+    produced = Observation()
+    in_order = in_order.observe(produced, F.count("*").alias("produced"))
     with publishing(spark, landing=landing, set_aside=set_aside) as draft:
         in_order.write.option("ignoreNullFields", True).json(draft.path("landing"))
         actions.where(~complete).write.parquet(draft.path("set_aside"))
         draft.counts.update(
-            produced=spark.read.text(draft.path("landing")).count(),
+            produced.get,
             set_aside=spark.read.schema(actions.schema).parquet(draft.path("set_aside")).count(),
         )
         require_equal(read=actions.count(), written=sum(draft.counts.values()))
@@ -113,7 +131,7 @@ def publish_avro(events: DataFrame, topic: str, outbox: str, rejected: str) -> d
     checked = events.withColumn("reason", schema_violation())
     fits = F.col("reason").isNull()
     with publishing(spark, outbox=outbox, rejected=rejected) as draft:
-        encode_avro(checked.where(fits), topic).write.parquet(draft.path("outbox"))
+        encode_avro(checked.where(fits), topic, _TRACE).write.parquet(draft.path("outbox"))
         checked.where(~fits).write.parquet(draft.path("rejected"))
         draft.counts.update(
             sent=spark.read.schema(OUTGOING_MESSAGE).parquet(draft.path("outbox")).count(),
@@ -128,10 +146,8 @@ def run_publish_avro_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "publish")
     events = spark.read.schema(ARCHIVED_EVENT).parquet(f"{sf_dir}/raw_events.parquet")
     publish_avro(events, AVRO_TOPIC, f"{folder}/outbox", f"{folder}/rejected")
-    sent = spark.read.schema(OUTGOING_MESSAGE).parquet(f"{folder}/outbox")
-    return decode_avro(sent.withColumnRenamed("value", "payload")).select(
-        "topic", "session_id", "event_timestamp", F.hex("payload").alias("payload_hex")
-    )
+    sent = spark.read.parquet(f"{folder}/outbox")
+    return sent.select("topic", *_TRACE, F.hex("value").alias("payload_hex"))
 
 
 def split_landing(
@@ -147,12 +163,14 @@ def split_landing(
     text = F.when(is_ok, F.col("line")).otherwise(refusal)
     checked = with_verdict(lines, rules).select(is_ok.alias("ok"), text.alias("value"))
     with publishing(spark, accepted=accepted, rejected=rejected) as draft:
-        checked.write.partitionBy("ok").text(draft.path("checked"))
+        counts = Observation()
+        counted = checked.observe(counts, F.count_if("ok").alias("ok"))
+        counted.write.partitionBy("ok").text(draft.path("checked"))
         draft.split_off("checked/ok=true", "accepted")
         draft.split_off("checked/ok=false", "rejected")
         refused = spark.read.schema(QUARANTINED_LINE).json(draft.path("rejected"))
         draft.counts.update(refused.groupBy("reason").count().collect())
-        draft.counts["ok"] = spark.read.text(draft.path("accepted")).count()
+        draft.counts.update(counts.get)
         require_equal(read=lines.count(), written=sum(draft.counts.values()))
     return draft.counts
 
@@ -163,10 +181,7 @@ def run_validate_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
     counts = split_landing(lines, f"{folder}/accepted", f"{folder}/rejected")
     log.info("Verdicts: %s", counts)
-    rejected = spark.read.schema(QUARANTINED_LINE).json(f"{folder}/rejected")
-    return lines.join(rejected, ["file_path", "line_no"], "left").select(
-        "file_path", "line_no", F.coalesce("reason", F.lit("ok")).alias("verdict")
-    )
+    return with_verdict(lines).select("file_path", "line_no", "verdict")
 
 
 def quarantine_malformed(lines: DataFrame, quarantine: str) -> dict[str, int]:
@@ -184,3 +199,97 @@ def run_check_malformed(spark: SparkSession, sf_dir: str) -> DataFrame:
     quarantine = scratch_folder(spark, "quarantine")
     quarantine_malformed(lines, quarantine)
     return spark.read.schema(QUARANTINED_LINE).json(quarantine)
+
+
+def salvage_lines(lines: DataFrame, rescued: str, quarantine: str) -> dict[str, int]:
+    """Rescue the conforming events inside the lines that are not exactly one JSON object.
+
+    These are events that were glued together, wrapped in an array or followed by stray text.
+    Nothing is guessed or repaired. Each is written to `rescued` as it was spelled, with its
+    origin; a line of which anything else remains also goes to `quarantine`.
+    """
+    spark = lines.sparkSession
+    ensure_checkpoint_dir(spark)
+    found = pa.struct({"parts": pa.list_(pa.string()), "nothing_left": pa.bool_()})
+
+    @F.arrow_udf("parts array<string>, nothing_left boolean")
+    def take_apart(texts: pa.Array) -> pa.Array:
+        return pa.array(map(leading_values, texts.to_pylist()), found)
+
+    parts = (
+        with_json(lines)
+        .where(members("json").isNull())
+        .withColumn("found", take_apart(F.try_validate_utf8("line")))
+        .select(
+            "file_path",
+            "line_no",
+            "line",
+            "found.nothing_left",
+            F.posexplode_outer("found.parts").alias("part_no", "part"),
+        )
+        .withColumn("part_no", F.coalesce("part_no", F.lit(0)) + 1)
+        .withColumn("line", F.when(F.col("part_no") == 1, F.col("line")))
+    )
+    parts = with_event(parts, "part").select(*parts.columns, "conforms").checkpoint()
+    examined = parts.groupBy("file_path", "line_no").agg(
+        F.max("line").alias("line"),
+        F.count_if("conforms").alias("n_rescued"),
+        F.every(F.col("conforms") & F.col("nothing_left")).alias("wholly"),
+    )
+    reason = F.when(F.col("n_rescued") > 0, "partly_rescued").otherwise("not_rescued")
+    with publishing(spark, rescued=rescued, quarantine=quarantine) as draft:
+        events = parts.where(F.col("conforms"))
+        events.select(add_origin("part", "file_path", "line_no", "part_no")).write.text(
+            draft.path("rescued")
+        )
+        # Spark calls text files *.txt, and an archiver watches for *.json.
+        for name in draft.storage.names(draft.path("rescued")):
+            path = draft.path(f"rescued/{name}")
+            draft.storage.rename(path, f"{path.removesuffix('.txt')}.json")
+        (
+            examined.where(~F.col("wholly"))
+            .select("file_path", "line_no", reason.alias("reason"), "line")
+            .write.json(draft.path("quarantine"))
+        )
+        counts = examined.agg(
+            F.count("*").alias("examined"),
+            F.coalesce(F.sum("n_rescued"), F.lit(0)).alias("rescued"),
+            F.count_if(~F.col("wholly")).alias("quarantined"),
+        )
+        draft.counts.update(counts.first().asDict())
+    return draft.counts
+
+
+def leading_values(line: str | None) -> tuple[list[str], bool]:
+    """The texts of the objects that open a line, and of the elements of the arrays among them.
+
+    The flag says whether only white space follows the last of them.
+    """
+    # `int` refuses NaN and Infinity, and `float` takes any number of digits.
+    read = json.JSONDecoder(parse_constant=int, parse_int=float).raw_decode
+    line, parts, end = line or "", [], 0
+    while line.startswith(("{", "["), start := _JSON_SPACE.match(line, end).end()):
+        try:
+            value, end = read(line, start)
+        except (ValueError, RecursionError):
+            break
+        if isinstance(value, dict):
+            parts.append(line[start:end])
+            continue
+        for _ in value:
+            first = _BEFORE_ELEMENT.match(line, start).end()
+            _, start = read(line, first)
+            parts.append(line[first:start])
+    return parts, start == len(line)
+
+
+def run_salvage_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The events that were rescued from landed lines which an archiver would turn away."""
+    lines = spark.read.schema(LANDED_LINE).parquet(f"{sf_dir}/landing_lines.parquet")
+    folder = scratch_folder(spark, "salvage")
+    log.info("Salvaged: %s", salvage_lines(lines, f"{folder}/rescued", f"{folder}/quarantine"))
+    return (
+        with_event(spark.read.text(f"{folder}/rescued"), "value")
+        .withColumn("origin", origin_of("value", f"{LINE_ORIGIN}, part_no int"))
+        .select("origin.*", *SCALAR_FIELDS, *property_summary())
+    )

@@ -50,20 +50,13 @@ SELECT file_path, line_no, CASE WHEN timed THEN 'archived' ELSE 'quarantined' EN
     {hourly("CASE WHEN timed THEN event_timestamp END")}, line
 FROM {LANDED}"""
 
-_NAME_PATTERN = "event_date=%Y-%m-%d/hour=%H/events_%Y%m%d_%H%M%S_"
-
-BATCH_FILE_LINES = f"""
-SELECT if(producer[1] IN ('_', '.', ''), '~', '') || producer || '/'
-    || {utc_format("first(event_timestamp) OVER batch", _NAME_PATTERN)}
-    || {ms("max(arrived_at) OVER batch")} // 1000 || '_' || n // 5 || '.json' AS file_path,
-    CAST(n % 5 + 1 AS INT) AS line_no, line
+BATCHED_LINES = f"""
+SELECT file_path, line_no, producer, n // 5 AS batch_no,
+    {hourly("first(event_timestamp) OVER (PARTITION BY producer, n // 5 ORDER BY n)")}, line
 FROM (
-    SELECT producer, arrived_at, event_timestamp, line,
+    SELECT *,
         row_number() OVER (PARTITION BY producer ORDER BY arrived_at, file_path, line_no) - 1 AS n
-    FROM {LANDED} WHERE timed)
-WINDOW batch AS (
-    PARTITION BY producer, n // 5 ORDER BY n
-    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    FROM {LANDED} WHERE timed)"""
 
 LINES_OF_ONE_HOUR = """
 SELECT file_path, line_no, line FROM archive_lines

@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickmill.functions.columns import format_epoch_millis, instant, purchase_price, utc_date
+from clickmill.functions.columns import (
+    DAY_MS,
+    floor_div,
+    format_epoch_millis,
+    instant,
+    purchase_price,
+    utc_date,
+)
 from clickmill.publishing import KeyedTable, Storage, publishing, require_equal
 from clickmill.schema import (
     ARCHIVED_EVENT,
@@ -19,17 +26,15 @@ from clickmill.schema import (
     SCALAR_FIELDS,
 )
 from clickmill.session import scratch_folder
-from clickmill.sources.folders import barren_files, read_avro_events, scratch_database, table_name
+from clickmill.sources.folders import scratch_database, table_name
 
 log = logging.getLogger(__name__)
 
 # The moments at which the second and third load of the archive begin.
 LOAD_STARTS = (datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 3, 10, tzinfo=UTC))
 
-_KEY = ("event_date", *SCALAR_FIELDS)
-
-# A fold rewrites the whole table, and a load mostly adds new dates, so folds are rare.
-_LOADS_PER_FOLD = 100
+# Events without a time are kept together, under a day that no clock reading has.
+_NO_DAY = -1
 
 
 def processing_stamp(run_time: datetime | None = None) -> dict[str, Column]:
@@ -111,20 +116,6 @@ def run_process_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(PROCESSED).parquet(output).select(*PROCESSED_FIELDS)
 
 
-def transform_avro_files(
-    spark: SparkSession, root: str, output: str, barren: str, run_time: datetime | None = None
-) -> dict[str, int]:
-    """Append the Avro files below `root` to `output`; list those without records in `barren`."""
-    processed = process_events(read_avro_events(spark, root), run_time or datetime.now(UTC))
-    with publishing(spark, processed=output, barren=barren) as draft:
-        processed.write.partitionBy(*PROCESSED_PARTITIONS).parquet(draft.path("processed"))
-        barren_files(spark, root).write.parquet(draft.path("barren"))
-        written = spark.read.schema(PROCESSED).parquet(draft.path("processed"))
-        listed = spark.read.schema("file_path string").parquet(draft.path("barren"))
-        draft.counts.update(processed=written.count(), barren_files=listed.count())
-    return draft.counts
-
-
 def backfill(
     events: DataFrame,
     output: str,
@@ -179,7 +170,11 @@ def run_backfill_processed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def event_table(spark: SparkSession, folder: str) -> KeyedTable:
     """One row per event: price, archived_at of that price, n_copies, first_load and last_load."""
-    return KeyedTable(spark, folder, _KEY, partition_by=("event_date",), fold_every=_LOADS_PER_FOLD)
+    return KeyedTable(spark, folder, SCALAR_FIELDS, _event_day(), fold_every=4)
+
+
+def _event_day() -> Column:
+    return F.coalesce(floor_div("event_timestamp", DAY_MS), F.lit(_NO_DAY))
 
 
 def merge_load(load: DataFrame, load_no: int, folder: str) -> bool:
@@ -192,7 +187,6 @@ def merge_load(load: DataFrame, load_no: int, folder: str) -> bool:
     if name in table:
         return False
     copies = load.select(
-        utc_date("event_timestamp").alias("event_date"),
         *SCALAR_FIELDS,
         "archived_at",
         F.col("event_properties")["price"].alias("price"),
@@ -201,22 +195,21 @@ def merge_load(load: DataFrame, load_no: int, folder: str) -> bool:
         F.lit(load_no).alias("last_load"),
     )
     if table.exists:
-        # The calendar keeps this list short, and a list of dates prunes partitions.
-        dates = copies.agg(F.collect_set("event_date")).first()[0]
-        stored = table.read(F.col("event_date").isin(dates) | F.col("event_date").isNull())
-        delivered = copies.select(*_KEY).distinct()
-        same_event = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in _KEY]
+        # The calendar keeps this set small.
+        stored = table.read(set(copies.agg(F.collect_set(_event_day())).first()[0]))
+        delivered = copies.select(*SCALAR_FIELDS).distinct()
+        same_event = [F.col(f"old.{n}").eqNullSafe(F.col(f"new.{n}")) for n in SCALAR_FIELDS]
         known = stored.alias("old").join(delivered.alias("new"), same_event, "semi")
         copies = copies.unionByName(known)
     merged = (
-        copies.groupBy(*_KEY)
+        copies.groupBy(*SCALAR_FIELDS)
         .agg(
             F.max(F.struct("archived_at", "price")).alias("latest"),
             F.sum("n_copies").alias("n_copies"),
             F.min("first_load").alias("first_load"),
             F.max("last_load").alias("last_load"),
         )
-        .select(*_KEY, "latest.*", "n_copies", "first_load", "last_load")
+        .select(*SCALAR_FIELDS, "latest.*", "n_copies", "first_load", "last_load")
     )
     table.upsert(name, merged)
     return True

@@ -1,25 +1,27 @@
 """Write, audit, publish: how a job adds files to several folders, all or nothing.
 
-A job writes into a draft that no reader sees, and checks what it wrote. One rename then commits
-the draft as the next entry of a journal, and only after that do its files move to the output
-folders. A failure before the rename leaves nothing behind. After a later one, opening the
-journal finishes the move. Visible files are never changed or deleted.
+A job writes into a draft that no reader sees, and checks what it wrote. It then notes which
+renames will publish the draft, and makes them: a single one for an output that is new. A last
+rename commits the draft as the next entry of a journal. If anything fails before that, the
+renames are undone, at once or, after a crash, when the journal is next opened for writing. So a
+run that failed can simply be repeated. Published files are never changed or deleted.
 
-A journal has one writer at a time, and lies on the same file system as its outputs. Restarting
-needs only its newest entries, so a retention policy may expire old ones that were published.
+A journal has one writer at a time, and lies on the same file system as its outputs.
 """
 
 import json
 import logging
+import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +32,10 @@ HIDDEN_PREFIXES = ("_", ".")
 _MOVES_PER_THREAD = 100
 _MAX_THREADS = 32
 
+# A source and a target. The renames of a chain depend on each other, and chains do not.
+Rename = tuple[str, str]
+Chain = list[Rename]
+
 
 class Storage:
     """The Hadoop file system that holds `path`: local, HDFS or an object store."""
@@ -75,28 +81,26 @@ class Storage:
         if not self._fs.rename(self._path(source), place):
             raise OSError(f"Could not move {source} to {target}")
 
-    def merge(self, source: str, target: str) -> None:
-        """Move the content of one folder into another. Nothing in `target` is replaced.
+    def matches(self, folder: str, pattern: str) -> Iterator[str]:
+        """The paths below `folder` that match a glob, also those that readers skip."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        for status in self._fs.globStatus(self._path(f"{literal}/{pattern}")) or ():
+            yield status.getPath().toString()
 
-        A subfolder that `target` lacks moves in one call, however many files it holds.
-        If the move is interrupted, calling it again finishes it.
-        """
-        moves = list(self._moves(source, target))
-        n_threads = min(len(moves) // _MOVES_PER_THREAD, _MAX_THREADS)
-        if n_threads < 2:
-            for move in moves:
-                self.rename(*move)
-        else:
-            with ThreadPoolExecutor(n_threads) as threads:
-                list(threads.map(self.rename, *zip(*moves)))
+    def plan_merge(self, source: str, target: str, leaving: Container[str] = ()) -> list[Rename]:
+        """The renames that move one folder's content into another, without replacing anything.
 
-    def _moves(self, source: str, target: str) -> Iterator[tuple[str, str]]:
-        for name in self.names(source):
-            child, place = f"{source}/{name}", f"{target}/{name}"
-            if self._fs.isDirectory(self._path(place)):
-                yield from self._moves(child, place)
-            else:
-                yield child, place
+        A folder that `target` lacks, or that is `leaving` it, moves at once with all its files.
+        """
+        if target in leaving or not self.exists(target):
+            return [(source, target)]
+        if not self._fs.isDirectory(self._path(target)):
+            raise FileExistsError(target)
+        return [
+            rename
+            for name in self.names(source)
+            for rename in self.plan_merge(f"{source}/{name}", f"{target}/{name}", leaving)
+        ]
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, which must not exist."""
@@ -126,7 +130,8 @@ def require_equal(**counts: int) -> None:
 class Entry:
     """A committed step. It keeps the step's notes and any tables that were not for publishing."""
 
-    def __init__(self, spark: SparkSession, storage: Storage, folder: str):
+    def __init__(self, spark: SparkSession, storage: Storage, folder: str, name: str):
+        self.name = name
         self.spark = spark
         self.storage = storage
         self.folder = folder
@@ -154,9 +159,9 @@ class Draft(Entry):
     def notes(self) -> dict:
         return {"counts": {}, "schemas": {}, "replaces": {}}
 
-    def keep(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+    def keep(self, name: str, rows: DataFrame) -> None:
         """Store state with its schema, for a later step or run to read with `table(name)`."""
-        rows.write.partitionBy(*partition_by).parquet(self.path(name))
+        rows.write.parquet(self.path(name))
         self.notes["schemas"][name] = ", ".join(
             f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema
         )
@@ -178,20 +183,24 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str, outputs: Mapping[str, str] | None = None):
         self._spark = spark
-        self._folder = folder
         self._storage = Storage(spark, folder)
+        self._folder = self._storage.uri(folder)
+        self._pending = f"{self._folder}/_pending"
         self._outputs = {name: self._storage.uri(path) for name, path in (outputs or {}).items()}
-        for path in (folder, *self._outputs.values()):
-            self._storage.make_folder(path)
+        self._storage.make_folder(folder)
         self._entries: dict[str, Entry] = {}
         self._next_number = 0
         for numbered in self._storage.names(folder):
             self._register(numbered)
-        self._publish_latest()
+        if self._outputs:
+            self._undo(f"{self._folder}/_failed-{uuid.uuid4().hex}")
 
     def __contains__(self, name: str) -> bool:
         return name in self._entries
 
+    def __getitem__(self, name: str) -> Entry:
+        return self._entries[name]
+
     @property
     def entries(self) -> list[Entry]:
         return list(self._entries.values())
@@ -205,74 +214,125 @@ class Journal:
         """The counts of all steps, added up."""
         return Counter(self.latest.notes["totals"] if self.latest else {})
 
+    def create_outputs(self) -> None:
+        """Let readers find an empty folder wherever nothing has been published."""
+        for path in self._outputs.values():
+            self._storage.make_folder(path)
+
     @contextmanager
     def commit(self, name: str) -> Iterator[Draft]:
-        """Yield a draft, and commit and publish it unless the block raises."""
+        """Yield a draft, and publish and commit it unless the block raises."""
         if name in self:
             raise ValueError(f"{name} is already committed in {self._folder}")
-        self._publish_latest()
+        self._undo(f"{self._folder}/_failed-{uuid.uuid4().hex}")
         numbered = f"{self._next_number:09d}-{name}"
         with self._storage.workspace(f"{self._folder}/_draft") as folder:
-            draft = Draft(self._spark, self._storage, folder)
+            draft = Draft(self._spark, self._storage, folder, numbered)
             yield draft
             totals = self.totals
             totals.update(draft.counts)
-            notes = json.dumps({**draft.notes, "totals": totals, "outputs": self._outputs})
-            self._storage.write_text(draft.path("notes"), notes)
-            self._storage.rename(folder, f"{self._folder}/{numbered}")
+            chains = self._plan(draft)
+            notes = {**draft.notes, "totals": totals}
+            self._storage.write_text(draft.path("notes"), json.dumps(notes))
+            self._storage.write_text(draft.path("renames"), json.dumps(chains))
+            self._storage.rename(folder, self._pending)
+            try:
+                self._publish(chains)
+                self._storage.rename(self._pending, f"{self._folder}/{numbered}")
+            except BaseException:
+                self._undo(folder)
+                raise
         self._register(numbered)
-        self._publish_latest()
         log.info("Committed %s in %s: %s so far", name, self._folder, dict(totals))
 
     def _register(self, numbered: str) -> None:
         number, _, name = numbered.partition("-")
-        self._entries[name] = Entry(self._spark, self._storage, f"{self._folder}/{numbered}")
+        folder = f"{self._folder}/{numbered}"
+        self._entries[name] = Entry(self._spark, self._storage, folder, numbered)
         self._next_number = int(number) + 1
 
-    def _publish_latest(self) -> None:
-        entry = self.latest
-        if entry is None or not self._outputs or self._storage.exists(entry.path("published")):
+    def _plan(self, draft: Draft) -> list[Chain]:
+        """A replaced partition leaves just before its successor arrives, in one chain."""
+        chains: dict[str, Chain] = {}
+        for name, output in self._outputs.items():
+            self._storage.make_folder(output.rpartition("/")[0])
+            for partition in draft.notes["replaces"].get(name, []):
+                old, retired = f"{output}/{partition}", f"replaced/{name}/{partition}"
+                self._storage.make_folder(draft.path(retired).rpartition("/")[0])
+                chains[old] = [(old, f"{self._pending}/{retired}")]
+            if self._storage.exists(draft.path(name)):
+                for source, target in self._storage.plan_merge(draft.path(name), output, chains):
+                    pending = self._pending + source.removeprefix(draft.folder)
+                    chains.setdefault(target, []).append((pending, target))
+        return list(chains.values())
+
+    def _publish(self, chains: list[Chain]) -> None:
+        def follow(chain: Chain) -> None:
+            for source, target in chain:
+                self._storage.rename(source, target)
+
+        n_threads = min(len(chains) // _MOVES_PER_THREAD, _MAX_THREADS)
+        if n_threads < 2:
+            for chain in chains:
+                follow(chain)
+        else:
+            with ThreadPoolExecutor(n_threads) as threads:
+                list(threads.map(follow, chains))
+        self.create_outputs()
+
+    def _undo(self, destination: str) -> None:
+        """Take back an unfinished publication, if there is one. This too can be repeated."""
+        if not self._storage.exists(self._pending):
             return
-        for name, target in entry.notes["outputs"].items():
-            for partition in entry.notes["replaces"].get(name, []):
-                retired = entry.path(f"replaced/{name}/{partition}")
-                if not self._storage.exists(retired):
-                    self._storage.make_folder(retired.rpartition("/")[0])
-                    self._storage.rename(f"{target}/{partition}", retired)
-            self._storage.merge(entry.path(name), target)
-        self._storage.make_folder(entry.path("published"))
+        for chain in json.loads(self._storage.read_text(f"{self._pending}/renames")):
+            for source, target in reversed(chain):
+                if not self._storage.exists(source):
+                    self._storage.rename(target, source)
+        self._storage.rename(self._pending, destination)
+
+
+def journal_beside(spark: SparkSession, **outputs: str) -> Journal:
+    """The journal of a batch job, in a hidden folder next to its first output."""
+    first = next(iter(outputs.values()))
+    parent, _, name = Storage(spark, first).uri(first).rpartition("/")
+    return Journal(spark, f"{parent}/.{name}.journal", outputs)
 
 
 @contextmanager
 def publishing(spark: SparkSession, **outputs: str) -> Iterator[Draft]:
-    """A draft for a job that runs once. Its journal hides in the first output folder."""
-    journal = Journal(spark, f"{next(iter(outputs.values()))}/_journal", outputs)
-    with journal.commit(uuid.uuid4().hex) as draft:
+    """A draft for one run of a batch job. Every run that succeeds adds its files."""
+    with journal_beside(spark, **outputs).commit(uuid.uuid4().hex) as draft:
         yield draft
 
 
 class KeyedTable:
-    """A snapshot, and the rows that were upserted after it.
+    """A table with upserts. Each partition is a snapshot and the rows upserted after it.
 
-    An upsert stores only its own rows, so its cost does not grow with the table. Reading lays
-    the later rows over the snapshot, and every `fold_every` upserts they are folded into a new
-    one. Each upsert appears at once or not at all, and readers of older versions are not
-    disturbed.
+    An upsert stores only its own rows. Reading lays later rows over earlier ones, and a partition
+    with more than `fold_every` versions is folded into a new snapshot. So the work follows the
+    partitions that change, not the size of the table. Each upsert appears at once or not at all,
+    and readers of older versions are not disturbed.
 
-    `partition_by` must be part of `key`.
+    `partition` is an integer, never null, that is computed from the `key`; by default one of
+    `DEFAULT_BUCKETS` hash buckets.
     """
 
+    DEFAULT_BUCKETS = 16
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         key: Sequence[str],
-        partition_by: tuple[str, ...] = (),
+        partition: Column | None = None,
         fold_every: int = 16,
     ):
+        self._spark = spark
+        self._folder = folder
         self._journal = Journal(spark, folder)
         self._key = list(key)
-        self._partition_by = partition_by
+        bucket = F.pmod(F.xxhash64(*key), self.DEFAULT_BUCKETS)
+        self._partition = bucket if partition is None else partition
         self._fold_every = fold_every
 
     def __contains__(self, name: str) -> bool:
@@ -283,48 +343,47 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._journal.latest is not None
 
-    def read(self, keys_where: Column | None = None) -> DataFrame:
-        """The table, or only the keys that meet a condition, which then prunes every version."""
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
+        """The table, or only some of its partitions."""
         if not self.exists:
             raise FileNotFoundError("Nothing has been written to this table yet.")
-        versions = [entry.table("rows") for entry in self._live_entries()]
-        if keys_where is not None:
-            versions = [rows.where(keys_where) for rows in versions]
-        return self._overlay(versions)
+        settled, layered = [], []
+        for partition, entries in self._versions().items():
+            if partitions is None or int(partition) in partitions:
+                paths = [f"{self._folder}/{entry}/rows/part={partition}" for entry in entries]
+                (layered if len(paths) > 1 else settled).extend(paths)
+        schema = StructType.fromJson(self._journal.latest.notes["schema"])
+        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*settled) if settled else self._spark.createDataFrame([], schema)
+        if not layered:
+            return rows
+        entry = F.element_at(F.split("_metadata.file_path", "/"), -4)
+        newest = F.max_by(F.struct(*schema.names), entry).alias("_row")
+        return rows.union(reader.parquet(*layered).groupBy(*self._key).agg(newest).select("_row.*"))
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert `rows`, at most one per key, replacing the stored rows of their keys."""
-        n_live = len(self._live_entries()) + 1
-        self._commit(name, rows, n_live)
-        if n_live > self._fold_every:
-            self._commit(f"fold-after-{name}", self.read(), n_live=1)
+        self._commit(name, rows, self._versions())
+        versions = self._versions()
+        due = {int(part) for part, entries in versions.items() if len(entries) > self._fold_every}
+        if due:
+            others = {part: entries for part, entries in versions.items() if int(part) not in due}
+            self._commit(f"fold-after-{name}", self.read(due), others)
 
     def obsolete_folders(self) -> list[str]:
         """The data of versions that were folded away. Expire it once nobody reads them."""
-        entries = self._journal.entries
-        return [entry.path("rows") for entry in entries[: len(entries) - len(self._live_entries())]]
+        live = {entry for entries in self._versions().values() for entry in entries}
+        return [entry.path("rows") for entry in self._journal.entries if entry.name not in live]
 
-    def _commit(self, name: str, rows: DataFrame, n_live: int) -> None:
+    def _versions(self) -> dict[str, list[str]]:
+        """For each partition, the entries that hold its live versions."""
+        return self._journal.latest.notes["versions"] if self.exists else {}
+
+    def _commit(self, name: str, rows: DataFrame, earlier: dict[str, list[str]]) -> None:
         with self._journal.commit(name) as draft:
-            draft.keep("rows", rows.hint("rebalance", *self._partition_by), self._partition_by)
-            draft.notes["n_live"] = n_live
-
-    def _live_entries(self) -> list[Entry]:
-        latest = self._journal.latest
-        return self._journal.entries[-latest.notes["n_live"] :] if latest else []
-
-    def _overlay(self, versions: list[DataFrame]) -> DataFrame:
-        snapshot, *upserts = versions
-        if not upserts:
-            return snapshot
-        values = [name for name in snapshot.columns if name not in self._key]
-        numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(upserts)]
-        changes = reduce(DataFrame.unionByName, numbered)
-        newest = (
-            changes.groupBy(*self._key)
-            .agg(F.max_by(F.struct(*values), "_version").alias("_row"))
-            .select(*self._key, "_row.*")
-        )
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self._key]
-        unchanged = snapshot.alias("old").join(changes.alias("new"), same_key, "anti")
-        return unchanged.unionByName(newest)
+            parted = rows.withColumn("part", self._partition).hint("rebalance", "part")
+            parted.write.partitionBy("part").parquet(draft.path("rows"))
+            folders = draft.storage.names(draft.path("rows"))
+            written = [folder.removeprefix("part=") for folder in folders]
+            added = {part: [*earlier.get(part, []), draft.name] for part in written}
+            draft.notes.update(versions=earlier | added, schema=rows.schema.jsonValue())

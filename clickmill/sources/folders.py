@@ -1,13 +1,14 @@
 """Folders as inputs: landing files, hourly archives, Avro files, catalog tables and topics.
 
-A landing folder has one subfolder per producer. Its files must not change once they are visible:
-a stream reads each path once, and would miss lines that are appended later.
+A landing folder is flat, or has one subfolder per producer. Its files must not change once they
+are visible: a stream reads each path once, and would miss lines that are appended later. A name
+that starts with a dot marks a file that is still being written.
 """
 
+import itertools
 import re
 from datetime import date, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,6 +35,7 @@ from clickmill.session import ensure_checkpoint_dir, scratch_folder
 FOREVER = timedelta(days=36_500)
 
 _SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
+_NO_INPUT = re.compile(r"/\.|/_(SUCCESS|temporary|spark_metadata)(/|$)")
 
 # Folder names such as event_date=... stay part of the path and do not become columns.
 _ALL_FILES = {"recursiveFileLookup": "true"}
@@ -46,12 +48,26 @@ def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_pat
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
 
 
-def stream_options(
-    max_files_per_step: int | None = None, remember: timedelta = FOREVER
-) -> dict[str, str]:
-    """Options of a file stream. Files more than `remember` older than the newest are not read."""
+def stream_options(max_files_per_step: int | None = None) -> dict[str, str]:
+    """Options of a file stream that takes every new file, however old it is."""
     limit = {"maxFilesPerTrigger": str(max_files_per_step)} if max_files_per_step else {}
-    return {"maxFileAge": f"{millis(remember)}ms", **limit}
+    return {"maxFileAge": f"{millis(FOREVER)}ms", **limit}
+
+
+def require_readable_names(spark: SparkSession, root: str, depth: int | None = None) -> None:
+    """Fail if a name below `root` starts with an underscore, since Spark skips those in silence.
+
+    With a `depth`, only *.json files exactly that deep matter. What Spark's writers leave behind
+    is no input.
+    """
+    storage = Storage(spark, root)
+    for level in range(depth) if depth else itertools.count():
+        if level and not any(storage.matches(root, "/".join("*" * level))):
+            return
+        rest = "/*" * (depth - level - 1) + ".json" if depth else ""
+        for path in storage.matches(root, "*/" * level + "_*" + rest):
+            if not _NO_INPUT.search(path.removeprefix(storage.uri(root))):
+                raise ValueError(f"Spark would skip {path}. Rename it without the underscore.")
 
 
 def watch_parquet(
@@ -71,11 +87,13 @@ def scan_lines(spark: SparkSession, root: str) -> DataFrame:
 
     A file's lines count as having arrived when it was last modified.
     """
+    require_readable_names(spark, root)
     return _with_origin(spark.read.options(**_ALL_FILES).text(root), root).drop(SLICE)
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Like `scan_lines`, with each line's line_no, which costs a second pass."""
+    require_readable_names(spark, root)
     return numbered(_with_origin(spark.read.options(**_ALL_FILES).text(root), root))
 
 
@@ -89,25 +107,34 @@ def read_events(spark: SparkSession, root: str, strict: bool = False) -> DataFra
 
 
 def watch_landing(
-    spark: SparkSession,
-    root: str,
-    max_files_per_step: int | None = None,
-    every_file: bool = False,
-    remember: timedelta = FOREVER,
+    spark: SparkSession, root: str, max_files_per_step: int | None = None, every_file: bool = False
 ) -> DataFrame:
     """A stream of the lines of new files. Jobs pass each step of it through `numbered`.
 
     Unless `every_file` is set, only <producer>/<name>.json counts, so that unfinished .tmp
-    files and subfolders are left alone. The stream keeps the paths of `remember`'s worth of
-    files in memory, and ignores older files.
+    files and subfolders are left alone.
     """
-    reader = spark.readStream.options(**_ALL_FILES, **stream_options(max_files_per_step, remember))
+    require_readable_names(spark, root, None if every_file else 2)
+    reader = spark.readStream.options(**_ALL_FILES, **stream_options(max_files_per_step))
     if every_file:
         return _with_origin(reader.text(root), root)
     lines = _with_origin(reader.option("pathGlobFilter", "*.json").text(root), root)
     return lines.where(is_landing_file("file_path"))
 
 
+def watch_flat_folder(
+    spark: SparkSession, root: str, max_files_per_step: int | None = None
+) -> DataFrame:
+    """Like `watch_landing`, for the *.json files directly in `root`, which is the one producer."""
+    require_readable_names(spark, root, 1)
+    reader = spark.readStream.options(**_ALL_FILES, **stream_options(max_files_per_step))
+    return (
+        _with_origin(reader.option("pathGlobFilter", "*.json").text(root), root)
+        .where(~F.col("file_path").contains("/"))
+        .withColumn("producer", F.lit(Storage(spark, root).uri(root).rpartition("/")[2]))
+    )
+
+
 def _with_origin(text: DataFrame, root: str) -> DataFrame:
     return text.select(
         relative_path(text.sparkSession, root).alias("file_path"),
@@ -127,13 +154,8 @@ def numbered(lines: DataFrame) -> DataFrame:
     if "line_no" in lines.columns:
         return lines
     placed = lines.withColumn(POSITION, F.monotonically_increasing_id()).checkpoint()
-    return number_placed(placed, ["file_path"], "_row").select(
-        "file_path",
-        (F.col("_row") + 1).cast("int").alias("line_no"),
-        "producer",
-        "arrived_at",
-        "line",
-    )
+    line_no = (F.col("line_no") + 1).cast("int")
+    return number_placed(placed, ["file_path"], "line_no").withColumn("line_no", line_no)
 
 
 def read_hourly_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -186,32 +208,23 @@ def read_hour(
     return spark.read.format(file_format).schema(schema).load(folder)
 
 
-def read_avro_events(spark: SparkSession, root: str) -> DataFrame:
+def read_avro_events(spark: SparkSession, root: str, up_to_damage: bool = False) -> DataFrame:
     """The records of all files below `root`, in the declared schema, with their file_path.
 
     Fields match by name: those that a file lacks take their defaults, and further ones are
-    ignored. A damaged file gives its whole blocks before the damage, and stops nothing. Spark
-    cannot tell damage from a storage error that persists, so keep an eye on `barren_files`.
+    ignored. Any error fails the read, unless `up_to_damage` is set: then a damaged file gives its
+    whole blocks before the damage. Spark cannot tell damage from a storage error, so the jobs that
+    set it count the records against `plans.avro_archive.examine_files`.
     """
     records = (
         spark.read.format(AVRO_FORMAT)
         .schema(EVENT)
-        .options(avroSchema=avro_schema(), ignoreCorruptFiles=True, recursiveFileLookup=True)
+        .options(avroSchema=avro_schema(), ignoreCorruptFiles=up_to_damage, **_ALL_FILES)
         .load(root)
     )
     return records.select(relative_path(spark, root).alias("file_path"), *EVENT_FIELDS)
 
 
-def barren_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files below `root` that give no record: empty, not Avro, or damaged from the start."""
-    # Scans skip files without bytes, so the names come from Spark's file index.
-    index = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(index.inputFiles(), pa.string())}))
-    listed = uris.select(relative_path(spark, root, "uri").alias("file_path"))
-    fruitful = read_avro_events(spark, root).select("file_path").distinct()
-    return listed.join(fruitful, "file_path", "anti")
-
-
 def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
@@ -264,7 +277,7 @@ def watch_outbox(
     """An outbox's messages for `topic` as a stream of deliveries, for running without a broker.
 
     Each file stands for a partition, in which a message's offset is its row number. So a
-    consumer keeps a row of state per file, and no batch spans two files.
+    partition arrives whole within one step, and no batch spans two files.
     """
     messages = watch_parquet(spark, folder, OUTGOING_MESSAGE, max_files_per_step)
     return messages.where(F.col("topic") == topic).select(

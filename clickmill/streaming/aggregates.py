@@ -8,7 +8,7 @@ import json
 import uuid
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,6 +45,7 @@ USER_PROFILES_KEY = ("user_id",)
 MAX_SKEW = timedelta(hours=1)
 
 _END_OF_INPUT_MS = LAST_MS - 366 * DAY_MS
+_CART_BLOCK = 64
 
 _WINDOW_CONF = {
     # Windows are written in the step after the one that moved the watermark, with or without input.
@@ -145,9 +146,9 @@ def run_stream_user_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def split_by_skew(
-    events: DataFrame, state: str, max_skew: timedelta
+    events: DataFrame, state: str, max_skew: timedelta, usable: Column | bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """The events within `max_skew` of their archived_at, with a watermark, and all the others.
+    """The `usable` events within `max_skew` of their archived_at, watermarked, and all others.
 
     Since rows arrive in archived_at order, an admitted event is never more than twice `max_skew`
     behind the newest, and the watermark on event_time trails by that much: no admitted event is
@@ -160,15 +161,15 @@ def split_by_skew(
     Storage(spark, state).make_folder(end_folder)
     end = spark.readStream.schema("ms bigint").json(end_folder)
     archived_ms, skew = F.unix_micros("archived_at") / 1000, millis(max_skew)
-    on_time = F.col("event_timestamp").between(archived_ms - skew, archived_ms + skew)
+    counts = F.col("event_timestamp").between(archived_ms - skew, archived_ms + skew) & usable
     marker = end.select(F.timestamp_millis("ms").alias("event_time"))
     admitted = (
-        events.where(on_time)
+        events.where(counts)
         .withColumn("event_time", F.timestamp_millis("event_timestamp"))
         .unionByName(marker, allowMissingColumns=True)
         .withWatermark("event_time", interval(2 * max_skew + timedelta(seconds=1)))
     )
-    return admitted, events.where(on_time.isNull() | ~on_time)
+    return admitted, events.where(counts.isNull() | ~counts)
 
 
 def write_windows(
@@ -269,8 +270,7 @@ def visits(
 
     A visit is a run of events at most `gap` apart, in whatever order they arrive.
     """
-    identified = events.where(F.col("user_id").isNotNull())
-    admitted, off_time = split_by_skew(identified, state, max_skew)
+    admitted, off_time = split_by_skew(events, state, max_skew, F.col("user_id").isNotNull())
     windows = (
         admitted.groupBy("user_id", F.session_window("event_time", interval(gap)))
         .agg(
@@ -316,13 +316,11 @@ def cart_conversions(
     A join of two streams would keep every retry of a hot session in one task. Here each window
     of twice `patience` gathers the distinct times of the additions in its first half and of all
     its purchases. Copies collapse before the shuffle, and a group is bounded by the window.
+    Its additions are then dealt out in small blocks, so that many tasks make a hot session's pairs.
     """
-    commerce = events.where(
-        F.col("event_type").isin(*COMMERCE_TYPES)
-        & F.col("session_id").isNotNull()
-        & F.col("product_id").isNotNull()
-    )
-    admitted, off_time = split_by_skew(commerce, state, max_skew)
+    commerce = events.where(F.col("event_type").isin(*COMMERCE_TYPES))
+    identified = F.col("session_id").isNotNull() & F.col("product_id").isNotNull()
+    admitted, off_time = split_by_skew(commerce, state, max_skew, identified)
     time, patience_ms = F.col("event_timestamp"), millis(patience)
     window = F.window("event_time", interval(2 * patience), interval(patience))
     in_first_half = time < F.unix_millis("window.start") + patience_ms
@@ -333,6 +331,10 @@ def cart_conversions(
         admitted.withColumn("window", window)
         .groupBy("session_id", "product_id", "window")
         .agg(F.collect_set(added).alias("carts"), F.collect_set(bought).alias("purchases"))
+        .where(F.size("carts") > 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("carts"), F.lit(_CART_BLOCK))))
+        .withColumn("carts", F.slice("carts", F.col("first"), _CART_BLOCK))
+        .repartition("session_id", "product_id", "first")
         .withColumn("cart_ms", F.explode("carts"))
         .withColumn("purchase_ms", F.explode_outer(following))
         .select("session_id", "product_id", "cart_ms", "purchase_ms")

@@ -3,7 +3,7 @@
 import math
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +33,7 @@ from clickmill.streaming.runtime import (
     Trigger,
     interval,
     require_checkpoint,
+    resume_journal,
     state_settings,
     unseen_messages,
 )
@@ -48,9 +49,7 @@ def ingest_lines(
 ) -> StreamingQuery:
     """Copy the lines of each new landing file, once and unparsed, to a Parquet table."""
     spark = lines.sparkSession
-    journal = Journal(spark, f"{state}/journal", {"lines": output})
-    if journal.latest:
-        require_checkpoint(spark, state)
+    journal = resume_journal(spark, state, lines=output)
 
     def copy(rows: DataFrame, step_no: int) -> None:
         if f"step-{step_no}" in journal:
@@ -77,9 +76,7 @@ def transform_incrementally(
     is stamped with the time at which it starts.
     """
     spark, progress = events.sparkSession, f"{state}/{job_name}"
-    journal = Journal(spark, f"{progress}/journal", {"processed": output})
-    if journal.latest:
-        require_checkpoint(spark, progress)
+    journal = resume_journal(spark, progress, processed=output)
 
     def transform(rows: DataFrame, step_no: int) -> None:
         if f"step-{step_no}" in journal:
@@ -111,30 +108,31 @@ def transform_topic(
     """Validate JSON messages and append each event, with its offset, to the processed table."""
     spark = deliveries.sparkSession
     ensure_checkpoint_dir(spark)
-    journal = Journal(spark, f"{state}/journal", {"processed": output, "quarantine": quarantine})
-    if journal.latest:
-        require_checkpoint(spark, state)
+    journal = resume_journal(spark, state, processed=output, quarantine=quarantine)
 
     def transform(rows: DataFrame, step_no: int) -> None:
         if f"step-{step_no}" in journal:
             return
         is_event, stamp = F.col("status") == "event", run_time or datetime.now(UTC)
         with journal.commit(f"step-{step_no}") as draft:
-            messages = decode_json(unseen_messages(rows, journal.latest, draft)).checkpoint()
+            messages = (
+                decode_json(unseen_messages(rows, journal, draft))
+                .withColumn("payload", F.when(~is_event, F.col("payload")))
+                .checkpoint()
+            )
             (
                 process_events(messages.where(is_event), stamp, keep=MESSAGE_KEY)
                 .write.partitionBy(*PROCESSED_PARTITIONS)
                 .parquet(draft.path("processed"))
             )
+            counts = Observation()
             (
-                messages.where(~is_event)
+                messages.observe(counts, F.count_if(is_event), F.count_if(~is_event))
+                .where(~is_event)
                 .select(*MESSAGE_KEY, "appended_at", "payload", "status")
                 .write.parquet(draft.path("quarantine"))
             )
-            counts = messages.agg(
-                F.count_if(is_event).alias("processed"), F.count_if(~is_event).alias("quarantined")
-            )
-            draft.counts.update(counts.first().asDict())
+            draft.counts["processed"], draft.counts["quarantined"] = counts.get.values()
 
     return (
         deliveries.writeStream.foreachBatch(transform)
@@ -228,9 +226,7 @@ def work_off_backlog(
     spark: SparkSession, schema: str, queue: str, output: str, state: str, files_per_step: int
 ) -> Journal:
     """Append a queue's rows to `output` in bounded steps; the journal holds each step's count."""
-    journal = Journal(spark, f"{state}/journal", {"rows": output})
-    if journal.latest:
-        require_checkpoint(spark, state)
+    journal = resume_journal(spark, state, rows=output)
 
     def append(rows: DataFrame, step_no: int) -> None:
         if f"step-{step_no}" in journal:
@@ -278,6 +274,7 @@ def run_stream_rate_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_retries(
     deliveries: DataFrame,
     output: str,
+    set_aside: str,
     state: str,
     within: timedelta = RETRY_WINDOW,
     max_lag: timedelta = MAX_PARTITION_LAG,
@@ -292,21 +289,19 @@ def drop_retries(
     copy can be new, and it is if the other is far enough behind. It is given out in the step
     that brought it. The watermark forgets a window as soon as it has passed.
 
-    Messages must arrive in appended_at order. One that is more than `max_lag` behind the
-    newest may be taken for a redelivery.
+    Messages should arrive in appended_at order. Of one that is more than `max_lag` behind the
+    newest of an earlier step, nobody can tell whether it is new. It is counted and `set_aside`.
     """
     spark = deliveries.sparkSession
-    journal = Journal(spark, f"{state}/journal", {"kept": output})
-    if journal.latest:
-        require_checkpoint(spark, state)
+    journal = resume_journal(spark, state, kept=output, late=set_aside)
     within_us = micros(within)
     appended_us = F.unix_micros("appended_at")
     in_later_period = appended_us >= F.unix_micros("window.start") + within_us
     candidate = F.struct("appended_at", *MESSAGE_KEY, "step", "payload")
     pause_us = F.unix_micros("first.appended_at") - F.col("earlier_us")
+    messages = deliveries.where(F.length("payload") > 0)
     kept = (
-        deliveries.where(F.length("payload") > 0)
-        .withWatermark("appended_at", interval(max_lag))
+        messages.withWatermark("appended_at", interval(max_lag))
         .withColumn("window", F.window("appended_at", interval(2 * within), interval(within)))
         .withColumn("step", F.current_timestamp())
         .groupBy(F.unhex(F.sha2("payload", 256)).alias("digest"), "window")
@@ -324,14 +319,38 @@ def drop_retries(
             # The state store must see even a repeated step.
             rows.write.format("noop").mode("append").save()
             return
+        newest_us = journal.latest.notes["newest_us"] if journal.latest else None
+        is_late = F.coalesce(appended_us + micros(max_lag) < F.lit(newest_us), F.lit(False))
+        outcome = F.when(F.col("is_kept") != is_late, F.when(is_late, "late").otherwise("kept"))
+        seen = Observation()
+        measures = (
+            F.count_if(outcome == "kept").alias("kept"),
+            F.count_if(outcome == "late").alias("set_aside"),
+            F.greatest(F.max(appended_us), F.lit(newest_us)).alias("newest_us"),
+        )
         with journal.commit(f"step-{step_no}") as draft:
-            rows.write.parquet(draft.path("kept"))
+            (
+                rows.observe(seen, *measures)
+                .select(*kept.columns, outcome.alias("outcome"))
+                .dropna(subset="outcome")
+                .write.partitionBy("outcome")
+                .parquet(draft.path("sorted"))
+            )
+            draft.split_off("sorted/outcome=kept", "kept")
+            draft.split_off("sorted/outcome=late", "late")
+            draft.counts.update(seen.get)
+            draft.notes["newest_us"] = draft.counts.pop("newest_us")
+
+    # Spark drops late rows inside the aggregation, so all messages also pass beside it.
+    judged = kept.withColumn("is_kept", F.lit(True)).unionByName(
+        messages.select(*kept.columns, F.lit(False).alias("is_kept"))
+    )
 
     # A step without input could only forget payloads, and the next one does that as well.
     conf = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     with state_settings(spark, partitions, conf):
         return (
-            kept.writeStream.outputMode("update")
+            judged.writeStream.outputMode("update")
             .foreachBatch(append)
             .option("checkpointLocation", f"{state}/checkpoint/steps")
             .trigger(**trigger)
@@ -344,9 +363,10 @@ def run_stream_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
     deliveries = spark.read.schema(MESSAGE).parquet(f"{sf_dir}/json_messages.parquet")
     folder = scratch_folder(spark, "retry-filter")
     replay = Replay(deliveries, F.unix_micros("appended_at"), f"{folder}/input")
-    output, state = f"{folder}/kept", f"{folder}/state"
+    output = f"{folder}/kept"
+    folders = output, f"{folder}/late", f"{folder}/state"
     for _ in replay:
-        query = drop_retries(replay.stream, output, state, partitions=replay.state_partitions)
+        query = drop_retries(replay.stream, *folders, partitions=replay.state_partitions)
         query.awaitTermination()
     kept = spark.read.schema(MESSAGE).parquet(output)
     return kept.select(*MESSAGE_KEY, "appended_at", F.length("payload").alias("payload_bytes"))

@@ -10,13 +10,14 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.columns import millis
 from clickmill.operators.ordering import broadcast_if_small
-from clickmill.publishing import Draft, Entry, Storage
+from clickmill.publishing import Draft, Journal, Storage
+from clickmill.schema import MESSAGE_KEY, MESSAGE_ORIGIN
 from clickmill.session import settings
 from clickmill.sources.folders import watch_parquet
 
@@ -35,10 +36,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-MIN_STEPS = 3
-
-# A job's state is released between steps, so a step must not grow with the table.
-ROWS_PER_CORE_AND_STEP = 1_000_000
+REPLAY_STEPS = 3
 
 
 def interval(span: timedelta) -> str:
@@ -54,6 +52,15 @@ def require_checkpoint(spark: SparkSession, state: str) -> None:
         raise RuntimeError(f"The job has written before, but {state}/checkpoint is gone.")
 
 
+def resume_journal(spark: SparkSession, state: str, **outputs: str) -> Journal:
+    """Open a job's journal: undo a half-published step, and see that the checkpoint is there."""
+    journal = Journal(spark, f"{state}/journal", outputs)
+    journal.create_outputs()
+    if journal.latest:
+        require_checkpoint(spark, state)
+    return journal
+
+
 @contextmanager
 def state_settings(
     spark: SparkSession, partitions: int | None, conf: Mapping[str, str] | None = None
@@ -86,26 +93,34 @@ def supervise(
             query.stop()
 
 
-def unseen_messages(deliveries: DataFrame, previous: Entry | None, draft: Draft) -> DataFrame:
-    """A step's messages without redeliveries. The draft records how far each partition has got.
+def unseen_messages(deliveries: DataFrame, journal: Journal, draft: Draft) -> DataFrame:
+    """A step's messages without redeliveries, in whatever order offsets arrive.
 
-    A topic delivers each partition in offset order and can only rewind. So a message is a
-    redelivery exactly if its offset is at most the highest of earlier steps, however late it
-    comes. That needs no watermark and no memory of single messages.
+    Each step stores the keys that it was given. A redelivery has the appended_at of its original,
+    so only the steps whose times overlap this one's are consulted: none for a topic that moves
+    forward, and as many as a rewind reaches. Keep journal entries for as long as that can be.
     """
-    reached = deliveries.select("partition_id", F.col("message_offset").alias("reached"))
-    if previous is None:
-        fresh = deliveries
-    else:
-        earlier = previous.table("offsets")
-        reached = reached.unionByName(earlier)
-        fresh = (
-            deliveries.join(earlier, "partition_id", "left")
-            .where(F.col("reached").isNull() | (F.col("message_offset") > F.col("reached")))
-            .select(*deliveries.columns)
-        )
-    draft.keep("offsets", reached.groupBy("partition_id").agg(F.max("reached").alias("reached")))
-    return fresh.distinct()
+    span, appended_us = Observation(), F.unix_micros("appended_at")
+    timed = deliveries.observe(span, F.min(appended_us), F.max(appended_us))
+    draft.keep("seen", timed.select(*MESSAGE_KEY))
+    first, last = span.get.values()
+    if first is None:
+        return deliveries
+
+    overlapping, newest = [], last
+    for entry in reversed(journal.entries):
+        if times := entry.notes.get("appended"):
+            newest = max(newest, times["newest"])
+            if times["newest"] < first:
+                break
+            if times["first"] <= last and first <= times["last"]:
+                overlapping.append(entry.path("seen"))
+    draft.notes["appended"] = {"first": first, "last": last, "newest": newest}
+    messages = deliveries.dropDuplicates(list(MESSAGE_KEY))
+    if not overlapping:
+        return messages
+    seen = deliveries.sparkSession.read.schema(MESSAGE_ORIGIN).parquet(*overlapping)
+    return messages.join(seen, list(MESSAGE_KEY), "anti")
 
 
 class Replay:
@@ -114,7 +129,11 @@ class Replay:
     A replay rebuilds a live job's output from a stored table, or tries the job on history.
     Each turn of a loop over the replay lets one more step arrive, and says whether it is the last.
     Rows of equal position arrive together, and no rows make one empty step. The stream has the
-    given `columns`. Unless `steps` says how many there are, they are sized for the cluster.
+    given `columns`.
+
+    A job releases its state only between steps, so choose enough `steps` for one of them to fit
+    the cluster. Spark cannot coalesce partitions that hold state; `state_partitions`, which
+    stateful jobs are given, defaults to one per core.
     """
 
     def __init__(
@@ -122,24 +141,20 @@ class Replay:
         rows: DataFrame,
         position: Column,
         folder: str,
-        steps: int | None = None,
+        steps: int = REPLAY_STEPS,
+        state_partitions: int | None = None,
         columns: Sequence[str] = ("*",),
     ):
         spark = rows.sparkSession
         self._storage = Storage(spark, folder)
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
-        rows_per_step = ROWS_PER_CORE_AND_STEP * spark.sparkContext.defaultParallelism
-        steps = steps or max(MIN_STEPS, -(-rows.count() // rows_per_step))
         position = position.cast("double")
         shares = [step / steps for step in range(1, steps)]
         cuts = rows.select(position.alias("at")).approxQuantile("at", shares, 0.05 / steps)
         step = F.format_string("%06d", _step_of(position, cuts))
         numbered = rows.select(*columns, step.alias("step"))
         numbered.write.partitionBy("step").parquet(self._waiting)
-        # Spark cannot coalesce partitions that hold state, so a small table gets few of them.
-        n_files = len(spark.read.schema(numbered.schema).parquet(self._waiting).inputFiles())
-        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.state_partitions = max(min(configured, n_files), 1)
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.stream = watch_parquet(spark, self._arrived, numbered.drop("step").schema)
 
     def __iter__(self) -> Iterator[bool]:
@@ -151,14 +166,14 @@ class Replay:
             yield True
 
     @classmethod
-    def of_topic(cls, deliveries: DataFrame, folder: str) -> "Replay":
+    def of_topic(cls, deliveries: DataFrame, folder: str, steps: int = REPLAY_STEPS) -> "Replay":
         """Replay all partitions side by side, each from its own first offset to its last."""
         spans = deliveries.groupBy("partition_id").agg(
             F.min("message_offset").alias("low"), F.max("message_offset").alias("high")
         )
         progress = (F.col("message_offset") - F.col("low")) / (F.col("high") - F.col("low") + 1)
         with_spans = deliveries.join(broadcast_if_small(spans), "partition_id")
-        return cls(with_spans, progress, folder, columns=deliveries.columns)
+        return cls(with_spans, progress, folder, steps, columns=deliveries.columns)
 
 
 def _step_of(position: Column, cuts: list[float], first: int = 0) -> Column:

@@ -3,15 +3,18 @@
 import json
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickmill.publishing import Storage
 from clickmill.schema import ARCHIVED_EVENT, LANDED_LINE, MESSAGE, PROCESSED, PROCESSED_FIELDS
 
 START = datetime(2025, 3, 8, 23, 0, tzinfo=UTC)
@@ -83,6 +86,22 @@ def write_files(root: Path, files: dict[str, str | bytes]) -> str:
     return str(root)
 
 
+@contextmanager
+def failing_rename(monkeypatch, ending: str, stays_down: bool = False):
+    """The block must fail at the first rename to a name with this `ending`, or from there on."""
+    rename, failures = Storage.rename, []
+
+    def unreliable(storage: Storage, source: str, target: str) -> None:
+        if stays_down if failures else target.endswith(ending):
+            failures.append(target)
+            raise OSError("storage is down")
+        rename(storage, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="storage is down"):
+        patch.setattr(Storage, "rename", unreliable)
+        yield
+
+
 def visible_files(root: Path) -> list[str]:
     """The relative paths of the files that Spark would read."""
     paths = (path.relative_to(root) for path in root.rglob("*") if path.is_file())

@@ -9,9 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.plans import archive, end_to_end, transform
-from clickmill.plans.landing import produce_landing_files, publish_json, split_landing
+from clickmill.plans.landing import (
+    produce_landing_files,
+    publish_json,
+    salvage_lines,
+    split_landing,
+)
 from clickmill.plans.transform import process_events
-from clickmill.schema import ACTION, AVRO_FIELDS, LINE_ORIGIN
+from clickmill.schema import ACTION, AVRO_FIELDS, BATCHED_LINE_ORIGIN, LINE_ORIGIN
 from clickmill.sources.folders import read_archived_lines, read_hourly_lines, scratch_database
 from tests import plain
 from tests.support import (
@@ -21,6 +26,7 @@ from tests.support import (
     bag,
     event,
     events,
+    failing_rename,
     frame,
     landed,
     line,
@@ -141,14 +147,93 @@ def test_the_bulk_archive_is_lossless_and_honours_the_file_limit(spark, tmp_path
     )
 
 
-def test_batches_of_a_burst_get_files_of_their_own(spark, tmp_path):
-    lines = landed(spark, [line()] * 5 + ["x"]).withColumn("arrived_at", F.lit(at(0)))
-    counts = archive.archive_one_file_per_batch(
-        lines, str(tmp_path / "a"), str(tmp_path / "q"), size=2
-    )
-    assert counts == {"files": 3, "archived": 5, "quarantined": 1}
-    stem = f"shop/event_date=2025-03-08/hour=23/events_20250308_230000_{START_MS // 1000}"
-    assert visible_files(tmp_path / "a") == [f"{stem}_{n}.json" for n in range(3)]
+def test_a_move_that_fails_midway_shows_no_row_and_retries_add_each_once(
+    spark, tmp_path, monkeypatch
+):
+    folders = str(tmp_path / "archive"), str(tmp_path / "quarantine")
+    archive.archive_by_event_hour(landed(spark, [line(event_timestamp=0)]), *folders)
+    before = visible_files(tmp_path)
+    texts = [line(event_timestamp=hour * 3_600_000 + 1) for hour in range(9)]
+    with failing_rename(monkeypatch, "hour=06"):
+        archive.archive_by_event_hour(landed(spark, [*texts, "x"]), *folders, run_id="second")
+    assert visible_files(tmp_path) == before
+    for _ in range(2):
+        archive.archive_by_event_hour(landed(spark, [*texts, "x"]), *folders, run_id="second")
+    archived = bag(read_archived_lines(spark, folders[0]), "line")
+    assert archived == Counter((text,) for text in [line(event_timestamp=0), *texts])
+    assert len(read_all(tmp_path / "quarantine")) == 1
+
+
+def test_batches_share_files_and_are_recovered_by_their_numbers(spark, tmp_path):
+    texts = [line(), line(event_timestamp=0), "x", line(), line(), line(event_timestamp=0)]
+    folder = str(tmp_path / "a")
+    counts = archive.archive_in_batches(landed(spark, texts), folder, str(tmp_path / "q"), size=2)
+    assert counts == {"archived": 5, "quarantined": 1} and len(visible_files(tmp_path / "a")) == 2
+    archived = read_archived_lines(spark, folder, BATCHED_LINE_ORIGIN)
+    assert sorted(tuples(archived, "line_no", "batch_no", "hour")) == [
+        (1, 0, "23"), (2, 0, "23"), (4, 1, "23"), (5, 1, "23"), (6, 2, "00")
+    ]
+
+
+def test_jobs_count_nothing_in_an_empty_table(spark, tmp_path):
+    jobs = archive.archive_by_event_hour, archive.archive_in_batches, split_landing, salvage_lines
+    inputs = dict.fromkeys(jobs, landed(spark, []))
+    inputs[produce_landing_files] = frame(spark, ACTION, [])
+    for job, rows in inputs.items():
+        folder = tmp_path / job.__name__
+        append(rows, folder / "in")
+        counts = job(spark.read.parquet(str(folder / "in")), str(folder / "a"), str(folder / "b"))
+        assert set(counts.values()) == {0}
+
+
+def test_erasure_rewrites_only_the_folders_of_lapsed_users(spark, tmp_path, monkeypatch):
+    def by(user, ms):
+        return line(user_id=user, event_timestamp=ms)
+
+    staying = {
+        "a/event_date=2025-03-08/hour=01": [by("edge", 5), "torn {", by("", 5), by("untimed", "")],
+        "a/event_date=2025-03-08/hour=02": [],
+        "b/event_date=2025-03-08/hour=01": [by("edge", START_MS)] * 2,
+    }
+    first, second, untouched = staying
+    files = {f"{folder}/1.json": "\n".join(texts) for folder, texts in staying.items()}
+    files[f"{first}/2.json"] = f"{by('gone', START_MS - 1)}\n{by('gone', None)}"
+    files[f"{second}/2.json"] = by("gone", 5).replace("gone", r"g\u006fne")
+    root = tmp_path / "archive"
+    write_files(root, files)
+    with failing_rename(monkeypatch, f"{root}/{first}", stays_down=True):
+        archive.erase_lapsed_users(spark, str(root), at(0))
+    for n_users, n_lines in ((1, 3), (0, 0)):
+        counts = archive.erase_lapsed_users(spark, str(root), at(0))
+        assert counts == {"erased_users": n_users, "erased_lines": n_lines, "lines_without_user": 2}
+        for folder, texts in staying.items():
+            assert sorted(read_all(root / folder)) == sorted(texts)
+    assert visible_files(root / untouched) == ["1.json"]
+    assert not any(b"gone" in path.read_bytes() for path in root.rglob("*") if path.is_file())
+
+
+def test_salvage_takes_whole_events_from_the_start_of_a_line_and_guesses_nothing(spark, tmp_path):
+    good = line(note="}]{", big=10**30)
+    texts = [
+        good,
+        f"{good}{good} ",
+        f" [{good} , 7,[{good}],{good}]{good}",
+        f"{good}, {good}",
+        f"{good}{good[:-1]}",
+        f"[{good},]",
+        f"x{good}",
+        f"[{good}, NaN]",
+        "",
+    ]
+    counts = salvage_lines(landed(spark, texts), str(tmp_path / "good"), str(tmp_path / "bad"))
+    assert counts == {"examined": 8, "rescued": 7, "quarantined": 7}
+    assert all(name.endswith(".json") for name in visible_files(tmp_path / "good"))
+    rescued = [json.loads(text) for text in read_all(tmp_path / "good")]
+    origins = [tuple(one.pop("_origin").values())[1:] for one in rescued]
+    assert sorted(origins) == [(2, 1), (2, 2), (3, 1), (3, 4), (3, 5), (4, 1), (5, 1)]
+    assert rescued == [json.loads(good)] * 7
+    refused = [json.loads(text)["line"] for text in read_all(tmp_path / "bad")]
+    assert sorted(refused) == sorted(texts[2:])
 
 
 def test_compaction_refiles_lines_into_few_bounded_files(spark, tmp_path, many_slices):
@@ -207,6 +292,16 @@ def test_a_backfill_replaces_exactly_its_days(spark, tmp_path):
     assert set(others) < set(visible_files(tmp_path))
 
 
+def test_a_backfill_that_fails_midway_leaves_the_old_partitions(spark, tmp_path, monkeypatch):
+    table, output = events(spark, [event(archived_at=at(n * DAY)) for n in range(3)]), str(tmp_path)
+    transform.backfill(table, output, run_time=RUN)
+    before = visible_files(tmp_path)
+    with failing_rename(monkeypatch, f"{output}/event_type=purchase/processing_date=2025-03-09"):
+        transform.backfill(table, output, run_time=RUN.replace(day=2))
+    assert visible_files(tmp_path) == before
+    assert bag(read_processed(spark, output), "processing_timestamp") == {(RUN,): 3}
+
+
 def test_merging_is_idempotent_and_a_failed_merge_changes_nothing(spark, tmp_path):
     def copy(seconds, price, **fields):
         return event(archived_at=at(seconds), event_properties={"price": price}, **fields)

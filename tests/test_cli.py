@@ -73,19 +73,28 @@ RUNS = {
     ),
     "publish-avro ~/events ~/out ~/bad --topic t": '{"rejected": 1, "sent": 2}',
     "export-avro ~/events ~/avro-files ~/bad; transform-avro ~/avro-files ~/out ~/barren": (
-        '{"barren_files": 0, "processed": 2}'
+        '{"barren_files": 0, "partly_read_files": 0, "processed": 2}'
+    ),
+    "export-avro ~/events ~/files ~/bad; verify-avro ~/files ~/verdicts; "
+    "transform-new-avro nightly avro_events ~/files ~/out ~/report ~/state; "
+    "reconcile-avro ~/avro ~/files ~/delivery": '"n_lost": 0',
+    "salvage ~/landing ~/out ~/bad": '{"examined": 1, "quarantined": 1, "rescued": 0}',
+    "archive ~/landing ~/out ~/bad --run-id a; erase ~/out --cut-off 2025-04-01": (
+        '"erased_lines": 2'
     ),
     "archive ~/landing ~/archive ~/bad; compact ~/archive ~/out --max-lines 9": '{"lines": 2}',
     "archive ~/landing ~/out ~/bad; fetch-hour ~/out --date 2025-03-08 --hour 23": "shop/a.json",
-    "archive-batches ~/landing ~/out ~/bad; audit-archive ~/out --kind audit-batch-sizes": "short",
+    "archive-batches ~/landing ~/out ~/bad; "
+    "audit-archive ~/out --streamed --kind audit-batch-sizes": "short",
     "backfill ~/events ~/out --first 2025-03-08 --last 2025-03-08": '{"processed": 3}',
     "merge ~/events ~/out --load-no 1; merge ~/events ~/out --load-no 1": '{"merged": false}',
     "end-to-end ~/landing ~/lake whole_shop raw --run-time 2025-04-01": '"processed": 2',
-    "ingest-lines ~/landing ~/out ~/state --once --remember 3600": '{"lines": 3}',
+    "ingest-lines ~/landing/shop ~/out ~/state --once --flat": '{"lines": 3}',
     "archive-topic ~/avro ~/out ~/bad ~/state --once; report ~/out --kind top-products": "25.00",
     "batch-topic ~/json ~/out ~/state --once --no-drain": '{"flushed": 0}',
     "transform-topic ~/json ~/out ~/bad ~/state --once": '"processed": 2',
-    "drop-retries ~/json ~/out ~/state --once; audit-topic ~/out --kind audit-offsets": "1|  ",
+    "drop-retries ~/json ~/out ~/late ~/state --once --max-lag 60; "
+    "audit-topic ~/out --kind audit-offsets": "1|  ",
     "append-hourly ~/events ~/out ~/bad ~/state --once; report ~/out --kind hot-keys": "u1",
     "live-table ~/events ~/out ~/state --once --kind user-profiles": "{}",
     "live-windows ~/events ~/out ~/bad ~/state --once --drain --kind sliding-revenue": "{}",

@@ -1,48 +1,62 @@
+import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from clickmill.plans.archive import write_named_files
-from clickmill.publishing import AuditError, Journal, KeyedTable, Storage, publishing, require_equal
-from tests.support import bag, frame, visible_files, write_files
+from clickmill.publishing import AuditError, Journal, KeyedTable, publishing, require_equal
+from tests.support import bag, failing_rename, frame, visible_files, write_files
 
 
 def test_a_failed_audit_publishes_nothing_and_leaves_no_draft(spark, tmp_path):
-    with pytest.raises(AuditError), publishing(spark, out=str(tmp_path)) as draft:
-        write_files(Path(draft.path("out")), {"day=1/a": "x"})
+    with pytest.raises(AuditError), publishing(spark, out=str(tmp_path / "out")) as draft:
+        write_files(Path(draft.path("out").removeprefix("file:")), {"day=1/a": "x"})
         require_equal(read=2, written=1)
     assert [path for path in tmp_path.rglob("*") if path.is_file()] == []
 
 
-def test_an_interrupted_publication_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stays_down", [False, True])
+def test_an_interrupted_publication_is_undone_and_can_be_repeated(
+    spark, tmp_path, monkeypatch, stays_down
+):
     outputs = {"good": str(tmp_path / "good"), "bad": str(tmp_path / "bad")}
     write_files(tmp_path, {"good/day=1/old": "old", "good/day=2/stale": "stale"})
-    journal = Journal(spark, str(tmp_path / "_journal"), outputs)
-    rename = Storage.rename
 
-    def fail_on_second_file(storage, source, target):
-        if target.endswith("/b"):
-            raise OSError("storage is down")
-        rename(storage, source, target)
+    def reopened():
+        return Journal(spark, str(tmp_path / "_journal"), outputs)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Storage, "rename", fail_on_second_file)
-        with journal.commit("first") as draft:
+    def run():
+        with reopened().commit("first") as draft:
             files = dict.fromkeys(["good/day=1/a", "good/day=1/b", "good/day=2/c", "bad/d"], "new")
-            write_files(Path(draft.folder), files)
+            write_files(Path(draft.folder.removeprefix("file:")), files)
             draft.replace("good", ["day=2"])
             draft.counts["rows"] = 4
-    for _ in range(2):
-        reopened = Journal(spark, str(tmp_path / "_journal"), outputs)
-        assert visible_files(tmp_path) == [
-            "bad/d", "good/day=1/a", "good/day=1/b", "good/day=1/old", "good/day=2/c"
-        ]
-    assert "first" in reopened and reopened.totals == {"rows": 4}
-    assert Path(reopened.latest.path("replaced/good/day=2/stale")).read_text() == "stale"
+
+    with failing_rename(monkeypatch, "/day=1/b", stays_down):
+        run()
+    # While the storage is down nothing can be undone, as after a crash.
+    if stays_down:
+        assert "first" not in reopened()
+    assert visible_files(tmp_path) == ["good/day=1/old", "good/day=2/stale"]
+    run()
+    assert visible_files(tmp_path) == [
+        "bad/d", "good/day=1/a", "good/day=1/b", "good/day=1/old", "good/day=2/c"
+    ]
+    assert reopened().totals == {"rows": 4}
+    entry = reopened()["first"]
+    assert entry.storage.read_text(entry.path("replaced/good/day=2/stale")) == "stale"
+
+
+def test_a_new_output_appears_with_one_rename_and_holds_no_journal(spark, tmp_path):
+    with publishing(spark, out=str(tmp_path / "out")) as draft:
+        write_files(Path(draft.path("out").removeprefix("file:")), {"day=1/a": "", "day=2/b": ""})
+    (renames,) = tmp_path.rglob("renames")
+    assert [len(chain) for chain in json.loads(renames.read_text())] == [1]
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["day=1", "day=2"]
 
 
 def test_upserts_replace_rows_by_key_before_and_after_a_fold(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], fold_every=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], F.lit(0), fold_every=2), {}
     for step, keys in enumerate([["a", None, ""], ["a", "b"], [None], ["b", "c"]]):
         table.upsert(
             f"step-{step}", frame(spark, "key string, value int", [(k, step) for k in keys])
@@ -55,22 +69,26 @@ def test_upserts_replace_rows_by_key_before_and_after_a_fold(spark, tmp_path):
     assert "step-3" in KeyedTable(spark, str(tmp_path), ["key"])
 
 
-def test_named_files_hold_their_bytes_and_stay_inside_the_folder(spark, tmp_path):
-    schema, folder = "file_path string, content binary", tmp_path / "a b"
-    assert write_named_files(
-        frame(spark, schema, [("x/y.gz", b"\0\1"), ("z", b"")]), str(folder)
-    ) == 2
-    assert (folder / "x/y.gz").read_bytes() == b"\0\1" and visible_files(folder) == ["x/y.gz", "z"]
-    with pytest.raises(Exception, match="Not a plain relative path"):
-        write_named_files(frame(spark, schema, [("../escaped", b"")]), str(folder))
+def test_a_fold_leaves_the_files_of_other_partitions_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], F.col("key") % 2, fold_every=2)
+    table.upsert("both", frame(spark, "key int, value int", [(0, 0), (1, 0), (3, 0)]))
+    even_files = table.read({0}).inputFiles()
+    for step in (1, 2):
+        table.upsert(f"odd-{step}", frame(spark, "key int, value int", [(1, step)]))
+    assert "fold-after-odd-2" in table and bag(table.read()) == {(0, 0): 1, (1, 2): 1, (3, 0): 1}
+    assert table.read({0}).inputFiles() == even_files
+    assert len(list(tmp_path.rglob("part=0"))) == len(table.read({1}).inputFiles()) == 1
 
 
 def test_many_files_are_merged_into_a_folder_and_none_is_replaced(spark, tmp_path):
     names = [f"day=größe {n % 2}/{n}" for n in range(300)]
-    source = write_files(tmp_path / "draft", dict.fromkeys(names[2:], "new"))
     target = write_files(tmp_path / "table", dict.fromkeys(names[:2], "old"))
-    Storage(spark, target).merge(source, target)
+
+    def add(files):
+        with publishing(spark, out=target) as draft:
+            write_files(Path(draft.path("out").removeprefix("file:")), dict.fromkeys(files, "new"))
+
+    add(names[2:])
     assert visible_files(tmp_path / "table") == sorted(names)
-    write_files(tmp_path / "draft", {names[0]: "new"})
     with pytest.raises(FileExistsError):
-        Storage(spark, target).merge(source, target)
+        add(names[:1])

@@ -5,21 +5,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from clickmill.schema import AVRO_FIELDS
 from clickmill.session import ensure_checkpoint_dir, settings
 from clickmill.sources.folders import (
-    barren_files,
     from_kafka,
-    read_avro_events,
     read_events,
     read_hour,
     read_lines,
     register_archive,
     scratch_database,
+    watch_flat_folder,
+    watch_landing,
 )
 from clickmill.streaming.runtime import Replay
-from tests import plain
-from tests.support import at, bag, event, frame, line, plan_of, tuples, visible_files, write_files
+from tests.support import at, bag, frame, line, plan_of, tuples, visible_files, write_files
 
 
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
@@ -48,39 +46,18 @@ def test_events_have_the_declared_schema_whatever_the_files_hold(spark, tmp_path
         read_events(spark, root, strict=True).collect()
 
 
-def test_avro_files_of_all_versions_are_read_up_to_their_damage(spark, tmp_path):
-    fields, record = list(AVRO_FIELDS), plain.avro_record(event())
-    old_fields = [field for field in fields if "default" not in field]
-    old_record = b"".join(
-        [plain.avro_bytes("old"), plain.avro_long(5), *map(plain.avro_bytes, "ts")]
-    )
-    new_fields = [{"name": "app_version", "type": "string"}, *fields]
-    whole = plain.avro_file(fields, [[record] * 2, [record] * 3], "deflate")
-    # The damaged files are made up for the test.
-    files = {
-        "whole.avro": whole,
-        "a/old.avro": plain.avro_file(old_fields, [[old_record]]),
-        "a/new.avro": plain.avro_file(new_fields, [[plain.avro_bytes("3.1") + record]]),
-        "cut_in_sync.avro": whole[:-1],
-        "cut_in_block.avro": whole[:-25],
-        "cut_in_header.avro": whole[:40],
-        "no_records.avro": plain.avro_file(fields, []),
-        "empty.avro": b"",
-        "text.avro": line(),
-    }
-    root, price = write_files(tmp_path, files), (("price", "12.5"),)
-    assert bag(
-        read_avro_events(spark, root), "file_path", "user_id", "product_id", "event_properties"
-    ) == {
-        ("whole.avro", "u1", "p1", price): 5,
-        ("a/old.avro", "old", None, ()): 1,
-        ("a/new.avro", "u1", "p1", price): 1,
-        ("cut_in_sync.avro", "u1", "p1", price): 2,
-        ("cut_in_block.avro", "u1", "p1", price): 2,
-    }
-    assert sorted(tuples(barren_files(spark, root))) == [
-        ("cut_in_header.avro",), ("empty.avro",), ("no_records.avro",), ("text.avro",)
-    ]
+@pytest.mark.parametrize("hidden", ["a/_2.json", "_b/3.json"])
+def test_a_name_that_spark_would_skip_stops_the_read(spark, tmp_path, hidden):
+    files = {"a/1.json": line(), "a/_SUCCESS": "", "a/.unfinished": "", ".a.journal/_pending/x": ""}
+    root = write_files(tmp_path, files)
+    assert read_lines(spark, root).count() == 1
+    write_files(tmp_path, {hidden: line()})
+    for read in (read_lines, read_events, watch_landing):
+        with pytest.raises(ValueError, match="Spark would skip"):
+            read(spark, root)
+    watch_flat_folder(spark, root)
+    with pytest.raises(ValueError, match="_4.json"):
+        watch_flat_folder(spark, write_files(tmp_path, {"_4.json": line()}))
 
 
 def test_a_registered_archive_shows_new_partitions_and_prunes_them(spark, tmp_path):
