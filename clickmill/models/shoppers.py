@@ -120,7 +120,11 @@ class PurchaseModel:
             LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-5),
         ]
         training = examples.unionByName(prior, allowMissingColumns=True).checkpoint()
-        return cls(Pipeline(stages=stages).fit(training), history)
+        # A fresh model's summary holds the session, and Spark cannot send a session to executors
+        # once it has observed metrics. A stored model has no summary.
+        folder = scratch_folder(events.sparkSession, "regression")
+        Pipeline(stages=stages).fit(training).save(folder)
+        return cls(PipelineModel.load(folder), history)
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """session_id, start_ms, purchased and score for rows of `session_starts`."""
@@ -341,7 +345,14 @@ def segment_users(events: DataFrame, n_segments: int = 4, restarts: int = 2) ->
     kmeans = KMeans(k=n_segments, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-6)
     attempts = [kmeans.fit(points, {kmeans.seed: seed}) for seed in range(restarts)]
     best = min(attempts, key=lambda model: model.summary.trainingCost)
-    return best.transform(users.withColumn("features", point)).drop("features")
+    distances = F.array(
+        *(
+            sum((F.log1p(name) - float(at)) ** 2 for name, at in zip(_COUNTS, centre))
+            for centre in best.clusterCenters()
+        )
+    )
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return users.withColumn("segment", nearest.cast("int"))
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
