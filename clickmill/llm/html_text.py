@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 # Elements of HTML, by the part they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset(
-    "article aside body center details dialog div fieldset footer form header html main menu nav "
-    "section td".split()
+    "article aside center details dialog div fieldset footer form header main menu nav section "
+    "td".split()
 )
 BLOCKS = CONTAINERS.union(
     HEADINGS,
-    "address blockquote caption dd dl dt figcaption figure hgroup hr legend li ol p pre summary "
-    "table tbody tfoot th thead tr ul".split(),
+    "address blockquote body caption dd dl dt figcaption figure hgroup hr legend li ol p pre "
+    "summary table tbody tfoot th thead tr ul".split(),
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset(
@@ -56,11 +56,19 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _ARTICLE_CHARS = 300
 _CAPTION_CHARS = 40
 
+# A container loses to the one around it unless it holds this share of that one's dense text.
+_OUTER_SHARE = 0.6
+
 
 @dataclass(slots=True, eq=False)
 class Element:
+    """An element, the lines that it spans, and the innermost ancestors that matter."""
+
     tag: str
+    classes: str = ""
+    # A container is its own container, and lies within the outer one.
     container: "Element | None" = None
+    outer: "Element | None" = None
     article: "Element | None" = None
     furniture: "Element | None" = None
     unread: bool = False
@@ -106,10 +114,12 @@ class LineParser(HTMLParser):
             return
 
         parent, values = self._open[-1], {name: value or "" for name, value in attrs}
-        element = Element(tag, first_line=len(self.lines), has_title=tag in ("h1", "main"))
-        is_article = tag in ("article", "main") or values.get("role") in ("article", "main")
+        element = Element(tag, values.get("class", ""), first_line=len(self.lines))
+        is_article = "article" in (tag, values.get("role"))
         is_furniture = _is_furniture(tag, values, in_article=parent.article is not None)
         is_hidden = "hidden" in values or bool(_HIDING_STYLE(values.get("style", "")))
+        element.has_title = tag in ("h1", "main")
+        element.outer = parent.container
         element.container = element if tag in CONTAINERS else parent.container
         element.article = element if is_article else parent.article
         element.furniture = element if is_furniture else parent.furniture
@@ -167,9 +177,14 @@ class LineParser(HTMLParser):
 
 
 def _is_furniture(tag: str, attrs: dict[str, str], in_article: bool) -> bool:
-    """Whether an element declares that it is not content. An article's header holds its title."""
+    """Whether an element declares that it is not content.
+
+    Within an article, a header holds the title, and another article is a comment.
+    """
     if tag in ("html", "body", "main"):
         return False
+    if tag == "article" and in_article:
+        return True
     marks = FURNITURE & {tag} | FURNITURE_ROLES & {attrs.get("role")}
     for name in f"{attrs.get('class', '')} {attrs.get('id', '')}".split():
         words = [word.lower() for word in _NAME_WORDS(name)]
@@ -228,30 +243,39 @@ def main_text(html: str, sigma: float = 1.0) -> str:
 
 
 def _regions(lines: list[Line], plain: np.ndarray, dense: np.ndarray) -> np.ndarray:
-    """The dense lines, grown to the elements that hold them.
+    """The main one of the dense regions, grown to the element that holds it.
 
-    Smoothing blurs the edges of a region, where headings and short paragraphs stand. So the
-    content is the declared article with most dense text. Without one, each container of a long
-    dense line adds all from its own first line to its last.
+    Smoothing blurs the edges of a region, where headings and short paragraphs stand, and notices
+    and comments can be dense too. So dense lines vote with their text: for their article if there
+    is one, or else for their container and, less, for the one around that. A title doubles the
+    votes. The winner brings along the siblings that are marked like it, and a heading before it.
     """
-    articles: Counter[Element | None] = Counter()
+    votes: Counter[Element | None] = Counter()
     for index in np.flatnonzero(dense):
-        articles[lines[index].element.article] += plain[index]
-    undeclared = articles.pop(None, 0)
-    places = np.arange(len(lines))
-    if articles and 4 * articles.total() >= undeclared:
-        ((article, _),) = articles.most_common(1)
-        return (article.first_line <= places) & (places < article.end_line)
-
-    own_lines: dict[Element | None, list[int]] = {}
-    for index in np.flatnonzero(plain):
-        own_lines.setdefault(lines[index].element.container, []).append(index)
-    long_lines = np.flatnonzero(dense & (2 * plain >= plain[dense].mean()))
-    borders = np.zeros(len(lines) + 1, np.int64)
-    for container in {lines[index].element.container for index in long_lines}:
-        borders[own_lines[container][0]] += 1
-        borders[own_lines[container][-1] + 1] -= 1
-    return dense | (np.cumsum(borders[:-1]) > 0)
+        element = lines[index].element
+        votes[element.article or element.container] += plain[index] * (2 if element.article else 1)
+        if element.container and not element.article:
+            votes[element.container.outer] += plain[index] * _OUTER_SHARE
+    winner = max(votes, key=lambda box: votes[box] * (2 if box and box.has_title else 1))
+
+    if winner is None:
+        # Nothing but the page itself holds the text.
+        loose = [n for n in np.flatnonzero(plain) if lines[n].element.container is None]
+        places = np.arange(len(lines))
+        return (loose[0] <= places) & (places <= loose[-1]) if dense[loose].any() else dense
+
+    parts = {winner}
+    if winner.classes or winner.tag == "section":
+        mark = winner.outer, winner.tag, winner.classes
+        boxes = {line.element.container for line in lines} - {None}
+        parts |= {box for box in boxes if (box.outer, box.tag, box.classes) == mark}
+    regions = np.zeros(len(lines), bool)
+    for part in parts:
+        regions[part.first_line : part.end_line] = True
+    before = np.flatnonzero(plain[: regions.argmax()])[-1:]
+    if len(before) and not winner.has_title and lines[before[0]].element.tag in HEADINGS:
+        regions[before] = True
+    return regions
 
 
 def _menus(lines: list[Line], n_chars: np.ndarray, plain: np.ndarray) -> np.ndarray:

@@ -25,6 +25,13 @@ LAYOUTS = {
     f"<div id=sidebar><p>{OTHER}</div><form><p>{OTHER}</p><button>Send</button></form>",
     "unnamed": f"<div>{MENU}</div><div>{STORY}</div><div><h3>More</h3>{MENU}</div>"
     '<div>&copy; Site <a href="/t">Terms</a></div>',
+    "unnamed with comments": f"<div><p>{OTHER}</div>{MENU}<main><div>{STORY}</div><div>"
+    + f'<div><a href="/u">Reader</a><p>{OTHER}</p></div>' * 5
+    + "</div></main>",
+    "nested comments": f"<article>{STORY}<article><p>{OTHER}</p></article></article>",
+    "title apart": f"{MENU}<div><h1>Title</h1></div><div>{STORY.split('</h1>')[1]}</div>",
+    "in two parts": f"{MENU}<div class=text>{STORY.split('<ul>')[0]}</div><div>Buy now!</div>"
+    f"<div class=text><ul>{STORY.split('<ul>')[1]}</div>",
     "table": f"<table><tr><td>Menu{MENU}<td>{STORY}<tr><td>{MENU}&copy; Site</table>",
     "flat": f'{MENU}{STORY}{MENU}<div>&copy; Site <a href="/t">Terms</a></div>',
     "in a form": f"<form><nav>{MENU}</nav><div>{STORY}</div><footer>{OTHER}</footer></form>",
