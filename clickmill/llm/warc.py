@@ -128,8 +128,9 @@ def canonical_url(url: Column) -> Column:
 def parse_records(records: DataFrame) -> DataFrame:
     """The WARC fields, HTTP status and headers of each `record`, and where its body lies.
 
-    `capture` is a digest of the whole record. Header names are in lower case. What a record
-    lacks, or has in an unreadable form, is null.
+    `capture` is a digest of the whole record. Header names are in lower case. The validators,
+    etag and last_modified, may also stand among the WARC fields, for a revisit that kept no
+    headers. What a record lacks, or has in an unreadable form, is null.
     """
     raw = F.col("record").cast("string")
 
@@ -137,6 +138,9 @@ def parse_records(records: DataFrame) -> DataFrame:
         line = rf"(?i)\n{name}:[ \t]*([^\r\n]*[^\s])"
         return F.get(F.regexp_extract_all("warc_head", F.lit(line), 1), 0)
 
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda header: header["name"] == name), 0).value
+
     def as_header(line: Column) -> Column:
         name = F.substring_index(line, ":", 1)
         value = F.btrim(F.substr(line, F.length(name) + 2), F.lit(" \t"))
@@ -165,12 +169,16 @@ def parse_records(records: DataFrame) -> DataFrame:
             field("WARC-Target-URI").alias("url"),
             field("WARC-Date").try_cast("timestamp").alias("captured_at"),
             field("WARC-Profile").alias("profile"),
+            field("WARC-Etag").alias("etag"),
+            field("WARC-Last-Modified").alias("last_modified"),
             status.try_cast("int").alias("status"),
             F.transform(header_lines, as_header).alias("headers"),
             body_start,
             (block_end - body_start).alias("body_length"),
             (~is_partial & block_end.between(body_start, F.length("record"))).alias("is_whole"),
         )
+        .withColumn("etag", F.coalesce(header("etag"), "etag"))
+        .withColumn("last_modified", F.coalesce(header("last-modified"), "last_modified"))
     )
 
 
@@ -219,9 +227,8 @@ def resolve_revisits(
 
     # Only a range's last response can matter later, and only to the first URL of a later range.
     # So two rows per range carry the join across ranges.
-    response = F.struct(
-        "captured_at", "record_id", "capture", "headers", "body_start", "body_length"
-    )
+    content = "etag", "last_modified", "headers", "body_start", "body_length"
+    response = F.struct("captured_at", "record_id", "capture", *content)
     last = F.max(F.when(is_response, F.struct("canonical_url", response.alias("leaving"))))
     first = F.min("canonical_url")
     borders = timeline.groupBy("range").agg(first.alias("first"), last.alias("last"))
@@ -243,13 +250,9 @@ def resolve_revisits(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
-    def validator(headers: str, name: str) -> Column:
-        value = F.get(F.filter(headers, lambda header: header["name"] == name), 0).value
-        return F.regexp_replace(value, "^W/", "")
-
+    own_tag, source_tag = (F.regexp_replace(tag, "^W/", "") for tag in ("etag", "source.etag"))
     agree = F.coalesce(
-        validator("headers", "etag") == validator("source.headers", "etag"),
-        validator("headers", "last-modified") == validator("source.headers", "last-modified"),
+        own_tag == source_tag, F.col("last_modified") == F.col("source.last_modified")
     )
     outcome = (
         F.when(~is_placed, "unreadable")

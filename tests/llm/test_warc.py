@@ -80,6 +80,7 @@ def test_outcomes_ties_and_odd_records(spark):
         record("by date", 20, 304, monday),
         record("changed", 20, 304, two, monday),
         record("bare", 20, 304),
+        record("no block", 20, 304, fields=['WARC-Etag: "1"']).split(b"HTTP/")[0] + b"\r\n\r\n",
         record("later", 31, 304, two),
         record("elsewhere", 20, 304, one, url=f"{URL}/"),
         record("no date", None, 304, one),
@@ -92,6 +93,7 @@ def test_outcomes_ties_and_odd_records(spark):
         ("by date", "resolved", "b", b"b"),
         ("changed", "validator_mismatch", "b", None),
         ("bare", "no_validator", "b", None),
+        ("no block", "resolved", "b", b"b"),
         ("later", "resolved", "empty", b""),
         ("elsewhere", "no_earlier_response", None, None),
         ("no date", "unreadable", None, None),
