@@ -43,6 +43,9 @@ CONSISTENCY = 1.3616
 # The root of the 99.99th percentile of chi-squared with six degrees of freedom.
 MAX_DISTANCE = 5.278
 
+# An estimate takes 250 bytes. More are joined through a shuffle, which Spark splits where skewed.
+_MAX_BROADCAST_GROUPS = 200_000
+
 _SHELLS_PER_LOG_UNIT = 64
 _LOG_DETERMINANT_TOLERANCE = 1e-3
 
@@ -187,10 +190,12 @@ def _estimate(points: DataFrame, min_group_size: int, max_steps: int) -> DataFra
         .where((F.col("size") >= min_group_size) | (F.col("level") == 0))
         .drop("level", "size")
         .withColumns({f"factor_{a}_{b}": F.lit(float(a == b)) for a, b in PAIRS})
-        .withColumn("log_determinant", F.lit(float("inf")))
+        .withColumn("log_determinant", F.lit(float("inf"))),
+        _MAX_BROADCAST_GROUPS,
     )
     for _ in range(max_steps):
-        estimates = broadcast_if_small(_concentrate(points.join(estimates, "group")))
+        improved = _concentrate(points.join(estimates, "group"))
+        estimates = broadcast_if_small(improved, _MAX_BROADCAST_GROUPS)
         if estimates.where(F.col("gain") > _LOG_DETERMINANT_TOLERANCE).count() == 0:
             break
     return estimates
