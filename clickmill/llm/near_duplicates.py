@@ -156,7 +156,7 @@ def _digest(text: Column) -> Column:
 
 def _candidates(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The nodes that share a bucket, with their text. `centrality` counts their bucket mates."""
-    nodes = sketches.drop("doc_id").dropDuplicates(["node"]).checkpoint()
+    nodes = sketches.dropDuplicates(["node"]).checkpoint()
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = broadcast_if_small(placed.groupBy("bucket").count().where(F.col("count") > 1))
     sharing = (
@@ -164,14 +164,17 @@ def _candidates(sketches: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum(F.col("count") - 1), F.collect_list("bucket"))
         .toDF("node", "centrality", "shared")
+        .join(nodes, "node")
         .checkpoint()
     )
+    # Each text is fetched from one of its rows, so that its copies do not meet in one task.
+    row = F.struct("doc_id", "node")
+    chosen = broadcast_if_small(sharing.select(row.alias("row")))
     return (
-        texts.join(broadcast_if_small(sharing.select("node")), "node", "left_semi")
+        texts.join(chosen, row == chosen.row, "left_semi")
         .select("node", "data")
         .dropDuplicates(["node"])
         .join(sharing, "node")
-        .join(nodes, "node")
     )
 
 
