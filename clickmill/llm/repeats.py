@@ -12,7 +12,8 @@ no machine can hold the array of a whole corpus. So the corpus is cut into shard
    permuted common prefixes (Kärkkäinen, Manzini and Puglisi, CPM 2009), which say exactly which
    windows repeat.
 
-An anchor that is too frequent for one shard has its windows spread over all tasks instead.
+A frequent anchor would crowd its home. Its equal segments are merged, and the distinct ones get
+a shard of their own. If even those are too many, their windows are spread over all tasks.
 """
 
 from collections import Counter
@@ -24,6 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickmill.operators.ordering import broadcast_if_small
 from clickmill.session import ensure_checkpoint_dir, settings
 
 MIN_LENGTH = 200
@@ -35,6 +37,10 @@ _CHUNK = 1 << 16
 # Small homes share a suffix array of about this size, which takes 100 times as much memory.
 _SHARD_BYTES = 1 << 20
 
+# An anchor with a shard of its own may be this many times larger than one that shares a home.
+_ANCHORS_PER_SHARD = 32
+
+_RANGE = "key long, doc_id long, start int, end int"
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PENDING = -1
 _PREFIX_STEP = 16
@@ -48,8 +54,8 @@ def remove_repeats(
     A byte is removed if it lies in `min_length` bytes of UTF-8 that also start anywhere else, in
     the same document or another, overlapping or not. No occurrence is spared, so repeated rows
     erase each other. Spans are maximal, and run from `start` up to `end`; they can cut a
-    character in two. An anchor whose segments exceed `max_anchor_bytes` is counted window by
-    window, which gives the same result.
+    character in two. `max_anchor_bytes`, the most that one anchor may send to its home, bounds
+    the memory of a task and has no effect on the result.
 
     Null is the empty text. Ids may be null or repeat, other columns are ignored, and an empty
     table stays empty.
@@ -68,21 +74,16 @@ def remove_repeats(
     with settings(docs.sparkSession, {_CLEAN_SHUFFLES: "true"}):
         runs = _candidate_runs(texts, min_length, max_anchor_bytes).checkpoint()
 
-    in_shards = (
-        runs.where(F.col("home").isNotNull())
-        .repartition("home")
-        .sortWithinPartitions("home")
-        .mapInArrow(
-            lambda batches: _search_shards(batches, min_length),
-            "key long, doc_id long, start int, end int",
-        )
+    crowded = F.col("crowded")
+    at_home = _search_shards(runs.where(~crowded).withColumn("copies", F.lit(1)), min_length)
+    in_crowds = _search_crowds(
+        runs.where(crowded), min_length, _ANCHORS_PER_SHARD * max_anchor_bytes
     )
-    crowded = _count_windows(runs.where(F.col("home").isNull()), min_length)
 
     in_doc = Window.partitionBy("key", "doc_id").orderBy("start")
     covered_to = F.max(end).over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
     removed = (
-        in_shards.unionByName(crowded)
+        at_home.unionByName(in_crowds)
         .withColumn("opens_span", F.when(start <= covered_to, 0).otherwise(1))
         .withColumn("span", F.sum("opens_span").over(in_doc))
         .groupBy("key", "doc_id", "span")
@@ -112,7 +113,7 @@ def remove_repeats(
 def _candidate_runs(texts: DataFrame, min_length: int, max_anchor_bytes: int) -> DataFrame:
     """(key, doc_id, home, start, data) for the stretches of text whose anchors occur again.
 
-    The home is null where the anchor is too frequent for a shard.
+    Where an anchor is `crowded`, each segment is a run, and the anchor itself is the home.
     """
     start, end = F.col("start"), F.col("end")
     # Stored as arrays, a segment takes about a fifth of the room of its text.
@@ -133,23 +134,25 @@ def _candidate_runs(texts: DataFrame, min_length: int, max_anchor_bytes: int) ->
             F.min(F.xxhash64("key", F.floor(start / _BLOCK))).alias("home"),
         )
         .where(F.col("n_sites") > 1)
-        .select("anchor", F.when(F.col("n_bytes") <= max_anchor_bytes, F.col("home")).alias("home"))
+        .withColumn("crowded", F.col("n_bytes") > max_anchor_bytes)
+        .withColumn("home", F.when(F.col("crowded"), F.col("anchor")).otherwise(F.col("home")))
+        .select("anchor", "home", "crowded")
     )
     in_text = Window.partitionBy("key").orderBy("start")
     same_home = F.lag("home").over(in_text) == F.col("home")
     adjoins = F.lag(end).over(in_text) == start + min_length - 1
     return (
         segments.join(homes, "anchor")
-        .withColumn("opens_run", F.when(same_home & adjoins, 0).otherwise(1))
+        .withColumn("opens_run", F.when(same_home & adjoins & ~F.col("crowded"), 0).otherwise(1))
         .withColumn("run", F.sum("opens_run").over(in_text))
-        .groupBy("key", "run", "home")
+        .groupBy("key", "run", "home", "crowded")
         .agg(F.min(start).alias("start"), F.max(end).alias("end"))
         .groupBy("key")
-        .agg(F.collect_list(F.struct("home", "start", "end")).alias("runs"))
+        .agg(F.collect_list(F.struct("home", "crowded", "start", "end")).alias("runs"))
         .join(texts, "key")
         .withColumn("pieces", _cut(F.col("data"), F.col("runs")))
         .select("key", "doc_id", F.inline(F.arrays_zip("runs", "pieces")))
-        .select("key", "doc_id", "runs.home", "runs.start", F.col("pieces").alias("data"))
+        .select("key", "doc_id", "runs.*", F.col("pieces").alias("data"))
     )
 
 
@@ -161,38 +164,62 @@ def _cut(data: Column, ranges: Column) -> Column:
     )[0]
 
 
-def _count_windows(runs: DataFrame, min_length: int) -> DataFrame:
-    """The repeated ranges (key, doc_id, start, end) in runs whose anchors fit in no shard.
+def _search_crowds(runs: DataFrame, min_length: int, max_shard_bytes: int) -> DataFrame:
+    """The repeated ranges in the runs of crowded anchors.
 
-    Such runs are mostly copies of one another, so each distinct one is taken apart only once.
+    These are mostly copies of one another. Each distinct one is searched once, as a piece whose
+    key and doc_id are two hashes of its bytes.
     """
-    runs = runs.withColumn("piece", F.unhex(F.sha2("data", 256)).substr(1, 16))
-    offset = F.col("offset")
+    hashes = F.xxhash64("data").alias("key"), F.xxhash64(F.sha2("data", 256)).alias("doc_id")
+    pieces = (
+        runs.groupBy("home", "data")
+        .agg(F.count("*").alias("copies"))
+        .select(*hashes, "home", F.lit(0).alias("start"), "data", "copies")
+        .checkpoint()
+    )
+    overfull = broadcast_if_small(
+        pieces.groupBy("home")
+        .agg(F.sum(F.length("data")).alias("n_bytes"))
+        .where(F.col("n_bytes") > max_shard_bytes)
+    )
+    found = (
+        _search_shards(pieces.join(overfull, "home", "left_anti"), min_length)
+        .unionByName(_count_windows(pieces.join(overfull, "home", "left_semi"), min_length))
+        .select(F.struct("key", "doc_id").alias("piece"), F.struct("start", "end").alias("range"))
+    )
+    return runs.join(found, F.struct(*hashes) == found.piece).select(
+        "key",
+        "doc_id",
+        (F.col("start") + F.col("range.start")).alias("start"),
+        (F.col("start") + F.col("range.end")).alias("end"),
+    )
+
+
+def _count_windows(pieces: DataFrame, min_length: int) -> DataFrame:
+    """The repeated ranges in pieces that fit in no shard, from a count of their windows."""
+    offset, last_offset = F.col("offset"), F.length("data") - min_length
     window = F.unhex(F.sha2(F.col("data").substr(offset + 1, F.lit(min_length)), 256)).substr(1, 16)
     unique = (
-        runs.groupBy("piece", "data")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("data") - min_length)))
-        .select(window.alias("window"), "piece", "offset", "copies")
-        .groupBy("window")
-        .agg(F.sum("copies").alias("copies"), F.min(F.struct("piece", "offset")).alias("place"))
+        pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset)))
+        .groupBy(window)
+        .agg(F.sum("copies"), F.min("key"), F.min("doc_id"), F.min(offset))
+        .toDF("window", "copies", "key", "doc_id", "offset")
         .where(F.col("copies") == 1)
-        .groupBy("place.piece")
-        .agg(F.sort_array(F.collect_list("place.offset")).alias("unique"))
+        .groupBy("key", "doc_id")
+        .agg(F.sort_array(F.collect_list(offset)).alias("unique"))
     )
     # All windows between two unique ones repeat.
-    stops = F.array_append(F.coalesce("unique", F.array()), F.length("data") - min_length + 1)
     between = F.transform(
         "stops",
         lambda stop, i: F.struct(
-            (F.col("start") + F.coalesce(F.get("stops", i - 1) + 1, F.lit(0))).alias("start"),
-            (F.col("start") + stop + min_length - 1).alias("end"),
+            F.coalesce(F.get("stops", i - 1) + 1, F.lit(0)).alias("start"),
+            (stop + min_length - 1).alias("end"),
         ),
     )
     ranges = F.filter(between, lambda r: r.end - r.start >= min_length)
     return (
-        runs.join(unique, "piece", "left")
-        .withColumn("stops", stops)
+        pieces.join(unique, ["key", "doc_id"], "left")
+        .withColumn("stops", F.array_append(F.coalesce("unique", F.array()), last_offset + 1))
         .select("key", "doc_id", F.inline(ranges))
     )
 
@@ -240,12 +267,15 @@ def find_segments(data: bytes, min_length: int) -> tuple[np.ndarray, ...]:
     return least[starts].view(np.int64), starts.astype(np.int32), ends.astype(np.int32), n_sites
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
-    """Gather runs, which arrive in order of their homes, into shards and search each."""
+def _search_shards(runs: DataFrame, min_length: int) -> DataFrame:
+    """The repeated ranges in `runs`, from one suffix array for every few homes."""
     schema = pa.schema({"key": "int64", "doc_id": "int64", "start": "int32", "end": "int32"})
 
     def search(shard: list[dict]) -> pa.RecordBatch:
-        ranges = repeated_ranges(Counter(run["data"] for run in shard), min_length)
+        copies: Counter[bytes] = Counter()
+        for run in shard:
+            copies[run["data"]] += run["copies"]
+        ranges = repeated_ranges(copies, min_length)
         found = [
             run | {"start": run["start"] + start, "end": run["start"] + end}
             for run in shard
@@ -253,16 +283,24 @@ def _search_shards(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterat
         ]
         return pa.RecordBatch.from_pylist(found, schema)
 
-    shard, n_bytes = [], 0
-    for batch in batches:
-        for run in batch.to_pylist():
-            if n_bytes >= _SHARD_BYTES and run["home"] != shard[-1]["home"]:
-                yield search(shard)
-                shard, n_bytes = [], 0
-            shard.append(run)
-            n_bytes += len(run["data"])
-    if shard:
-        yield search(shard)
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, n_bytes = [], 0
+        for batch in batches:
+            for run in batch.to_pylist():
+                if n_bytes >= _SHARD_BYTES and run["home"] != shard[-1]["home"]:
+                    yield search(shard)
+                    shard, n_bytes = [], 0
+                shard.append(run)
+                n_bytes += len(run["data"])
+        if shard:
+            yield search(shard)
+
+    return (
+        runs.select("key", "doc_id", "home", "start", "data", "copies")
+        .repartition("home")
+        .sortWithinPartitions("home")
+        .mapInArrow(gather, _RANGE)
+    )
 
 
 def repeated_ranges(copies: Counter[bytes], min_length: int) -> dict[bytes, list[tuple[int, int]]]:
