@@ -141,8 +141,9 @@ def _candidate_runs(texts: DataFrame, min_length: int, max_anchor_bytes: int) ->
     in_text = Window.partitionBy("key").orderBy("start")
     same_home = F.lag("home").over(in_text) == F.col("home")
     adjoins = F.lag(end).over(in_text) == start + min_length - 1
+    # Spark splits a hot anchor among tasks only if both sides come straight from a shuffle.
     return (
-        segments.join(homes, "anchor")
+        segments.join(homes.hint("rebalance"), "anchor")
         .withColumn("opens_run", F.when(same_home & adjoins & ~F.col("crowded"), 0).otherwise(1))
         .withColumn("run", F.sum("opens_run").over(in_text))
         .groupBy("key", "run", "home", "crowded")
