@@ -50,6 +50,9 @@ FURNITURE_WORDS = frozenset(
 # Names such as `has-sidebar` or `tag-social` say something about the content, not what it is.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
+_OPENS_MARKUP = re.compile("<[A-Za-z/!?]").match
+# Python refuses numbers of thousands of digits, and eight are already beyond Unicode.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE).search
 
 # More text than a site's name and motto, or the labels of a form.
@@ -150,6 +153,10 @@ class LineParser(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
+        # Browsers drop a tag or comment that the page ends in. The base class would make text of
+        # it, in quadratic time.
+        if _OPENS_MARKUP(self.rawdata):
+            self.reset()
         super().close()
         self._end_line()
         self._close("")
@@ -218,7 +225,7 @@ def dense_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The content blocks of one page in their order, with a blank line between them."""
     parser = LineParser()
-    parser.feed(html)
+    parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     lines = parser.lines
     n_chars = np.array([len(line.text) for line in lines], np.int64)

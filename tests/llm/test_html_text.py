@@ -66,6 +66,8 @@ def test_odd_and_very_long_pages(spark):
         "": "",
         f"<nav>{MENU}</nav>": "",
         "just  text": "just text",
+        '<p>cut <a href="/' + "<a " * 50_000: "cut",
+        f"&#{'9' * 5000};&#{'0' * 5000}65;": "\ufffdA",
         "<![bogus[ x ]]><p>a</p><": "a\n\n<",
         "<div>" * 50_000 + "deep" + "</span>" * 50_000: "deep",
         f"<p>{A}" * 5000: "\n\n".join([A] * 5000),
