@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -36,6 +37,9 @@ _FIXED_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[^\W_])(?=[!-/:-@、。
 CONTEXT_TOKENS = 2048
 CACHED_PIECES = 1 << 18
 
+# The pattern matcher of tiktoken overflows its stack on a million white space characters.
+_LIBRARY_SPLIT_CHARS = 500_000
+
 _SHORT_PIECE_CHARS = 32
 _SLICE_BYTES = 1 << 22
 
@@ -55,9 +59,10 @@ class TreeCodec:
 
     def __init__(self, ranks: dict[bytes, int], leaf_size: int = 2048):
         self._leaf_size = leaf_size
-        self._merge = tiktoken.Encoding(
-            "ranks", pat_str=BYTE_SPLIT, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        self._ranks = ranks
+        self._library = tiktoken.Encoding(
+            "pieces", pat_str=BYTE_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
@@ -67,6 +72,14 @@ class TreeCodec:
         middle = len(text) // 2
         return self.join(self.encode(text[:middle]), self.encode(text[middle:]))
 
+    def _merge(self, window: str) -> list[int]:
+        if len(window) <= _LIBRARY_SPLIT_CHARS:
+            return self._library.encode_ordinary(window)
+        unsplit = tiktoken.Encoding(
+            "one piece", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={}
+        )
+        return list(chain(*map(unsplit.encode_ordinary, regex.findall(BYTE_SPLIT, window))))
+
     def join(self, left: Encoded, right: Encoded) -> Encoded:
         """Encode a window around the seam again, doubled until the tokens outside are stable.
 

@@ -77,6 +77,12 @@ def test_odd_rows_survive_the_round_trip(spark, byte_library):
     )
 
 
+def test_more_white_space_than_the_library_can_split(ranks, byte_library):
+    ids = tokens.TreeCodec(ranks, leaf_size=400_000).encode(" " * 1_100_000 + "x").ids
+    space, last = byte_library.encode_ordinary("  x")
+    assert ids == [space] * 1_099_999 + [last]
+
+
 def test_null_lists_and_unknown_ids(spark):
     schema = "doc_id long, token_ids array<int>"
     assert bag(tokens.decode_tokens(frame(spark, schema, [(1, None)]))) == {(1, None, None): 1}
