@@ -245,7 +245,7 @@ def redact_personal_data(docs: DataFrame, min_probability: float = 0.7) -> DataF
         return F.concat(F.array_join(F.transform(edits.spans, up_to), ""), rest.cast("string"))
 
     # As a lambda's argument, the text is turned into bytes only once.
-    redacted = F.transform(F.array(docs.text.cast("binary")), rewrite)[0]
+    redacted = F.transform(F.array(F.make_valid_utf8(docs.text).cast("binary")), rewrite)[0]
     text = F.when(edits.spans.isNull(), docs.text).otherwise(redacted).alias("text")
     same_row = F.struct(docs.doc_id, F.xxhash64(docs.text)) == edits.row
     return docs.join(edits, same_row, "left").select(
@@ -276,6 +276,7 @@ def _propose_and_vote(docs: DataFrame) -> DataFrame:
     )
     matches = (
         docs.select("doc_id", F.xxhash64(text).alias("fingerprint"), text)
+        .withColumn("text", F.make_valid_utf8(text))
         .withColumn("has_digit", text.rlike("[0-9]"))
         .withColumns({f"values_{n}": search(rule) for n, rule in enumerate(RULES)})
         .select("doc_id", "fingerprint", F.posexplode(F.array(*found)).alias("rule", "found"))
