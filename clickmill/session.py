@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams checkpoint in every step; let Spark collect what is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Otherwise each new file of a stream's step is looked up by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Of a repeated JSON key the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a call site for every Column triples the time it takes to build a plan.

@@ -105,7 +105,7 @@ def run_stream_hourly_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "hourly-counts")
     replay = Replay(events, F.unix_micros("archived_at"), f"{folder}/input")
     totals = hourly_counts(replay.stream)
-    table = KeyedTable(spark, f"{folder}/table", HOURLY_COUNTS_KEY)
+    table = KeyedTable(spark, f"{folder}/table", HOURLY_COUNTS_KEY, F.year("event_date"))
     for _ in replay:
         query = upsert_totals(totals, table, f"{folder}/state", partitions=replay.state_partitions)
         query.awaitTermination()

@@ -116,7 +116,7 @@ def unseen_messages(deliveries: DataFrame, journal: Journal, draft: Draft) -> Da
             if times["first"] <= last and first <= times["last"]:
                 overlapping.append(entry.path("seen"))
     draft.notes["appended"] = {"first": first, "last": last, "newest": newest}
-    messages = deliveries.dropDuplicates(list(MESSAGE_KEY))
+    messages = deliveries.distinct()
     if not overlapping:
         return messages
     seen = deliveries.sparkSession.read.schema(MESSAGE_ORIGIN).parquet(*overlapping)
