@@ -36,6 +36,9 @@ _MAX_THREADS = 32
 Rename = tuple[str, str]
 Chain = list[Rename]
 
+# For each partition of a table, the journal entry and the size of its versions, oldest first.
+Versions = dict[str, list[tuple[str, int]]]
+
 
 class Storage:
     """The Hadoop file system that holds `path`: local, HDFS or an object store."""
@@ -52,6 +55,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         if not self._fs.mkdirs(self._path(path)):
             raise OSError(f"Could not create {path}")
@@ -306,12 +312,12 @@ def publishing(spark: SparkSession, **outputs: str) -> Iterator[Draft]:
 
 
 class KeyedTable:
-    """A table with upserts. Each partition is a snapshot and the rows upserted after it.
+    """A table with upserts, stored as a few versions of each partition.
 
-    An upsert stores only its own rows. Reading lays later rows over earlier ones, and a partition
-    with more than `fold_every` versions is folded into a new snapshot. So the work follows the
-    partitions that change, not the size of the table. Each upsert appears at once or not at all,
-    and readers of older versions are not disturbed.
+    An upsert stores only its own rows, and reading lays later versions over earlier ones. When a
+    partition has more than `fold_every`, the newest are folded into one; a version that is much
+    larger than those after it is left alone. So the work follows the changes, not the size of the
+    table. Each upsert appears at once or not at all, and disturbs no reader.
 
     `partition` is an integer, never null, that is computed from the `key`; by default one of
     `DEFAULT_BUCKETS` hash buckets.
@@ -347,11 +353,15 @@ class KeyedTable:
         """The table, or only some of its partitions."""
         if not self.exists:
             raise FileNotFoundError("Nothing has been written to this table yet.")
+        versions = self._versions()
+        wanted = [part for part in versions if partitions is None or int(part) in partitions]
+        return self._overlay({part: versions[part] for part in wanted})
+
+    def _overlay(self, versions: Versions) -> DataFrame:
         settled, layered = [], []
-        for partition, entries in self._versions().items():
-            if partitions is None or int(partition) in partitions:
-                paths = [f"{self._folder}/{entry}/rows/part={partition}" for entry in entries]
-                (layered if len(paths) > 1 else settled).extend(paths)
+        for partition, entries in versions.items():
+            paths = [f"{self._folder}/{entry}/rows/part={partition}" for entry, _ in entries]
+            (layered if len(paths) > 1 else settled).extend(paths)
         schema = StructType.fromJson(self._journal.latest.notes["schema"])
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
         rows = reader.parquet(*settled) if settled else self._spark.createDataFrame([], schema)
@@ -364,26 +374,31 @@ class KeyedTable:
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert `rows`, at most one per key, replacing the stored rows of their keys."""
         self._commit(name, rows, self._versions())
-        versions = self._versions()
-        due = {int(part) for part, entries in versions.items() if len(entries) > self._fold_every}
+        staying, due = dict(self._versions()), {}
+        for part, entries in self._versions().items():
+            if len(entries) > self._fold_every:
+                sizes, first = [size for _, size in entries], len(entries) - 2
+                while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                    first -= 1
+                staying[part], due[part] = entries[:first], entries[first:]
         if due:
-            others = {part: entries for part, entries in versions.items() if int(part) not in due}
-            self._commit(f"fold-after-{name}", self.read(due), others)
+            self._commit(f"fold-after-{name}", self._overlay(due), staying)
 
     def obsolete_folders(self) -> list[str]:
         """The data of versions that were folded away. Expire it once nobody reads them."""
-        live = {entry for entries in self._versions().values() for entry in entries}
+        live = {entry for entries in self._versions().values() for entry, _ in entries}
         return [entry.path("rows") for entry in self._journal.entries if entry.name not in live]
 
-    def _versions(self) -> dict[str, list[str]]:
-        """For each partition, the entries that hold its live versions."""
+    def _versions(self) -> Versions:
         return self._journal.latest.notes["versions"] if self.exists else {}
 
-    def _commit(self, name: str, rows: DataFrame, earlier: dict[str, list[str]]) -> None:
+    def _commit(self, name: str, rows: DataFrame, earlier: Versions) -> None:
         with self._journal.commit(name) as draft:
             parted = rows.withColumn("part", self._partition).hint("rebalance", "part")
             parted.write.partitionBy("part").parquet(draft.path("rows"))
-            folders = draft.storage.names(draft.path("rows"))
-            written = [folder.removeprefix("part=") for folder in folders]
-            added = {part: [*earlier.get(part, []), draft.name] for part in written}
-            draft.notes.update(versions=earlier | added, schema=rows.schema.jsonValue())
+            versions = dict(earlier)
+            for folder in draft.storage.names(draft.path("rows")):
+                part = folder.removeprefix("part=")
+                size = draft.storage.size(draft.path(f"rows/{folder}"))
+                versions[part] = [*earlier.get(part, []), (draft.name, size)]
+            draft.notes.update(versions=versions, schema=rows.schema.jsonValue())

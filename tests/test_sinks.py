@@ -80,6 +80,16 @@ def test_a_fold_leaves_the_files_of_other_partitions_alone(spark, tmp_path):
     assert len(list(tmp_path.rglob("part=0"))) == len(table.read({1}).inputFiles()) == 1
 
 
+def test_small_upserts_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], F.lit(0), fold_every=2)
+    table.upsert("all", spark.range(50_000).withColumn("value", F.lit(0)))
+    snapshot = set(table.read().inputFiles())
+    for step in (1, 2, 3):
+        table.upsert(f"step-{step}", spark.range(step, 5).withColumn("value", F.lit(step)))
+    assert bag(table.read(), "value") == {(0,): 49_996, (1,): 1, (2,): 1, (3,): 2}
+    assert len(set(table.read().inputFiles()) ^ snapshot) == 1
+
+
 def test_many_files_are_merged_into_a_folder_and_none_is_replaced(spark, tmp_path):
     names = [f"day=größe {n % 2}/{n}" for n in range(300)]
     target = write_files(tmp_path / "table", dict.fromkeys(names[:2], "old"))
