@@ -19,6 +19,10 @@ from clickmill.llm.quality import drop_low_quality
 from clickmill.llm.tokens import encode_texts
 from clickmill.session import RECOMMENDED_CONF, scratch_folder
 
+# Texts fill Spark's default batches of 64 MB, of which an executor and its Python workers hold
+# several copies per task. The stages that use Python lower this for the session.
+SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive texts, null ones included, and outliers of their source."""
@@ -27,11 +31,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80 percent of their five-word shingles, keep the smallest id, once."""
+    spark.conf.set(*SMALL_BATCHES)
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain half or more of a benchmark item. Null texts are clean."""
+    spark.conf.set(*SMALL_BATCHES)
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
@@ -45,6 +51,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and a digest of what they decode to. Null has no tokens."""
+    spark.conf.set(*SMALL_BATCHES)
     return encode_texts(docs, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
