@@ -10,3 +10,7 @@ from pyspark import cloudpickle
 # Functions that run in Python workers travel with their tasks, so executors need not have
 # the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Texts fill Spark's default batches of 64 MB, of which an executor and its Python workers hold
+# several copies per task. The jobs that need most memory lower this for their session.
+SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
