@@ -1,5 +1,7 @@
 import hashlib
 
+import pytest
+
 import corpus_pipeline
 from clickmill.llm.tokens import decode_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
@@ -16,7 +18,10 @@ def write_tables(spark, folder, rows):
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, request, is_large):
+    if is_large:
+        request.getfixturevalue("no_broadcasts")
     clean = {n: prose(n, 80 + 20 * n) for n in range(30)} | {None: prose(30, 50_000)}
     # The address is made up.
     private = f"{prose(31, 100)} jo@example.org"

@@ -50,7 +50,7 @@ def test_induced_sorting_and_prefixes_equal_plain_sorting(seed):
 
 
 @pytest.mark.parametrize("max_anchor_bytes", [0, 2000, 1 << 30])
-def test_boundaries_copies_and_odd_rows(spark, many_slices, max_anchor_bytes):
+def test_boundaries_copies_and_odd_rows(spark, no_broadcasts, max_anchor_bytes):
     a, b, c, shared = (prose(seed, 100) for seed in range(4))
     texts = [*ODD_TEXTS, f"1{a[:199]}1", f"2{a[:199]}2", f"3{b[:200]}3", b[:200], c[:150], c[150:]]
     texts += ["z" * 200, "y" * 201, "ab" * 101, "la " * 3000, f"é{'ü' * 99}ö", f"©{'ü' * 99}ä"]

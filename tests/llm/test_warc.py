@@ -102,7 +102,7 @@ def test_outcomes_ties_and_odd_records(spark):
 
 
 @pytest.mark.parametrize("share_full", [0.004, 0.3])
-def test_a_hot_url_across_many_ranges_equals_a_plain_search(spark, many_slices, share_full):
+def test_a_hot_url_across_many_ranges_equals_a_plain_search(spark, no_broadcasts, share_full):
     rng = random.Random(1)
     fetches = [
         (rng.randrange(200), f"r{n}", rng.choice("aabbbbbbbbc"), rng.random() < share_full)
