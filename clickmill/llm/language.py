@@ -24,9 +24,10 @@ MAX_TOTAL_CHARS = 1 << 22
 
 _PIECE_CHARS = 256
 
-# Texts are parsed in lanes of this many bytes, all in step. A phrase ends with its lane, which
-# costs every language the same and keeps one very long text from holding up the others.
-LANE_BYTES = 512
+# Texts are parsed in lanes of this many bytes, all in step, so that one very long text does not
+# hold up the others. These sizes affect only the speed.
+_LANE_BYTES = 512
+_RUN_UP_BYTES = 96
 _LANES_AT_ONCE = 8192
 
 _NO_BYTE = 256
@@ -160,37 +161,76 @@ def suffix_automaton(text: bytes) -> np.ndarray:
 
 
 def count_phrases(texts: list[bytes], automata: list[np.ndarray]) -> np.ndarray:
-    """For each non-empty text and each automaton, the phrases in the greedy cross-parsing.
+    """For each text and each automaton, the phrases in the greedy cross-parsing of the whole text.
 
     A byte that the sample lacks is a phrase of its own.
+
+    Parsings that begin at different places soon end a phrase together, and agree from there on.
+    So a short run-up nearly always finds the state in which a lane is entered. Where the lane
+    before it turns out to end in another state, it is parsed again from that one.
     """
-    lanes = [
-        (row, memoryview(text)[start : start + LANE_BYTES])
-        for row, text in enumerate(texts)
-        for start in range(0, len(text), LANE_BYTES)
+    rows, lanes, run_ups = [], [], []
+    for row, text in enumerate(map(memoryview, texts)):
+        for start in range(0, len(text), _LANE_BYTES):
+            rows.append(row)
+            lanes.append(text[start : start + _LANE_BYTES])
+            run_ups.append(text[max(start - _RUN_UP_BYTES, 0) : start])
+
+    # No state has such an offset, so no byte leads on from it.
+    stuck = np.array([len(table) - 256 for table in automata], np.int64)
+    restarts = [
+        np.where(table[:256] & 511 == np.arange(256), table[:256] >> 9, nowhere)
+        for table, nowhere in zip(automata, stuck)
     ]
-    lanes.sort(key=lambda lane: -len(lane[1]))
+    entering, _ = _parse_in_step(run_ups, automata, restarts, stuck[:, None].repeat(len(lanes), 1))
+    leaving, n_begun = _parse_in_step(lanes, automata, restarts, entering)
+
+    continues = np.array([*map(len, run_ups), 0]) > 0
     phrases = np.zeros((len(texts), len(automata)), np.int64)
+    for language, (table, restart) in enumerate(zip(automata, restarts)):
+        entered, left, begun = entering[language], leaving[language], n_begun[language]
+        for lane in np.flatnonzero(continues[:-1] & (entered != np.roll(left, 1))):
+            while continues[lane] and entered[lane] != left[lane - 1]:
+                entered[lane] = state = left.item(lane - 1)
+                n_phrases = 0
+                for byte in lanes[lane]:
+                    if (entry := table.item(state + byte)) & 511 == byte:
+                        state = entry >> 9
+                    else:
+                        state, n_phrases = restart.item(byte), n_phrases + 1
+                left[lane], begun[lane] = state, n_phrases
+                lane += 1
+        np.add.at(phrases[:, language], np.array(rows, np.int64), begun)
+    return phrases
+
+
+def _parse_in_step(
+    lanes: list[memoryview],
+    automata: list[np.ndarray],
+    restarts: list[np.ndarray],
+    entering: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """By automaton and lane: the state reached from `entering`, and the phrases begun in it."""
+    leaving, n_begun = entering.copy(), np.zeros_like(entering)
+    all_lengths = np.fromiter(map(len, lanes), np.int64, len(lanes))
+    longest_first = np.argsort(-all_lengths)
     for first in range(0, len(lanes), _LANES_AT_ONCE):
-        rows, contents = zip(*lanes[first : first + _LANES_AT_ONCE])
-        lengths = np.array([len(content) for content in contents])
-        grid = np.zeros((len(rows), lengths[0]), np.uint8)
+        chosen = longest_first[first : first + _LANES_AT_ONCE]
+        lengths = all_lengths[chosen]
+        grid = np.zeros((len(chosen), lengths[0]), np.uint8)
         filled = np.arange(lengths[0]) < lengths[:, None]
-        grid[filled] = np.frombuffer(b"".join(contents), np.uint8)
+        grid[filled] = np.frombuffer(b"".join(lanes[lane] for lane in chosen.tolist()), np.uint8)
         steps = [column[:n].astype(np.int64) for column, n in zip(grid.T, filled.sum(axis=0))]
-        for language, table in enumerate(automata):
-            # No state has this offset, so no byte leads on from it.
-            stuck = len(table) - 256
-            restart = np.where(table[:256] & 511 == np.arange(256), table[:256] >> 9, stuck)
-            states = np.full(len(rows), stuck)
-            matched = np.zeros(len(rows), np.int16)
+        for language, (table, restart) in enumerate(zip(automata, restarts)):
+            states = entering[language, chosen]
+            matched = np.zeros(len(chosen), np.int16)
             for step in steps:
                 entries = table.take(states[: len(step)] + step)
                 goes_on = entries & 511 == step
                 matched[: len(step)] += goes_on
-                states = np.where(goes_on, entries >> 9, restart.take(step))
-            np.add.at(phrases[:, language], list(rows), lengths - matched)
-    return phrases
+                states[: len(step)] = np.where(goes_on, entries >> 9, restart.take(step))
+            leaving[language, chosen], n_begun[language, chosen] = states, lengths - matched
+    return leaving, n_begun
 
 
 def run_language_id(spark: SparkSession, sf_dir: str) -> DataFrame:

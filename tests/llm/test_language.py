@@ -10,13 +10,11 @@ from tests.support import bag, tuples
 
 def plain_phrases(text, sample):
     n_phrases = 0
-    for first in range(0, len(text), language.LANE_BYTES):
-        lane = text[first : first + language.LANE_BYTES]
-        while lane:
-            length = 1
-            while length < len(lane) and lane[: length + 1] in sample:
-                length += 1
-            lane, n_phrases = lane[length:], n_phrases + 1
+    while text:
+        length = 1
+        while length < len(text) and text[: length + 1] in sample:
+            length += 1
+        text, n_phrases = text[length:], n_phrases + 1
     return n_phrases
 
 
@@ -31,6 +29,14 @@ def test_automata_parse_like_a_search_for_substrings(texts, samples):
     assert found.tolist() == [[plain_phrases(text, sample) for sample in samples] for text in texts]
 
 
+def test_phrases_may_be_long_and_parsings_may_never_meet():
+    samples = [prose(1, 2000).encode(), b"a" * 7]
+    texts = [samples[0], samples[0][3000:] + samples[0][:900], b"a" * 20_000, b""]
+    found = language.count_phrases(texts, list(map(language.suffix_automaton, samples)))
+    assert found[0, 0] == 1
+    assert found.tolist() == [[plain_phrases(text, sample) for sample in samples] for text in texts]
+
+
 def test_held_out_documents_get_their_language(spark, data_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in stored(data_dir, "documents")}
     rows = language.run_language_id(spark, f"{data_dir}/sf0.01").collect()
