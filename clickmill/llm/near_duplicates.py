@@ -7,9 +7,11 @@ linked if the Jaccard similarity of their full shingle sets is high enough.
 A bucket can hold a third of the corpus, so its pairs are never listed:
 
 1. Equal texts become one node.
-2. Each node is compared with one leader, the most central node in any of its buckets. This
+2. Each node is compared with at most two leaders, the most central nodes of its buckets. This
    connects most of a group of copies at linear cost.
-3. Where a bucket still holds nodes that are not known to be connected, those are compared with
+3. Pages of one template crowd a bucket without being copies. Counting the shingles that each has
+   to itself proves that, also at linear cost.
+4. Where a bucket still holds nodes that are not known to be connected, those are compared with
    the rest in tiles of bounded size. A tile returns only the links that connect something new.
 """
 
@@ -37,6 +39,12 @@ _SHINGLES_AT_ONCE = 1024
 # What a document weighs in a tile besides its shingles.
 _ROW_WEIGHT = 100
 
+# Up to this many blocks, comparing a pool's texts is cheaper than counting their shingles first.
+_FEW_BLOCKS = 4
+
+# A leader's followers are split into one share for every so many of its bucket mates.
+_MATES_PER_SHARE = 4096
+
 
 class CirculantMinHash:
     """Signatures and band buckets from two seeded permutations, which are equal in every task."""
@@ -50,15 +58,15 @@ class CirculantMinHash:
         self._shifted = sliding_window_view(np.append(ranks, ranks[: n_shifts - 1]), n_shifts)
         self._mixers = random.randint(1 << 63, size=(n_bands, ROWS_PER_BAND), dtype=np.int64) | 1
 
-    def signature(self, shingle_hashes: np.ndarray) -> np.ndarray:
-        positions = self._scatter[shingle_hashes >> (64 - _UNIVERSE_BITS)]
+    def signature(self, hashes: np.ndarray) -> np.ndarray:
+        positions = self._scatter[hashes >> (64 - _UNIVERSE_BITS)]
         starts = range(0, len(positions), _SHINGLES_AT_ONCE)
         return np.minimum.reduce(
             [self._shifted[positions[at : at + _SHINGLES_AT_ONCE]].min(axis=0) for at in starts]
         )
 
-    def buckets(self, shingle_hashes: np.ndarray) -> np.ndarray:
-        bands = self.signature(shingle_hashes).reshape(self._mixers.shape)
+    def buckets(self, hashes: np.ndarray) -> np.ndarray:
+        bands = self.signature(hashes).reshape(self._mixers.shape)
         return (bands * self._mixers).sum(axis=1)
 
 
@@ -68,6 +76,12 @@ def shingles(data: bytes, n_words: int) -> set[bytes]:
     return set(map(b" ".join, zip(*(words[n:] for n in range(min(n_words, len(words)))))))
 
 
+def shingle_hashes(data: bytes, n_words: int) -> np.ndarray:
+    """One unsigned 64-bit hash for each of the text's distinct shingles."""
+    own = shingles(data, n_words)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64, len(own))
+
+
 def group_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -95,10 +109,9 @@ def group_near_duplicates(
         for batch in batches:
             sizes, buckets = [], []
             for data in batch["data"]:
-                own = shingles(data.as_py(), shingle_words)
-                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, own), np.uint64, len(own))
-                sizes.append(len(own))
-                buckets.append(minhash.buckets(hashes) if own else None)
+                hashes = shingle_hashes(data.as_py(), shingle_words)
+                sizes.append(len(hashes))
+                buckets.append(minhash.buckets(hashes) if len(hashes) else None)
             yield (
                 batch.drop_columns("data")
                 .append_column("n_shingles", pa.array(sizes, pa.int64()))
@@ -156,14 +169,18 @@ def _digest(text: Column) -> Column:
 
 
 def _candidates(sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with their text. `centrality` counts their bucket mates."""
+    """The nodes that share a bucket, with their text.
+
+    `shared` lists those buckets from the smallest up, and `centrality` counts the mates in them.
+    """
     nodes = sketches.dropDuplicates(["node"]).checkpoint()
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = broadcast_if_small(placed.groupBy("bucket").count().where(F.col("count") > 1))
+    by_size = F.sort_array(F.collect_list(F.struct("count", "bucket")))
     sharing = (
         placed.join(sizes, "bucket")
         .groupBy("node")
-        .agg(F.sum(F.col("count") - 1), F.collect_list("bucket"))
+        .agg(F.sum(F.col("count") - 1), by_size.bucket)
         .toDF("node", "centrality", "shared")
         .join(nodes, "node")
         .checkpoint()
@@ -180,7 +197,11 @@ def _candidates(sketches: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _follow_leaders(candidates: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """(node, label): a node's leader if the two are linked, and otherwise the node itself."""
+    """(node, label): a leader that the node is linked with, or else the node itself.
+
+    The first choice is the most central node in any of its buckets. The second is that of its
+    smallest bucket, where a page meets its own copies and not the others of its template.
+    """
 
     @F.arrow_udf("boolean")
     def are_linked(lefts: pa.Array, rights: pa.Array) -> pa.Array:
@@ -191,21 +212,41 @@ def _follow_leaders(candidates: DataFrame, shingle_words: int, min_percent: int)
             linked.append(100 * common >= min_percent * (len(a) + len(b) - common))
         return pa.array(linked, pa.bool_())
 
+    def confirmed(choices: DataFrame) -> DataFrame:
+        """Of (node, leader), the linked pairs. A leader's text goes once to each of its shares."""
+        n_shares = F.ceil(F.col("leader.centrality") / _MATES_PER_SHARE)
+        pairs = choices.where(F.col("leader.node") != F.col("node")).select(
+            "node",
+            F.col("leader.node").alias("label"),
+            F.pmod(F.xxhash64("node"), n_shares).alias("share"),
+        )
+        leader_texts = candidates.select(
+            F.col("node").alias("label"), F.col("data").alias("other")
+        ).join(broadcast_if_small(pairs.select("label", "share").distinct()), "label")
+        return (
+            candidates.select("node", "data")
+            .join(broadcast_if_small(pairs), "node")
+            .join(leader_texts, ["label", "share"])
+            .where(are_linked("data", "other"))
+            .select("node", "label")
+        )
+
     rank = F.struct("centrality", "node")
-    placed = candidates.select("node", "centrality", F.explode("shared").alias("bucket"))
+    placed = candidates.select("node", "centrality", F.posexplode("shared").alias("nth", "bucket"))
     leaders = broadcast_if_small(placed.groupBy("bucket").agg(F.max(rank).alias("leader")))
-    leader_texts = candidates.select(F.col("node").alias("label"), F.col("data").alias("other"))
-    followers = (
+    choices = (
         placed.join(leaders, "bucket")
         .groupBy("node")
-        .agg(F.max("leader").node.alias("label"))
-        .where(F.col("label") != F.col("node"))
-        .join(candidates.select("node", "data"), "node")
-        .join(leader_texts, "label")
-        .where(are_linked("data", "other"))
-        .select("node", "label")
+        .agg(F.max("leader").alias("leader"), F.min_by("leader", "nth").alias("second"))
+        .checkpoint()
     )
-    return candidates.join(followers, "node", "left").select(
+    of_first = confirmed(choices).checkpoint()
+    of_second = confirmed(
+        choices.where(F.col("second") != F.col("leader"))
+        .join(of_first, "node", "left_anti")
+        .select("node", F.col("second").alias("leader"))
+    )
+    return candidates.join(of_first.union(of_second), "node", "left").select(
         "node", F.coalesce("label", "node").alias("label")
     )
 
@@ -220,8 +261,9 @@ def _link_the_rest(
     """Links between labels, enough to connect all bucket mates that are linked.
 
     The buckets with several labels are pooled by their most common one, the core, so that a text
-    travels once per pool and not once per band. The core's nodes are connected already. They and
-    the others are dealt into blocks, and each block of others meets every block once.
+    travels once per pool and not once per band. A pool is dealt into blocks of the core, of near
+    members and of far ones. Two blocks meet once, unless both are of the core, which is connected
+    already, or both are far, and so cannot be linked.
     """
     placed = candidates.select("node", "n_shingles", "shared").join(labels, "node")
     placed = placed.select("node", "label", "n_shingles", F.explode("shared").alias("bucket"))
@@ -233,25 +275,36 @@ def _link_the_rest(
         .where(F.col("n_labels") > 1)
     )
     members = (
-        placed.join(unsettled, "bucket").select("core", "node", "label", "n_shingles").distinct()
-    ).checkpoint()
+        placed.join(unsettled, "bucket")
+        .select("core", "node", "label", "n_shingles")
+        .distinct()
+        .withColumn("load", F.least((F.col("n_shingles") + _ROW_WEIGHT) / block_shingles, F.lit(1)))
+        .checkpoint()
+    )
+    members = _thin_out_crowds(members, candidates, shingle_words, min_percent)
 
     in_core = F.col("label") == F.col("core")
-    load = F.least((F.col("n_shingles") + _ROW_WEIGHT) / block_shingles, F.lit(1.0))
+    is_far = ~in_core & F.col("is_far")
+    kinds = {"n_core": in_core, "n_near": ~in_core & ~is_far, "n_far": is_far}
     pools = broadcast_if_small(
-        members.groupBy("core").agg(
-            F.ceil(F.sum(F.when(in_core, load))).alias("n_core"),
-            F.ceil(F.sum(F.when(~in_core, load))).alias("n_other"),
-        )
+        members.groupBy("core")
+        .agg(*(F.ceil(F.sum(F.when(of, F.col("load")))).alias(n) for n, of in kinds.items()))
+        .fillna(0)
     )
-    n_core, n_other, lot = F.col("n_core"), F.col("n_other"), F.xxhash64("node")
-    block = F.when(in_core, n_other + F.pmod(lot, n_core)).otherwise(F.pmod(lot, n_other))
-    n_partners = F.when(in_core, n_other).otherwise(n_other + n_core)
+    (n_core, n_near, n_far), lot = map(F.col, kinds), F.xxhash64("node")
+    block = (
+        F.when(in_core, F.pmod(lot, n_core))
+        .when(is_far, n_core + n_near + F.pmod(lot, n_far))
+        .otherwise(n_core + F.pmod(lot, n_near))
+    )
+    first_partner = F.when(in_core, n_core).otherwise(0)
+    last_partner = n_core + n_near + F.when(is_far, 0).otherwise(n_far) - 1
     return (
         members.join(pools, "core")
+        .where(first_partner <= last_partner)
         .join(candidates.select("node", "buckets", "data"), "node")
         .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("core", "low", "high", "block", "label", "buckets", "data")
         .groupBy("core", "low", "high")
@@ -261,6 +314,59 @@ def _link_the_rest(
     )
 
 
+def _thin_out_crowds(
+    members: DataFrame, candidates: DataFrame, shingle_words: int, min_percent: int
+) -> DataFrame:
+    """The `members` that might be linked with another label of their pool, and if they are far.
+
+    A shingle is private to a label if all its texts have it and no others do. It then counts in
+    the union with any other text, and never in the intersection. So at a threshold t, a text with
+    p private shingles among n has a slack of (1 - t) n - (1 + t) p, and two texts whose slacks sum
+    to less than zero are not linked. A far member is one of negative slack.
+    """
+    crowded = broadcast_if_small(
+        members.where(F.col("label") != F.col("core"))
+        .groupBy("core")
+        .agg(F.sum("load").alias("n_blocks"))
+        .where(F.col("n_blocks") > _FEW_BLOCKS)
+    )
+    uncrowded = members.join(crowded, "core", "left_anti").withColumn("is_far", F.lit(False))
+    if crowded.isEmpty():
+        return uncrowded
+
+    @F.arrow_udf("array<long>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        rows = [shingle_hashes(data.as_py(), shingle_words).view(np.int64) for data in texts]
+        return pa.array(rows, pa.list_(pa.int64()))
+
+    crowd = members.join(crowded, "core", "left_semi").withColumn("owner", F.xxhash64("label"))
+    owners = broadcast_if_small(crowd.select("node", "owner").distinct())
+    private = broadcast_if_small(
+        candidates.join(owners, "node")
+        .select("owner", F.explode(hashes("data")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last"), F.count("*").alias("n"))
+        .where(F.col("owner") == F.col("last"))
+        .groupBy("owner", "n")
+        .agg(F.count("*").alias("n_private"))
+        .join(owners.groupBy("owner").agg(F.count("*").alias("n")), ["owner", "n"])
+    )
+    size, n_private, slack = F.col("n_shingles"), F.coalesce("n_private", F.lit(0)), F.col("slack")
+    possible = (
+        crowd.join(private, "owner", "left")
+        .where(100 * (size - n_private) >= min_percent * size)
+        .withColumn("slack", (100 - min_percent) * size - (100 + min_percent) * n_private)
+    )
+    most = broadcast_if_small(possible.groupBy("core").agg(F.max(slack).alias("most_slack")))
+    return (
+        possible.join(most, "core")
+        .where(slack + F.col("most_slack") >= 0)
+        .select(*members.columns, (slack < 0).alias("is_far"))
+        .unionByName(uncrowded)
+        .checkpoint()
+    )
+
+
 def _link_tile(tile: pa.Table, shingle_words: int, min_percent: int) -> pa.Table:
     """A spanning forest of the links between the bucket mates of a tile's two blocks."""
     numbers: dict[bytes, int] = {}

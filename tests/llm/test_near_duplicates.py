@@ -53,6 +53,33 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, many_slices, block_sh
     assert bag(found, *COLUMNS) == plain_groups(dict(enumerate(texts)), 3, 85)
 
 
+def templated(page, n_own_words):
+    """A page of 200 words that all pages have, and some that only it has."""
+    return " ".join([*(f"t{n}" for n in range(200)), *(f"p{page}w{n}" for n in range(n_own_words))])
+
+
+def test_pages_of_one_template_lose_no_link(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_MATES_PER_SHARE", 100)
+    # Two pages are linked if they have at most 34 words of their own between them.
+    texts = [templated(page, 16 + page % 25) for page in range(300)]
+    texts += [templated(page, 20 + page % 50) for page in range(0, 300, 7)]
+    texts += [text.split(maxsplit=1 + page % 30)[-1] for page, text in enumerate(texts[::5])]
+    found = near_duplicates.group_near_duplicates(
+        documents(spark, texts), 3, 85, block_shingles=2000
+    )
+    assert bag(found, *COLUMNS) == plain_groups(dict(enumerate(texts)), 3, 85)
+
+
+def test_pages_that_share_only_a_template_are_not_compared(spark, monkeypatch):
+    def refuse(tile, shingle_words, min_percent):
+        raise AssertionError("Pages were compared with each other.")
+
+    monkeypatch.setattr(near_duplicates, "_link_tile", refuse)
+    monkeypatch.setattr(near_duplicates, "_FEW_BLOCKS", 0)
+    docs = documents(spark, [templated(page, 18 + page % 20) for page in range(400)])
+    assert bag(near_duplicates.group_near_duplicates(docs, 3, 85), "kept") == {(True,): 400}
+
+
 def test_stored_documents_are_grouped_as_by_comparing_all_pairs(spark, data_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored(data_dir, "documents")}
     found = near_duplicates.run_near_duplicates(spark, f"{data_dir}/sf0.01")
