@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LOG_ORDER = ("appended_at", *MESSAGE_KEY)
 
+_ALL_BYTES = bytes(range(256))
+
 
 def encode_json(events: DataFrame, topic: str) -> DataFrame:
     """One message per event, as (topic, value): the shape that Spark's Kafka sink takes.
@@ -44,11 +46,12 @@ def encode_avro(events: DataFrame, topic: str, keep: Sequence[str] = ()) -> Data
     nothing, zero, second_branch = F.lit(b""), F.lit(b"\x00"), F.lit(b"\x02")
     zigzag_time = F.shiftleft("event_timestamp", 1).bitwiseXOR(F.shiftright("event_timestamp", 63))
     n_pairs = F.size("event_properties").cast("bigint")
-    pairs = F.aggregate(
+    # Only strings can be joined, and these casts leave the bytes as they are.
+    each_pair = F.transform(
         F.sort_array(F.map_entries("event_properties")),
-        nothing,
-        lambda done, pair: F.concat(done, _avro_string(pair.key), _avro_string(pair.value)),
+        lambda pair: F.concat(_avro_string(pair.key), _avro_string(pair.value)).cast("string"),
     )
+    pairs = F.array_join(each_pair, "").cast("binary")
     value = F.concat(
         _avro_string(F.col("user_id")),
         _varint(zigzag_time, max_bytes=10),
@@ -67,11 +70,12 @@ def _avro_string(text: Column) -> Column:
 
 def _varint(unsigned: Column, max_bytes: int = 5) -> Column:
     """A number in groups of seven bits, lowest first; a set top bit announces another."""
-    last = F.unhex(F.hex(unsigned))
+    lowest = unsigned.bitwiseAND(127).cast("int")
+    last = F.substring(F.lit(_ALL_BYTES), lowest + 1, 1)
     if max_bytes == 1:
         return last
     rest = F.shiftrightunsigned(unsigned, 7)
-    first = F.unhex(F.hex(unsigned.bitwiseAND(127) + 128))
+    first = F.substring(F.lit(_ALL_BYTES), lowest + 129, 1)
     return F.when(rest == 0, last).otherwise(F.concat(first, _varint(rest, max_bytes - 1)))
 
 
