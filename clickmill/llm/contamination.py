@@ -33,6 +33,9 @@ _BITMAP_WORDS = 1 << 21
 # A seed in more items than this is a stock phrase.
 _STOCK_ITEMS = 16
 
+# About how many documents of one seed, and of one item, may meet in a task.
+_DOCS_PER_SHARE = {"seed": 1_000_000, "item": 10_000}
+
 _ROW = "struct<id: long, hash: long>"
 
 _PRIME = (1 << 61) - 1
@@ -123,15 +126,25 @@ def find_contamination(
 
     # Each seed of an item that a document shares lets tiles cover at most `min_match` more words.
     reach = (F.col("count") * min_match + F.col("n_stock_words")) / F.col("n_words")
-    best = F.min(F.struct(-F.col("coverage"), "item.id", "coverage"))
-    leaks = (
-        suspects.select("doc", F.explode("hits").alias("seed"))
-        .join(broadcast_if_small(_telling_seeds(item_seeds, min_match, min_coverage)), "seed")
+    doc_seeds, telling = _deal_into_shares(
+        suspects.select("doc", F.explode("hits").alias("seed")),
+        _telling_seeds(item_seeds, min_match, min_coverage),
+        "seed",
+    )
+    pairs = (
+        doc_seeds.join(broadcast_if_small(telling), ["seed", "share"])
         .groupBy("doc", "item", "n_words", "n_stock_words")
         .count()
         .where(reach >= min_coverage)
-        .join(suspects.select("doc", "excerpt"), "doc")
-        .join(items.select("item", "words"), "item")
+        .select("doc", "item")
+        .checkpoint()
+    )
+
+    pairs, item_words = _deal_into_shares(pairs, items.select("item", "words"), "item")
+    best = F.min(F.struct(-F.col("coverage"), "item.id", "coverage"))
+    leaks = (
+        pairs.join(suspects.select("doc", "excerpt"), "doc")
+        .join(item_words, ["item", "share"])
         .withColumn("coverage", coverage.asNondeterministic()("words", "excerpt"))
         .where(F.col("coverage") >= min_coverage)
         .groupBy("doc")
@@ -164,6 +177,28 @@ def drop_contaminated(
     return docs.join(leaking, row == leaking.row, "left_anti")
 
 
+def _deal_into_shares(
+    of_docs: DataFrame, of_items: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a `share`, which spreads a popular `key` over many tasks of their join.
+
+    A passage may have leaked into a third of the corpus. Its documents are dealt into shares of
+    bounded size, and the benchmark's rows are copied to each.
+    """
+    popular = broadcast_if_small(
+        of_docs.groupBy(key)
+        .agg(F.ceil(F.count("*") / _DOCS_PER_SHARE[key]).alias("n_shares"))
+        .where(F.col("n_shares") > 1)
+    )
+    n_shares = F.coalesce("n_shares", F.lit(1))
+    one_share = F.pmod(F.xxhash64("doc"), n_shares)
+    every_share = F.explode(F.sequence(F.lit(0), n_shares - 1))
+    return (
+        of_docs.join(popular, key, "left").select(*of_docs.columns, one_share.alias("share")),
+        of_items.join(popular, key, "left").select(*of_items.columns, every_share.alias("share")),
+    )
+
+
 def _telling_seeds(item_seeds: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     """The seeds by which items have to be looked up, and how many words the others cover.
 

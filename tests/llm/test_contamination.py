@@ -103,3 +103,15 @@ def test_empty_tables(spark):
     assert contamination.find_contamination(documents(spark, []), items).collect() == []
     found = contamination.find_contamination(documents(spark, [prose(1, 20)]), benchmark(spark, []))
     assert tuples(found, *COLUMNS) == [(0, False, 0, None, None)]
+
+
+def test_an_item_in_many_documents_is_found_once_in_each(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(contamination, "_DOCS_PER_SHARE", {"seed": 7, "item": 4})
+    items = [" ".join(f"i{item}w{n}" for n in range(30)) for item in range(2)]
+    leaked = {doc_id: 0 for doc_id in range(0, 90, 3)} | {1: 1}
+    texts = [f"{prose(n, 40)} {items[leaked[n]] if n in leaked else ''}" for n in range(90)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.find_contamination(documents(spark, texts), benchmark).collect()
+    assert sorted((row.doc_id, row.n_items, row.item_id) for row in found) == [
+        (n, int(n in leaked), leaked.get(n)) for n in range(90)
+    ]
