@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import HOUR_MS, floor_div
@@ -23,14 +23,21 @@ MAX_BROADCAST_ROWS = 1_000_000
 _BAND_WIDTH = 1 << 20
 
 
+def store_and_count(table: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Store a table, and count in the same pass its rows that meet `condition`."""
+    ensure_checkpoint_dir(table.sparkSession)
+    counted = Observation()
+    stored = table.observe(counted, F.count_if(condition).alias("n_rows")).checkpoint()
+    return stored, counted.get["n_rows"]
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Store and count a table of short, fixed-width rows; mark it for broadcast if they are few.
 
     A larger table is joined through a shuffle as usual.
     """
-    ensure_checkpoint_dir(table.sparkSession)
-    table = table.checkpoint()
-    return F.broadcast(table) if table.count() <= max_rows else table
+    table, n_rows = store_and_count(table, F.lit(True))
+    return F.broadcast(table) if n_rows <= max_rows else table
 
 
 def lay_out(rows: DataFrame, order: Sequence[str]) -> DataFrame:
