@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.columns import millis
-from clickmill.operators.ordering import broadcast_if_small, number_rows
+from clickmill.operators.ordering import broadcast_if_small, number_rows, store_and_count
 from clickmill.schema import (
     ADD_TO_CART,
     ARCHIVED_EVENT,
@@ -46,6 +46,14 @@ _PAIR = ["user_id", "product_id"]
 # Users and products are scored against each other in blocks of about this many.
 _BLOCK_SIZE = 20_000
 
+# All users are scored against this many products, those of the largest norms.
+_FIRST_TIER = 512
+
+_SCORED = "user_id string, product_id string, score double"
+
+# Factors are 32-bit floats, so a bound on their product needs a little room.
+_ROUNDING = 1 + 1e-5
+
 _COUNTS = ("n_views", "n_carts", "n_purchases")
 
 
@@ -194,6 +202,7 @@ class Recommender:
 
     Alternating least squares learns from every interaction, at linear cost. An interaction counts
     for less the more products its user has, so a guest account does not relate all to all.
+    `n_scored` counts the pairs of a user and a product that have been scored.
     """
 
     def __init__(self, known: DataFrame, rank: int = 16, block_size: int = _BLOCK_SIZE):
@@ -204,8 +213,9 @@ class Recommender:
             number_rows(self.known.groupBy(key).count(), [], [key], number).checkpoint()
             for key, number in (("user_id", "user"), ("product_id", "item"))
         )
-        self._n_user_blocks = math.ceil(self._users.count() / block_size)
-        self._n_product_blocks = math.ceil(self._products.count() / block_size)
+        self._block_size = block_size
+        self._n_users, self._n_products = self._users.count(), self._products.count()
+        self.n_scored = 0
         self._ratings = (
             self.known.join(broadcast_if_small(self._users), "user_id")
             .join(broadcast_if_small(self._products.drop("count")), "product_id")
@@ -215,7 +225,7 @@ class Recommender:
 
     def recommend(self, count: int = 10) -> DataFrame:
         """Up to `count` new products per known user: user_id, place, product_id, score."""
-        if not self._n_user_blocks:
+        if not self._n_users:
             return self.most_popular(count)
         als = ALS(rank=self._rank, maxIter=8, regParam=0.1, implicitPrefs=True, alpha=10, seed=0)
         n_blocks = self.known.sparkSession.sparkContext.defaultParallelism
@@ -231,17 +241,54 @@ class Recommender:
         return self._best_unseen(users, products, count)
 
     def _best_unseen(self, users: DataFrame, products: DataFrame, count: int) -> DataFrame:
-        """Score each block of users against each block of products, and merge the blocks' best.
+        """Each user's best new products, exactly, without scoring every pair.
+
+        A score is at most the product of two norms. So products are visited by falling norm, in
+        tiers that grow fourfold, and a user drops out once no later product can make their list.
+        """
+        norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+        products = products.withColumn("minus_norm", -norm)
+        products = number_rows(products, [], ["minus_norm", "item"], "rank").checkpoint()
+        users, n_users = users.withColumn("norm", norm), self._n_users
+        by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
+        best = users.sparkSession.createDataFrame([], _SCORED).withColumn("place", F.lit(0))
+        first, end = 0, min(_FIRST_TIER, self._block_size)
+        while n_users and first < self._n_products:
+            tier = products.where(F.col("rank").between(first, end - 1))
+            n_in_tier = min(end, self._n_products) - first
+            best = (
+                self._score(users, n_users, tier, n_in_tier, count)
+                .union(best.drop("place"))
+                .withColumn("place", F.row_number().over(by_score))
+                .where(F.col("place") <= count)
+                .checkpoint()
+            )
+            self.n_scored += n_users * n_in_tier
+            first, end = end, 4 * end
+            if following := products.where(F.col("rank") == first).first():
+                last = best.where(F.col("place") == count).select("user_id", "score")
+                bound = F.col("norm") * -following.minus_norm * _ROUNDING
+                is_open = F.isnull("score") | (F.col("score") <= bound)
+                users = users.join(last, "user_id", "left").where(is_open).drop("score")
+                users, n_users = store_and_count(users, F.lit(True))
+        return best.select("user_id", "place", "product_id", "score")
+
+    def _score(
+        self, users: DataFrame, n_users: int, products: DataFrame, n_products: int, count: int
+    ) -> DataFrame:
+        """Score each block of users against each block of products, keeping the blocks' best.
 
         A user brings along only the known products of that block, however many they have in all.
         """
-        n_rows, n_columns = max(self._n_user_blocks, 1), max(self._n_product_blocks, 1)
-        row, column = F.col("user") % n_rows, F.col("item") % n_columns
+        n_rows, n_columns = (math.ceil(n / self._block_size) for n in (n_users, n_products))
+        row, column = F.pmod(F.xxhash64("user"), n_rows), F.col("rank") % n_columns
         every_row, every_column = (
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1))) for n in (n_rows, n_columns)
         )
-        seen = self._ratings.groupBy("user", column.alias("column")).agg(
-            F.collect_list("item").alias("seen")
+        seen = (
+            self._ratings.join(products.select("item", "rank"), "item")
+            .groupBy("user", column.alias("column"))
+            .agg(F.collect_list("item").alias("seen"))
         )
         user_blocks = (
             users.select("user", "user_id", "features", row.alias("row"))
@@ -254,15 +301,8 @@ class Recommender:
             .withColumn("row", every_row)
             .groupBy("row", "column")
         )
-        by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-        return (
-            user_blocks.cogroup(product_blocks)
-            .applyInArrow(
-                lambda users, products: _best_in_block(users, products, count),
-                "user_id string, product_id string, score double",
-            )
-            .select("user_id", F.row_number().over(by_score).alias("place"), "product_id", "score")
-            .where(F.col("place") <= count)
+        return user_blocks.cogroup(product_blocks).applyInArrow(
+            lambda users, products: _best_in_block(users, products, count), _SCORED
         )
 
     def hit_report(

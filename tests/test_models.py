@@ -100,6 +100,16 @@ def test_recommendations_do_not_depend_on_the_size_of_the_blocks(spark):
     assert shoppers.Recommender(known.limit(0)).recommend().collect() == []
 
 
+def test_users_stop_at_the_products_that_cannot_make_their_list(spark):
+    pairs = [(f"u{user}", f"p{product:03d}") for user in range(40) for product in range(user // 4)]
+    pairs += [("collector", f"p{product:03d}") for product in range(100)]
+    known = frame(spark, "user_id string, product_id string", pairs)
+    model = shoppers.Recommender(known, block_size=16)
+    offers = bag(model.most_popular(2), "user_id", "product_id")
+    assert offers[("u0", "p000")] == offers[("u39", "p010")] == 1 and len(offers) == 80
+    assert model.n_scored < 41 * 100 / 2
+
+
 def test_crawler_flags_agree_with_the_staff(spark, tables):
     rows = tuples(traffic.run_crawler_review_agreement(spark, tables))
     found = Counter({(flagged, verdict): n for flagged, verdict, n in rows})
