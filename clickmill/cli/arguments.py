@@ -35,6 +35,7 @@ _MEANINGS = {
     "set_aside": "folder for rows that cannot be used",
     "state": "folder for the job's progress, on the same file system as its outputs",
     "table": "catalog table",
+    "taken": "folder to which files move once their lines are stored",
     "target": "folder of the job's output",
     "topic": "folder in which a topic's deliveries arrive as Parquet files",
 }

@@ -4,6 +4,7 @@ from argparse import Namespace
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from clickmill import schema
 from clickmill.cli.arguments import add_run_time, command, read_events
@@ -12,6 +13,8 @@ from clickmill.plans import archive as archiving
 from clickmill.plans import avro_archive, landing
 from clickmill.plans import end_to_end as stages
 from clickmill.plans import transform as transforming
+from clickmill.plans.avro_catalog import AvroCatalog
+from clickmill.plans.price_history import load_prices
 from clickmill.schema import MAX_LINES_PER_FILE
 from clickmill.sources.folders import read_lines, register_archive, stream_options, table_name
 from clickmill.streaming.ingest import transform_incrementally
@@ -102,11 +105,21 @@ def transform_avro(spark: SparkSession, args: Namespace) -> dict:
 
 def transform_new_avro(spark: SparkSession, args: Namespace) -> dict:
     """Register an Avro archive, and transform the files that no earlier run has committed."""
-    avro_archive.register_avro_archive(spark, args.table, args.files)
+    names = args.job_name, args.database, args.table
     folders = args.files, args.processed, args.report, args.state
-    return avro_archive.transform_new_files(
-        spark, args.job_name, args.table, *folders, args.run_time
-    )
+    return avro_archive.transform_new_files(spark, *names, *folders, args.run_time)
+
+
+def catalog_avro(spark: SparkSession, args: Namespace) -> dict:
+    """Keep a table partitioned by date and hour over an Avro archive, and add what is new."""
+    catalog = AvroCatalog(spark, args.files, args.database, args.table, args.state)
+    counts = catalog.refresh()
+    if args.report:
+        folder, number = f"{args.report}/refresh={counts['refresh']}", counts["refresh"]
+        new = catalog.partitions().where(F.col("added_in") == number)
+        new.write.parquet(f"{folder}/partitions")
+        catalog.problems().where(F.col("refresh") == number).write.parquet(f"{folder}/problems")
+    return counts
 
 
 def verify_avro(spark: SparkSession, args: Namespace) -> dict:
@@ -132,6 +145,11 @@ def merge(spark: SparkSession, args: Namespace) -> dict:
     return {"merged": transforming.merge_load(load, args.load_no, args.target)}
 
 
+def price_history(spark: SparkSession, args: Namespace) -> dict:
+    """Apply a load of events to the table of the periods in which products kept their prices."""
+    return {"applied": load_prices(read_events(spark, args.events), args.load, args.target)}
+
+
 def end_to_end(spark: SparkSession, args: Namespace) -> dict:
     """Take new landed files through the archive and the catalog to the processed table."""
     lake = stages.Lake(args.lake)
@@ -178,8 +196,10 @@ def add_commands(commands) -> None:
     add_run_time(parser)
 
     add_run_time(command(commands, transform_avro, "files", "processed", "report"))
-    positionals = "job_name", "table", "files", "processed", "report", "state"
+    positionals = "job_name", "database", "table", "files", "processed", "report", "state"
     add_run_time(command(commands, transform_new_avro, *positionals))
+    parser = command(commands, catalog_avro, "files", "database", "table", "state")
+    parser.add_argument("--report", help="write the new partitions and problem files here")
     parser = command(commands, verify_avro, "files", "report")
     parser.add_argument("--batch-size", type=int, default=schema.BATCH_SIZE)
     command(commands, reconcile_avro, "topic", "files", "report")
@@ -192,4 +212,7 @@ def add_commands(commands) -> None:
     parser = command(commands, merge, "events", "target")
     parser.add_argument("--load-no", type=int, required=True, help="a load is merged only once")
 
+    parser = command(commands, price_history, "events", "target")
+    parser.add_argument("--load", required=True, help="a load of this name is applied only once")
+
     add_run_time(command(commands, end_to_end, "landing", "lake", "database", "table"))

@@ -12,16 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill import schema
 from clickmill.cli.arguments import add_run_time, command, seconds
 from clickmill.publishing import Journal, KeyedTable
-from clickmill.sources.folders import (
-    require_readable_names,
-    stream_options,
-    watch_flat_folder,
-    watch_landing,
-    watch_outbox,
-    watch_parquet,
-)
+from clickmill.sources.folders import stream_options, watch_outbox, watch_parquet
+from clickmill.sources.inbox import DrainedInbox, Inbox, watch_flat_folder, watch_landing
 from clickmill.streaming import aggregates, batchers, ingest
-from clickmill.streaming.runtime import CATCH_UP, Trigger, interval, supervise
+from clickmill.streaming.runtime import CATCH_UP, MAX_REWIND, Trigger, interval, supervise
 
 _LIVE_TABLES = {
     "hourly-counts": (aggregates.hourly_counts, aggregates.HOURLY_COUNTS_KEY),
@@ -60,25 +54,16 @@ def _wait(
 
 
 def _run_batcher(job: batchers.Batcher, args: Namespace) -> dict:
-    def tick() -> None:
-        job.tick()
-        if "landing" in args:
-            _inspect_landing(job.spark, args)
-
-    _wait([job.start(_trigger(args))], args, tick)
+    _wait([job.start(_trigger(args))], args, job.tick)
     if args.drain:
         job.drain()
     return job.journal.totals
 
 
-def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
+def _inbox(spark: SparkSession, args: Namespace) -> Inbox:
     return (watch_flat_folder if args.flat else watch_landing)(spark, args.landing, args.max_files)
 
 
-def _inspect_landing(spark: SparkSession, args: Namespace) -> None:
-    require_readable_names(spark, args.landing, 1 if args.flat else 2)
-
-
 def _events(spark: SparkSession, args: Namespace) -> DataFrame:
     if "/" in args.events:
         return watch_parquet(spark, args.events, schema.ARCHIVED_EVENT, args.max_files)
@@ -93,27 +78,39 @@ def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def watch(spark: SparkSession, args: Namespace) -> dict:
     """Watch a landing folder, and archive its events in batches by size or time."""
-    lines = _lines(spark, args)
+    inbox = _inbox(spark, args)
     job = batchers.LandingArchiver(
-        lines, args.archive, args.quarantine, args.state, args.batch_size, args.max_wait
+        inbox, args.archive, args.quarantine, args.state, args.batch_size, args.max_wait
     )
     return _run_batcher(job, args)
 
 
 def ingest_lines(spark: SparkSession, args: Namespace) -> dict:
     """Copy the lines of each new landing file to a table, once."""
-    query = ingest.ingest_lines(_lines(spark, args), args.target, args.state, _trigger(args))
-    _wait([query], args, partial(_inspect_landing, spark, args), _STEPS_PER_INSPECTION)
+    query = ingest.ingest_lines(_inbox(spark, args), args.target, args.state, _trigger(args))
+    _wait([query], args)
+    return Journal(spark, f"{args.state}/journal").totals
+
+
+def drain_landing(spark: SparkSession, args: Namespace) -> dict:
+    """Keep a landing folder empty: archive each *.json file by event hour, then move it away."""
+    options = {"depth": 1 if args.flat else 2, "suffix": ".json", "files_per_step": args.max_files}
+    inbox = DrainedInbox(spark, args.landing, args.taken, **options)
+    folders = args.archive, args.quarantine, args.state
+    _wait([ingest.archive_new_lines(inbox, *folders, _trigger(args))], args)
     return Journal(spark, f"{args.state}/journal").totals
 
 
+def _batching(args: Namespace) -> dict:
+    limits = {"size": args.batch_size, "max_wait": args.max_wait, "max_rewind": args.max_rewind}
+    return {**limits, "whole_keys": bool(args.outbox_topic)}
+
+
 def archive_topic(spark: SparkSession, args: Namespace) -> dict:
     """Archive a topic's Avro messages in batches, as Avro files."""
     deliveries = _deliveries(spark, args)
     folders = args.archive, args.quarantine, args.state
-    job = batchers.AvroArchiver(
-        deliveries, *folders, args.batch_size, args.max_wait, whole_keys=bool(args.outbox_topic)
-    )
+    job = batchers.AvroArchiver(deliveries, *folders, **_batching(args))
     return _run_batcher(job, args)
 
 
@@ -121,17 +118,16 @@ def batch_topic(spark: SparkSession, args: Namespace) -> dict:
     """Batch a topic's messages by size or time, whatever they hold."""
     deliveries = _deliveries(spark, args)
     folders = args.target, args.state
-    job = batchers.TopicBatcher(
-        deliveries, *folders, args.batch_size, args.max_wait, whole_keys=bool(args.outbox_topic)
-    )
+    job = batchers.TopicBatcher(deliveries, *folders, **_batching(args))
     return _run_batcher(job, args)
 
 
 def transform_topic(spark: SparkSession, args: Namespace) -> dict:
     """Append a topic's JSON events to a processed table."""
     deliveries = _deliveries(spark, args)
+    folders = args.processed, args.quarantine, args.state
     query = ingest.transform_topic(
-        deliveries, args.processed, args.quarantine, args.state, args.run_time, _trigger(args)
+        deliveries, *folders, args.run_time, _trigger(args), args.max_rewind
     )
     _wait([query], args)
     return Journal(spark, f"{args.state}/journal").totals
@@ -195,6 +191,10 @@ def _live_command(commands, run, *positionals: str, drains: bool = False) -> Arg
     parser.add_argument("--max-files", type=int, help="most input files per step")
     if "topic" in positionals:
         parser.add_argument("--outbox-topic", help="the folder is an outbox; read this topic of it")
+    if run in (archive_topic, batch_topic, transform_topic):
+        parser.add_argument(
+            "--max-rewind", type=seconds, default=MAX_REWIND, help="seconds to remember messages"
+        )
     if "landing" in positionals:
         parser.add_argument("--flat", action="store_true", help="files lie directly in the folder")
     parser.add_argument(
@@ -216,6 +216,7 @@ def add_commands(commands) -> None:
         parser.add_argument("--max-wait", type=seconds, default=schema.MAX_WAIT, help="in seconds")
 
     _live_command(commands, ingest_lines, "landing", "target")
+    _live_command(commands, drain_landing, "landing", "archive", "quarantine", "taken")
     add_run_time(_live_command(commands, transform_topic, "topic", "processed", "quarantine"))
 
     parser = _live_command(commands, drop_retries, "topic", "target", "set_aside")

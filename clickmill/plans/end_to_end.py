@@ -12,16 +12,17 @@ from clickmill.publishing import require_equal
 from clickmill.schema import ARCHIVED_EVENT, AVRO_TOPIC, PROCESSED, PROCESSED_FIELDS, RUN_TIME
 from clickmill.session import scratch_folder
 from clickmill.sources.folders import (
+    lines_of,
     numbered,
     register_archive,
     stream_options,
     table_name,
-    watch_landing,
     watch_outbox,
 )
+from clickmill.sources.inbox import watch_landing
 from clickmill.streaming.batchers import AvroArchiver
 from clickmill.streaming.ingest import transform_incrementally
-from clickmill.streaming.runtime import resume_journal
+from clickmill.streaming.runtime import journal_for
 
 
 @dataclass(frozen=True)
@@ -58,25 +59,13 @@ def landing_to_processed(
     """Archive the new landed lines that conform, register the archive, and transform what is new.
 
     Both stages remember their progress, so a run after a stop or a failure takes up the rest.
-    Every visible file counts, whatever its name. The counts are those of all runs so far, and
+    Every file counts, whatever its name. The counts are those of all runs so far, and
     must agree between the stages.
     """
-    progress = f"{lake.state}/archive"
-    journal = resume_journal(spark, progress, archive=lake.archive, quarantine=lake.quarantine)
-
-    def archive(lines: DataFrame, step_no: int) -> None:
-        if f"step-{step_no}" not in journal:
-            with journal.commit(f"step-{step_no}") as draft:
-                archive_conforming(draft, numbered(lines))
-
-    query = (
-        watch_landing(spark, landing, every_file=True)
-        .writeStream.foreachBatch(archive)
-        .option("checkpointLocation", f"{progress}/checkpoint/steps")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    inbox = watch_landing(spark, landing, every_file=True)
+    outputs = {"archive": lake.archive, "quarantine": lake.quarantine}
+    journal = journal_for(inbox, f"{lake.state}/archive", **outputs)
+    inbox.take(journal, lambda files, draft: archive_conforming(draft, numbered(lines_of(files))))
     register_archive(spark, database, table, lake.archive)
     archived = spark.readStream.options(**stream_options()).table(table_name(database, table))
     counts = transform_incrementally(archived, lake.processed, lake.state, "transform", run_time)

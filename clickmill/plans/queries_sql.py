@@ -10,6 +10,7 @@ from clickmill.functions.sql_parts import (
     PROPERTY_TEXTS,
     RUN_TIME,
     SCALARS,
+    VALID_PRICE,
     hourly,
     ms,
     price_text,
@@ -92,3 +93,26 @@ FROM (
             WHEN archived_at < TIMESTAMPTZ '2025-03-10 00:00:00+00' THEN 2 ELSE 3 END AS load_no
     FROM raw_events)
 GROUP BY {SCALARS}"""
+
+PRICE_PERIODS = f"""
+WITH points AS (
+    SELECT product_id, event_timestamp AS at_ms, min({VALID_PRICE}) AS price, count(*) AS n_seen
+    FROM raw_events
+    WHERE event_type IN ('add_to_cart', 'purchase') AND product_id <> ''
+        AND event_timestamp IS NOT NULL AND {VALID_PRICE} IS NOT NULL
+    GROUP BY ALL
+), changes AS (
+    SELECT *,
+        price IS DISTINCT FROM lag(price) OVER (PARTITION BY product_id ORDER BY at_ms) AS opens
+    FROM points
+), periods AS (
+    SELECT product_id, min(at_ms) AS valid_from_ms, price, sum(n_seen) AS n_observations
+    FROM (
+        SELECT *, count_if(opens) OVER (PARTITION BY product_id ORDER BY at_ms) AS period_no
+        FROM changes)
+    GROUP BY product_id, period_no, price
+)
+SELECT product_id, valid_from_ms,
+    lead(valid_from_ms) OVER (PARTITION BY product_id ORDER BY valid_from_ms) AS valid_to_ms,
+    price, CAST(n_observations AS BIGINT) AS n_observations
+FROM periods"""

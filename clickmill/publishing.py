@@ -163,7 +163,12 @@ class Draft(Entry):
 
     @cached_property
     def notes(self) -> dict:
-        return {"counts": {}, "schemas": {}, "replaces": {}}
+        return {"counts": {}, "schemas": {}, "replaces": {}, "lasting": {}}
+
+    @property
+    def lasting(self) -> dict:
+        """Notes that hold until a later step changes them."""
+        return self.notes["lasting"]
 
     def keep(self, name: str, rows: DataFrame) -> None:
         """Store state with its schema, for a later step or run to read with `table(name)`."""
@@ -173,7 +178,7 @@ class Draft(Entry):
         )
 
     def replace(self, name: str, partitions: list[str]) -> None:
-        """On publishing, first move these subfolders of an output into the entry's `replaced`."""
+        """On publishing, first move these paths of an output into the entry's `replaced`."""
         self.notes["replaces"][name] = partitions
 
     def split_off(self, part: str, name: str) -> None:
@@ -192,13 +197,13 @@ class Journal:
         self._storage = Storage(spark, folder)
         self._folder = self._storage.uri(folder)
         self._pending = f"{self._folder}/_pending"
-        self._outputs = {name: self._storage.uri(path) for name, path in (outputs or {}).items()}
+        self.outputs = {name: self._storage.uri(path) for name, path in (outputs or {}).items()}
         self._storage.make_folder(folder)
         self._entries: dict[str, Entry] = {}
         self._next_number = 0
         for numbered in self._storage.names(folder):
             self._register(numbered)
-        if self._outputs:
+        if self.outputs:
             self._undo(f"{self._folder}/_failed-{uuid.uuid4().hex}")
 
     def __contains__(self, name: str) -> bool:
@@ -220,9 +225,14 @@ class Journal:
         """The counts of all steps, added up."""
         return Counter(self.latest.notes["totals"] if self.latest else {})
 
+    @property
+    def lasting(self) -> dict:
+        """The lasting notes of all steps."""
+        return self.latest.notes.get("lasting", {}) if self.latest else {}
+
     def create_outputs(self) -> None:
         """Let readers find an empty folder wherever nothing has been published."""
-        for path in self._outputs.values():
+        for path in self.outputs.values():
             self._storage.make_folder(path)
 
     @contextmanager
@@ -238,7 +248,7 @@ class Journal:
             totals = self.totals
             totals.update(draft.counts)
             chains = self._plan(draft)
-            notes = {**draft.notes, "totals": totals}
+            notes = {**draft.notes, "totals": totals, "lasting": self.lasting | draft.lasting}
             self._storage.write_text(draft.path("notes"), json.dumps(notes))
             self._storage.write_text(draft.path("renames"), json.dumps(chains))
             self._storage.rename(folder, self._pending)
@@ -260,7 +270,7 @@ class Journal:
     def _plan(self, draft: Draft) -> list[Chain]:
         """A replaced partition leaves just before its successor arrives, in one chain."""
         chains: dict[str, Chain] = {}
-        for name, output in self._outputs.items():
+        for name, output in self.outputs.items():
             self._storage.make_folder(output.rpartition("/")[0])
             for partition in draft.notes["replaces"].get(name, []):
                 old, retired = f"{output}/{partition}", f"replaced/{name}/{partition}"

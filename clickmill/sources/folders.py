@@ -1,19 +1,17 @@
 """Folders as inputs: landing files, hourly archives, Avro files, catalog tables and topics.
 
-A landing folder is flat, or has one subfolder per producer. Its files must not change once they
-are visible: a stream reads each path once, and would miss lines that are appended later. A name
-that starts with a dot marks a file that is still being written.
+Readers of lines take every file, whatever its name starts with. For folders that keep growing,
+see `sources.inbox`.
 """
 
 import itertools
-import re
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickmill.functions.columns import is_landing_file, millis, producer_of
+from clickmill.functions.columns import millis, producer_of
 from clickmill.operators.ordering import POSITION, SLICE, number_placed
 from clickmill.operators.parsing import fail_on_malformed, origin_of, parse_events, strip_origin
 from clickmill.publishing import Storage
@@ -29,23 +27,16 @@ from clickmill.schema import (
     avro_schema,
 )
 from clickmill.session import ensure_checkpoint_dir, scratch_folder
+from clickmill.sources.listing import Files, relative_path
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
-# A landing folder that is copied back or caught up on must not lose them.
+# A table that is copied back or caught up on must not lose them.
 FOREVER = timedelta(days=36_500)
 
-_SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
-_NO_INPUT = re.compile(r"/\.|/_(SUCCESS|temporary|spark_metadata)(/|$)")
+# How many partitions one statement adds to a catalog.
+PARTITIONS_AT_ONCE = 1000
 
-# Folder names such as event_date=... stay part of the path and do not become columns.
-_ALL_FILES = {"recursiveFileLookup": "true"}
-
-
-def relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
-    """The path below the folder `root` of the row's file, or of the file named in `uri`."""
-    depth = re.sub(_SCHEME_AND_HOST, "", Storage(spark, root).uri(root)).rstrip("/").count("/")
-    below = F.regexp_replace(uri, f"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+_BYTES = "ISO-8859-1"
 
 
 def stream_options(max_files_per_step: int | None = None) -> dict[str, str]:
@@ -54,22 +45,6 @@ def stream_options(max_files_per_step: int | None = None) -> dict[str, str]:
     return {"maxFileAge": f"{millis(FOREVER)}ms", **limit}
 
 
-def require_readable_names(spark: SparkSession, root: str, depth: int | None = None) -> None:
-    """Fail if a name below `root` starts with an underscore, since Spark skips those in silence.
-
-    With a `depth`, only *.json files exactly that deep matter. What Spark's writers leave behind
-    is no input.
-    """
-    storage = Storage(spark, root)
-    for level in range(depth) if depth else itertools.count():
-        if level and not any(storage.matches(root, "/".join("*" * level))):
-            return
-        rest = "/*" * (depth - level - 1) + ".json" if depth else ""
-        for path in storage.matches(root, "*/" * level + "_*" + rest):
-            if not _NO_INPUT.search(path.removeprefix(storage.uri(root))):
-                raise ValueError(f"Spark would skip {path}. Rename it without the underscore.")
-
-
 def watch_parquet(
     spark: SparkSession,
     folder: str,
@@ -82,19 +57,53 @@ def watch_parquet(
     return reader.options(**stream_options(max_files_per_step)).parquet(folder)
 
 
-def scan_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every file below `root`, with its file_path, producer and arrived_at.
+def lines_of(files: Files) -> DataFrame:
+    """The lines of `files` with file_path, producer and arrived_at, ready to be `numbered`.
 
     A file's lines count as having arrived when it was last modified.
     """
-    require_readable_names(spark, root)
-    return _with_origin(spark.read.options(**_ALL_FILES).text(root), root).drop(SLICE)
+    text = files.scan(files.listed.sparkSession.read.format("text").schema("value string"))
+    return text.select(
+        "file_path",
+        SLICE,
+        F.col("modified_at").alias("arrived_at"),
+        F.col("value").alias("line"),
+        producer_of("file_path").alias("producer"),
+    )
+
+
+def lines_of_small_files(files: Files) -> DataFrame:
+    """The same as `numbered(lines_of(files))`, without its shuffles. Each file must fit one row."""
+    reader = files.listed.sparkSession.read.format("text").schema("value string")
+    # In this encoding every byte is one character, so invalid UTF-8 stays as it is.
+    text = F.decode(F.col("value").cast("binary"), _BYTES)
+    lines = F.split(F.regexp_replace(text, r"\A\xEF\xBB\xBF|(\r\n?|\n)\z", ""), r"\r\n?|\n")
+    return (
+        files.scan(reader.option("wholetext", True))
+        .select("file_path", "modified_at", F.posexplode(lines).alias("place", "line"))
+        .select(
+            "file_path",
+            F.col("modified_at").alias("arrived_at"),
+            F.encode("line", _BYTES).cast("string").alias("line"),
+            producer_of("file_path").alias("producer"),
+            (F.col("place") + 1).alias("line_no"),
+        )
+    )
+
+
+def all_files(spark: SparkSession, root: str) -> Files:
+    """Every file below `root`. Copies of those with hidden names stay in the shared folder."""
+    return Files.below(spark, root, scratch_folder(spark, "copies"))
+
+
+def scan_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every file below `root`, with its file_path, producer and arrived_at."""
+    return lines_of(all_files(spark, root)).drop(SLICE)
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Like `scan_lines`, with each line's line_no, which costs a second pass."""
-    require_readable_names(spark, root)
-    return numbered(_with_origin(spark.read.options(**_ALL_FILES).text(root), root))
+    return numbered(lines_of(all_files(spark, root)))
 
 
 def read_events(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -106,44 +115,6 @@ def read_events(spark: SparkSession, root: str, strict: bool = False) -> DataFra
     return parse_events(fail_on_malformed(lines) if strict else lines)
 
 
-def watch_landing(
-    spark: SparkSession, root: str, max_files_per_step: int | None = None, every_file: bool = False
-) -> DataFrame:
-    """A stream of the lines of new files. Jobs pass each step of it through `numbered`.
-
-    Unless `every_file` is set, only <producer>/<name>.json counts, so that unfinished .tmp
-    files and subfolders are left alone.
-    """
-    require_readable_names(spark, root, None if every_file else 2)
-    reader = spark.readStream.options(**_ALL_FILES, **stream_options(max_files_per_step))
-    if every_file:
-        return _with_origin(reader.text(root), root)
-    lines = _with_origin(reader.option("pathGlobFilter", "*.json").text(root), root)
-    return lines.where(is_landing_file("file_path"))
-
-
-def watch_flat_folder(
-    spark: SparkSession, root: str, max_files_per_step: int | None = None
-) -> DataFrame:
-    """Like `watch_landing`, for the *.json files directly in `root`, which is the one producer."""
-    require_readable_names(spark, root, 1)
-    reader = spark.readStream.options(**_ALL_FILES, **stream_options(max_files_per_step))
-    return (
-        _with_origin(reader.option("pathGlobFilter", "*.json").text(root), root)
-        .where(~F.col("file_path").contains("/"))
-        .withColumn("producer", F.lit(Storage(spark, root).uri(root).rpartition("/")[2]))
-    )
-
-
-def _with_origin(text: DataFrame, root: str) -> DataFrame:
-    return text.select(
-        relative_path(text.sparkSession, root).alias("file_path"),
-        F.col("_metadata.file_block_start").alias(SLICE),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("line"),
-    ).withColumn("producer", producer_of("file_path"))
-
-
 def numbered(lines: DataFrame) -> DataFrame:
     """Give freshly read lines their line_no, from 1. Lines that have one pass through.
 
@@ -208,18 +179,17 @@ def read_hour(
     return spark.read.format(file_format).schema(schema).load(folder)
 
 
-def read_avro_events(spark: SparkSession, root: str, up_to_damage: bool = False) -> DataFrame:
-    """The records of all files below `root`, in the declared schema, with their file_path.
+def read_avro_events(spark: SparkSession, root: str) -> DataFrame:
+    """The records of the files below `root`, in the declared schema, with their file_path.
 
     Fields match by name: those that a file lacks take their defaults, and further ones are
-    ignored. Any error fails the read, unless `up_to_damage` is set: then a damaged file gives its
-    whole blocks before the damage. Spark cannot tell damage from a storage error, so the jobs that
-    set it count the records against `plans.avro_archive.examine_files`.
+    ignored. Any error fails the read. For folders that other programs have written, with damaged
+    files or hidden names, there is `sources.avro_files`.
     """
     records = (
         spark.read.format(AVRO_FORMAT)
         .schema(EVENT)
-        .options(avroSchema=avro_schema(), ignoreCorruptFiles=up_to_damage, **_ALL_FILES)
+        .options(avroSchema=avro_schema(), recursiveFileLookup=True)
         .load(root)
     )
     return records.select(relative_path(spark, root).alias("file_path"), *EVENT_FIELDS)
@@ -233,10 +203,18 @@ def table_name(database: str, table: str) -> str:
     return f"{_quoted(database)}.{_quoted(table)}"
 
 
+def sql_text(text: str) -> str:
+    """`text` as a string literal."""
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+
+
 def _location(spark: SparkSession, path: str) -> str:
     """The catalog would look for a relative path in its warehouse, so paths are given in full."""
-    escaped = Storage(spark, path).uri(path).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+    return f"LOCATION {sql_text(Storage(spark, path).uri(path))}"
+
+
+def create_database(spark: SparkSession, database: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
 
 
 def scratch_database(spark: SparkSession) -> str:
@@ -247,18 +225,27 @@ def scratch_database(spark: SparkSession) -> str:
     return database
 
 
-def register_archive(spark: SparkSession, database: str, table: str, root: str) -> None:
-    """Register JSON events under event_date=/hour= folders, and all partitions found there.
+def register_archive(spark: SparkSession, database: str, table: str, root: str) -> list[str]:
+    """Register JSON events under event_date=/hour= folders; return the partitions that were new.
 
-    Call it again to make new partitions visible.
+    Call it again to make further ones visible. It lists hour folders and never their files, and
+    sends the catalog only those that it lacks.
     """
-    name = table_name(database, table)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    name, storage = table_name(database, table), Storage(spark, root)
+    create_database(spark, database)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({EVENT}, {HOURLY}) USING json "
         f"PARTITIONED BY (event_date, hour) {_location(spark, root)}"
     )
-    spark.catalog.recoverPartitions(name)
+    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    folders = storage.matches(root, "event_date=????-??-??/hour=[0-2][0-9]")
+    new = sorted({folder.removeprefix(f"{storage.uri(root)}/") for folder in folders} - known)
+    for some in itertools.batched(new, PARTITIONS_AT_ONCE):
+        values = ([sql_text(key.partition("=")[2]) for key in one.split("/")] for one in some)
+        specs = (f"PARTITION (event_date = {day}, hour = {hour})" for day, hour in values)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
+    spark.catalog.refreshTable(name)
+    return new
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

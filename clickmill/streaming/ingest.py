@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.columns import HOUR_MS, floor_div, micros, millis, partition_keys
 from clickmill.operators.messages import decode_json
+from clickmill.plans.archive import archive_timed
 from clickmill.plans.transform import process_events
-from clickmill.publishing import Journal, Storage, publishing
+from clickmill.publishing import Draft, Journal, Storage, publishing
 from clickmill.schema import (
     ARCHIVED_EVENT,
     HOURLY,
@@ -27,13 +28,17 @@ from clickmill.schema import (
 )
 from clickmill.session import ensure_checkpoint_dir, scratch_folder
 from clickmill.sources.folders import numbered, stream_options
+from clickmill.sources.inbox import Inbox
 from clickmill.streaming.runtime import (
     CATCH_UP,
+    MAX_REWIND,
     Replay,
     Trigger,
     interval,
+    journal_for,
     require_checkpoint,
     resume_journal,
+    start_steps,
     state_settings,
     unseen_messages,
 )
@@ -45,25 +50,29 @@ MAX_PARTITION_LAG = timedelta(minutes=10)
 
 
 def ingest_lines(
-    lines: DataFrame, output: str, state: str, trigger: Trigger = CATCH_UP
+    inbox: Inbox, output: str, state: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
     """Copy the lines of each new landing file, once and unparsed, to a Parquet table."""
-    spark = lines.sparkSession
-    journal = resume_journal(spark, state, lines=output)
 
-    def copy(rows: DataFrame, step_no: int) -> None:
-        if f"step-{step_no}" in journal:
-            return
-        with journal.commit(f"step-{step_no}") as draft:
-            numbered(rows).write.parquet(draft.path("lines"))
-            written = spark.read.schema(LANDED_LINE).parquet(draft.path("lines"))
-            draft.counts["lines"] = written.count()
+    def copy(lines: DataFrame, draft: Draft) -> None:
+        numbered(lines).write.parquet(draft.path("lines"))
+        written = inbox.spark.read.schema(LANDED_LINE).parquet(draft.path("lines"))
+        draft.counts["lines"] = written.count()
 
-    return (
-        lines.writeStream.foreachBatch(copy)
-        .option("checkpointLocation", f"{state}/checkpoint/steps")
-        .trigger(**trigger)
-        .start()
+    return start_steps(inbox, journal_for(inbox, state, lines=output), state, copy, trigger)
+
+
+def archive_new_lines(
+    inbox: Inbox, archive: str, quarantine: str, state: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
+    """File the lines of each new landing file under their own date and hour, or in quarantine.
+
+    With a `DrainedInbox` this keeps a landing folder empty. A file leaves it only after all its
+    lines are committed, and a stop in between neither loses nor repeats one.
+    """
+    journal = journal_for(inbox, state, archive=archive, quarantine=quarantine)
+    return start_steps(
+        inbox, journal, state, lambda lines, draft: archive_timed(draft, numbered(lines)), trigger
     )
 
 
@@ -104,6 +113,7 @@ def transform_topic(
     state: str,
     run_time: datetime | None = None,
     trigger: Trigger = CATCH_UP,
+    max_rewind: timedelta = MAX_REWIND,
 ) -> StreamingQuery:
     """Validate JSON messages and append each event, with its offset, to the processed table."""
     spark = deliveries.sparkSession
@@ -116,7 +126,7 @@ def transform_topic(
         is_event, stamp = F.col("status") == "event", run_time or datetime.now(UTC)
         with journal.commit(f"step-{step_no}") as draft:
             messages = (
-                decode_json(unseen_messages(rows, journal, draft))
+                decode_json(unseen_messages(rows, journal, draft, max_rewind))
                 .withColumn("payload", F.when(~is_event, F.col("payload")))
                 .checkpoint()
             )
@@ -225,7 +235,7 @@ def enqueue_backlog(rows: DataFrame, queue: str, row_cap: int) -> int:
 def work_off_backlog(
     spark: SparkSession, schema: str, queue: str, output: str, state: str, files_per_step: int
 ) -> Journal:
-    """Append a queue's rows to `output` in bounded steps; the journal holds each step's count."""
+    """Append a queue's rows to `output` in bounded steps; the journal holds their counts."""
     journal = resume_journal(spark, state, rows=output)
 
     def append(rows: DataFrame, step_no: int) -> None:

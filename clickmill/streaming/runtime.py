@@ -7,19 +7,20 @@ same folders continues where it stopped.
 
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.functions.columns import millis
+from clickmill.functions.columns import micros, millis
 from clickmill.operators.ordering import broadcast_if_small
 from clickmill.publishing import Draft, Journal, Storage
 from clickmill.schema import MESSAGE_KEY, MESSAGE_ORIGIN
 from clickmill.session import settings
 from clickmill.sources.folders import watch_parquet
+from clickmill.sources.inbox import Inbox
 
 Trigger = Mapping[str, bool | str]
 CATCH_UP = {"availableNow": True}
@@ -38,6 +39,9 @@ _STATE_STORE = {
 
 REPLAY_STEPS = 3
 
+# How far a topic can be delivered again without doubling messages: a broker's usual retention.
+MAX_REWIND = timedelta(days=7)
+
 
 def interval(span: timedelta) -> str:
     return f"{millis(span)} milliseconds"
@@ -52,15 +56,85 @@ def require_checkpoint(spark: SparkSession, state: str) -> None:
         raise RuntimeError(f"The job has written before, but {state}/checkpoint is gone.")
 
 
+class StepJournal(Journal):
+    """The journal of a job that never ends, in its `state` folder.
+
+    Opening it costs the same at any age, since old entries move to its subfolder _expired. Only
+    the newest stay, and those whose note `needed_until` has not fallen behind the lasting note
+    `horizon`. No job reads what an expired entry holds.
+    """
+
+    KEPT_ENTRIES = 100
+
+    def __init__(self, spark: SparkSession, state: str, **outputs: str):
+        super().__init__(spark, f"{state}/journal", outputs)
+        self._expired = f"{self._folder}/_expired"
+        self.create_outputs()
+
+    def __contains__(self, name: str) -> bool:
+        return super().__contains__(name) or self._storage.exists(f"{self._expired}/{name}")
+
+    @contextmanager
+    def commit(self, name: str) -> Iterator[Draft]:
+        with super().commit(name) as draft:
+            yield draft
+        for old_name, entry in list(self._entries.items())[: -self.KEPT_ENTRIES]:
+            needed_until = entry.notes.get("needed_until")
+            if needed_until is not None and needed_until >= self.lasting["horizon"]:
+                return
+            self._storage.make_folder(self._expired)
+            self._storage.rename(entry.folder, f"{self._expired}/{old_name}")
+            del self._entries[old_name]
+
+
 def resume_journal(spark: SparkSession, state: str, **outputs: str) -> Journal:
     """Open a job's journal: undo a half-published step, and see that the checkpoint is there."""
-    journal = Journal(spark, f"{state}/journal", outputs)
-    journal.create_outputs()
+    journal = StepJournal(spark, state, **outputs)
     if journal.latest:
         require_checkpoint(spark, state)
     return journal
 
 
+def journal_for(source: DataFrame | Inbox, state: str, **outputs: str) -> Journal:
+    """The journal of a job on `source`. An inbox keeps its progress there, in its manifest."""
+    if isinstance(source, Inbox):
+        return StepJournal(source.spark, state, manifest=f"{state}/manifest", **outputs)
+    return resume_journal(source.sparkSession, state, **outputs)
+
+
+def start_steps(
+    source: DataFrame | Inbox,
+    journal: Journal,
+    state: str,
+    handle: Callable[[DataFrame, Draft], None],
+    trigger: Trigger = CATCH_UP,
+    lock: AbstractContextManager | None = None,
+) -> StreamingQuery:
+    """Start a query that commits each step of a stream's rows, or of an inbox's lines, once.
+
+    An inbox is no source of Spark's. Its query has one row per trigger, which sets the pace.
+    """
+
+    def of_stream(rows: DataFrame, step_no: int) -> None:
+        if f"step-{step_no}" not in journal:
+            with lock or nullcontext(), journal.commit(f"step-{step_no}") as draft:
+                handle(rows, draft)
+
+    def of_inbox(beat: DataFrame, step_no: int) -> None:
+        source.take(journal, lambda files, draft: handle(source.lines(files), draft), lock)
+
+    stream, step = source, of_stream
+    if isinstance(source, Inbox):
+        beats = source.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+        stream, step = beats.load(), of_inbox
+    return (
+        stream.writeStream.foreachBatch(step)
+        .option("checkpointLocation", f"{state}/checkpoint/steps")
+        .trigger(**trigger)
+        .start()
+    )
+
+
 @contextmanager
 def state_settings(
     spark: SparkSession, partitions: int | None, conf: Mapping[str, str] | None = None
@@ -93,19 +167,28 @@ def supervise(
             query.stop()
 
 
-def unseen_messages(deliveries: DataFrame, journal: Journal, draft: Draft) -> DataFrame:
+def unseen_messages(
+    deliveries: DataFrame, journal: Journal, draft: Draft, max_rewind: timedelta = MAX_REWIND
+) -> DataFrame:
     """A step's messages without redeliveries, in whatever order offsets arrive.
 
     Each step stores the keys that it was given. A redelivery has the appended_at of its original,
     so only the steps whose times overlap this one's are consulted: none for a topic that moves
-    forward, and as many as a rewind reaches. Keep journal entries for as long as that can be.
+    forward, and as many as a rewind reaches.
+
+    Keys may expire once they are `max_rewind` behind the newest message. A message that old is
+    never dropped for it: unless its key is still there it passes. It counts as `beyond_rewind`.
     """
     span, appended_us = Observation(), F.unix_micros("appended_at")
-    timed = deliveries.observe(span, F.min(appended_us), F.max(appended_us))
+    horizon = journal.lasting.get("horizon")
+    is_beyond = appended_us < F.lit(horizon).cast("bigint")
+    timed = deliveries.observe(span, F.min(appended_us), F.max(appended_us), F.count_if(is_beyond))
     draft.keep("seen", timed.select(*MESSAGE_KEY))
-    first, last = span.get.values()
+    first, last, n_beyond = span.get.values()
     if first is None:
         return deliveries
+    if n_beyond:
+        draft.counts["beyond_rewind"] = n_beyond
 
     overlapping, newest = [], last
     for entry in reversed(journal.entries):
@@ -115,7 +198,8 @@ def unseen_messages(deliveries: DataFrame, journal: Journal, draft: Draft) -> Da
                 break
             if times["first"] <= last and first <= times["last"]:
                 overlapping.append(entry.path("seen"))
-    draft.notes["appended"] = {"first": first, "last": last, "newest": newest}
+    draft.notes.update(appended={"first": first, "last": last, "newest": newest}, needed_until=last)
+    draft.lasting["horizon"] = newest - micros(max_rewind)
     messages = deliveries.distinct()
     if not overlapping:
         return messages

@@ -155,6 +155,9 @@ def read_avro_file(content: bytes) -> list[dict]:
                 return records
             deflated = header.get("avro.codec") == b"deflate"
             block = AvroInput(zlib.decompress(data, wbits=-15) if deflated else data)
-            records += [block.record(fields) for _ in range(count)]
+            decoded = [block.record(fields) for _ in range(count)]
+            if block.read(1) or count < 0:
+                return records
+            records += decoded
     except ValueError:
         return records

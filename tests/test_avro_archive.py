@@ -1,15 +1,20 @@
 """The damaged files in this module are made up for the tests."""
 
+import itertools
+import random
+from collections import Counter
 from datetime import date
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clickmill.plans import avro_archive
+from clickmill.plans.avro_catalog import AvroCatalog
 from clickmill.publishing import AuditError
 from clickmill.schema import AVRO_FIELDS, AVRO_FORMAT, EVENT_FIELDS
-from clickmill.sources.folders import read_avro_events, scratch_database
+from clickmill.session import settings
+from clickmill.sources.folders import scratch_database
+from clickmill.sources.listing import Files
 from tests import plain
 from tests.support import (
     START_MS,
@@ -20,6 +25,7 @@ from tests.support import (
     events,
     failing_rename,
     line,
+    plan_of,
     read_processed,
     tuples,
     visible_files,
@@ -28,6 +34,8 @@ from tests.support import (
 
 FIELDS, RECORD = list(AVRO_FIELDS), plain.avro_record(event())
 WHOLE = plain.avro_file(FIELDS, [[RECORD] * 2, [RECORD] * 3], "deflate")
+BAD_BLOCK = plain.avro_file(FIELDS, [[RECORD] * 2, [RECORD, RECORD[:-3]], [RECORD]], "deflate")
+MARK = WHOLE[-16:]
 HOUR = "shop/event_date=2025-03-08/hour=23"
 
 OLD_FIELDS = [field for field in FIELDS if "default" not in field]
@@ -69,60 +77,140 @@ def test_files_of_all_versions_are_read_up_to_their_damage_which_is_reported(spa
     ]
 
 
-def test_a_storage_error_never_passes_for_damage(spark, tmp_path, monkeypatch):
-    root = write_files(tmp_path / "in", {"a.avro": WHOLE})
-    folders = root, str(tmp_path / "out"), str(tmp_path / "report")
-    with monkeypatch.context() as patch, pytest.raises(AuditError):
-        interrupted = read_avro_events(spark, root).limit(2)
-        patch.setattr(avro_archive, "read_avro_events", lambda *_, **__: interrupted)
-        avro_archive.transform_avro_files(spark, *folders)
-
+def test_a_storage_error_never_passes_for_damage(spark, tmp_path):
     # The local file system refuses a file that does not match its checksums.
-    write_files(tmp_path / "in", {".a.avro.crc": b"crc\0\0\0\2\0" + bytes(64)})
-    with pytest.raises(Exception, match="Checksum"):
+    files = {"a.avro": WHOLE, ".a.avro.crc": b"crc\0\0\0\2\0" + bytes(64), "b.avro": WHOLE}
+    folders = write_files(tmp_path / "in", files), str(tmp_path / "out"), str(tmp_path / "report")
+    with pytest.raises(AuditError, match="a.avro is sound"):
         avro_archive.transform_avro_files(spark, *folders)
     assert visible_files(tmp_path / "out") == []
 
 
-@settings(max_examples=500, deadline=None)
-@given(st.data(), st.sampled_from(["null", "deflate"]), st.binary(max_size=12))
-def test_no_content_stops_the_examination(data, codec, noise):
-    content = plain.avro_file(FIELDS, [[RECORD] * 2, [RECORD]], codec)
-    cut = data.draw(st.integers(0, len(content)))
-    found = avro_archive.examine_content(content[:cut] + noise + content[cut + len(noise) :], True)
-    assert found["status"] in ("no_header", "damaged", "intact") and found["n_records"] in (0, 2, 3)
+def numbered_blocks(n_blocks: int, n_records: int) -> list[list[bytes]]:
+    numbers = itertools.batched(range(n_blocks * n_records), n_records)
+    return [[plain.avro_record(event(event_timestamp=n)) for n in own] for own in numbers]
 
 
-def test_the_codecs_that_spark_writes_are_understood(spark, tmp_path):
-    for codec in ("uncompressed", "deflate", "snappy", "bzip2", "zstandard"):
+def test_a_bad_block_ends_its_file_in_whichever_split_it_lies(spark, tmp_path):
+    faults = {
+        "cut_record": lambda block: [*block[:-1], block[-1][:-3]],
+        "bad_first": lambda block: [b"\x7f" + block[0], *block[1:]],
+        "left_over": lambda block: [*block[:-1], block[-1] + b"\0"],
+    }
+    files, expected = {"whole.avro": plain.avro_file(FIELDS, numbered_blocks(12, 4))}, {}
+    for (name, fault), bad in itertools.product(faults.items(), range(12)):
+        blocks = numbered_blocks(12, 4)
+        blocks[bad] = fault(blocks[bad])
+        path = f"{'_' * (bad == 5)}{name}{bad}.avro"
+        files[path], expected[path] = plain.avro_file(FIELDS, blocks), 4 * bad
+    parts = files["whole.avro"].split(MARK)
+    for bad in range(12):
+        before, behind = MARK.join(parts[: bad + 2]), MARK.join(parts[bad + 2 :])
+        files[f"mark{bad}.avro"] = before + bytes(16) + behind
+        expected[f"mark{bad}.avro"] = 4 * bad
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        reading = avro_archive.read_folder(spark, write_files(tmp_path, files))
+    assert bag(reading.verdicts, "file_path", "status", "n_records") == Counter(
+        [("whole.avro", "intact", 48), *((name, "damaged", n) for name, n in expected.items())]
+    )
+    expected["whole.avro"] = 48
+    assert bag(reading.records, "file_path", "event_timestamp") == Counter(
+        (name, number) for name, n in expected.items() for number in range(n)
+    )
+
+
+def test_any_changed_byte_gives_what_a_plain_reader_finds(spark, tmp_path):
+    rng, files = random.Random(0), {}
+    for number in range(300):
+        codec = rng.choice(["null", "deflate"])
+        content = bytearray(plain.avro_file(FIELDS, numbered_blocks(3, 3), codec))
+        content[rng.randrange(content.index(MARK), len(content))] = rng.randrange(128)
+        files[f"{number}.avro"] = bytes(content)
+    reading = avro_archive.read_folder(spark, write_files(tmp_path, files))
+    found = dict(tuples(reading.verdicts, "file_path", "n_records"))
+    assert set(found.values()) == {0, 3, 6, 9}
+    assert bag(reading.records, "file_path") == {(name,): n for name, n in found.items() if n}
+    # Inflated garbage may be invalid UTF-8, which Spark's reader takes and the plain one refuses.
+    for name, content in files.items():
+        if b"deflate" not in content:
+            assert found[name] == len(list(plain.read_avro_file(content))), name
+
+
+def test_all_codecs_and_named_types_are_intact(spark, tmp_path):
+    for codec in ("uncompressed", "deflate", "snappy", "bzip2", "xz", "zstandard"):
         rows = events(spark, [event()] * 3).coalesce(1)
-        rows.write.format(AVRO_FORMAT).option("compression", codec).save(str(tmp_path / codec))
-    found = avro_archive.examine_files(spark, str(tmp_path), decode=True)
-    assert bag(found, "status", "n_records") == {("intact", 3): 5}
+        rows.write.format(AVRO_FORMAT).option("compression", codec).save(f"{tmp_path}/in/{codec}")
+    colour = {"type": "enum", "name": "Colour", "symbols": ["red", "blue"]}
+    named = [{"name": "a", "type": colour}, {"name": "b", "type": "Colour"}]
+    text_time = [{"name": "event_timestamp", "type": "string"}]
+    files = {
+        "named.avro": plain.avro_file(named, [[b"\0\2"] * 3]),
+        "text_time.avro": plain.avro_file(text_time, [[plain.avro_bytes("noon")] * 3, []]),
+    }
+    root, report = write_files(tmp_path / "in", files), str(tmp_path / "report")
+    counts = avro_archive.verify_avro_archive(spark, root, report)
+    assert counts == {"files": 8, "records": 24, "failed": 0}
 
 
 def test_a_second_run_adds_only_new_files_and_a_failed_one_nothing(spark, tmp_path, monkeypatch):
-    table = f"{scratch_database(spark)}.events"
+    names = scratch_database(spark), "events"
     folders = [str(tmp_path / name) for name in ("in", "out", "report", "state")]
 
     def run(job_name, day):
-        avro_archive.register_avro_archive(spark, table, folders[0])
-        avro_archive.transform_new_files(spark, job_name, table, *folders, at(day * 86_400))
+        avro_archive.transform_new_files(spark, job_name, *names, *folders, at(day * 86_400))
 
     def rows_per_run():
         return sorted(bag(read_processed(spark, folders[1]), "processing_timestamp").items())
 
     write_files(tmp_path / "in", {f"{HOUR}/a b+%41.avro": WHOLE, "empty.avro": b""})
     run("nightly", 0)
-    write_files(tmp_path / "in", {f"{HOUR}/late.avro": WHOLE[:-1]})
+    write_files(tmp_path / "in", {f"{HOUR}/late.avro": BAD_BLOCK})
     with failing_rename(monkeypatch, "processing_date=2025-03-09"):
         run("nightly", 1)
     assert rows_per_run() == [((at(0),), 5)]
     run("nightly", 1)
+    assert spark.table(".".join(names)).count() == 7
+
+    # A file that a run has committed is never opened again.
+    scanned, scan = [], Files.scan
+    monkeypatch.setattr(Files, "scan", lambda *own: scanned.extend(own[0].paths) or scan(*own))
+    write_files(tmp_path / "in", {"next.avro": WHOLE})
     run("nightly", 2)
+    run("nightly", 3)
+    assert [path.rpartition("/")[2] for path in scanned] == ["next.avro"]
     assert sorted(tuples(spark.read.parquet(folders[2]), "status")) == [("damaged",), ("empty",)]
-    run("other", 3)
-    assert rows_per_run() == [((at(0),), 5), ((at(86_400),), 2), ((at(3 * 86_400),), 7)]
+    run("other", 4)
+    assert [n for _, n in rows_per_run()] == [5, 2, 5, 12]
+
+
+def test_a_catalog_adds_new_partitions_prunes_them_and_mends_what_would_be_misread(spark, tmp_path):
+    database, root = scratch_database(spark), tmp_path / "it's"
+    earlier, other = "shop/event_date=2025-03-07/hour=05", "o'ther/event_date=2025-03-08/hour=23"
+    strays = {"stray.avro": WHOLE, "shop/event_date=2025-02-30/hour=01/a.avro": WHOLE}
+    loads = [
+        {f"{HOUR}/a.avro": WHOLE, f"{HOUR}/cut.avro": WHOLE[:-1], f"{HOUR}/a.tmp": WHOLE} | strays,
+        {f"{HOUR}/bad.avro": BAD_BLOCK, f"{other}/a.avro": WHOLE, f"{earlier}/e.avro": b""},
+        {f"{HOUR}/_late.avro": WHOLE, f"{earlier}/a.avro": WHOLE},
+        {},
+    ]
+    found = []
+    for files in loads:
+        catalog = AvroCatalog(spark, write_files(root, files), database, "t", f"{tmp_path}/state")
+        counts = catalog.refresh()
+        n_rows = spark.table(f"{database}.t").count()
+        found.append((counts["new_partitions"], counts["problem_files"], n_rows))
+    assert found == [(1, 4, 7), (1, 2, 14), (0, 0, 24), (0, 0, 24)]
+    assert bag(catalog.partitions(), "hour", "added_in") == {("23", 1): 1, ("05", 2): 1}
+    assert bag(catalog.problems(), "problem") == {("outside",): 3, ("damaged",): 2, ("empty",): 1}
+    stored = {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*.*")}
+    assert stored == {name: content for files in loads for name, content in files.items()}
+
+    spark.sql(f"DROP TABLE {database}.t")
+    catalog.refresh()
+    table = spark.table(f"{database}.t")
+    assert table.count() == 24
+    one_hour = table.where((F.col("event_date") == date(2025, 3, 7)) & (F.col("hour") == "05"))
+    assert "(1 paths)" in plan_of(one_hour) and one_hour.count() == 5
 
 
 def test_every_file_gets_a_verdict(spark, tmp_path):

@@ -212,6 +212,22 @@ def test_erasure_rewrites_only_the_folders_of_lapsed_users(spark, tmp_path, monk
     assert not any(b"gone" in path.read_bytes() for path in root.rglob("*") if path.is_file())
 
 
+def test_erasure_keeps_a_file_that_lands_meanwhile(spark, tmp_path, monkeypatch):
+    hour, root = "a/event_date=2025-03-08/hour=01", tmp_path / "archive"
+    lapsed, active = line(user_id="gone", event_timestamp=5), line(user_id="active")
+    files = {"1.json": f"{lapsed}\n{active}", "_2.json": lapsed, "3.json": active}
+    write_files(root / hour, files)
+
+    def land_late(**counts):
+        write_files(root / hour, {"late.json": active})
+
+    monkeypatch.setattr(archive, "require_equal", land_late)
+    assert archive.erase_lapsed_users(spark, str(root), at(0))["erased_lines"] == 2
+    assert read_all(root / hour) == [active] * 3
+    assert {"3.json", "late.json"} < set(visible_files(root / hour))
+    assert not any(b"gone" in path.read_bytes() for path in root.rglob("*") if path.is_file())
+
+
 def test_salvage_takes_whole_events_from_the_start_of_a_line_and_guesses_nothing(spark, tmp_path):
     good = line(note="}]{", big=10**30)
     texts = [

@@ -76,8 +76,13 @@ RUNS = {
         '{"barren_files": 0, "partly_read_files": 0, "processed": 2}'
     ),
     "export-avro ~/events ~/files ~/bad; verify-avro ~/files ~/verdicts; "
-    "transform-new-avro nightly avro_events ~/files ~/out ~/report ~/state; "
+    "catalog-avro ~/files default avro_files ~/catalog --report ~/refreshes; "
+    "transform-new-avro nightly default avro_events ~/files ~/out ~/report ~/state; "
     "reconcile-avro ~/avro ~/files ~/delivery": '"n_lost": 0',
+    "price-history ~/events ~/prices --load a; price-history ~/events ~/prices --load a": (
+        '{"applied": false}'
+    ),
+    "drain-landing ~/landing ~/out ~/bad ~/taken ~/state --once": '"archived": 2',
     "salvage ~/landing ~/out ~/bad": '{"examined": 1, "quarantined": 1, "rescued": 0}',
     "archive ~/landing ~/out ~/bad --run-id a; erase ~/out --cut-off 2025-04-01": (
         '"erased_lines": 2'

@@ -1,3 +1,5 @@
+import gzip
+import os
 from collections import Counter
 from datetime import date
 from types import SimpleNamespace
@@ -13,9 +15,8 @@ from clickmill.sources.folders import (
     read_lines,
     register_archive,
     scratch_database,
-    watch_flat_folder,
-    watch_landing,
 )
+from clickmill.sources.listing import list_files
 from clickmill.streaming.runtime import Replay
 from tests.support import at, bag, frame, line, plan_of, tuples, visible_files, write_files
 
@@ -46,25 +47,32 @@ def test_events_have_the_declared_schema_whatever_the_files_hold(spark, tmp_path
         read_events(spark, root, strict=True).collect()
 
 
-@pytest.mark.parametrize("hidden", ["a/_2.json", "_b/3.json"])
-def test_a_name_that_spark_would_skip_stops_the_read(spark, tmp_path, hidden):
-    files = {"a/1.json": line(), "a/_SUCCESS": "", "a/.unfinished": "", ".a.journal/_pending/x": ""}
-    root = write_files(tmp_path, files)
-    assert read_lines(spark, root).count() == 1
-    write_files(tmp_path, {hidden: line()})
-    for read in (read_lines, read_events, watch_landing):
-        with pytest.raises(ValueError, match="Spark would skip"):
-            read(spark, root)
-    watch_flat_folder(spark, root)
-    with pytest.raises(ValueError, match="_4.json"):
-        watch_flat_folder(spark, write_files(tmp_path, {"_4.json": line()}))
+def test_one_listing_finds_every_name_and_all_of_them_are_read(spark, tmp_path):
+    names = ["a/1.json", "a/_2.json", "a/.3.json", "_b/4.json", "_c=1/d/e/f/.5", ".6 [x].json"]
+    bookkeeping = ["a/_SUCCESS", ".a.journal/_pending/x", "a/_temporary/0/x", "a/7._COPYING_"]
+    files = {name: f"{name}\n\n" for name in names + bookkeeping} | {"a/_empty": ""}
+    root = write_files(tmp_path, files | {"a/_packed.gz": gzip.compress(b"packed")})
+    os.utime(tmp_path / "a/.3.json", (at(5).timestamp(),) * 2)
+    listed = {*names, "a/_empty", "a/_packed.gz"}
+    assert bag(list_files(spark, root), "file_path") == {(name,): 1 for name in listed}
+    assert bag(list_files(spark, root, 1), "file_path", "size") == {(names[-1], 13): 1}
+    assert list_files(spark, f"{root}/absent").count() == 0
+
+    lines = read_lines(spark, root)
+    assert bag(lines, "file_path", "line_no", "line") == Counter(
+        [*((name, 1, name) for name in names), *((name, 2, "") for name in names)]
+        + [("a/_packed.gz", 1, "packed")]
+    )
+    assert bag(lines.where(F.col("file_path") == "a/.3.json"), "arrived_at") == {(at(5),): 2}
 
 
 def test_a_registered_archive_shows_new_partitions_and_prunes_them(spark, tmp_path):
     database = scratch_database(spark)
     for hour in ("05", "06"):
         root = write_files(tmp_path / "it's", {f"event_date=2025-03-08/hour={hour}/a.json": line()})
-        register_archive(spark, database, "events", root)
+        new = register_archive(spark, database, "events", root)
+        assert new == [f"event_date=2025-03-08/hour={hour}"]
+    assert register_archive(spark, database, "events", root) == []
     table = spark.table(f"{database}.events")
     assert bag(table, "hour", "user_id") == {("05", "u1"): 1, ("06", "u1"): 1}
     one_hour = table.where((F.col("event_date") == date(2025, 3, 8)) & (F.col("hour") == "05"))
