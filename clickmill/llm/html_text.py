@@ -2,11 +2,14 @@
 
 Parser events are streamed into lines, one per block of the page. Articles have much text and
 few tags, and menus the opposite. The ratios of neighbouring lines are smoothed with a Gaussian,
-a threshold splits them into two clusters, and the dense cluster locates the content.
+a threshold splits them into two clusters, and the stretches of the dense cluster are the regions
+from which the content is chosen. What an element is called only weighs on its lines' ratios, and
+nothing is kept or dropped for its size.
 
 The job is map-only, and takes time and memory in proportion to a page, however deeply it nests.
 """
 
+import bisect
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -34,11 +37,11 @@ UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE = frozenset("aside dialog footer header menu nav".split())
 
 # The ARIA roles, and the words in class names and ids, by which pages mark their furniture.
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
     "search".split()
 )
 FURNITURE_WORDS = frozenset(
@@ -47,20 +50,21 @@ FURNITURE_WORDS = frozenset(
     "notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
     "subscribe".split()
 )
-# Names such as `has-sidebar` or `tag-social` say something about the content, not what it is.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# A name counts only if its other words just say where or how that furniture is shown, as in
+# `ad-slot`. Names such as `related-work` and `comments-open` describe content.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content global inner item left "
+    "links list main media page panel post posts primary right section signup site slot text "
+    "thread tools top unit widget wrap wrapper".split()
+)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 _OPENS_MARKUP = re.compile("<[A-Za-z/!?]").match
 # Python refuses numbers of thousands of digits, and eight are already beyond Unicode.
 _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE).search
 
-# More text than a site's name and motto, or the labels of a form.
-_ARTICLE_CHARS = 300
-_CAPTION_CHARS = 40
-
-# A container loses to the one around it unless it holds this share of that one's dense text.
-_OUTER_SHARE = 0.6
+# What is left of a ratio in an element that looks like furniture, but does not say so.
+SUSPECT_WEIGHT = 1 / 64
 
 
 @dataclass(slots=True, eq=False)
@@ -69,16 +73,19 @@ class Element:
 
     tag: str
     classes: str = ""
-    # A container is its own container, and lies within the outer one.
+    parent: "Element | None" = None
+    # A container is its own container, and an article or a `main` its own body.
     container: "Element | None" = None
-    outer: "Element | None" = None
-    article: "Element | None" = None
-    furniture: "Element | None" = None
+    body: "Element | None" = None
+    is_furniture: bool = False
+    is_suspect: bool = False
     unread: bool = False
     in_link: bool = False
     first_line: int = 0
     end_line: int = 0
     has_title: bool = False
+    has_body: bool = False
+    weight: float = 1.0
 
 
 @dataclass(slots=True)
@@ -97,7 +104,9 @@ class LineParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self._open = [Element("")]
+        self.elements = [Element("")]
+        self.elements[0].container = self.elements[0]
+        self._open = self.elements[:]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._owner: Element | None = None
@@ -117,19 +126,20 @@ class LineParser(HTMLParser):
             return
 
         parent, values = self._open[-1], {name: value or "" for name, value in attrs}
-        element = Element(tag, values.get("class", ""), first_line=len(self.lines))
+        element = Element(tag, values.get("class", ""), parent, first_line=len(self.lines))
         is_article = "article" in (tag, values.get("role"))
-        is_furniture = _is_furniture(tag, values, in_article=parent.article is not None)
+        in_article = parent.body is not None and parent.body.tag != "main"
         is_hidden = "hidden" in values or bool(_HIDING_STYLE(values.get("style", "")))
-        element.has_title = tag in ("h1", "main")
-        element.outer = parent.container
+        # Within an article, a header holds the title, and another article is a comment.
+        is_declared = tag in FURNITURE or values.get("role") in FURNITURE_ROLES
+        element.is_furniture = is_declared and not (tag == "header" and parent.body)
+        element.is_suspect = (is_article and in_article) or _looks_like_furniture(tag, values)
+        element.has_title, element.has_body = tag == "h1", is_article or tag == "main"
         element.container = element if tag in CONTAINERS else parent.container
-        element.article = element if is_article else parent.article
-        element.furniture = element if is_furniture else parent.furniture
+        element.body = element if element.has_body and not in_article else parent.body
         element.in_link = parent.in_link or (tag == "a" and "href" in values)
-        element.unread = (
-            parent.unread or tag in UNREAD or is_hidden or (is_furniture and tag not in BLOCKS)
-        )
+        element.unread = parent.unread or tag in UNREAD or is_hidden
+        self.elements.append(element)
         self._open.append(element)
         self._n_open[tag] += 1
 
@@ -163,18 +173,17 @@ class LineParser(HTMLParser):
 
     def _close(self, tag: str) -> None:
         """End the innermost open `tag`, and all that was left open inside it."""
-        has_title = False
         while True:
             element = self._open.pop()
             if element.tag in BLOCKS and not element.unread:
                 self._end_line()
             self._n_open[element.tag] -= 1
             element.end_line = len(self.lines)
-            element.has_title = has_title = has_title or element.has_title
+            if element.parent and not element.is_furniture:
+                element.parent.has_title |= element.has_title
+                element.parent.has_body |= element.has_body
             if element.tag == tag:
-                break
-        if self._open:
-            self._open[-1].has_title |= has_title
+                return
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
@@ -183,128 +192,203 @@ class LineParser(HTMLParser):
         self._parts, self._owner, self._n_link_chars = [], None, 0
 
 
-def _is_furniture(tag: str, attrs: dict[str, str], in_article: bool) -> bool:
-    """Whether an element declares that it is not content.
-
-    Within an article, a header holds the title, and another article is a comment.
-    """
-    if tag in ("html", "body", "main"):
+def _looks_like_furniture(tag: str, attrs: dict[str, str]) -> bool:
+    """Forms, and blocks with a furniture's name. Headings are named after what they say."""
+    if tag not in BLOCKS or tag in HEADINGS or tag in ("body", "main", "pre"):
         return False
-    if tag == "article" and in_article:
-        return True
-    marks = FURNITURE & {tag} | FURNITURE_ROLES & {attrs.get("role")}
-    for name in f"{attrs.get('class', '')} {attrs.get('id', '')}".split():
-        words = [word.lower() for word in _NAME_WORDS(name)]
-        if _DESCRIBING_WORDS.isdisjoint(words):
-            marks |= FURNITURE_WORDS.intersection(words)
-    return bool(marks - {"header"} if in_article else marks)
+    names = f"{attrs.get('class', '')} {attrs.get('id', '')}".split()
+    named = ({word.lower() for word in _NAME_WORDS(name)} - LAYOUT_WORDS for name in names)
+    return tag == "form" or any(words and words <= FURNITURE_WORDS for words in named)
 
 
-def dense_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
-    """Which lines fall in the upper of two clusters of smoothed log ratios.
+def _weigh(elements: list[Element], is_link: np.ndarray) -> None:
+    """Give each element, parents first, the weight of its lines.
 
-    The threshold is the one that leaves the least variance within the clusters. If all ratios
-    are alike, there is only one cluster.
+    Comments and teasers come as a row of like boxes that each open with a link. A box around the
+    title is the page's layout, whatever it is called.
     """
+
+    def kind(box: Element) -> tuple | None:
+        is_box = box.tag in CONTAINERS or box.tag == "li"
+        if is_box and box.end_line - box.first_line > 1 and is_link[box.first_line]:
+            return None if is_link[box.end_line - 1] else _kind(box)
+        return None
+
+    rows = Counter(filter(None, map(kind, elements)))
+    for element in elements[1:]:
+        weight = element.parent.weight
+        if element.is_furniture and not element.has_body:
+            weight = 0.0
+        elif not element.has_title and (element.is_suspect or rows[kind(element)] > 1):
+            weight = min(weight, SUSPECT_WEIGHT)
+        element.weight = weight
+
+
+def smooth(levels: np.ndarray, sigma: float) -> np.ndarray:
+    """Gaussian means, over as much of the kernel as lies within the page."""
     radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / sigma) ** 2)
-    sums, weights = np.convolve(np.log1p(ratios), kernel), np.convolve(np.ones(len(ratios)), kernel)
-    smoothed = (sums / weights)[radius:-radius]
-    levels = np.sort(smoothed)
+    sums, weights = np.convolve(levels, kernel), np.convolve(np.ones(len(levels)), kernel)
+    return sums[radius:-radius] / weights[radius:-radius]
+
+
+def threshold(levels: np.ndarray) -> float:
+    """The cut that leaves the least variance within two clusters; below all if all are alike."""
+    levels = np.sort(levels)
     if levels[-1] - levels[0] < 0.1:
-        return ratios > 0
+        return levels[0] / 2
     n_low = np.arange(1, len(levels))
-    separation = np.cumsum(levels - levels.mean())[:-1] ** 2 / (n_low * n_low[::-1])
-    split = separation.argmax()
-    threshold = (levels[split] + levels[split + 1]) / 2
-    # Smoothing may lift a short line into a region, but a lone paragraph need not share the
-    # fate of the menus around it.
-    return (smoothed > threshold) & (ratios > 0) | (ratios == ratios.max())
+    split = (np.cumsum(levels - levels.mean())[:-1] ** 2 / (n_low * n_low[::-1])).argmax()
+    return (levels[split] + levels[split + 1]) / 2
 
 
-def main_text(html: str, sigma: float = 1.0) -> str:
-    """The content blocks of one page in their order, with a blank line between them."""
-    parser = LineParser()
-    parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    parser.close()
-    lines = parser.lines
-    n_chars = np.array([len(line.text) for line in lines], np.int64)
-    unlinked = np.maximum(n_chars - [line.n_link_chars for line in lines], 0)
-
-    # The text of links and of declared furniture counts as markup. But some pages wrap their
-    # article in a form or the like, which then holds the title and more text than lies outside.
-    held: Counter[Element | None] = Counter()
-    for line, n in zip(lines, unlinked.tolist()):
-        held[line.element.furniture] += n
-    bar = max(held[None], _ARTICLE_CHARS)
-    wrappers = {box for box, n in held.items() if box is None or (box.has_title and n > bar)}
-    eligible = np.array([line.element.furniture in wrappers for line in lines], bool)
-    plain = unlinked * eligible
-    if not plain.any():
-        return ""
+def dense_lines(ratios: np.ndarray, sigma: float) -> np.ndarray:
+    """The lines of the upper cluster of smoothed log ratios that would reach it on their own.
 
-    ratios = plain / [line.n_tags for line in lines]
-    content = _regions(lines, plain, dense_lines(ratios, sigma)) & eligible
-    content &= ~_menus(lines, n_chars * eligible, plain)
-    return "\n\n".join(lines[index].text for index in np.flatnonzero(content))
+    So a short line is not dense for standing next to a paragraph, nor a teaser among links. But
+    a page's best line is, so that a lone paragraph need not share the fate of the menus around it.
+    """
+    levels = np.log1p(ratios)
+    smoothed = smooth(levels, sigma)
+    return (np.minimum(smoothed, levels) > threshold(smoothed)) | (ratios == ratios.max())
+
+
+class Page:
+    """The lines of a page, with what the choice of its content needs to know about each."""
+
+    def __init__(self, html: str):
+        parser = LineParser()
+        parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
+        parser.close()
+        self.lines, self.root = parser.lines, parser.elements[0]
+        n_chars = np.array([len(line.text) for line in self.lines], np.int64)
+        unlinked = np.maximum(n_chars - [line.n_link_chars for line in self.lines], 0)
+        is_link = 5 * unlinked < n_chars
+        _weigh(parser.elements, is_link)
+        self.weights = np.array([line.element.weight for line in self.lines])
+        # The text of links counts as markup.
+        self.plain = unlinked * self.weights
+        self.ratios = self.plain / [line.n_tags for line in self.lines]
+        links = np.pad(is_link, 1)
+        self.in_menu = is_link & (links[:-2] | links[2:])
+        self._n_in_menus = np.cumsum(self.in_menu)
+        self.titles = [
+            own.first_line
+            for own in parser.elements
+            if own.tag == "h1" and own.weight and own.first_line < own.end_line
+        ]
+
+    def regions(self, dense: np.ndarray) -> list[list[int]]:
+        """The dense lines in groups. A menu, furniture or the edge of an article parts two lines.
+
+        Within one container or article, a list of links is just part of the text.
+        """
+        n_breaks, regions = np.cumsum(self.in_menu | (self.weights == 0)), []
+        for number in np.flatnonzero(dense).tolist():
+            if not (regions and self._belong_together(regions[-1][-1], number, n_breaks)):
+                regions.append([])
+            regions[-1].append(number)
+        return regions
+
+    def _belong_together(self, first: int, second: int, n_breaks: np.ndarray) -> bool:
+        a, b = self.lines[first].element, self.lines[second].element
+        if a.body is not b.body:
+            return False
+        in_article = a.body is not None and a.body.tag != "main"
+        return in_article or a.container is b.container or n_breaks[first] == n_breaks[second]
+
+    def score(self, region: list[int]) -> float:
+        """A region's weighted text, which counts for more in an article and under the title."""
+        body = self.lines[region[0]].element.body
+        is_titled = self.title_of(region) is not None
+        return self.plain[region].sum() * (4 if body else 1) * (4 if is_titled else 1)
+
+    def title_of(self, region: list[int]) -> int | None:
+        """The first title within a region, or the last one before it that no menu cuts off."""
+        place = bisect.bisect_right(self.titles, region[0])
+        if place:
+            title = self.titles[place - 1]
+            own, first = self.lines[title].element, self.lines[region[0]].element
+            shares_a_box = own.container is first.container is not self.root
+            is_near = self._n_in_menus[title] == self._n_in_menus[region[0]]
+            if shares_a_box or own.body is first.body is not None or is_near:
+                return title
+        return next((title for title in self.titles[place : place + 1] if title < region[-1]), None)
+
+    def content(self, region: list[int]) -> list[int]:
+        """The lines of a region, from its title on, with the short ones in it and at its edges.
+
+        Lines that weigh less than the region's own are left out. So is sparse text in a box of
+        its own between real paragraphs, which is a label or an advert, unless an article holds it.
+        """
+        elements = [self.lines[number].element for number in region]
+        body, boxes = elements[0].body, {element.container for element in elements}
+        in_article = body is not None and body.tag != "main"
+        loose = [element is element.container for element in elements]
+        has_paragraphs = 2 * self.plain[region][loose].sum() < self.plain[region].sum()
+        usual_ratio = self.ratios[region].mean()
+        paragraph_kinds = {_kind(box) for box in boxes if box.end_line - box.first_line == 1}
+        spans = np.zeros(len(self.lines), bool)
+        for box in sorted(boxes - {self.root}, key=lambda box: (box.first_line, -box.end_line)):
+            if not spans[box.first_line]:
+                spans[box.first_line : box.end_line] = True
+
+        def adjoins(number: int) -> bool:
+            element = self.lines[number].element
+            if in_article:
+                return element.body is body
+            box = element.container
+            is_paragraph = box.end_line - box.first_line == 1 and _kind(box) in paragraph_kinds
+            is_own = spans[number] or box in boxes or is_paragraph
+            return is_own and element.body is body and not self.in_menu[number]
+
+        def is_label(number: int) -> bool:
+            element = self.lines[number].element
+            is_alone = element is element.container and element.end_line - element.first_line == 1
+            is_sparse = 10 * self.ratios[number] < usual_ratio
+            return has_paragraphs and is_alone and is_sparse and not in_article
+
+        title = self.title_of(region)
+        first, last = region[0] if title is None else min(title, region[0]), region[-1]
+        while (in_article or first != title) and first > 0 and adjoins(first - 1):
+            first -= 1
+        while last + 1 < len(self.lines) and adjoins(last + 1):
+            last += 1
+        least_weight = self.weights[region].max()
+        kept = [n for n in range(first, last + 1) if self.weights[n] >= least_weight]
+        return self._without_outer_menus([number for number in kept if not is_label(number)])
+
+    def _without_outer_menus(self, kept: list[int]) -> list[int]:
+        """Links at either end of an article are a menu, unless a heading of the text opens them."""
+        inner = np.flatnonzero(~self.in_menu[kept])
+        if not len(inner):
+            return kept
+        is_headed = self.lines[kept[inner[-1]]].element.tag in HEADINGS
+        return kept[inner[0] : None if is_headed else inner[-1] + 1]
+
+
+def _kind(box: Element) -> tuple:
+    return box.parent, box.tag, box.classes
 
 
-def _regions(lines: list[Line], plain: np.ndarray, dense: np.ndarray) -> np.ndarray:
-    """The main one of the dense regions, grown to the element that holds it.
+def main_text(html: str, sigma: float = 1.0) -> str:
+    """The content blocks of one page in their order, with a blank line between them.
 
-    Smoothing blurs the edges of a region, where headings and short paragraphs stand, and notices
-    and comments can be dense too. So dense lines vote with their text: for their article if there
-    is one, or else for their container and, less, for the one around that. A title doubles the
-    votes. The winner brings along the siblings that are marked like it, and a heading before it.
+    Of regions that score alike, the first is the content.
     """
-    votes: Counter[Element | None] = Counter()
-    for index in np.flatnonzero(dense):
-        element = lines[index].element
-        votes[element.article or element.container] += plain[index] * (2 if element.article else 1)
-        if element.container and not element.article:
-            votes[element.container.outer] += plain[index] * _OUTER_SHARE
-    winner = max(votes, key=lambda box: votes[box] * (2 if box and box.has_title else 1))
-
-    if winner is None:
-        # Nothing but the page itself holds the text.
-        loose = [n for n in np.flatnonzero(plain) if lines[n].element.container is None]
-        places = np.arange(len(lines))
-        return (loose[0] <= places) & (places <= loose[-1]) if dense[loose].any() else dense
-
-    parts = {winner}
-    if winner.classes or winner.tag == "section":
-        mark = winner.outer, winner.tag, winner.classes
-        boxes = {line.element.container for line in lines} - {None}
-        parts |= {box for box in boxes if (box.outer, box.tag, box.classes) == mark}
-    regions = np.zeros(len(lines), bool)
-    for part in parts:
-        regions[part.first_line : part.end_line] = True
-    before = np.flatnonzero(plain[: regions.argmax()])[-1:]
-    if len(before) and not winner.has_title and lines[before[0]].element.tag in HEADINGS:
-        regions[before] = True
-    return regions
-
-
-def _menus(lines: list[Line], n_chars: np.ndarray, plain: np.ndarray) -> np.ndarray:
-    """Runs of lines that are links, with the captions of containers that hold little else.
-
-    A link that stands alone belongs to the text.
-    """
-    links = np.pad(5 * plain < n_chars, 1)
-    in_run = links[1:-1] & (links[:-2] | links[2:])
-    surplus: Counter[Element | None] = Counter()
-    for line, n in zip(lines, np.where(in_run, n_chars, -n_chars).tolist()):
-        surplus[line.element.container] += n
-    is_caption = n_chars < _CAPTION_CHARS
-    return in_run | is_caption & [surplus[line.element.container] > 0 for line in lines]
+    page = Page(html)
+    if not page.plain.any():
+        return ""
+    region = max(page.regions(dense_lines(page.ratios, sigma)), key=page.score)
+    return "\n\n".join(page.lines[number].text for number in page.content(region))
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Per row of `pages` (page_id, url, html): page_id, url, the main text and its n_chars.
 
-    `sigma` is the width of the smoothing, in lines. A page that is null, empty or all furniture
-    has the empty text, and one without markup is a single block. Ids and URLs may be null or
-    repeat, other columns are ignored, and an empty table stays empty.
+    `sigma` is the width of the smoothing, in lines. Of tied regions the first wins. A page that is
+    null, empty or all furniture has the empty text, and one without markup is a single block. Ids
+    and URLs may be null or repeat, other columns are ignored, and an empty table stays empty.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

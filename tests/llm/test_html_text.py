@@ -1,7 +1,11 @@
 """The pages in these tests, reader comments included, are made up."""
 
 import html
+import itertools
+import math
+import random
 import re
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -55,9 +59,93 @@ def test_references_white_space_and_inline_markup():
     assert html_text.main_text(page) == "A & B\n\nxy é z <p>\n\nSource\n\nend"
 
 
-def test_smoothing_keeps_a_short_line_between_long_ones():
-    ratios = np.array([3, 2, 4, 3, 2, 300, 400, 5, 350, 300, 2, 3, 4, 3])
-    assert np.flatnonzero(html_text.dense_lines(ratios, 1.0)).tolist() == [5, 6, 7, 8, 9]
+LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{n}</a>' for n in ("Salt", "Flour", "Eggs")) + "</ul>"
+COMMENT = f'<div><a href="/u">Reader</a><p>{OTHER}</p></div>'
+IMPRINT = '<div>&copy; Site <a href="/t">Terms</a></div>'
+
+ARTICLES = {
+    "short in a form": (f"<form><h1>Title</h1><p>{A[:250]}</p></form>", ["Title", A[:250]]),
+    "untitled in a form": (f"{MENU}<form><p>{A}<p>{B}</form>", [A, B]),
+    "named like furniture": (
+        f"<article><h1>Title</h1><section id=related-work><h2 id=social-history>Past</h2><p>{A}"
+        "</section><h2 id=Market_share>Share</h2><pre>x <span class=comment># why</span></pre>"
+        "</article>",
+        ["Title", "Past", A, "Share", "x # why"],
+    ),
+    "open for comments": (f'{MENU}<article class="post comments-open">{STORY}</article>', BLOCKS),
+    "shareable": (
+        f'{MENU}<h1>Title</h1><div class="post-body share-enabled"><p>{A}<p>{B}</div>{IMPRINT}',
+        ["Title", A, B],
+    ),
+    "ingredients within": (
+        f"{MENU}<div><h1>Title</h1><p>{A}</p>{LINKS}<p>{B}</div>",
+        ["Title", A, "Salt", "Flour", "Eggs", B],
+    ),
+    "ingredients last": (
+        f"<article><h1>Title</h1><p>{A}<h2>You need</h2>{LINKS}</article>",
+        ["Title", A, "You need", "Salt", "Flour", "Eggs"],
+    ),
+    "lead apart": (
+        f"{MENU}<div class=intro><h1>Title</h1><p>A lead.</div><div class=text><p>{A}<p>{B}</div>",
+        ["Title", "A lead.", A, B],
+    ),
+    "unmarked comments": (f"{MENU}<div>{STORY}{COMMENT * 7}</div>", BLOCKS),
+    "nothing but a comment": (f"{MENU}<div class=comment><p>{A}<p>Yes.</div>", [A, "Yes."]),
+    "tied regions": (f"<div><p>{A}</div>{MENU}<div><p>{A[::-1]}</div>", [A]),
+}
+
+HOURS = "".join(f"<li><b>Day <i>{n}</i></b> <u><i>nine</i> to <i>five</i></u>" for n in range(60))
+
+# Nothing but their ratios tells the parts of these pages apart.
+UNMARKED = {
+    "a long table of hours": f"<div><ul>{HOURS}</ul></div>{MENU}<div><p>{A}<p>{B}</div>",
+    "hours beside the text": f"<div><p>{A}<p>{B}</div><div><ul>{HOURS}</ul></div>",
+    "a menu without links": f"<div><p>Home<p>News<p>Shop</div><div><p>{A}<p>{B}</div>{IMPRINT}",
+}
+
+
+@pytest.mark.parametrize("name", ARTICLES)
+def test_no_text_is_lost_for_its_size_or_name(name):
+    page, blocks = ARTICLES[name]
+    assert html_text.main_text(page).split("\n\n") == blocks
+
+
+@pytest.mark.parametrize("name", UNMARKED)
+def test_the_clusters_decide_on_pages_without_semantic_markup(name, monkeypatch):
+    assert html_text.main_text(UNMARKED[name]).split("\n\n") == [A, B]
+    monkeypatch.setattr(html_text, "dense_lines", lambda ratios, sigma: ratios > 0)
+    assert html_text.main_text(UNMARKED[name]).split("\n\n") != [A, B]
+
+
+def test_smoothing_keeps_a_teaser_among_links_out_of_the_dense_cluster():
+    ratios = np.array([0, 0, 0, 0, 60, 0, 0, 0, 0, 300, 400, 5, 350, 300, 2, 0, 0, 0])
+    assert np.flatnonzero(html_text.dense_lines(ratios, 1.0)).tolist() == [9, 10, 12, 13]
+    assert html_text.dense_lines(ratios, 0.01)[4]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_ratios_smoothing_and_threshold_equal_plain_arithmetic(seed):
+    rng, sigma = random.Random(seed), 0.5 + seed / 10
+    sizes = [(rng.choice([3, 20, 500]), rng.randrange(9), rng.randrange(4)) for _ in range(30)]
+    page = "".join(f"<p>{'<i></i>' * i}{'x' * x}<a href=/>{'y' * y}</a></p>" for x, y, i in sizes)
+    ratios = [n_plain / (2 + n_inline) for n_plain, _, n_inline in sizes]
+    assert html_text.Page(page).ratios.tolist() == pytest.approx(ratios)
+
+    def mean_around(place):
+        near = [n for n in range(len(ratios)) if abs(n - place) <= math.ceil(3 * sigma)]
+        weights = [math.exp(-(((n - place) / sigma) ** 2) / 2) for n in near]
+        return statistics.fmean([math.log1p(ratios[n]) for n in near], weights)
+
+    def variance_left(cut):
+        sides = [[level for level in smoothed if (level > cut) == up] for up in (False, True)]
+        return sum(len(side) * statistics.pvariance(side) for side in sides)
+
+    smoothed = [mean_around(place) for place in range(len(ratios))]
+    cut = min(((a + b) / 2 for a, b in itertools.pairwise(sorted(smoothed))), key=variance_left)
+    assert html_text.dense_lines(np.array(ratios), sigma).tolist() == [
+        min(level, math.log1p(ratio)) > cut or ratio == max(ratios)
+        for level, ratio in zip(smoothed, ratios)
+    ]
 
 
 def test_odd_and_very_long_pages(spark):
