@@ -34,19 +34,21 @@ _NO_BYTE = 256
 _SPACE_FOR_NON_LETTER = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
-def train_automata(labelled: DataFrame, sample_chars: int = 1 << 18) -> DataFrame:
+def train_automata(
+    labelled: DataFrame, sample_chars: int = 1 << 18, max_total_chars: int = MAX_TOTAL_CHARS
+) -> DataFrame:
     """Per language of `labelled` (text, lang): (lang, sample_bytes, transitions).
 
     All texts are cut into pieces, which compete by hash for the slots of their language. So a
     sample is uniform, does not depend on row order, holds a repeated piece once, and has at
-    most `sample_chars` characters, or an equal share of MAX_TOTAL_CHARS if that is less.
+    most `sample_chars` characters, or an equal share of `max_total_chars` if that is less.
     Rows without a language or without a letter teach nothing.
     """
     labelled = labelled.where(F.col("lang").isNotNull())
     n_languages = labelled.select("lang").distinct().count()
-    if n_languages * _PIECE_CHARS > MAX_TOTAL_CHARS:
+    if n_languages * _PIECE_CHARS > max_total_chars:
         raise ValueError(f"{n_languages} labels are too many to be languages.")
-    n_slots = max(min(sample_chars, MAX_TOTAL_CHARS // max(n_languages, 1)) // _PIECE_CHARS, 1)
+    n_slots = max(min(sample_chars, max_total_chars // max(n_languages, 1)) // _PIECE_CHARS, 1)
 
     def build(sample: pa.Table) -> pa.Table:
         text = b"".join(sorted(map(_letters, pc.utf8_lower(sample["piece"]).to_pylist())))
