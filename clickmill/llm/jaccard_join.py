@@ -3,7 +3,8 @@
 All shingles are put in one order, the rarest first. Two texts that are similar enough must share
 a shingle early in that order, so texts are joined only on those prefixes. Their lengths, the
 positions of their first common shingle and the shape of their suffixes rule out most such pairs,
-and the others are verified on their full sets. No link is missed.
+and the others are verified on their full sets. Shingles are told apart by 64-bit hashes until
+a link is confirmed.
 
 One prefix shingle can be shared by a third of the corpus, so pairs are never listed. They exist
 only inside tiles of bounded size, which return just the links that connect something new:
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.analytics.audience import connected_components
-from clickmill.llm.near_duplicates import shingle_hashes, shingles
+from clickmill.llm.near_duplicates import shingles
 from clickmill.operators.ordering import broadcast_if_small
 from clickmill.session import ensure_checkpoint_dir
 
@@ -44,6 +45,11 @@ _ROW_WEIGHT = 100
 _SHINGLES_PER_SEGMENT = 16
 _MAX_SEGMENTS = 64
 
+# A prefix is extended by one shingle for every so many, each of which must bring another match.
+_SHINGLES_PER_EXTRA = 32
+
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -56,6 +62,14 @@ class Similarity:
         """A partner lacks so few of a set's shingles that it has one of this many."""
         return min(size, size * (100 - self.min_percent) // 100 + 1)
 
+    def extended_size(self, size: int) -> int:
+        """With every further shingle, a partner has one more (Wang, Li and Feng, SIGMOD 2012)."""
+        return self.prefix_size(size) + size * self.min_percent // (100 * _SHINGLES_PER_EXTRA)
+
+    def least_matches(self, size: Column) -> Column:
+        """How much of an extended prefix lies in that of any partner, even the smallest."""
+        return F.floor(size * self.min_percent**2 / (100**2 * _SHINGLES_PER_EXTRA)) + 1
+
     def reaches(self, common, size, other_size):
         """Whether `common` shingles make a link, for numbers and arrays alike."""
         return (100 + self.min_percent) * common >= self.min_percent * (size + other_size)
@@ -65,6 +79,19 @@ class Similarity:
         return F.floor((100 + self.min_percent) * (size - position) / self.min_percent) - size
 
 
+def shingle_hashes(data: bytes, n_words: int) -> np.ndarray:
+    """The text's distinct shingles as sorted 64-bit hashes, folded from those of their words."""
+    words = data.lower().split()
+    of_words = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    n_shingles = max(len(words) - n_words, 0) + 1
+    hashes = of_words[:n_shingles]
+    for offset in range(1, min(n_words, len(words))):
+        hashes = hashes * _MIXER
+        hashes = (hashes ^ (hashes >> np.uint64(29))) + of_words[offset : offset + n_shingles]
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
+
+
 def join_similar(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -176,7 +203,8 @@ def _as_slices(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 
 def _rare_first(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.lexsort((hashes, counts[hashes % len(counts)]))
+    """The order of sorted `hashes`: by frequency, and then as they are."""
+    return np.argsort(counts[hashes % len(counts)], kind="stable")
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity, counts: Broadcast) -> DataFrame:
@@ -192,7 +220,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity, counts: Broadcast) -> Da
             sizes, prefixes, typical = [], [], []
             for data in batch["data"]:
                 hashes = shingle_hashes(data.as_py(), similarity.shingle_words)
-                prefix = hashes[_rare_first(hashes, cells)[: similarity.prefix_size(len(hashes))]]
+                prefix = hashes[_rare_first(hashes, cells)[: similarity.extended_size(len(hashes))]]
                 sizes.append(len(hashes))
                 prefixes.append(prefix.view(np.int64))
                 typical.append(cells[prefix % len(cells)].mean() if len(prefix) else 0.0)
@@ -218,7 +246,8 @@ def _prefixes(texts: DataFrame, similarity: Similarity, counts: Broadcast) -> Da
 def _shared_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """(token, node, size, reach) for the prefix shingles at which a node might meet a partner.
 
-    `reach` is the size of the largest such partner.
+    `reach` is the size of the largest such partner. Long texts share a few rare shingles by
+    chance, but not as many of their extended prefix as a link needs.
     """
     reach = similarity.largest_partner(F.col("size"), F.col("position"))
     postings = nodes.select("node", "size", F.posexplode("prefix").alias("position", "token"))
@@ -228,7 +257,11 @@ def _shared_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .select("token", "node", "size", reach.alias("reach"))
         .checkpoint()
     )
-    limits = postings.groupBy("token").agg(*_limits(F.lit(True)))
+    matches = postings.groupBy("node", "size").count()
+    able = matches.where(F.col("count") >= similarity.least_matches(F.col("size"))).select("node")
+    postings = postings.join(broadcast_if_small(able), "node").checkpoint()
+    limits = postings.groupBy("token").agg(F.count("*").alias("n"), *_limits(F.lit(True)))
+    limits = limits.where(F.col("n") > 1)
     return _within_limits(postings.join(limits, "token")).select(*postings.columns).checkpoint()
 
 
@@ -338,16 +371,14 @@ class TileIndex:
     """The sets of a tile as ranks in the rare-first order, and an index of their prefixes."""
 
     def __init__(self, texts: list[bytes], similarity: Similarity, counts: np.ndarray):
-        numbers: dict[bytes, int] = {}
-        sets = (shingles(data, similarity.shingle_words) for data in texts)
-        sets = [[numbers.setdefault(shingle, len(numbers)) for shingle in own] for own in sets]
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+        sets = [shingle_hashes(data, similarity.shingle_words) for data in texts]
+        hashes, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         order = _rare_first(hashes, counts)
-        ranks = np.argsort(order)
-        self.similarity = similarity
+        ranks = np.argsort(order)[numbers]
+        self.texts, self.similarity = texts, similarity
         self.tokens = hashes[order].view(np.int64)
-        self.sets = [np.sort(ranks[own]) for own in sets]
         self.sizes = np.array([len(own) for own in sets])
+        self.sets = [np.sort(own) for own in np.split(ranks, np.cumsum(self.sizes)[:-1])]
         self.prefixes = [own[: similarity.prefix_size(len(own))] for own in self.sets]
 
         rows = np.concatenate([np.full(len(own), row) for row, own in enumerate(self.prefixes)])
@@ -391,9 +422,13 @@ class TileIndex:
         return np.minimum(np.diff(np.maximum(cuts, own[:, None])), np.diff(their_cuts)).sum(axis=1)
 
     def are_linked(self, row: int, mate: int) -> bool:
+        """Verify a pair on the hashes of its full sets, and confirm a link on the words."""
         own, theirs = self.sets[row], self.sets[mate]
         common = np.count_nonzero(theirs.take(np.searchsorted(theirs, own), mode="clip") == own)
-        return self.similarity.reaches(common, len(own), len(theirs))
+        if not self.similarity.reaches(common, len(own), len(theirs)):
+            return False
+        own, theirs = (shingles(self.texts[n], self.similarity.shingle_words) for n in (row, mate))
+        return self.similarity.reaches(len(own & theirs), len(own), len(theirs))
 
 
 def _join_tile(tile: pa.Table, similarity: Similarity, counts: np.ndarray) -> pa.Table:
