@@ -10,14 +10,18 @@ archive spreads over a third of the tasks. Only the bodies that a revisit needs
 
 import gzip
 import io
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmill.operators.ordering import broadcast_if_small
+from clickmill.publishing import Storage
 from clickmill.session import ensure_checkpoint_dir
+from clickmill.sources.listing import list_files, open_in_arrow
 
 # What a 304 may update. Other headers describe the stored bytes, or only that one connection.
 REFRESHED_HEADERS = (
@@ -35,42 +39,71 @@ REFRESHED_HEADERS = (
 TRACKING_PARAMETER = "(?i)^(?:utm_[a-z]+|fbclid|gclid|msclkid)(?:=|$)"
 
 _BLANK_LINE = "\r\n\r\n"
-_BATCH_BYTES = 1 << 23
+_BATCH_BYTES = 1 << 22
+_READ_BYTES = 1 << 20
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """(file, record) for every record in the plain or gzipped WARC files under `path`.
+def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """(file, record) for every record in the plain or gzipped WARC files below `folder`.
 
-    A task holds one file as it is stored, so executors need room for the largest. Records are
-    unpacked a few at a time. A damaged file fails the job, with its name.
+    Executors list the files and stream each one, so memory follows the largest record and not the
+    size of a file. A damaged file fails the job, with its name. An empty folder has no records.
     """
+    uri = Storage(spark, folder).uri(folder)
+
+    def batch_of(name: str, records: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch({"file": [name] * len(records), "record": records})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                rows, n_bytes = [], 0
+        storage, base = open_in_arrow(uri)
+        for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+            with storage.open_input_stream(f"{base}/{name}", compression=None) as file:
+                records, n_bytes = [], 0
                 try:
-                    for record in _split_records(content.as_buffer()):
-                        rows.append({"file": name, "record": record})
+                    for record in _split_records(io.BufferedReader(file, _READ_BYTES)):
+                        records.append(record)
                         if (n_bytes := n_bytes + len(record)) >= _BATCH_BYTES:
-                            yield pa.RecordBatch.from_pylist(rows)
-                            rows, n_bytes = [], 0
-                except (OSError, EOFError, ValueError) as error:
+                            yield batch_of(name, records)
+                            records, n_bytes = [], 0
+                except (gzip.BadGzipFile, zlib.error, EOFError, ValueError) as error:
                     raise ValueError(f"{name} is damaged: {error}") from error
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows)
+                if records:
+                    yield batch_of(name, records)
 
-    return (
-        spark.read.load(path, "binaryFile", pathGlobFilter="*.warc*", recursiveFileLookup=True)
-        .select("path", "content")
-        .mapInArrow(split, "file string, record binary")
-    )
+    files = list_files(spark, folder).where(F.col("file_path").rlike(r"\.warc(\.gz)?\z"))
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
+    return files.repartition(n_tasks).checkpoint().mapInArrow(split, "file string, record binary")
 
 
-def _split_records(content: pa.Buffer) -> Iterator[bytes]:
-    stream = io.BufferedReader(pa.BufferReader(content))
+def write_warc(records: DataFrame, folder: str) -> None:
+    """Write each partition's `record`s to a file in a new `folder`, as one gzip member each.
+
+    A file appears whole, and a repeated task replaces its own.
+    """
+    storage = Storage(records.sparkSession, folder)
+    if storage.names(folder):
+        raise FileExistsError(f"{folder} already holds files")
+    storage.make_folder(folder)
+    uri = storage.uri(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (storage, base), task = open_in_arrow(uri), TaskContext.get()
+        path = f"{base}/part-{task.partitionId():05d}.warc.gz"
+        unfinished = f"{path}.{task.taskAttemptId()}._COPYING_"
+        with storage.open_output_stream(unfinished, None, _READ_BYTES) as file:
+            for batch in batches:
+                for record in batch["record"].drop_null():
+                    file.write(gzip.compress(record.as_py(), 1, mtime=0))
+                yield pa.record_batch({"n_records": [batch.num_rows]})
+        storage.move(unfinished, path)
+
+    records.select("record").mapInArrow(write, "n_records long").write.save(None, "noop", "append")
+
+
+def _split_records(stream: io.BufferedReader) -> Iterator[bytes]:
     if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), _READ_BYTES)
     while first := stream.readline():
         if first.isspace():
             continue

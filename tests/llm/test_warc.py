@@ -2,6 +2,8 @@
 
 import gzip
 import random
+import tracemalloc
+import random
 from collections import Counter
 
 import pytest
@@ -129,5 +131,24 @@ def test_plain_and_gzipped_files_are_split_into_records(spark, tmp_path):
         warc.read_warc(spark, write_files(tmp_path, {"cut.warc": records[3][:-9]})).collect()
 
 
+def test_written_files_are_read_back_and_an_empty_folder_has_no_records(spark, tmp_path):
+    assert warc.read_warc(spark, str(tmp_path)).count() == 0
+    records = [record(f"r{n}", n, 200, body=bytes([n]) * 10**n) for n in range(8)]
+    rows = frame(spark, "record binary", [(one,) for one in [*records, None]]).repartition(12)
+    warc.write_warc(rows, str(tmp_path))
+    assert bag(warc.read_warc(spark, str(tmp_path)), "record") == Counter((one,) for one in records)
+
+
+def test_a_file_is_never_held_whole(tmp_path):
+    member = gzip.compress(record("r", 0, 200, body=random.Random(0).randbytes(100_000)))
+    (tmp_path / "large.warc.gz").write_bytes(member * 500)
+    tracemalloc.start()
+    with open(tmp_path / "large.warc.gz", "rb") as file:
+        assert sum(1 for _ in warc._split_records(file)) == 500
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5_000_000
+
+
 def test_an_empty_table(spark):
     assert resolved(spark, []).collect() == []
