@@ -74,6 +74,12 @@ class StepJournal(Journal):
     def __contains__(self, name: str) -> bool:
         return super().__contains__(name) or self._storage.exists(f"{self._expired}/{name}")
 
+    @property
+    def horizon(self) -> int | None:
+        """The time before which entries may be gone; None while all are still here."""
+        is_complete = len(self._entries) == self._next_number
+        return None if is_complete else self.lasting.get("horizon")
+
     @contextmanager
     def commit(self, name: str) -> Iterator[Draft]:
         with super().commit(name) as draft:
@@ -87,7 +93,7 @@ class StepJournal(Journal):
             del self._entries[old_name]
 
 
-def resume_journal(spark: SparkSession, state: str, **outputs: str) -> Journal:
+def resume_journal(spark: SparkSession, state: str, **outputs: str) -> StepJournal:
     """Open a job's journal: undo a half-published step, and see that the checkpoint is there."""
     journal = StepJournal(spark, state, **outputs)
     if journal.latest:
@@ -95,7 +101,7 @@ def resume_journal(spark: SparkSession, state: str, **outputs: str) -> Journal:
     return journal
 
 
-def journal_for(source: DataFrame | Inbox, state: str, **outputs: str) -> Journal:
+def journal_for(source: DataFrame | Inbox, state: str, **outputs: str) -> StepJournal:
     """The journal of a job on `source`. An inbox keeps its progress there, in its manifest."""
     if isinstance(source, Inbox):
         return StepJournal(source.spark, state, manifest=f"{state}/manifest", **outputs)
@@ -168,7 +174,7 @@ def supervise(
 
 
 def unseen_messages(
-    deliveries: DataFrame, journal: Journal, draft: Draft, max_rewind: timedelta = MAX_REWIND
+    deliveries: DataFrame, journal: StepJournal, draft: Draft, max_rewind: timedelta = MAX_REWIND
 ) -> DataFrame:
     """A step's messages without redeliveries, in whatever order offsets arrive.
 
@@ -176,12 +182,11 @@ def unseen_messages(
     so only the steps whose times overlap this one's are consulted: none for a topic that moves
     forward, and as many as a rewind reaches.
 
-    Keys may expire once they are `max_rewind` behind the newest message. A message that old is
-    never dropped for it: unless its key is still there it passes. It counts as `beyond_rewind`.
+    Keys may expire once they are `max_rewind` behind the newest message. From then on a message
+    that old counts as `beyond_rewind`, and passes unless its key is still there.
     """
     span, appended_us = Observation(), F.unix_micros("appended_at")
-    horizon = journal.lasting.get("horizon")
-    is_beyond = appended_us < F.lit(horizon).cast("bigint")
+    is_beyond = appended_us < F.lit(journal.horizon).cast("bigint")
     timed = deliveries.observe(span, F.min(appended_us), F.max(appended_us), F.count_if(is_beyond))
     draft.keep("seen", timed.select(*MESSAGE_KEY))
     first, last, n_beyond = span.get.values()

@@ -197,11 +197,12 @@ def test_erasure_rewrites_only_the_folders_of_lapsed_users(spark, tmp_path, monk
     }
     first, second, untouched = staying
     files = {f"{folder}/1.json": "\n".join(texts) for folder, texts in staying.items()}
-    files[f"{first}/2.json"] = f"{by('gone', START_MS - 1)}\n{by('gone', None)}"
+    files[f"{first}/1.json"] += f"\n{by('gone', START_MS - 1)}"
+    files[f"{first}/2.json"] = by("gone", None)
     files[f"{second}/2.json"] = by("gone", 5).replace("gone", r"g\u006fne")
     root = tmp_path / "archive"
     write_files(root, files)
-    with failing_rename(monkeypatch, f"{root}/{first}", stays_down=True):
+    with failing_rename(monkeypatch, ".txt", stays_down=True):
         archive.erase_lapsed_users(spark, str(root), at(0))
     for n_users, n_lines in ((1, 3), (0, 0)):
         counts = archive.erase_lapsed_users(spark, str(root), at(0))

@@ -106,8 +106,8 @@ def test_users_stop_at_the_products_that_cannot_make_their_list(spark):
     known = frame(spark, "user_id string, product_id string", pairs)
     model = shoppers.Recommender(known, block_size=16)
     offers = bag(model.most_popular(2), "user_id", "product_id")
-    assert offers[("u0", "p000")] == offers[("u39", "p010")] == 1 and len(offers) == 80
-    assert model.n_scored < 41 * 100 / 2
+    assert offers["u4", "p001"] == offers["u39", "p010"] == 1 and len(offers) == 2 * 36
+    assert model.n_scored < 37 * 100 / 2
 
 
 def test_crawler_flags_agree_with_the_staff(spark, tables):
