@@ -10,8 +10,9 @@ from clickmill.publishing import Storage
 from clickmill.schema import MESSAGE, QUARANTINED_LINE
 from clickmill.sources import inbox as inboxes
 from clickmill.sources.folders import lines_of, numbered, read_archived_lines, watch_parquet
-from clickmill.sources.inbox import DrainedInbox, watch_flat_folder
+from clickmill.sources.inbox import DrainedInbox, watch_flat_folder, watch_landing
 from clickmill.streaming import ingest
+from clickmill.streaming.batchers import LandingArchiver
 from clickmill.streaming.runtime import StepJournal, journal_for
 from tests.support import append, bag, deliveries, failing_rename, line, tuples, write_files
 
@@ -150,3 +151,24 @@ def test_keys_are_remembered_up_to_the_rewind_limit_and_older_messages_are_count
     assert found == {(0,): 2, (1,): 2, (2,): 1, (3,): 1}
     journal = StepJournal(spark, folders[2])
     assert journal.totals["beyond_rewind"] == 2 and len(journal.entries) == 3
+
+
+def test_a_step_of_the_archiver_writes_once_and_takes_few_jobs(spark, tmp_path, monkeypatch):
+    folders = [str(tmp_path / name) for name in ("out", "aside", "state")]
+    step, n_jobs = LandingArchiver._step, []
+
+    def counted(*arguments):
+        tracker = spark.sparkContext.statusTracker()
+        group = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+        before = len(tracker.getJobIdsForGroup(group))
+        step(*arguments)
+        n_jobs.append(len(tracker.getJobIdsForGroup(group)) - before)
+
+    monkeypatch.setattr(LandingArchiver, "_step", counted)
+    for number in range(2):
+        root = write_files(tmp_path / "in", {f"shop/{number}.json": f"{line()}\n" * 7 + "torn"})
+        job = LandingArchiver(watch_landing(spark, root), *folders)
+        job.start().awaitTermination()
+    assert job.journal.totals == {"flushed": 10, "quarantined": 2}
+    assert job.carried(job.journal.latest, "open").count() == 4
+    assert max(n_jobs) <= 17
