@@ -17,6 +17,7 @@ only inside tiles of bounded size, which return just the links that connect some
    met in step 2.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,7 +47,7 @@ _SHINGLES_PER_SEGMENT = 16
 _MAX_SEGMENTS = 64
 
 # A prefix is extended by one shingle for every so many, each of which must bring another match.
-_SHINGLES_PER_EXTRA = 32
+_SHINGLES_PER_EXTRA = 16
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -186,22 +187,29 @@ def count_shingles(texts: DataFrame, shingle_words: int, counter_bits: int) -> B
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, cells in zip(batch["slice"].to_pylist(), batch["cells"]):
-                sums[number] = np.frombuffer(cells.as_py(), np.uint32) + sums.get(number, 0)
+                sums[number] = _unpack(cells.as_py()) + sums.get(number, 0)
         yield _as_slices(sums)
 
     schema = "slice int, cells binary"
     slices = texts.select("data").mapInArrow(count, schema).repartition("slice")
     table = np.zeros((n_slices, (1 << counter_bits) // n_slices), np.uint32)
     for row in slices.mapInArrow(add_up, schema).collect():
-        table[row.slice] = np.frombuffer(row.cells, np.uint32)
+        table[row.slice] = _unpack(row.cells)
     return texts.sparkSession.sparkContext.broadcast(table.ravel())
 
 
 def _as_slices(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-    cells = pa.array([own.tobytes() for own in slices.values()], pa.binary())
+    """Counts are mostly small, so all their first bytes are stored together, and so on."""
+    planes = (own.view(np.uint8).reshape(-1, 4).T.tobytes() for own in slices.values())
+    cells = pa.array([zlib.compress(own, 1) for own in planes], pa.binary())
     return pa.record_batch({"slice": pa.array(slices, pa.int32()), "cells": cells})
 
 
+def _unpack(cells: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(cells), np.uint8).reshape(4, -1)
+    return planes.T.copy().view(np.uint32).ravel()
+
+
 def _rare_first(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The order of sorted `hashes`: by frequency, and then as they are."""
     return np.argsort(counts[hashes % len(counts)], kind="stable")
@@ -251,9 +259,10 @@ def _shared_postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """
     reach = similarity.largest_partner(F.col("size"), F.col("position"))
     postings = nodes.select("node", "size", F.posexplode("prefix").alias("position", "token"))
+    # The shared tokens grow with the corpus, and soon outgrow any broadcast.
     shared = postings.groupBy("token").count().where(F.col("count") > 1).select("token")
     postings = (
-        postings.join(broadcast_if_small(shared), "token")
+        postings.join(shared.checkpoint(), "token")
         .select("token", "node", "size", reach.alias("reach"))
         .checkpoint()
     )
@@ -315,7 +324,7 @@ def _home_tiles(members: DataFrame, homes: DataFrame) -> DataFrame:
     """Every block with its leader as a guest. No link of the guest's own is recorded here."""
     followers = homes.where(F.col("node") != F.col("leader"))
     guests = followers.select(F.col("leader").alias("node"), "leader", "block").distinct()
-    return followers.union(guests).join(members.select("node", "data"), "node")
+    return members.select("node", "data").join(broadcast_if_small(followers.union(guests)), "node")
 
 
 def _pool_tiles(
@@ -357,10 +366,12 @@ def _pool_tiles(
     n_core, n_strangers, lot = F.col("n_core"), F.col("n_strangers"), F.xxhash64("node", "core")
     part = F.when(is_stranger, n_core + F.pmod(lot, n_strangers)).otherwise(F.pmod(lot, n_core))
     partners = F.sequence(F.when(is_stranger, 0).otherwise(n_core), n_core + n_strangers - 1)
+    pooled = pooled.join(pools.where(F.col("n_members") > 1), "core")
+    pooled = pooled.join(labels.select("node", "leader", "block"), "node").checkpoint()
     return (
-        pooled.join(pools.where(F.col("n_members") > 1), "core")
-        .join(labels.select("node", "leader", "block"), "node")
-        .join(members.select("node", "data"), "node")
+        members.select("node", "data")
+        .join(broadcast_if_small(pooled.select("node").distinct()), "node")
+        .join(pooled, "node")
         .withColumns({"part": part, "partner": F.explode(partners)})
         .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
         .select("core", "low", "high", "part", "node", "label", "leader", "block", "tokens", "data")
