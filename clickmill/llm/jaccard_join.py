@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.analytics.audience import connected_components
-from clickmill.llm.near_duplicates import shingles
+from clickmill.llm.shingling import shingles
 from clickmill.operators.ordering import broadcast_if_small
 from clickmill.session import ensure_checkpoint_dir
 

@@ -9,10 +9,10 @@ A bucket can hold a third of the corpus, so its pairs are never listed:
 1. Equal texts become one node.
 2. Each node is compared with at most two leaders, the most central nodes of its buckets. This
    connects most of a group of copies at linear cost.
-3. Pages of one template crowd a bucket without being copies. Counting the shingles that each has
-   to itself proves that, also at linear cost.
-4. Where a bucket still holds nodes that are not known to be connected, those are compared with
+3. Where a bucket still holds nodes that are not known to be connected, those are compared with
    the rest in tiles of bounded size. A tile returns only the links that connect something new.
+4. Pages of one template crowd a bucket without being copies, and would need a tile for every two
+   blocks of them. Such a crowd is sifted by an exact prefix filter on its rare shingles instead.
 """
 
 import math
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from clickmill.analytics.audience import connected_components
 from clickmill.llm import SMALL_BATCHES
+from clickmill.llm.jaccard_join import Similarity, link_texts
+from clickmill.llm.shingling import shingles
 from clickmill.operators.ordering import broadcast_if_small
 from clickmill.session import ensure_checkpoint_dir
 
@@ -39,7 +41,7 @@ _SHINGLES_AT_ONCE = 1024
 # What a document weighs in a tile besides its shingles.
 _ROW_WEIGHT = 100
 
-# Up to this many blocks, comparing a pool's texts is cheaper than counting their shingles first.
+# Up to this many blocks of strangers, comparing a pool's texts is cheaper than sifting them first.
 _FEW_BLOCKS = 4
 
 # A leader's followers are split into one share for every so many of its bucket mates.
@@ -70,12 +72,6 @@ class CirculantMinHash:
         return (bands * self._mixers).sum(axis=1)
 
 
-def shingles(data: bytes, n_words: int) -> set[bytes]:
-    """The distinct runs of `n_words` words, with A-Z in lower case. Fewer words make one run."""
-    words = data.lower().split()
-    return set(map(b" ".join, zip(*(words[n:] for n in range(min(n_words, len(words)))))))
-
-
 def shingle_hashes(data: bytes, n_words: int) -> np.ndarray:
     """One unsigned 64-bit hash for each of the text's distinct shingles."""
     own = shingles(data, n_words)
@@ -261,9 +257,8 @@ def _link_the_rest(
     """Links between labels, enough to connect all bucket mates that are linked.
 
     The buckets with several labels are pooled by their most common one, the core, so that a text
-    travels once per pool and not once per band. A pool is dealt into blocks of the core, of near
-    members and of far ones. Two blocks meet once, unless both are of the core, which is connected
-    already, or both are far, and so cannot be linked.
+    travels once per pool and not once per band. A pool is dealt into blocks of the core and of
+    strangers. Two blocks meet once, unless both are of the core, which is connected already.
     """
     placed = candidates.select("node", "n_shingles", "shared").join(labels, "node")
     placed = placed.select("node", "label", "n_shingles", F.explode("shared").alias("bucket"))
@@ -281,30 +276,18 @@ def _link_the_rest(
         .withColumn("load", F.least((F.col("n_shingles") + _ROW_WEIGHT) / block_shingles, F.lit(1)))
         .checkpoint()
     )
-    members = _thin_out_crowds(members, candidates, shingle_words, min_percent)
-
     in_core = F.col("label") == F.col("core")
-    is_far = ~in_core & F.col("is_far")
-    kinds = {"n_core": in_core, "n_near": ~in_core & ~is_far, "n_far": is_far}
-    pools = broadcast_if_small(
-        members.groupBy("core")
-        .agg(*(F.ceil(F.sum(F.when(of, F.col("load")))).alias(n) for n, of in kinds.items()))
-        .fillna(0)
-    )
-    (n_core, n_near, n_far), lot = map(F.col, kinds), F.xxhash64("node")
-    block = (
-        F.when(in_core, F.pmod(lot, n_core))
-        .when(is_far, n_core + n_near + F.pmod(lot, n_far))
-        .otherwise(n_core + F.pmod(lot, n_near))
-    )
-    first_partner = F.when(in_core, n_core).otherwise(0)
-    last_partner = n_core + n_near + F.when(is_far, 0).otherwise(n_far) - 1
-    return (
-        members.join(pools, "core")
-        .where(first_partner <= last_partner)
+    n_core, n_strangers = F.col("n_core"), F.col("n_strangers")
+    n_blocks = (F.ceil(F.sum(F.when(of, F.col("load")))) for of in (in_core, ~in_core))
+    pools = members.groupBy("core").agg(*n_blocks).toDF("core", "n_core", "n_strangers")
+    pools = broadcast_if_small(pools)
+    members, lot = members.join(pools, "core"), F.xxhash64("node")
+    block = F.when(in_core, F.pmod(lot, n_core)).otherwise(n_core + F.pmod(lot, n_strangers))
+    partners = F.sequence(F.when(in_core, n_core).otherwise(0), n_core + n_strangers - 1)
+    links = (
+        members.where(n_strangers <= _FEW_BLOCKS)
         .join(candidates.select("node", "buckets", "data"), "node")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
+        .withColumns({"block": block, "partner": F.explode(partners)})
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("core", "low", "high", "block", "label", "buckets", "data")
         .groupBy("core", "low", "high")
@@ -312,59 +295,20 @@ def _link_the_rest(
             lambda tile: _link_tile(tile, shingle_words, min_percent), "node binary, label binary"
         )
     )
-
-
-def _thin_out_crowds(
-    members: DataFrame, candidates: DataFrame, shingle_words: int, min_percent: int
-) -> DataFrame:
-    """The `members` that might be linked with another label of their pool, and if they are far.
-
-    A shingle is private to a label if all its texts have it and no others do. It then counts in
-    the union with any other text, and never in the intersection. So at a threshold t, a text with
-    p private shingles among n has a slack of (1 - t) n - (1 + t) p, and two texts whose slacks sum
-    to less than zero are not linked. A far member is one of negative slack.
-    """
-    crowded = broadcast_if_small(
-        members.where(F.col("label") != F.col("core"))
-        .groupBy("core")
-        .agg(F.sum("load").alias("n_blocks"))
-        .where(F.col("n_blocks") > _FEW_BLOCKS)
-    )
-    uncrowded = members.join(crowded, "core", "left_anti").withColumn("is_far", F.lit(False))
-    if crowded.isEmpty():
-        return uncrowded
-
-    @F.arrow_udf("array<long>")
-    def hashes(texts: pa.Array) -> pa.Array:
-        rows = [shingle_hashes(data.as_py(), shingle_words).view(np.int64) for data in texts]
-        return pa.array(rows, pa.list_(pa.int64()))
-
-    crowd = members.join(crowded, "core", "left_semi").withColumn("owner", F.xxhash64("label"))
-    owners = broadcast_if_small(crowd.select("node", "owner").distinct())
-    private = broadcast_if_small(
-        candidates.join(owners, "node")
-        .select("owner", F.explode(hashes("data")).alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last"), F.count("*").alias("n"))
-        .where(F.col("owner") == F.col("last"))
-        .groupBy("owner", "n")
-        .agg(F.count("*").alias("n_private"))
-        .join(owners.groupBy("owner").agg(F.count("*").alias("n")), ["owner", "n"])
-    )
-    size, n_private, slack = F.col("n_shingles"), F.coalesce("n_private", F.lit(0)), F.col("slack")
-    possible = (
-        crowd.join(private, "owner", "left")
-        .where(100 * (size - n_private) >= min_percent * size)
-        .withColumn("slack", (100 - min_percent) * size - (100 + min_percent) * n_private)
-    )
-    most = broadcast_if_small(possible.groupBy("core").agg(F.max(slack).alias("most_slack")))
-    return (
-        possible.join(most, "core")
-        .where(slack + F.col("most_slack") >= 0)
-        .select(*members.columns, (slack < 0).alias("is_far"))
-        .unionByName(uncrowded)
-        .checkpoint()
-    )
+    if pools.where(n_strangers > _FEW_BLOCKS).isEmpty():
+        return links
+    crowd = candidates.join(members.where(n_strangers > _FEW_BLOCKS), "node", "left_semi")
+    return links.union(_sift(crowd, Similarity(shingle_words, min_percent), block_shingles))
+
+
+def _sift(crowd: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Links that connect a crowd's similar nodes. Its template is frequent, so in no prefix."""
+    texts = crowd.select(F.lit(0).cast("long"), "node", "data").toDF("doc_id", "digest", "data")
+    numbered, links = link_texts(texts.checkpoint(), similarity, block_shingles)
+    for end in ("node", "label"):
+        digests = numbered.select("node", "digest").toDF(end, f"{end}_digest")
+        links = links.join(digests, end)
+    return links.select("node_digest", "label_digest")
 
 
 def _link_tile(tile: pa.Table, shingle_words: int, min_percent: int) -> pa.Table:

@@ -125,7 +125,8 @@ def read_whole_blocks(
     )
     damage_at = F.when(F.col("last_is_sound"), F.col("whole_end")).otherwise(F.col("last_start"))
     status = F.when(F.col("stop").isin("empty", "no_header"), F.col("stop")).otherwise("damaged")
-    verdicts = ranges.groupBy("file_path").agg(
+    of_listed = ranges.dropna(subset="size")
+    verdicts = of_listed.groupBy("file_path").agg(
         F.coalesce(F.max(F.when(F.col("is_bad"), status)), F.lit("intact")).alias("status"),
         F.sum(n_kept).alias("n_records"),
         F.coalesce(F.max(F.when(F.col("is_bad"), damage_at)), F.max("size")).alias("n_bytes"),
@@ -138,7 +139,8 @@ def read_whole_blocks(
 def _ranges(delivered: DataFrame, listed: DataFrame) -> DataFrame:
     """Every file cut into Spark's splits, each with its number of records and `first` position.
 
-    Splits that delivered nothing have left no trace, and are what lies between the others.
+    Splits that delivered nothing have left no trace, and are what lies between the others. A file
+    that landed between the listing and the read has no size, and is left for the next read.
     """
     splits = delivered.groupBy("file_path", SLICE, SLICE_END).agg(
         F.count("*").alias("n_read"), F.min(POSITION).alias("first")
@@ -154,7 +156,7 @@ def _ranges(delivered: DataFrame, listed: DataFrame) -> DataFrame:
         .agg(*(F.max(name).alias(name) for name in ("size", "n_read", "first")))
         .withColumn("size", F.max("size").over(in_file))
         .withColumn("end", F.coalesce(F.lead("start").over(in_file.orderBy("start")), "size"))
-        .where(F.col("start") < F.when(F.col("size") == 0, 1).otherwise(F.col("size")))
+        .where(F.isnull("size") | (F.col("start") < F.greatest("size", F.lit(1))))
         .fillna(0, "n_read")
     )
 
@@ -170,6 +172,9 @@ def _walk(ranges: DataFrame, root: str, folder: str, together: bool) -> DataFram
         for batch in batches:
             rows = batch.to_pylist()
             for row in rows:
+                if row["size"] is None:
+                    row |= {"stop": "unlisted", "n_whole": 0}
+                    continue
                 with storage.open_input_file(f"{base}/{row['file_path']}") as file:
                     row |= walk_range(Cursor(file, row["size"]), row, trials)
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)

@@ -1,4 +1,5 @@
 import re
+import random
 import string
 from collections import Counter
 from itertools import combinations
@@ -80,6 +81,18 @@ def test_pages_that_share_only_a_template_are_not_compared(spark, monkeypatch):
     assert bag(near_duplicates.group_near_duplicates(docs, 3, 85), "kept") == {(True,): 400}
 
 
+def test_pages_whose_differences_recur_are_sifted_and_lose_no_link(spark, monkeypatch):
+    def refuse(tile, shingle_words, min_percent):
+        raise AssertionError("A crowd was compared block by block.")
+
+    monkeypatch.setattr(near_duplicates, "_link_tile", refuse)
+    monkeypatch.setattr(near_duplicates, "_FEW_BLOCKS", 0)
+    rng, sentences = random.Random(0), [" ".join(f"s{n}w{w}" for w in range(10)) for n in range(30)]
+    texts = [" ".join([templated(0, 0), *rng.sample(sentences, 4)]) for _ in range(400)]
+    found = near_duplicates.group_near_duplicates(documents(spark, texts), 3, 85)
+    assert bag(found, *COLUMNS) == plain_groups(dict(enumerate(texts)), 3, 85)
+
+
 def test_stored_documents_are_grouped_as_by_comparing_all_pairs(spark, data_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored(data_dir, "documents")}
     found = near_duplicates.run_near_duplicates(spark, f"{data_dir}/sf0.01")

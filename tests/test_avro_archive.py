@@ -13,6 +13,7 @@ from clickmill.plans.avro_catalog import AvroCatalog
 from clickmill.publishing import AuditError
 from clickmill.schema import AVRO_FIELDS, AVRO_FORMAT, EVENT_FIELDS
 from clickmill.session import settings
+from clickmill.sources.avro_files import read_whole_blocks
 from clickmill.sources.folders import scratch_database
 from clickmill.sources.listing import Files
 from tests import plain
@@ -86,6 +87,15 @@ def test_a_storage_error_never_passes_for_damage(spark, tmp_path):
     assert visible_files(tmp_path / "out") == []
 
 
+def test_a_file_that_lands_after_the_listing_is_left_out_whole(spark, tmp_path):
+    root = write_files(tmp_path / "in", {"a.avro": WHOLE})
+    files = Files.below(spark, root, str(tmp_path / "copies"))
+    write_files(tmp_path / "in", {"late.avro": BAD_BLOCK})
+    reading = read_whole_blocks(files)
+    assert bag(reading.records, "file_path") == {("a.avro",): 5}
+    assert tuples(reading.verdicts, "file_path", "status") == [("a.avro", "intact")]
+
+
 def numbered_blocks(n_blocks: int, n_records: int) -> list[list[bytes]]:
     numbers = itertools.batched(range(n_blocks * n_records), n_records)
     return [[plain.avro_record(event(event_timestamp=n)) for n in own] for own in numbers]
