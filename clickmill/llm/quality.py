@@ -4,35 +4,43 @@ Junk would drag an ordinary mean and covariance towards itself. The minimum cova
 determinant (MCD) estimate describes only the most concentrated three quarters of each group, and
 is found by the concentration steps of Rousseeuw and Van Driessen (Technometrics, 1999). As in
 Boudt et al. (Statistics and Computing, 2020), it is regularised, because many statistics are
-exactly zero in most clean text.
+exactly zero in most clean text: each variance is raised by the mean sampling noise of the group's
+texts, and for a short text by its own. Every group has its own estimate, which leans on its
+language's the more the smaller the group is, as a language's does on that of the corpus.
 
 Everything is Column expressions, the linear algebra included, so the estimates are a table of
 any size. Texts are read once and never shuffled; each step is one partial aggregation.
 """
 
+import logging
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickmill.operators.ordering import broadcast_if_small
+from clickmill.operators.ordering import broadcast_if_small, store_and_count
 from clickmill.session import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 WORD = r"[^\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# The transformed statistics, each with the least spread that a group is assumed to have.
-# Features are measured in these units, which makes the regularising matrix the identity.
-LEAST_SPREAD = {
-    "word_length": 0.15,
-    "symbols": 0.04,
-    "dup_lines": 0.2,
-    "repeat_words": 0.2,
-    "capitals": 0.08,
-    "non_letters": 0.08,
+# The transformed statistics, each with its sampling variance. Characters come in words, and
+# repeats in lines, so those are what a text has more or fewer of by chance.
+NOISE = {
+    "word_length": "word_noise",
+    "symbols": "word_noise",
+    "dup_lines": "line_noise",
+    "repeat_words": "line_noise",
+    "capitals": "word_noise",
+    "non_letters": "word_noise",
 }
-FEATURES = tuple(LEAST_SPREAD)
+FEATURES = tuple(NOISE)
 PAIRS = tuple((a, b) for row, a in enumerate(FEATURES) for b in FEATURES[: row + 1])
 
 # The share of a group that its estimate rests on, and the factor that makes up for trimming
@@ -43,9 +51,17 @@ CONSISTENCY = 1.3616
 # The root of the 99.99th percentile of chi-squared with six degrees of freedom.
 MAX_DISTANCE = 5.278
 
-# An estimate takes 250 bytes. More are joined through a shuffle, which Spark splits where skewed.
+# In a group of this many documents, its own estimate and its parent's count alike.
+HALF_WEIGHT_SIZE = 30
+
+# An estimate takes 300 bytes. More are joined through a shuffle, which Spark splits where skewed.
 _MAX_BROADCAST_GROUPS = 200_000
 
+_NOISES = ("word_noise", "line_noise")
+_GROUP = ("level", "group", "parent", "n_docs", *_NOISES)
+_CENTRES = tuple(f"centre_{a}" for a in FEATURES)
+_COVARIANCES = tuple(f"covariance_{a}_{b}" for a, b in PAIRS)
+
 _SHELLS_PER_LOG_UNIT = 64
 _LOG_DETERMINANT_TOLERANCE = 1e-3
 
@@ -53,43 +69,46 @@ _LOG_DETERMINANT_TOLERANCE = 1e-3
 def judge_quality(
     docs: DataFrame,
     max_distance: float = MAX_DISTANCE,
-    min_group_size: int = 100,
+    half_weight_size: float = HALF_WEIGHT_SIZE,
     max_steps: int = 20,
 ) -> DataFrame:
     """One verdict per row of `docs` (doc_id, text, lang, source).
 
-    Returns doc_id, the BASE_COLUMNS, `base_failed`, `kept`, the Mahalanobis `distance` and a
-    `fingerprint` that tells apart rows with equal or null ids. The base rule fails texts that
-    are short or mostly repeated, so also null and empty ones; they have no distance and no part
-    in the estimates. The others are kept up to `max_distance`.
+    Returns doc_id, the BASE_COLUMNS, `base_failed`, `kept`, the Mahalanobis `distance`, whether
+    the estimates behind it `converged` within `max_steps`, and a `fingerprint` that tells apart
+    rows with equal or null ids. The base rule fails texts that are short or mostly repeated, so
+    also null and empty ones; they have no distance and no part in the estimates. The others are
+    measured whole, however long, and kept up to `max_distance`.
 
-    A language and source with fewer than `min_group_size` such documents borrows the estimate of
-    its language, and a language that small the estimate of the corpus. Null is a language or
-    source like any other. Repeated rows all count and get equal verdicts. Other columns are
-    ignored, and an empty table gives an empty result.
+    A group of n such documents gives its own estimate the weight n² / (n² + half_weight_size²).
+    Null is a language or source like any other. Repeated rows all count and get equal verdicts.
+    Other columns are ignored, and an empty table gives an empty result.
     """
+    if max_steps < 1:
+        raise ValueError("max_steps must be positive.")
     ensure_checkpoint_dir(docs.sparkSession)
     measured = _measure(docs).checkpoint()
-    points = measured.where(~F.col("base_failed")).select(
-        F.posexplode("groups").alias("level", "group"), *FEATURES
+    has_distance = ~F.col("base_failed")
+    points = (
+        measured.where(has_distance)
+        .select("*", F.posexplode("groups").alias("level", "group"))
+        .withColumn("parent", F.get("groups", F.col("level") - 1))
     )
-    estimates = _estimate(points, min_group_size, max_steps)
-
-    judged = measured.withColumn("group", F.col("groups")[0])
-    for level in (1, 2):
-        finer = estimates.select(F.col("group").alias("finer"))
-        judged = (
-            judged.join(finer, F.col("groups")[level] == F.col("finer"), "left")
-            .withColumn("group", F.coalesce("finer", "group"))
-            .drop("finer")
-        )
-    distance = F.when(~F.col("base_failed"), F.sqrt(_squared_distance()))
-    return judged.join(estimates, "group", "left").select(
+    estimates = _shrink(_estimate(points, max_steps), half_weight_size)
+    distance = F.when(has_distance, F.sqrt(_squared_distance()))
+    judged = (
+        measured.withColumnsRenamed({name: f"own_{name}" for name in _NOISES})
+        .join(estimates, F.element_at("groups", -1) == estimates.group, "left")
+        .withColumns({f"covariance_{a}_{a}": _own_variance(a) for a in FEATURES})
+        .transform(_cholesky())
+    )
+    return judged.select(
         "doc_id",
         *BASE_COLUMNS,
         "base_failed",
         F.coalesce(distance <= max_distance, F.lit(False)).alias("kept"),
         F.round(distance, 6).alias("distance"),
+        F.when(has_distance, F.col("converged")).alias("converged"),
         "fingerprint",
     )
 
@@ -156,12 +175,12 @@ def _measure(docs: DataFrame) -> DataFrame:
         """The arcsine root of a share, whose variance does not depend on the share."""
         return F.asin(F.sqrt(F.least(F.try_divide(part, whole), F.lit(1.0))))
 
-    word_chars = F.col("word_chars")
+    # One repeated line says little about a text that has only a few.
+    word_chars, padded_lines = F.col("word_chars"), F.col("n_lines") + 5
     features = {
         "word_length": F.log(F.try_divide(word_chars, "n_words")),
         "symbols": angle("n_symbols", word_chars),
-        # One repeated line says little about a text that has only a few.
-        "dup_lines": angle("n_dup_lines", F.col("n_lines") + 5),
+        "dup_lines": angle("n_dup_lines", padded_lines),
         "repeat_words": angle("n_repeat_words", F.col("n_words")),
         "capitals": angle("n_capitals", word_chars),
         "non_letters": angle("n_non_letters", word_chars),
@@ -173,81 +192,115 @@ def _measure(docs: DataFrame) -> DataFrame:
         "groups",
         *BASE_COLUMNS,
         ((F.col("n_words") < MIN_WORDS) | mostly_repeated).alias("base_failed"),
-        *((features[name] / spread).alias(name) for name, spread in LEAST_SPREAD.items()),
+        *(features[name].alias(name) for name in FEATURES),
+        # An angle of n trials has the variance 1 / 4n, and so roughly has the log of word length.
+        F.try_divide(F.lit(0.25), "n_words").alias("word_noise"),
+        (0.25 / padded_lines).alias("line_noise"),
     )
 
 
-def _estimate(points: DataFrame, min_group_size: int, max_steps: int) -> DataFrame:
-    """Per group, the MCD centre and the Cholesky factor of the MCD covariance.
+def _estimate(points: DataFrame, max_steps: int) -> DataFrame:
+    """Per group, the MCD centre and covariance, and whether the search for them `converged`.
 
     The search starts from the medians, and ends when no group's determinant falls any more.
     """
     # Rounding leaves a median only a few thousand distinct values to count.
-    medians = [F.median(F.round(a, 2)).alias(f"centre_{a}") for a in FEATURES]
-    estimates = broadcast_if_small(
-        points.groupBy("level", "group")
-        .agg(F.count("*").alias("size"), *medians)
-        .where((F.col("size") >= min_group_size) | (F.col("level") == 0))
-        .drop("level", "size")
-        .withColumns({f"factor_{a}_{b}": F.lit(float(a == b)) for a, b in PAIRS})
-        .withColumn("log_determinant", F.lit(float("inf"))),
-        _MAX_BROADCAST_GROUPS,
+    medians = [F.median(F.round(a, 3)).alias(f"centre_{a}") for a in FEATURES]
+    noises = [F.avg(name).alias(name) for name in _NOISES]
+    noise_alone = {f"factor_{a}_{b}": F.sqrt(NOISE[a]) if a == b else F.lit(0.0) for a, b in PAIRS}
+    estimates, n_groups = store_and_count(
+        points.groupBy("level", "group", "parent")
+        .agg(F.count("*").alias("n_docs"), *noises, *medians)
+        .withColumns(noise_alone | {"log_determinant": F.lit(float("inf"))}),
+        F.lit(True),
     )
+    points, concentrate = points.select("group", *FEATURES), _concentration_step()
     for _ in range(max_steps):
-        improved = _concentrate(points.join(estimates, "group"))
-        estimates = broadcast_if_small(improved, _MAX_BROADCAST_GROUPS)
-        if estimates.where(F.col("gain") > _LOG_DETERMINANT_TOLERANCE).count() == 0:
-            break
+        joinable = F.broadcast(estimates) if n_groups <= _MAX_BROADCAST_GROUPS else estimates
+        improved = concentrate(points.join(joinable, "group"))
+        estimates, n_unsettled = store_and_count(improved, ~F.col("converged"))
+        if not n_unsettled:
+            return estimates
+    log.warning("%d of %d estimates still changed in step %d.", n_unsettled, n_groups, max_steps)
     return estimates
 
 
-def _concentrate(points: DataFrame) -> DataFrame:
-    """One concentration step: estimate each group anew from the points nearest to its centre.
+def _concentration_step() -> Callable[[DataFrame], DataFrame]:
+    """The step that estimates each group anew from the points nearest to its centre.
 
     Points are summed in thin shells of distance, so a huge group is never sorted. The shell in
     which the support ends counts in part, which also treats ties alike.
     """
     sums = {a: F.sum(a) for a in FEATURES}
     sums |= {f"{a}_{b}": F.sum(F.col(a) * F.col(b)) for a, b in PAIRS}
+    totals = [total.alias(name) for name, total in sums.items()]
     shell = F.floor(F.log1p(_squared_distance()) * _SHELLS_PER_LOG_UNIT)
-    per_group, size = Window.partitionBy("group"), F.col("size")
+    per_group, size, share = Window.partitionBy("group"), F.col("size"), F.col("share")
     nearer = F.sum(size).over(per_group.orderBy("shell")) - size
     room = SUPPORT * F.sum(size).over(per_group) - nearer
-    share = F.col("share")
-    estimates = (
-        points.groupBy("group", shell.alias("shell"))
-        .agg(
-            F.count("*").alias("size"),
-            F.max("log_determinant").alias("before"),
-            *(total.alias(name) for name, total in sums.items()),
-        )
+    means = [(F.sum(share * F.col(name)) / F.sum(share * size)).alias(name) for name in sums]
+
+    def covariance(a: str, b: str) -> Column:
+        trimmed = CONSISTENCY * (F.col(f"{a}_{b}") - F.col(a) * F.col(b))
+        return trimmed + F.col(NOISE[a]) if a == b else trimmed
+
+    moments = [F.col(a).alias(f"centre_{a}") for a in FEATURES]
+    moments += [covariance(a, b).alias(f"covariance_{a}_{b}") for a, b in PAIRS]
+    factorise = _cholesky()
+    gain = F.col("before") - F.col("log_determinant")
+    return lambda points: (
+        points.groupBy(*_GROUP, F.col("log_determinant").alias("before"), shell.alias("shell"))
+        .agg(F.count("*").alias("size"), *totals)
         .withColumn("share", F.least(room / size, F.lit(1.0)))
         .where(share > 0)
-        .groupBy("group")
-        .agg(
-            F.max("before").alias("before"),
-            *((F.sum(share * F.col(name)) / F.sum(share * size)).alias(name) for name in sums),
-        )
+        .groupBy(*_GROUP, "before")
+        .agg(*means)
+        .select(*_GROUP, "before", *moments)
+        .transform(factorise)
+        .withColumn("converged", gain <= _LOG_DETERMINANT_TOLERANCE)
+        .drop("before")
     )
 
+
+def _cholesky() -> Callable[[DataFrame], DataFrame]:
+    """The step that adds each covariance's Cholesky factor, and its log determinant."""
+
     def remainder(a: str, b: str) -> Column:
-        covariance = CONSISTENCY * (F.col(f"{a}_{b}") - F.col(a) * F.col(b)) + float(a == b)
         done = FEATURES[: FEATURES.index(b)]
-        return covariance - sum(F.col(f"factor_{a}_{c}") * F.col(f"factor_{b}_{c}") for c in done)
+        explained = sum(F.col(f"factor_{a}_{c}") * F.col(f"factor_{b}_{c}") for c in done)
+        return F.col(f"covariance_{a}_{b}") - explained
 
-    for column, b in enumerate(FEATURES):
+    columns = []
+    for number, b in enumerate(FEATURES):
         pivot = F.sqrt(remainder(b, b))
-        estimates = estimates.withColumns(
-            {f"factor_{a}_{b}": remainder(a, b) / pivot for a in FEATURES[column:]}
-        )
-    log_determinant = 2 * sum(F.log(f"factor_{a}_{a}") for a in FEATURES)
-    return estimates.select(
-        "group",
-        *(F.col(a).alias(f"centre_{a}") for a in FEATURES),
-        *(f"factor_{a}_{b}" for a, b in PAIRS),
-        log_determinant.alias("log_determinant"),
-        (F.col("before") - log_determinant).alias("gain"),
-    )
+        columns.append({f"factor_{a}_{b}": remainder(a, b) / pivot for a in FEATURES[number:]})
+    columns.append({"log_determinant": 2 * sum(F.log(f"factor_{a}_{a}") for a in FEATURES)})
+    return lambda estimates: reduce(lambda table, new: table.withColumns(new), columns, estimates)
+
+
+def _shrink(estimates: DataFrame, half_weight_size: float) -> DataFrame:
+    """The estimate of each source, blended with its language's, as that is with the corpus's.
+
+    A few outliers can make up much of a tiny group, so its weight falls with its size squared.
+    """
+    own = F.pow("n_docs", 2) / (F.pow("n_docs", 2) + half_weight_size**2)
+    blends = {
+        name: own * F.col(name) + (1 - own) * F.col(f"prior.{name}")
+        for name in (*_CENTRES, *_COVARIANCES, *_NOISES)
+    }
+    blends["converged"] = F.col("converged") & F.col("prior.converged")
+    blended = estimates.where(F.col("level") == 0)
+    for level in (1, 2):
+        parents = blended.select(F.col("group").alias("parent"), F.struct(*blends).alias("prior"))
+        blended = estimates.where(F.col("level") == level).join(parents, "parent")
+        blended = blended.withColumns(blends)
+    return broadcast_if_small(blended.select("group", *blends), _MAX_BROADCAST_GROUPS)
+
+
+def _own_variance(a: str) -> Column:
+    """A statistic's variance for one text: the group's, and any noise that the text has more."""
+    excess = F.col(f"own_{NOISE[a]}") - F.col(NOISE[a])
+    return F.col(f"covariance_{a}_{a}") + F.greatest(excess, F.lit(0.0))
 
 
 def _squared_distance() -> Column:

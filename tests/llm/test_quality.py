@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -43,8 +44,9 @@ def test_stored_documents_are_counted_exactly_and_judged_like_their_labels(spark
     for doc in stored(data_dir, "documents"):
         assert found[doc["doc_id"]][:6] == plain_counts(doc["text"])
     for label in stored(data_dir, "labels"):
-        *_, base_failed, kept, _ = found[label["doc_id"]]
+        *_, base_failed, kept, _, converged = found[label["doc_id"]]
         assert kept == (label["quality"] == 1 and not base_failed)
+        assert converged is (None if base_failed else True)
 
 
 def test_each_source_has_its_own_norm_and_small_ones_borrow(spark, many_slices):
@@ -81,11 +83,84 @@ def test_the_estimate_equals_concentration_steps_in_numpy(spark):
 
     schema = ", ".join(["level int, group long", *(f"{a} double" for a in quality.FEATURES)])
     table = frame(spark, schema, [(0, 0, *point) for point in points.tolist()])
-    (estimate,) = quality._estimate(table, min_group_size=1, max_steps=30).collect()
+    table = table.withColumns(dict.fromkeys(["parent", "word_noise", "line_noise"], F.lit(1)))
+    (estimate,) = quality._estimate(table, max_steps=30).collect()
     assert [estimate[f"centre_{a}"] for a in quality.FEATURES] == pytest.approx(centre, abs=0.2)
     assert estimate.log_determinant == pytest.approx(np.linalg.slogdet(covariance)[1], abs=0.01)
 
 
+def catalogue(seed, share_of_capitals, share_of_digits):
+    """Prose in which some words are in capitals, and others are numbers of the same length."""
+    rng, words = random.Random(seed), prose(seed, 400).split()
+    places = rng.sample(range(400), 400)
+    for at in places[: int(400 * share_of_capitals)]:
+        words[at] = words[at].upper()
+    for at in places[::-1][: int(400 * share_of_digits)]:
+        words[at] = "".join(rng.choices("0123456789", k=len(words[at])))
+    return " ".join(words)
+
+
+def plain_point(text):
+    """A text's six statistics, and the sampling variance of each."""
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, _ = plain_counts(text)
+    n_lines, letters = text.count("\n") + 6, [char for char in text if char.isalpha()]
+    shares = [n_symbols / word_chars, n_dup_lines / n_lines, n_repeat_words / n_words]
+    shares += [sum(map(str.isupper, letters)) / word_chars, 1 - len(letters) / word_chars]
+    trials = np.array([n_words, n_words, n_lines, n_lines, n_words, n_words])
+    return [np.log(word_chars / n_words), *np.arcsin(np.sqrt(shares))], 1 / (4 * trials)
+
+
+def plain_distances(points, centre, covariance):
+    return np.sqrt(((points - centre) @ np.linalg.inv(covariance) * (points - centre)).sum(axis=1))
+
+
+def plain_estimate(points, noises, parent=None):
+    """Concentration steps by sorting, and then the blend with the parent's estimate."""
+    n, floor = len(points), np.diag(noises.mean(axis=0))
+    centre, covariance = np.median(points, axis=0), floor
+    shares = np.clip(quality.SUPPORT * n - np.arange(n), 0, 1)
+    for _ in range(30):
+        ranked = points[np.argsort(plain_distances(points, centre, covariance))]
+        centre = np.average(ranked, axis=0, weights=shares)
+        covariance = quality.CONSISTENCY * np.cov(ranked.T, aweights=shares, bias=True) + floor
+    if parent is None:
+        return centre, covariance, floor
+    own = n**2 / (n**2 + quality.HALF_WEIGHT_SIZE**2)
+    return [own * a + (1 - own) * b for a, b in zip((centre, covariance, floor), parent)]
+
+
+def test_distances_equal_numpy_and_catch_what_no_single_statistic_shows(spark):
+    shares = np.random.default_rng(0).uniform(0.1, 0.7, 300) ** 2
+    rows = [(catalogue(n, share, share), "aa", "parts") for n, share in enumerate(shares)]
+    rows += [(catalogue(300, 0.35, 0.04), "aa", "parts")]
+    rows += [(catalogue(n, 0.2, 0.2), "aa", f"shop{n % 3 % 2}") for n in range(301, 330)]
+    rows += [(prose(n, 60 + n % 200, "bb"), "bb", "books") for n in range(330, 400)]
+    docs = documents(spark, [(n, *row) for n, row in enumerate(rows)])
+    found = quality.judge_quality(docs).orderBy("doc_id").collect()
+
+    texts, langs, sources = map(np.array, zip(*rows))
+    points, noises = map(np.array, zip(*map(plain_point, texts)))
+    corpus, expected = plain_estimate(points, noises), np.zeros(len(rows))
+    for lang, source in set(zip(langs, sources)):
+        language = plain_estimate(points[langs == lang], noises[langs == lang], corpus)
+        own = (langs == lang) & (sources == source)
+        centre, covariance, floor = plain_estimate(points[own], noises[own], language)
+        for n in np.flatnonzero(own):
+            excess = np.maximum(np.diag(noises[n]) - floor, 0)
+            expected[[n]] = plain_distances(points[[n]], centre, covariance + excess)
+    assert [row.distance for row in found] == pytest.approx(expected, rel=0.02, abs=0.05)
+
+    assert [row.doc_id for row in found if not row.kept] == [300]
+    low, high = np.quantile(points[:300], [0.01, 0.99], axis=0)
+    assert ((low <= points[300]) & (points[300] <= high)).all()
+
+
+def test_a_search_that_is_cut_short_says_so(spark, caplog):
+    docs = documents(spark, [prose(n, 80) for n in range(5)])
+    assert bag(quality.judge_quality(docs, max_steps=1), "converged") == {(False,): 5}
+    assert "3 of 3 estimates still changed" in caplog.text
+
+
 @pytest.mark.parametrize("texts", [[], [None, "short"]])
 def test_nothing_to_estimate_from(spark, texts):
     assert tuples(quality.judge_quality(documents(spark, texts)), "kept") == [(False,)] * len(texts)
