@@ -13,7 +13,8 @@ no machine can hold the array of a whole corpus. So the corpus is cut into shard
    windows repeat.
 
 A frequent anchor would crowd its home. Its equal segments are merged, and the distinct ones get
-a shard of their own. If even those are too many, their windows are spread over all tasks.
+a shard of their own. If even those are too many, they are cut again by longer anchors, until every
+shard fits. That ends at the latest when an anchor is the whole window.
 """
 
 from collections import Counter
@@ -74,10 +75,13 @@ def remove_repeats(
     with settings(docs.sparkSession, {_CLEAN_SHUFFLES: "true"}):
         runs = _candidate_runs(texts, min_length, max_anchor_bytes).checkpoint()
 
-    crowded = F.col("crowded")
-    at_home = _search_shards(runs.where(~crowded).withColumn("copies", F.lit(1)), min_length)
+    runs, crowded = runs.withColumn("copies", F.lit(1)), F.col("crowded")
+    at_home = _search_shards(runs.where(~crowded), min_length)
     in_crowds = _search_crowds(
-        runs.where(crowded), min_length, _ANCHORS_PER_SHARD * max_anchor_bytes
+        runs.where(crowded),
+        min_length,
+        _first_anchor_length(min_length),
+        _ANCHORS_PER_SHARD * max_anchor_bytes,
     )
 
     in_doc = Window.partitionBy("key", "doc_id").orderBy("start")
@@ -110,6 +114,11 @@ def remove_repeats(
     )
 
 
+def _first_anchor_length(min_length: int) -> int:
+    """About a third of a window, in whole words of eight bytes."""
+    return max(min_length // 24, 1) * 8
+
+
 def _candidate_runs(texts: DataFrame, min_length: int, max_anchor_bytes: int) -> DataFrame:
     """(key, doc_id, home, start, data) for the stretches of text whose anchors occur again.
 
@@ -165,16 +174,19 @@ def _cut(data: Column, ranges: Column) -> Column:
     )[0]
 
 
-def _search_crowds(runs: DataFrame, min_length: int, max_shard_bytes: int) -> DataFrame:
+def _search_crowds(
+    runs: DataFrame, min_length: int, anchor_length: int, max_shard_bytes: int
+) -> DataFrame:
     """The repeated ranges in the runs of crowded anchors.
 
     These are mostly copies of one another. Each distinct one is searched once, as a piece whose
-    key and doc_id are two hashes of its bytes.
+    key and doc_id are two hashes of its bytes. The pieces of an overfull shard are the texts of
+    another search, with longer anchors.
     """
     hashes = F.xxhash64("data").alias("key"), F.xxhash64(F.sha2("data", 256)).alias("doc_id")
     pieces = (
         runs.groupBy("home", "data")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.sum("copies").alias("copies"))
         .select(*hashes, "home", F.lit(0).alias("start"), "data", "copies")
         .checkpoint()
     )
@@ -183,10 +195,15 @@ def _search_crowds(runs: DataFrame, min_length: int, max_shard_bytes: int) -> Da
         .agg(F.sum(F.length("data")).alias("n_bytes"))
         .where(F.col("n_bytes") > max_shard_bytes)
     )
-    found = (
-        _search_shards(pieces.join(overfull, "home", "left_anti"), min_length)
-        .unionByName(_count_windows(pieces.join(overfull, "home", "left_semi"), min_length))
-        .select(F.struct("key", "doc_id").alias("piece"), F.struct("start", "end").alias("range"))
+    if anchor_length == min_length or overfull.isEmpty():
+        found = _search_shards(pieces, min_length)
+    else:
+        longer = min_length - (min_length - anchor_length) // 4
+        finer = _cut_again(pieces.join(overfull, "home", "left_semi"), min_length, longer)
+        found = _search_shards(pieces.join(overfull, "home", "left_anti"), min_length)
+        found = found.unionByName(_search_crowds(finer, min_length, longer, max_shard_bytes))
+    found = found.select(
+        F.struct("key", "doc_id").alias("piece"), F.struct("start", "end").alias("range")
     )
     return runs.join(found, F.struct(*hashes) == found.piece).select(
         "key",
@@ -196,56 +213,51 @@ def _search_crowds(runs: DataFrame, min_length: int, max_shard_bytes: int) -> Da
     )
 
 
-def _count_windows(pieces: DataFrame, min_length: int) -> DataFrame:
-    """The repeated ranges in pieces that fit in no shard, from a count of their windows."""
-    offset, last_offset = F.col("offset"), F.length("data") - min_length
-    window = F.unhex(F.sha2(F.col("data").substr(offset + 1, F.lit(min_length)), 256)).substr(1, 16)
-    unique = (
-        pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), last_offset)))
-        .groupBy(window)
-        .agg(F.sum("copies"), F.min("key"), F.min("doc_id"), F.min(offset))
-        .toDF("window", "copies", "key", "doc_id", "offset")
-        .where(F.col("copies") == 1)
-        .groupBy("key", "doc_id")
-        .agg(F.sort_array(F.collect_list(offset)).alias("unique"))
-    )
-    # All windows between two unique ones repeat.
-    between = F.transform(
-        "stops",
-        lambda stop, i: F.struct(
-            F.coalesce(F.get("stops", i - 1) + 1, F.lit(0)).alias("start"),
-            (stop + min_length - 1).alias("end"),
-        ),
-    )
-    ranges = F.filter(between, lambda r: r.end - r.start >= min_length)
-    return (
-        pieces.join(unique, ["key", "doc_id"], "left")
-        .withColumn("stops", F.array_append(F.coalesce("unique", F.array()), last_offset + 1))
-        .select("key", "doc_id", F.inline(ranges))
+def _cut_again(pieces: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
+    """One run for each segment that longer anchors cut from a piece, at home with its anchor."""
+    schema = pa.schema(
+        dict.fromkeys(["key", "doc_id", "home", "copies"], "int64")
+        | {"start": "int32", "data": "binary"}
     )
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = []
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            homes, starts, ends, _ = find_segments(piece["data"], min_length, anchor_length)
+            runs += [
+                piece | {"home": home, "start": start, "data": piece["data"][start:end]}
+                for home, start, end in zip(homes.tolist(), starts.tolist(), ends.tolist())
+            ]
+            if len(runs) * min_length >= _SHARD_BYTES:
+                yield pa.RecordBatch.from_pylist(runs, schema)
+                runs = []
+        yield pa.RecordBatch.from_pylist(runs, schema)
+
+    columns = "key long, doc_id long, home long, copies long, start int, data binary"
+    return pieces.mapInArrow(cut, columns).checkpoint()
+
 
 def _segment_texts(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
+    anchor_length = _first_anchor_length(min_length)
     for batch in batches:
         rows = []
         for key, text in zip(batch["key"].to_pylist(), batch["data"]):
             data = text.as_py()
             for first in range(0, len(data) - min_length + 1, _CHUNK):
                 chunk = data[first : first + _CHUNK + min_length - 1]
-                anchors, starts, ends, n_sites = find_segments(chunk, min_length)
+                anchors, starts, ends, n_sites = find_segments(chunk, min_length, anchor_length)
                 rows.append((key, anchors, starts + first, ends + first, n_sites))
         if rows:
             columns = [pa.array(column) for column in zip(*rows)]
             yield pa.record_batch(columns, ["key", "anchor", "start", "end", "n_sites"])
 
 
-def find_segments(data: bytes, min_length: int) -> tuple[np.ndarray, ...]:
+def find_segments(data: bytes, min_length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
     """The anchor, first byte and end of each segment, and at how many places its anchor begins.
 
     Periodic text has one anchor at many places. A segment that only goes on in the next block
     has no place of its own.
     """
-    anchor_length = max(min_length // 24, 1) * 8
     hashes = np.ndarray(len(data) - 7, "<u8", data, strides=1) * 0x9E3779B97F4A7C15
     width = 8
     while step := min(width, anchor_length - width):

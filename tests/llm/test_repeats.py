@@ -7,6 +7,7 @@ from itertools import compress
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickmill.llm import repeats
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored
@@ -69,6 +70,23 @@ def test_short_windows_over_a_small_alphabet(spark, length):
     assert_like_plain(spark, rows, length, max_anchor_bytes=20 * length)
 
 
+def test_a_frequent_short_passage_is_searched_in_bounded_shards(spark, monkeypatch):
+    search, largest = repeats._search_shards, []
+
+    def measured(runs, min_length):
+        homes = runs.groupBy("home").agg(F.sum(F.length("data")).alias("n_bytes"))
+        largest.append(homes.agg(F.max("n_bytes")).first()[0] or 0)
+        return search(runs, min_length)
+
+    monkeypatch.setattr(repeats, "_search_shards", measured)
+    # The passage is shorter than a window, so its anchors join texts that mostly do not repeat.
+    passage = prose(0, 50)[:185]
+    rows = [(n, f"{prose(n % 290 + 1, 40)}{passage}{prose(n + 1000, 40)}") for n in range(300)]
+    assert_like_plain(spark, rows, 200, max_anchor_bytes=500)
+    assert len(largest) > 2
+    assert max(largest) <= 500 * repeats._ANCHORS_PER_SHARD
+
+
 def test_passages_across_the_chunks_of_a_very_long_text(spark):
     long = prose(1, 60_000)
     rows = [(1, long), (2, long[65_400:65_800]), (3, long[131_072:131_272]), (4, "x" * 150_000)]
