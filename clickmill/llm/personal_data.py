@@ -3,10 +3,12 @@
 No text is labelled by hand. Loose patterns propose spans, and three labelers vote on each: a
 strict pattern or checksum, a gazetteer, and the words before the span. Expectation-maximisation
 learns from their agreement how reliable each is (Dawid and Skene, 1979), and so gives every
-span a soft label. A logistic classifier is trained on these labels, and has the last word.
+span a soft label. A linear classifier is trained on these labels, and has the last word. Besides
+the votes it sees hashes of a span's words and of its neighbours, so what the labelers recognise in
+one place teaches it to find spans elsewhere on which none of them votes.
 
 Texts are searched and spans scored with Column expressions only. Training needs no more than
-the count of each combination of evidence over the whole corpus: a few thousand numbers at most.
+counts over the whole corpus: of each combination of evidence, and of each hashed feature.
 """
 
 from dataclasses import dataclass
@@ -33,6 +35,13 @@ GIVEN_NAMES = (
     "Richard|Robert|Sarah|Sophie|Stefan|Susan|Thomas|Ursula|Wei|William"
 )
 STREET_WORDS = "Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Place|Road|Rd|Square|Street|St|Way"
+# Words in the names of places, organisations and documents, and the words that open such names.
+IMPERSONAL_WORDS = (
+    "Airport|Association|Bank|Center|Centre|City|College|Company|Corporation|County|Department|"
+    "Foundation|Group|Hospital|Hotel|Inc|Institute|Island|License|Ltd|Museum|Office|Policy|River|"
+    "School|Services?|Support|Team|Town|University"
+)
+DETERMINERS = "the|a|an|our|your|their|this"
 
 # Words that announce each kind of data, and words that announce something impersonal.
 EMAIL_CUES = "e-?mail|mail|mailto|contact|write to|courriel|correo"
@@ -48,6 +57,7 @@ IMPERSONAL_CUES = "version|release|build|order|invoice|isbn|sku|serial|commit|ch
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "secret", "name", "address")
 
+_NOTHING = "(?!)"
 _NAME_WORD = r"\p{Lu}\p{Ll}++"
 _OCTET = "(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?)|0++)"
 
@@ -58,19 +68,21 @@ class Rule:
 
     `pattern` is tried only on texts that contain one of `needs`. The pattern labeler votes against
     a span that does not match `strict`, and for one that does if the format is `distinctive`.
-    The gazetteer gives `listed_vote` to a span in which it finds `listed`. The strict spans of a
-    `base` rule are personal data whatever the classifier says.
+    The gazetteer votes for a span in which it finds `listed`, and against one with `harmless`;
+    the context labeler for a span after `cues`, and against one after `counter_cues`. The strict
+    spans of a `base` rule are personal data whatever the classifier says.
     """
 
     kind: str
     needs: tuple[str, ...]
     pattern: str
     strict: str
-    listed: str
     cues: str
+    listed: str = _NOTHING
+    harmless: str = _NOTHING
+    counter_cues: str = IMPERSONAL_CUES
     base: bool = False
     distinctive: bool = True
-    listed_vote: int = 1
 
 
 _DIGITS = tuple("0123456789")
@@ -126,19 +138,17 @@ RULES = (
         _DIGITS,
         r"(?=[(0-9])(?<![0-9])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{4}\b",
         strict="(?:[^0-9]*+[0-9]){10,12}",
-        listed=r"^\(?8(?:00|33|44|55|66|77|88)\b",
+        harmless=r"^\(?8(?:00|33|44|55|66|77|88)\b",
         cues=PHONE_CUES,
         distinctive=False,
-        listed_vote=-1,
     ),
     Rule(
         "ssn",
         _DIGITS,
         r"[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])",
         strict="(?!000|666|9)...-(?!00)..-(?!0000)....",
-        listed=SAMPLE_SSNS,
+        harmless=SAMPLE_SSNS,
         cues=SSN_CUES,
-        listed_vote=-1,
     ),
     Rule(
         "secret",
@@ -156,7 +166,9 @@ RULES = (
         rf"{_NAME_WORD}(?: {_NAME_WORD})++",
         strict=r"(\S++) (?!\1\b)\S++(?: \S++)?",
         listed=f"(?:^| )(?:{GIVEN_NAMES}) ",
+        harmless=f"^(?i:{DETERMINERS}) | (?:{IMPERSONAL_WORDS})$",
         cues=NAME_CUES,
+        counter_cues=f"{IMPERSONAL_CUES}|in|{DETERMINERS}",
         distinctive=False,
     ),
     Rule(
@@ -179,6 +191,13 @@ _PRIOR_RIGHT, _PRIOR_VOTES = 17, 20
 _RIDGE = 0.02
 _CONTEXT_CHARS = 40
 
+# Each rule's features are hashed into this many cells, which bounds the table of their weights.
+_N_CELLS = 1 << 18
+_N_FEATURES = 6
+
+# A span without votes counts this much in a cell, and every cell starts with one undecided span.
+_UNVOTED_SHARE = 0.25
+
 
 def find_personal_data(docs: DataFrame, min_probability: float = 0.7) -> DataFrame:
     """One row per span of personal data in the whole texts of `docs` (doc_id, text).
@@ -197,13 +216,24 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.7) -> DataFra
     # Votes have three values and the rest two, so there are under a thousand counts per rule.
     tallies = candidates.groupBy("rule", F.col("base").cast("int"), *EVIDENCE).count().collect()
     tallies = np.array(sorted(tallies), float).reshape(-1, len(EVIDENCE) + 3)
-    weights = []
+    weights, trust = [], []
     for number in range(len(RULES)):
         own = tallies[tallies[:, 0] == number]
         is_base, evidence, counts = own[:, 1] == 1, own[:, 2:-1], own[:, -1]
-        _, labels = estimate_reliabilities(evidence[:, : len(VOTES)], counts, is_base)
+        accuracies, labels = estimate_reliabilities(evidence[:, : len(VOTES)], counts, is_base)
+        trust.append(F.lit(np.log(accuracies / (1 - accuracies)).tolist()))
         weights.append(F.lit(train_classifier(evidence, labels, counts).tolist()))
 
+    own = F.array(*trust)[F.col("rule")]
+    label = _probability(sum(own[n] * F.col(name) for n, name in enumerate(VOTES)))
+    of_cells = _weigh_cells(candidates.withColumn("label", label))
+    worded = (
+        candidates.withColumn("cell", F.explode_outer("cells"))
+        .join(F.broadcast(of_cells), "cell", "left")
+        .groupBy(*candidates.drop("cells").columns)
+        .agg(F.zeroifnull(F.sum("weight")).alias("wording"))
+    )
+
     own = F.array(*weights)[F.col("rule")]
     log_odds = own[0] + sum(own[n] * F.col(name) for n, name in enumerate(EVIDENCE, 1))
     earlier = (
@@ -212,12 +242,12 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.7) -> DataFra
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        candidates.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+        worded.withColumn("probability", _probability(log_odds + F.col("wording")))
         .where(F.col("base") | (F.col("probability") >= min_probability))
         .withColumn("nested", F.col("end") <= F.coalesce(F.max("end").over(earlier), F.lit(0)))
         .where(F.col("base") | ~F.col("nested"))
         .withColumn("kind", F.lit([rule.kind for rule in RULES])[F.col("rule")])
-        .drop("rule", *EVIDENCE)
+        .drop("rule", "wording", *EVIDENCE)
     )
 
 
@@ -253,8 +283,55 @@ def redact_personal_data(docs: DataFrame, min_probability: float = 0.7) -> DataF
     )
 
 
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _weigh_cells(labelled: DataFrame) -> DataFrame:
+    """(cell, weight): the log odds that each hashed feature adds, by naive Bayes on soft labels.
+
+    Copies of a span in the same words teach only once. The odds of every feature include those of
+    its rule, which must count once per span; so each feature keeps only its share of them.
+    """
+    has_vote = sum(F.abs(name) for name in VOTES) > 0
+    share, label = F.when(has_vote, 1.0).otherwise(_UNVOTED_SHARE), F.col("label")
+    cells = (
+        labelled.select("rule", "cells", share.alias("share"), label)
+        .distinct()
+        .withColumn("cell", F.explode("cells"))
+        .groupBy("rule", "cell")
+        .agg(F.sum(F.col("share") * label), F.sum(F.col("share") * (1 - label)))
+        .toDF("rule", "cell", "n_for", "n_against")
+    )
+    of_rule, even = Window.partitionBy("rule"), F.lit(0.0)
+    usual = F.log(F.sum("n_for").over(of_rule) / F.sum("n_against").over(of_rule))
+    own = F.log((F.col("n_for") + 0.5) / (F.col("n_against") + 0.5))
+    from_rule = F.least(F.greatest(own, F.least(usual, even)), F.greatest(usual, even))
+    weight = own - from_rule + from_rule / _N_FEATURES
+    return cells.select("cell", weight.alias("weight")).where(F.col("weight") != 0)
+
+
+def _hashed_features(value: Column, before: Column, after: Column) -> Column:
+    """The cells of a span's first and last word and its shape, and of the words on either side."""
+    shape = F.regexp_replace(F.regexp_replace(value, r"\p{L}++", "a"), "[0-9]", "9")
+    features = [
+        F.regexp_substr(value, F.lit(r"[\p{L}0-9]++")),
+        F.substring_index(value, " ", -1),
+        F.when(value.rlike("[0-9]"), shape),
+        F.lower(F.regexp_substr(before, F.lit(r"\p{L}++[ ,:=]++\z"))),
+        F.lower(F.regexp_substr(before, F.lit(r"\p{L}++ \p{L}++[ ,:=]++\z"))),
+        F.lower(F.regexp_substr(after, F.lit(r"^[ ,']++\p{L}++"))),
+    ]
+    first = F.col("rule").cast("long") * _N_CELLS
+    cells = F.transform(
+        F.array(*features),
+        lambda text, n: F.when(text.isNotNull(), first + F.pmod(F.xxhash64(n, text), _N_CELLS)),
+    )
+    return F.array_compact(cells)
+
+
 def _propose_and_vote(docs: DataFrame) -> DataFrame:
-    """Every rule's matches with their offsets, their votes and the shapes around them."""
+    """Every rule's matches with their offsets, votes and hashed features, and the shapes around."""
     text, value, before, after = map(F.col, ("text", "value", "before", "after"))
 
     def search(rule: Rule) -> Column:
@@ -283,7 +360,7 @@ def _propose_and_vote(docs: DataFrame) -> DataFrame:
         .select("doc_id", "fingerprint", "rule", F.posexplode(neighbours).alias("index", "match"))
         .select("doc_id", "fingerprint", "rule", "index", "match.*")
         .withColumn("before", F.right("gap", F.lit(_CONTEXT_CHARS)))
-        .withColumn("after", F.left("next_gap", F.lit(2)))
+        .withColumn("after", F.left("next_gap", F.lit(_CONTEXT_CHARS)))
     )
 
     def by_rule(opinion) -> Column:
@@ -298,13 +375,20 @@ def _propose_and_vote(docs: DataFrame) -> DataFrame:
         fillers = r"(?:[\W_]{1,3}(?:address|number|no|is|at|on|me|us)){0,3}"
         return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues}){fillers}[\W_]{{1,5}}\z")
 
+    def look_up(rule: Rule) -> Column:
+        return F.when(value.rlike(rule.harmless), -1).when(value.rlike(rule.listed), 1).otherwise(0)
+
+    def read_context(rule: Rule) -> Column:
+        return announces(rule.cues).cast("int") - announces(rule.counter_cues).cast("int")
+
     approval = by_rule(lambda rule: F.lit(int(rule.distinctive)))
+    is_base = F.col("is_strict") & by_rule(lambda rule: F.lit(rule.base))
     evidence = {
-        "base": F.col("is_strict") & by_rule(lambda rule: F.lit(rule.base)),
+        "base": is_base,
+        "cells": F.when(~is_base, _hashed_features(value, before, after)),
         "pattern_vote": F.when(F.col("is_strict"), approval).otherwise(-1),
-        "gazetteer_vote": by_rule(lambda r: value.rlike(r.listed).cast("int") * r.listed_vote),
-        "context_vote": by_rule(lambda rule: announces(rule.cues)).cast("int")
-        - announces(IMPERSONAL_CUES).cast("int"),
+        "gazetteer_vote": by_rule(look_up),
+        "context_vote": by_rule(read_context),
         "is_quoted": (before.rlike("[\"'<(]\\z") & after.rlike("^[\"'>)]")).cast("int"),
         "is_value": before.rlike("[:=] ?[\"']?\\z").cast("int"),
         "is_glued": (before.rlike(r"\w[./-]?\z") | after.rlike(r"^[./-]?\w")).cast("int"),

@@ -84,6 +84,77 @@ def test_the_classifier_adds_spans_and_leaves_harmless_text_alone(spark):
     assert bag(redacted, "doc_id", "text") == expected
 
 
+# People and places are as common in this sentence, so nothing tells an unknown one's kind.
+AMBIGUOUS = "Yesterday we spoke with {} about the plan."
+SENTENCES = {
+    "name": [
+        AMBIGUOUS,
+        "The report was written by {} last week.",
+        "It is fine, said {} on Monday.",
+        "Please thank {} for the help.",
+        "Dear {}, welcome back.",
+    ],
+    "place": [
+        AMBIGUOUS,
+        "They moved to {} after the war.",
+        "We stayed in {} until May.",
+        "Shares of {} fell again.",
+        "It was sold by the {} last week.",
+    ],
+    "phone": ["Please call {} after noon.", "Reach her on {} after work.", "Ring {} today."],
+    "number": ["Your order {} was shipped.", "The parcel {} was lost.", "See invoice {} below."],
+    "address": ["She rents {} with a friend.", "His flat at {} has a garden.", "Ship to {} today."],
+    "goods": ["We sold {} last year.", "They bought {} at the fair."],
+}
+
+
+def made_up_sentence(rng, is_known):
+    """(kind, text, start, end). No gazetteer has any word of a value that is not `is_known`."""
+
+    def word(known=None):
+        invented = prose(rng.randrange(10**9), 2).replace(" ", "")[:-1] + "x"
+        return rng.choice(known.split("|")) if is_known and known else invented
+
+    def digits(pattern):
+        return re.sub("#", lambda _: str(rng.randrange(10)), pattern)
+
+    kind = rng.choice(list(SENTENCES))
+    value = {
+        "name": f"{word(personal_data.GIVEN_NAMES)} {word()}",
+        "place": f"{word()} {word('Bank|City|Group|Island|Town')}",
+        "phone": digits(rng.choice(["02# #### ####", "(5##) ###-####"])),
+        "number": digits(rng.choice(["4###-###-####", "7##.###.####"])),
+        "address": f"{rng.randrange(1, 999)} {word()} {word(personal_data.STREET_WORDS)}",
+        "goods": f"{rng.randrange(1, 999)} {word()} {word()}",
+    }[kind]
+    sentence = rng.choice(SENTENCES[kind])
+    return kind, sentence.format(value), sentence.index("{"), sentence.index("{") + len(value)
+
+
+def test_spans_that_no_list_knows_are_found_by_their_wording(spark):
+    rng = random.Random(0)
+    rows = [made_up_sentence(rng, is_known=n >= 600) for n in range(1500)]
+    texts = [text for _, text, _, _ in rows]
+    named = {
+        "A book written by Angela Okonkwo.": "A book written by [NAME].",
+        "No, said Hiroshi Tanaka on air.": "No, said [NAME] on air.",
+        "We thank Olga Petrova on 020 7946 0958.": "We thank [NAME] on [PHONE].",
+    }
+    harmless = ["contact Customer Support", "We saw George Town.", "Shares of Acme Widgets fell."]
+    docs = documents(spark, [*texts, *named, *harmless])
+
+    spans = personal_data.find_personal_data(docs).where("doc_id < 600")
+    found = set(tuples(spans, "kind", "doc_id", "start", "end"))
+    for kind in ("name", "phone", "address"):
+        true = {(kind, n, *row[2:]) for n, row in enumerate(rows[:600]) if row[0] == kind}
+        given = {span for span in found if span[0] == kind}
+        decidable = {span for span in true if not texts[span[1]].startswith(AMBIGUOUS[:20])}
+        assert decidable <= given <= true
+
+    redacted = personal_data.redact_personal_data(docs).where("doc_id >= 1500").orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == [*named.values(), *harmless]
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     runs = ["a" * 300_000 + " @", "7" * 300_000, "1 " * 150_000, "+1" + " " * 300_000]
     texts = {text: text for text in [*runs, "Ab " * 99_000]}
