@@ -145,7 +145,10 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
 ) -> DataFrame:
-    """One row of `docs` for each group, with all its columns; also if that row was repeated."""
+    """One row of `docs` for each group, with all its columns.
+
+    Of rows with the same id and text, the one whose other columns come first as JSON stays.
+    """
     groups = (
         group_near_duplicates(docs, shingle_words, min_percent)
         .groupBy(F.struct("doc_id", "digest").alias("row"), "kept")
@@ -155,9 +158,9 @@ def drop_near_duplicates(
     surplus = broadcast_if_small(groups)
     same_row = F.struct(docs.doc_id.cast("long"), _digest(docs.text)) == surplus.row
     repeated = docs.join(surplus, same_row & surplus.kept, "left_semi")
-    return docs.join(surplus, same_row, "left_anti").union(
-        repeated.dropDuplicates(["doc_id", "text"])
-    )
+    others = F.to_json(F.struct(*(f"`{name}`" for name in docs.columns if name != "text")))
+    once = repeated.groupBy("doc_id", "text").agg(F.min_by(F.struct("*"), others).alias("first"))
+    return docs.join(surplus, same_row, "left_anti").union(once.select("first.*"))
 
 
 def _digest(text: Column) -> Column:

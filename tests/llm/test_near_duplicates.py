@@ -1,5 +1,5 @@
-import re
 import random
+import re
 import string
 from collections import Counter
 from itertools import combinations
@@ -101,12 +101,14 @@ def test_stored_documents_are_grouped_as_by_comparing_all_pairs(spark, data_dir)
 
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c, d = (prose(seed, 200) for seed in range(4))
-    rows = [(5, a), (5, a), (6, edited(a, 0, 1)), (None, a), (None, b), (None, edited(b, 0, 1))]
+    rows = [(5, a, "cc"), (5, a, "aa"), (5, a, "aa"), (5, a, "bb")]
+    rows += [(6, edited(a, 0, 1)), (None, a), (None, b), (None, edited(b, 0, 1))]
     rows += [(7, c), (7, edited(c, 0, 1)), (7, d), (8, None), (9, None), (10, edited(d, 0, 30))]
     docs = documents(spark, rows)
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id") == {(5,): 1, (None,): 1, (7,): 2, (8,): 1, (9,): 1, (10,): 1}
+    assert bag(kept.where("doc_id = 5"), "lang") == {("aa",): 1}
 
 
 def test_an_empty_table(spark):
