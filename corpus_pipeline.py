@@ -4,7 +4,8 @@
 
 TABLES holds documents.parquet and benchmark.parquet. Each stage is written as Parquet and read
 again by the next, so a lost executor costs only tasks of the current stage. All stages but the
-last keep the columns of the documents, whatever those are, and all accept an empty table.
+last keep the columns of the documents, whatever those are. All accept an empty table, and work on
+whole texts however long they are.
 """
 
 import argparse
