@@ -102,14 +102,24 @@ def judge_quality(
         .withColumns({f"covariance_{a}_{a}": _own_variance(a) for a in FEATURES})
         .transform(_cholesky())
     )
-    return judged.select(
+    # The distances are stored. Spark would otherwise push a caller's filter on them through the
+    # factorisation, and write that out as one expression which is too large to plan.
+    judged = judged.select(
         "doc_id",
         *BASE_COLUMNS,
         "base_failed",
-        F.coalesce(distance <= max_distance, F.lit(False)).alias("kept"),
-        F.round(distance, 6).alias("distance"),
+        distance.alias("distance"),
         F.when(has_distance, F.col("converged")).alias("converged"),
         "fingerprint",
+    ).checkpoint()
+    return judged.select(
+        "doc_id",
+        *BASE_COLUMNS,
+        "base_failed",
+        F.coalesce(F.col("distance") <= max_distance, F.lit(False)).alias("kept"),
+        F.round("distance", 6).alias("distance"),
+        "converged",
+        "fingerprint",
     )
 
 

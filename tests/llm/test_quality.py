@@ -155,6 +155,13 @@ def test_distances_equal_numpy_and_catch_what_no_single_statistic_shows(spark):
     assert ((low <= points[300]) & (points[300] <= high)).all()
 
 
+def test_a_filter_on_the_verdicts_does_not_unfold_the_linear_algebra(spark):
+    verdicts = quality.judge_quality(documents(spark, [prose(n, 80) for n in range(5)] + [None]))
+    rejected = verdicts.where(~F.col("kept"))
+    assert "covariance" not in plan_of(rejected)
+    assert tuples(rejected, "doc_id") == [(5,)]
+
+
 def test_a_search_that_is_cut_short_says_so(spark, caplog):
     docs = documents(spark, [prose(n, 80) for n in range(5)])
     assert bag(quality.judge_quality(docs, max_steps=1), "converged") == {(False,): 5}
