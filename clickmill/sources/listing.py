@@ -74,7 +74,7 @@ def list_files(spark: SparkSession, root: str, depth: int | None = None) -> Data
 
     With a `depth`, only the files exactly that deep are listed, and nothing below them is visited.
     The checksums and markers of Spark's writers are no files in this sense. A folder that does not
-    exist is empty.
+    exist is empty. Spark broadcasts a listing only after it has measured it.
     """
     uri = Storage(spark, root).uri(root)
 
@@ -99,6 +99,9 @@ def list_files(spark: SparkSession, root: str, depth: int | None = None) -> Data
         F.lit(None).cast("bigint").alias("size"),
         F.lit(None).cast("bigint").alias("modified_ms"),
     )
+    # Spark would size the listing, and all that is read through it, by this one row, and so
+    # broadcast it in any join. A table without statistics makes it wait for the real size.
+    found = found.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), found.schema))
     for level in range(depth or _SPREAD_LEVELS):
         visit = descend(fully=depth is None and level == _SPREAD_LEVELS - 1)
         found = (spread(found) if level else found).mapInArrow(visit, found.schema)

@@ -117,3 +117,12 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         ensure_checkpoint_dir(cluster)
+
+
+def test_a_listing_is_not_broadcast_before_it_is_measured(spark, tmp_path):
+    root = write_files(tmp_path, {"shop/a.json": "a"})
+    many = spark.range(10**9).select(F.col("id").cast("string").alias("file_path"))
+    for depth in (None, 1, 2):
+        listed = list_files(spark, root, depth)
+        for files in (listed, listed.checkpoint().select("file_path")):
+            assert "Broadcast" not in plan_of(many.join(files, "file_path"))
