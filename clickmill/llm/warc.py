@@ -8,8 +8,8 @@ The as-of join sorts only headers, into ranges of equal size, so a URL that hold
 archive spreads over a third of the tasks. Only the bodies that a revisit needs are shuffled.
 """
 
-import gzip
 import io
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 
@@ -41,6 +41,10 @@ TRACKING_PARAMETER = "(?i)^(?:utm_[a-z]+|fbclid|gclid|msclkid)(?:=|$)"
 _BLANK_LINE = "\r\n\r\n"
 _BATCH_BYTES = 1 << 22
 _READ_BYTES = 1 << 20
+_AS_GZIP = 16 + zlib.MAX_WBITS
+
+_WARC_HEAD = re.compile(rb"\s*+(WARC/.*+\n(?:[ \t\r]*+\S.*+\n)*+[ \t\r]*+\n)")
+_CONTENT_LENGTH = re.compile(rb"\n(?i:content-length):[ \t]*+([0-9]++)[ \t\r]*+\n")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +69,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                         if (n_bytes := n_bytes + len(record)) >= _BATCH_BYTES:
                             yield batch_of(name, records)
                             records, n_bytes = [], 0
-                except (gzip.BadGzipFile, zlib.error, EOFError, ValueError) as error:
-                    raise ValueError(f"{name} is damaged: {error}") from error
+                except (OSError, ValueError) as error:
+                    raise ValueError(f"{name} is damaged or unreadable: {error}") from error
                 if records:
                     yield batch_of(name, records)
 
@@ -94,7 +98,7 @@ def write_warc(records: DataFrame, folder: str) -> None:
         with storage.open_output_stream(unfinished, None, _READ_BYTES) as file:
             for batch in batches:
                 for record in batch["record"].drop_null():
-                    file.write(gzip.compress(record.as_py(), 1, mtime=0))
+                    file.write(zlib.compress(record.as_py(), 1, _AS_GZIP))
                 yield pa.record_batch({"n_records": [batch.num_rows]})
         storage.move(unfinished, path)
 
@@ -102,19 +106,25 @@ def write_warc(records: DataFrame, folder: str) -> None:
 
 
 def _split_records(stream: io.BufferedReader) -> Iterator[bytes]:
+    # Every record is a gzip member of its own, which Arrow opens much faster than Python does.
     if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), _READ_BYTES)
-    while first := stream.readline():
-        if first.isspace():
-            continue
-        head, length = [first], None
-        while first.startswith(b"WARC/") and head[-1].strip():
-            head.append(stream.readline())
-            name, _, value = head[-1].partition(b":")
-            length = int(value) if name.lower() == b"content-length" else length
-        if length is None or len(block := stream.read(length)) != length:
-            raise ValueError("a record has no header, no length or no end")
-        yield b"".join([*head, block, _BLANK_LINE.encode()])
+        stream = pa.CompressedInputStream(stream, "gzip")
+    held, ending = b"", _BLANK_LINE.encode()
+    while more := stream.read(_READ_BYTES):
+        held, end = held + more, 0
+        while head := _WARC_HEAD.match(held, end):
+            if not (length := _CONTENT_LENGTH.search(head[1])):
+                raise ValueError("a record has no length")
+            if (end := head.end() + int(length[1])) > len(held):
+                held += stream.read(end - len(held))
+            if end > len(held):
+                raise ValueError("a record has no end")
+            yield held[head.start(1) : end] + ending
+        held = held[end:].lstrip()
+        if not b"WARC/".startswith(held[:5]):
+            break
+    if held:
+        raise ValueError("a record has no whole header")
 
 
 def canonical_url(url: Column) -> Column:

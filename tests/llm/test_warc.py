@@ -1,16 +1,16 @@
 """The crawls in these tests are made up."""
 
 import gzip
+import io
 import random
 import tracemalloc
-import random
 from collections import Counter
 
 import pytest
 
 from clickmill.llm import warc
 from tests.llm.corpus import with_clashes
-from tests.support import at, bag, frame, tuples, write_files
+from tests.support import at, bag, frame, plan_of, tuples, write_files
 
 URL = "http://example.org/a"
 NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -150,5 +150,41 @@ def test_a_file_is_never_held_whole(tmp_path):
     assert peak < 5_000_000
 
 
+def split(content):
+    return list(warc._split_records(io.BufferedReader(io.BytesIO(content))))
+
+
+@pytest.mark.parametrize("read_bytes", [1, 7, 200, 1 << 20])
+def test_records_are_the_same_wherever_reads_and_members_end(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc, "_READ_BYTES", read_bytes)
+    body = b"\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
+    records = [record(f"r{n}", n, 200, "Content-Length: 3", body=body * n) for n in range(5)]
+    whole = b"".join(records)
+    for members in ([whole], records, [b"", whole[:30], b"", whole[30:], b""]):
+        assert split(b"".join(map(gzip.compress, members))) == records
+    assert split(b"\n" + whole) == records and split(b"") == []
+
+
+def test_every_cut_and_a_wrong_checksum_are_noticed():
+    one = record("r", 0, 200, body=b"text")
+    member = gzip.compress(one)
+    damaged = [
+        *(one + one[:end] for end in range(1, len(one) - 4)),
+        *(member + member[:end] for end in range(1, len(member))),
+        member[:-8] + bytes(4) + member[-4:],
+        one + b"stray text" + one,
+        one.replace(b"Content-Length", b"Length"),
+    ]
+    for content in damaged:
+        with pytest.raises((OSError, ValueError)):
+            split(content)
+
+
+def test_an_archive_is_not_broadcast_for_having_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc.broadcast_if_small, "__defaults__", (-1,))
+    folder = write_files(tmp_path, {"a.warc": record("r", 0, 200) + record("again", 1, 304)})
+    assert "Broadcast" not in plan_of(warc.resolve_revisits(warc.read_warc(spark, folder)))
+
+
 def test_an_empty_table(spark):
     assert resolved(spark, []).collect() == []
