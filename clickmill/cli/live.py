@@ -13,6 +13,7 @@ from clickmill import schema
 from clickmill.cli.arguments import add_run_time, command, seconds
 from clickmill.publishing import Journal, KeyedTable
 from clickmill.sources.folders import stream_options, watch_outbox, watch_parquet
+from clickmill.sources.growing import GrowingInbox
 from clickmill.sources.inbox import DrainedInbox, Inbox, watch_flat_folder, watch_landing
 from clickmill.streaming import aggregates, batchers, ingest
 from clickmill.streaming.runtime import CATCH_UP, MAX_REWIND, Trigger, interval, supervise
@@ -61,6 +62,9 @@ def _run_batcher(job: batchers.Batcher, args: Namespace) -> dict:
 
 
 def _inbox(spark: SparkSession, args: Namespace) -> Inbox:
+    if args.follow:
+        options = {"files_per_step": args.max_files, "settles_after": args.settles_after}
+        return GrowingInbox(spark, args.landing, 1 if args.flat else 2, **options)
     return (watch_flat_folder if args.flat else watch_landing)(spark, args.landing, args.max_files)
 
 
@@ -197,6 +201,14 @@ def _live_command(commands, run, *positionals: str, drains: bool = False) -> Arg
         )
     if "landing" in positionals:
         parser.add_argument("--flat", action="store_true", help="files lie directly in the folder")
+    if run in (watch, ingest_lines):
+        parser.add_argument("--follow", action="store_true", help="also take lines appended later")
+        parser.add_argument(
+            "--settles-after",
+            type=seconds,
+            default=schema.MAX_WAIT,
+            help="with --follow, seconds after which a last line needs no line feed",
+        )
     parser.add_argument(
         "--drain",
         action=BooleanOptionalAction,

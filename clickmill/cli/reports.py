@@ -13,6 +13,8 @@ from clickmill.models import shoppers, traffic
 from clickmill.operators import audits, batching, checks, conform, messages
 from clickmill.schema import MESSAGE
 from clickmill.sources.folders import read_batch_files, read_hour, read_lines, scan_lines
+from clickmill.sources.inbox import watch_flat_folder, watch_landing
+from clickmill.streaming.runtime import read_manifest
 
 
 def _by_name(*functions) -> dict:
@@ -86,6 +88,12 @@ def audit_landing(spark: SparkSession, args: Namespace) -> DataFrame:
     return _LANDING_AUDITS[args.kind](read_lines(spark, args.landing))
 
 
+def audit_inbox(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the files of a watched landing folder that its job has not read in full."""
+    inbox = (watch_flat_folder if args.flat else watch_landing)(spark, args.landing)
+    return inbox.audit(read_manifest(inbox, args.state)).where(F.col("state") != "taken")
+
+
 def audit_archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count an archive's batches and lines, and check their sizes and partitions."""
     return _ARCHIVE_AUDITS[args.kind](_archive(spark, args))
@@ -151,6 +159,8 @@ def _table_command(commands, run, *positionals: str, kinds: dict | None = None)
 
 def add_commands(commands) -> None:
     _table_command(commands, audit_landing, "landing", kinds=_LANDING_AUDITS)
+    parser = _table_command(commands, audit_inbox, "landing", "state")
+    parser.add_argument("--flat", action="store_true", help="files lie directly in the folder")
     for parser in (
         _table_command(commands, audit_archive, "archive", kinds=_ARCHIVE_AUDITS),
         _table_command(commands, compare, "landing", "archive", kinds=_COMPARISONS),

@@ -6,6 +6,7 @@ no input goes unseen and no listing passes through the driver. Spark's readers s
 reading. The few files whose names they refuse are given to them as copies.
 """
 
+import codecs
 import posixpath
 import re
 import sys
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -133,7 +135,10 @@ def for_each_file(files: DataFrame, action: Callable[[dict], None]) -> None:
 
 
 def copy_files(files: DataFrame, root: str, folder: str) -> None:
-    """Copy the first `size` bytes of each `file_path` below `root` to its `copy` in `folder`."""
+    """Copy the first `size` bytes of each `file_path` below `root` to its `copy` in `folder`.
+
+    Text files may have a `start`, before which nothing is copied.
+    """
     spark = files.sparkSession
     root, folder = Storage(spark, root).uri(root), Storage(spark, folder).uri(folder)
 
@@ -148,11 +153,15 @@ def copy_files(files: DataFrame, root: str, folder: str) -> None:
             origin.open_input_file(f"{base}/{file['file_path']}") as source,
             storage.open_output_stream(unfinished, compression=None) as sink,
         ):
-            for start in range(0, file["size"], _COPY_BYTES):
+            if first := file.get("start", 0):
+                # Readers drop one byte order mark at the start, but any in the range is data.
+                sink.write(codecs.BOM_UTF8)
+                source.seek(first)
+            for start in range(first, file["size"], _COPY_BYTES):
                 sink.write(source.read(min(_COPY_BYTES, file["size"] - start)))
         storage.move(unfinished, target)
 
-    for_each_file(files.select("file_path", "size", "copy"), copy)
+    for_each_file(files.select(files.colRegex("`file_path|start|size|copy`")), copy)
 
 
 @dataclass(frozen=True)
@@ -189,6 +198,13 @@ class Files:
             copied = _copy(files.where(F.col("file_path").rlike(_AWKWARD)), root, copies)
         return cls(root, files, paths, copied, copies, max(listed["size"].to_pylist(), default=0))
 
+    @classmethod
+    def ranges(cls, spark: SparkSession, root: str, listed: pa.Table, copies: str) -> "Files":
+        """Like `among`, for only the text from each file's `start` to its `size`."""
+        root, files = Storage(spark, root).uri(root), spark.createDataFrame(listed)
+        longest = max(pc.subtract(listed["size"], listed["start"]).to_pylist(), default=0)
+        return cls(root, files, [], _copy(files, root, copies), copies, longest)
+
     def scan(self, reader: DataFrameReader) -> DataFrame:
         """The rows that `reader` finds, with their file_path, its modified_at, and their split.
 

@@ -108,6 +108,12 @@ def journal_for(source: DataFrame | Inbox, state: str, **outputs: str) -> StepJo
     return resume_journal(source.sparkSession, state, **outputs)
 
 
+def read_manifest(inbox: Inbox, state: str) -> DataFrame:
+    """The committed manifest of a job that may be running. A step in the making is left alone."""
+    parts = Journal(inbox.spark, f"{state}/journal").lasting.get("manifest", [])
+    return inbox.read_parts(f"{state}/manifest", parts)
+
+
 def start_steps(
     source: DataFrame | Inbox,
     journal: Journal,

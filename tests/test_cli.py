@@ -95,6 +95,8 @@ RUNS = {
     "merge ~/events ~/out --load-no 1; merge ~/events ~/out --load-no 1": '{"merged": false}',
     "end-to-end ~/landing ~/lake whole_shop raw --run-time 2025-04-01": '"processed": 2',
     "ingest-lines ~/landing/shop ~/out ~/state --once --flat": '{"lines": 3}',
+    "ingest-lines ~/landing ~/out ~/state --once --follow --settles-after 9": '{"lines": 3}',
+    "audit-inbox ~/landing ~/state": "waiting",
     "archive-topic ~/avro ~/out ~/bad ~/state --once; report ~/out --kind top-products": "25.00",
     "batch-topic ~/json ~/out ~/state --once --no-drain": '{"flushed": 0}',
     "transform-topic ~/json ~/out ~/bad ~/state --once": '"processed": 2',
