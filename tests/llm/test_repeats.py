@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm import repeats
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored
-from tests.support import bag
+from tests.support import bag, frame
 
 
 def plain_removal(texts, length):
@@ -87,6 +87,17 @@ def test_a_frequent_short_passage_is_searched_in_bounded_shards(spark, monkeypat
     assert max(largest) <= 500 * repeats._ANCHORS_PER_SHARD
 
 
+def test_each_further_copy_of_a_crowded_run_adds_one_range(spark):
+    data, n_copies = prose(0, 100).encode()[:330], 200
+    columns = "key long, doc_id long, home long, start int, data binary, copies int"
+    runs = frame(spark, columns, [(n, n or None, 0, n + 7, data, 1) for n in range(n_copies)])
+    ranges = repeats._search_crowds(runs, 200, 198, max_shard_bytes=300).collect()
+    assert {(row.key, at) for row in ranges for at in range(row.start, row.end)} == {
+        (n, n + 7 + at) for n in range(n_copies) for at in range(len(data))
+    }
+    assert len(ranges) <= n_copies + len(data) - 200
+
+
 def test_passages_across_the_chunks_of_a_very_long_text(spark):
     long = prose(1, 60_000)
     rows = [(1, long), (2, long[65_400:65_800]), (3, long[131_072:131_272]), (4, "x" * 150_000)]
