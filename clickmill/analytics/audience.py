@@ -24,6 +24,9 @@ _SUMMARY = "event_date date, n_events bigint, users binary"
 # Tracking this many values bounds the error of a count by a few hundredths of a percent.
 _TRACKED_VALUES = 10_000
 
+# An event gives a task of the cube up to 16 rows to hold: two ids in eight subsets.
+_CUBE_EVENTS_PER_TASK = 100_000
+
 
 def activity_cube(events: DataFrame) -> DataFrame:
     """Events, users and sessions for every subset of date, event type and device.
@@ -32,7 +35,12 @@ def activity_cube(events: DataFrame) -> DataFrame:
     exact distinct counts would shuffle every event up to 24 times. Here each id is reduced to
     one row per cell, and those rows are brought together by id. Each task can then copy them
     into the eight subsets and count every id once, without another large shuffle.
+
+    Spark would size those tasks by their rows before the copying. So the events are counted
+    first, and more of them get more tasks instead of larger ones.
     """
+    n_cores = events.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(events.count() // _CUBE_EVENTS_PER_TASK + 1, n_cores)
     bits = {"event_date": 4, "event_type": 2, "device_type": 1}
     ids = F.stack(F.lit(2), F.lit(True), "user_id", F.lit(False), "session_id")
     subset = {
@@ -48,7 +56,7 @@ def activity_cube(events: DataFrame) -> DataFrame:
         )
         .groupBy(*bits, "is_user", "id")
         .count()
-        .repartition("id")
+        .repartition(n_tasks, "id")
         .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
         .withColumns(subset)
         .groupBy("rolled_up", *bits, "is_user", "id")

@@ -3,13 +3,14 @@
 Times count from START, which is 23:00 UTC on Saturday, 8 March 2025.
 """
 
+import re
 from collections import Counter
 from datetime import date
 
 from clickmill.analytics import audience, journeys, sales
 from clickmill.functions.columns import DAY_MS, HOUR_MS
 from clickmill.operators.audits import audit_event_order
-from tests.support import MINUTE_MS, START_MS, bag, deliveries, event, events, line
+from tests.support import MINUTE_MS, START_MS, bag, deliveries, event, events, line, plan_of
 
 SATURDAY, SUNDAY = date(2025, 3, 8), date(2025, 3, 9)
 
@@ -122,6 +123,15 @@ def test_the_cube_tells_a_null_value_from_a_subtotal(spark):
     )
 
 
+def test_the_cube_takes_more_tasks_for_more_events(spark):
+    def n_tasks(n_events):
+        cube = audience.activity_cube(spark.range(n_events).crossJoin(events(spark, [view(0)])))
+        return int(re.search(r"hashpartitioning\(id#\d+, (\d+)\)", plan_of(cube))[1])
+
+    n_events = 200_000 * spark.sparkContext.defaultParallelism
+    assert n_tasks(10 * n_events) >= 7 * n_tasks(n_events)
+
+
 def test_a_user_is_weekly_active_for_exactly_seven_dates(spark):
     rows = [view(0), view(0), view(6 * DAY_MS, user_id="u2"), view(7 * DAY_MS, user_id="u2")]
     assert_rows(
