@@ -27,6 +27,7 @@ from clickmill.sources.listing import LISTED_FILE, Files, open_in_arrow, spread
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RANGE = "start bigint, lines_before bigint"
+_LINE = "file_path string, arrived_at timestamp, line string, producer string, line_no int"
 _READ_BYTES = 4096
 
 
@@ -55,7 +56,7 @@ class GrowingInbox(Inbox):
 
     def lines(self, files: Files) -> DataFrame:
         """A step's new lines, numbered."""
-        lines = numbered(super().lines(files))
+        lines = self._stored_lines(files)
         # A step has at most `files_per_step` files.
         before = F.broadcast(files.listed.select("file_path", "lines_before"))
         line_no = (F.col("line_no") + F.col("lines_before")).cast("int")
@@ -65,21 +66,26 @@ class GrowingInbox(Inbox):
         self, journal: Journal, handle: Handler, lock: AbstractContextManager | None = None
     ) -> None:
         """As for any inbox, for the files that have new lines."""
-        lines_of = super().lines
 
         def handle_and_count(files: Files, draft: Draft) -> DataFrame:
             handle(files, draft)
-            lines = lines_of(files).select("file_path", "line")
+            lines = self._stored_lines(files).select("file_path", "line_no")
             return (
                 lines.unionByName(files.listed.select("file_path"), allowMissingColumns=True)
                 .groupBy("file_path")
-                .agg(F.lit("taken").alias("outcome"), F.count("line").alias("n_lines"))
+                .agg(F.lit("taken").alias("outcome"), F.count("line_no").alias("n_lines"))
             )
 
         super().take(journal, handle_and_count, lock)
 
     def _open(self, listed: pa.Table, copies: str) -> Files:
-        return Files.ranges(self.spark, self.root, listed, copies)
+        """Read the ranges once, so that a file cannot change between handling and counting."""
+        files = Files.ranges(self.spark, self.root, listed, f"{copies}/ranges")
+        numbered(super().lines(files)).write.parquet(f"{files.copies}.parquet")
+        return files
+
+    def _stored_lines(self, files: Files) -> DataFrame:
+        return self.spark.read.schema(_LINE).parquet(f"{files.copies}.parquet")
 
     def _waiting(self, journal: Journal) -> DataFrame:
         """The new range of each file that has one, or the `error` that reading it gives."""
