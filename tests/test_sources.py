@@ -1,13 +1,16 @@
 import gzip
 import os
+import tracemalloc
 from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from clickmill.session import ensure_checkpoint_dir, settings
+from clickmill.sources import listing
 from clickmill.sources.folders import (
     from_kafka,
     read_events,
@@ -66,6 +69,21 @@ def test_one_listing_finds_every_name_and_all_of_them_are_read(spark, tmp_path):
     assert bag(lines.where(F.col("file_path") == "a/.3.json"), "arrived_at") == {(at(5),): 2}
 
 
+def test_listing_a_longer_folder_takes_no_more_memory(tmp_path):
+    def peak_bytes(n_files):
+        for number in range(n_files):
+            (tmp_path / f"{number:05d}.json").touch()
+        tracemalloc.start()
+        try:
+            entries = listing._entries(LocalFileSystem(), str(tmp_path), "")
+            assert sum(1 for _ in entries) == n_files
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 1.5 * peak_bytes(15_000) > peak_bytes(45_000)
+
+
 def test_a_registered_archive_shows_new_partitions_and_prunes_them(spark, tmp_path):
     database = scratch_database(spark)
     for hour in ("05", "06"):
