@@ -1,15 +1,18 @@
 """Archives of many small files. The odd bytes in them are made up for the tests."""
 
 import gzip
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickmill import publishing
+from clickmill.plans import archive
 from clickmill.plans.archive import erase_lapsed_users
-from clickmill.publishing import Storage
+from clickmill.publishing import AuditError, Storage
 from clickmill.sources.folders import all_files, lines_of, numbered, read_lines, scan_lines
-from tests.support import at, bag, line, visible_files, write_files
+from tests.support import START_MS, at, bag, line, shuffled_bytes, visible_files, write_files
 
 HOUR = "shop/event_date=2025-03-08/hour=01"
 LAPSED, ACTIVE = line(user_id="gone", event_timestamp=5), line(user_id="active")
@@ -57,3 +60,51 @@ def test_an_erasure_that_fails_among_its_moves_puts_every_file_back(spark, tmp_p
     with pytest.raises(OSError, match="storage is down"):
         erase_lapsed_users(spark, str(root), at(0))
     assert contents() == before
+
+
+def test_erasure_does_not_shuffle_active_users_file_by_file(spark, tmp_path, many_slices):
+    users = [random.Random(n).randbytes(50).hex() for n in range(200)]
+    recent = "\n".join(line(user_id=user) for user in users)
+    n_files = 20 * spark.sparkContext.defaultParallelism
+    files = {f"{HOUR}/{n}.json": recent for n in range(n_files)} | {f"{HOUR}/old.json": LAPSED}
+    root, before = write_files(tmp_path / "archive", files), shuffled_bytes(spark)
+    assert erase_lapsed_users(spark, root, at(0))["erased_lines"] == 1
+    assert shuffled_bytes(spark) - before < n_files * len("".join(users)) / 4
+
+
+def test_erasure_tells_odd_lines_apart_within_one_file(spark, tmp_path, many_slices):
+    def by(user, *times):
+        return [line(user_id=user, event_timestamp=ms) for ms in times]
+
+    erased = by("gone", 5, 5, START_MS - 1, None, -1, 10**18, str(START_MS))
+    unowned = [*by(None, 5, START_MS), *by("", 5), *by(7, 5), "", "torn {", "[]"]
+    staying = [*by("back", 5, 5, None, START_MS), *by("untimed", None, None), *unowned]
+    files = {f"{HOUR}/{name}": "\n".join(erased + staying) for name in ("a.json", "b.log")}
+    files |= {f"{HOUR}/empty.json": "", f"{HOUR}/old.json": by("back", 5)[0]}
+    root = write_files(tmp_path / "archive", files)
+    assert erase_lapsed_users(spark, root, at(0)) == {
+        "erased_users": 1, "erased_lines": 2 * len(erased), "lines_without_user": 2 * len(unowned)
+    }
+    expected = Counter((text,) for text in staying * 2 + by("back", 5))
+    assert bag(scan_lines(spark, root), "line") == expected
+    assert {f"{HOUR}/empty.json", f"{HOUR}/old.json"} < set(visible_files(tmp_path / "archive"))
+
+
+def test_erasure_counts_nothing_in_an_empty_archive(spark, tmp_path):
+    root = write_files(tmp_path / "archive", {f"{HOUR}/empty.json": ""})
+    assert set(erase_lapsed_users(spark, root, at(0)).values()) == {0}
+
+
+def test_erasure_fails_if_a_file_loses_a_line_between_its_reads(spark, tmp_path, monkeypatch):
+    root, name, read = tmp_path / "archive", f"{HOUR}/a.json", archive.lines_of_folder
+    write_files(root, {name: f"{LAPSED}\n{ACTIVE}\n{ACTIVE}"})
+
+    def shorten(files, only=None):
+        if only is not None:
+            write_files(root, {name: f"{LAPSED}\n{ACTIVE}"})
+        return read(files, only)
+
+    monkeypatch.setattr(archive, "lines_of_folder", shorten)
+    with pytest.raises(AuditError):
+        erase_lapsed_users(spark, str(root), at(0))
+    assert visible_files(root) == [name]

@@ -8,17 +8,11 @@ from clickmill.schema import MESSAGE
 from clickmill.sources.folders import watch_parquet
 from clickmill.streaming import runtime
 from clickmill.streaming.batchers import TopicBatcher
-from tests.support import append, bag, deliveries
+from tests.support import append, bag, deliveries, shuffled_bytes
 
 PAYLOAD_BYTES = 50_000
 
 
-def shuffled_bytes(spark):
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-
 @pytest.mark.parametrize("n_redelivered", [0, 2])
 def test_a_batcher_shuffles_each_payload_once(spark, tmp_path, many_slices, n_redelivered):
     rows = [(n % 2, n, n, random.Random(n).randbytes(PAYLOAD_BYTES)) for n in range(46)]
