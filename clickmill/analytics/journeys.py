page_transitions: cut only crowded sessions and page pairs into pieces

Symptom: The report shuffled nine times its input, since every session and pair of pages took the route meant for hot keys.
Evidence: Views were shuffled three times, to drop repeats, to lay them out and to find their neighbours (177 MB with the summaries). Medians took seven more shuffles (86 MB).
Fix: Keys are first counted by hash bucket. One with at most a quarter of a task's rows is shuffled once into a plain window; crowded ones keep their ranges and bands. page_rank finds its views the same way.
Effect: at 1 GB of input CPU 542 -> 363 s, shuffle 2.78 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 319 -> 134 MB; at 6 GB of input CPU 1896 -> 940 s, shuffle 17.32 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 1 GB of input CPU 550 -> 418 s, shuffle 2.70 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -13,7 +13,14 @@ from clickmill.functions.columns import (
     money_total,
     utc_date,
 )
-from clickmill.operators.ordering import POSITION, SLICE, carry_forward, exact_percentiles, lay_out
+from clickmill.operators.ordering import (
+    POSITION,
+    SLICE,
+    carry_forward,
+    exact_percentiles,
+    lay_out,
+    store_and_find_crowded,
+)
 from clickmill.schema import ADD_TO_CART, ARCHIVED_EVENT, PAGE_VIEW, PURCHASE
 from clickmill.session import ensure_checkpoint_dir
 
@@ -141,8 +148,8 @@ def page_views(events: DataFrame) -> DataFrame:
     """Each distinct view: session_id, ms, to_page, and the session's view before it, if any.
 
     `previous` is a struct of that view's ms and page. Views at one time are ordered by URL.
-    A crawler can fetch any number of URLs at one time, so sessions are not cut by the clock but
-    into evenly sized ranges of that order.
+    An ordinary session is shuffled once, whole. A crawler can fetch any number of URLs at one
+    time, so crowded sessions are not cut by the clock but into evenly sized ranges of that order.
     """
     views = (
         events.where(F.col("event_type") == PAGE_VIEW)
@@ -152,11 +159,21 @@ def page_views(events: DataFrame) -> DataFrame:
             F.col("event_properties")["page_url"].alias("to_page"),
         )
         .dropna()
-        .distinct()
     )
-    placed = lay_out(views, ["session_id", "ms", "to_page"])
-    return carry_forward(
-        placed.withColumn("view", F.struct("ms", F.col("to_page").alias("page"))),
+    views, is_crowded = store_and_find_crowded(views, ["session_id"])
+    view = F.struct("ms", F.col("to_page").alias("page"))
+    in_order = Window.partitionBy("session_id").orderBy("ms", "to_page")
+    last_ms, last_page = F.lag("ms").over(in_order), F.lag("to_page").over(in_order)
+    last_view = F.struct(last_ms.alias("ms"), last_page.alias("page"))
+    ordinary = (
+        views.where(~is_crowded)
+        .withColumn("previous", F.when(last_ms.isNotNull(), last_view))
+        # A repeat directly follows the view that it repeats.
+        .where(~view.eqNullSafe(F.col("previous")))
+    )
+    placed = lay_out(views.where(is_crowded).distinct(), ["session_id", "ms", "to_page"])
+    crowded = carry_forward(
+        placed.withColumn("view", view),
         keys=["session_id"],
         order=[SLICE, POSITION],
         value="view",
@@ -164,25 +181,38 @@ def page_views(events: DataFrame) -> DataFrame:
         include_own=False,
         block_width=1,
     ).select("session_id", "ms", "to_page", "previous")
+    return ordinary.unionByName(crowded)
 
 
 def page_transitions(events: DataFrame) -> DataFrame:
-    """Per pair of pages: the moves, their share of the first page's, and their median gap."""
+    """Per pair of pages: the moves, their share of the first page's, and their median gap.
+
+    An ordinary pair's moves are sorted in one task. A crowded pair's are first counted per gap.
+    """
     ensure_checkpoint_dir(events.sparkSession)
     pair = ["from_page", "to_page"]
-    gaps = (
+    moves = (
         page_views(events)
         .where(F.col("previous").isNotNull())
         .withColumn("from_page", F.col("previous.page"))
         .withColumn("gap", F.col("ms") - F.col("previous.ms"))
-        .groupBy(*pair, "gap")
-        .agg(F.count("*").alias("n_moves"))
-        .checkpoint()
+        .select(*pair, "gap")
+    )
+    moves, is_crowded = store_and_find_crowded(moves, pair)
+    by_gap = Window.partitionBy(*pair).orderBy("gap")
+    whole = by_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordinary = (
+        moves.where(~is_crowded)
+        .withColumns({"place": F.row_number().over(by_gap), "n_moves": F.count("*").over(whole)})
+        .where(F.col("place") == F.ceil(F.col("n_moves") / 2))
+        .select(*pair, "n_moves", F.col("gap").alias("median_gap_ms"))
     )
-    moves = exact_percentiles(gaps, pair, "gap", "n_moves", {"median_gap_ms": 50})
-    departures = gaps.groupBy("from_page").agg(F.sum("n_moves").alias("n_departures"))
+    gaps = moves.where(is_crowded).groupBy(*pair, "gap").agg(F.count("*").alias("n_moves"))
+    crowded = exact_percentiles(gaps.checkpoint(), pair, "gap", "n_moves", {"median_gap_ms": 50})
+    medians = ordinary.unionByName(crowded)
+    departures = moves.groupBy("from_page").agg(F.count("*").alias("n_departures"))
     # Adaptive execution splits a hot page only if both sides come straight from a shuffle.
-    return moves.join(departures.hint("rebalance"), "from_page").select(
+    return medians.join(departures.hint("rebalance"), "from_page").select(
         *pair, "n_moves", (F.col("n_moves") / F.col("n_departures")).alias("share"), "median_gap_ms"
     )
 

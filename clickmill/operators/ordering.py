@@ -21,6 +21,7 @@ POSITION = "_position"
 MAX_BROADCAST_ROWS = 1_000_000
 
 _BAND_WIDTH = 1 << 20
+_BUCKETS_PER_TASK = 16
 
 
 def store_and_count(table: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -40,6 +41,20 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table) if n_rows <= max_rows else table
 
 
+def store_and_find_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Store `rows`, and give a condition that holds for all rows of the keys that need cutting.
+
+    Any other key has at most a quarter of one task's share of a shuffle, so a plain window can
+    take it. Rows are counted by hash bucket, which brings Spark's driver fewer than four numbers
+    per task. A small key in a crowded bucket counts as crowded too.
+    """
+    rows, n_rows = store_and_count(rows, F.lit(True))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), n_tasks * _BUCKETS_PER_TASK)
+    crowded = rows.groupBy(bucket).count().where(F.col("count") > n_rows / n_tasks / 4)
+    return rows, bucket.isin([number for number, _ in crowded.collect()])
+
+
 def lay_out(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort `rows` into slices of similar size, and store the result.
 

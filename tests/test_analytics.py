@@ -18,6 +18,7 @@ from tests.support import (
     event,
     events,
     plan_of,
+    shuffled_bytes,
     tuples,
 )
 
@@ -136,6 +137,46 @@ def test_a_burst_of_views_at_one_time_is_chained_across_tasks(spark, many_slices
     }
 
 
+def page_view(session_id, ms, url):
+    fields = {"session_id": session_id, "event_timestamp": ms, "event_type": "page_view"}
+    return event(**fields, event_properties={"page_url": url})
+
+
+def test_an_ordinary_session_is_shuffled_once(spark, many_slices):
+    sessions = [random.Random(n).randbytes(1000).hex() for n in range(1000)]
+    rows = [page_view(session, ms, f"/{ms}") for ms in (1, 2) for session in sessions]
+    before = shuffled_bytes(spark)
+    assert tuples(journeys.page_transitions(events(spark, rows))) == [("/1", "/2", 1000, 1.0, 1)]
+    assert shuffled_bytes(spark) - before < 1.5 * 2 * len("".join(sessions))
+
+
+def test_an_ordinary_pair_of_pages_is_shuffled_once_for_its_median(spark, many_slices):
+    urls = [random.Random(n).randbytes(1000).hex() for n in range(1000)]
+    rows = [page_view(str(n), 0, "/") for n in range(1000)]
+    rows += [page_view(str(n), 1, url) for n, url in enumerate(urls)]
+    before = shuffled_bytes(spark)
+    assert bag(journeys.page_transitions(events(spark, rows)), "n_moves") == {(1,): 1000}
+    # Once by session, once by pair, and once to meet the first page's total.
+    assert shuffled_bytes(spark) - before < 3.5 * len("".join(urls))
+
+
+def test_ordinary_and_crowded_keys_give_the_same_moves(spark, many_slices, tmp_path):
+    rng = random.Random(5)
+    sessions = ["hot"] * 100 + ["", None, *(f"s{n}" for n in range(300))]
+    urls = ["/"] * 15 + ["", None, "/é", "/🎈", "/\uffff", *(f"/{n}" for n in range(15))]
+    times = [None, -5, 0, 0, 1, 2**21, 2**45 + 1, *range(START_MS, START_MS + 5)]
+    rows = [page_view(*map(rng.choice, (sessions, times, urls))) for _ in range(3000)]
+    table = events(spark, [row | {"archived_at": at(0)} for row in rows + rows[:500]])
+    pq.write_table(table.toArrow(), tmp_path / "raw_events.parquet")
+    result = journeys.page_transitions(table).toArrow()
+    assert_matches_sql(result, queries_sql.PAGE_TRANSITIONS, str(tmp_path))
+
+
+@pytest.mark.parametrize("views", [[], [(None, 1, "/"), ("s", 1, None)], [("s", 1, "/")] * 2])
+def test_no_move_is_made_without_two_views(spark, views):
+    assert not tuples(journeys.page_transitions(events(spark, [page_view(*v) for v in views])))
+
+
 def test_page_rank_equals_the_solution_of_its_linear_system(spark):
     rng = random.Random(2)
     walks = [

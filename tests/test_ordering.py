@@ -13,6 +13,7 @@ from clickmill.operators.ordering import (
     exact_percentiles,
     lay_out,
     number_rows,
+    store_and_find_crowded,
 )
 from tests.support import bag, deliveries, frame, plan_of, tuples
 
@@ -31,6 +32,15 @@ def test_a_hot_key_is_spread_over_the_slices(spark):
     assert len(sizes) == 7 and max(sizes.values()) < 200
 
 
+def test_large_keys_and_few_others_count_as_crowded(spark):
+    keys = ["hot"] * 500 + [None] * 100 + [str(n) for n in range(1000)]
+    table = frame(spark, "key string", [(key,) for key in keys])
+    rows, is_crowded = store_and_find_crowded(table, ["key"])
+    ordinary, crowded = bag(rows.where(~is_crowded)), bag(rows.where(is_crowded))
+    assert ordinary + crowded == bag(table)
+    assert (crowded["hot",], crowded[None,]) == (500, 100) and len(ordinary) > 950
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_rows_are_numbered_across_slices(spark, keys):
     rng = random.Random(1)
