@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill import publishing
+from clickmill.operators import ordering
 from clickmill.plans import archive
 from clickmill.plans.archive import erase_lapsed_users
 from clickmill.publishing import AuditError, Storage
@@ -30,6 +31,31 @@ def test_only_large_or_packed_files_need_a_file_index(spark, tmp_path):
     assert bag(read_lines(spark, root), *columns) == bag(by_spark, *columns)
 
 
+def test_small_files_are_numbered_without_a_shuffle(spark, tmp_path, many_slices, monkeypatch):
+    # As for a folder whose files are too many for a broadcast.
+    monkeypatch.setattr(ordering, "broadcast_if_small", lambda table: table)
+    texts = {f"shop/{n}.json": random.Random(n).randbytes(10_000).hex() for n in range(50)}
+    root = write_files(tmp_path, texts | {"shop/other.log": "a\nb"})
+    before = shuffled_bytes(spark)
+    assert bag(read_lines(spark, root), "file_path", "line_no", "line") == Counter(
+        [(path, 1, text) for path, text in texts.items()]
+        + [("shop/other.log", 1, "a"), ("shop/other.log", 2, "b")]
+    )
+    assert shuffled_bytes(spark) - before < len("".join(texts.values())) / 10
+
+
+@pytest.mark.parametrize("names", [["a.json"], ["b.log"], ["a.json", "b.log"]])
+def test_repeated_and_empty_lines_keep_their_numbers_as_files_grow(spark, tmp_path, names):
+    texts = ["x", "", "x", "null", ""]
+    files = {name: "\n".join(texts) + "\n" for name in names}
+    lines = read_lines(spark, write_files(tmp_path, files | {f"empty-{names[0]}": ""}))
+    write_files(tmp_path, {name: f"{text}later\n" for name, text in files.items()})
+    assert lines.columns == ["file_path", "arrived_at", "line", "producer", "line_no"]
+    assert bag(lines, "file_path", "line_no", "line") == Counter(
+        (name, n, text) for name in names for n, text in enumerate(texts, 1)
+    )
+
+
 def test_erasure_moves_its_files_in_the_executors(spark, tmp_path, monkeypatch):
     files = {f"{HOUR}/{n}.json": f"{LAPSED}\n{ACTIVE}\n" for n in range(60)}
     root, rename, renamed = write_files(tmp_path / "archive", files), Storage.rename, []
